@@ -1,0 +1,35 @@
+"""How category text is cleaned before it is counted or encoded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The level that stands for a missing answer, and the texts that mean one.
+MISSING_LEVEL = "__MISSING__"
+BLANK_TEXTS = ("", "nan", "None")
+BLANK_TOKEN_TEXTS = ("", "nan", "None", "<NA>")
+
+# Every Unicode white space character; the ideographic space U+3000 is the last.
+WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace())
+
+
+def fill_missing(text: Column) -> Column:
+    """Replace null and blank answers by the missing level. Nothing is trimmed."""
+    return F.when(~text.isin(*BLANK_TEXTS), text).otherwise(MISSING_LEVEL)
+
+
+def known_level(text: Column) -> Column:
+    """The level, or null if it is blank or already filled with the missing level."""
+    return F.when(~text.isin(*BLANK_TEXTS, MISSING_LEVEL), text)
+
+
+def token_text(text: Column) -> Column:
+    """The text without surrounding white space, or null if what remains is blank."""
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(~stripped.isin(*BLANK_TOKEN_TEXTS), stripped)
+
+
+def non_empty(text: Column | str) -> Column:
+    """The text, or null if it is empty."""
+    return F.nullif(text, F.lit(""))
