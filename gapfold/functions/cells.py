@@ -1,4 +1,4 @@
-"""Strict parsing of single CSV lines.
+"""Strict parsing of single CSV lines, as SQL text.
 
 ``from_csv`` pads short rows and accepts numbers such as ``1d``. Validation has to count exactly
 those faults, so cells are split and typed with the expressions below.
@@ -6,41 +6,44 @@ those faults, so cells are split and typed with the expressions below.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from gapfold.functions.sql import literal, literals
 
 # Cell texts that stand for a missing value, matched exactly after unquoting.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf)\z"
+_INTEGER = r"[+-]?[0-9]++"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf"
 
 
-def split_cells(line: Column) -> Column:
+def _matches(text: str, pattern: str) -> str:
+    whole = rf"\A(?:{pattern})\z"
+    return f"{text} RLIKE {literal(whole)}"
+
+
+def split_cells(line: str) -> str:
     """The line's cells, still quoted. Only lines with a quote pay for the regular expression."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    with_quotes = f"regexp_extract_all({line} || ',', {literal(f'({_QUOTED}|[^,]*+),')}, 1)"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def cell_text(cell: Column) -> Column:
+def cell_text(cell: str) -> str:
     """A cell's text without its quoting."""
-    is_quoted = cell.startswith('"') & cell.rlike(rf"\A{_QUOTED}\z")
-    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inside).otherwise(cell)
+    inside = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""IF(startswith({cell}, '"') AND {_matches(cell, _QUOTED)}, {inside}, {cell})"""
 
 
-def unless_missing(text: Column) -> Column:
+def unless_missing(text: str) -> str:
     """The text, or null if it is a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return f"IF({text} IN ({literals(MISSING_MARKERS)}), NULL, {text})"
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: str) -> str:
     """A signed 64-bit integer, or null if the text is anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return f"IF({_matches(text, _INTEGER)}, try_cast({text} AS bigint), NULL)"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> str:
     """A decimal number, ``inf`` or ``-inf``, or null if the text is anything else."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return f"IF({_matches(text, _NUMBER)}, try_cast({text} AS double), NULL)"

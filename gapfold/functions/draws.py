@@ -1,32 +1,18 @@
-"""Random draws computed from a row's key.
-
-``rand`` depends on partitioning and can change when a task is retried. These draws depend only on
-their arguments, so a seed gives the same sample on any cluster. ``purpose`` keeps draws that share
-a seed and a key independent of each other.
-"""
+"""Repeatable random draws."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gapfold.functions import sql
+
 
-def uniform(purpose: str, seed: Column | int, *keys: Column | str) -> Column:
-    """A uniform number in [0, 1) with 53 random bits."""
-    bits = F.xxhash64(F.lit(purpose), F.lit(seed).cast("bigint"), *keys)
-    return F.shiftrightunsigned(bits, 11) / float(1 << 53)
+def uniform(purpose: str, seed: int | str, *keys: str) -> Column:
+    """:func:`gapfold.functions.sql.uniform` as a column. The seed is a number or a column's name."""
+    return F.expr(sql.uniform(purpose, seed, *keys))
 
 
 def below(draw: Column, size: Column | int) -> Column:
     """Turn a uniform draw into a whole number from 0 to ``size - 1``."""
     return F.floor(draw * size)
-
-
-def choice(draw: Column, weights: Mapping[int, float]) -> Column:
-    """Turn a uniform draw into one of a few integers, in proportion to their weights."""
-    options = sorted(weights)
-    bounds = list(accumulate(weights[option] for option in options))
-    return F.coalesce(*[F.when(draw < bound / bounds[-1], option) for option, bound in zip(options, bounds)])

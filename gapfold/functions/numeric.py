@@ -9,25 +9,20 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INFINITY = float("inf")
+from gapfold.functions import sql
 
 # Floor on a predicted probability, so that a confident miss has a finite loss.
 MIN_PROBABILITY = 1e-15
 
 
-def observed(value: Column | str) -> Column:
-    """The number, or null where it is NaN. Spark sorts NaN above everything and averages it in."""
-    return F.nanvl(value, F.lit(None))
+def observed(name: str) -> Column:
+    """The column's number, or null where it is NaN."""
+    return F.expr(sql.observed(name))
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for null, NaN and both infinities."""
-    return F.coalesce(F.abs(value) < INFINITY, F.lit(False))
-
-
-def is_infinite(value: Column | str) -> Column:
-    """True for both infinities; a missing value is not infinite."""
-    return F.abs(value).eqNullSafe(INFINITY)
+def is_finite(name: str) -> Column:
+    """False where the column is null, NaN or infinite."""
+    return F.expr(f"coalesce(abs({name}) < double('inf'), false)")
 
 
 def total(values: Iterable[Column]) -> Column:
@@ -35,33 +30,22 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def all_zero(counts: Iterable[str]) -> Column:
     """True where every one of the named, non-negative counts is 0."""
-    return total(F.col(name) for name in counts) == 0
-
-
-def safe_divide(numerator: Column, denominator: Column, min_denominator: float = 1e-12) -> Column:
-    """Quotient that is null where either side is missing or the denominator is next to zero."""
-    top, bottom = numerator.try_cast("double"), denominator.try_cast("double")
-    return observed(F.when(F.abs(bottom) >= min_denominator, top / bottom))
+    return F.expr(" + ".join(counts) + " = 0")
 
 
-def pearson(first: Column | str, second: Column | str) -> Column:
-    """Aggregate: Pearson correlation, null if either side is constant (``corr`` would raise)."""
-    varies = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
-    scale = F.stddev_pop(first) * F.stddev_pop(second)
-    ratio = F.covar_pop(first, second) / scale
-    return F.when(varies & (scale > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+def pearson(first: str, second: str) -> Column:
+    """Aggregate: Pearson correlation of two columns, null if either is constant (``corr`` would raise)."""
+    scale = f"stddev_pop({first}) * stddev_pop({second})"
+    defined = f"min({first}) < max({first}) AND min({second}) < max({second}) AND {scale} > 0"
+    return F.expr(f"IF({defined}, greatest(-1D, least(1D, covar_pop({first}, {second}) / ({scale}))), NULL)")
 
 
-def huber(error: Column, delta: float = 1.0) -> Column:
-    """Loss that is quadratic up to ``delta`` and linear beyond."""
-    size = F.abs(error)
-    return F.when(size <= delta, error * error / 2).otherwise(delta * (size - delta / 2))
+def huber(error: str, delta: float = 1.0) -> Column:
+    """Loss of an SQL ``error`` that is quadratic up to ``delta`` and linear beyond."""
+    size, bend = f"abs({error})", sql.literal(float(delta))
+    return F.expr(f"IF({size} <= {bend}, {size} * {size} / 2, {bend} * ({size} - {bend} / 2))")
 
 
 def cross_entropy(probability: Column, label: Column) -> Column:

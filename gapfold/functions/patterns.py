@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
-from gapfold.functions.numeric import observed, total
+from gapfold.functions import sql
 from gapfold.spec import MAX_PATTERN_FIELDS
 
 
@@ -26,7 +26,8 @@ def complete_bits(fields: Sequence[str]) -> int:
 
 def presence_bits(fields: Sequence[str]) -> Column:
     """A row's pattern over numeric ``fields``, as an integer. Null and NaN are missing."""
-    return total(observed(name).isNotNull().cast("int") * bit for name, bit in field_bits(fields).items())
+    terms = [f"IF({sql.observed(name)} IS NULL, 0, {bit})" for name, bit in field_bits(fields).items()]
+    return F.expr(" + ".join(terms))
 
 
 def pattern_text(bits: Column | str, width: Column | int) -> Column:

@@ -19,11 +19,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.functions.numeric import huber, observed
-from gapfold.functions.patterns import covers, field_bits
+from gapfold.functions import sql
+from gapfold.functions.numeric import huber
+from gapfold.functions.patterns import field_bits
 from gapfold.models.folds import Fit, Folds
 from gapfold.operators.cell_masks import CellMasker
-from gapfold.operators.reshape import for_each, into_training_folds, union_all
+from gapfold.operators.reshape import for_each, into_training_folds, summarize, union_all, with_sql
 from gapfold.operators.sampling import mark_holdout
 from gapfold.operators.scaling import fold_moments
 from gapfold.operators.vocabularies import category_levels
@@ -51,29 +52,28 @@ class ImputerInputs:
     moments: Mapping[str, Sequence[float]]
     levels: Mapping[str, Sequence[str]]
 
-    def z_score(self, name: str) -> Column:
-        mean, std = self.moments[name]
-        return (observed(name) - mean) / std
+    def z_score(self, name: str) -> str:
+        mean, std = map(sql.literal, self.moments[name])
+        return f"({sql.observed(name)} - {mean}) / {std}"
 
-    def in_original_units(self, z_score: Column, name: str) -> Column:
-        mean, std = self.moments[name]
-        return z_score * std + mean
+    def in_original_units(self, z_score: str, name: str) -> str:
+        mean, std = map(sql.literal, self.moments[name])
+        return f"{z_score} * {std} + {mean}"
 
-    def assemble(self, rows: DataFrame, hidden: Column) -> DataFrame:
+    def assemble(self, rows: DataFrame, hidden: str) -> DataFrame:
         """Add ``_design`` for the regressions and ``_numbers`` for latents, both blind to ``hidden`` cells."""
         z_scores = {name: self.z_score(name) for name in self.moments}
         for name, bit in field_bits(self.core).items():
-            z_scores[name] = F.when(~covers(hidden, bit), z_scores[name])
-        values = {name: F.zeroifnull(f"_z_{name}") for name in z_scores}
-        available = {name: F.isnotnull(f"_z_{name}").cast("double") for name in z_scores}
-        products = [values[name] * available[other] for name, other in permutations(self.core, 2)]
+            z_scores[name] = f"IF({sql.has_bit(hidden, bit)}, NULL, {z_scores[name]})"
+        values = {name: f"coalesce(_z_{name}, 0)" for name in z_scores}
+        available = {name: f"double(_z_{name} IS NOT NULL)" for name in z_scores}
+        products = [f"{values[name]} * {available[other]}" for name, other in permutations(self.core, 2)]
         indicators = [
-            F.col(name).eqNullSafe(level).cast("double") for name, levels in self.levels.items() for level in levels
+            f"double({name} <=> {sql.literal(level)})" for name, levels in self.levels.items() for level in levels
         ]
-        return rows.withColumns({f"_z_{name}": z_score for name, z_score in z_scores.items()}).select(
-            *rows.columns,
-            array_to_vector(F.array(*values.values(), *available.values(), *products, *indicators)).alias("_design"),
-            array_to_vector(F.array(*values.values())).alias("_numbers"),
+        vectors = {"_design": [*values.values(), *available.values(), *products, *indicators], "_numbers": values.values()}
+        return with_sql(rows, {f"_z_{name}": z_score for name, z_score in z_scores.items()}).withColumns(
+            {name: array_to_vector(F.expr(sql.array(terms))) for name, terms in vectors.items()}
         )
 
 
@@ -84,21 +84,22 @@ class Imputer:
     inputs: ImputerInputs
     stages: PipelineModel
 
-    def reconstruct(self, rows: DataFrame, hidden: Column | int = 0) -> DataFrame:
+    def reconstruct(self, rows: DataFrame, hidden: str = "0") -> DataFrame:
         """Add ``recon_<field>`` in original units for every core field, and ``latent`` if fitted.
 
-        A field that training never observed is reconstructed as its default mean.
+        ``hidden`` names a column with the bits of fields to treat as missing. A field that training
+        never observed is reconstructed as its default mean.
         """
-        encoded = self.stages.transform(self.inputs.assemble(rows, F.lit(hidden)))
-        guesses = {name: f"_guess_{name}" for name in self.inputs.core}
-        encoded = encoded.withColumns({guess: F.lit(0.0) for guess in guesses.values() if guess not in encoded.columns})
-        added = [
-            self.inputs.in_original_units(F.col(guess), name).alias(f"recon_{name}") for name, guess in guesses.items()
-        ]
-        for components in self.stages.stages:
-            if isinstance(components, PCAModel):
-                added.append(_oriented_latent(components).alias("latent"))
-        return encoded.select(*rows.columns, *added)
+        encoded = self.stages.transform(self.inputs.assemble(rows, hidden))
+        added = []
+        for name in self.inputs.core:
+            guess = f"_guess_{name}" if f"_guess_{name}" in encoded.columns else "0"
+            added.append(f"{self.inputs.in_original_units(guess, name)} AS recon_{name}")
+        for stage in self.stages.stages:
+            if isinstance(stage, PCAModel):
+                encoded = encoded.withColumn("latent", _oriented_latent(stage))
+                added.append("latent")
+        return encoded.selectExpr(*map(sql.quoted, rows.columns), *added)
 
     def save(self, folder: str) -> None:
         self.stages.save(f"{folder}/stages")
@@ -123,10 +124,10 @@ def _fit_imputer(
     """Fit on one fold's training rows, choosing each field's penalty by Huber loss on its ``holdout``."""
     masked = masker.hide(for_each(rows, "repeat_no", range(settings.masks_per_row)), "training")
     targets = [
-        F.when(covers(F.col("hidden"), bit), inputs.z_score(name)).alias(name)
+        f"IF({sql.has_bit('hidden', bit)}, {inputs.z_score(name)}, NULL) AS {name}"
         for name, bit in field_bits(inputs.core).items()
     ]
-    examples = inputs.assemble(masked, F.col("hidden")).select("holdout", "_design", *targets).persist()
+    examples = inputs.assemble(masked, "hidden").selectExpr("holdout", "_design", *targets).persist()
     try:
         fitting = examples.where(~F.col("holdout"))
         counts = fitting.agg(*map(F.count, inputs.core)).first()
@@ -139,8 +140,8 @@ def _fit_imputer(
                 )
                 candidates[column] = name, learner.fit(fitting.dropna(subset=name))
         tried = PipelineModel([model for _, model in candidates.values()]).transform(examples.where("holdout"))
-        losses = [F.avg(huber(F.col(column) - F.col(name))).alias(column) for column, (name, _) in candidates.items()]
-        loss = tried.agg(F.count("*"), *losses).first()
+        losses = {column: F.avg(huber(f"{column} - {name}")) for column, (name, _) in candidates.items()}
+        loss = summarize(tried, [], n="count(*)", **losses).first()
     finally:
         examples.unpersist()
 
@@ -152,7 +153,7 @@ def _fit_imputer(
             stages.append(model.setPredictionCol(f"_guess_{name}"))
     if settings.latent_size:
         components = PCA(k=settings.latent_size, inputCol="_numbers", outputCol="_components")
-        stages.append(components.fit(inputs.assemble(rows, F.lit(0))))
+        stages.append(components.fit(inputs.assemble(rows, "0")))
     return Imputer(inputs, PipelineModel(stages)), selection
 
 
@@ -191,7 +192,7 @@ class FoldImputers:
         levels, moments, training_rows, _ = together(
             folds.spark,
             lambda: folds.frequent_levels(
-                folds.rows.withColumns(category_levels(spec)), spec.categorical, settings.max_levels
+                with_sql(folds.rows, category_levels(spec)), spec.categorical, settings.max_levels
             ),
             lambda: {
                 (Fit(seed, row.fold), row.feature): (row.mean, row.std)
@@ -219,7 +220,7 @@ class FoldImputers:
         )
         return cls(version, dict(zip(folds.fits, imputers)))
 
-    def out_of_fold(self, rows: DataFrame, hidden: Column | int = 0) -> DataFrame:
+    def out_of_fold(self, rows: DataFrame, hidden: str = "0") -> DataFrame:
         """Reconstruct each row with the imputer of its own ``random_state`` and ``fold``."""
         return union_all(imputer.reconstruct(rows.where(fit.is_own), hidden) for fit, imputer in self.by_fit.items())
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import DataError, SettingsError, StorageError
-from gapfold.functions.numeric import is_finite, observed
-from gapfold.functions.patterns import covers, field_bits
+from gapfold.functions import sql
+from gapfold.functions.patterns import field_bits
 from gapfold.models.folds import Dataset, Folds
 from gapfold.models.imputer import FoldImputers, ImputerSettings
 from gapfold.operators.cell_masks import CellMasker
@@ -22,17 +22,13 @@ from gapfold.spec import TableSpec
 
 
 def _observed_cells(guessed: DataFrame, spec: TableSpec) -> DataFrame:
-    def cell(name: str, bit: int) -> Column:
-        hidden = covers(F.col("hidden"), bit)
-        return F.struct(
-            F.lit(name).alias("field"),
-            hidden.alias("hidden"),
-            observed(name).alias("y_true"),
-            F.when(hidden, F.col(f"recon_{name}")).alias("y_pred"),
-        )
+    def cell(name: str, bit: int) -> str:
+        hidden = sql.has_bit("hidden", bit)
+        guess = f"IF({hidden}, recon_{name}, NULL)"
+        return sql.struct(field=sql.literal(name), hidden=hidden, y_true=sql.observed(name), y_pred=guess)
 
-    cells = F.inline(F.array(*[cell(name, bit) for name, bit in field_bits(spec.core).items()]))
-    return guessed.select("id", "repeat_no", "fold", "mask_pattern", cells).dropna(subset="y_true")
+    cells = sql.array(cell(name, bit) for name, bit in field_bits(spec.core).items())
+    return guessed.selectExpr("id", "repeat_no", "fold", "mask_pattern", f"inline({cells})").dropna(subset="y_true")
 
 
 def reconstruction_cells(imputers: FoldImputers, folds: Folds, masker: CellMasker, repeats: int = 3) -> DataFrame:
@@ -45,7 +41,7 @@ def reconstruction_cells(imputers: FoldImputers, folds: Folds, masker: CellMaske
         lambda: materialized(masker.validation_bank(folds.rows, repeats), ["fold"]),
         lambda: fold_medians(folds.rows, folds.spec.core, folds.n_folds).toDF("fold", "field", "median_baseline"),
     )
-    guessed = imputers.out_of_fold(bank, F.col("hidden")).withColumns(masker.texts())
+    guessed = imputers.out_of_fold(bank, "hidden").withColumns(masker.texts())
     return _observed_cells(guessed, folds.spec).join(F.broadcast(medians), ["fold", "field"])
 
 
@@ -108,7 +104,8 @@ class ImputerRun:
         columns = ["id", F.col("fold").alias("encoder_fold"), "latent", *recons]
 
         def checked_size(table: DataFrame, n_ids: int, n_encoders: int) -> int:
-            sound = F.forall(F.concat("latent", F.array(*recons)), is_finite) & (F.col("n_encoders") == n_encoders)
+            finite = F.forall(F.concat("latent", F.array(*recons)), lambda value: F.abs(value) < float("inf"))
+            sound = finite & (F.col("n_encoders") == n_encoders)
             if tuple(table.agg(F.count("*"), F.count_distinct("id"), F.count_if(sound)).first()) != (n_ids,) * 3:
                 raise DataError("latents must hold every id exactly once, with finite values")
             return n_ids

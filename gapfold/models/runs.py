@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gapfold.errors import DataError, StorageError
 from gapfold.functions.draws import uniform
 from gapfold.functions.numeric import total
+from gapfold.functions.sql import quoted
 from gapfold.models.folds import Dataset, Fit, Folds, all_fits
 from gapfold.models.imputer import FoldImputers, Imputer, ImputerSettings
 from gapfold.models.recipes import CrossValidation, Recipe
@@ -87,7 +88,7 @@ class FoldModels:
             kept = scored.columns
             if fit in self.imputers:
                 scored = impute_missing(self.imputers[fit].reconstruct(scored), self.spec.core)
-            scored = model.score(scored).select(*kept, F.col("prediction").alias(fit.name))
+            scored = model.score(scored).selectExpr(*map(quoted, kept), f"prediction AS {quoted(fit.name)}")
         return scored.select("id", F.array(*[fit.name for fit in self.trees]).alias("predictions"))
 
     def score_mean(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError, StorageError
-from gapfold.functions.numeric import is_finite, observed
+from gapfold.functions import sql
+from gapfold.functions.numeric import is_finite
 from gapfold.operators.auc import roc_auc
 from gapfold.sources import files
 
@@ -94,13 +95,13 @@ class TreeInputs:
         values, numeric, nominal = [], [], []
         for index, name in enumerate(self.features):
             if name in self.levels:
-                values.append(F.array_position(F.lit(list(self.levels[name])).cast("array<string>"), F.col(name)))
+                values.append(f"double(array_position(array({sql.literals(self.levels[name])}), {name}))")
                 nominal.append({"idx": index, "name": name, "num_vals": len(self.levels[name]) + 1})
             else:
-                values.append(F.coalesce(observed(name), F.lit(MISSING_NUMBER)))
+                values.append(f"coalesce({sql.observed(name)}, {sql.literal(MISSING_NUMBER)})")
                 numeric.append({"idx": index, "name": name})
         attributes = {"num_attrs": len(values), "attrs": {"numeric": numeric, "nominal": nominal}}
-        return array_to_vector(F.array(*values).cast("array<double>")).alias("features", metadata={"ml_attr": attributes})
+        return array_to_vector(F.expr(sql.array(values))).alias("features", metadata={"ml_attr": attributes})
 
 
 def _with_tree_outputs(vectors: DataFrame, booster: GBTClassificationModel, n_trees: int) -> DataFrame:
@@ -109,12 +110,12 @@ def _with_tree_outputs(vectors: DataFrame, booster: GBTClassificationModel, n_tr
     staged = vectors
     for number, (tree, weight) in enumerate(zip(booster.trees[:n_trees], booster.treeWeights)):
         staged = tree.copy().setFeaturesCol("features").setPredictionCol(f"_tree_{number}").transform(staged)
-        outputs.append(weight * F.col(f"_tree_{number}"))
-    return staged.select(*vectors.columns, F.array(*outputs).alias("_outputs"))
+        outputs.append(f"{sql.literal(weight)} * _tree_{number}")
+    return staged.selectExpr(*map(sql.quoted, vectors.columns), f"{sql.array(outputs)} AS _outputs")
 
 
-def _margin(n_trees: Column | int) -> Column:
-    return F.aggregate(F.slice("_outputs", 1, n_trees), F.lit(0.0), lambda margin, output: margin + output)
+def _margin(n_trees: int | str) -> Column:
+    return F.expr(f"aggregate(slice(_outputs, 1, {n_trees}), 0D, (margin, output) -> margin + output)")
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,8 @@ class TreeModel:
             scored = scored.withColumn("prediction", 1 / (1 + F.exp(-2 * _margin(self.n_trees))))
         refusal = F.raise_error("the model gave a prediction that is not finite")
         checked = F.when(is_finite("prediction"), F.col("prediction")).otherwise(refusal)
-        return scored.select(*[name for name in vectors.columns if name != "features"], checked.alias("prediction"))
+        kept = [sql.quoted(name) for name in vectors.columns if name != "features"]
+        return scored.withColumn("prediction", checked).selectExpr(*kept, "prediction")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to a feature table."""
@@ -161,7 +163,7 @@ def _auc_after_each_tree(holdout: DataFrame, booster: GBTClassificationModel) ->
     staged = (
         _with_tree_outputs(holdout, booster, n_trees)
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))
-        .withColumn("prediction", _margin(F.col("length")))
+        .withColumn("prediction", _margin("length"))
     )
     aucs = dict(roc_auc(staged, ["length"]).select("length", "auc").dropna().collect())
     return [aucs.get(length, 0.5) for length in range(1, n_trees + 1)]

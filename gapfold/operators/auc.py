@@ -11,35 +11,36 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapfold.functions import sql
 from gapfold.functions.numeric import is_finite
 from gapfold.operators.lookups import lookup
-from gapfold.operators.reshape import for_each
+from gapfold.operators.reshape import for_each, summarize, with_sql
 from gapfold.runtime import checkpointed
 
-_WIDE = "decimal(19,0)"
-_ROW_IN_PARTITION = (1 << 33) - 1
 _BINS_PER_LOGIT = 256
 
 
-def _combine_ranges(ranges: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
+def _wide(count: str) -> str:
+    """Counts of pairs outgrow 64 bits at a few billion rows."""
+    return f"CAST({count} AS decimal(19,0))"
+
+
+def _combine_ranges(ranges: DataFrame, by: Sequence[str], **extras: str) -> DataFrame:
     """Merge the ascending score ranges of each group into ``n``, ``n_positive`` and ``auc``.
 
     ``half_losses`` counts, within a range, 2 for each pair that the positive loses and 1 for a tie.
     Each negative makes two ``negative_entries``, and each beats every positive of an earlier range.
     """
-    earlier = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.zeroifnull(F.sum("positives").over(earlier)).cast(_WIDE) * F.col("negative_entries")
-    half_pairs = F.sum("positives").cast(_WIDE) * F.sum("negative_entries")
-    auc = F.try_divide((half_pairs - F.sum("half_losses")).cast("double"), half_pairs.cast("double"))
-    return (
-        ranges.withColumn("half_losses", F.col("half_losses") + beaten)
-        .groupBy(*by)
-        .agg(
-            F.zeroifnull(F.sum("positives") + F.shiftright(F.sum("negative_entries"), 1)).alias("n"),
-            F.zeroifnull(F.sum("positives")).alias("n_positive"),
-            F.when(F.bool_and("finite"), auc).alias("auc"),
-            *extras,
-        )
+    through = F.sum("positives").over(Window.partitionBy(*by).orderBy("range"))
+    half_losses = f"sum(half_losses + {_wide('through - positives')} * negative_entries)"
+    half_pairs = f"{_wide('sum(positives)')} * sum(negative_entries)"
+    return summarize(
+        ranges.withColumn("through", through),
+        by,
+        n="coalesce(sum(positives) + sum(negative_entries) DIV 2, 0)",
+        n_positive="coalesce(sum(positives), 0)",
+        auc=f"IF(bool_and(finite), try_divide(double({half_pairs} - {half_losses}), double({half_pairs})), NULL)",
+        **extras,
     )
 
 
@@ -52,23 +53,21 @@ def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     it ties, so ties need no pass of their own. A retried task sorts the same rows and so arrives at
     the same totals.
     """
-    sides = F.when(F.col("label") == 1, F.lit([0])).otherwise(F.lit([-1, 1]))
     order = [*by, "prediction", "side"]
     entries = (
-        rows.select(*by, "prediction", "id", F.explode(sides).alias("side"))
+        rows.selectExpr(*by, "prediction", "id", "explode(IF(label = 1, array(0), array(-1, 1))) AS side")
         .repartitionByRange(*order, "id")
         .sortWithinPartitions(*order)
-        .withColumn("range", F.spark_partition_id())
-        .withColumn("place", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
+        .selectExpr(*order, "spark_partition_id() AS range", f"monotonically_increasing_id() % {1 << 33} AS place")
     )
-    is_negative = F.col("side") != 0
-    count = F.count_if(is_negative)
-    entries_ahead = F.sum(F.when(is_negative, F.col("place")).otherwise(0)) - count * F.min("place")
-    ranges = entries.groupBy(*by, "range").agg(
-        F.count_if(~is_negative).alias("positives"),
-        count.alias("negative_entries"),
-        (entries_ahead - F.shiftright(count * (count - 1), 1)).alias("half_losses"),
-        F.bool_and(is_finite("prediction")).alias("finite"),
+    count = "count_if(side != 0)"
+    ranges = summarize(
+        entries,
+        [*by, "range"],
+        positives="count_if(side = 0)",
+        negative_entries=count,
+        half_losses=f"sum(IF(side != 0, place, 0)) - {count} * min(place) - {count} * ({count} - 1) DIV 2",
+        finite=F.bool_and(is_finite("prediction")),
     )
     return _combine_ranges(ranges, by)
 
@@ -80,60 +79,56 @@ def approximate_auc(rows: DataFrame, by: Sequence[str], tolerance: float = 0.001
     pairs inside one bin are in doubt, so each group's error is known; the rare group above the
     tolerance is computed exactly.
     """
-    score = F.least(F.greatest("prediction", F.lit(1e-16)), F.lit(1 - 1e-16))
-    positives, negatives = F.count_if(F.col("label") == 1), F.count_if(F.col("label") != 1)
-    score_bin = F.floor(F.log(score / (1 - score)) * _BINS_PER_LOGIT)
-    bins = rows.groupBy(*by, score_bin.alias("range")).agg(
-        positives.alias("positives"),
-        (2 * negatives).alias("negative_entries"),
-        (positives.cast(_WIDE) * negatives).alias("half_losses"),
-        F.bool_and(is_finite("prediction")).alias("finite"),
-        F.when(F.min("prediction") < F.max("prediction"), positives.cast("double") * negatives).alias("doubt"),
+    score = "least(greatest(prediction, 1e-16), 1 - 1e-16)"
+    pairs = f"{_wide('count_if(label = 1)')} * count_if(label != 1)"
+    bins = summarize(
+        with_sql(rows, {"range": f"floor(ln({score} / (1 - {score})) * {_BINS_PER_LOGIT})"}),
+        [*by, "range"],
+        positives="count_if(label = 1)",
+        negative_entries="2 * count_if(label != 1)",
+        half_losses=pairs,
+        finite=F.bool_and(is_finite("prediction")),
+        in_doubt=f"IF(min(prediction) < max(prediction), double({pairs}), 0)",
     )
-    estimates = checkpointed(_combine_ranges(bins, by, F.zeroifnull(F.sum("doubt")).alias("doubt")))
-    pairs = F.col("n_positive").cast("double") * (F.col("n") - F.col("n_positive"))
-    too_coarse = F.col("auc").isNotNull() & (F.col("doubt") / 2 > tolerance * pairs)
-    settled = estimates.where(~too_coarse).drop("doubt")
+    estimates = checkpointed(_combine_ranges(bins, by, in_doubt="sum(in_doubt)"))
+    too_coarse = F.expr(f"auc IS NOT NULL AND in_doubt / 2 > {sql.literal(float(tolerance))} * n_positive * (n - n_positive)")
+    settled = estimates.where(~too_coarse).drop("in_doubt")
     unsettled = estimates.where(too_coarse).select(*by)
     if unsettled.isEmpty():
         return settled
     return settled.unionByName(roc_auc(lookup(rows, unsettled, by, "left_semi"), by))
 
 
-def into_slices(rows: DataFrame, by: Sequence[str], slicings: Mapping[str, Column]) -> DataFrame:
+def into_slices(rows: DataFrame, by: Sequence[str], slicings: Mapping[str, str]) -> DataFrame:
     """Repeat each row for every slicing that applies to it, ready for one grouped AUC.
 
-    A slicing is an integer column: rows with the same value share a slice, and a null leaves the row
-    out. The result names them in ``slicing`` and ``slice``.
+    A slicing is an integer SQL expression: rows with the same value share a slice, and a null leaves
+    the row out. The result names them in ``slicing`` and ``slice``.
     """
-    tags = [
-        F.struct(F.lit(name).alias("slicing"), value.cast("bigint").alias("slice"))
-        for name, value in slicings.items()
-    ]
-    tagged = rows.select(*by, "id", "label", "prediction", F.inline(F.array(*tags)))
-    return tagged.where(F.col("slice").isNotNull())
+    tags = sql.array(sql.struct(slicing=sql.literal(name), slice=f"bigint({value})") for name, value in slicings.items())
+    return rows.selectExpr(*by, "id", "label", "prediction", f"inline({tags})").where("slice IS NOT NULL")
 
 
-def sliced_auc(rows: DataFrame, by: Sequence[str], slicings: Mapping[str, Column]) -> DataFrame:
+def sliced_auc(rows: DataFrame, by: Sequence[str], slicings: Mapping[str, str]) -> DataFrame:
     """Exact AUC per group, ``slicing`` and ``slice``; see :func:`into_slices`."""
     return roc_auc(into_slices(rows, by, slicings), [*by, "slicing", "slice"])
 
 
-def subset(condition: Column | bool) -> Column:
-    """The slicing with a single slice: the rows that meet ``condition``."""
-    return F.when(F.lit(condition), 0)
+def subset(condition: str) -> str:
+    """The slicing with a single slice: the rows that meet an SQL ``condition``."""
+    return f"IF({condition}, 0, NULL)"
 
 
-def of_slicing(name: str, value: Column | str = "auc") -> Column:
-    """``value`` in the result rows of one slicing, null in all others."""
-    return F.when(F.col("slicing") == name, F.col(value) if isinstance(value, str) else value)
+def of_slicing(name: str, value: str = "auc") -> Column:
+    """An SQL ``value`` in the result rows of one slicing, null in all others."""
+    return F.expr(f"IF(slicing = {sql.literal(name)}, {value}, NULL)")
 
 
-def with_empty_slices(aucs: DataFrame, by: Sequence[str], name: str, values: Iterable[object]) -> DataFrame:
+def with_empty_slices(aucs: DataFrame, by: Sequence[str], name: str, values: Iterable[str | int]) -> DataFrame:
     """Give every group a row for each of the ``values`` of column ``name``; ``n`` is 0 in the new ones."""
-    own = F.col("_found") == F.col(name)
-    return (
-        for_each(aucs.withColumnRenamed(name, "_found"), name, values)
-        .groupBy(*by, name)
-        .agg(F.sum(F.when(own, F.col("n")).otherwise(0)).alias("n"), F.max(F.when(own, F.col("auc"))).alias("auc"))
+    return summarize(
+        for_each(aucs.withColumnRenamed(name, "_found"), name, values),
+        [*by, name],
+        n=f"sum(IF(_found = {name}, n, 0))",
+        auc=f"max(IF(_found = {name}, auc, NULL))",
     )

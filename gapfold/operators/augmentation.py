@@ -98,7 +98,7 @@ def masked_copies(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: i
     number, so rows are never multiplied by folds or patterns.
     """
     options = _options(rows, test, masking, n_folds)
-    seed = F.col("random_state")
+    seed = "random_state"
     # Every cell of [0, 1) is drawn equally often, so this join stays even however likely a pattern is.
     cells = F.explode(F.sequence(below(F.col("lower"), _CELLS), below(F.col("upper"), _CELLS)))
     draws = (

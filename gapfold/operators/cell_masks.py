@@ -7,17 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
-from gapfold.functions.draws import below, choice, uniform
-from gapfold.functions.numeric import INFINITY, total
+from gapfold.functions import sql
+from gapfold.functions.draws import uniform
 from gapfold.functions.patterns import complete_bits, covers, field_bits, pattern_text, presence_bits
 from gapfold.operators.missingness import pattern_distribution
 from gapfold.operators.ordering import first_rows
-from gapfold.operators.reshape import for_each, union_all
+from gapfold.operators.reshape import for_each, union_all, with_sql
 
 
 @dataclass(frozen=True)
@@ -63,41 +65,36 @@ class CellMasker:
         A ``balance_share`` of the rows ignores the patterns and picks fields with weight 1 / count.
         """
 
-        def draw(what: str) -> Column:
-            return uniform(f"{purpose}:{what}", self.seed, "repeat_no", "id")
+        def draw(what: str) -> str:
+            return sql.uniform(f"{purpose}:{what}", self.seed, "repeat_no", "id")
 
-        bits, balanced, imitated = F.col("bits"), F.col("balanced"), F.col("_imitated")
-        lacking = F.bitwise_not(choice(draw("pattern"), self.patterns)) if self.patterns else F.lit(0)
-        most = F.when(balanced, self.max_hidden).otherwise(F.least(F.lit(self.max_hidden), F.bit_count(bits)))
-        fewest = F.least(F.lit(self.min_hidden), most)
-        random_count = F.least(fewest + below(draw("count"), most - fewest + 1), F.bit_count(bits))
-        count = F.when(imitated > 0, F.least(F.bit_count(imitated), most)).otherwise(random_count)
-        candidates = F.when(imitated > 0, imitated).otherwise(bits)
+        patterns = sorted(self.patterns)
+        bounds = list(accumulate(self.patterns[pattern] for pattern in patterns))
+        by_frequency = " ".join(f"WHEN _draw * {bounds[-1]} < {bound} THEN ~{bits}" for bits, bound in zip(patterns, bounds))
+        most = f"IF(balanced, {self.max_hidden}, least({self.max_hidden}, bit_count(bits)))"
+        fewest = f"least({self.min_hidden}, {most})"
+        random_count = f"least({fewest} + floor({draw('count')} * ({most} - {fewest} + 1)), bit_count(bits))"
+        count = f"IF(_imitated > 0, least(bit_count(_imitated), {most}), {random_count})"
 
         # The k smallest exponential clocks are k draws without replacement, weighted by their rates.
         bit_of = field_bits(self.fields)
-        slowness = dict(zip(self.fields, field_counts or [1] * len(self.fields)))
         clocks = [
-            F.when(
-                covers(candidates, bit), -F.log1p(-draw(name)) * F.when(balanced, slowness[name]).otherwise(1)
-            ).otherwise(INFINITY)
-            for name, bit in bit_of.items()
+            f"IF({sql.has_bit('IF(_imitated > 0, _imitated, bits)', bit)},"
+            f" -log1p(-{draw(name)}) * IF(balanced, {slowness}, 1), double('inf'))"
+            for (name, bit), slowness in zip(bit_of.items(), field_counts or repeat(1))
         ]
-        hidden = total(
-            F.when(F.col("_clocks")[place] <= F.col("_deadline"), bit).otherwise(0)
-            for place, bit in enumerate(bit_of.values())
-        )
-        return (
-            rows.withColumns({"bits": presence_bits(self.fields), "balanced": draw("balance") < balance_share})
-            .withColumn("_imitated", F.when(balanced, 0).otherwise(bits.bitwiseAND(lacking)))
-            .withColumn("_clocks", F.array(*clocks))
-            .withColumn("_deadline", F.get(F.sort_array("_clocks"), count.cast("int") - 1))
-            .withColumn("hidden", hidden)
-            .drop("_imitated", "_clocks", "_deadline")
-        )
+        steps = [
+            {"balanced": f"{draw('balance')} < {sql.literal(balance_share)}", "_draw": draw("pattern")},
+            {"_imitated": f"bits & CASE WHEN balanced THEN 0 {by_frequency} ELSE 0 END"},
+            {"_clocks": sql.array(clocks)},
+            {"_deadline": f"get(sort_array(_clocks), int({count}) - 1)"},
+            {"hidden": " + ".join(f"IF(_clocks[{at}] <= _deadline, {bit}, 0)" for at, bit in enumerate(bit_of.values()))},
+        ]
+        masks = reduce(with_sql, steps, rows.withColumn("bits", presence_bits(self.fields)))
+        return masks.drop("_draw", "_imitated", "_clocks", "_deadline")
 
     def _hidden_counts(self) -> list[Column]:
-        return [F.count_if(covers(F.col("hidden"), bit)) for bit in field_bits(self.fields).values()]
+        return [F.count_if(F.expr(sql.has_bit("hidden", bit))) for bit in field_bits(self.fields).values()]
 
     def validation_bank(self, rows: DataFrame, repeats: int = 3, min_cells: int = 50) -> DataFrame:
         """Fixed masks for each row and ``repeat_no``, so that imputers face the same hidden cells.
@@ -139,9 +136,9 @@ class CellMasker:
         """
         counts = [1] * len(self.fields)
         bank = []
-        for repeat in range(repeats):
+        for repeat_no in range(repeats):
             if bank:
                 counts = [old + new for old, new in zip(counts, bank[-1].agg(*self._hidden_counts()).first())]
-            masks = self.hide(rows.withColumn("repeat_no", F.lit(repeat)), "balanced", balance_share, counts)
+            masks = self.hide(rows.withColumn("repeat_no", F.lit(repeat_no)), "balanced", balance_share, counts)
             bank.append(masks.withColumn("field_counts", F.lit(counts).cast("array<bigint>")))
         return union_all(bank)

@@ -5,64 +5,64 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gapfold.errors import DataError
-from gapfold.functions.numeric import observed, safe_divide, total
-from gapfold.functions.patterns import covers, field_bits
-from gapfold.functions.text import fill_missing
+from gapfold.functions import sql
+from gapfold.functions.patterns import field_bits
+from gapfold.operators.reshape import with_sql
 from gapfold.spec import Derivation, Formula, Interaction, LogCount, Ratio, TableSpec
 
 
 def with_nulls_for_nan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Make null the only way to say that a numeric feature is missing."""
-    return rows.withColumns({name: observed(name) for name in spec.numeric})
+    return with_sql(rows, {name: sql.observed(name) for name in spec.numeric})
 
 
-def missing_flags(spec: TableSpec) -> dict[str, Column]:
+def _missing_flags(spec: TableSpec) -> dict[str, str]:
     """A 0/1 flag per raw feature. Blank text is not missing here."""
-    return {flag: F.isnull(name).cast("tinyint") for name, flag in spec.flags.items()}
+    return {flag: f"tinyint({name} IS NULL)" for name, flag in spec.flags.items()}
 
 
-def missing_summary(spec: TableSpec) -> dict[str, Column]:
+def _missing_summary(spec: TableSpec) -> dict[str, str]:
     """How many raw features a row lacks, their share, and their names joined by '|'."""
-    count = total(F.isnull(name).cast("int") for name in spec.raw)
+    count = " + ".join(f"int({name} IS NULL)" for name in spec.raw)
+    names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in spec.raw)
     return {
-        "missing_count": count.cast("smallint"),
-        "missing_ratio": count / len(spec.raw),
-        "missing_pattern": F.concat_ws("|", *[F.when(F.isnull(name), name) for name in spec.raw]),
+        "missing_count": f"smallint({count})",
+        "missing_ratio": f"({count}) / {len(spec.raw)}",
+        "missing_pattern": f"concat_ws('|', {names})",
     }
 
 
-def _derive(rule: Derivation, spec: TableSpec) -> Column:
+def _derive(rule: Derivation, spec: TableSpec) -> str:
     match rule:
-        case Formula(sql):
-            return F.expr(sql)
+        case Formula(expression):
+            return expression
         case Ratio(numerator, denominator):
-            return safe_divide(F.expr(numerator), F.expr(denominator), spec.min_denominator)
+            return sql.safe_divide(numerator, denominator, spec.min_denominator)
         case LogCount(column):
-            return F.log1p(column)
+            return f"log1p({column})"
         case Interaction(first, second):
-            return F.concat_ws("_", fill_missing(F.col(first)), fill_missing(F.col(second)))
+            return f"concat({sql.fill_missing(first)}, '_', {sql.fill_missing(second)})"
 
 
 def derive_features(rows: DataFrame, spec: TableSpec, features: Sequence[str] | None = None) -> DataFrame:
     """Replace the raw columns by ``features`` (all by default).
 
     Other columns stay in front and the label goes last. No feature reads the label or another row,
-    so train, test and masked rows are all treated alike. Catalyst prunes the features left out.
+    so train, test and masked rows are all treated alike.
     """
     features = spec.features() if features is None else features
     definitions = {
-        **{name: fill_missing(F.col(name)) for name in spec.categorical},
-        **missing_flags(spec),
-        **missing_summary(spec),
+        **{name: sql.fill_missing(name) for name in spec.categorical},
+        **_missing_flags(spec),
+        **_missing_summary(spec),
         **{name: _derive(rule, spec) for group in spec.derived.values() for name, rule in group.items()},
     }
-    replaced = {*spec.features(), *features, spec.label}
-    front = [name for name in rows.columns if name not in replaced]
+    front = [sql.quoted(name) for name in rows.columns if name not in (*spec.raw, *definitions, spec.label)]
+    derived = [f"{definitions.get(name, name)} AS {name}" for name in features]
     label = [name for name in rows.columns if name == spec.label]
-    return with_nulls_for_nan(rows, spec).withColumns(definitions).select(*front, *features, *label)
+    return with_nulls_for_nan(rows, spec).selectExpr(*front, *derived, *label)
 
 
 def select_features(
@@ -78,11 +78,11 @@ def select_features(
 def restore_raw(table: DataFrame, spec: TableSpec) -> DataFrame:
     """Reduce a feature table to raw columns from which the same features derive again."""
     unfilled = {
-        name: F.when(F.col(spec.flags[name]) == 0, F.col(name))
+        name: f"IF({spec.flags[name]} = 0, {name}, NULL)"
         for name in spec.categorical
         if spec.flags[name] in table.columns
     }
-    return table.withColumns(unfilled).drop(*[name for name in spec.features() if name not in spec.raw])
+    return with_sql(table, unfilled).drop(*[name for name in spec.features() if name not in spec.raw])
 
 
 def mask_fields(rows: DataFrame, fields: Sequence[str], keep: Column) -> DataFrame:
@@ -90,6 +90,7 @@ def mask_fields(rows: DataFrame, fields: Sequence[str], keep: Column) -> DataFra
 
     Mask first and derive features afterwards, so that no total or ratio gives a masked value away.
     """
-    return rows.withColumns(
-        {name: F.when(covers(keep, bit), observed(name)) for name, bit in field_bits(fields).items()}
-    )
+    masked = {
+        name: f"IF({sql.has_bit('_keep', bit)}, {sql.observed(name)}, NULL)" for name, bit in field_bits(fields).items()
+    }
+    return with_sql(rows.withColumn("_keep", keep), masked).drop("_keep")

@@ -7,15 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfold.functions.numeric import observed
+from gapfold.functions import sql
 from gapfold.operators.reshape import union_named
 from gapfold.spec import digest
 
 
-def _canonical(name: str, kind: str) -> Column:
+def _canonical(name: str, kind: str) -> str:
+    column = sql.quoted(name)
     if kind in ("float", "double"):
-        return observed(F.col(name).cast("double"))
-    return F.col(name).cast("bigint") if kind in ("tinyint", "smallint", "int") else F.col(name)
+        return sql.observed(f"double({column})")
+    return f"bigint({column})" if kind in ("tinyint", "smallint", "int") else column
 
 
 def fingerprint_of(table: DataFrame, columns: Sequence[str]) -> Column:
@@ -27,9 +28,9 @@ def fingerprint_of(table: DataFrame, columns: Sequence[str]) -> Column:
     """
     kinds = dict(table.dtypes)
     values = [_canonical(name, kinds[name]) for name in columns]
-    cells = [part for value in values for part in (value.isNull(), value)]
-    sums = [F.sum(F.xxhash64(F.lit(lane), *cells).cast("decimal(28,0)")) for lane in (1, 2)]
-    return F.sha2(F.concat_ws(":", F.lit(digest(list(columns))), F.count("*"), *sums), 256)
+    cells = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    sums = ", ".join(f"sum(CAST(xxhash64({lane}, {cells}) AS decimal(28,0)))" for lane in (1, 2))
+    return F.expr(f"sha2(concat_ws(':', '{digest(list(columns))}', count(*), {sums}), 256)")
 
 
 def fingerprint(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:

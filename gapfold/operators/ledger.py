@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfold.functions.text import non_empty
 from gapfold.operators.lookups import lookup
 from gapfold.operators.merges import conform, upsert, without_empty_text
 
@@ -78,9 +77,13 @@ def sync_summary(summary: DataFrame, runs: DataFrame) -> DataFrame:
     return upsert(conform_summary(summary), summary_rows(runs), ["run_id"], PRESERVED)
 
 
+def _non_empty(name: str) -> Column:
+    return F.nullif(name, F.lit(""))
+
+
 def is_export() -> Column:
     """A 'built' event that names its file."""
-    return (F.col("kind") == "built") & non_empty("submission_csv").isNotNull()
+    return (F.col("kind") == "built") & _non_empty("submission_csv").isNotNull()
 
 
 def is_score() -> Column:
@@ -98,7 +101,7 @@ def _last(value: Column, among: Column) -> Column:
 
 
 def _last_scores() -> dict[str, Column]:
-    supplied = {"public_lb": F.col("public_lb"), "private_lb": F.col("private_lb"), "notes": non_empty("notes")}
+    supplied = {"public_lb": F.col("public_lb"), "private_lb": F.col("private_lb"), "notes": _non_empty("notes")}
     return {name: _last(value, is_score()) for name, value in supplied.items()}
 
 
@@ -143,7 +146,7 @@ def replay_submissions(events: DataFrame, summary: DataFrame) -> DataFrame:
     exports = (
         events.where(is_export())
         .groupBy("run_id", "submission_csv")
-        .agg(F.min(_moment()).alias("opened"), _last(non_empty("notes"), is_export()).alias("export_notes"))
+        .agg(F.min(_moment()).alias("opened"), _last(_non_empty("notes"), is_export()).alias("export_notes"))
     )
     scored_first = runs.where(F.col("first_score") == F.least("first_score", "first_export")).select(
         "run_id", F.lit("").alias("submission_csv"), F.col("first_score").alias("opened")

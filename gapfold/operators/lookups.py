@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from gapfold.functions.numeric import total
+from gapfold.functions.sql import quoted
 from gapfold.runtime import checkpointed
 
 BROADCAST_SETTING = "spark.gapfold.maxBroadcastBytes"
@@ -19,17 +19,17 @@ HOT_SHARE = 0.001
 SALTS = 256
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
+def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return total([F.lit(8), *[_bytes_of(value[field.name], field.dataType) for field in kind]])
-    return 8 + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType) else F.lit(8)
+        return " + ".join(["8", *[_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]])
+    return f"8 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType) else "8"
 
 
 def fits_broadcast(facts: DataFrame) -> Column:
     """Aggregate over ``facts``, a table of scalars and structs: whether it is within the limit."""
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = total(_bytes_of(F.col(field.name), field.dataType) for field in facts.schema)
-    return F.zeroifnull(F.sum(row_bytes)) <= limit
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in facts.schema)
+    return F.expr(f"coalesce(sum({row_bytes}), 0) <= {limit}")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from gapfold.functions.text import non_empty
+from gapfold.functions.sql import quoted
+from gapfold.operators.reshape import with_sql
 
 
 def conform(table: DataFrame, schema: str, old_names: Mapping[str, str] | None = None) -> DataFrame:
@@ -18,20 +18,21 @@ def conform(table: DataFrame, schema: str, old_names: Mapping[str, str] | None =
     Absent columns become null and unknown ones are dropped.
     """
 
-    def conformed(field: StructField) -> Column:
+    def conformed(field: StructField) -> str:
         sources = [name for name in (field.name, (old_names or {}).get(field.name)) if name in table.columns]
-        return (F.col(sources[0]) if sources else F.lit(None)).cast(field.dataType).alias(field.name)
+        value = quoted(sources[0]) if sources else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
-    return table.select(*map(conformed, StructType.fromDDL(schema)))
+    return table.selectExpr(*map(conformed, StructType.fromDDL(schema)))
 
 
 def without_empty_text(table: DataFrame) -> DataFrame:
     """Make null the only way to say that a text is absent."""
-    return table.withColumns({name: non_empty(name) for name, kind in table.dtypes if kind == "string"})
+    return with_sql(table, {name: f"nullif({quoted(name)}, '')" for name, kind in table.dtypes if kind == "string"})
 
 
 def _nested(table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    return table.select(*key, F.struct(*[column for column in table.columns if column not in key]).alias(name))
+    return table.selectExpr(*map(quoted, key), f"struct(*) AS {name}")
 
 
 def upsert(table: DataFrame, rows: DataFrame, key: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:
@@ -39,17 +40,15 @@ def upsert(table: DataFrame, rows: DataFrame, key: Sequence[str], preserve: Sequ
 
     A ``preserve`` column keeps its old value where the new row has none.
     """
-    old, new = F.col("_old"), F.col("_new")
 
-    def merged(name: str) -> Column:
-        if name in key:
-            return F.col(name)
-        value = F.coalesce(new[name], old[name]) if name in preserve else F.nvl2(new, new[name], old[name])
-        return value.alias(name)
+    def merged(name: str) -> str:
+        column = quoted(name)
+        use_old = f"_new.{column} IS NULL" if name in preserve else "_new IS NULL"
+        return column if name in key else f"IF({use_old}, _old.{column}, _new.{column}) AS {column}"
 
-    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    action = "CASE WHEN _new IS NULL THEN 'kept' WHEN _old IS NULL THEN 'inserted' ELSE 'updated' END AS action"
     both = _nested(table, key, "_old").join(_nested(rows, key, "_new"), list(key), "full")
-    return both.select(*map(merged, table.columns), action.alias("action"))
+    return both.selectExpr(*map(merged, table.columns), action)
 
 
 def patch(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,10 +56,9 @@ def patch(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame
 
     Columns that only ``changes`` has are appended.
     """
-    change = F.col("_change")
     patched = {
-        name: F.coalesce(change[name], name) if name in table.columns else change[name]
+        name: f"coalesce(_change.{quoted(name)}, {quoted(name) if name in table.columns else 'NULL'})"
         for name in changes.columns
         if name not in key
     }
-    return table.join(_nested(changes, key, "_change"), list(key), "left").withColumns(patched).drop("_change")
+    return with_sql(table.join(_nested(changes, key, "_change"), list(key), "left"), patched).drop("_change")

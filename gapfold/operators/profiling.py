@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfold.functions import sql
 from gapfold.functions.numeric import observed
-from gapfold.functions.text import MISSING_LEVEL
 from gapfold.operators.reshape import for_each, union_named
 from gapfold.runtime import checkpointed
 from gapfold.spec import TableSpec
@@ -17,15 +17,14 @@ from gapfold.spec import TableSpec
 def column_summary(tables: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
     """``n_rows``, ``n_observed`` and (for numbers) ``mean`` per split and raw feature, in one scan."""
 
-    def summary(name: str) -> Column:
-        is_number = name in spec.numeric
-        value = observed(name) if is_number else F.col(name)
-        mean = F.avg(value) if is_number else F.lit(None).cast("double")
-        return F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n_observed"), mean.alias("mean"))
+    def summary(name: str) -> str:
+        value = sql.observed(name) if name in spec.numeric else name
+        mean = f"avg({value})" if name in spec.numeric else "double(NULL)"
+        return sql.struct(column_name=sql.literal(name), n_observed=f"count({value})", mean=mean)
 
-    totals = [F.count("*").alias("n_rows"), F.array(*map(summary, spec.raw)).alias("columns")]
-    wide = union_named({split: table.agg(*totals) for split, table in tables.items()}, "split")
-    return wide.select("split", "n_rows", F.inline("columns"))
+    totals = ["count(*) AS n_rows", f"{sql.array(map(summary, spec.raw))} AS summaries"]
+    wide = union_named({split: table.selectExpr(*totals) for split, table in tables.items()}, "split")
+    return wide.selectExpr("split", "n_rows", "inline(summaries)")
 
 
 def mean_drift(summary: DataFrame, spec: TableSpec) -> DataFrame:
@@ -41,7 +40,7 @@ def mean_drift(summary: DataFrame, spec: TableSpec) -> DataFrame:
 
 def value_counts(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """``n`` rows per split, column and value (``item``). Null counts as the missing level."""
-    as_text = [F.coalesce(F.col(name).cast("string"), F.lit(MISSING_LEVEL)).alias(name) for name in columns]
+    as_text = [F.coalesce(F.col(name).cast("string"), F.lit(sql.MISSING_LEVEL)).alias(name) for name in columns]
     rows = union_named({split: table.select(*as_text) for split, table in tables.items()}, "split")
     cells = rows.unpivot("split", list(columns), "column_name", "item")
     return cells.groupBy("split", "column_name", "item").agg(F.count("*").alias("n"))

@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfold.errors import DataError
+from gapfold.functions import sql
 from gapfold.functions.numeric import failed_checks, huber, is_finite, observed, pearson
-from gapfold.functions.patterns import covers, field_bits
+from gapfold.functions.patterns import field_bits
 from gapfold.operators.ordering import with_average_ranks
-from gapfold.operators.reshape import for_each
+from gapfold.operators.reshape import for_each, summarize, with_sql
 from gapfold.operators.scaling import standardized, with_moments
 from gapfold.spec import TableSpec
 
@@ -38,43 +39,41 @@ def impute_missing(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add each field filled from ``recon_<field>`` where it is missing, and a flag. Raw columns stay."""
     _require_free_names(rows, imputed_columns(fields))
     added = [
-        column
+        expression
         for field in fields
-        for column in (F.coalesce(observed(field), f"recon_{field}"), observed(field).isNull().cast("tinyint"))
+        for expression in (f"coalesce({sql.observed(field)}, recon_{field})", f"tinyint({sql.observed(field)} IS NULL)")
     ]
-    return rows.withColumns(dict(zip(imputed_columns(fields), added)))
+    return with_sql(rows, dict(zip(imputed_columns(fields), added)))
 
 
 def with_encoder_means(rows: DataFrame, outputs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the mean of each id's encoder outputs and ``n_encoders``; uncovered ids get nulls and 0."""
     _require_free_names(rows, columns)
-    means = outputs.groupBy("id").agg(
-        F.count("*").cast("int").alias("n_encoders"), *[F.avg(name).alias(name) for name in columns]
-    )
+    means = summarize(outputs, ["id"], n_encoders="int(count(*))", **{name: f"avg({name})" for name in columns})
     return rows.join(means, "id", "left").withColumn("n_encoders", F.zeroifnull("n_encoders"))
 
 
 def masked_inputs(rows: DataFrame, moments: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per masked row and field: what an imputer may see, and what it has to predict."""
 
-    def cell(name: str, bit: int) -> Column:
-        known, hidden = observed(name).isNotNull(), covers(F.col("hidden"), bit)
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.when(hidden, 0.0).otherwise(standardized(name)).alias("input_value"),
-            (known & ~hidden).alias("available"),
-            (known & hidden).alias("loss_mask"),
-            standardized(name).alias("target"),
+    def cell(name: str, bit: int) -> str:
+        known, hidden = f"{sql.observed(name)} IS NOT NULL", sql.has_bit("hidden", bit)
+        return sql.struct(
+            field=sql.literal(name),
+            input_value=f"IF({hidden}, 0, {standardized(name)})",
+            available=f"{known} AND NOT {hidden}",
+            loss_mask=f"{known} AND {hidden}",
+            target=standardized(name),
         )
 
-    cells = F.inline(F.array(*[cell(name, bit) for name, bit in field_bits(fields).items()]))
-    return with_moments(rows, moments, fields).select("id", "repeat_no", "fold", cells)
+    cells = sql.array(cell(name, bit) for name, bit in field_bits(fields).items())
+    return with_moments(rows, moments, fields).selectExpr("id", "repeat_no", "fold", f"inline({cells})")
 
 
 def masked_huber_loss(cells: DataFrame, moments: DataFrame, delta: float = 1.0) -> DataFrame:
     """Mean Huber loss per run and fold, with errors in units of the training fold's spread."""
     spreads = moments.select("fold", F.col("feature").alias("field"), "std")
-    error = (F.col("y_pred") - F.col("y_true")) / F.coalesce("std", F.lit(1.0))
+    error = "(y_pred - y_true) / coalesce(std, 1)"
     return (
         cells.where(is_finite("y_true") & is_finite("y_pred"))
         .join(F.broadcast(spreads), ["fold", "field"], "left")
@@ -93,20 +92,20 @@ def field_metrics(cells: DataFrame, fields: Sequence[str], n_folds: int, rank_fo
     usable = cells.where(is_finite("y_true") & is_finite("y_pred") & is_finite("median_baseline"))
     scoped = usable.withColumn("fold", F.explode(F.array(F.col("fold").cast("string"), F.lit(POOLED))))
 
-    def over(numerator: Column, denominator: Column) -> Column:
-        return F.when(denominator > MIN_DENOMINATOR, numerator / denominator)
-
-    error = F.col("y_pred") - F.col("y_true")
-    baseline_error = F.col("median_baseline") - F.col("y_true")
-    rmse, median_rmse = F.sqrt(F.avg(error * error)), F.sqrt(F.avg(baseline_error * baseline_error))
-    errors = scoped.groupBy(*group).agg(
-        F.count("*").alias("n_eval"),
-        F.avg(F.abs(error)).alias("mae"),
-        rmse.alias("rmse"),
-        over(rmse, F.stddev_pop("y_true")).alias("nrmse"),
-        (1 - over(F.sum(error * error), F.var_pop("y_true") * F.count("*"))).alias("r2"),
-        median_rmse.alias("median_rmse"),
-        (1 - over(rmse, median_rmse)).alias("rmse_improvement"),
+    def over(numerator: str, denominator: str) -> str:
+        return f"IF({denominator} > {sql.literal(MIN_DENOMINATOR)}, {numerator} / ({denominator}), NULL)"
+
+    rmse, median_rmse = (f"sqrt(avg(pow({guess} - y_true, 2)))" for guess in ("y_pred", "median_baseline"))
+    errors = summarize(
+        scoped,
+        group,
+        n_eval="count(*)",
+        mae="avg(abs(y_pred - y_true))",
+        rmse=rmse,
+        nrmse=over(rmse, "stddev_pop(y_true)"),
+        r2="1 - " + over("sum(pow(y_pred - y_true, 2))", "var_pop(y_true) * count(*)"),
+        median_rmse=median_rmse,
+        rmse_improvement="1 - " + over(rmse, median_rmse),
     )
     to_rank = scoped if rank_folds else usable.withColumn("fold", F.lit(POOLED))
     ranks = {"true_rank": "y_true", "pred_rank": "y_pred"}

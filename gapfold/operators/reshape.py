@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapfold.functions import sql
+
+
+def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL text: replace or append columns in one projection."""
+    kept = {name: sql.quoted(name) for name in rows.columns}
+    computed = {name: f"{value} AS {sql.quoted(name)}" for name, value in expressions.items()}
+    return rows.selectExpr(*(kept | computed).values())
+
+
+def summarize(rows: DataFrame, by: Sequence[str], **aggregates: Column | str) -> DataFrame:
+    """Group and aggregate; each keyword names a result, given as a column or as SQL text."""
+    named = [
+        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
+        for name, value in aggregates.items()
+    ]
+    return rows.groupBy(*by).agg(*named)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
@@ -16,18 +34,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_named(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Stack tables and record in column ``name`` which one each row came from."""
-    return union_all(frame.select(F.lit(key).alias(name), "*") for key, frame in frames.items())
+    return union_all(frame.selectExpr(f"{sql.literal(key)} AS {name}", "*") for key, frame in frames.items())
 
 
-def for_each(rows: DataFrame, name: str, values: Iterable[object]) -> DataFrame:
+def for_each(rows: DataFrame, name: str, values: Iterable[str | bool | int]) -> DataFrame:
     """Repeat every row for each of a few fixed values."""
-    return rows.withColumn(name, F.explode(F.lit(list(values))))
+    return rows.withColumn(name, F.expr(f"explode(array({sql.literals(values)}))"))
 
 
 def into_training_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     """Repeat every row for each fold that trains on it; its own fold moves to ``own_fold``."""
     repeated = for_each(rows.withColumnRenamed("fold", "own_fold"), "fold", range(n_folds))
-    return repeated.where(F.col("fold") != F.col("own_fold"))
+    return repeated.where("fold != own_fold")
 
 
 def row_count(table: DataFrame) -> Column:

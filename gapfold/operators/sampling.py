@@ -32,7 +32,7 @@ def stratified_folds(rows: DataFrame, label: str, n_folds: int, seeds: Sequence[
     if n < n_folds or not mixed:
         raise DataError(f"{n_folds} stratified folds need that many rows and both classes")
     seeded = for_each(rows, "random_state", seeds)
-    draw = uniform("fold", F.col("random_state"), "id")
+    draw = uniform("fold", "random_state", "id")
     dealt = with_shuffled_position(seeded, "fold", ["random_state"], draw, stratum=label)
     return dealt.withColumn("fold", (F.col("fold") % n_folds).cast("int"))
 

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapfold.functions import sql
 from gapfold.functions.numeric import observed
 from gapfold.operators.ordering import with_total_before
-from gapfold.operators.reshape import for_each, into_training_folds
+from gapfold.operators.reshape import for_each, into_training_folds, summarize
 from gapfold.runtime import materialized
 
 # A spread below this is replaced by 1, so that a constant column does not blow up.
@@ -112,21 +113,19 @@ def sketch_folds(rows: DataFrame, columns: Sequence[str], n_folds: int) -> DataF
 
 def with_moments(rows: DataFrame, moments: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Attach each row's ``fold``'s moments (one broadcast row per fold) for the two functions below."""
-    wide = moments.groupBy("fold").agg(
-        *[
-            F.max(F.when(F.col("feature") == name, F.col(moment))).alias(f"_{moment}_{name}")
-            for name in columns
-            for moment in ("mean", "std")
-        ]
-    )
-    return rows.join(F.broadcast(wide), "fold")
+    wide = {
+        f"_{moment}_{name}": f"max(IF(feature = '{name}', {moment}, NULL))"
+        for name in columns
+        for moment in ("mean", "std")
+    }
+    return rows.join(F.broadcast(summarize(moments, ["fold"], **wide)), "fold")
 
 
-def standardized(name: str) -> Column:
-    """The column's z-score, 0 where it is missing."""
-    return F.zeroifnull((observed(name) - F.col(f"_mean_{name}")) / F.col(f"_std_{name}"))
+def standardized(name: str) -> str:
+    """SQL for the column's z-score, 0 where it is missing."""
+    return f"coalesce(({sql.observed(name)} - _mean_{name}) / _std_{name}, 0)"
 
 
-def in_original_units(z_score: Column, name: str) -> Column:
-    """The inverse of :func:`standardized`."""
-    return z_score * F.col(f"_std_{name}") + F.col(f"_mean_{name}")
+def in_original_units(z_score: str, name: str) -> str:
+    """SQL for the inverse of :func:`standardized`."""
+    return f"({z_score}) * _std_{name} + _mean_{name}"

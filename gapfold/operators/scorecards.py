@@ -12,32 +12,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.functions.numeric import failed_checks, is_finite
-from gapfold.functions.patterns import complete_bits, covers, field_bits
+from gapfold.functions.patterns import complete_bits, field_bits
 from gapfold.operators.auc import into_slices, of_slicing, roc_auc, subset
 from gapfold.operators.missingness import pattern_counts
 from gapfold.operators.predictions import mean_per_id
 from gapfold.runtime import checkpointed
 from gapfold.spec import TableSpec
 
+# One slice per seed, and one per seed and fold.
+_MODEL_SLICINGS = {"seed": "random_state", "fold": "shiftleft(bigint(random_state), 32) + fold"}
 
-def completeness_slicings(spec: TableSpec) -> dict[str, Column]:
+
+def completeness_slicings(spec: TableSpec) -> dict[str, str]:
     """All rows; rows with every core field; rows lacking one; rows lacking a leading field."""
-    complete = F.col("bits") == complete_bits(spec.core)
+    complete = complete_bits(spec.core)
     leading = sum(field_bits(spec.core)[name] for name in spec.leading)
     return {
-        "overall": subset(True),
-        "core_complete": subset(complete),
-        "core_incomplete": subset(~complete),
-        "top3_incomplete": subset(~covers(F.col("bits"), leading)),
+        "overall": subset("true"),
+        "core_complete": subset(f"bits = {complete}"),
+        "core_incomplete": subset(f"bits != {complete}"),
+        "top3_incomplete": subset(f"bits & {leading} != {leading}"),
     }
 
 
-def model_slicings() -> dict[str, Column]:
-    """One slice per seed, and one per seed and fold."""
-    seed = F.col("random_state").cast("bigint")
-    return {"seed": seed, "fold": F.shiftleft(seed, 32) + F.col("fold")}
-
-
 def auc_spread(slicing: str) -> list[Column]:
     """Aggregates: mean and population standard deviation of one slicing's AUCs."""
     auc = of_slicing(slicing)
@@ -59,7 +56,7 @@ def prediction_summary(scored: DataFrame, by: Sequence[str], n_labelled: Column)
 def with_pattern_weights(aucs: DataFrame, population: DataFrame, spec: TableSpec) -> DataFrame:
     """Give each 'pattern' slice that has an AUC the ``weight`` of its rows in ``population``."""
     counts = pattern_counts(population, spec.core).select(F.col("bits").cast("bigint").alias("slice"), "rows")
-    weight = of_slicing("pattern", F.when(F.isnotnull("auc"), F.col("rows")))
+    weight = of_slicing("pattern", "IF(auc IS NULL, NULL, rows)")
     return aucs.join(F.broadcast(counts), "slice", "left").withColumn("weight", weight)
 
 
@@ -75,16 +72,16 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
     the rows carry ``random_state`` and ``fold``, the headline metrics use each id's mean prediction
     and the spread over seeds and folds is filled in; otherwise that spread is null.
     """
-    slicings = completeness_slicings(spec) | {"pattern": F.col("bits")}
+    slicings = completeness_slicings(spec) | {"pattern": "bits"}
     del slicings["core_complete"]
     if "fold" in scored.columns:
         entries = into_slices(mean_per_id(scored), by, slicings).unionByName(
-            into_slices(scored, by, model_slicings())
+            into_slices(scored, by, _MODEL_SLICINGS)
         )
     else:
         entries = into_slices(scored, by, slicings)
     aucs = with_pattern_weights(roc_auc(entries, [*by, "slicing", "slice"]), population, spec)
-    if_complete = F.when(F.col("slice") == complete_bits(spec.core), F.col("auc"))
+    if_complete = f"IF(slice = {complete_bits(spec.core)}, auc, NULL)"
     return aucs.groupBy(*by).agg(
         F.max(of_slicing("overall", "n")).alias("n"),
         F.max(of_slicing("overall")).alias("oof_auc"),
@@ -99,8 +96,8 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
 
 def seed_aucs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The AUC of each 'seed' slice, and the 'overall' AUC of the ids' mean predictions."""
-    entries = into_slices(mean_per_id(scored), by, {"overall": subset(True)}).unionByName(
-        into_slices(scored, by, {"seed": F.col("random_state")})
+    entries = into_slices(mean_per_id(scored), by, {"overall": subset("true")}).unionByName(
+        into_slices(scored, by, {"seed": "random_state"})
     )
     return roc_auc(entries, [*by, "slicing", "slice"])
 
@@ -161,12 +158,12 @@ class PromotionRule:
 
 def gains_over_baseline(scored: DataFrame, baseline: str, n_labelled: Column, spec: TableSpec) -> DataFrame:
     """Each other run's coverage and its AUC gains overall, by completeness and by fold."""
-    slicings = completeness_slicings(spec) | {"fold": F.col("fold")}
+    slicings = completeness_slicings(spec) | {"fold": "fold"}
     del slicings["top3_incomplete"]
     aucs = checkpointed(roc_auc(into_slices(scored, ["run_id"], slicings), ["run_id", "slicing", "slice"]))
     is_baseline = F.col("run_id") == baseline
     bar = aucs.where(is_baseline).select("slicing", "slice", F.col("auc").alias("baseline_auc"))
-    gain = F.col("auc") - F.col("baseline_auc")
+    gain = "auc - baseline_auc"
     gains = (
         aucs.where(~is_baseline)
         .join(bar, ["slicing", "slice"], "left")

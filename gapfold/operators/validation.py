@@ -4,44 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gapfold.errors import DataError
-from gapfold.functions.numeric import is_infinite
+from gapfold.functions import sql
 from gapfold.operators.reshape import union_all, union_named
 from gapfold.spec import TableSpec
 
-Checks = dict[tuple[str, str], Column]
+# The SQL aggregate that counts the violations of each (check, column).
+Checks = dict[tuple[str, str], str]
 
 
 def unique_id_checks(key: str = "id") -> Checks:
     return {
-        ("null_id", key): F.count_if(F.isnull(key)),
-        ("duplicate_id", key): F.count(key) - F.count_distinct(key),
+        ("null_id", key): f"count_if({key} IS NULL)",
+        ("duplicate_id", key): f"count({key}) - count(DISTINCT {key})",
     }
 
 
 def binary_label_checks(label: str) -> Checks:
     """The label is 0 or 1 everywhere. One class alone is valid."""
     return {
-        ("null_label", label): F.count_if(F.isnull(label)),
-        ("non_binary_label", label): F.count_if(~F.col(label).isin(0, 1)),
+        ("null_label", label): f"count_if({label} IS NULL)",
+        ("non_binary_label", label): f"count_if({label} NOT IN (0, 1))",
     }
 
 
 def finite_checks(columns: Iterable[str]) -> Checks:
     """No number is infinite. Missing numbers are allowed."""
-    return {("infinite", name): F.count_if(is_infinite(name)) for name in columns}
+    return {("infinite", name): f"count_if({sql.is_infinite(name)})" for name in columns}
 
 
 def run_checks(table: DataFrame, checks: Checks) -> DataFrame:
     """Evaluate all checks in one aggregation: ``check``, ``column_name``, ``n_violations``."""
-    results = [
-        F.struct(F.lit(check).alias("check"), F.lit(name).alias("column_name"), count.alias("n_violations"))
+    results = sql.array(
+        sql.struct(check=sql.literal(check), column_name=sql.literal(name), n_violations=count)
         for (check, name), count in checks.items()
-    ]
-    return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    )
+    return table.selectExpr(f"{results} AS results").selectExpr("inline(results)")
 
 
 def require_columns(table: DataFrame, spec: TableSpec, labelled: bool) -> None:
@@ -72,7 +72,11 @@ def require_none(faults: DataFrame, problem: str, examples: int = 5) -> None:
         raise DataError(f"{problem}: {[row.asDict() for row in found]}")
 
 
-def require_valid_dataset(tables: Mapping[str, DataFrame], spec: TableSpec) -> None:
-    report = dataset_violations(tables, spec)
+def require_clean(report: DataFrame, problem: str) -> None:
+    """Raise if a report of :func:`run_checks`, which has one row per check, shows a violation."""
     if faults := [row.asDict() for row in report.collect() if row.n_violations]:
-        raise DataError(f"the dataset is invalid: {faults}")
+        raise DataError(f"{problem}: {faults}")
+
+
+def require_valid_dataset(tables: Mapping[str, DataFrame], spec: TableSpec) -> None:
+    require_clean(dataset_violations(tables, spec), "the dataset is invalid")

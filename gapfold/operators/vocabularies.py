@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfold.functions.numeric import observed
-from gapfold.functions.text import known_level, token_text
+from gapfold.functions import sql
 from gapfold.operators.lookups import fits_broadcast, hot_keys, salted_join
 from gapfold.operators.ordering import with_position
-from gapfold.operators.reshape import for_each, union_all
+from gapfold.operators.reshape import for_each, summarize, union_all, with_sql
 from gapfold.runtime import materialized
 from gapfold.spec import TableSpec
 
@@ -24,23 +23,23 @@ MISSING_TOKEN = 0
 UNSEEN_TOKEN = 1
 FIRST_TOKEN = 2
 
-Values = Mapping[str, Column]
+# The SQL expression that gives each feature's value, null if it is missing.
+Values = Mapping[str, str]
 
 
-def exact_values(spec: TableSpec) -> dict[str, Column]:
+def exact_values(spec: TableSpec) -> dict[str, str]:
     """Every raw feature as a token value: numbers as they are, text trimmed, null if missing."""
-    return {name: observed(name) for name in spec.numeric} | {
-        name: token_text(F.col(name)) for name in spec.categorical
-    }
+    numbers = {name: sql.observed(name) for name in spec.numeric}
+    return numbers | {name: sql.token_text(name) for name in spec.categorical}
 
 
-def category_levels(spec: TableSpec) -> dict[str, Column]:
+def category_levels(spec: TableSpec) -> dict[str, str]:
     """The raw categorical features, untrimmed, null if blank."""
-    return {name: known_level(F.col(name)) for name in spec.categorical}
+    return {name: sql.known_level(name) for name in spec.categorical}
 
 
 def _text_features(rows: DataFrame, values: Values) -> set[str]:
-    return {name for name, kind in rows.withColumns(values).dtypes if name in values and kind == "string"}
+    return {name for name, kind in with_sql(rows, values).dtypes if name in values and kind == "string"}
 
 
 def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled: DataFrame | None = None) -> DataFrame:
@@ -50,21 +49,19 @@ def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled:
     ``unlabelled`` rows, each fold gets a second vocabulary with their values, marked ``with_test``.
     """
     texts = _text_features(rows, values)
-    cells = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            (F.lit(0.0) if name in texts else value).alias("number_value"),
-            (value if name in texts else F.lit("")).alias("text_value"),
+    cells = sql.array(
+        sql.struct(
+            feature=sql.literal(name),
+            number_value="0D" if name in texts else expression,
+            text_value=expression if name in texts else "''",
         )
-        for name, value in values.items()
-    ]
+        for name, expression in values.items()
+    )
     value = ["number_value", "text_value"]
+    sources = rows if unlabelled is None else union_all([rows, unlabelled])
+    present = sources.selectExpr("fold", f"inline({cells})").dropna(subset=value)
     distinct = materialized(
-        union_all([rows] if unlabelled is None else [rows, unlabelled])
-        .select("fold", F.inline(F.array(*cells)))
-        .dropna(subset=value)
-        .groupBy("feature", *value)
-        .agg(F.min("fold").alias("lowest"), F.max("fold").alias("highest"), F.bool_or(F.isnull("fold")).alias("in_test"))
+        summarize(present, ["feature", *value], lowest="min(fold)", highest="max(fold)", in_test="bool_or(fold IS NULL)")
     )
     variants = [False] if unlabelled is None else [False, True]
     in_training = (F.col("lowest") != F.col("fold")) | (F.col("highest") != F.col("fold"))
@@ -108,7 +105,7 @@ class Encoder:
 
     def _with_positions(self, rows: DataFrame) -> DataFrame:
         texts = _text_features(rows, self._values)
-        keyed = rows.withColumns({f"_value_{name}": value for name, value in self._values.items()})
+        keyed = with_sql(rows, {f"_value_{name}": value for name, value in self._values.items()})
         joined = keyed
         for name in self._values:
             on = ["fold", f"_value_{name}"]
@@ -126,19 +123,17 @@ class Encoder:
     def tokens(self, rows: DataFrame, suffix: str = "_token") -> DataFrame:
         """Add a token per feature: 0 if missing, 1 if unseen, fitted values from 2."""
         tokens = [
-            F.when(F.isnull(f"_value_{name}"), MISSING_TOKEN)
-            .otherwise(F.coalesce(F.col(f"_position_{name}") + FIRST_TOKEN, F.lit(UNSEEN_TOKEN)))
-            .alias(name + suffix)
+            f"IF(_value_{name} IS NULL, {MISSING_TOKEN}, coalesce(_position_{name} + {FIRST_TOKEN}, {UNSEEN_TOKEN}))"
+            f" AS {name}{suffix}"
             for name in self._values
         ]
-        return self._with_positions(rows).select(*rows.columns, *tokens)
+        return self._with_positions(rows).selectExpr(*map(sql.quoted, rows.columns), *tokens)
 
     def codes(self, rows: DataFrame, suffix: str = "_code") -> DataFrame:
         """Add a code per feature: 0 to k - 1 for the k fitted values, and k for any other."""
 
-        def unseen(name: str) -> Column:
-            sizes = [F.when(F.col("fold") == fold, size) for (of, fold), size in self._sizes.items() if of == name]
-            return F.coalesce(*sizes, F.lit(0))
+        def code(name: str) -> str:
+            sizes = [f"IF(fold = {fold}, {size}, NULL)" for (of, fold), size in self._sizes.items() if of == name]
+            return f"coalesce({', '.join([f'_position_{name}', *sizes])}, 0) AS {name}{suffix}"
 
-        codes = [F.coalesce(f"_position_{name}", unseen(name)).alias(name + suffix) for name in self._values]
-        return self._with_positions(rows).select(*rows.columns, *codes)
+        return self._with_positions(rows).selectExpr(*map(sql.quoted, rows.columns), *map(code, self._values))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.functions.numeric import observed
+from gapfold.functions import sql
 from gapfold.functions.patterns import field_bits
 from gapfold.operators import scaling
 from gapfold.operators.features import derive_features
@@ -41,7 +41,7 @@ def category_codes(spark: SparkSession, tables_dir: str, output_dir: str | None
     The k levels of a training fold get 0 to k - 1 in code point order, and any other value gets k.
     """
     tables = Tables(spark, tables_dir)
-    values = {name: F.col(name) for name in SPEC.text_features}
+    values = {name: name for name in SPEC.text_features}
     levels = fit_vocabularies(derive_features(tables.train_with_folds(), SPEC), values, N_FOLDS)
     encoder = Encoder(Workspace(spark, output_dir).publish("category_levels", levels), values)
     coded = encoder.codes(derive_features(_rows_to_encode(tables), SPEC))
@@ -72,13 +72,13 @@ def encode_model_inputs(spark: SparkSession, tables_dir: str, *, columns: Sequen
     rows, outputs = _rows_to_encode(tables), []
     if numbers:
         rows = scaling.with_moments(rows, scaling.fold_moments(tables.train_with_folds(), numbers, N_FOLDS), numbers)
-        outputs += [scaling.standardized(name).alias(f"z_{name}") for name in numbers]
-        outputs.append(F.array(*[observed(name).isNotNull() for name in numbers]).alias("observed"))
+        outputs += [f"{scaling.standardized(name)} AS z_{name}" for name in numbers]
+        outputs.append(sql.array(f"{sql.observed(name)} IS NOT NULL" for name in numbers) + " AS observed")
     if levels:
         vocabularies = materialized(fit_vocabularies(tables.train_with_folds(), levels, N_FOLDS))
         rows = Encoder(vocabularies, levels).tokens(rows, "_index")
-        outputs += [F.col(f"{name}_index").cast("int") for name in levels]
-    return rows.select(*_KEY, *outputs)
+        outputs += [f"int({name}_index) AS {name}_index" for name in levels]
+    return rows.selectExpr(*_KEY, *outputs)
 
 
 def exact_value_vocab(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

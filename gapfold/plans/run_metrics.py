@@ -61,7 +61,7 @@ def pattern_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pattern_weighted_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The AUC to expect on the test table: per-pattern AUCs weighted by its pattern frequencies."""
     tables = Tables(spark, tables_dir)
-    aucs = sliced_auc(_scored(tables), _RUN, {"pattern": F.col("bits")})
+    aucs = sliced_auc(_scored(tables), _RUN, {"pattern": "bits"})
     return (
         with_pattern_weights(aucs, tables.test, SPEC)
         .groupBy("run_id")

@@ -59,7 +59,8 @@ def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     spark = frame.sparkSession
     path = scratch_folder(spark)
     frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,15 +7,17 @@ They are handled as one row per text line (``delivery_id``, ``file_name``, ``lin
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gapfold.functions import sql
 from gapfold.functions.cells import cell_text, parse_integer, parse_number, split_cells, unless_missing
-from gapfold.functions.numeric import any_of, failed_checks, is_infinite
+from gapfold.functions.numeric import failed_checks
 from gapfold.operators.fingerprints import fingerprint_of
 from gapfold.operators.ordering import with_line_position
-from gapfold.operators.reshape import for_each, union_all
+from gapfold.operators.reshape import for_each, summarize, union_all, with_sql
 from gapfold.runtime import materialized
 from gapfold.spec import TableSpec
 
@@ -69,8 +71,9 @@ def _body(lines: DataFrame, *names: str) -> DataFrame:
     return lines.where(F.col("file_name").isin(*names) & (F.col("line_no") > 1) & (F.col("line_text") != ""))
 
 
-def _per_file(values: Mapping[str, object]) -> Column:
-    return F.coalesce(*[F.when(F.col("file_name") == name, value) for name, value in values.items()])
+def _per_file(values: Mapping[str, str | int]) -> str:
+    cases = " ".join(f"WHEN {sql.literal(name)} THEN {sql.literal(value)}" for name, value in values.items())
+    return f"CASE file_name {cases} END"
 
 
 def parse_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -85,22 +88,17 @@ def parse_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
         name: _per_file({file: columns.index(name) for file, columns in layouts.items() if name in columns})
         for name in names
     }
-    wrong_width = F.size("cells") != _per_file({file: len(columns) for file, columns in layouts.items()})
-    wrong_type = any_of(F.isnotnull(name) & F.isnull(f"_typed_{name}") for name in parsers)
-    return (
-        _body(lines, *layouts)
-        .withColumn("cells", split_cells(F.col("line_text")))
-        .withColumns({name: F.get("cells", place) for name, place in places.items()})
-        .withColumns({name: cell_text(F.col(name)) for name in names})
-        .withColumns({name: unless_missing(F.col(name)) for name in names})
-        .withColumns({f"_typed_{name}": parse(F.col(name)) for name, parse in parsers.items()})
-        .select(
-            *_FILE,
-            "line_no",
-            (wrong_width | wrong_type).alias("malformed"),
-            *[F.col(f"_typed_{name}" if name in parsers else name).alias(name) for name in names],
-        )
-    )
+    wrong_width = f"size(cells) != {_per_file({file: len(columns) for file, columns in layouts.items()})}"
+    wrong_types = [f"({name} IS NOT NULL AND _typed_{name} IS NULL)" for name in parsers]
+    steps = [
+        {"cells": split_cells("line_text")},
+        {name: f"get(cells, {place})" for name, place in places.items()},
+        {name: cell_text(name) for name in names},
+        {name: unless_missing(name) for name in names},
+        {f"_typed_{name}": parse(name) for name, parse in parsers.items()},
+        {"malformed": " OR ".join([wrong_width, *wrong_types])} | {name: f"_typed_{name}" for name in parsers},
+    ]
+    return reduce(with_sql, steps, _body(lines, *layouts)).selectExpr(*_FILE, "line_no", "malformed", *names)
 
 
 def _first_difference(ids: DataFrame) -> DataFrame:
@@ -123,30 +121,23 @@ def validate(lines: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
     none of its files has any.
     """
     headers = {file: ",".join(columns) for file, columns in file_columns(spec).items()}
-    is_header = (F.col("line_no") == 1) & F.col("line_text").eqNullSafe(_per_file(headers))
+    is_header = F.expr(f"line_no = 1 AND line_text <=> {_per_file(headers)}")
     stored_files = lines.groupBy(*_FILE).agg(
         F.bool_or(is_header).alias("header_ok"),
         fingerprint_of(lines, ["line_no", "line_text"]).alias("fingerprint"),
     )
 
-    sound = ~F.col("malformed")
-    bad_label = (F.col("file_name") == TRAIN_FILE) & ~F.col(spec.label).isin(0.0, 1.0).eqNullSafe(True)
+    bad_label = f"file_name = '{TRAIN_FILE}' AND ({spec.label} IN (0, 1)) IS NOT TRUE"
     tallies = {
-        "n_rows": F.lit(True),
-        "n_malformed": ~sound,
-        "n_missing_ids": sound & F.isnull("id"),
-        "n_bad_labels": sound & bad_label,
-        "n_infinite": sound & any_of(is_infinite(name) for name in spec.numeric),
+        "n_rows": "count(*)",
+        "n_malformed": "count_if(malformed)",
+        "n_missing_ids": "count_if(NOT malformed AND id IS NULL)",
+        "n_bad_labels": f"count_if(NOT malformed AND {bad_label})",
+        "n_infinite": f"count_if(NOT malformed AND ({' OR '.join(map(sql.is_infinite, spec.numeric))}))",
     }
-    counts = (
-        rows.groupBy(*_FILE, F.when(sound, F.col("id")).alias("sound_id"))
-        .agg(*[F.count_if(condition).alias(name) for name, condition in tallies.items()])
-        .groupBy(*_FILE)
-        .agg(
-            F.sum(F.when(F.isnotnull("sound_id"), F.col("n_rows") - 1)).alias("n_duplicate_ids"),
-            *[F.sum(name).alias(name) for name in tallies],
-        )
-    )
+    per_id = summarize(with_sql(rows, {"sound_id": "IF(malformed, NULL, id)"}), [*_FILE, "sound_id"], **tallies)
+    totals = {name: f"sum({name})" for name in tallies}
+    counts = summarize(per_id, _FILE, n_duplicate_ids="sum(IF(sound_id IS NULL, 0, n_rows - 1))", **totals)
 
     header_ok = F.col("header_ok")
     checks = {

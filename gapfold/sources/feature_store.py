@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gapfold.errors import DataError, StorageError
-from gapfold.functions.numeric import any_of, is_infinite
-from gapfold.functions.text import BLANK_TEXTS, MISSING_LEVEL
+from gapfold.errors import StorageError
+from gapfold.functions import sql
 from gapfold.operators.features import derive_features
 from gapfold.operators.fingerprints import collect_fingerprints
 from gapfold.operators.reshape import union_all
-from gapfold.operators.validation import require_valid_dataset
+from gapfold.operators.validation import require_clean, require_valid_dataset, run_checks
 from gapfold.runtime import together
 from gapfold.sources.versions import Output, Version
 from gapfold.spec import TableSpec, digest
@@ -26,8 +24,8 @@ def _rules(spec: TableSpec) -> dict:
         "numeric": spec.numeric,
         "categorical": spec.categorical,
         "min_denominator": spec.min_denominator,
-        "missing_level": MISSING_LEVEL,
-        "blank_texts": BLANK_TEXTS,
+        "missing_level": sql.MISSING_LEVEL,
+        "blank_texts": sql.BLANK_TEXTS,
         "derived": [[name, repr(rule)] for group in spec.derived.values() for name, rule in group.items()],
     }
 
@@ -39,9 +37,8 @@ def definition_digest(spec: TableSpec) -> str:
 
 def _require_finite(tables: Iterable[DataFrame]) -> None:
     rows = union_all(tables)
-    infinite = any_of(is_infinite(name) for name, kind in rows.dtypes if kind == "double")
-    if count := rows.agg(F.count_if(infinite)).first()[0]:
-        raise DataError(f"{count} rows have an infinite feature")
+    infinite = " OR ".join(sql.is_infinite(name) for name, kind in rows.dtypes if kind == "double")
+    require_clean(run_checks(rows, {("infinite", "any feature"): f"count_if({infinite})"}), "features are infinite")
 
 
 def publish_features(

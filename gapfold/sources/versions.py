@@ -51,7 +51,7 @@ class Version:
         """Store a table as Parquet and return it as read back."""
         table.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         self._written[name] = table.schema.toNullable().toDDL()
-        return self.read(name).select(*table.columns)
+        return self.read(name).select(*table.columns) if partition_by else self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)

@@ -77,8 +77,8 @@ class TableSpec:
         if not set(self.leading) <= set(self.core) <= set(self.numeric):
             raise SettingsError("leading fields must be core fields, and core fields numeric")
         names = ["id", self.label, *self.features()]
-        if len(set(names)) < len(names):
-            raise SettingsError("id, label and feature names must all differ")
+        if len(set(names)) < len(names) or not all(name.isascii() and name.isidentifier() for name in names):
+            raise SettingsError("id, label and feature names must be distinct, plain identifiers")
 
     @property
     def raw(self) -> tuple[str, ...]:
