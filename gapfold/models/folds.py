@@ -24,6 +24,9 @@ from gapfold.spec import TableSpec
 # An iterative fit pays per task and iteration, so small inputs are kept in few partitions.
 MIN_ROWS_PER_TASK = 50_000
 
+# Stored rows are partitioned by these, so a fit reads only its own files.
+FIT_COLUMNS = ("random_state", "fold")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -87,7 +90,7 @@ class Folds:
         self.seeds = tuple(seeds)
         self.n_folds = n_folds
         self.fits = all_fits(seeds, n_folds)
-        self.rows = materialized(train.join(table.select("random_state", "id", "fold"), "id"))
+        self.rows = materialized(train.join(table.select("id", *FIT_COLUMNS), "id"), FIT_COLUMNS)
         counts = self.rows.groupBy("random_state", "fold").count().collect()
         self._sizes = {Fit(seed, fold): count for seed, fold, count in counts}
         if starved := [fit.name for fit in self.fits if not self.n_training(fit)]:

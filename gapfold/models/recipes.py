@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
-from gapfold.models.folds import Fit, Folds, scoring_keys
+from gapfold.models.folds import FIT_COLUMNS, Fit, Folds, scoring_keys
 from gapfold.models.imputer import FoldImputers, Imputer
 from gapfold.models.trees import TreeInputs, TreeModel, TreeSettings, fit_trees
 from gapfold.operators.augmentation import Masking, masked_copies, with_copies
@@ -91,10 +91,6 @@ class PreparedFold:
     holdout: DataFrame | None
     validation: DataFrame
 
-    def stored(self) -> PreparedFold:
-        """Compute the vectors once, for a search that fits them many times."""
-        return replace(self, training=materialized(self.training), validation=materialized(self.validation))
-
     def train(self, trees: TreeSettings) -> TreeModel:
         return fit_trees(self.training, self.inputs, trees, self.fit.seed, self.holdout)
 
@@ -119,7 +115,7 @@ class CrossValidation:
         def draw_copies() -> DataFrame | None:
             if recipe.masking is None:
                 return None
-            return materialized(masked_copies(folds.rows, test, recipe.masking, folds.n_folds))
+            return materialized(masked_copies(folds.rows, test, recipe.masking, folds.n_folds), FIT_COLUMNS)
 
         self.copies, self._levels = together(
             folds.spark,
@@ -144,7 +140,11 @@ class CrossValidation:
         return with_copies(rows, copies), holdout
 
     def prepare(self, fit: Fit, features: list[str] | None = None) -> PreparedFold:
-        """The fit's vectors of the recipe's features, or of some of them."""
+        """The fit's vectors of the recipe's features, or of some of them.
+
+        Training vectors are stored, since MLlib reads them several times and ships their lineage with
+        every one of its many small jobs.
+        """
         spec = self.folds.spec
         features = features or self.recipe.features(spec)
         inputs = TreeInputs(features, {name: levels for name, levels in self._levels[fit].items() if name in features})
@@ -154,10 +154,11 @@ class CrossValidation:
             return self.features_for(fit, rows).select(*keys, *extras, vector)
 
         training, holdout = self._fitting_rows(fit)
+        n_tasks = self.folds.n_tasks(fit)
         return PreparedFold(
             fit,
             inputs,
-            vectors(training, "weight").coalesce(self.folds.n_tasks(fit)),
+            materialized(vectors(training, "weight").drop("id", "bits").coalesce(n_tasks)).coalesce(n_tasks),
             None if holdout is None else vectors(holdout),
             vectors(self.folds.validation(fit)),
         )

@@ -268,8 +268,8 @@ class TrainingRun:
         finished = self.finished_fits()
         if not finished:
             return
-        stored = self.fold_predictions().withColumn("run_id", F.lit(self.run_id))
-        audits = {Fit(row.random_state, row.fold): row for row in audit_folds(stored, self.fold_table, test).collect()}
+        report = audit_folds(self.fold_predictions(), self.fold_table, test)
+        audits = {Fit(row.random_state, row.fold): row for row in report.collect()}
         for fit, version in finished.items():
             audit = audits.get(fit)
             if not (audit.ids_ok and audit.values_ok if audit else version.manifest["n_valid"] == 0):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gapfold.functions import sql
 from gapfold.functions.numeric import is_finite
 from gapfold.operators.lookups import lookup
-from gapfold.operators.reshape import for_each, summarize, with_sql
+from gapfold.operators.reshape import for_each, summarize, union_all, with_sql
 from gapfold.runtime import checkpointed
 
 _BINS_PER_LOGIT = 256
@@ -53,9 +53,11 @@ def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     it ties, so ties need no pass of their own. A retried task sorts the same rows and so arrives at
     the same totals.
     """
-    order = [*by, "prediction", "side"]
+    # A hash ahead of the group columns settles most comparisons between groups in the sort prefix.
+    order = ["_group", *by, "prediction", "side"]
+    sides = "explode(IF(label = 1, array(0), array(-1, 1))) AS side"
     entries = (
-        rows.selectExpr(*by, "prediction", "id", "explode(IF(label = 1, array(0), array(-1, 1))) AS side")
+        rows.selectExpr(f"xxhash64({', '.join(['0', *by])}) AS _group", *by, "prediction", "id", sides)
         .repartitionByRange(*order, "id")
         .sortWithinPartitions(*order)
         .selectExpr(*order, "spark_partition_id() AS range", f"monotonically_increasing_id() % {1 << 33} AS place")
@@ -99,19 +101,20 @@ def approximate_auc(rows: DataFrame, by: Sequence[str], tolerance: float = 0.001
     return settled.unionByName(roc_auc(lookup(rows, unsettled, by, "left_semi"), by))
 
 
-def into_slices(rows: DataFrame, by: Sequence[str], slicings: Mapping[str, str]) -> DataFrame:
-    """Repeat each row for every slicing that applies to it, ready for one grouped AUC.
+def sliced_auc(by: Sequence[str], *sources: tuple[DataFrame, Mapping[str, str]]) -> DataFrame:
+    """Exact AUC per group, ``slicing`` and ``slice``, for any number of overlapping slices at once.
 
-    A slicing is an integer SQL expression: rows with the same value share a slice, and a null leaves
-    the row out. The result names them in ``slicing`` and ``slice``.
+    Each source is a table and its named slicings. A slicing is an integer SQL expression: rows with the
+    same value share a slice, and a null leaves the row out.
     """
-    tags = sql.array(sql.struct(slicing=sql.literal(name), slice=f"bigint({value})") for name, value in slicings.items())
-    return rows.selectExpr(*by, "id", "label", "prediction", f"inline({tags})").where("slice IS NOT NULL")
+    names = [name for _, slicings in sources for name in slicings]
 
+    def tagged(rows: DataFrame, slicings: Mapping[str, str]) -> DataFrame:
+        tags = [sql.struct(slicing=str(names.index(name)), slice=f"bigint({value})") for name, value in slicings.items()]
+        return rows.selectExpr(*by, "id", "label", "prediction", f"inline({sql.array(tags)})")
 
-def sliced_auc(rows: DataFrame, by: Sequence[str], slicings: Mapping[str, str]) -> DataFrame:
-    """Exact AUC per group, ``slicing`` and ``slice``; see :func:`into_slices`."""
-    return roc_auc(into_slices(rows, by, slicings), [*by, "slicing", "slice"])
+    entries = union_all(tagged(*source) for source in sources).where("slice IS NOT NULL")
+    return with_sql(roc_auc(entries, [*by, "slicing", "slice"]), {"slicing": f"array({sql.literals(names)})[slicing]"})
 
 
 def subset(condition: str) -> str:

@@ -50,15 +50,26 @@ def salted_join(
     return salted_rows.join(salted_facts.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+class Facts:
+    """A table that is computed and measured once, to be joined onto large tables."""
+
+    def __init__(self, table: DataFrame):
+        self.table = checkpointed(table)
+        self._small = self.table.agg(fits_broadcast(self.table)).first()[0]
+
+    def onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "id") -> DataFrame:
+        """Join by broadcast if the facts measured small, else by a salted shuffle.
+
+        ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``spread_by`` is a column of ``rows``
+        that varies within a key.
+        """
+        if self._small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return salted_join(rows, self.table, on, how, hot_keys(rows, on), spread_by)
+
+
 def lookup(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "id"
 ) -> DataFrame:
-    """Join ``facts`` onto ``rows``: by broadcast if they measure small, else salted.
-
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``spread_by`` is a column of ``rows``
-    that varies within a key.
-    """
-    facts = checkpointed(facts)
-    if facts.agg(fits_broadcast(facts)).first()[0]:
-        return rows.join(F.broadcast(facts), list(on), how)
-    return salted_join(rows, facts, on, how, hot_keys(rows, on), spread_by)
+    """Join ``facts`` onto ``rows`` once; see :meth:`Facts.onto`."""
+    return Facts(facts).onto(rows, on, how, spread_by)

@@ -3,22 +3,28 @@
 A window partitioned by group hands the whole group to one task. These operators cut the sort order
 into buckets instead: each task handles one bucket of one group, and a second window over the bucket
 totals tells it how much came before. Buckets decide the balance of work, never the result.
-Group keys must not be null.
+Group keys must not be null. Bucket numbers are wrapped in ``coalesce`` because Catalyst would
+compute a join key that might be null a second time, for the null filter it infers.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, NumericType
 
+from gapfold.functions import sql
 from gapfold.functions.draws import below
-from gapfold.runtime import concurrently, materialized, shuffle_partitions
+from gapfold.operators.reshape import summarize, with_sql
+from gapfold.runtime import materialized, shuffle_partitions
 
-BUCKETS_PER_TASK = 8
+BUCKETS_PER_TASK = 32
 MAX_BUCKETS = 1 << 16
 
 
@@ -26,33 +32,37 @@ def _bucket_count(rows: DataFrame) -> int:
     return min(MAX_BUCKETS, BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))
 
 
-def _sampled_bucket(rows: DataFrame, order: Sequence[str], identity: Sequence[str]) -> Column:
-    """An order-preserving bucket number: odd for a key equal to a cut, even for one between two cuts.
+def _number_buckets(rows: DataFrame, value: str, cuts: Iterable[float]) -> DataFrame:
+    """Add ``_bucket`` for a numeric key. Adding 0.0 turns -0.0, which Java sorts apart, into 0.0."""
+    splits = sorted({-math.inf, 0.0, math.inf, *(cut + 0.0 for cut in cuts)})
+    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket")
+    bucketed = bucketizer.transform(rows.withColumn("_key", F.col(value) + 0.0))
+    return bucketed.withColumn("_bucket", F.expr("coalesce(int(_bucket), 0)")).drop("_key")
 
-    The cuts are the sort keys of a bounded sample of rows, so frequent keys are all but sure to be cuts.
-    """
-    draw = F.xxhash64(*identity)
-    picks = rows.groupBy(F.pmod(draw, F.lit(_bucket_count(rows) - 1))).agg(
-        *[F.min_by(name, draw).alias(name) for name in order]
-    )
-    sample = picks.select(*order)
-    cuts = [cut.asDict() for cut in sorted(set(sample.collect()))]
-    table, key = F.from_json(F.lit(json.dumps(cuts)), ArrayType(sample.schema)), F.struct(*order)
+
+def _searched_buckets(rows: DataFrame, order: Sequence[str], cuts: list[Row]) -> DataFrame:
+    """The number of cuts below each key, by binary search. Unlike ``Bucketizer``, this takes any key."""
+    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(rows.select(*order).schema))
     halving_steps = [1 << power for power in reversed(range(max(1, len(cuts).bit_length())))]
     found = F.aggregate(
         F.lit(halving_steps),
         F.lit(0),
-        lambda passed, step: F.when(F.get(table, passed + step - 1) < key, passed + step).otherwise(passed),
-        lambda passed: 2 * passed + F.get(table, passed).eqNullSafe(key).cast("int"),
+        lambda passed, step: F.when(F.get(table, passed + step - 1) < F.col("_key"), passed + step).otherwise(passed),
     )
-    # A join key that might be null would be searched a second time, for the inferred null filter.
-    return F.coalesce(found, F.lit(0))
+    return rows.withColumn("_key", F.struct(*order)).withColumn("_bucket", F.coalesce(found, F.lit(0))).drop("_key")
+
+
+def _sample_keys(rows: DataFrame, columns: Sequence[str], identity: Sequence[str]) -> list[Row]:
+    """``columns`` of one random row per bucket. Sorted, they cut the rows into buckets of like size."""
+    draw = f"xxhash64({', '.join(identity)})"
+    slots = with_sql(rows, {"_slot": f"pmod({draw}, {_bucket_count(rows)})"})
+    return summarize(slots, ["_slot"], **{name: f"min_by({name}, {draw})" for name in columns}).drop("_slot").collect()
 
 
 def _total_before(
     bucketed: DataFrame, name: str, by: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    slot = [*by, "_bucket"]
+    slot = ["_bucket", *by]
     so_far = (Window.unboundedPreceding, Window.currentRow)
     across = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(*so_far)
     within = Window.partitionBy(*slot).orderBy(*order).rowsBetween(*so_far)
@@ -77,8 +87,12 @@ def with_total_before(
     The ``order`` columns must be non-null and unique within a group. ``rows`` is read three
     times, so it should be a stored table.
     """
-    bucket = _sampled_bucket(rows, order, [*by, *order])
-    return _total_before(rows.withColumn("_bucket", bucket), name, by, order, weight)
+    cuts = sorted(set(_sample_keys(rows, order, [*by, *order])))
+    if len(order) == 1 and isinstance(rows.schema[order[0]].dataType, NumericType):
+        bucketed = _number_buckets(rows, order[0], [value for (value,) in cuts])
+    else:
+        bucketed = _searched_buckets(rows, order, cuts)
+    return _total_before(bucketed, name, by, order, weight)
 
 
 def with_position(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -112,24 +126,26 @@ def with_average_ranks(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, s
 
     ``ranks`` maps each new column to the column of finite numbers it ranks. A value frequent enough
     to swamp a task gets a bucket of its own. Its rank follows from that bucket's size, so its rows
-    are salted by ``id`` and never meet.
+    are salted by ``id`` and never meet. ``rows`` is read several times, so it should be a stored table.
     """
-    table = materialized(rows)
-    all_buckets = concurrently(
-        rows.sparkSession, lambda value: _sampled_bucket(table, [value], [*by, "id", value]), ranks.values()
-    )
-    slot = [*by, "_bucket", "_salt"]
-    all_tied = F.col("_bucket") % 2 == 1
-    salts = F.lit(shuffle_partitions(rows.sparkSession))
-    salt = F.coalesce(F.when(all_tied, F.pmod(F.hash("id"), salts)), F.lit(0))
+    sample = _sample_keys(rows, list(ranks.values()), [*by, "id", *ranks.values()])
+    slot = ["_bucket", "_salt", *by]
     group = Window.partitionBy(*by)
     buckets = group.orderBy("_bucket")
+    salts = shuffle_partitions(rows.sparkSession)
+
+    def into_slots(frame: DataFrame, value: str) -> DataFrame:
+        drawn = Counter(row[value] for row in sample)
+        frequent = [cut for cut, times in drawn.items() if times > max(1, len(sample) / salts / 8)]
+        bucketed = _number_buckets(frame, value, [*drawn, *(math.nextafter(cut, math.inf) for cut in frequent)])
+        is_frequent = f"{value} + 0D IN ({sql.literals(cut + 0.0 for cut in frequent)})" if frequent else "false"
+        return with_sql(bucketed, {"_salt": f"coalesce(IF({is_frequent}, 1 + pmod(hash(id), {salts}), NULL), 0)"})
 
-    ranked = table
-    for (name, value), bucket in zip(ranks.items(), all_buckets):
+    ranked = rows
+    for name, value in ranks.items():
         totals = (
-            table.withColumn("_bucket", bucket)
-            .groupBy(*by, "_bucket", salt.alias("_salt"))
+            into_slots(rows, value)
+            .groupBy(*slot)
             .count()
             .select(
                 *slot,
@@ -139,22 +155,19 @@ def with_average_ranks(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, s
             )
         )
         within = Window.partitionBy(*slot).orderBy(value)
-        first_plus_last = F.when(all_tied, F.col("_size") + 1).otherwise(F.col(name))
         ranked = (
-            ranked.drop("n")
-            .withColumn("_bucket", bucket)
-            .withColumn("_salt", salt)
-            .withColumn(name, F.rank().over(within) + F.count("*").over(within))
+            into_slots(ranked.drop("n"), value)
+            .withColumn("_first_plus_last", F.rank().over(within) + F.count("*").over(within))
             .join(totals.hint("merge"), slot)
-            .withColumn(name, F.col("_through") - F.col("_size") + first_plus_last / 2)
-            .drop("_bucket", "_salt", "_through", "_size")
+            .withColumn(name, F.expr("_through - _size + IF(_salt > 0, 1 + _size, _first_plus_last) / 2"))
+            .drop("_bucket", "_salt", "_through", "_size", "_first_plus_last")
         )
     return ranked
 
 
 def with_percentile_ranks(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """Add average ranks divided by group size: 1, 2, 2, 3 become 0.25, 0.625, 0.625, 1."""
-    ranked = with_average_ranks(rows, by, ranks)
+    ranked = with_average_ranks(materialized(rows), by, ranks)
     return ranked.withColumns({name: F.col(name) / F.col("n") for name in ranks}).drop("n")
 
 

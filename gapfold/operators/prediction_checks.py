@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfold.functions.numeric import all_zero, is_finite
 from gapfold.operators.id_sets import id_coverage
-from gapfold.operators.lookups import lookup
-from gapfold.operators.predictions import FOLD_KEY, WRITE_KEY, latest_writes
+from gapfold.operators.predictions import FOLD_KEY, CurrentWrites
 from gapfold.operators.reshape import for_each, row_count
 
 PREDICTION_FAULTS = ("n_duplicates", "n_not_finite", "n_out_of_range", "n_missing_ids", "n_extra_ids")
@@ -36,12 +37,13 @@ def check_predictions(predictions: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def audit_folds(rows: DataFrame, folds: DataFrame, test: DataFrame) -> DataFrame:
+def audit_folds(rows: DataFrame, folds: DataFrame, test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per stored fold: ``n_valid``, ``n_test``, whether its ids are right and its scores all finite.
 
     ``rows`` are distinct fold predictions and ``folds`` the ``(random_state, id, fold)`` table that
     says which ids each fold validates on.
     """
+    key = [*by, "random_state", "fold"]
     is_valid, is_test = F.col("split") == "valid", F.col("split") == "test"
     due = folds.select("random_state", "id", F.col("fold").alias("due_fold"))
     sizes = folds.groupBy("random_state", "fold").agg(F.count("*").alias("n_due"))
@@ -50,7 +52,7 @@ def audit_folds(rows: DataFrame, folds: DataFrame, test: DataFrame) -> DataFrame
     return (
         rows.join(due, ["random_state", "id"], "left")
         .join(test.select("id", F.lit(True).alias("in_test")), "id", "left")
-        .groupBy(*FOLD_KEY)
+        .groupBy(*key)
         .agg(
             F.count_if(is_valid).alias("n_valid"),
             F.count_if(is_test).alias("n_test"),
@@ -58,7 +60,7 @@ def audit_folds(rows: DataFrame, folds: DataFrame, test: DataFrame) -> DataFrame
             F.bool_and(is_finite("prediction")).alias("values_ok"),
         )
         .join(sizes, ["random_state", "fold"], "left")
-        .select(*FOLD_KEY, "n_valid", "n_test", (F.col("all_belong") & complete).alias("ids_ok"), "values_ok")
+        .select(*key, "n_valid", "n_test", (F.col("all_belong") & complete).alias("ids_ok"), "values_ok")
     )
 
 
@@ -70,8 +72,8 @@ def plan_restarts(
     A fold that the manifest does not list is trained again, whatever is stored. A listed fold must be
     stored with exactly its ids and finite scores.
     """
-    writes = latest_writes(fold_predictions).join(runs, "run_id", "left_semi")
-    current = lookup(fold_predictions, writes, WRITE_KEY, "left_semi").dropDuplicates([*FOLD_KEY, "split", "id"])
+    writes = CurrentWrites(fold_predictions, runs)
+    current = writes.rows().dropDuplicates(["run_no", "random_state", "fold", "split", "id"])
     seeds = runs.select("run_id", "completed_folds", F.explode(F.array_distinct("random_states")).alias("random_state"))
     listed = F.array_contains("completed_folds", F.format_string("state%d-fold%d", "random_state", "fold"))
     action = (
@@ -84,7 +86,7 @@ def plan_restarts(
     return (
         for_each(seeds, "fold", range(n_folds))
         .withColumn("listed", listed.eqNullSafe(True))
-        .join(audit_folds(current, folds, test), FOLD_KEY, "left")
+        .join(writes.named(audit_folds(current, folds, test, ["run_no"])), FOLD_KEY, "left")
         .select(*FOLD_KEY, "listed", "n_valid", "n_test", action.alias("action"))
         .fillna(0, ["n_valid", "n_test"])
         .withColumn("resumable", F.bool_and(F.col("action").isin("train", "keep")).over(Window.partitionBy("run_id")))

@@ -7,12 +7,12 @@ one whole. Both tables may repeat rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfold.errors import DataError
 from gapfold.functions.numeric import is_finite
-from gapfold.operators.lookups import lookup
+from gapfold.operators.lookups import Facts, lookup
 from gapfold.runtime import checkpointed, materialized
 
 FOLD_KEY = ["run_id", "random_state", "fold"]
@@ -35,16 +35,37 @@ def latest_writes(fold_predictions: DataFrame) -> DataFrame:
     return fold_predictions.groupBy(*FOLD_KEY).agg(F.max("written_at").alias("written_at"))
 
 
-def scored_folds(fold_predictions: DataFrame, labels: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """The distinct validation rows of each fold's current write, with the columns of ``labels``.
+class CurrentWrites:
+    """Each fold's newest write, of all runs or only of those in ``runs``.
 
-    Replaced writes, and runs not among ``runs``, are dropped before any row is shuffled.
+    A run id is most of a prediction's bytes, so rows are shuffled and sorted under a short ``run_no``,
+    and :meth:`named` puts the id back on the result. The numbers are fixed by a checkpoint.
     """
-    writes = latest_writes(fold_predictions)
-    if runs is not None:
-        writes = writes.join(runs, "run_id", "left_semi")
-    current = lookup(fold_predictions.where(F.col("split") == "valid"), writes, WRITE_KEY, "left_semi")
-    return current.select(*FOLD_KEY, "id", "prediction").dropDuplicates([*FOLD_KEY, "id"]).join(labels, "id")
+
+    def __init__(self, fold_predictions: DataFrame, runs: DataFrame | None = None):
+        writes = latest_writes(fold_predictions)
+        if runs is not None:
+            writes = writes.join(runs, "run_id", "left_semi")
+        serial = writes.repartition("run_id").withColumn("run_no", F.monotonically_increasing_id())
+        self._facts = Facts(serial.withColumn("run_no", F.min("run_no").over(Window.partitionBy("run_id"))))
+        self._fold_predictions = fold_predictions
+        self.table = self._facts.table
+
+    def rows(self) -> DataFrame:
+        """The rows of these writes, repeats included. Other rows are dropped before any shuffle."""
+        return self._facts.onto(self._fold_predictions, WRITE_KEY).drop("run_id", "written_at")
+
+    def scored(self, labels: DataFrame) -> DataFrame:
+        """The distinct validation rows, with the columns of ``labels``; unknown ids drop out."""
+        valid = self.rows().where(F.col("split") == "valid").drop("split")
+        return valid.dropDuplicates(["run_no", "random_state", "fold", "id"]).join(labels, "id")
+
+    def runs(self) -> DataFrame:
+        return self.table.select("run_id", "run_no").distinct()
+
+    def named(self, summary: DataFrame) -> DataFrame:
+        """Replace ``run_no`` by ``run_id`` in a table with a few rows per run."""
+        return self.runs().join(summary, "run_no").drop("run_no")
 
 
 def mean_per_id(scored: DataFrame) -> DataFrame:
@@ -61,16 +82,16 @@ def average_runs(
     Returns the predictions and the refused runs with a ``reason``: no readable 'manifest', other
     'folds' than it announces, a score that is 'not_finite', 'unknown_ids', or uneven 'coverage'.
     """
-    writes = checkpointed(latest_writes(fold_predictions))
+    writes = CurrentWrites(fold_predictions)
     is_valid = F.col("split") == "valid"
     # Validation rows are grouped without their fold, which exposes an id held out twice by one seed.
     per_model = (
-        lookup(fold_predictions, writes, WRITE_KEY, "left_semi")
-        .groupBy("run_id", "split", "id", "random_state", F.when(~is_valid, F.col("fold")).alias("test_fold"))
+        writes.rows()
+        .groupBy("run_no", "split", "id", "random_state", F.when(~is_valid, F.col("fold")).alias("test_fold"))
         .agg(F.first("prediction").alias("prediction"), (F.min("fold") < F.max("fold")).alias("twice"))
     )
     per_id = materialized(
-        per_model.groupBy("run_id", "split", "id")
+        per_model.groupBy("run_no", "split", "id")
         .agg(
             F.avg("prediction").alias("prediction"),
             F.bool_and(is_finite("prediction")).alias("finite"),
@@ -78,7 +99,7 @@ def average_runs(
         )
         .join(labels.select("id", "label"), "id", "left")
     )
-    contents = per_id.groupBy("run_id").agg(
+    contents = per_id.groupBy("run_no").agg(
         F.bool_and("finite").alias("finite"),
         F.bool_or(is_valid & F.isnull("label")).alias("unknown_ids"),
         F.min(F.when(is_valid, F.col("models"))).alias("fewest_valid"),
@@ -88,8 +109,8 @@ def average_runs(
         0, F.col("n_splits") - 1
     )
     folds = (
-        writes.join(manifests.withColumn("readable", F.lit(True)), "run_id", "left")
-        .groupBy("run_id")
+        writes.table.join(manifests.withColumn("readable", F.lit(True)), "run_id", "left")
+        .groupBy("run_id", "run_no")
         .agg(
             F.first("readable").alias("readable"),
             F.first(F.array_size(F.array_distinct("random_states"))).alias("n_states"),
@@ -106,15 +127,15 @@ def average_runs(
         .when(F.col("unknown_ids"), "unknown_ids")
         .when((F.col("fewest_valid") < n_states) | (F.col("fewest_test") < n_stored), "coverage")
     )
-    refused = checkpointed(folds.join(contents, "run_id").select("run_id", reason.alias("reason")).dropna())
-    predictions = lookup(per_id, refused, ["run_id"], "left_anti").select(
+    verdicts = checkpointed(folds.join(contents, "run_no").select("run_id", "run_no", reason.alias("reason")))
+    predictions = lookup(per_id, verdicts.where(F.isnull("reason")), ["run_no"]).select(
         "run_id",
         F.when(is_valid, "oof").otherwise(F.col("split")).alias("split"),
         "id",
         F.when(is_valid, F.col("label")).alias("label"),
         "prediction",
     )
-    return predictions, refused
+    return predictions, verdicts.select("run_id", "reason").dropna()
 
 
 def align_predictions(base: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from gapfold.errors import DataError
 from gapfold.functions import sql
 from gapfold.functions.numeric import failed_checks, huber, is_finite, observed, pearson
 from gapfold.functions.patterns import field_bits
+from gapfold.operators.lookups import Facts
 from gapfold.operators.ordering import with_average_ranks
 from gapfold.operators.reshape import for_each, summarize, with_sql
 from gapfold.operators.scaling import standardized, with_moments
+from gapfold.runtime import materialized
 from gapfold.spec import TableSpec
 
 POOLED = "oof"
+_POOLED_NO = -1
 MIN_DENOMINATOR = 1e-12
 
 
@@ -88,9 +91,13 @@ def field_metrics(cells: DataFrame, fields: Sequence[str], n_folds: int, rank_fo
     Only cells whose three numbers are finite count, and groups without any appear with null metrics.
     Spearman needs a sort per group; without ``rank_folds`` it is computed for the pooled rows only.
     """
-    group = ["run_id", "field", "fold"]
-    usable = cells.where(is_finite("y_true") & is_finite("y_pred") & is_finite("median_baseline"))
-    scoped = usable.withColumn("fold", F.explode(F.array(F.col("fold").cast("string"), F.lit(POOLED))))
+    # Sorts compare three small numbers in place of three texts.
+    runs = Facts(cells.select("run_id").distinct().withColumn("run_no", F.monotonically_increasing_id()))
+    group = ["run_no", "field_no", "fold_no"]
+    usable = runs.onto(cells, ["run_id"]).where(is_finite("y_true") & is_finite("y_pred") & is_finite("median_baseline"))
+    field_no = f"int(array_position(array({sql.literals(fields)}), field)) - 1 AS field_no"
+    numbered = materialized(usable.selectExpr("run_no", field_no, "fold", "id", "y_true", "y_pred", "median_baseline"))
+    scoped = numbered.withColumn("fold_no", F.explode(F.array("fold", F.lit(_POOLED_NO))))
 
     def over(numerator: str, denominator: str) -> str:
         return f"IF({denominator} > {sql.literal(MIN_DENOMINATOR)}, {numerator} / ({denominator}), NULL)"
@@ -107,18 +114,19 @@ def field_metrics(cells: DataFrame, fields: Sequence[str], n_folds: int, rank_fo
         median_rmse=median_rmse,
         rmse_improvement="1 - " + over(rmse, median_rmse),
     )
-    to_rank = scoped if rank_folds else usable.withColumn("fold", F.lit(POOLED))
+    to_rank = scoped if rank_folds else numbered.withColumn("fold_no", F.lit(_POOLED_NO))
     ranks = {"true_rank": "y_true", "pred_rank": "y_pred"}
     correlations = (
         with_average_ranks(to_rank.select(*group, "id", *ranks.values()), group, ranks)
         .groupBy(*group)
         .agg(F.when(F.count("*") >= 3, pearson(*ranks)).alias("spearman"))
     )
-    runs = cells.select("run_id").distinct()
-    grid = for_each(for_each(runs, "field", fields), "fold", [*map(str, range(n_folds)), POOLED])
-    return grid.join(errors.join(correlations, group, "left"), group, "left").select(
-        *group,
-        F.zeroifnull("n_eval").alias("n_eval"),
+    grid = for_each(for_each(runs.table, "field_no", range(len(fields))), "fold_no", [*range(n_folds), _POOLED_NO])
+    return grid.join(errors.join(correlations, group, "left"), group, "left").selectExpr(
+        "run_id",
+        f"array({sql.literals(fields)})[field_no] AS field",
+        f"IF(fold_no = {_POOLED_NO}, '{POOLED}', string(fold_no)) AS fold",
+        "coalesce(n_eval, 0) AS n_eval",
         *["mae", "rmse", "nrmse", "r2", "spearman", "median_rmse", "rmse_improvement"],
     )
 

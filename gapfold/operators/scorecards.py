@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from gapfold.functions.numeric import failed_checks, is_finite
 from gapfold.functions.patterns import complete_bits, field_bits
-from gapfold.operators.auc import into_slices, of_slicing, roc_auc, subset
+from gapfold.operators.auc import of_slicing, roc_auc, sliced_auc, subset
 from gapfold.operators.missingness import pattern_counts
-from gapfold.operators.predictions import mean_per_id
-from gapfold.runtime import checkpointed
+from gapfold.operators.predictions import CurrentWrites, mean_per_id
+from gapfold.operators.reshape import row_count, summarize
+from gapfold.runtime import checkpointed, materialized
 from gapfold.spec import TableSpec
 
 # One slice per seed, and one per seed and fold.
@@ -74,13 +75,9 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
     """
     slicings = completeness_slicings(spec) | {"pattern": "bits"}
     del slicings["core_complete"]
-    if "fold" in scored.columns:
-        entries = into_slices(mean_per_id(scored), by, slicings).unionByName(
-            into_slices(scored, by, _MODEL_SLICINGS)
-        )
-    else:
-        entries = into_slices(scored, by, slicings)
-    aucs = with_pattern_weights(roc_auc(entries, [*by, "slicing", "slice"]), population, spec)
+    by_fold = "fold" in scored.columns
+    sources = [(mean_per_id(scored), slicings), (scored, _MODEL_SLICINGS)] if by_fold else [(scored, slicings)]
+    aucs = with_pattern_weights(sliced_auc(by, *sources), population, spec)
     if_complete = f"IF(slice = {complete_bits(spec.core)}, auc, NULL)"
     return aucs.groupBy(*by).agg(
         F.max(of_slicing("overall", "n")).alias("n"),
@@ -96,10 +93,7 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
 
 def seed_aucs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The AUC of each 'seed' slice, and the 'overall' AUC of the ids' mean predictions."""
-    entries = into_slices(mean_per_id(scored), by, {"overall": subset("true")}).unionByName(
-        into_slices(scored, by, {"seed": "random_state"})
-    )
-    return roc_auc(entries, [*by, "slicing", "slice"])
+    return sliced_auc(by, (mean_per_id(scored), {"overall": subset("true")}), (scored, {"seed": "random_state"}))
 
 
 @dataclass(frozen=True)
@@ -156,24 +150,22 @@ class PromotionRule:
         ).eqNullSafe(True)
 
 
-def gains_over_baseline(scored: DataFrame, baseline: str, n_labelled: Column, spec: TableSpec) -> DataFrame:
+def gains_over_baseline(writes: CurrentWrites, labels: DataFrame, baseline: str, spec: TableSpec) -> DataFrame:
     """Each other run's coverage and its AUC gains overall, by completeness and by fold."""
     slicings = completeness_slicings(spec) | {"fold": "fold"}
     del slicings["top3_incomplete"]
-    aucs = checkpointed(roc_auc(into_slices(scored, ["run_id"], slicings), ["run_id", "slicing", "slice"]))
+    scored = materialized(writes.scored(labels))
+    aucs = checkpointed(writes.named(sliced_auc(["run_no"], (scored, slicings))))
     is_baseline = F.col("run_id") == baseline
     bar = aucs.where(is_baseline).select("slicing", "slice", F.col("auc").alias("baseline_auc"))
     gain = "auc - baseline_auc"
-    gains = (
-        aucs.where(~is_baseline)
-        .join(bar, ["slicing", "slice"], "left")
-        .groupBy("run_id")
-        .agg(
-            F.max(of_slicing("overall", gain)).alias("auc_gain"),
-            F.max(of_slicing("core_complete", gain)).alias("complete_gain"),
-            F.max(of_slicing("core_incomplete", gain)).alias("incomplete_gain"),
-            F.count_if(of_slicing("fold", gain) > 0).cast("int").alias("folds_improved"),
-        )
+    gains = summarize(
+        aucs.where(~is_baseline).join(bar, ["slicing", "slice"], "left"),
+        ["run_id"],
+        auc_gain=F.max(of_slicing("overall", gain)),
+        complete_gain=F.max(of_slicing("core_complete", gain)),
+        incomplete_gain=F.max(of_slicing("core_incomplete", gain)),
+        folds_improved=F.count_if(of_slicing("fold", gain) > 0).cast("int"),
     )
-    coverage = scored.groupBy("run_id").agg((F.count_distinct("id") / n_labelled).alias("coverage"))
-    return coverage.join(gains, "run_id")
+    coverage = summarize(scored, ["run_no"], coverage=F.count_distinct("id") / row_count(labels))
+    return writes.named(coverage).join(gains, "run_id")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gapfold.operators.auc import of_slicing, roc_auc
 from gapfold.operators.ordering import first_rows, with_position
-from gapfold.operators.predictions import FOLD_KEY, scored_folds
-from gapfold.operators.reshape import row_count
+from gapfold.operators.predictions import CurrentWrites
 from gapfold.operators.scorecards import PromotionRule, auc_spread, gains_over_baseline, scorecard, seed_aucs
 from gapfold.phone_use import BASELINE_RUN, SEED, SPEC
 from gapfold.runtime import checkpointed, literal_rows
@@ -16,16 +15,15 @@ from gapfold.sources.manifests import completed
 from gapfold.sources.tables import Tables
 from gapfold.sources.workspace import Workspace
 
-_RUN = ["run_id"]
-
-
-def _scored(tables: Tables, runs: DataFrame | None = None) -> DataFrame:
-    return scored_folds(tables["fold_predictions"], tables.labels(), runs)
+_RUN = ["run_no"]
 
 
 def fold_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation AUC of every fold model of every run."""
-    return roc_auc(_scored(Tables(spark, tables_dir)), FOLD_KEY).withColumnRenamed("n", "n_valid")
+    tables = Tables(spark, tables_dir)
+    writes = CurrentWrites(tables["fold_predictions"])
+    aucs = roc_auc(writes.scored(tables.labels()), [*_RUN, "random_state", "fold"])
+    return writes.named(aucs).withColumnRenamed("n", "n_valid")
 
 
 def fold_auc_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,11 +49,13 @@ def fold_auc_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each run's AUC varies by seed, and what averaging the seeds' predictions gains."""
-    run = Window.partitionBy("run_id")
-    return (
-        seed_aucs(_scored(Tables(spark, tables_dir)).drop("bits"), _RUN)
+    tables = Tables(spark, tables_dir)
+    writes = CurrentWrites(tables["fold_predictions"])
+    run = Window.partitionBy(*_RUN)
+    return writes.named(
+        seed_aucs(writes.scored(tables.labels().drop("bits")), _RUN)
         .select(
-            "run_id",
+            *_RUN,
             of_slicing("seed", "slice").cast("int").alias("random_state"),
             "n",
             F.col("auc").alias("seed_auc"),
@@ -71,7 +71,9 @@ def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute the summary metrics of all completed runs in one job; unreadable manifests are skipped."""
     tables = Tables(spark, tables_dir)
     runs = completed(tables.manifests()).select("run_id", "slug")
-    return runs.join(scorecard(_scored(tables, runs), _RUN, tables.test, SPEC), "run_id").drop("top3_incomplete_auc")
+    writes = CurrentWrites(tables["fold_predictions"], runs)
+    metrics = writes.named(scorecard(writes.scored(tables.labels()), _RUN, tables.test, SPEC))
+    return runs.join(metrics, "run_id").drop("top3_incomplete_auc")
 
 
 def top_trials(spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, n_candidates: int = 3) -> DataFrame:
@@ -80,10 +82,10 @@ def top_trials(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     The full list is published as ``trials``, best first and unscored trials last.
     """
     tables = Tables(spark, tables_dir)
-    trials = checkpointed(
-        tables.manifests().dropna(subset=["study", "trial_number"]).select("study", "run_id", "trial_number", "status", "params.*")
-    )
-    scored = checkpointed(trials.join(roc_auc(_scored(tables, completed(trials)), _RUN), "run_id", "left"))
+    trials = tables.manifests().dropna(subset=["study", "trial_number"])
+    writes = CurrentWrites(tables["fold_predictions"], completed(trials))
+    aucs = writes.named(roc_auc(writes.scored(tables.labels()), _RUN))
+    scored = checkpointed(trials.select("study", "run_id", "trial_number", "status", "params.*").join(aucs, "run_id", "left"))
     best_first = [F.desc_nulls_last("auc"), "trial_number", "run_id"]
     listed = Workspace(spark, output_dir).publish("trials", scored.orderBy("study", *best_first))
     shortlist = first_rows(listed.dropna(subset="auc"), ["study"], best_first, n_candidates, "candidate_rank")
@@ -95,9 +97,10 @@ def rank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     number = F.regexp_extract("slug", r"-candidate([0-9]+)\z", 1)
     runs = completed(tables.manifests()).where(number != "").select("run_id", number.try_cast("int").alias("rank_search"))
-    metrics = (
-        seed_aucs(_scored(tables, runs).drop("bits"), _RUN)
-        .groupBy("run_id")
+    writes = CurrentWrites(tables["fold_predictions"], runs)
+    metrics = writes.named(
+        seed_aucs(writes.scored(tables.labels().drop("bits")), _RUN)
+        .groupBy(*_RUN)
         .agg(F.max(of_slicing("overall")).alias("oof_auc"), *auc_spread("seed"))
     )
     sort_keys = {"_auc": F.coalesce(-F.col("oof_auc"), F.lit(1.0)), "_search": F.zeroifnull("rank_search")}
@@ -117,6 +120,5 @@ def challenger_promotion(
     tables = Tables(spark, tables_dir)
     challengers = completed(tables.manifests()).where(F.col("slug").endswith("-dev")).select("run_id")
     runs = challengers.union(literal_rows(spark, "run_id string", [{"run_id": baseline}]))
-    predictions = tables["fold_predictions"].where(F.col("random_state") == SEED)
-    gains = gains_over_baseline(scored_folds(predictions, tables.labels(), runs), baseline, row_count(tables.train), SPEC)
-    return gains.withColumn("promoted", rule.holds())
+    writes = CurrentWrites(tables["fold_predictions"].where(F.col("random_state") == SEED), runs)
+    return gains_over_baseline(writes, tables.labels(), baseline, SPEC).withColumn("promoted", rule.holds())

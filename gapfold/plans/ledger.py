@@ -15,7 +15,8 @@ from gapfold.operators import ledger
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.lookups import lookup
 from gapfold.operators.merges import patch
-from gapfold.operators.predictions import scored_folds, scored_oof
+from gapfold.operators.predictions import CurrentWrites, scored_oof
+from gapfold.operators.reshape import summarize, union_all
 from gapfold.operators.scorecards import scorecard
 from gapfold.phone_use import SPEC
 from gapfold.runtime import checkpointed, materialized, together
@@ -88,6 +89,27 @@ def record_submissions(spark: SparkSession, tables_dir: str, output_dir: str | N
     return submissions
 
 
+def _recomputed_metrics(tables: Tables, runs: DataFrame) -> DataFrame:
+    """Scorecards of the runs that have predictions, and the table that holds those."""
+
+    def located(metrics: DataFrame, name: str) -> DataFrame:
+        path = F.lit(f"{name}.parquet")
+        paths = summarize(tables[name], _RUN, test_pred_path=F.when(F.bool_or(F.col("split") == "test"), path))
+        return checkpointed(metrics.join(paths, "run_id").withColumn("oof_path", path))
+
+    def from_folds() -> DataFrame:
+        writes = CurrentWrites(tables["fold_predictions"], runs)
+        metrics = scorecard(writes.scored(tables.labels()), ["run_no"], tables.test, SPEC)
+        return located(writes.named(metrics), "fold_predictions")
+
+    def from_averages() -> DataFrame:
+        predictions = lookup(tables["run_predictions"], runs.select("run_id"), _RUN, "left_semi")
+        return located(scorecard(scored_oof(predictions, tables.labels()), _RUN, tables.test, SPEC), "run_predictions")
+
+    detailed, averaged = together(tables.spark, from_folds, from_averages)
+    return detailed.unionByName(averaged.join(detailed, "run_id", "left_anti"))
+
+
 def publish_full_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and publish the whole 29-column summary and the submissions ledger.
 
@@ -96,29 +118,13 @@ def publish_full_summary(spark: SparkSession, tables_dir: str, output_dir: str |
     the summary already had. Recorded exports and leaderboard scores are applied on top.
     """
     tables, workspace = Tables(spark, tables_dir), Workspace(spark, output_dir)
-    runs = materialized(completed(tables.manifests()))
-
-    def measured(name: str, scored: DataFrame) -> DataFrame:
-        place = F.lit(f"{name}.parquet")
-        paths = tables[name].groupBy("run_id").agg(
-            F.when(F.bool_or(F.col("split") == "test"), place).alias("test_pred_path")
-        )
-        return checkpointed(scorecard(scored, _RUN, tables.test, SPEC).join(paths, "run_id").withColumn("oof_path", place))
-
-    def from_folds() -> DataFrame:
-        return measured("fold_predictions", scored_folds(tables["fold_predictions"], tables.labels(), runs))
-
-    def from_averages() -> DataFrame:
-        of_completed = lookup(tables["run_predictions"], runs.select("run_id"), _RUN, "left_semi")
-        return measured("run_predictions", scored_oof(of_completed, tables.labels()))
-
-    detailed, averaged = together(spark, from_folds, from_averages)
-    metrics = detailed.unionByName(averaged.join(detailed, "run_id", "left_anti"))
+    runs, events = materialized(completed(tables.manifests())), tables["ledger_events"]
     summary = workspace.summary(tables["experiment_ledger"])
-    recorded = summary.join(metrics, "run_id", "left_anti").select(*[name for name in metrics.columns if name in summary.columns])
-    described = runs.join(metrics.unionByName(recorded, allowMissingColumns=True), "run_id", "left")
-    synced = ledger.sync_summary(summary, described).drop("action")
-    events = tables["ledger_events"]
-    stored = workspace.publish("summary", patch(synced, ledger.latest_facts(events), _RUN).fillna({"has_submission": "no"}))
+    metrics = _recomputed_metrics(tables, runs)
+    figures = [name for name in metrics.columns if name in summary.columns]
+    recorded = summary.join(metrics, "run_id", "left_anti").select(*figures)
+    synced = ledger.sync_summary(summary, runs.join(union_all([metrics, recorded]), "run_id", "left")).drop("action")
+    patched = patch(synced, ledger.latest_facts(events), _RUN).fillna({"has_submission": "no"})
+    stored = workspace.publish("summary", patched)
     workspace.record_submissions(ledger.replay_submissions(events, stored))
     return stored

@@ -9,7 +9,7 @@ from gapfold.functions.numeric import cross_entropy
 from gapfold.functions.patterns import pattern_text
 from gapfold.operators.auc import approximate_auc, of_slicing, roc_auc, sliced_auc, with_empty_slices
 from gapfold.operators.predictions import scored_oof
-from gapfold.operators.reshape import row_count
+from gapfold.operators.reshape import row_count, summarize
 from gapfold.operators.scorecards import (
     ClassifierGate,
     completeness_slicings,
@@ -41,7 +41,7 @@ def approx_run_auc(spark: SparkSession, tables_dir: str, *, tolerance: float = 0
 def completeness_slice_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's AUC overall, on rows with all core fields, and on rows that lack some."""
     slicings = completeness_slicings(SPEC)
-    aucs = sliced_auc(_scored(Tables(spark, tables_dir)), _RUN, slicings).withColumn("slice", F.col("slicing"))
+    aucs = sliced_auc(_RUN, (_scored(Tables(spark, tables_dir)), slicings)).withColumn("slice", F.col("slicing"))
     return with_empty_slices(aucs, _RUN, "slice", slicings)
 
 
@@ -61,7 +61,7 @@ def pattern_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pattern_weighted_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The AUC to expect on the test table: per-pattern AUCs weighted by its pattern frequencies."""
     tables = Tables(spark, tables_dir)
-    aucs = sliced_auc(_scored(tables), _RUN, {"pattern": "bits"})
+    aucs = sliced_auc(_RUN, (_scored(tables), {"pattern": "bits"}))
     return (
         with_pattern_weights(aucs, tables.test, SPEC)
         .groupBy("run_id")
@@ -85,10 +85,12 @@ def classification_gate(spark: SparkSession, tables_dir: str, *, gate: Classifie
     tables = Tables(spark, tables_dir)
     needed = ["overall"] if gate.min_incomplete_auc is None else ["overall", "core_incomplete"]
     slicings = completeness_slicings(SPEC)
-    aucs = sliced_auc(_scored(tables), _RUN, {name: slicings[name] for name in needed}).groupBy("run_id").agg(
-        (F.max(of_slicing("overall", "n")) / row_count(tables.train)).alias("coverage"),
-        F.max(of_slicing("overall")).alias("auc"),
-        F.max(of_slicing("core_incomplete")).alias("core_incomplete_auc"),
+    aucs = summarize(
+        sliced_auc(_RUN, (_scored(tables), {name: slicings[name] for name in needed})),
+        _RUN,
+        coverage=F.max(of_slicing("overall", "n")) / row_count(tables.train),
+        auc=F.max(of_slicing("overall")),
+        core_incomplete_auc=F.max(of_slicing("core_incomplete")),
     )
     mode = F.when(F.col("slug").endswith("-smoke"), "smoke").when(F.isnotnull("only_fold"), "probe").otherwise("full")
     runs = aucs.join(tables.manifests(), "run_id").withColumn("mode", mode)

@@ -21,6 +21,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# The jobs run on any session; these settings only make them faster. Folds repeat the same generated
+# code, and recording a call site for every column expression triples the time to build a plan.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with :data:`SESSION_SETTINGS`, overridden or extended by ``settings``."""
+    return SparkSession.builder.appName("gapfold").config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.

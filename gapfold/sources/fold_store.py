@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.functions.numeric import is_finite
-from gapfold.operators.lookups import lookup
+from gapfold.operators.lookups import Facts, lookup
 from gapfold.operators.predictions import FOLD_KEY, WRITE_KEY, latest_writes
-from gapfold.runtime import checkpointed, literal_rows
+from gapfold.runtime import literal_rows
 from gapfold.sources.versions import Output
 
-_ROW_KEY = [*WRITE_KEY, "split", "id"]
+_ROW_KEY = ["id", "write_no", "split"]
 _WRITE_SCHEMA = "run_id string, random_state int, fold int, written_at timestamp"
 _ROW_SCHEMA = f"{_WRITE_SCHEMA}, split string, id bigint, prediction double"
 _INDEX_SCHEMA = f"""
@@ -50,16 +50,17 @@ class FoldStore:
         version = self._output.latest()
         return version.read("index") if version else literal_rows(self.spark, _INDEX_SCHEMA)
 
-    def _rows_of(self, entries: DataFrame) -> DataFrame:
+    def _rows_at(self, entries: DataFrame) -> DataFrame:
+        """All rows of the loads that the index ``entries`` point to, current or not."""
         locations = [row.location for row in entries.select("location").distinct().collect()]
         if not locations:
             return literal_rows(self.spark, _ROW_SCHEMA)
-        rows = self.spark.read.schema(_ROW_SCHEMA).parquet(*[f"{self._output.folder}/{at}" for at in locations])
-        return lookup(rows, entries.select(*WRITE_KEY), WRITE_KEY, "left_semi")
+        return self.spark.read.schema(_ROW_SCHEMA).parquet(*[f"{self._output.folder}/{at}" for at in locations])
 
-    def read(self, folds: Column | bool = True) -> DataFrame:
+    def read(self, folds: Column | str = "true") -> DataFrame:
         """The current rows of the folds that meet a condition on run, seed or fold; all by default."""
-        return self._rows_of(self.index().where(F.lit(folds))).where(F.lit(folds))
+        entries = self.index().where(folds)
+        return lookup(self._rows_at(entries).where(folds), entries.select(*WRITE_KEY), WRITE_KEY, "left_semi")
 
     def load(self, predictions: DataFrame) -> None:
         """Add rows in any order. Outdated writes and rows already stored are ignored.
@@ -67,15 +68,16 @@ class FoldStore:
         One write may arrive over several loads, and loading the same rows again changes nothing.
         """
         index = self.index()
-        writes = checkpointed(latest_writes(predictions.select(*WRITE_KEY).unionByName(index.select(*WRITE_KEY))))
-        arriving = lookup(predictions.select(*_ROW_KEY, "prediction"), writes, WRITE_KEY, "left_semi")
-        fresh = arriving.dropDuplicates(_ROW_KEY)
+        known = latest_writes(predictions.select(*WRITE_KEY).unionByName(index.select(*WRITE_KEY)))
+        # Rows are shuffled and sorted under a short number for their write, which ascends with the fold key.
+        writes = Facts(known.orderBy(*FOLD_KEY).withColumn("write_no", F.monotonically_increasing_id()))
+        fresh = writes.onto(predictions, WRITE_KEY).select(*_ROW_KEY, "prediction").dropDuplicates(_ROW_KEY)
         if self._output.latest() is not None:
-            continued = index.join(latest_writes(predictions), WRITE_KEY, "left_semi")
-            fresh = fresh.join(self._rows_of(continued).hint("merge"), _ROW_KEY, "left_anti")
+            continued = self._rows_at(index.join(latest_writes(predictions), WRITE_KEY, "left_semi"))
+            fresh = fresh.join(writes.onto(continued, WRITE_KEY).hint("merge"), _ROW_KEY, "left_anti")
 
         version = self._output.draft()
-        added = version.write("rows", fresh.sortWithinPartitions(*FOLD_KEY, "split", "id"))
+        added = version.write("rows", writes.onto(fresh, ["write_no"]).sortWithinPartitions("write_no").drop("write_no"))
         finite = F.when(is_finite("prediction"), F.col("prediction"))
         entries = added.groupBy(*WRITE_KEY, "split").agg(
             F.count("*").alias("n"),
@@ -83,5 +85,5 @@ class FoldStore:
             F.sum(finite).alias("finite_sum"),
             F.lit(f"{version.name}/rows").alias("location"),
         )
-        version.write("index", index.join(writes, WRITE_KEY, "left_semi").unionByName(entries))
+        version.write("index", index.join(writes.table, WRITE_KEY, "left_semi").unionByName(entries))
         version.commit()

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gapfold.models.trees import TreeSettings
+from gapfold.phone_use import LABEL
 from gapfold.sources.tables import SCHEMAS
 
+FEW_TREES = TreeSettings(n_trees=2, depth=3)
+
 
 @contextmanager
 def settings(spark, values: dict):
@@ -106,3 +110,21 @@ def pairwise_auc(labels, scores) -> float | None:
         return None
     wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
     return wins / (len(positives) * len(negatives))
+
+
+def assert_balanced_folds(rows: pd.DataFrame, n_folds: int) -> None:
+    """Fold sizes differ by at most 1, overall and within each class."""
+    for part in (rows, rows[rows[LABEL] == 0], rows[rows[LABEL] == 1]):
+        sizes = part.fold.value_counts()
+        assert sorted(sizes.index) == list(range(n_folds)) and sizes.max() - sizes.min() <= 1
+
+
+def assert_sound_run(rows: pd.DataFrame, folder: str, min_auc: float) -> float:
+    """Every train and test row has one probability. Returns the out-of-fold AUC."""
+    oof, train = rows[rows.split == "oof"], stored(folder, "survey_train")
+    assert sorted(zip(oof.id, oof[LABEL])) == sorted(zip(train.id, train[LABEL]))
+    assert sorted(rows.id[rows.split == "test"]) == sorted(stored(folder, "survey_test").id)
+    assert rows.prediction.between(0, 1).all()
+    auc = pairwise_auc(list(oof[LABEL]), list(oof.prediction))
+    assert auc >= min_auc
+    return auc
