@@ -24,6 +24,7 @@ from gapfold.functions.numeric import huber
 from gapfold.functions.patterns import field_bits
 from gapfold.models.folds import Fit, Folds
 from gapfold.operators.cell_masks import CellMasker
+from gapfold.operators.reconstruction import impute_missing, latent_columns
 from gapfold.operators.reshape import for_each, into_training_folds, summarize, union_all, with_sql
 from gapfold.operators.sampling import mark_holdout
 from gapfold.operators.scaling import fold_moments
@@ -84,6 +85,10 @@ class Imputer:
     inputs: ImputerInputs
     stages: PipelineModel
 
+    @property
+    def components(self) -> PCAModel | None:
+        return next((stage for stage in self.stages.stages if isinstance(stage, PCAModel)), None)
+
     def reconstruct(self, rows: DataFrame, hidden: str = "0") -> DataFrame:
         """Add ``recon_<field>`` in original units for every core field, and ``latent`` if fitted.
 
@@ -95,12 +100,17 @@ class Imputer:
         for name in self.inputs.core:
             guess = f"_guess_{name}" if f"_guess_{name}" in encoded.columns else "0"
             added.append(f"{self.inputs.in_original_units(guess, name)} AS recon_{name}")
-        for stage in self.stages.stages:
-            if isinstance(stage, PCAModel):
-                encoded = encoded.withColumn("latent", _oriented_latent(stage))
-                added.append("latent")
+        if self.components:
+            encoded = encoded.withColumn("latent", _oriented_latent(self.components))
+            added.append("latent")
         return encoded.selectExpr(*map(sql.quoted, rows.columns), *added)
 
+    def impute(self, rows: DataFrame) -> DataFrame:
+        """Add what a classifier may read: the filled core fields, their flags, and a column per latent."""
+        latents = latent_columns(self.components.getK() if self.components else 0)
+        filled = impute_missing(self.reconstruct(rows), self.inputs.core)
+        return with_sql(filled, {name: f"latent[{place}]" for place, name in enumerate(latents)})
+
     def save(self, folder: str) -> None:
         self.stages.save(f"{folder}/stages")
         files.create_json(SparkSession.active(), f"{folder}/inputs.json", asdict(self.inputs))

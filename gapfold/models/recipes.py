@@ -14,7 +14,7 @@ from gapfold.models.imputer import FoldImputers, Imputer
 from gapfold.models.trees import TreeInputs, TreeModel, TreeSettings, fit_trees
 from gapfold.operators.augmentation import Masking, masked_copies, with_copies
 from gapfold.operators.features import derive_features
-from gapfold.operators.reconstruction import impute_missing, imputed_columns
+from gapfold.operators.reconstruction import imputed_columns, latent_columns
 from gapfold.operators.reshape import union_all
 from gapfold.operators.sampling import mark_holdout, require_same_folds
 from gapfold.runtime import concurrently, materialized, together
@@ -26,8 +26,9 @@ class Recipe:
     """Everything that defines a cross-validated tree model.
 
     ``groups`` and ``exclude`` select features (all by default). ``impute`` adds each fold's own
-    imputation of the core fields. ``extra_features`` are further numeric columns of the input tables,
-    such as stored latents. ``sample_rows`` makes it a smoke run on a stratified sample.
+    imputation of the core fields, and with it ``fold_latents`` of that imputer's latents.
+    ``extra_features`` are further numeric columns of the input tables, such as stored latents.
+    ``sample_rows`` makes it a smoke run on a stratified sample.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Recipe:
     trees: TreeSettings = TreeSettings()
     masking: Masking | None = None
     impute: bool = False
+    fold_latents: int = 0
     extra_features: tuple[str, ...] = ()
     n_folds: int = 5
     seeds: tuple[int, ...] = (42,)
@@ -44,6 +46,8 @@ class Recipe:
     def __post_init__(self) -> None:
         if self.impute and self.extra_features:
             raise SettingsError("use either stored encoder features or fold imputers, not both")
+        if self.fold_latents and not self.impute:
+            raise SettingsError("fold latents come from the fold imputers")
 
     @property
     def profile(self) -> str:
@@ -53,7 +57,8 @@ class Recipe:
 
     def features(self, spec: TableSpec) -> list[str]:
         imputed = imputed_columns(spec.core) if self.impute else []
-        return [*spec.features(self.groups, self.exclude), *imputed, *self.extra_features]
+        latents = latent_columns(self.fold_latents)
+        return [*spec.features(self.groups, self.exclude), *imputed, *latents, *self.extra_features]
 
     def to_settings(self) -> dict:
         """Plain values that can be stored as JSON."""
@@ -76,9 +81,7 @@ class Recipe:
 
 def model_features(rows: DataFrame, spec: TableSpec, imputer: Imputer | None = None) -> DataFrame:
     """Raw rows as a model sees them: all derived features, plus imputed ones if there is an imputer."""
-    if imputer is not None:
-        rows = impute_missing(imputer.reconstruct(rows), spec.core)
-    return derive_features(rows, spec)
+    return derive_features(imputer.impute(rows) if imputer else rows, spec)
 
 
 @dataclass(frozen=True)

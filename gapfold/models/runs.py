@@ -26,7 +26,6 @@ from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.features import derive_features
 from gapfold.operators.fingerprints import collect_fingerprints
 from gapfold.operators.prediction_checks import audit_folds
-from gapfold.operators.reconstruction import impute_missing
 from gapfold.operators.reshape import union_named
 from gapfold.operators.sampling import mark_sample, sample_size, stratified_folds
 from gapfold.operators.scorecards import scorecard
@@ -87,7 +86,7 @@ class FoldModels:
         for fit, model in self.trees.items():
             kept = scored.columns
             if fit in self.imputers:
-                scored = impute_missing(self.imputers[fit].reconstruct(scored), self.spec.core)
+                scored = self.imputers[fit].impute(scored)
             scored = model.score(scored).selectExpr(*map(quoted, kept), f"prediction AS {quoted(fit.name)}")
         return scored.select("id", F.array(*[fit.name for fit in self.trees]).alias("predictions"))
 
@@ -282,7 +281,8 @@ class TrainingRun:
         if imputers.latest() is not None:
             return CrossValidation(folds, data.test, recipe, FoldImputers.load(imputers))
         masker = CellMasker.imitating(data.test, data.spec.core, recipe.seeds[0])
-        fitted = FoldImputers.fit(imputers, folds, masker, ImputerSettings(), data_hashes=data.fingerprints)
+        settings = ImputerSettings(latent_size=recipe.fold_latents)
+        fitted = FoldImputers.fit(imputers, folds, masker, settings, data_hashes=data.fingerprints)
         return CrossValidation(folds, data.test, recipe, fitted)
 
     def _fit(self, validation: CrossValidation, fit: Fit, test: DataFrame, attempt: int) -> None:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError, StorageError
 from gapfold.functions import sql
 from gapfold.functions.numeric import is_finite
 from gapfold.operators.auc import roc_auc
+from gapfold.runtime import spread
 from gapfold.sources import files
 
 # MLlib refuses NaN. A value below all real ones lets a single split set the missing rows apart.
@@ -28,7 +32,6 @@ SETTING_ALIASES = {
     "min_child_samples": "min_leaf_rows",
     "max_bin": "max_bins",
     "bagging_fraction": "row_fraction",
-    "feature_fraction": "feature_fraction",
     "early_stopping_rounds": "patience",
 }
 
@@ -60,14 +63,20 @@ class TreeSettings:
             raise SettingsError("patience must be at least 1")
 
     @classmethod
-    def from_names(cls, parameters: Mapping[str, float]) -> TreeSettings:
-        """Accept our own names and the usual aliases. A parameter with no counterpart is refused."""
+    def from_names(cls, parameters: Mapping[str, float | str]) -> TreeSettings:
+        """Settings from our own names or the usual aliases, on top of a ``preset`` if one is named.
+
+        A parameter with no counterpart is refused.
+        """
         settings = {SETTING_ALIASES.get(name, name): value for name, value in parameters.items()}
+        preset = settings.pop("preset", "quick")
+        if preset not in PRESETS:
+            raise SettingsError(f"the preset must be one of {list(PRESETS)}")
         if leaves := settings.pop("num_leaves", None):
             settings.setdefault("depth", math.ceil(math.log2(leaves)))
         if unknown := sorted(set(settings) - set(asdict(cls()))):
             raise SettingsError(f"MLlib's boosted trees have no counterpart to {unknown}")
-        return cls(**settings)
+        return replace(PRESETS[preset], **settings)
 
     def estimator(self, n_trees: int, seed: int) -> GBTClassifier:
         return GBTClassifier(
@@ -83,6 +92,15 @@ class TreeSettings:
         )
 
 
+# Full-size settings for runs where accuracy matters more than time. The defaults above are a quick model.
+PRESETS = {
+    "quick": TreeSettings(),
+    "symmetric": TreeSettings(n_trees=2000, depth=6, learning_rate=0.05, min_leaf_rows=1, max_bins=254, patience=100),
+    "leafwise": TreeSettings(n_trees=2000, depth=6, learning_rate=0.05, min_leaf_rows=20, max_bins=255, patience=100),
+    "tuned": TreeSettings(n_trees=3000, depth=7, learning_rate=0.05, min_leaf_rows=200, max_bins=1023, patience=100),
+}
+
+
 @dataclass(frozen=True)
 class TreeInputs:
     """The features a model reads, and the known ``levels`` of the categorical ones among them."""
@@ -92,30 +110,33 @@ class TreeInputs:
 
     def vector(self) -> Column:
         """The ``features`` vector. Known levels get codes from 1; all others share code 0."""
-        values, numeric, nominal = [], [], []
+        values, attributes = [], defaultdict(list)
         for index, name in enumerate(self.features):
             if name in self.levels:
                 values.append(f"double(array_position(array({sql.literals(self.levels[name])}), {name}))")
-                nominal.append({"idx": index, "name": name, "num_vals": len(self.levels[name]) + 1})
+                attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(self.levels[name]) + 1})
             else:
                 values.append(f"coalesce({sql.observed(name)}, {sql.literal(MISSING_NUMBER)})")
-                numeric.append({"idx": index, "name": name})
-        attributes = {"num_attrs": len(values), "attrs": {"numeric": numeric, "nominal": nominal}}
-        return array_to_vector(F.expr(sql.array(values))).alias("features", metadata={"ml_attr": attributes})
+                attributes["numeric"].append({"idx": index, "name": name})
+        metadata = {"ml_attr": {"num_attrs": len(values), "attrs": attributes}}
+        return array_to_vector(F.expr(sql.array(values))).alias("features", metadata=metadata)
 
 
 def _with_tree_outputs(vectors: DataFrame, booster: GBTClassificationModel, n_trees: int) -> DataFrame:
-    """Add ``_outputs``, the weighted output of each of the first ``n_trees`` trees."""
-    outputs = []
-    staged = vectors
-    for number, (tree, weight) in enumerate(zip(booster.trees[:n_trees], booster.treeWeights)):
-        staged = tree.copy().setFeaturesCol("features").setPredictionCol(f"_tree_{number}").transform(staged)
-        outputs.append(f"{sql.literal(weight)} * _tree_{number}")
-    return staged.selectExpr(*map(sql.quoted, vectors.columns), f"{sql.array(outputs)} AS _outputs")
-
+    """Add ``_outputs``, the weighted output of each of the first ``n_trees`` trees.
 
-def _margin(n_trees: int | str) -> Column:
-    return F.expr(f"aggregate(slice(_outputs, 1, {n_trees}), 0D, (margin, output) -> margin + output)")
+    MLlib reports only the leaf that a row reaches in each tree. A tree's description lists its leaf
+    values in the same order as those leaf numbers.
+    """
+    descriptions = re.split(r"^ +Tree \d+ .*$", booster.toDebugString, flags=re.MULTILINE)[1:]
+    leaf_values = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
+        for description, weight in zip(descriptions[:n_trees], booster.treeWeights)
+    ]
+    table = F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>")
+    leaves = F.slice(vector_to_array("_leaves"), 1, n_trees)
+    outputs = F.zip_with(table, leaves, lambda values, leaf: values[leaf.cast("int")])
+    return booster.copy().setLeafCol("_leaves").transform(vectors).withColumn("_outputs", outputs)
 
 
 @dataclass(frozen=True)
@@ -132,8 +153,8 @@ class TreeModel:
         if self.n_trees == self.booster.getNumTrees:
             scored = self.booster.transform(vectors).withColumn("prediction", vector_to_array("probability")[1])
         else:
-            scored = _with_tree_outputs(vectors, self.booster, self.n_trees)
-            scored = scored.withColumn("prediction", 1 / (1 + F.exp(-2 * _margin(self.n_trees))))
+            probability = F.expr("1 / (1 + exp(-2 * aggregate(_outputs, 0D, (margin, output) -> margin + output)))")
+            scored = _with_tree_outputs(vectors, self.booster, self.n_trees).withColumn("prediction", probability)
         refusal = F.raise_error("the model gave a prediction that is not finite")
         checked = F.when(is_finite("prediction"), F.col("prediction")).otherwise(refusal)
         kept = [sql.quoted(name) for name in vectors.columns if name != "features"]
@@ -161,12 +182,12 @@ def _auc_after_each_tree(holdout: DataFrame, booster: GBTClassificationModel) ->
     """One grouped AUC over all model lengths. A holdout with one class scores 0.5 throughout."""
     n_trees = booster.getNumTrees
     staged = (
-        _with_tree_outputs(holdout, booster, n_trees)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))
-        .withColumn("prediction", _margin("length"))
+        spread(_with_tree_outputs(holdout, booster, n_trees).select("id", "label", "_outputs"), "id")
+        .select("id", "label", F.posexplode("_outputs").alias("tree", "output"))
+        .withColumn("prediction", F.sum("output").over(Window.partitionBy("id").orderBy("tree")))
     )
-    aucs = dict(roc_auc(staged, ["length"]).select("length", "auc").dropna().collect())
-    return [aucs.get(length, 0.5) for length in range(1, n_trees + 1)]
+    aucs = dict(roc_auc(staged, ["tree"]).select("tree", "auc").dropna().collect())
+    return [aucs.get(tree, 0.5) for tree in range(n_trees)]
 
 
 def until_patience_ends(curve: Sequence[float], patience: int) -> list[float]:
@@ -185,7 +206,7 @@ def fit_trees(
 ) -> TreeModel:
     """Fit on rows with ``features``, ``label`` and optionally ``weight``.
 
-    Early stopping needs ``holdout`` rows, which also have ``id``. MLlib cannot add trees to a fitted
+    Early stopping needs ``holdout`` rows, which also have a unique ``id``. MLlib cannot add trees to a fitted
     model, so the length doubles until patience runs out; all tries together cost less than twice the last.
     """
     if "weight" not in training.columns:

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.functions import sql
 from gapfold.functions.numeric import is_finite
 from gapfold.operators.lookups import lookup
-from gapfold.operators.reshape import for_each, summarize, union_all, with_sql
+from gapfold.operators.reshape import for_each, summarize, summary_window, union_all, with_sql
 from gapfold.runtime import checkpointed
 
 _BINS_PER_LOGIT = 256
@@ -31,7 +31,7 @@ def _combine_ranges(ranges: DataFrame, by: Sequence[str], **extras: str) -> Data
     ``half_losses`` counts, within a range, 2 for each pair that the positive loses and 1 for a tie.
     Each negative makes two ``negative_entries``, and each beats every positive of an earlier range.
     """
-    through = F.sum("positives").over(Window.partitionBy(*by).orderBy("range"))
+    through = F.sum("positives").over(summary_window(by, "positives").orderBy("range"))
     half_losses = f"sum(half_losses + {_wide('through - positives')} * negative_entries)"
     half_pairs = f"{_wide('sum(positives)')} * sum(negative_entries)"
     return summarize(

@@ -23,6 +23,7 @@ from gapfold.operators.sampling import rounded_share
 from gapfold.runtime import checkpointed, spread, together
 
 _FIT = ["random_state", "fold"]
+_POOL = ["random_state", "own_fold", "bits"]
 _CELLS = 1024
 _COPIES_PER_BLOCK = 1 << 16
 
@@ -51,6 +52,7 @@ def _options(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: int) -
 
     A pool is the rows of one other fold with one pattern. A target's probability is shared among its
     pools by size, which makes every eligible row equally likely. Targets without a pool drop out.
+    A pool so small that each of its rows is copied a great many times gets several ``salts``.
     """
     own_counts, test_counts = together(
         rows.sparkSession,
@@ -62,6 +64,7 @@ def _options(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: int) -
     shift = pattern_shift(pools, test_counts, masking.fields, _FIT)
     fit = Window.partitionBy(*_FIT).orderBy("target", "own_fold", "bits")
     pool_share = F.col("rows") / F.sum("rows").over(Window.partitionBy(*_FIT, "target"))
+    copies_per_source = F.sum(F.expr("n_copies * (upper - lower) / rows")).over(Window.partitionBy(*_POOL))
     return checkpointed(
         against_test_patterns(pools, test_counts, masking.fields)
         .where(eligible)
@@ -70,6 +73,7 @@ def _options(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: int) -
         .withColumn("upper", F.col("upper") / F.max("upper").over(Window.partitionBy(*_FIT)))
         .withColumn("lower", F.lag("upper", default=0.0).over(fit))
         .withColumn("n_copies", rounded_share(masking.fraction))
+        .withColumn("salts", 1 + F.floor(copies_per_source / _COPIES_PER_BLOCK))
     )
 
 
@@ -86,6 +90,14 @@ def _copy_numbers(options: DataFrame) -> DataFrame:
     return spread(blocks, *_FIT, "start").select(*_FIT, F.explode(numbers).alias("copy_no"))
 
 
+def _numbered_sources(rows: DataFrame, options: DataFrame, masking: Masking) -> DataFrame:
+    """The rows of the pools that can be drawn from, numbered within their pool, once per ``salt``."""
+    pooled = rows.withColumnRenamed("fold", "own_fold").withColumn("bits", presence_bits(masking.fields))
+    drawable = pooled.join(F.broadcast(options.select(*_POOL, "salts").distinct()), _POOL)
+    numbered = with_shuffled_position(drawable, "source_no", _POOL, uniform("pool", "random_state", "id"))
+    return numbered.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
+
+
 def masked_copies(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: int) -> DataFrame:
     """Draw the masked copies of every training fold in one job.
 
@@ -98,16 +110,15 @@ def masked_copies(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: i
     number, so rows are never multiplied by folds or patterns.
     """
     options = _options(rows, test, masking, n_folds)
-    seed = "random_state"
     # Every cell of [0, 1) is drawn equally often, so this join stays even however likely a pattern is.
     cells = F.explode(F.sequence(below(F.col("lower"), _CELLS), below(F.col("upper"), _CELLS)))
     draws = (
         _copy_numbers(options)
-        .withColumn("draw", uniform("pattern", seed, "fold", "copy_no"))
+        .withColumn("draw", uniform("pattern", *_FIT, "copy_no"))
         .withColumn("cell", below(F.col("draw"), _CELLS))
         .join(options.withColumn("cell", cells).hint("shuffle_hash"), [*_FIT, "cell"])
         .where((F.col("lower") <= F.col("draw")) & (F.col("draw") < F.col("upper")))
-        .withColumn("source_no", below(uniform("source", seed, "fold", "copy_no"), F.col("rows")))
+        .withColumn("source_no", below(uniform("source", *_FIT, "copy_no"), F.col("rows")))
     )
     weight = F.lit(1.0)
     if masking.weighted:
@@ -115,16 +126,13 @@ def masked_copies(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: i
         draws = draws.join(F.broadcast(means), _FIT)
         weight = F.col("importance") / F.col("mean_importance") * F.col("n") / (F.col("n") + F.col("n_copies"))
 
-    pool = ["random_state", "own_fold", "bits"]
-    sources = rows.withColumnRenamed("fold", "own_fold").withColumn("bits", presence_bits(masking.fields))
-    if not masking.compatible_sources:
-        sources = sources.where(F.col("bits") == complete_bits(masking.fields))
-    sources = with_shuffled_position(sources, "source_no", pool, uniform("pool", seed, "id"))
+    source = ["source_no", "salt", *_POOL]
     copies = (
-        draws.select(*pool, "source_no", "fold", "copy_no", "target", weight.alias("weight"))
-        .join(sources.hint("merge"), [*pool, "source_no"])
+        draws.withColumn("salt", F.col("copy_no") % F.col("salts"))
+        .select(*source, "fold", "copy_no", "target", weight.alias("weight"))
+        .join(_numbered_sources(rows, options, masking).hint("merge"), source)
         .withColumn("bits", F.col("target"))
-        .drop("own_fold", "source_no", "target")
+        .drop("own_fold", "source_no", "salt", "target")
     )
     return mask_fields(copies, masking.fields, F.col("bits"))
 

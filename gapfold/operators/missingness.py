@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.functions.patterns import complete_bits, covers, presence_bits
+from gapfold.operators.reshape import summary_window
 
 # A pattern that training never saw counts as this many rows, which keeps its ratio finite.
 UNSEEN_ROWS = 0.5
@@ -52,7 +53,7 @@ def pattern_shift(
             F.sum("rows").alias("train_rows"),
         )
         .withColumn("importance", share_ratio(test_share, F.col("n_train"), F.col("train_rows")))
-        .withColumn("probability", F.col("importance") / F.sum("importance").over(Window.partitionBy(*by)))
+        .withColumn("probability", F.col("importance") / F.sum("importance").over(summary_window(by, "n_test")))
     )
 
 

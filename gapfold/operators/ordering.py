@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, NumericType
 
 from gapfold.functions import sql
 from gapfold.functions.draws import below
-from gapfold.operators.reshape import summarize, with_sql
+from gapfold.operators.reshape import summarize, summary_window, with_sql
 from gapfold.runtime import materialized, shuffle_partitions
 
 BUCKETS_PER_TASK = 32
@@ -64,7 +64,7 @@ def _total_before(
 ) -> DataFrame:
     slot = ["_bucket", *by]
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    across = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(*so_far)
+    across = summary_window(by, "_size").orderBy("_bucket").rowsBetween(*so_far)
     within = Window.partitionBy(*slot).orderBy(*order).rowsBetween(*so_far)
     offsets = (
         bucketed.groupBy(*slot)
@@ -130,7 +130,7 @@ def with_average_ranks(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, s
     """
     sample = _sample_keys(rows, list(ranks.values()), [*by, "id", *ranks.values()])
     slot = ["_bucket", "_salt", *by]
-    group = Window.partitionBy(*by)
+    group = summary_window(by, "count")
     buckets = group.orderBy("_bucket")
     salts = shuffle_partitions(rows.sparkSession)
 

@@ -33,6 +33,10 @@ def _require_free_names(rows: DataFrame, names: Sequence[str]) -> None:
         raise DataError(f"the table already has columns named {taken}")
 
 
+def latent_columns(size: int) -> tuple[str, ...]:
+    return tuple(f"latent_{place:02d}" for place in range(size))
+
+
 def imputed_columns(fields: Sequence[str]) -> list[str]:
     """The columns that :func:`impute_missing` adds."""
     return [name for field in fields for name in (f"imputed_{field}", f"{field}_is_imputed")]

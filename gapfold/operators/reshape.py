@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapfold.functions import sql
@@ -27,6 +27,15 @@ def summarize(rows: DataFrame, by: Sequence[str], **aggregates: Column | str) ->
     return rows.groupBy(*by).agg(*named)
 
 
+def summary_window(by: Sequence[str], count: str) -> WindowSpec:
+    """A window over each group's few summary rows, one of whose columns is a non-null ``count``.
+
+    With no group columns Spark would warn, at every use, that all data moves to one partition. Only
+    a bounded summary does, so the one group is given a constant key.
+    """
+    return Window.partitionBy(*by or [F.col(count) * 0])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import DataError, SettingsError
@@ -16,7 +16,7 @@ from gapfold.functions.draws import uniform
 from gapfold.functions.numeric import all_zero
 from gapfold.operators.id_sets import compare_with_base
 from gapfold.operators.ordering import with_shuffled_position
-from gapfold.operators.reshape import for_each
+from gapfold.operators.reshape import for_each, summary_window
 from gapfold.operators.validation import require_none
 
 
@@ -72,7 +72,7 @@ def mark_sample(
     largest remainder. Groups are folds or requests, so the table of quotas is a handful of rows.
     """
     strata = [*by, *([label] if label else [])]
-    group = Window.partitionBy(*by)
+    group = summary_window(by, "count")
     due = F.col("n_selected").cast("decimal(19,0)") * F.col("count")
     whole = F.call_function("div", due, F.col("n"))
     spare_places = F.col("n_selected") - F.sum(whole).over(group)

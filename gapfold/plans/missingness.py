@@ -36,13 +36,13 @@ def pattern_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weigh each incomplete test pattern by how much more often it occurs in test than in train."""
     tables = Tables(spark, tables_dir)
 
-    def shift(name: str, fields: Sequence[str]) -> DataFrame:
-        train_counts = pattern_counts(tables.train, fields).withColumn("field_set", F.lit(name))
-        weighed = missingness.pattern_shift(train_counts, pattern_counts(tables.test, fields), fields, ["field_set"])
+    def shift(fields: Sequence[str]) -> DataFrame:
+        train_counts, test_counts = pattern_counts(tables.train, fields), pattern_counts(tables.test, fields)
+        weighed = missingness.pattern_shift(train_counts, test_counts, fields)
         pattern = pattern_text("target", len(fields)).alias("pattern")
         return weighed.select(pattern, "n_train", "n_test", "importance", "probability")
 
-    return union_named({name: shift(name, fields) for name, fields in FIELD_SETS.items()}, "field_set")
+    return union_named({name: shift(fields) for name, fields in FIELD_SETS.items()}, "field_set")
 
 
 def pattern_distribution(

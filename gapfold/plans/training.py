@@ -161,7 +161,7 @@ def resume_training(
     workspace.record_runs(result)
     fits = run.finished_fits()
     attempts = [fits[Fit(recipe.seeds[0], fold)].manifest["attempt"] for fold in range(recipe.n_folds)]
-    return _rows_with_fold(result).withColumn("attempt", F.lit(attempts)[F.col("fold")])
+    return _rows_with_fold(result).withColumn("attempt", F.get(F.lit(attempts), "fold"))
 
 
 def fit_with_early_stopping(

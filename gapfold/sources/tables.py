@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.functions.patterns import presence_bits
+from gapfold.operators.reconstruction import latent_columns
 from gapfold.phone_use import CORE, LABEL, SEED, SPEC
 from gapfold.sources.manifests import parse_manifests
 
-LATENT_COLUMNS = tuple(f"latent_{place:02d}" for place in range(6))
+LATENT_COLUMNS = latent_columns(6)
 RECONSTRUCTION_COLUMNS = tuple(sorted(f"recon_{name}" for name in CORE))
 
 SCHEMAS = {

@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pandas as pd
 import pytest
 
+from gapfold.operators import augmentation
 from gapfold.phone_use import CORE, DAILY, LABEL, TOP8
 from gapfold.plans import missingness
 from tests.support import local, stored, write_tables
@@ -84,11 +85,13 @@ def _tables(tmp_path, train_patterns, test_patterns):
     return write_tables(tmp_path, survey_train=rows(train_patterns), survey_test=rows(test_patterns), fold_assignments=folds)
 
 
-def test_every_compatible_source_is_equally_likely_whatever_its_pool(spark, tmp_path):
+@pytest.mark.parametrize("block", [100, 1 << 16], ids=["many blocks and salts", "one block"])
+def test_every_compatible_source_is_equally_likely_whatever_its_pool(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(augmentation, "_COPIES_PER_BLOCK", block)
     sources = ["11111110"] * 2 + ["11000000"] * 18 + ["00000000"] * 4980
     tables = _tables(tmp_path, sources, ["10000000", "00000001"])
     copies = local(missingness.mask_augment_weighted(spark, tables, fraction=1.0).where("is_copy AND fold = 4"))
-    assert set(copies.pattern) == {"10000000"}
+    assert set(copies.pattern) == {"10000000"} and sorted(copies.row_key) == list(range(1, 4001))
     assert_plausible(Counter(copies.id), {id: 4000 / 16 for id in range(20) if id % 5 != 4})
 
 

@@ -10,7 +10,7 @@ from gapfold.errors import DataError, SettingsError, StorageError
 from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.recipes import CrossValidation, Recipe
 from gapfold.models.runs import TrainingRun, run_predictions
-from gapfold.models.trees import TreeInputs, TreeModel, TreeSettings, fit_trees, until_patience_ends
+from gapfold.models.trees import PRESETS, TreeInputs, TreeModel, TreeSettings, fit_trees, until_patience_ends
 from gapfold.phone_use import CORE, DAILY, LABEL, SPEC
 from gapfold.plans import streams, submissions, training
 from gapfold.sources.tables import Tables
@@ -22,7 +22,6 @@ from tests.support import (
     assert_sound_run,
     frame,
     local,
-    pairwise_auc,
     stored,
     stored_rows,
     write_tables,
@@ -71,7 +70,7 @@ def test_stored_latents_can_be_joined_on_but_must_cover_every_id(spark, small, o
 
 
 def test_odd_rows_are_imputed_and_scored_and_random_labels_are_not_learnt(spark, odd, tmp_path):
-    recipe = replace(training.IMPUTED, n_folds=2, trees=TreeSettings(n_trees=2, depth=8, min_leaf_rows=1))
+    recipe = replace(training.IMPUTED, n_folds=2, fold_latents=2, trees=replace(FEW_TREES, depth=8, min_leaf_rows=1))
     rows = local(training.train_oof_imputed(spark, odd, str(tmp_path), recipe=recipe))
     assert assert_sound_run(rows, odd, min_auc=0.3) < 0.7
     test = rows[rows.split == "test"].set_index("id")
@@ -190,6 +189,7 @@ def test_row_weights_count(spark):
 
 def test_parameters_without_a_counterpart_are_refused():
     assert TreeSettings.from_names({"iterations": 5, "max_bin": 32}) == TreeSettings(n_trees=5, max_bins=32)
+    assert TreeSettings.from_names({"preset": "tuned", "n_trees": 50}) == replace(PRESETS["tuned"], n_trees=50)
     for parameters in ({"reg_lambda": 10}, {"learning_rate": 0}, {"patience": 0}):
         with pytest.raises(SettingsError):
             TreeSettings.from_names(parameters)
