@@ -73,12 +73,13 @@ def id_set_differences(rows: DataFrame, expected: DataFrame, by: Sequence[str],
         .where(F.bit_count("ticks") < _WORD)
     )
     unticked = F.filter(F.sequence(F.lit(0), F.lit(_WORD - 1)), lambda bit: F.getbit("ticks", bit) == 0)
-    gaps = (
+    gaps = checkpointed(
         first_rows(with_gaps, by, ["word"], examples)
         .withColumn("bit", F.explode(F.slice(unticked, 1, examples)))
         .select(*by, (F.col("word") * _WORD + F.col("bit")).alias("position"))
     )
-    missing = lookup(gaps, numbered.join(gaps, [*scope, "position"], "left_semi"), [*scope, "position"], spread_by=by[0])
+    place = [*scope, "position"]
+    missing = lookup(gaps, numbered.join(gaps.select(*place).distinct(), place), place)
 
     none = F.array().cast("array<bigint>")
     return (

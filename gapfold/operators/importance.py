@@ -15,7 +15,7 @@ from gapfold.runtime import checkpointed, materialized, spread
 
 Scorer = Callable[[DataFrame], DataFrame]
 
-ROWS_PER_RING = 50_000
+ROWS_PER_RING = 1000
 _UNSHUFFLED = -1
 
 

@@ -122,7 +122,7 @@ def rejected_scores(events: DataFrame, summary: DataFrame) -> DataFrame:
     """The distinct 'scored' events that cannot be applied, with ``reason`` 'no_score' or 'unknown_run'."""
     requests = events.where(F.col("kind") == "scored")
     unknown = requests.select("run_id").distinct().join(summary, "run_id", "left_anti")
-    marked = lookup(requests, unknown.withColumn("reason", F.lit("unknown_run")), ["run_id"], "left", "event_id")
+    marked = lookup(requests, unknown.withColumn("reason", F.lit("unknown_run")), ["run_id"], "left")
     reason = F.when(~is_score(), "no_score").otherwise(F.col("reason"))
     return marked.withColumn("reason", reason).dropna(subset="reason").distinct()
 
@@ -156,7 +156,7 @@ def replay_submissions(events: DataFrame, summary: DataFrame) -> DataFrame:
     def since_opened(name: str) -> Column:
         return F.when(F.col(name)["moment"] >= F.col("opened"), F.col(name))
 
-    return lookup(rows, runs, ["run_id"], spread_by="submission_csv").select(
+    return lookup(rows, runs, ["run_id"]).select(
         "run_id",
         "submission_csv",
         F.col("opened")["utc_time"].alias("utc_time"),

@@ -8,68 +8,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from gapfold.functions.sql import quoted
+from gapfold.functions import sql
 from gapfold.runtime import checkpointed
 
 BROADCAST_SETTING = "spark.gapfold.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key with more than this share of the rows is split over that many salts.
+# A key with more than this share of the rows is hot. There are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.001
-SALTS = 256
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return " + ".join(["8", *[_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]])
+        return " + ".join(["8", *[_bytes_of(f"{value}.{sql.quoted(field.name)}", field.dataType) for field in kind]])
     return f"8 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType) else "8"
 
 
 def fits_broadcast(facts: DataFrame) -> Column:
     """Aggregate over ``facts``, a table of scalars and structs: whether it is within the limit."""
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in facts.schema)
+    row_bytes = " + ".join(_bytes_of(sql.quoted(field.name), field.dataType) for field in facts.schema)
     return F.expr(f"coalesce(sum({row_bytes}), 0) <= {limit}")
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of all keys above ``HOT_SHARE``, from a sketch of at most 1 / HOT_SHARE entries."""
-    return rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+def is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
+    """True for every hot key of ``rows``, found by a sketch; false positives stay within the bound.
+
+    It applies to any table whose key columns have the same names and types.
+    """
+    key = f"xxhash64({', '.join(on)})"
+    hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    return F.expr(f"{key} IN ({sql.literals(hot)})" if hot else "false")
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, hot: list[int], spread_by: str = "id"
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, salts: Column, spread_by: str
 ) -> DataFrame:
-    """Shuffle join that splits the rows of ``hot`` keys and repeats only those keys' facts.
-
-    The key columns must have the same types on both sides.
-    """
-    salts = F.when(F.xxhash64(*on).isin(hot), SALTS).otherwise(1)
+    """Shuffle join that splits a key's rows over its ``salts``, by ``spread_by``, and repeats its facts."""
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_facts.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 class Facts:
-    """A table that is computed and measured once, to be joined onto large tables."""
+    """A table with a row or a few per key, computed and measured once, to be joined onto large tables."""
 
     def __init__(self, table: DataFrame):
         self.table = checkpointed(table)
         self._small = self.table.agg(fits_broadcast(self.table)).first()[0]
 
-    def onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "id") -> DataFrame:
-        """Join by broadcast if the facts measured small, else by a salted shuffle.
+    def onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An 'inner', 'left', 'left_semi' or 'left_anti' join that never shuffles a hot key.
 
-        ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``spread_by`` is a column of ``rows``
-        that varies within a key.
+        Facts that measured small are broadcast whole. Otherwise only those of the hot keys are, and the
+        other rows take a shuffle join.
         """
         if self._small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return salted_join(rows, self.table, on, how, hot_keys(rows, on), spread_by)
+        hot = is_hot(rows, on)
+        of_hot_keys = rows.where(hot).join(F.broadcast(self.table.where(hot)), list(on), how)
+        return of_hot_keys.union(rows.where(~hot).join(self.table.hint("merge"), list(on), how))
 
 
-def lookup(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "id"
-) -> DataFrame:
+def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` onto ``rows`` once; see :meth:`Facts.onto`."""
-    return Facts(facts).onto(rows, on, how, spread_by)
+    return Facts(facts).onto(rows, on, how)

@@ -51,13 +51,13 @@ class CurrentWrites:
         self._fold_predictions = fold_predictions
         self.table = self._facts.table
 
-    def rows(self) -> DataFrame:
-        """The rows of these writes, repeats included. Other rows are dropped before any shuffle."""
-        return self._facts.onto(self._fold_predictions, WRITE_KEY).drop("run_id", "written_at")
+    def rows(self, condition: str = "true") -> DataFrame:
+        """The rows of these writes that meet an SQL ``condition``, repeats included."""
+        return self._facts.onto(self._fold_predictions.where(condition), WRITE_KEY).drop("run_id", "written_at")
 
     def scored(self, labels: DataFrame) -> DataFrame:
         """The distinct validation rows, with the columns of ``labels``; unknown ids drop out."""
-        valid = self.rows().where(F.col("split") == "valid").drop("split")
+        valid = self.rows("split = 'valid'").drop("split")
         return valid.dropDuplicates(["run_no", "random_state", "fold", "id"]).join(labels, "id")
 
     def runs(self) -> DataFrame:

@@ -28,12 +28,12 @@ def summarize(rows: DataFrame, by: Sequence[str], **aggregates: Column | str) ->
 
 
 def summary_window(by: Sequence[str], count: str) -> WindowSpec:
-    """A window over each group's few summary rows, one of whose columns is a non-null ``count``.
+    """A window over each group's few summary rows, one of whose columns is a ``count``.
 
     With no group columns Spark would warn, at every use, that all data moves to one partition. Only
     a bounded summary does, so the one group is given a constant key.
     """
-    return Window.partitionBy(*by or [F.col(count) * 0])
+    return Window.partitionBy(*by or [F.least(count, F.lit(0))])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.functions import sql
-from gapfold.operators.lookups import fits_broadcast, hot_keys, salted_join
+from gapfold.operators.lookups import fits_broadcast, is_hot, salted_join
 from gapfold.operators.ordering import with_position
 from gapfold.operators.reshape import for_each, summarize, union_all, with_sql
 from gapfold.runtime import materialized
@@ -23,6 +23,8 @@ MISSING_TOKEN = 0
 UNSEEN_TOKEN = 1
 FIRST_TOKEN = 2
 
+_HOT_VALUE_SALTS = 256
+
 # The SQL expression that gives each feature's value, null if it is missing.
 Values = Mapping[str, str]
 
@@ -117,7 +119,8 @@ class Encoder:
             if self._small.get(name, True):
                 joined = joined.join(F.broadcast(entries), on, "left")
             else:
-                joined = salted_join(joined, entries, on, "left", hot_keys(keyed, on))
+                salts = F.when(is_hot(keyed, on), _HOT_VALUE_SALTS).otherwise(1)
+                joined = salted_join(joined, entries, on, "left", salts, spread_by="id")
         return joined
 
     def tokens(self, rows: DataFrame, suffix: str = "_token") -> DataFrame:

@@ -61,7 +61,7 @@ def ingest_deliveries(
     earlier, version = output.latest(), output.draft()
     report = version.write("report", deliveries.validate(lines, rows, SPEC))
     accepted = report.where("accepted").select("delivery_id")
-    loaded = lookup(rows, accepted, ["delivery_id"], "left_semi", "line_no")
+    loaded = lookup(rows, accepted, ["delivery_id"], "left_semi")
 
     def table(name: str, file_name: str) -> DataFrame:
         columns = deliveries.file_columns(SPEC)[file_name]
@@ -70,7 +70,7 @@ def ingest_deliveries(
             new = new.withColumn(LABEL, F.col(LABEL).try_cast("int"))
         if earlier is None:
             return new
-        return new.unionByName(lookup(earlier.read(name), accepted, ["delivery_id"], "left_anti", "line_no"))
+        return new.unionByName(lookup(earlier.read(name), accepted, ["delivery_id"], "left_anti"))
 
     files = {"train": deliveries.TRAIN_FILE, "test": deliveries.TEST_FILE, "template": deliveries.TEMPLATE_FILE}
     version.write_all({name: table(name, file) for name, file in files.items()} | {"refused": _faulty_files(report)})

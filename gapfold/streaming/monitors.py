@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.operators.ledger import latest_facts
+from gapfold.operators.lookups import salted_join
 from gapfold.operators.merges import patch
 from gapfold.operators.missingness import pattern_counts, pattern_drift
 from gapfold.runtime import checkpointed, materialized, together
@@ -19,6 +20,9 @@ from gapfold.sources.fold_store import FoldStore, finite_mean, not_finite, rows_
 from gapfold.sources.versions import Output
 from gapfold.streaming.arrivals import append_to_table, for_each_batch
 
+# A stream cannot be searched for its hot keys ahead of time, so every run's events are split.
+_RUN_SALTS = 16
+
 
 def track_pattern_drift(arrivals: DataFrame, train: DataFrame, fields: Sequence[str], output: Output) -> DataFrame:
     """Compare the presence patterns of arriving rows with those of ``train``.
@@ -78,7 +82,7 @@ def track_leaderboard(events: DataFrame, summary: DataFrame, output: Output, rej
     def merge(changed_runs: DataFrame) -> None:
         output.publish({"summary": patch(current(), materialized(changed_runs), ["run_id"])})
 
-    unknown = events.join(summary.select("run_id"), "run_id", "left_anti")
+    unknown = salted_join(events, summary.select("run_id"), ["run_id"], "left_anti", F.lit(_RUN_SALTS), "event_id")
     together(
         summary.sparkSession,
         lambda: for_each_batch(latest_facts(events), output.folder, merge, "update"),

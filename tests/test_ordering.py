@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gapfold.functions.draws import uniform
 from gapfold.operators import ordering
-from gapfold.operators.lookups import hot_keys, lookup
+from gapfold.operators.lookups import is_hot, lookup, salted_join
 from tests.support import assert_rows, frame, local, settings
 
 draws = random.Random(5)
@@ -65,14 +65,15 @@ def test_shuffled_positions_do_not_depend_on_the_number_of_tasks(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
-    rows = frame(spark, SCHEMA, ROWS)
-    facts = frame(spark, "run string, fact int", [("hot", 1), ("g3", 2), ("absent", 3)])
-    joined = lookup(rows, facts, ["run"], how)
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
-    assert_rows(joined, rows.join(facts, "run", how))
-
-
-def test_the_hot_key_is_found(spark):
-    rows = frame(spark, SCHEMA, ROWS)
-    assert rows.select(F.xxhash64(F.lit("hot"))).first()[0] in hot_keys(rows, ["run"])
+def test_joins_for_hot_keys_equal_a_plain_join(spark, as_if_large, how):
+    rows = frame(spark, "run string, id bigint", [("hot" if id % 3 else f"cold{id}", id) for id in range(9000)])
+    facts = frame(spark, "run string, fact int", [("hot", -1), *[(f"cold{id}", id) for id in range(0, 12000, 2)]])
+    expected = rows.join(facts, "run", how).collect()
+    assert_rows(lookup(rows, facts, ["run"], how), expected)
+    assert_rows(salted_join(rows, facts, ["run"], how, F.lit(5), "id"), expected)
+
+
+def test_hot_keys_are_found_and_bounded(spark):
+    rows = spark.range(30000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    hot = {row.key for row in rows.where(is_hot(rows, ["key"])).distinct().collect()}
+    assert -1 in hot and len(hot) <= 1000
