@@ -23,7 +23,8 @@ Job = Callable[..., DataFrame]
 
 def available_jobs() -> dict[str, Job]:
     """The public functions of :mod:`gapfold.plans` that take ``(spark, tables_dir)``."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: job
         for module in modules

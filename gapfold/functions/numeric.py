@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +23,6 @@ def is_finite(name: str) -> Column:
     return F.expr(f"coalesce(abs({name}) < double('inf'), false)")
 
 
-def total(values: Iterable[Column]) -> Column:
-    """Row-wise sum, left to right."""
-    return reduce(operator.add, values)
-
-
 def all_zero(counts: Iterable[str]) -> Column:
     """True where every one of the named, non-negative counts is 0."""
     return F.expr(" + ".join(counts) + " = 0")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from gapfold.errors import StorageError
 from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.recipes import model_features
-from gapfold.models.runs import TrainingRun
+from gapfold.models.runs import StoredRun
 from gapfold.operators.importance import permutation_importance
 from gapfold.operators.reshape import union_all
 from gapfold.runtime import concurrently, together
 
 
-def fold_importance(run: TrainingRun, data: Dataset, repeats: int = 5, seed: int = 42) -> DataFrame:
+def fold_importance(run: StoredRun, data: Dataset, repeats: int = 5, seed: int = 42) -> DataFrame:
     """Permutation importance of each model input, per reloaded fold model, on all its validation rows.
 
     A derived feature is shuffled on its own and not recomputed from its shuffled sources.

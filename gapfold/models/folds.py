@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import DataError
+from gapfold.functions.draws import uniform
 from gapfold.functions.patterns import presence_bits
 from gapfold.operators.features import restore_raw
 from gapfold.operators.fingerprints import collect_fingerprints
 from gapfold.operators.ordering import first_rows
 from gapfold.operators.reshape import into_training_folds
+from gapfold.operators.sampling import mark_sample, stratified_folds
 from gapfold.runtime import materialized
 from gapfold.sources.feature_store import load_features, publish_features
 from gapfold.sources.versions import Output
@@ -57,6 +59,16 @@ class Dataset:
         return cls(spec, train, test, version.manifest["source"])
 
 
+def draw_folds(data: Dataset, n_folds: int, seeds: Sequence[int], size: Column | None = None) -> DataFrame:
+    """A stratified fold table over all train rows, or over a stratified sample of the given ``size``."""
+    label = data.spec.label
+    rows = data.train.select("id", label)
+    if size is not None:
+        marked = mark_sample(rows, [], size, uniform("sample", seeds[0], "id"), label)
+        rows = materialized(marked.where("selected").select("id", label))
+    return stratified_folds(rows, label, n_folds, seeds).select("random_state", "id", "fold")
+
+
 class Fit(NamedTuple):
     """One model of a cross-validation: it validates on this fold of this seed's split."""
 

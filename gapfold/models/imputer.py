@@ -22,16 +22,11 @@ from pyspark.sql import functions as F
 from gapfold.functions import sql
 from gapfold.functions.numeric import huber
 from gapfold.functions.patterns import field_bits
-from gapfold.models.folds import Fit, Folds
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.reconstruction import impute_missing, latent_columns
-from gapfold.operators.reshape import for_each, into_training_folds, summarize, union_all, with_sql
-from gapfold.operators.sampling import mark_holdout
-from gapfold.operators.scaling import fold_moments
-from gapfold.operators.vocabularies import category_levels
-from gapfold.runtime import concurrently, materialized, together
+from gapfold.operators.reshape import for_each, with_sql
+from gapfold.runtime import materialized
 from gapfold.sources import files
-from gapfold.sources.versions import Output, Version
 
 
 @dataclass(frozen=True)
@@ -72,9 +67,11 @@ class ImputerInputs:
         indicators = [
             f"double({name} <=> {sql.literal(level)})" for name, levels in self.levels.items() for level in levels
         ]
-        vectors = {"_design": [*values.values(), *available.values(), *products, *indicators], "_numbers": values.values()}
-        return with_sql(rows, {f"_z_{name}": z_score for name, z_score in z_scores.items()}).withColumns(
-            {name: array_to_vector(F.expr(sql.array(terms))) for name, terms in vectors.items()}
+        design = [*values.values(), *available.values(), *products, *indicators]
+        return (
+            with_sql(rows, {f"_z_{name}": z_score for name, z_score in z_scores.items()})
+            .withColumn("_design", array_to_vector(F.expr(sql.array(design))))
+            .withColumn("_numbers", array_to_vector(F.expr(sql.array(values.values()))))
         )
 
 
@@ -111,9 +108,9 @@ class Imputer:
         filled = impute_missing(self.reconstruct(rows), self.inputs.core)
         return with_sql(filled, {name: f"latent[{place}]" for place, name in enumerate(latents)})
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         self.stages.save(f"{folder}/stages")
-        files.create_json(SparkSession.active(), f"{folder}/inputs.json", asdict(self.inputs))
+        files.create_json(spark, f"{folder}/inputs.json", asdict(self.inputs))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Imputer:
@@ -128,114 +125,37 @@ def _oriented_latent(components: PCAModel) -> Column:
     return F.array(*[scores[place] * float(sign) for place, sign in enumerate(signs)])
 
 
-def _fit_imputer(
+def _best_regression(examples: DataFrame, field: str, ridges: Sequence[float]) -> tuple[LinearRegressionModel, dict]:
+    """The field's regression with the lowest Huber loss on the holdout, and a record of that choice."""
+    cells = examples.dropna(subset=field)
+    learner = LinearRegression(featuresCol="_design", labelCol=field, solver="normal")
+    models = [
+        learner.copy().setRegParam(ridge).setPredictionCol(f"_try_{number}").fit(cells.where("NOT holdout"))
+        for number, ridge in enumerate(ridges)
+    ]
+    tried = PipelineModel(models).transform(cells.where("holdout"))
+    losses = tried.agg(*[F.avg(huber(f"{model.getPredictionCol()} - {field}")) for model in models]).first()
+    best = min(range(len(models)), key=lambda number: losses[number] or 0.0)
+    return models[best].setPredictionCol(f"_guess_{field}"), {"ridge": ridges[best], "holdout_loss": losses[best]}
+
+
+def fit_imputer(
     rows: DataFrame, inputs: ImputerInputs, masker: CellMasker, settings: ImputerSettings
 ) -> tuple[Imputer, dict]:
-    """Fit on one fold's training rows, choosing each field's penalty by Huber loss on its ``holdout``."""
+    """Fit on one fold's training rows, which have a ``holdout`` flag. Also returns each field's choice."""
     masked = masker.hide(for_each(rows, "repeat_no", range(settings.masks_per_row)), "training")
     targets = [
         f"IF({sql.has_bit('hidden', bit)}, {inputs.z_score(name)}, NULL) AS {name}"
         for name, bit in field_bits(inputs.core).items()
     ]
-    examples = inputs.assemble(masked, "hidden").selectExpr("holdout", "_design", *targets).persist()
-    try:
-        fitting = examples.where(~F.col("holdout"))
-        counts = fitting.agg(*map(F.count, inputs.core)).first()
-        candidates: dict[str, tuple[str, LinearRegressionModel]] = {}
-        for name in (name for name, count in zip(inputs.core, counts) if count):
-            for ridge in settings.ridges:
-                column = f"_candidate_{len(candidates)}"
-                learner = LinearRegression(
-                    featuresCol="_design", labelCol=name, predictionCol=column, regParam=ridge, solver="normal"
-                )
-                candidates[column] = name, learner.fit(fitting.dropna(subset=name))
-        tried = PipelineModel([model for _, model in candidates.values()]).transform(examples.where("holdout"))
-        losses = {column: F.avg(huber(f"{column} - {name}")) for column, (name, _) in candidates.items()}
-        loss = summarize(tried, [], n="count(*)", **losses).first()
-    finally:
-        examples.unpersist()
-
-    stages, selection = [], {}
-    for column in sorted(candidates, key=lambda column: loss[column] or 0.0):
-        name, model = candidates[column]
-        if name not in selection:
-            selection[name] = {"ridge": model.getRegParam(), "holdout_loss": loss[column]}
-            stages.append(model.setPredictionCol(f"_guess_{name}"))
+    examples = materialized(inputs.assemble(masked, "hidden").selectExpr("holdout", "_design", *targets))
+    n_examples = examples.where("NOT holdout").agg(*map(F.count, inputs.core)).first()
+    stages, choices = [], {}
+    for field, count in zip(inputs.core, n_examples):
+        if count:
+            regression, choices[field] = _best_regression(examples, field, settings.ridges)
+            stages.append(regression)
     if settings.latent_size:
         components = PCA(k=settings.latent_size, inputCol="_numbers", outputCol="_components")
         stages.append(components.fit(inputs.assemble(rows, "0")))
-    return Imputer(inputs, PipelineModel(stages)), selection
-
-
-@dataclass(frozen=True)
-class FoldImputers:
-    """One stored imputer per fit, with the fold table they were trained on."""
-
-    version: Version
-    by_fit: Mapping[Fit, Imputer]
-
-    @property
-    def fold_table(self) -> DataFrame:
-        return self.version.read("folds")
-
-    @classmethod
-    def load(cls, output: Output) -> FoldImputers:
-        version = output.current()
-        fits = [Fit(*fit) for fit in version.manifest["fits"]]
-        imputers = concurrently(output.spark, lambda fit: Imputer.load(output.spark, f"{version.path}/{fit.name}"), fits)
-        return cls(version, dict(zip(fits, imputers)))
-
-    @classmethod
-    def fit(
-        cls, output: Output, folds: Folds, masker: CellMasker, settings: ImputerSettings, **details: object
-    ) -> FoldImputers:
-        """Fit and publish every fold's imputer. Each sees its own training rows only, without labels."""
-        spec, version = folds.spec, output.draft()
-
-        def moments_of(seed: int) -> list:
-            return fold_moments(folds.of_seed(seed), spec.numeric, folds.n_folds).collect()
-
-        def training_rows_of(seed: int) -> DataFrame:
-            rows = into_training_folds(folds.of_seed(seed).select("id", "fold", *spec.raw), folds.n_folds)
-            return materialized(mark_holdout(rows, settings.holdout_fraction, seed), ["fold"])
-
-        levels, moments, training_rows, _ = together(
-            folds.spark,
-            lambda: folds.frequent_levels(
-                with_sql(folds.rows, category_levels(spec)), spec.categorical, settings.max_levels
-            ),
-            lambda: {
-                (Fit(seed, row.fold), row.feature): (row.mean, row.std)
-                for seed in folds.seeds
-                for row in moments_of(seed)
-            },
-            lambda: {seed: training_rows_of(seed) for seed in folds.seeds},
-            lambda: version.write("folds", folds.table),
-        )
-
-        def fit_and_save(fit: Fit) -> tuple[Imputer, dict]:
-            inputs = ImputerInputs(spec.core, {name: moments[fit, name] for name in spec.numeric}, levels[fit])
-            rows = training_rows[fit.seed].where(F.col("fold") == fit.fold).coalesce(folds.n_tasks(fit))
-            imputer, selection = _fit_imputer(rows, inputs, masker, settings)
-            imputer.save(f"{version.path}/{fit.name}")
-            return imputer, selection
-
-        imputers, selections = zip(*concurrently(folds.spark, fit_and_save, folds.fits))
-        version.commit(
-            fits=folds.fits,
-            settings=asdict(settings),
-            mask_distribution={f"{bits:0{len(spec.core)}b}": count for bits, count in masker.patterns.items()},
-            selection={fit.name: selection for fit, selection in zip(folds.fits, selections)},
-            **details,
-        )
-        return cls(version, dict(zip(folds.fits, imputers)))
-
-    def out_of_fold(self, rows: DataFrame, hidden: str = "0") -> DataFrame:
-        """Reconstruct each row with the imputer of its own ``random_state`` and ``fold``."""
-        return union_all(imputer.reconstruct(rows.where(fit.is_own), hidden) for fit, imputer in self.by_fit.items())
-
-    def by_every_fold(self, rows: DataFrame) -> DataFrame:
-        """Reconstruct unlabelled rows with every imputer; ``fold`` tells which."""
-        return union_all(
-            imputer.reconstruct(rows).withColumn("fold", F.lit(fit.fold)) for fit, imputer in self.by_fit.items()
-        )
+    return Imputer(inputs, PipelineModel(stages)), choices

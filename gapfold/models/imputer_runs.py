@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfold.errors import DataError, SettingsError, StorageError
+from gapfold.errors import SettingsError, StorageError
 from gapfold.functions import sql
 from gapfold.functions.patterns import field_bits
+from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import Dataset, Folds
-from gapfold.models.imputer import FoldImputers, ImputerSettings
+from gapfold.models.imputer import ImputerSettings
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.reconstruction import ReconstructionGate, field_metrics, run_decisions
+from gapfold.operators.reshape import summarize
 from gapfold.operators.sampling import require_same_folds
 from gapfold.operators.scaling import fold_medians
+from gapfold.operators.validation import require_clean, run_checks, unique_id_checks
 from gapfold.runtime import materialized, together
 from gapfold.sources import files
 from gapfold.sources.versions import Output, Version
@@ -45,6 +50,22 @@ def reconstruction_cells(imputers: FoldImputers, folds: Folds, masker: CellMaske
     return _observed_cells(guessed, folds.spec).join(F.broadcast(medians), ["fold", "field"])
 
 
+def _mean_over_encoders(encoded: DataFrame, latent_size: int, recons: Sequence[str]) -> DataFrame:
+    latent = sql.array(f"avg(latent[{place}])" for place in range(latent_size))
+    means = {name: f"avg({name})" for name in recons}
+    return summarize(encoded, ["id"], n_encoders="int(count(*))", latent=latent, **means)
+
+
+def _require_whole(encoded: DataFrame, recons: Sequence[str], n_ids: int, n_encoders: int) -> None:
+    finite = f"forall(concat(latent, {sql.array(recons)}), value -> abs(value) < double('inf'))"
+    checks = unique_id_checks() | {
+        ("missing_id", "id"): f"abs({n_ids} - count(*))",
+        ("missing_encoder", "n_encoders"): f"count_if(n_encoders != {n_encoders})",
+        ("not_finite", "any output"): f"count_if({finite} IS NOT TRUE)",
+    }
+    require_clean(run_checks(encoded, checks), "latents must hold every id exactly once, with finite values")
+
+
 def require_unused(output: Output) -> None:
     """Latents of different encoders must never mix, so an export needs a folder of its own."""
     if files.exists(output.spark, output.folder):
@@ -78,7 +99,8 @@ class ImputerRun:
         hidden = cells.where("hidden").withColumn("run_id", F.lit(self.run_id))
         metrics = version.write("field_metrics", field_metrics(hidden, data.spec.core, folds.n_folds))
         decision = version.write("gate", run_decisions(gate.decide(metrics, data.spec))).first()
-        return version.commit(models=imputers.version.name, smoke=smoke, gate_passed=bool(decision and decision.run_passed))
+        passed = decision is not None and decision.run_passed
+        return version.commit(models=imputers.version.name, smoke=smoke, gate_passed=passed)
 
     @property
     def may_publish(self) -> bool:
@@ -101,38 +123,26 @@ class ImputerRun:
         if not size or trained["data_hashes"] != data.fingerprints:
             raise StorageError(f"imputer run {self.run_id} has no latents for this data")
         recons = [f"recon_{name}" for name in data.spec.core]
-        columns = ["id", F.col("fold").alias("encoder_fold"), "latent", *recons]
-
-        def checked_size(table: DataFrame, n_ids: int, n_encoders: int) -> int:
-            finite = F.forall(F.concat("latent", F.array(*recons)), lambda value: F.abs(value) < float("inf"))
-            sound = finite & (F.col("n_encoders") == n_encoders)
-            if tuple(table.agg(F.count("*"), F.count_distinct("id"), F.count_if(sound)).first()) != (n_ids,) * 3:
-                raise DataError("latents must hold every id exactly once, with finite values")
-            return n_ids
-
-        def write_train() -> int:
-            table = imputers.out_of_fold(folds.rows).select(*columns, F.lit(1).alias("n_encoders"))
-            return checked_size(version.write("train", table), sum(map(folds.n_validation, folds.fits)), 1)
-
-        def write_test() -> int:
-            by_fold = version.write("test_by_fold", imputers.by_every_fold(data.test).select(*columns), ["encoder_fold"])
-            means = by_fold.groupBy("id").agg(
-                F.count("*").cast("int").alias("n_encoders"),
-                F.array(*[F.avg(F.col("latent")[place]) for place in range(size)]).alias("latent"),
-                *[F.avg(name).alias(name) for name in recons],
-            )
-            return checked_size(version.write("test_mean", means), data.fingerprints["test"]["n_rows"], folds.n_folds)
-
-        n_train, n_test, _ = together(
-            self.spark,
-            write_train,
-            write_test,
-            lambda: require_same_folds(imputers.fold_table, folds.table, "the encoders were trained on other folds"),
-        )
+        columns = ["id", "fold AS encoder_fold", "latent", *recons]
+        n_rows = {"train": sum(map(folds.n_validation, folds.fits)), "test": data.fingerprints["test"]["n_rows"]}
+
+        def write_train() -> None:
+            encoded = imputers.out_of_fold(folds.rows).selectExpr(*columns, "1 AS n_encoders")
+            _require_whole(version.write("train", encoded), recons, n_rows["train"], n_encoders=1)
+
+        def write_test() -> None:
+            encoded = imputers.by_every_fold(data.test).selectExpr(*columns)
+            means = _mean_over_encoders(version.write("test_by_fold", encoded, ["encoder_fold"]), size, recons)
+            _require_whole(version.write("test_mean", means), recons, n_rows["test"], n_encoders=folds.n_folds)
+
+        def check_folds() -> None:
+            require_same_folds(imputers.fold_table, folds.table, "the encoders were trained on other folds")
+
+        together(self.spark, write_train, write_test, check_folds)
         return version.commit(
             source_run=self.run_id,
             columns=["latent", *recons],
             latent_size=size,
             folds=[fit.fold for fit in folds.fits],
-            n_rows={"train": n_train, "test": n_test},
+            n_rows=n_rows,
         )

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
+from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import FIT_COLUMNS, Fit, Folds, scoring_keys
-from gapfold.models.imputer import FoldImputers, Imputer
+from gapfold.models.imputer import Imputer
 from gapfold.models.trees import TreeInputs, TreeModel, TreeSettings, fit_trees
 from gapfold.operators.augmentation import Masking, masked_copies, with_copies
 from gapfold.operators.features import derive_features

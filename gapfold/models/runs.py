@@ -1,4 +1,4 @@
-"""Training runs: cross-validations that store every fold as it finishes and can be restarted.
+"""Stored runs, as their readers see them.
 
 A run's folder holds one version per change of status. The 'completed' version also has the tables
 ``oof``, ``test`` and ``metrics``. Beside the versions lie the fold table and one output per fit.
@@ -6,61 +6,38 @@ A run's folder holds one version per change of status. The 'completed' version a
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfold.errors import DataError, StorageError
-from gapfold.functions.draws import uniform
-from gapfold.functions.numeric import total
-from gapfold.functions.sql import quoted
-from gapfold.models.folds import Dataset, Fit, Folds, all_fits
-from gapfold.models.imputer import FoldImputers, Imputer, ImputerSettings
-from gapfold.models.recipes import CrossValidation, Recipe
+from gapfold.errors import StorageError
+from gapfold.functions import sql
+from gapfold.models.fold_imputers import FoldImputers
+from gapfold.models.folds import Dataset, Fit, all_fits
+from gapfold.models.imputer import Imputer
 from gapfold.models.trees import TreeModel
-from gapfold.operators.auc import roc_auc
-from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.features import derive_features
-from gapfold.operators.fingerprints import collect_fingerprints
-from gapfold.operators.prediction_checks import audit_folds
-from gapfold.operators.reshape import union_named
-from gapfold.operators.sampling import mark_sample, sample_size, stratified_folds
+from gapfold.operators.reshape import summarize, union_named
 from gapfold.operators.scorecards import scorecard
-from gapfold.runtime import concurrently, materialized, together
+from gapfold.runtime import concurrently
 from gapfold.sources.feature_store import definition_digest
 from gapfold.sources.versions import Output, Version
-from gapfold.sources.workspace import Workspace, utc_now
-from gapfold.spec import TableSpec, digest
-
-
-def draw_folds(data: Dataset, n_folds: int, seeds: Sequence[int], size: Column | None = None) -> DataFrame:
-    """A stratified fold table over all train rows, or over a stratified sample of the given ``size``."""
-    label = data.spec.label
-    rows = data.train.select("id", label)
-    if size is not None:
-        marked = mark_sample(rows, [], size, uniform("sample", seeds[0], "id"), label)
-        rows = materialized(marked.where("selected").select("id", label))
-    return stratified_folds(rows, label, n_folds, seeds).select("random_state", "id", "fold")
+from gapfold.sources.workspace import Workspace
+from gapfold.spec import TableSpec
 
 
 def result_tables(predictions: DataFrame, data: Dataset, seeds: Sequence[int]) -> dict[str, DataFrame]:
     """Average fold predictions into ``oof`` and ``test`` tables, and score them in ``metrics``."""
-
-    def per_seed(aggregate, name: str) -> list[Column]:
-        return [aggregate(F.when(F.col("random_state") == seed, F.col(name))) for seed in seeds]
-
-    means = per_seed(F.avg, "prediction")
-    averaged = [F.array(*means).alias("seed_predictions"), (total(means) / len(seeds)).alias("prediction")]
-    valid, test = (predictions.where(F.col("split") == split) for split in ("valid", "test"))
+    folds = [f"max(IF(random_state = {seed}, fold, NULL))" for seed in seeds]
+    means = [f"avg(IF(random_state = {seed}, prediction, NULL))" for seed in seeds]
+    averaged = {"seed_predictions": sql.array(means), "prediction": f"({' + '.join(means)}) / {len(seeds)}"}
+    valid = predictions.where("split = 'valid'").select("random_state", "fold", "id", "label", "bits", "prediction")
     return {
-        "oof": valid.groupBy("id", "label").agg(F.array(*per_seed(F.max, "fold")).alias("folds"), *averaged),
-        "test": test.groupBy("id").agg(*averaged),
-        "metrics": scorecard(
-            valid.select("random_state", "fold", "id", "label", "bits", "prediction"), [], data.test, data.spec
-        ),
+        "oof": summarize(valid, ["id", "label"], folds=sql.array(folds), **averaged),
+        "test": summarize(predictions.where("split = 'test'"), ["id"], **averaged),
+        "metrics": scorecard(valid, [], data.test, data.spec),
     }
 
 
@@ -87,17 +64,16 @@ class FoldModels:
             kept = scored.columns
             if fit in self.imputers:
                 scored = self.imputers[fit].impute(scored)
-            scored = model.score(scored).selectExpr(*map(quoted, kept), f"prediction AS {quoted(fit.name)}")
+            scored = model.score(scored).selectExpr(*map(sql.quoted, kept), f"prediction AS {sql.quoted(fit.name)}")
         return scored.select("id", F.array(*[fit.name for fit in self.trees]).alias("predictions"))
 
     def score_mean(self, rows: DataFrame) -> DataFrame:
         """``id``, ``n_models`` and the models' mean ``prediction``."""
-        n_models = len(self.trees)
-        mean = total(F.col("predictions")[place] for place in range(n_models)) / n_models
-        return self.score_each(rows).select("id", F.lit(n_models).alias("n_models"), mean.alias("prediction"))
+        mean = "aggregate(predictions, 0D, (total, prediction) -> total + prediction) / size(predictions)"
+        return self.score_each(rows).selectExpr("id", "size(predictions) AS n_models", f"{mean} AS prediction")
 
 
-class TrainingRun:
+class StoredRun:
     """One run in a workspace. All its state is in storage, so any process can pick it up."""
 
     def __init__(self, workspace: Workspace, run_id: str):
@@ -106,12 +82,6 @@ class TrainingRun:
         self.run_id = run_id
         self._states = self._output()
 
-    @classmethod
-    def for_recipe(cls, workspace: Workspace, data: Dataset, recipe: Recipe, *inputs: object) -> TrainingRun:
-        """The run whose id follows from its recipe, data and other ``inputs``, so a restart finds it."""
-        identity = digest([recipe.to_settings(), definition_digest(data.spec), data.fingerprints, *inputs])
-        return cls(workspace, f"{recipe.name}-{recipe.profile}-{identity[:10]}")
-
     def _output(self, *names: str) -> Output:
         return self.workspace.output("runs", self.run_id, *names)
 
@@ -153,167 +123,3 @@ class TrainingRun:
         folder = manifest["imputers"]
         imputers = FoldImputers.load(Output(self.spark, folder)).by_fit if folder else {}
         return FoldModels(spec, dict(zip(fits, trees)), imputers)
-
-    def train(
-        self,
-        data: Dataset,
-        recipe: Recipe,
-        *,
-        fold_table: DataFrame | None = None,
-        imputers: Output | None = None,
-        resume: bool = False,
-        max_fits: int | None = None,
-    ) -> Version:
-        """Fit the folds that are not stored yet and return the run's new state.
-
-        Folds are drawn from the recipe's seeds unless a ``fold_table`` is given. A recipe that imputes
-        uses the published ``imputers``, or fits its own. ``max_fits`` limits this attempt's work: the
-        run is then left 'interrupted', and a later call with ``resume`` finishes it.
-        """
-        started = time.monotonic()
-        imputers = (imputers or self._output("imputers")) if recipe.impute else None
-        manifest = self._describe(data, recipe) | {"imputers": imputers.folder if imputers else None}
-        manifest = self._resume(manifest, data, fold_table) if resume else self._begin(manifest, data, recipe, fold_table)
-
-        def record(version: Version, status: str, **details: object) -> Version:
-            progress = {
-                "status": status,
-                "completed_folds": [fit.name for fit in self.finished_fits()],
-                "ended_at": utc_now(),
-                "duration_seconds": manifest["duration_seconds"] + time.monotonic() - started,
-            }
-            return version.commit(**manifest | progress | details)
-
-        self._states.draft().commit(**manifest, status="running")
-        try:
-            finished = self.finished_fits()
-            pending = [fit for fit in all_fits(recipe.seeds, recipe.n_folds) if fit not in finished]
-            if now := pending[:max_fits]:
-                validation = self._cross_validation(data, recipe, imputers)
-                concurrently(self.spark, lambda fit: self._fit(validation, fit, data.test, manifest["attempt"]), now)
-            if now != pending:
-                return record(self._states.draft(), "interrupted")
-            result = self._states.draft()
-            together(
-                self.spark,
-                lambda: self._require_sound_fits(data.test),
-                lambda: result.write_all(result_tables(self.fold_predictions(), data, recipe.seeds)),
-            )
-            return record(result, "completed")
-        except BaseException as error:
-            status = "interrupted" if isinstance(error, KeyboardInterrupt) else "failed"
-            record(self._states.draft(), status, error=str(error))
-            raise
-
-    def complete(self, data: Dataset, recipe: Recipe, fold_table: DataFrame | None = None) -> Version:
-        """Bring the run to completion from whatever state it is in, keeping all finished folds."""
-        if self.status == "completed":
-            return self.state
-        return self.train(data, recipe, fold_table=fold_table, resume=self.status is not None)
-
-    def _describe(self, data: Dataset, recipe: Recipe) -> dict:
-        features = recipe.features(data.spec)
-        return {
-            "run_id": self.run_id,
-            "slug": f"{recipe.name}-{recipe.profile}",
-            "smoke": recipe.profile == "smoke",
-            "recipe": recipe.to_settings(),
-            "config_hash": digest(recipe.to_settings()),
-            "params": {"depth": recipe.trees.depth, "learning_rate": recipe.trees.learning_rate},
-            "random_states": list(recipe.seeds),
-            "n_splits": recipe.n_folds,
-            "features": features,
-            "n_features": len(features),
-            "feature_groups": ",".join(data.spec.groups(recipe.groups)),
-            "feature_code_digest": definition_digest(data.spec),
-            "data_hashes": data.fingerprints,
-        }
-
-    def _begin(self, manifest: dict, data: Dataset, recipe: Recipe, fold_table: DataFrame | None) -> dict:
-        if self.status is not None:
-            raise StorageError(f"run {self.run_id} already exists ({self.status})")
-        if fold_table is None:
-            size = None if recipe.sample_rows is None else sample_size(rows=recipe.sample_rows)
-            fold_table = draw_folds(data, recipe.n_folds, recipe.seeds, size)
-        else:
-            fold_table = _of_train_rows(fold_table, data)
-        version = self._output("folds").draft()
-        stored = version.write("folds", fold_table, ["random_state"])
-        version.commit()
-        fresh = {"attempt": 1, "started_at": utc_now(), "duration_seconds": 0.0}
-        return manifest | fresh | collect_fingerprints({"folds": stored})
-
-    def _resume(self, manifest: dict, data: Dataset, fold_table: DataFrame | None) -> dict:
-        earlier = self.state.manifest
-        if earlier["status"] == "completed":
-            raise StorageError(f"run {self.run_id} is completed; there is nothing to resume")
-        tables = {"stored": self.fold_table.select("random_state", "id", "fold")}
-        if fold_table is not None:
-            tables["given"] = _of_train_rows(fold_table, data)
-        unchanged = {
-            "settings": all(earlier[key] == manifest[key] for key in ("config_hash", "imputers")),
-            "features": earlier["feature_code_digest"] == manifest["feature_code_digest"],
-            "data": earlier["data_hashes"] == manifest["data_hashes"],
-            "folds": all(found == earlier["folds"] for found in collect_fingerprints(tables).values()),
-        }
-        if changed := [name for name, same in unchanged.items() if not same]:
-            raise StorageError(f"cannot resume run {self.run_id}: its {' and '.join(changed)} changed")
-        self._require_sound_fits(data.test)
-        kept = {key: earlier[key] for key in ("folds", "started_at", "duration_seconds")}
-        return manifest | kept | {"attempt": earlier["attempt"] + 1}
-
-    def _require_sound_fits(self, test: DataFrame) -> None:
-        """Every finished fit must have stored exactly its validation ids and the test ids, all finite."""
-        finished = self.finished_fits()
-        if not finished:
-            return
-        report = audit_folds(self.fold_predictions(), self.fold_table, test)
-        audits = {Fit(row.random_state, row.fold): row for row in report.collect()}
-        for fit, version in finished.items():
-            audit = audits.get(fit)
-            if not (audit.ids_ok and audit.values_ok if audit else version.manifest["n_valid"] == 0):
-                raise DataError(f"the stored predictions of {fit.name} in run {self.run_id} are damaged")
-
-    def _cross_validation(self, data: Dataset, recipe: Recipe, imputers: Output | None) -> CrossValidation:
-        folds = Folds(data.train, self.fold_table, data.spec, recipe.seeds, recipe.n_folds)
-        if imputers is None:
-            return CrossValidation(folds, data.test, recipe)
-        if imputers.latest() is not None:
-            return CrossValidation(folds, data.test, recipe, FoldImputers.load(imputers))
-        masker = CellMasker.imitating(data.test, data.spec.core, recipe.seeds[0])
-        settings = ImputerSettings(latent_size=recipe.fold_latents)
-        fitted = FoldImputers.fit(imputers, folds, masker, settings, data_hashes=data.fingerprints)
-        return CrossValidation(folds, data.test, recipe, fitted)
-
-    def _fit(self, validation: CrossValidation, fit: Fit, test: DataFrame, attempt: int) -> None:
-        """Fit one fold. Its commit comes last, so a crash leaves nothing that counts as finished."""
-        prepared = validation.prepare(fit)
-        model = prepared.train(validation.recipe.trees)
-        test_vectors = validation.features_for(fit, test).select("id", prepared.inputs.vector())
-        scored = model.score_vectors(union_named({"valid": prepared.validation, "test": test_vectors}, "split"))
-        version = self._output("fits", fit.name).draft()
-
-        def store_predictions() -> float | None:
-            tagged = scored.withColumns({"random_state": F.lit(fit.seed), "fold": F.lit(fit.fold)})
-            stored = version.write("predictions", tagged)
-            return roc_auc(stored.where(F.col("split") == "valid"), []).first().auc
-
-        auc, _ = together(self.spark, store_predictions, lambda: model.save(f"{version.path}/model"))
-        version.commit(
-            attempt=attempt,
-            auc=auc,
-            n_train=validation.folds.n_training(fit),
-            n_valid=validation.folds.n_validation(fit),
-            best_iteration=model.n_trees,
-        )
-
-
-def _of_train_rows(fold_table: DataFrame, data: Dataset) -> DataFrame:
-    return fold_table.join(data.train, "id", "left_semi").select("random_state", "id", "fold")
-
-
-def train_on_stored_folds(workspace: Workspace, data: Dataset, recipe: Recipe, fold_table: DataFrame) -> TrainingRun:
-    """The completed run of a recipe on a given fold table, trained now unless the workspace has it."""
-    run = TrainingRun.for_recipe(workspace, data, recipe, collect_fingerprints({"folds": fold_table}))
-    run.complete(data, recipe, fold_table)
-    return run

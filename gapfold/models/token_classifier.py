@@ -12,13 +12,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
 from gapfold.functions.numeric import logit_cross_entropy
-from gapfold.models.folds import Dataset, Fit, Folds, scoring_keys
-from gapfold.models.runs import draw_folds, result_tables
+from gapfold.models.folds import Dataset, Fit, Folds, draw_folds, scoring_keys
+from gapfold.models.runs import result_tables
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.reshape import for_each, into_training_folds, union_all, union_named
 from gapfold.operators.sampling import mark_holdout, sample_size
@@ -62,11 +62,12 @@ class TokenSettings:
 
 def _one_hot(tokens: DataFrame, slots: dict[str, int]) -> tuple[PipelineModel, DataFrame]:
     """Fit-free one-hot encoding: the vocabulary sizes are known, so no pass over the rows is needed."""
-    slot_columns = [
-        (F.col(f"{name}_token") % size).alias(f"{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for name, size in slots.items()
-    ]
-    slotted = tokens.select("*", *slot_columns)
+
+    def slot(name: str) -> Column:
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": slots[name]}}
+        return (F.col(f"{name}_token") % slots[name]).alias(f"{name}_slot", metadata=nominal)
+
+    slotted = tokens.select("*", *map(slot, slots))
     one_hots = [f"{name}_one_hot" for name in slots]
     encoder = OneHotEncoder(inputCols=[f"{name}_slot" for name in slots], outputCols=one_hots, dropLast=False)
     stages = PipelineModel([encoder.fit(slotted), VectorAssembler(inputCols=one_hots, outputCol="features")])
@@ -107,36 +108,45 @@ def _fit_fold(vectors: DataFrame, settings: TokenSettings, n_tasks: int) -> tupl
         training.unpersist()
 
 
+def _tokenize(folds: Folds, test: DataFrame, encoder: Encoder, settings: TokenSettings) -> DataFrame:
+    """The 'train', 'valid' and 'test' rows of each fold to be fitted, as that fold's tokens."""
+    training = into_training_folds(folds.rows, folds.n_folds)
+    splits = {
+        "train": mark_holdout(training, settings.holdout_fraction, settings.seed, folds.spec.label),
+        "valid": folds.rows,
+        "test": for_each(test, "fold", range(folds.n_folds)),
+    }
+    rows = union_named(splits, "split")
+    if settings.only_fold is not None:
+        rows = rows.where(F.col("fold") == settings.only_fold)
+    columns = ["fold", "split", "holdout", *scoring_keys(folds.spec), *[f"{name}_token" for name in folds.spec.raw]]
+    return materialized(encoder.tokens(rows).select(*columns), ["fold"])
+
+
 def cross_validate_tokens(
-    workspace: Workspace, data: Dataset, settings: TokenSettings = TokenSettings(), gate: ClassifierGate = ClassifierGate()
+    workspace: Workspace,
+    data: Dataset,
+    settings: TokenSettings = TokenSettings(),
+    gate: ClassifierGate = ClassifierGate(),
 ) -> Version:
     """Cross-validate the token classifier and publish it as a run.
 
     Besides ``oof``, ``test`` and ``metrics``, the run holds its ``folds``, ``vocabularies``, training
     ``history``, ``fold_metrics``, the ``gate`` decision and each fold's model.
     """
-    spark, spec, seeds = workspace.spark, data.spec, [settings.seed]
+    spark, seeds, started_at = workspace.spark, [settings.seed], utc_now()
     run_id = f"tokens-{settings.mode}-{digest([asdict(settings), data.fingerprints])[:10]}"
     version = workspace.output("runs", run_id).draft()
-    started_at = utc_now()
     size = None if settings.sample_rows is None else sample_size(rows=settings.sample_rows)
     table = version.write("folds", draw_folds(data, settings.n_folds, seeds, size))
-    folds = Folds(data.train, table, spec, seeds, settings.n_folds)
+    folds = Folds(data.train, table, data.spec, seeds, settings.n_folds)
     fits = [fit for fit in folds.fits if settings.only_fold in (None, fit.fold)]
 
-    values = exact_values(spec)
+    values = exact_values(data.spec)
     fitted = fit_vocabularies(folds.rows, values, folds.n_folds, data.test if settings.unlabelled_values else None)
     vocabularies = version.write("vocabularies", fitted.where(F.col("with_test") == settings.unlabelled_values))
     encoder = Encoder(vocabularies, values)
-    training = into_training_folds(folds.rows, folds.n_folds)
-    splits = {
-        "train": mark_holdout(training, settings.holdout_fraction, settings.seed, spec.label),
-        "valid": folds.rows,
-        "test": for_each(data.test, "fold", range(folds.n_folds)),
-    }
-    rows = union_named(splits, "split").where(F.col("fold").isin([fit.fold for fit in fits]))
-    columns = ["fold", "split", "holdout", *scoring_keys(spec), *[f"{name}_token" for name in values]]
-    tokens = materialized(encoder.tokens(rows).select(*columns), ["fold"])
+    tokens = _tokenize(folds, data.test, encoder, settings)
 
     def run_fold(fit: Fit) -> tuple[DataFrame, DataFrame]:
         slots = {name: min(encoder.size(name, fit.fold) + FIRST_TOKEN, settings.max_slots) for name in values}

@@ -164,10 +164,10 @@ class TreeModel:
         """Add ``prediction`` to a feature table."""
         return self.score_vectors(rows.select("*", self.inputs.vector()))
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         self.booster.save(f"{folder}/booster")
         description = {"inputs": asdict(self.inputs), "n_trees": self.n_trees, "holdout_curve": self.holdout_curve}
-        files.create_json(SparkSession.active(), f"{folder}/model.json", description)
+        files.create_json(spark, f"{folder}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:

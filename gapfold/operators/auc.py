@@ -1,6 +1,6 @@
 """ROC-AUC per group, exact or within a proven error.
 
-Inputs have the group columns, ``id``, a 0/1 ``label`` and a ``prediction``. Ties count half. A group
+Inputs have the group columns, a 0/1 ``label`` and a ``prediction``. Ties count half. A group
 without both classes, or with a score that is not finite, has a null AUC.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfold.functions import sql
@@ -18,6 +18,7 @@ from gapfold.operators.reshape import for_each, summarize, summary_window, union
 from gapfold.runtime import checkpointed
 
 _BINS_PER_LOGIT = 256
+_CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label != 1)"}
 
 
 def _wide(count: str) -> str:
@@ -28,18 +29,18 @@ def _wide(count: str) -> str:
 def _combine_ranges(ranges: DataFrame, by: Sequence[str], **extras: str) -> DataFrame:
     """Merge the ascending score ranges of each group into ``n``, ``n_positive`` and ``auc``.
 
-    ``half_losses`` counts, within a range, 2 for each pair that the positive loses and 1 for a tie.
-    Each negative makes two ``negative_entries``, and each beats every positive of an earlier range.
+    ``half_wins`` counts, within a range, 2 for each pair that the positive wins and 1 for a tie.
+    Beyond that, a positive beats every negative of an earlier range.
     """
-    through = F.sum("positives").over(summary_window(by, "positives").orderBy("range"))
-    half_losses = f"sum(half_losses + {_wide('through - positives')} * negative_entries)"
-    half_pairs = f"{_wide('sum(positives)')} * sum(negative_entries)"
+    through = F.sum("negatives").over(summary_window(by, "negatives").orderBy("range"))
+    half_wins = f"sum(half_wins + {_wide('2 * (through - negatives)')} * positives)"
+    half_pairs = f"{_wide('2 * sum(negatives)')} * sum(positives)"
     return summarize(
         ranges.withColumn("through", through),
         by,
-        n="coalesce(sum(positives) + sum(negative_entries) DIV 2, 0)",
+        n="coalesce(sum(positives + negatives), 0)",
         n_positive="coalesce(sum(positives), 0)",
-        auc=f"IF(bool_and(finite), try_divide(double({half_pairs} - {half_losses}), double({half_pairs})), NULL)",
+        auc=f"IF(bool_and(finite), try_divide(double({half_wins}), double({half_pairs})), NULL)",
         **extras,
     )
 
@@ -47,28 +48,20 @@ def _combine_ranges(ranges: DataFrame, by: Sequence[str], **extras: str) -> Data
 def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact AUC: one row per group with ``n``, ``n_positive`` and ``auc``.
 
-    All groups share one range-partitioned sort, in which ``id`` splits large groups and long ties
-    evenly over tasks. Each negative enters twice, just before and just after the positives of its
-    score. The positives ahead of those two entries add up to twice the pairs it wins plus the pairs
-    it ties, so ties need no pass of their own. A retried task sorts the same rows and so arrives at
-    the same totals.
+    Rows are reduced to one tally per distinct score in the map tasks, so ties cost nothing. Range
+    partitioning then splits large groups evenly over tasks, however their scores are distributed. Its
+    bounds are fixed before the shuffle, so a retried task gets the same range again.
     """
-    # A hash ahead of the group columns settles most comparisons between groups in the sort prefix.
-    order = ["_group", *by, "prediction", "side"]
-    sides = "explode(IF(label = 1, array(0), array(-1, 1))) AS side"
-    entries = (
-        rows.selectExpr(f"xxhash64({', '.join(['0', *by])}) AS _group", *by, "prediction", "id", sides)
-        .repartitionByRange(*order, "id")
-        .sortWithinPartitions(*order)
-        .selectExpr(*order, "spark_partition_id() AS range", f"monotonically_increasing_id() % {1 << 33} AS place")
-    )
-    count = "count_if(side != 0)"
+    tallies = summarize(rows, [*by, "prediction"], **_CLASS_COUNTS)
+    ranged = tallies.repartitionByRange(*by, "prediction").withColumn("range", F.spark_partition_id())
+    ascending = Window.partitionBy(*by, "range").orderBy("prediction")
+    through = F.sum("negatives").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranges = summarize(
-        entries,
+        ranged.withColumn("through", through),
         [*by, "range"],
-        positives="count_if(side = 0)",
-        negative_entries=count,
-        half_losses=f"sum(IF(side != 0, place, 0)) - {count} * min(place) - {count} * ({count} - 1) DIV 2",
+        positives="sum(positives)",
+        negatives="sum(negatives)",
+        half_wins=f"sum({_wide('2 * through - negatives')} * positives)",
         finite=F.bool_and(is_finite("prediction")),
     )
     return _combine_ranges(ranges, by)
@@ -86,14 +79,14 @@ def approximate_auc(rows: DataFrame, by: Sequence[str], tolerance: float = 0.001
     bins = summarize(
         with_sql(rows, {"range": f"floor(ln({score} / (1 - {score})) * {_BINS_PER_LOGIT})"}),
         [*by, "range"],
-        positives="count_if(label = 1)",
-        negative_entries="2 * count_if(label != 1)",
-        half_losses=pairs,
+        **_CLASS_COUNTS,
+        half_wins=pairs,
         finite=F.bool_and(is_finite("prediction")),
         in_doubt=f"IF(min(prediction) < max(prediction), double({pairs}), 0)",
     )
     estimates = checkpointed(_combine_ranges(bins, by, in_doubt="sum(in_doubt)"))
-    too_coarse = F.expr(f"auc IS NOT NULL AND in_doubt / 2 > {sql.literal(float(tolerance))} * n_positive * (n - n_positive)")
+    worst_error = F.expr("IF(auc IS NULL, 0, in_doubt / 2 / n_positive / (n - n_positive))")
+    too_coarse = worst_error > tolerance
     settled = estimates.where(~too_coarse).drop("in_doubt")
     unsettled = estimates.where(too_coarse).select(*by)
     if unsettled.isEmpty():
@@ -110,8 +103,8 @@ def sliced_auc(by: Sequence[str], *sources: tuple[DataFrame, Mapping[str, str]])
     names = [name for _, slicings in sources for name in slicings]
 
     def tagged(rows: DataFrame, slicings: Mapping[str, str]) -> DataFrame:
-        tags = [sql.struct(slicing=str(names.index(name)), slice=f"bigint({value})") for name, value in slicings.items()]
-        return rows.selectExpr(*by, "id", "label", "prediction", f"inline({sql.array(tags)})")
+        tags = [sql.struct(slicing=str(names.index(name)), slice=f"bigint({slicings[name]})") for name in slicings]
+        return rows.selectExpr(*by, "label", "prediction", f"inline({sql.array(tags)})")
 
     entries = union_all(tagged(*source) for source in sources).where("slice IS NOT NULL")
     return with_sql(roc_auc(entries, [*by, "slicing", "slice"]), {"slicing": f"array({sql.literals(names)})[slicing]"})

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate, repeat
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,45 +52,54 @@ class CellMasker:
             "mask_pattern": pattern_text(complete_bits(self.fields) - F.col("hidden"), width),
         }
 
+    def _draw(self, purpose: str, what: str) -> str:
+        return sql.uniform(f"{purpose}:{what}", self.seed, "repeat_no", "id")
+
+    def _with_imitated(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Add ``_imitated``: the observed fields that a pattern drawn by frequency lacks."""
+        patterns = sorted(self.patterns)
+        bounds = accumulate(self.patterns[pattern] for pattern in patterns)
+        lacking = " ".join(f"WHEN _ticket < {bound} THEN ~{pattern}" for pattern, bound in zip(patterns, bounds))
+        drawn = with_sql(rows, {"_ticket": f"{self._draw(purpose, 'pattern')} * {sum(self.patterns.values())}"})
+        return with_sql(drawn, {"_imitated": f"bits & CASE WHEN balanced THEN 0 {lacking} ELSE 0 END"})
+
+    def _with_quota(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Add ``_count``, how many fields to hide, and the ``_candidates`` to pick them from."""
+        most = f"IF(balanced, {self.max_hidden}, least({self.max_hidden}, bit_count(bits)))"
+        fewest = f"least({self.min_hidden}, {most})"
+        random_count = f"{fewest} + floor({self._draw(purpose, 'count')} * ({most} - {fewest} + 1))"
+        candidates = "IF(_imitated > 0, _imitated, bits)"
+        count = f"int(least(bit_count({candidates}), IF(_imitated > 0, {most}, {random_count})))"
+        return with_sql(rows, {"_candidates": candidates, "_count": count})
+
+    def _with_picks(self, rows: DataFrame, purpose: str, field_counts: Sequence[int]) -> DataFrame:
+        """Add ``hidden``. Each candidate gets an exponential clock, and the first ``_count`` to ring are picked.
+
+        That is a draw without replacement in which a clock twice as slow has half the weight.
+        """
+        bits = field_bits(self.fields)
+
+        def clock(name: str, slowness: int) -> str:
+            rings_at = f"-log1p(-{self._draw(purpose, name)}) * IF(balanced, {slowness}, 1)"
+            return f"IF({sql.has_bit('_candidates', bits[name])}, {rings_at}, double('inf'))"
+
+        timed = with_sql(rows, {"_clocks": sql.array(map(clock, self.fields, field_counts))})
+        timed = with_sql(timed, {"_deadline": "get(sort_array(_clocks), _count - 1)"})
+        picked = [f"IF(_clocks[{place}] <= _deadline, {bit}, 0)" for place, bit in enumerate(bits.values())]
+        return with_sql(timed, {"hidden": " + ".join(picked)})
+
     def hide(
-        self,
-        rows: DataFrame,
-        purpose: str,
-        balance_share: float = 0.0,
-        field_counts: Sequence[int] | None = None,
+        self, rows: DataFrame, purpose: str, balance_share: float = 0.0, field_counts: Sequence[int] | None = None
     ) -> DataFrame:
         """Add ``bits``, ``balanced`` and ``hidden`` to rows with ``id`` and ``repeat_no``. No shuffle.
 
         A ``balance_share`` of the rows ignores the patterns and picks fields with weight 1 / count.
         """
-
-        def draw(what: str) -> str:
-            return sql.uniform(f"{purpose}:{what}", self.seed, "repeat_no", "id")
-
-        patterns = sorted(self.patterns)
-        bounds = list(accumulate(self.patterns[pattern] for pattern in patterns))
-        by_frequency = " ".join(f"WHEN _draw * {bounds[-1]} < {bound} THEN ~{bits}" for bits, bound in zip(patterns, bounds))
-        most = f"IF(balanced, {self.max_hidden}, least({self.max_hidden}, bit_count(bits)))"
-        fewest = f"least({self.min_hidden}, {most})"
-        random_count = f"least({fewest} + floor({draw('count')} * ({most} - {fewest} + 1)), bit_count(bits))"
-        count = f"IF(_imitated > 0, least(bit_count(_imitated), {most}), {random_count})"
-
-        # The k smallest exponential clocks are k draws without replacement, weighted by their rates.
-        bit_of = field_bits(self.fields)
-        clocks = [
-            f"IF({sql.has_bit('IF(_imitated > 0, _imitated, bits)', bit)},"
-            f" -log1p(-{draw(name)}) * IF(balanced, {slowness}, 1), double('inf'))"
-            for (name, bit), slowness in zip(bit_of.items(), field_counts or repeat(1))
-        ]
-        steps = [
-            {"balanced": f"{draw('balance')} < {sql.literal(balance_share)}", "_draw": draw("pattern")},
-            {"_imitated": f"bits & CASE WHEN balanced THEN 0 {by_frequency} ELSE 0 END"},
-            {"_clocks": sql.array(clocks)},
-            {"_deadline": f"get(sort_array(_clocks), int({count}) - 1)"},
-            {"hidden": " + ".join(f"IF(_clocks[{at}] <= _deadline, {bit}, 0)" for at, bit in enumerate(bit_of.values()))},
-        ]
-        masks = reduce(with_sql, steps, rows.withColumn("bits", presence_bits(self.fields)))
-        return masks.drop("_draw", "_imitated", "_clocks", "_deadline")
+        balanced = F.expr(self._draw(purpose, "balance")) < balance_share
+        masks = rows.withColumns({"bits": presence_bits(self.fields), "balanced": balanced})
+        masks = self._with_quota(self._with_imitated(masks, purpose), purpose)
+        masks = self._with_picks(masks, purpose, field_counts or [1] * len(self.fields))
+        return masks.drop("_ticket", "_imitated", "_candidates", "_count", "_clocks", "_deadline")
 
     def _hidden_counts(self) -> list[Column]:
         return [F.count_if(F.expr(sql.has_bit("hidden", bit))) for bit in field_bits(self.fields).values()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapfold.operators.lookups import lookup
 from gapfold.operators.ordering import first_rows, with_position
-from gapfold.operators.reshape import row_count
+from gapfold.operators.reshape import row_count, summarize, union_all, with_sql
 from gapfold.runtime import checkpointed, materialized
 
 _WORD = 64
@@ -36,55 +36,51 @@ def _smallest_ids(rows: DataFrame, by: Sequence[str], limit: int, name: str) ->
     return first_rows(rows, by, ["id"], limit).groupBy(*by).agg(F.sort_array(F.collect_list("id")).alias(name))
 
 
+def _tick_off(rows: DataFrame, numbered: DataFrame, by: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    """Per group: a row of ``ticks`` for each ``word`` of positions it has, and a row for each extra ``id``."""
+    matched = rows.select(*by, "id").distinct().join(numbered, [*scope, "id"], "left")
+    keyed = with_sql(matched, {"word": f"position DIV {_WORD}", "id": "IF(position IS NULL, id, NULL)"})
+    return summarize(keyed, [*by, "word", "id"], ticks=f"bit_or(shiftleft(1L, int(position % {_WORD})))")
+
+
+def _first_gaps(ticked: DataFrame, groups: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """Unticked positions of each group, among them its first ``limit``.
+
+    Up to 64 first gaps lie in word 0, in a word the group has, or in the word after one.
+    """
+    words = ticked.where("word IS NOT NULL").select(*by, "word", "ticks")
+    next_words = with_sql(words, {"word": "word + 1", "ticks": "0"})
+    first_words = groups.selectExpr(*by, "0 AS word", "0 AS ticks")
+    nearby = summarize(union_all([words, next_words, first_words]), [*by, "word"], ticks="bit_or(ticks)")
+    unticked = f"filter(sequence(0, {_WORD - 1}), bit -> getbit(ticks, bit) = 0)"
+    return (
+        first_rows(nearby.where(F.bit_count("ticks") < _WORD), by, ["word"], limit)
+        .selectExpr(*by, "word", f"explode(slice({unticked}, 1, {limit})) AS bit")
+        .selectExpr(*by, f"word * {_WORD} + bit AS position")
+    )
+
+
 def id_set_differences(rows: DataFrame, expected: DataFrame, by: Sequence[str], examples: int = 5) -> DataFrame:
     """For groups whose ids differ from the expected: the counts and the smallest ids of each kind.
 
     Expected ids are numbered in ascending order and each group ticks off its positions in a bitmap of
-    64-bit words. A group's first gaps (up to 64) lie in word 0, in a word it has or in the word after
-    one, so the work follows the ids a group has, however many it lacks.
+    64-bit words. So the work follows the ids a group has, however many it lacks.
     """
     scope = [name for name in expected.columns if name != "id"]
     numbered = materialized(with_position(expected, "position", scope, ["id"]))
-    position = F.col("position")
-    tick = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % _WORD).cast("int"))
-    ticked = materialized(
-        rows.select(*by, "id")
-        .distinct()
-        .join(numbered, [*scope, "id"], "left")
-        .groupBy(*by, F.floor(position / _WORD).alias("word"), F.when(position.isNull(), F.col("id")).alias("id"))
-        .agg(F.bit_or(tick).alias("ticks"))
-    )
+    ticked = materialized(_tick_off(rows, numbered, by, scope))
     differing = checkpointed(
-        ticked.groupBy(*by)
-        .agg(F.zeroifnull(F.sum(F.bit_count("ticks"))).alias("n_found"), F.count("id").alias("n_extra"))
-        .join(numbered.groupBy(*scope).count(), scope, "left")
-        .select(*by, (F.zeroifnull("count") - F.col("n_found")).alias("n_missing"), "n_extra")
-        .where(F.col("n_missing") + F.col("n_extra") > 0)
-    )
-
-    words = ticked.where(F.isnotnull("word")).select(*by, "word", "ticks")
-    following = words.withColumns({"word": F.col("word") + 1, "ticks": F.lit(0)})
-    leading = differing.select(*by, F.lit(0).alias("word"), F.lit(0).alias("ticks"))
-    with_gaps = (
-        words.unionByName(following)
-        .unionByName(leading)
-        .groupBy(*by, "word")
-        .agg(F.bit_or("ticks").alias("ticks"))
-        .where(F.bit_count("ticks") < _WORD)
-    )
-    unticked = F.filter(F.sequence(F.lit(0), F.lit(_WORD - 1)), lambda bit: F.getbit("ticks", bit) == 0)
-    gaps = checkpointed(
-        first_rows(with_gaps, by, ["word"], examples)
-        .withColumn("bit", F.explode(F.slice(unticked, 1, examples)))
-        .select(*by, (F.col("word") * _WORD + F.col("bit")).alias("position"))
+        summarize(ticked, by, n_found="coalesce(sum(bit_count(ticks)), 0)", n_extra="count(id)")
+        .join(summarize(numbered, scope, n_due="count(*)"), scope, "left")
+        .selectExpr(*by, "coalesce(n_due, 0) - n_found AS n_missing", "n_extra")
+        .where("n_missing + n_extra > 0")
     )
-    place = [*scope, "position"]
+    gaps, place = checkpointed(_first_gaps(ticked, differing, by, examples)), [*scope, "position"]
     missing = lookup(gaps, numbered.join(gaps.select(*place).distinct(), place), place)
-
     none = F.array().cast("array<bigint>")
     return (
         differing.join(_smallest_ids(missing, by, examples, "first_missing"), by, "left")
-        .join(_smallest_ids(ticked.where(F.isnotnull("id")), by, examples, "first_extra"), by, "left")
+        .join(_smallest_ids(ticked.where("id IS NOT NULL"), by, examples, "first_extra"), by, "left")
         .withColumns({name: F.coalesce(name, none) for name in ("first_missing", "first_extra")})
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapfold.functions.draws import below, uniform
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.reshape import for_each
-from gapfold.runtime import checkpointed, materialized, spread
+from gapfold.runtime import checkpointed, spread
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -53,9 +53,7 @@ def permutation_importance(
     All variants are scored in one pass and judged in one grouped AUC.
     """
     scored = scorer(shuffled_variants(rows, features, repeats, seed))
-    variant = ["variant", "repeat_no"]
-    predictions = materialized(scored.select(*variant, "id", F.col(label).alias("label"), "prediction"))
-    aucs = checkpointed(roc_auc(predictions, variant))
+    aucs = checkpointed(roc_auc(scored.withColumn("label", F.col(label)), ["variant", "repeat_no"]))
     unshuffled = F.col("variant") == _UNSHUFFLED
     drop = F.col("baseline_auc") - F.col("auc")
     return (

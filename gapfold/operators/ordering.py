@@ -121,44 +121,45 @@ def with_shuffled_position(
     return _total_before(rows.withColumn("_bucket", bucket), name, by, [draw, "id"], F.lit(1))
 
 
-def with_average_ranks(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Add 1-based ranks, averaged over ties, and the group size ``n``.
+def _rank_slots(rows: DataFrame, value: str, sample: Sequence[float]) -> DataFrame:
+    """Add ``_bucket`` and ``_salt``, which is 0 except for values frequent enough to swamp a task.
 
-    ``ranks`` maps each new column to the column of finite numbers it ranks. A value frequent enough
-    to swamp a task gets a bucket of its own. Its rank follows from that bucket's size, so its rows
-    are salted by ``id`` and never meet. ``rows`` is read several times, so it should be a stored table.
+    Such a value gets a bucket of its own, and its rows are spread over positive salts.
     """
-    sample = _sample_keys(rows, list(ranks.values()), [*by, "id", *ranks.values()])
-    slot = ["_bucket", "_salt", *by]
+    tasks = shuffle_partitions(rows.sparkSession)
+    eighth_of_a_task = max(1, len(sample) / tasks / 8)
+    frequent = [cut + 0.0 for cut, times in Counter(sample).items() if times > eighth_of_a_task]
+    bucketed = _number_buckets(rows, value, [*sample, *(math.nextafter(cut, math.inf) for cut in frequent)])
+    is_frequent = f"{value} + 0D IN ({sql.literals(frequent)})" if frequent else "false"
+    return with_sql(bucketed, {"_salt": f"coalesce(IF({is_frequent}, 1 + pmod(hash(id), {tasks}), NULL), 0)"})
+
+
+def _slot_totals(slotted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per slot: the rows in its bucket (``_size``), up to its bucket's end (``_through``) and in its group."""
     group = summary_window(by, "count")
     buckets = group.orderBy("_bucket")
-    salts = shuffle_partitions(rows.sparkSession)
+    totals = {"_size": buckets.rangeBetween(0, 0), "_through": buckets, "n": group}
+    counts = slotted.groupBy("_bucket", "_salt", *by).count()
+    return counts.withColumns({name: F.sum("count").over(window) for name, window in totals.items()}).drop("count")
 
-    def into_slots(frame: DataFrame, value: str) -> DataFrame:
-        drawn = Counter(row[value] for row in sample)
-        frequent = [cut for cut, times in drawn.items() if times > max(1, len(sample) / salts / 8)]
-        bucketed = _number_buckets(frame, value, [*drawn, *(math.nextafter(cut, math.inf) for cut in frequent)])
-        is_frequent = f"{value} + 0D IN ({sql.literals(cut + 0.0 for cut in frequent)})" if frequent else "false"
-        return with_sql(bucketed, {"_salt": f"coalesce(IF({is_frequent}, 1 + pmod(hash(id), {salts}), NULL), 0)"})
 
+def with_average_ranks(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Add 1-based ranks, averaged over ties, and the group size ``n``.
+
+    ``ranks`` maps each new column to the column of finite numbers it ranks. The rank of a frequent
+    value follows from the size of its bucket, so its rows never have to meet in one task. ``rows``
+    needs an ``id`` and is read several times, so it should be a stored table.
+    """
+    sampled_rows = _sample_keys(rows, list(ranks.values()), [*by, "id", *ranks.values()])
+    slot = ["_bucket", "_salt", *by]
     ranked = rows
     for name, value in ranks.items():
-        totals = (
-            into_slots(rows, value)
-            .groupBy(*slot)
-            .count()
-            .select(
-                *slot,
-                F.sum("count").over(buckets).alias("_through"),
-                F.sum("count").over(buckets.rangeBetween(0, 0)).alias("_size"),
-                F.sum("count").over(group).alias("n"),
-            )
-        )
+        sample = [row[value] for row in sampled_rows]
         within = Window.partitionBy(*slot).orderBy(value)
         ranked = (
-            into_slots(ranked.drop("n"), value)
+            _rank_slots(ranked.drop("n"), value, sample)
             .withColumn("_first_plus_last", F.rank().over(within) + F.count("*").over(within))
-            .join(totals.hint("merge"), slot)
+            .join(_slot_totals(_rank_slots(rows, value, sample), by).hint("merge"), slot)
             .withColumn(name, F.expr("_through - _size + IF(_salt > 0, 1 + _size, _first_plus_last) / 2"))
             .drop("_bucket", "_salt", "_through", "_size", "_first_plus_last")
         )

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapfold.errors import DataError
 from gapfold.functions.numeric import is_finite
 from gapfold.operators.lookups import Facts, lookup
+from gapfold.operators.reshape import summarize, union_named, with_sql
+from gapfold.operators.validation import require_clean, require_none, run_checks
 from gapfold.runtime import checkpointed, materialized
 
 FOLD_KEY = ["run_id", "random_state", "fold"]
@@ -74,88 +75,91 @@ def mean_per_id(scored: DataFrame) -> DataFrame:
     return scored.groupBy(*keys).agg(F.avg("prediction").alias("prediction"))
 
 
-def average_runs(
-    fold_predictions: DataFrame, manifests: DataFrame, labels: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Average every whole run into one 'oof' and one 'test' prediction per id.
+def _average_per_id(writes: CurrentWrites) -> DataFrame:
+    """Each id's mean ``prediction``, whether all its scores are ``finite``, and how many ``models`` gave one.
 
-    Returns the predictions and the refused runs with a ``reason``: no readable 'manifest', other
-    'folds' than it announces, a score that is 'not_finite', 'unknown_ids', or uneven 'coverage'.
+    Validation rows are first grouped without their fold, which drops repeats and also exposes an id that
+    one seed held out twice. Such an id counts 0 models.
     """
-    writes = CurrentWrites(fold_predictions)
-    is_valid = F.col("split") == "valid"
-    # Validation rows are grouped without their fold, which exposes an id held out twice by one seed.
-    per_model = (
-        writes.rows()
-        .groupBy("run_no", "split", "id", "random_state", F.when(~is_valid, F.col("fold")).alias("test_fold"))
-        .agg(F.first("prediction").alias("prediction"), (F.min("fold") < F.max("fold")).alias("twice"))
-    )
-    per_id = materialized(
-        per_model.groupBy("run_no", "split", "id")
-        .agg(
-            F.avg("prediction").alias("prediction"),
-            F.bool_and(is_finite("prediction")).alias("finite"),
-            F.when(F.bool_or("twice"), 0).otherwise(F.count("*")).alias("models"),
-        )
-        .join(labels.select("id", "label"), "id", "left")
-    )
-    contents = per_id.groupBy("run_no").agg(
-        F.bool_and("finite").alias("finite"),
-        F.bool_or(is_valid & F.isnull("label")).alias("unknown_ids"),
-        F.min(F.when(is_valid, F.col("models"))).alias("fewest_valid"),
-        F.min(F.when(~is_valid, F.col("models"))).alias("fewest_test"),
+    per_model = summarize(
+        with_sql(writes.rows(), {"test_fold": "IF(split = 'valid', NULL, fold)"}),
+        ["run_no", "split", "id", "random_state", "test_fold"],
+        prediction="first(prediction)",
+        twice="min(fold) < max(fold)",
     )
-    announced = F.array_contains("random_states", F.col("random_state")) & F.col("fold").between(
-        0, F.col("n_splits") - 1
+    return summarize(
+        per_model,
+        ["run_no", "split", "id"],
+        prediction="avg(prediction)",
+        finite=F.bool_and(is_finite("prediction")),
+        models="IF(bool_or(twice), 0, count(*))",
     )
-    folds = (
-        writes.table.join(manifests.withColumn("readable", F.lit(True)), "run_id", "left")
-        .groupBy("run_id", "run_no")
-        .agg(
-            F.first("readable").alias("readable"),
-            F.first(F.array_size(F.array_distinct("random_states"))).alias("n_states"),
-            F.first("n_splits").alias("n_splits"),
-            F.count("*").alias("n_stored"),
-            F.count_if(announced).alias("n_announced"),
-        )
+
+
+def _refusal_reasons(writes: CurrentWrites, manifests: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Per run, the first ``reason`` why it is not whole, or null."""
+    folds = summarize(
+        writes.table.join(manifests.withColumn("readable", F.lit(True)), "run_id", "left"),
+        ["run_id", "run_no"],
+        readable="first(readable)",
+        n_states="first(array_size(array_distinct(random_states)))",
+        n_splits="first(n_splits)",
+        n_stored="count(*)",
+        n_announced="count_if(array_contains(random_states, random_state) AND fold >= 0 AND fold < n_splits)",
     )
-    n_states, n_stored = F.col("n_states"), F.col("n_stored")
-    reason = (
-        F.when(F.isnull("readable"), "manifest")
-        .when((F.col("n_announced") != n_stored) | (n_states * F.col("n_splits") != n_stored), "folds")
-        .when(~F.col("finite"), "not_finite")
-        .when(F.col("unknown_ids"), "unknown_ids")
-        .when((F.col("fewest_valid") < n_states) | (F.col("fewest_test") < n_stored), "coverage")
+    contents = summarize(
+        per_id,
+        ["run_no"],
+        finite="bool_and(finite)",
+        unknown_ids="bool_or(split = 'valid' AND label IS NULL)",
+        fewest_valid="min(IF(split = 'valid', models, NULL))",
+        fewest_test="min(IF(split = 'valid', NULL, models))",
     )
-    verdicts = checkpointed(folds.join(contents, "run_no").select("run_id", "run_no", reason.alias("reason")))
-    predictions = lookup(per_id, verdicts.where(F.isnull("reason")), ["run_no"]).select(
+    reason = """
+        CASE WHEN readable IS NULL THEN 'manifest'
+             WHEN n_announced != n_stored OR n_states * bigint(n_splits) != n_stored THEN 'folds'
+             WHEN NOT finite THEN 'not_finite'
+             WHEN unknown_ids THEN 'unknown_ids'
+             WHEN fewest_valid < n_states OR fewest_test < n_stored THEN 'coverage'
+        END AS reason
+    """
+    return folds.join(contents, "run_no").selectExpr("run_id", "run_no", reason)
+
+
+def average_runs(fold_predictions: DataFrame, manifests: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Average every whole run into one 'oof' and one 'test' prediction per id.
+
+    Returns the predictions and the refused runs with a ``reason``: no readable 'manifest', other
+    'folds' than it announces, a score that is 'not_finite', 'unknown_ids', or uneven 'coverage'.
+    """
+    writes = CurrentWrites(fold_predictions)
+    per_id = materialized(_average_per_id(writes).join(labels.select("id", "label"), "id", "left"))
+    verdicts = checkpointed(_refusal_reasons(writes, manifests, per_id))
+    predictions = lookup(per_id, verdicts.where("reason IS NULL"), ["run_no"]).selectExpr(
         "run_id",
-        F.when(is_valid, "oof").otherwise(F.col("split")).alias("split"),
+        "IF(split = 'valid', 'oof', split) AS split",
         "id",
-        F.when(is_valid, F.col("label")).alias("label"),
+        "IF(split = 'valid', label, NULL) AS label",
         "prediction",
     )
     return predictions, verdicts.select("run_id", "reason").dropna()
 
 
+def require_same_ids(base: DataFrame, other: DataFrame, problem: str) -> None:
+    """Refuse two tables unless each holds the same non-null ids exactly once."""
+    sides = union_named({"base": base.select("id"), "other": other.select("id")}, "side")
+    per_id = summarize(sides, ["id"], in_base="count_if(side = 'base')", in_other="count_if(side = 'other')")
+    checks = {
+        ("null_id", "id"): "count_if(id IS NULL)",
+        ("duplicate_id", "id"): "count_if(in_base > 1 OR in_other > 1)",
+        ("missing_id", "id"): "count_if(in_other = 0)",
+        ("extra_id", "id"): "count_if(in_base = 0)",
+    }
+    require_clean(run_checks(per_id, checks), problem)
+
+
 def align_predictions(base: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Add ``prediction`` to ``base`` by id, refusing anything but a finite one-to-one match."""
-    sides = base.select("id", F.lit(True).alias("in_base")).unionByName(
-        predictions.select("id", F.lit(False).alias("in_base"), "prediction"), allowMissingColumns=True
-    )
-    in_base, scored = F.col("in_base"), F.col("scored")
-    per_id = sides.groupBy("id").agg(
-        F.count_if(in_base).alias("in_base"),
-        F.count_if(~in_base).alias("scored"),
-        F.count_if(~in_base & ~is_finite("prediction")).alias("not_finite"),
-    )
-    counts = per_id.agg(
-        F.count_if(F.isnull("id")).alias("null ids"),
-        F.count_if((in_base > 1) | (scored > 1)).alias("repeated ids"),
-        F.count_if(scored == 0).alias("missing ids"),
-        F.count_if(in_base == 0).alias("extra ids"),
-        F.sum("not_finite").alias("non-finite predictions"),
-    ).first()
-    if faults := {name: count for name, count in counts.asDict().items() if count}:
-        raise DataError(f"predictions do not align: {faults}")
-    return base.join(predictions.select("id", "prediction"), "id")
+    """Join ``predictions`` onto ``base`` by id, refusing anything but a finite one-to-one match."""
+    require_same_ids(base, predictions, "predictions do not align")
+    require_none(predictions.where(~is_finite("prediction")), "predictions are not finite")
+    return base.join(predictions, "id")

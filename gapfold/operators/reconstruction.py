@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import DataError
 from gapfold.functions import sql
-from gapfold.functions.numeric import failed_checks, huber, is_finite, observed, pearson
+from gapfold.functions.numeric import failed_checks, huber, is_finite, observed
 from gapfold.functions.patterns import field_bits
+from gapfold.operators.correlation import correlations
 from gapfold.operators.lookups import Facts
-from gapfold.operators.ordering import with_average_ranks
 from gapfold.operators.reshape import for_each, summarize, with_sql
 from gapfold.operators.scaling import standardized, with_moments
 from gapfold.runtime import materialized
@@ -89,27 +89,15 @@ def masked_huber_loss(cells: DataFrame, moments: DataFrame, delta: float = 1.0)
     )
 
 
-def field_metrics(cells: DataFrame, fields: Sequence[str], n_folds: int, rank_folds: bool = True) -> DataFrame:
-    """Error metrics per run, field and ``fold`` ('0', '1', ... or 'oof' for all folds pooled).
-
-    Only cells whose three numbers are finite count, and groups without any appear with null metrics.
-    Spearman needs a sort per group; without ``rank_folds`` it is computed for the pooled rows only.
-    """
-    # Sorts compare three small numbers in place of three texts.
-    runs = Facts(cells.select("run_id").distinct().withColumn("run_no", F.monotonically_increasing_id()))
-    group = ["run_no", "field_no", "fold_no"]
-    usable = runs.onto(cells, ["run_id"]).where(is_finite("y_true") & is_finite("y_pred") & is_finite("median_baseline"))
-    field_no = f"int(array_position(array({sql.literals(fields)}), field)) - 1 AS field_no"
-    numbered = materialized(usable.selectExpr("run_no", field_no, "fold", "id", "y_true", "y_pred", "median_baseline"))
-    scoped = numbered.withColumn("fold_no", F.explode(F.array("fold", F.lit(_POOLED_NO))))
-
+def _error_metrics(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     def over(numerator: str, denominator: str) -> str:
         return f"IF({denominator} > {sql.literal(MIN_DENOMINATOR)}, {numerator} / ({denominator}), NULL)"
 
-    rmse, median_rmse = (f"sqrt(avg(pow({guess} - y_true, 2)))" for guess in ("y_pred", "median_baseline"))
-    errors = summarize(
-        scoped,
-        group,
+    rmse = "sqrt(avg(pow(y_pred - y_true, 2)))"
+    median_rmse = "sqrt(avg(pow(median_baseline - y_true, 2)))"
+    return summarize(
+        cells,
+        by,
         n_eval="count(*)",
         mae="avg(abs(y_pred - y_true))",
         rmse=rmse,
@@ -118,15 +106,27 @@ def field_metrics(cells: DataFrame, fields: Sequence[str], n_folds: int, rank_fo
         median_rmse=median_rmse,
         rmse_improvement="1 - " + over(rmse, median_rmse),
     )
-    to_rank = scoped if rank_folds else numbered.withColumn("fold_no", F.lit(_POOLED_NO))
-    ranks = {"true_rank": "y_true", "pred_rank": "y_pred"}
-    correlations = (
-        with_average_ranks(to_rank.select(*group, "id", *ranks.values()), group, ranks)
-        .groupBy(*group)
-        .agg(F.when(F.count("*") >= 3, pearson(*ranks)).alias("spearman"))
-    )
+
+
+def field_metrics(cells: DataFrame, fields: Sequence[str], n_folds: int, rank_folds: bool = True) -> DataFrame:
+    """Error metrics per run, field and ``fold`` ('0', '1', ... or 'oof' for all folds pooled).
+
+    Only cells whose three numbers are finite count, and groups without any appear with null metrics.
+    Spearman needs a sort per group; without ``rank_folds`` it is computed for the pooled rows only.
+    """
+    # Sorts compare three small numbers in place of three texts.
+    group = ["run_no", "field_no", "fold_no"]
+    runs = Facts(cells.select("run_id").distinct().withColumn("run_no", F.monotonically_increasing_id()))
+    field_no = f"int(array_position(array({sql.literals(fields)}), field)) - 1 AS field_no"
+    usable = cells.where(is_finite("y_true") & is_finite("y_pred") & is_finite("median_baseline"))
+    columns = ["run_no", field_no, "fold AS fold_no", "id", "y_true", "y_pred", "median_baseline"]
+    by_fold = materialized(runs.onto(usable, ["run_id"]).selectExpr(*columns))
+    pooled = by_fold.withColumn("fold_no", F.lit(_POOLED_NO))
+    errors = _error_metrics(by_fold.union(pooled), group)
+    to_rank = by_fold.union(pooled) if rank_folds else pooled
+    spearman = correlations(to_rank, group, "y_true", "y_pred").select(*group, "spearman")
     grid = for_each(for_each(runs.table, "field_no", range(len(fields))), "fold_no", [*range(n_folds), _POOLED_NO])
-    return grid.join(errors.join(correlations, group, "left"), group, "left").selectExpr(
+    return grid.join(errors.join(spearman, group, "left"), group, "left").selectExpr(
         "run_id",
         f"array({sql.literals(fields)})[field_no] AS field",
         f"IF(fold_no = {_POOLED_NO}, '{POOLED}', string(fold_no)) AS fold",

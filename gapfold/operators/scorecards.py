@@ -17,7 +17,7 @@ from gapfold.operators.auc import of_slicing, roc_auc, sliced_auc, subset
 from gapfold.operators.missingness import pattern_counts
 from gapfold.operators.predictions import CurrentWrites, mean_per_id
 from gapfold.operators.reshape import row_count, summarize
-from gapfold.runtime import checkpointed, materialized
+from gapfold.runtime import checkpointed
 from gapfold.spec import TableSpec
 
 # One slice per seed, and one per seed and fold.
@@ -154,8 +154,7 @@ def gains_over_baseline(writes: CurrentWrites, labels: DataFrame, baseline: str,
     """Each other run's coverage and its AUC gains overall, by completeness and by fold."""
     slicings = completeness_slicings(spec) | {"fold": "fold"}
     del slicings["top3_incomplete"]
-    scored = materialized(writes.scored(labels))
-    aucs = checkpointed(writes.named(sliced_auc(["run_no"], (scored, slicings))))
+    aucs = checkpointed(writes.named(sliced_auc(["run_no"], (writes.scored(labels), slicings))))
     is_baseline = F.col("run_id") == baseline
     bar = aucs.where(is_baseline).select("slicing", "slice", F.col("auc").alias("baseline_auc"))
     gain = "auc - baseline_auc"
@@ -167,5 +166,6 @@ def gains_over_baseline(writes: CurrentWrites, labels: DataFrame, baseline: str,
         incomplete_gain=F.max(of_slicing("core_incomplete", gain)),
         folds_improved=F.count_if(of_slicing("fold", gain) > 0).cast("int"),
     )
-    coverage = summarize(scored, ["run_no"], coverage=F.count_distinct("id") / row_count(labels))
+    ids = writes.rows("split = 'valid'").select("run_no", "id").distinct().join(labels, "id")
+    coverage = summarize(ids, ["run_no"], coverage=F.count("*") / row_count(labels))
     return writes.named(coverage).join(gains, "run_id")

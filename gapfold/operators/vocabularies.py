@@ -62,9 +62,8 @@ def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled:
     value = ["number_value", "text_value"]
     sources = rows if unlabelled is None else union_all([rows, unlabelled])
     present = sources.selectExpr("fold", f"inline({cells})").dropna(subset=value)
-    distinct = materialized(
-        summarize(present, ["feature", *value], lowest="min(fold)", highest="max(fold)", in_test="bool_or(fold IS NULL)")
-    )
+    occurrence = {"lowest": "min(fold)", "highest": "max(fold)", "in_test": "bool_or(fold IS NULL)"}
+    distinct = materialized(summarize(present, ["feature", *value], **occurrence))
     variants = [False] if unlabelled is None else [False, True]
     in_training = (F.col("lowest") != F.col("fold")) | (F.col("highest") != F.col("fold"))
     members = for_each(for_each(distinct, "fold", range(n_folds)), "with_test", variants).where(

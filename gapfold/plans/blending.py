@@ -11,6 +11,7 @@ from gapfold.models.blends import publish_blend
 from gapfold.models.runs import run_predictions
 from gapfold.operators import blending
 from gapfold.operators.blending import Blend, both_finite, pair_runs, with_pair_ranks
+from gapfold.operators.correlation import run_correlations, score_correlation
 from gapfold.operators.ordering import with_percentile_ranks
 from gapfold.operators.predictions import distinct_predictions
 from gapfold.phone_use import LABEL, LEADING_RUN, PARTNER_RUN, SPEC
@@ -50,13 +51,16 @@ def prediction_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     predictions = Tables(spark, tables_dir)["run_predictions"]
     is_oof, is_test = F.col("split") == "oof", F.col("split") == "test"
     full_runs = predictions.groupBy("run_id").agg((F.bool_or(is_oof) & F.bool_or(is_test)).alias("full")).where("full")
-    return blending.run_correlations(predictions.where(is_oof), full_runs)
+    return run_correlations(predictions.where(is_oof), full_runs)
 
 
-def rank_blend(spark: SparkSession, tables_dir: str, *, runs: Runs = _BEST_RUNS, first_weight: float = 0.4) -> DataFrame:
+def rank_blend(
+    spark: SparkSession, tables_dir: str, *, runs: Runs = _BEST_RUNS, first_weight: float = 0.4
+) -> DataFrame:
     """Blend two runs by percentile rank with a fixed weight, ranking each split on its own."""
     ranked = with_pair_ranks(_finite_pairs(Tables(spark, tables_dir), runs))
-    return ranked.select("split", "id", "first_rank", "second_rank", Blend("rank", first_weight).prediction.alias("prediction"))
+    prediction = Blend("rank", first_weight).prediction.alias("prediction")
+    return ranked.select("split", "id", "first_rank", "second_rank", prediction)
 
 
 def blend_grid(spark: SparkSession, tables_dir: str, *, runs: Runs = _BEST_RUNS, steps: int = 20) -> DataFrame:
@@ -73,7 +77,7 @@ def fixed_blend_report(
     pairs = _labelled_pairs(Tables(spark, tables_dir), runs)
     candidates = {"first_auc": F.col("first"), "second_auc": F.col("second")}
     candidates |= {f"{method}_auc": Blend(method, first_weight).prediction for method in blending.METHODS}
-    agreement = pairs.agg(F.struct(F.count("*").alias("n"), blending.pair_correlation().alias("correlation")))
+    agreement = pairs.agg(F.struct(F.count("*").alias("n"), score_correlation("first", "second").alias("correlation")))
     aucs = blending.candidate_aucs(with_pair_ranks(pairs), candidates).withColumn("pairs", agreement.scalar())
     return aucs.select("pairs.n", *candidates, "pairs.correlation")
 

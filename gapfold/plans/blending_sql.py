@@ -10,7 +10,8 @@ SELECT run_id, split, id, prediction, {percentile_rank("prediction", "run_id, sp
 """
 
 PREDICTION_CORRELATION_SQL = f"""
-WITH runs AS (SELECT run_id FROM run_predictions GROUP BY ALL HAVING bool_or(split = 'oof') AND bool_or(split = 'test')),
+WITH runs AS (
+    SELECT run_id FROM run_predictions GROUP BY ALL HAVING bool_or(split = 'oof') AND bool_or(split = 'test')),
 scores AS (SELECT * FROM {_FINITE} JOIN runs USING (run_id) WHERE split = 'oof'),
 shared AS (
     SELECT a.run_id AS first_run, b.run_id AS second_run, a.prediction AS x, b.prediction AS y
@@ -26,7 +27,8 @@ LEFT JOIN ranked USING (first_run, second_run) GROUP BY ALL
 
 _PAIRS = f"""(
     SELECT split, id, a.{LABEL}, a.prediction AS x, b.prediction AS y
-    FROM {_FINITE} a JOIN {_FINITE} b USING (split, id) WHERE a.run_id = '{LEADING_RUN}' AND b.run_id = '{PARTNER_RUN}')"""
+    FROM {_FINITE} a JOIN {_FINITE} b USING (split, id)
+    WHERE a.run_id = '{LEADING_RUN}' AND b.run_id = '{PARTNER_RUN}')"""
 
 
 def _ranked(pairs: str) -> str:
@@ -67,12 +69,15 @@ _BLENDABLE = f"""
 BLEND_RUNS_SEARCHED_SQL = f"""
 WITH blends AS (SELECT *, {_BLEND} AS prediction FROM {_ranked(_PAIRS)}, {_GRID}),
 labelled AS (SELECT * FROM blends JOIN {LABELS} USING (id) WHERE split = 'oof'),
-best AS (SELECT * FROM {auc("labelled", "method, step_no")} WHERE auc IS NOT NULL ORDER BY auc DESC, method, step_no LIMIT 1)
+best AS (
+    SELECT * FROM {auc("labelled", "method, step_no")} WHERE auc IS NOT NULL
+    ORDER BY auc DESC, method, step_no LIMIT 1)
 SELECT split, id, prediction, method, w AS first_weight, auc AS oof_auc
 FROM blends JOIN best USING (method, step_no) WHERE {_BLENDABLE}
 """
 
 BLEND_RUNS_FIXED_SQL = f"""
-SELECT split, id, {LABEL}, x AS first_prediction, y AS second_prediction, 0.6::DOUBLE * x + 0.4::DOUBLE * y AS prediction
+SELECT split, id, {LABEL}, x AS first_prediction, y AS second_prediction,
+       0.6::DOUBLE * x + 0.4::DOUBLE * y AS prediction
 FROM {_PAIRS} WHERE {_BLENDABLE}
 """

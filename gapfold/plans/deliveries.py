@@ -30,7 +30,12 @@ def _faulty_files(report: DataFrame) -> DataFrame:
 
 
 def validate_deliveries(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, csv_folders: Folders = None, strict: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_folders: Folders = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Report the faults of every delivered set of train, test and template CSV files.
 

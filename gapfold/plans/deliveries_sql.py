@@ -15,7 +15,9 @@ unquoted AS (
            [if(regexp_full_match(cell, '"([^"]|"")*"'), replace(cell[2:-2], '""', '"'), cell)
             FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS texts
     FROM delivery_lines JOIN layouts USING (file_name) WHERE line_no > 1 AND line_text <> ''),
-marked AS (SELECT *, [if(list_contains({list(MISSING_MARKERS)}, cell), NULL, cell) FOR cell IN texts] AS cells FROM unquoted),
+marked AS (
+    SELECT *, [if(list_contains({list(MISSING_MARKERS)}, cell), NULL, cell) FOR cell IN texts] AS cells
+    FROM unquoted),
 named AS (
     SELECT *, if(width > 2, cells[2:10], []) AS numbers, if(width <> 13, cells[width], NULL) AS label,
            CASE WHEN regexp_full_match(cells[1], '[+-]?[0-9]+') THEN try_cast(cells[1] AS BIGINT) END AS id
@@ -30,7 +32,8 @@ counts AS (
     SELECT delivery_id, file_name, count(*) AS n_rows, count(*) FILTER (NOT sound) AS n_malformed,
            count(*) FILTER (sound AND id IS NULL) AS n_missing_ids,
            count(id) FILTER (sound) - count(DISTINCT id) FILTER (sound) AS n_duplicate_ids,
-           count(*) FILTER (sound AND width = 14 AND coalesce(try_cast(label AS DOUBLE), 2) NOT IN (0, 1)) AS n_bad_labels,
+           count(*) FILTER (sound AND width = 14 AND coalesce(try_cast(label AS DOUBLE), 2) NOT IN (0, 1))
+               AS n_bad_labels,
            count(*) FILTER (sound AND len([x FOR x IN numbers IF isinf(try_cast(x AS DOUBLE))]) > 0) AS n_infinite,
            list(id ORDER BY line_no) AS ids
     FROM parsed GROUP BY ALL),

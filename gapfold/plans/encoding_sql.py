@@ -21,7 +21,8 @@ CATEGORY_CODES_SQL = f"""
 WITH levels AS (
     SELECT *, row_number() OVER (PARTITION BY fold, feature ORDER BY x) - 1 AS code
     FROM (SELECT DISTINCT fold, feature, x FROM {_cells(with_features(TRAINING_ROWS), SPEC.text_features)}))
-SELECT fold, split, id, {_spread_out("coalesce(code, k, 0)::INT", {name: f"{name}_code" for name in SPEC.text_features})}
+SELECT fold, split, id,
+       {_spread_out("coalesce(code, k, 0)::INT", {name: f"{name}_code" for name in SPEC.text_features})}
 FROM {_cells(with_features(_ENCODED_ROWS), SPEC.text_features)}
 LEFT JOIN levels USING (fold, feature, x)
 LEFT JOIN (SELECT fold, feature, count(*) AS k FROM levels GROUP BY ALL) USING (fold, feature)
@@ -38,7 +39,8 @@ GROUP BY ALL
 
 ENCODE_MODEL_INPUTS_SQL = f"""
 WITH numbers AS (
-    SELECT fold, split, id, {_spread_out("coalesce((x - mean) / std, 0)", {name: f"z_{name}" for name in SPEC.numeric})},
+    SELECT fold, split, id,
+           {_spread_out("coalesce((x - mean) / std, 0)", {name: f"z_{name}" for name in SPEC.numeric})},
            list(x IS NOT NULL ORDER BY list_position({list(SPEC.numeric)}, feature)) AS observed
     FROM {_cells(_ENCODED_ROWS, SPEC.numeric)} JOIN ({FIT_STANDARDIZER_SQL}) USING (fold, feature) GROUP BY ALL),
 levels AS (

@@ -50,12 +50,15 @@ BUILD_FEATURE_TABLES_SQL = f"SELECT split, id, {_ALL_COLUMNS}, {LABEL} FROM {wit
 
 LOAD_RECIPE_FEATURES_SQL = f"SELECT split, id, {RECIPE_COLUMNS}, {LABEL} FROM {with_features(RESPONDENTS)}"
 
+_BLANKED = ", ".join(f"if(mask_pattern[{at}] = '0', NULL, {name}) AS {name}" for at, name in enumerate(CORE, start=1))
 _MASKED_ROWS = f"""(
-    SELECT * REPLACE ({", ".join(f"if(mask_pattern[{at}] = '0', NULL, {name}) AS {name}" for at, name in enumerate(CORE, 1))})
+    SELECT * REPLACE ({_BLANKED})
     FROM (SELECT DISTINCT id, repeat_no, mask_pattern FROM reconstruction_cells WHERE run_id = '{IMPUTER_RUN}')
     JOIN {TRAIN} USING (id))"""
 
-APPLY_PATTERN_MASK_SQL = f"SELECT id, repeat_no, mask_pattern, {_ALL_COLUMNS}, {LABEL} FROM {with_features(_MASKED_ROWS)}"
+APPLY_PATTERN_MASK_SQL = f"""
+SELECT id, repeat_no, mask_pattern, {_ALL_COLUMNS}, {LABEL} FROM {with_features(_MASKED_ROWS)}
+"""
 
 _MEANS = ", ".join(f"avg({name}) AS {name}" for name in LATENT_COLUMNS + RECONSTRUCTION_COLUMNS)
 
@@ -68,4 +71,6 @@ _IMPUTED = ", ".join(
     f"coalesce({name}, recon_{name}) AS imputed_{name}, ({name} IS NULL)::TINYINT AS {name}_is_imputed" for name in CORE
 )
 
-IMPUTE_MISSING_ONLY_SQL = f"SELECT split, id, encoder_fold, {_IMPUTED} FROM {RESPONDENTS} JOIN encoder_outputs USING (id)"
+IMPUTE_MISSING_ONLY_SQL = f"""
+SELECT split, id, encoder_fold, {_IMPUTED} FROM {RESPONDENTS} JOIN encoder_outputs USING (id)
+"""

@@ -76,7 +76,9 @@ def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.join(metrics, "run_id").drop("top3_incomplete_auc")
 
 
-def top_trials(spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, n_candidates: int = 3) -> DataFrame:
+def top_trials(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, n_candidates: int = 3
+) -> DataFrame:
     """Shortlist the best completed trials of each tuning study from their stored predictions.
 
     The full list is published as ``trials``, best first and unscored trials last.
@@ -85,7 +87,8 @@ def top_trials(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     trials = tables.manifests().dropna(subset=["study", "trial_number"])
     writes = CurrentWrites(tables["fold_predictions"], completed(trials))
     aucs = writes.named(roc_auc(writes.scored(tables.labels()), _RUN))
-    scored = checkpointed(trials.select("study", "run_id", "trial_number", "status", "params.*").join(aucs, "run_id", "left"))
+    described = trials.select("study", "run_id", "trial_number", "status", "params.*")
+    scored = checkpointed(described.join(aucs, "run_id", "left"))
     best_first = [F.desc_nulls_last("auc"), "trial_number", "run_id"]
     listed = Workspace(spark, output_dir).publish("trials", scored.orderBy("study", *best_first))
     shortlist = first_rows(listed.dropna(subset="auc"), ["study"], best_first, n_candidates, "candidate_rank")
@@ -96,7 +99,8 @@ def rank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the completed candidate runs by the AUC of their full cross-validation and select the best."""
     tables = Tables(spark, tables_dir)
     number = F.regexp_extract("slug", r"-candidate([0-9]+)\z", 1)
-    runs = completed(tables.manifests()).where(number != "").select("run_id", number.try_cast("int").alias("rank_search"))
+    rank_search = number.try_cast("int").alias("rank_search")
+    runs = completed(tables.manifests()).where(number != "").select("run_id", rank_search)
     writes = CurrentWrites(tables["fold_predictions"], runs)
     metrics = writes.named(
         seed_aucs(writes.scored(tables.labels().drop("bits")), _RUN)

@@ -11,7 +11,8 @@ by_fold AS {auc("scored", "run_id, random_state, fold")},
 by_seed AS {auc("scored", "run_id, random_state")},
 by_run AS (
     SELECT * FROM (SELECT run_id, n AS n_ids, auc AS oof_auc FROM {auc("means", "run_id")})
-    JOIN (SELECT run_id, avg(auc) AS seed_auc_mean, stddev_pop(auc) AS seed_auc_std FROM by_seed GROUP BY ALL) USING (run_id))
+    JOIN (SELECT run_id, avg(auc) AS seed_auc_mean, stddev_pop(auc) AS seed_auc_std
+          FROM by_seed GROUP BY ALL) USING (run_id))
 """
 
 FOLD_AUC_SQL = f"{_SCORED} SELECT run_id, random_state, fold, n AS n_valid, n_positive, auc FROM by_fold"
@@ -19,20 +20,25 @@ FOLD_AUC_SQL = f"{_SCORED} SELECT run_id, random_state, fold, n AS n_valid, n_po
 FOLD_AUC_STATS_SQL = f"""{_SCORED}
 SELECT run_id, scope, count(*)::INT AS n_folds, avg(auc) AS auc_mean,
        if(scope = 'all', stddev_pop(auc), stddev_samp(auc)) AS auc_std, min(auc) AS auc_min,
-       quantile_cont(auc, 0.25) AS auc_q1, median(auc) AS auc_median, quantile_cont(auc, 0.75) AS auc_q3, max(auc) AS auc_max
-FROM (SELECT *, unnest([random_state::VARCHAR, 'all']) AS scope FROM by_fold WHERE auc IS NOT NULL) GROUP BY run_id, scope
+       quantile_cont(auc, 0.25) AS auc_q1, median(auc) AS auc_median, quantile_cont(auc, 0.75) AS auc_q3,
+       max(auc) AS auc_max
+FROM (SELECT *, unnest([random_state::VARCHAR, 'all']) AS scope FROM by_fold WHERE auc IS NOT NULL)
+GROUP BY run_id, scope
 """
 
 SEED_STABILITY_SQL = f"""{_SCORED}
-SELECT run_id, random_state, n, auc AS seed_auc, seed_auc_mean, seed_auc_std, oof_auc FROM by_seed JOIN by_run USING (run_id)
+SELECT run_id, random_state, n, auc AS seed_auc, seed_auc_mean, seed_auc_std, oof_auc
+FROM by_seed JOIN by_run USING (run_id)
 """
 
 RUN_SCORECARD_SQL = f"""{_SCORED}
 SELECT run_id, slug, n_ids AS n, oof_auc, core_complete_auc, core_incomplete_auc, test_pattern_weighted_auc,
        seed_auc_mean, seed_auc_std, fold_auc_mean, fold_auc_std
 FROM by_run JOIN {COMPLETED} USING (run_id)
-JOIN (SELECT run_id, avg(auc) AS fold_auc_mean, stddev_pop(auc) AS fold_auc_std FROM by_fold GROUP BY ALL) USING (run_id)
-JOIN (SELECT run_id, max(auc) FILTER (complete) AS core_complete_auc, max(auc) FILTER (NOT complete) AS core_incomplete_auc
+JOIN (SELECT run_id, avg(auc) AS fold_auc_mean, stddev_pop(auc) AS fold_auc_std
+      FROM by_fold GROUP BY ALL) USING (run_id)
+JOIN (SELECT run_id, max(auc) FILTER (complete) AS core_complete_auc,
+             max(auc) FILTER (NOT complete) AS core_incomplete_auc
       FROM {auc("means", "run_id, complete")} GROUP BY ALL) USING (run_id)
 LEFT JOIN (SELECT run_id, sum(n_test * auc) / sum(n_test) AS test_pattern_weighted_auc
            FROM {auc("means", "run_id, pattern")} JOIN {TEST_PATTERNS} USING (pattern)

@@ -6,7 +6,8 @@ from gapfold.plans.shared_sql import CURRENT_ROWS, FOLDS, LABELS, MANIFESTS
 FINALIZE_RUNS_SQL = f"""
 WITH current_rows AS {CURRENT_ROWS},
 announced AS (
-    SELECT run_id, count(DISTINCT random_state) AS n_states, list([random_state, fold] ORDER BY random_state, fold) AS folds
+    SELECT run_id, count(DISTINCT random_state) AS n_states,
+           list([random_state, fold] ORDER BY random_state, fold) AS folds
     FROM (SELECT *, unnest(range(n_splits))::INT AS fold
           FROM (SELECT run_id, n_splits, unnest(random_states) AS random_state FROM {MANIFESTS}))
     GROUP BY ALL),
@@ -38,13 +39,15 @@ WITH folds AS (
           WHERE n_splits = 5 AND status IN ('running', 'interrupted', 'failed')), {FOLDS}),
 stored AS (
     SELECT run_id, random_state, fold, bool_and(isfinite(prediction)) AS finite,
-           list(id ORDER BY id) FILTER (split = 'valid') AS valid_ids, list(id ORDER BY id) FILTER (split = 'test') AS test_ids
+           list(id ORDER BY id) FILTER (split = 'valid') AS valid_ids,
+           list(id ORDER BY id) FILTER (split = 'test') AS test_ids
     FROM {CURRENT_ROWS} GROUP BY ALL),
 due AS (
     SELECT random_state, fold, list(id ORDER BY id) AS due_ids FROM fold_assignments
     WHERE fold_set = 'classifier' GROUP BY ALL),
 actions AS (
-    SELECT run_id, random_state, fold, listed, coalesce(len(valid_ids), 0) AS n_valid, coalesce(len(test_ids), 0) AS n_test,
+    SELECT run_id, random_state, fold, listed, coalesce(len(valid_ids), 0) AS n_valid,
+           coalesce(len(test_ids), 0) AS n_test,
            CASE WHEN NOT listed THEN 'train'
                 WHEN finite IS NULL THEN 'refuse_absent'
                 WHEN valid_ids IS DISTINCT FROM due_ids

@@ -7,10 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.models.folds import Dataset, Folds
+from gapfold.models.folds import Dataset, Folds, draw_folds
 from gapfold.models.imputer import ImputerSettings
 from gapfold.models.imputer_runs import ImputerRun, require_unused
-from gapfold.models.runs import draw_folds
 from gapfold.operators import reconstruction
 from gapfold.operators.reconstruction import ReconstructionGate, run_decisions
 from gapfold.operators.reshape import union_named
@@ -33,7 +32,11 @@ def field_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconstruction_gate(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, gate: ReconstructionGate = ReconstructionGate()
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    gate: ReconstructionGate = ReconstructionGate(),
 ) -> DataFrame:
     """Decide which fields and stored imputer runs may feed a classifier, and publish the reasons."""
     metrics = reconstruction.field_metrics(_stored_cells(Tables(spark, tables_dir)), CORE, N_FOLDS, rank_folds=False)

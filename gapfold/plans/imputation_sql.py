@@ -10,7 +10,8 @@ WITH cells AS (
     FROM (SELECT DISTINCT * FROM reconstruction_cells)
     WHERE isfinite(y_true) AND isfinite(y_pred) AND isfinite(median_baseline)),
 ranked AS (
-    SELECT *, {average_rank("y_true", "run_id, field, fold")} AS a, {average_rank("y_pred", "run_id, field, fold")} AS b,
+    SELECT *, {average_rank("y_true", "run_id, field, fold")} AS a,
+           {average_rank("y_pred", "run_id, field, fold")} AS b,
            y_true - avg(y_true) OVER (PARTITION BY run_id, field, fold) AS deviation
     FROM cells),
 sums AS (
@@ -31,7 +32,8 @@ FROM grid LEFT JOIN sums USING (run_id, field, fold)
 RECONSTRUCTION_GATE_SQL = f"""
 WITH pooled AS (
     SELECT run_id, field, r2, spearman, rmse_improvement,
-           (count(*) FILTER (fold <> 'oof' AND rmse_improvement > 0) OVER (PARTITION BY run_id, field))::INT AS positive_folds
+           (count(*) FILTER (fold <> 'oof' AND rmse_improvement > 0)
+            OVER (PARTITION BY run_id, field))::INT AS positive_folds
     FROM ({FIELD_METRICS_SQL}) QUALIFY fold = 'oof'),
 checked AS (
     SELECT *, if(r2 >= 0.1, [], ['r2']) || if(spearman >= 0.3, [], ['spearman'])

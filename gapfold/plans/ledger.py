@@ -46,7 +46,7 @@ def sync_experiment_summary(
     tables, workspace = Tables(spark, tables_dir), Workspace(spark, output_dir)
     selected = F.lit(True) if run_ids is None else F.col("run_id").isin(list(run_ids))
     aucs = roc_auc(scored_oof(tables["run_predictions"].where(selected), tables.labels()), _RUN)
-    runs = completed(tables.manifests()).where(selected).join(aucs.withColumnRenamed("auc", "oof_auc"), "run_id", "left")
+    runs = completed(tables.manifests()).where(selected).join(aucs, _RUN, "left").withColumnRenamed("auc", "oof_auc")
     merged = materialized(ledger.sync_summary(workspace.summary(tables["experiment_ledger"]), runs))
     workspace.publish("summary", merged.drop("action"))
     facts = ["model", "profile", "seeds", "folds", "oof_auc", "duration_seconds", "git_sha", "source_runs"]
@@ -69,7 +69,7 @@ def record_leaderboard_scores(spark: SparkSession, tables_dir: str, output_dir:
         lambda: workspace.publish("summary", patch(summary, changes, _RUN)),
         lambda: workspace.publish("rejected_events", ledger.rejected_scores(events, summary)),
     )
-    return patched.join(counts, "run_id", "left").select("run_id", *_SCORES, F.zeroifnull("n_applied").alias("n_applied"))
+    return patched.select("run_id", *_SCORES).join(counts, "run_id", "left").fillna({"n_applied": 0})
 
 
 def record_submissions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

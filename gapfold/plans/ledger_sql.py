@@ -31,7 +31,8 @@ SELECT r.run_id, if(s.run_id IS NULL, 'inserted', 'updated') AS action, nullif(s
        public_lb, private_lb, notes
 FROM runs r LEFT JOIN {auc(SCORED_OOF, "run_id")} a ON a.run_id = r.run_id LEFT JOIN summary s ON s.run_id = r.run_id
 UNION ALL
-SELECT run_id, 'kept', model, profile, seeds, folds, oof_auc, duration_seconds, git_sha, NULL, public_lb, private_lb, notes
+SELECT run_id, 'kept', model, profile, seeds, folds, oof_auc, duration_seconds, git_sha, NULL,
+       public_lb, private_lb, notes
 FROM summary ANTI JOIN runs USING (run_id)
 """
 

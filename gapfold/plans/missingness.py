@@ -94,7 +94,9 @@ def mask_augment(spark: SparkSession, tables_dir: str, *, fraction: float = 0.2,
     return derive_features(copies.select("fold", "copy_no", "id", pattern, *SPEC.raw, LABEL), SPEC, RECIPE_FEATURES)
 
 
-def mask_augment_weighted(spark: SparkSession, tables_dir: str, *, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+def mask_augment_weighted(
+    spark: SparkSession, tables_dir: str, *, fraction: float = 0.2, seed: int = SEED
+) -> DataFrame:
     """Each fold's weighted training set: originals plus copies of any compatible row, masked over eight fields."""
     tables = Tables(spark, tables_dir)
     rows = with_nulls_for_nan(_rows_by_fold(tables, seed, SPEC.numeric), SPEC)

@@ -14,7 +14,8 @@ SELECT split, 'null_id' AS "check", 'id' AS column_name, count(*) - count(id) AS
 UNION ALL SELECT split, 'duplicate_id', 'id', count(id) - count(DISTINCT id) FROM r GROUP BY ALL
 UNION ALL SELECT 'train', 'null_label', '{LABEL}', count(*) - count({LABEL}) FROM survey_train
 UNION ALL SELECT 'train', 'non_binary_label', '{LABEL}', count(*) FILTER ({LABEL} NOT IN (0, 1)) FROM survey_train
-UNION ALL SELECT split, 'infinite', column_name, count(*) FILTER (isinf(x)) FROM {_cells("r", SPEC.numeric)} GROUP BY ALL
+UNION ALL SELECT split, 'infinite', column_name, count(*) FILTER (isinf(x))
+          FROM {_cells("r", SPEC.numeric)} GROUP BY ALL
 """
 
 PROFILE_REPORT_SQL = f"""

@@ -48,7 +48,8 @@ def run_compatibility(spark: SparkSession, tables_dir: str, *, first_run: str =
         "n_label_conflicts": F.col(LABEL) != F.col(f"base_{LABEL}"),
         "n_not_finite": ~(is_finite("prediction") & is_finite("base_prediction")),
     }
-    first, others = distinct_predictions(predictions.where(is_first)), distinct_predictions(predictions.where(~is_first))
+    first = distinct_predictions(predictions.where(is_first))
+    others = distinct_predictions(predictions.where(~is_first))
     counts = compare_with_base(others, first, ["run_id"], ["split", "id"], faults)
     mismatches = ["n_only_first", "n_only_other", *faults]
     compatible = ((F.col("n_common") > 0) & all_zero(mismatches)).alias("compatible")

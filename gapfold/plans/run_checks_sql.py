@@ -35,6 +35,7 @@ counts AS (
     SELECT p.run_id, count(lead.id) AS n_common, (SELECT count(*) FROM lead) - count(lead.id) AS n_only_first,
            count(*) - count(lead.id) AS n_only_other, count(*) FILTER (p.{LABEL} <> lead.{LABEL}) AS n_label_conflicts,
            count(lead.id) FILTER (NOT isfinite(p.prediction) OR NOT isfinite(lead.prediction)) AS n_not_finite
-    FROM p LEFT JOIN lead ON lead.split = p.split AND lead.id = p.id WHERE p.run_id <> '{LEADING_RUN}' GROUP BY p.run_id)
+    FROM p LEFT JOIN lead ON lead.split = p.split AND lead.id = p.id
+    WHERE p.run_id <> '{LEADING_RUN}' GROUP BY p.run_id)
 SELECT *, n_common > 0 AND n_only_first + n_only_other + n_label_conflicts + n_not_finite = 0 AS compatible FROM counts
 """

@@ -49,7 +49,8 @@ FROM {SCORED_OOF} GROUP BY ALL
 """
 
 CLASSIFICATION_GATE_SQL = f"""
-SELECT run_id, CASE WHEN slug LIKE '%-smoke' THEN 'smoke' WHEN only_fold IS NOT NULL THEN 'probe' ELSE 'full' END AS mode,
+SELECT run_id,
+       CASE WHEN slug LIKE '%-smoke' THEN 'smoke' WHEN only_fold IS NOT NULL THEN 'probe' ELSE 'full' END AS mode,
        coverage, auc,
        CASE mode WHEN 'smoke' THEN ['smoke']
                  WHEN 'probe' THEN if(auc + 1e-12 >= 0.965, [], ['auc'])

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gapfold.functions.patterns import pattern_text
 from gapfold.models.folds import Dataset
-from gapfold.models.runs import TrainingRun, train_on_stored_folds
+from gapfold.models.runs import StoredRun
+from gapfold.models.training import train_on_stored_folds
 from gapfold.operators.features import derive_features
 from gapfold.operators.ledger import migrate_summary
 from gapfold.phone_use import CORE, RECIPE_FEATURES, SPEC
@@ -54,7 +55,7 @@ def stream_scoring(
     """
     tables, workspace = Tables(spark, tables_dir), Workspace(spark, output_dir)
     if run_id:
-        run = TrainingRun(workspace, run_id)
+        run = StoredRun(workspace, run_id)
     else:
         run = train_on_stored_folds(workspace, Dataset.of(SPEC, tables.train), SELECTED, tables.classifier_folds())
     models = run.models(SPEC)
@@ -81,7 +82,8 @@ def stream_run_progress(
     """Follow every run's progress as fold predictions land, despite repeated, late and rewritten folds."""
     workspace = Workspace(spark, output_dir)
     rows = _arrivals(Tables(spark, tables_dir), "fold_predictions", workspace, arrivals_dir)
-    return monitors.track_run_progress(rows, FoldStore(workspace.output("fold_store")), workspace.output("run_progress"))
+    store = FoldStore(workspace.output("fold_store"))
+    return monitors.track_run_progress(rows, store, workspace.output("run_progress"))
 
 
 def stream_leaderboard(

@@ -18,7 +18,8 @@ FROM (SELECT {pattern(CORE)} AS pattern, count(*) FILTER (split = 'train') AS n_
 STREAM_RUN_PROGRESS_SQL = f"""
 SELECT run_id, count(DISTINCT (random_state, fold))::INT AS n_folds, count(*) FILTER (split = 'valid') AS n_valid,
        count(*) FILTER (split = 'test') AS n_test, count(*) FILTER (NOT isfinite(prediction)) AS n_not_finite,
-       avg(prediction) FILTER (split = 'valid' AND isfinite(prediction)) AS valid_mean, max(written_at) AS last_written_at
+       avg(prediction) FILTER (split = 'valid' AND isfinite(prediction)) AS valid_mean,
+       max(written_at) AS last_written_at
 FROM {CURRENT_ROWS} GROUP BY ALL
 """
 

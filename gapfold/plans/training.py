@@ -15,8 +15,9 @@ from gapfold.errors import DataError, SettingsError
 from gapfold.functions.patterns import presence_bits
 from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.recipes import CrossValidation, Recipe
-from gapfold.models.runs import TrainingRun, run_predictions, train_on_stored_folds
+from gapfold.models.runs import run_predictions
 from gapfold.models.token_classifier import TokenSettings, cross_validate_tokens
+from gapfold.models.training import TrainingRun, train_on_stored_folds
 from gapfold.models.trees import TreeSettings
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.augmentation import Masking
@@ -211,7 +212,8 @@ def score_saved_models(
     tables = Tables(spark, tables_dir)
     data = Dataset.of(SPEC, tables.train, tables.test)
     run = train_on_stored_folds(Workspace(spark, output_dir), data, recipe, tables.classifier_folds())
-    reloaded = run.models(SPEC).score_each(tables.test).select("id", F.posexplode("predictions").alias("fold", "prediction"))
+    scores = run.models(SPEC).score_each(tables.test)
+    reloaded = scores.select("id", F.posexplode("predictions").alias("fold", "prediction"))
     fitted = run.fold_predictions().where(F.col("split") == "test")
     return reloaded.join(fitted.select("fold", "id", F.col("prediction").alias("fitted_prediction")), ["fold", "id"])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapfold.functions.numeric import is_finite
 from gapfold.operators.lookups import Facts, lookup
 from gapfold.operators.predictions import FOLD_KEY, WRITE_KEY, latest_writes
+from gapfold.operators.reshape import summarize, union_all
 from gapfold.runtime import literal_rows
 from gapfold.sources.versions import Output
 
@@ -34,6 +35,21 @@ def finite_mean(among: Column | bool = True) -> Column:
     return F.try_divide(*[F.sum(F.when(F.lit(among), F.col(name))) for name in ("finite_sum", "n_finite")])
 
 
+def _current_writes(predictions: DataFrame, index: DataFrame) -> DataFrame:
+    """Each fold's newest write, stored or not, and whether rows of it are ``arriving``.
+
+    Rows are shuffled and sorted under the short ``write_no``, which ascends with the fold key.
+    """
+    arriving = latest_writes(predictions).withColumn("arriving_at", F.col("written_at"))
+    newest = summarize(
+        union_all([arriving, index.select(*WRITE_KEY)]),
+        FOLD_KEY,
+        written_at="max(written_at)",
+        arriving="max(arriving_at) <=> max(written_at)",
+    )
+    return newest.orderBy(*FOLD_KEY).withColumn("write_no", F.monotonically_increasing_id())
+
+
 class FoldStore:
     """Each load adds one folder of new rows and a new index of every fold's current write.
 
@@ -62,28 +78,31 @@ class FoldStore:
         entries = self.index().where(folds)
         return lookup(self._rows_at(entries).where(folds), entries.select(*WRITE_KEY), WRITE_KEY, "left_semi")
 
+    def _not_yet_stored(self, predictions: DataFrame, writes: Facts, index: DataFrame) -> DataFrame:
+        """The distinct rows of current ``writes`` that the store lacks, sorted by fold within each task."""
+        fresh = writes.onto(predictions, WRITE_KEY).select(*_ROW_KEY, "prediction").dropDuplicates(_ROW_KEY)
+        if self._output.latest() is not None:
+            continued = self._rows_at(index.join(writes.table.where("arriving"), WRITE_KEY, "left_semi"))
+            stored = writes.onto(continued, WRITE_KEY).where("arriving")
+            fresh = fresh.join(stored.hint("merge"), _ROW_KEY, "left_anti")
+        return writes.onto(fresh, ["write_no"]).sortWithinPartitions("write_no").drop("write_no", "arriving")
+
     def load(self, predictions: DataFrame) -> None:
         """Add rows in any order. Outdated writes and rows already stored are ignored.
 
         One write may arrive over several loads, and loading the same rows again changes nothing.
         """
-        index = self.index()
-        known = latest_writes(predictions.select(*WRITE_KEY).unionByName(index.select(*WRITE_KEY)))
-        # Rows are shuffled and sorted under a short number for their write, which ascends with the fold key.
-        writes = Facts(known.orderBy(*FOLD_KEY).withColumn("write_no", F.monotonically_increasing_id()))
-        fresh = writes.onto(predictions, WRITE_KEY).select(*_ROW_KEY, "prediction").dropDuplicates(_ROW_KEY)
-        if self._output.latest() is not None:
-            continued = self._rows_at(index.join(latest_writes(predictions), WRITE_KEY, "left_semi"))
-            fresh = fresh.join(writes.onto(continued, WRITE_KEY).hint("merge"), _ROW_KEY, "left_anti")
-
-        version = self._output.draft()
-        added = version.write("rows", writes.onto(fresh, ["write_no"]).sortWithinPartitions("write_no").drop("write_no"))
+        index, version = self.index(), self._output.draft()
+        writes = Facts(_current_writes(predictions, index))
+        added = version.write("rows", self._not_yet_stored(predictions, writes, index))
         finite = F.when(is_finite("prediction"), F.col("prediction"))
-        entries = added.groupBy(*WRITE_KEY, "split").agg(
-            F.count("*").alias("n"),
-            F.count(finite).alias("n_finite"),
-            F.sum(finite).alias("finite_sum"),
-            F.lit(f"{version.name}/rows").alias("location"),
+        entries = summarize(
+            added,
+            [*WRITE_KEY, "split"],
+            n=F.count("*"),
+            n_finite=F.count(finite),
+            finite_sum=F.sum(finite),
+            location=F.lit(f"{version.name}/rows"),
         )
         version.write("index", index.join(writes.table, WRITE_KEY, "left_semi").unionByName(entries))
         version.commit()

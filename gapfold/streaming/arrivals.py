@@ -29,8 +29,8 @@ def replay(table: DataFrame, landing: Output, batches: int = 3) -> DataFrame:
         version = landing.draft()
         version.write("files", table.withColumn("part", F.pmod(F.hash(*table.columns), F.lit(batches))), ["part"])
         version.commit()
-    n_files = len(version.read("files").inputFiles())
-    return read_arrivals(table.sparkSession, f"{version.path}/files", table.schema, max(1, math.ceil(n_files / batches)))
+    files_per_batch = max(1, math.ceil(len(version.read("files").inputFiles()) / batches))
+    return read_arrivals(table.sparkSession, f"{version.path}/files", table.schema, files_per_batch)
 
 
 def _drain(writer: DataStreamWriter, folder: str) -> None:

@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import DataError, StorageError
 from gapfold.functions.patterns import field_bits
+from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import Dataset, Fit, Folds
-from gapfold.models.imputer import FoldImputers
 from gapfold.models.imputer_runs import ImputerRun
 from gapfold.models.recipes import CrossValidation
 from gapfold.phone_use import CORE, DAILY, LABEL, SPEC

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gapfold.errors import DataError, SettingsError, StorageError
 from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.recipes import CrossValidation, Recipe
-from gapfold.models.runs import TrainingRun, run_predictions
+from gapfold.models.runs import run_predictions
+from gapfold.models.training import TrainingRun
 from gapfold.models.trees import PRESETS, TreeInputs, TreeModel, TreeSettings, fit_trees, until_patience_ends
 from gapfold.phone_use import CORE, DAILY, LABEL, SPEC
 from gapfold.plans import streams, submissions, training
@@ -175,7 +176,7 @@ def _vectors(spark, rows):
 def test_a_cut_model_scores_like_a_shorter_one_and_survives_storage(spark, tmp_path):
     inputs, table, vectors = _vectors(spark, [(id, None if id % 9 == 0 else id / 7, id % 3 % 2, 1.0) for id in range(90)])
     trees = TreeSettings(n_trees=4, depth=2, min_leaf_rows=1)
-    replace(fit_trees(vectors, inputs, trees, 1), n_trees=2).save(str(tmp_path))
+    replace(fit_trees(vectors, inputs, trees, 1), n_trees=2).save(spark, str(tmp_path))
     shorter = fit_trees(vectors, inputs, replace(trees, n_trees=2), 1)
     assert_rows(TreeModel.load(spark, str(tmp_path)).score(table), shorter.score(table))
     with pytest.raises(StorageError):
