@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import permutations
 
 import numpy as np
@@ -128,9 +129,9 @@ def _oriented_latent(components: PCAModel) -> Column:
 def _best_regression(examples: DataFrame, field: str, ridges: Sequence[float]) -> tuple[LinearRegressionModel, dict]:
     """The field's regression with the lowest Huber loss on the holdout, and a record of that choice."""
     cells = examples.dropna(subset=field)
-    learner = LinearRegression(featuresCol="_design", labelCol=field, solver="normal")
+    learner = partial(LinearRegression, featuresCol="_design", labelCol=field, solver="normal")
     models = [
-        learner.copy().setRegParam(ridge).setPredictionCol(f"_try_{number}").fit(cells.where("NOT holdout"))
+        learner(regParam=ridge, predictionCol=f"_try_{number}").fit(cells.where("NOT holdout"))
         for number, ridge in enumerate(ridges)
     ]
     tried = PipelineModel(models).transform(cells.where("holdout"))

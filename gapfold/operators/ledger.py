@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapfold.operators.lookups import lookup
 from gapfold.operators.merges import conform, upsert, without_empty_text
+from gapfold.operators.reshape import summarize
 
 # The published layouts of the summary and the submissions ledger.
 SUMMARY_SCHEMA = """
@@ -30,6 +31,7 @@ SUBMISSIONS_SCHEMA = """
 
 OLD_NAMES = {"oof_auc": "oof_auc_mean", "seed_auc_std": "oof_auc_std", "seeds": "random_states"}
 PROFILES = ("smoke", "dev", "final", "base")
+_FROM_EVENTS = ("public_lb", "private_lb", "notes", "submission_csv")
 
 # What people and later jobs record about a run. A sync keeps it unless it has a new value.
 PRESERVED = (
@@ -105,17 +107,25 @@ def _last_scores() -> dict[str, Column]:
     return {name: _last(value, is_score()) for name, value in supplied.items()}
 
 
-def latest_facts(events: DataFrame) -> DataFrame:
-    """Per run, the summary columns as its events leave them; null where no event supplies one.
+def dated_facts(events: DataFrame) -> DataFrame:
+    """Per run, the last ``value`` that its events supply for each summary column, with its ``moment``."""
+    return summarize(events, ["run_id"], **_last_scores(), submission_csv=_last(F.col("submission_csv"), is_export()))
 
-    Repeated events change nothing. Works on streams too.
-    """
-    path = _last(F.col("submission_csv"), is_export())["value"]
-    return events.groupBy("run_id").agg(
-        *[last["value"].alias(name) for name, last in _last_scores().items()],
-        path.alias("submission_csv"),
-        F.when(path.isNotNull(), "yes").alias("has_submission"),
-    )
+
+def merge_dated_facts(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The dated facts of two sets of events together."""
+    return summarize(first.unionByName(second), ["run_id"], **{name: f"max({name})" for name in _FROM_EVENTS})
+
+
+def undated(facts: DataFrame) -> DataFrame:
+    """Dated facts as a patch for the summary; null where no event supplies a value."""
+    values = [f"{name}.value AS {name}" for name in _FROM_EVENTS]
+    return facts.selectExpr("run_id", *values, "IF(submission_csv IS NULL, NULL, 'yes') AS has_submission")
+
+
+def latest_facts(events: DataFrame) -> DataFrame:
+    """The patch that the events amount to. Repeated events change nothing."""
+    return undated(dated_facts(events))
 
 
 def rejected_scores(events: DataFrame, summary: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(kept | computed).values())
 
 
-def summarize(rows: DataFrame, by: Sequence[str], **aggregates: Column | str) -> DataFrame:
+def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: Column | str) -> DataFrame:
     """Group and aggregate; each keyword names a result, given as a column or as SQL text."""
     named = [
         F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)

@@ -89,13 +89,13 @@ def stream_run_progress(
 def stream_leaderboard(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, arrivals_dir: str | None = None
 ) -> DataFrame:
-    """Keep each run's latest export and leaderboard scores current from late and repeated events."""
+    """Keep each run's latest export and leaderboard scores current from late and repeated events.
+
+    Events of unknown runs go to a reject table; :func:`gapfold.streaming.monitors.rejected_events` reads it.
+    """
     tables, workspace = Tables(spark, tables_dir), Workspace(spark, output_dir)
-    summary = monitors.track_leaderboard(
-        _arrivals(tables, "ledger_events", workspace, arrivals_dir),
-        migrate_summary(tables["experiment_ledger"]),
-        workspace.output("leaderboard"),
-        workspace.output("leaderboard_rejects"),
-    )
+    events = _arrivals(tables, "ledger_events", workspace, arrivals_dir)
+    ledger = migrate_summary(tables["experiment_ledger"])
+    summary = monitors.track_leaderboard(events, ledger, workspace.output("leaderboard"))
     has_submission = F.isnotnull("submission_csv").alias("has_submission")
     return summary.select("run_id", "public_lb", "private_lb", "submission_csv", has_submission)

@@ -101,6 +101,11 @@ class Output:
             raise StorageError(f"nothing is published in {self.folder}")
         return version
 
+    def read_all(self, name: str) -> DataFrame:
+        """A table to which every version adds rows, over all committed versions."""
+        paths = [f"{version.path}/{name}" for version in map(self.version, self._numbers()) if version.committed]
+        return self.spark.read.schema(self.current().manifest["tables"][name]).parquet(*paths)
+
     def draft(self, supersede: bool = True) -> Version:
         """Start the next version. Unless ``supersede``, refuse if one is published already."""
         if not supersede and self.latest() is not None:

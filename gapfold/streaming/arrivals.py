@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from gapfold.sources.versions import Output
+from gapfold.sources.versions import Output, Version
+
+# Gives the tables of the next version from a batch and the version before, if any.
+Update = Callable[[DataFrame, Version | None], Mapping[str, DataFrame]]
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
@@ -44,13 +47,17 @@ def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame], object], mode: str = "append") -> None:
-    """Hand all that has arrived to ``handle``, batch by batch.
+def publish_each_batch(stream: DataFrame, output: Output, update: Update) -> Version | None:
+    """Publish one version of ``output`` per batch of what has arrived, and return the newest.
 
-    After a crash the last batch is handed over again, so ``handle`` must be idempotent.
+    After a crash Spark hands the last batch over again. Each version records its batch's number, so a
+    batch that was published before the crash is not applied twice.
     """
 
-    def on_batch(batch: DataFrame, _number: int) -> None:
-        handle(batch)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        previous = output.latest()
+        if previous is None or previous.manifest["batch"] < number:
+            output.publish(update(batch, previous), batch=number)
 
-    _drain(stream.writeStream.outputMode(mode).foreachBatch(on_batch), folder)
+    _drain(stream.writeStream.foreachBatch(on_batch), output.folder)
+    return output.latest()

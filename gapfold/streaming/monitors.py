@@ -1,7 +1,8 @@
 """Tables that are kept current from a stream.
 
-Each function processes what has arrived since its last call and returns the updated table. No row is
-too late for any of them, and the result does not depend on batch boundaries, order or restarts.
+Each function processes what has arrived since its last call and returns the updated table. The result
+does not depend on batch boundaries, order or restarts. No row is too late, so a watermark could never
+expire anything from a state store; the stored table itself is the state.
 """
 
 from __future__ import annotations
@@ -11,81 +12,80 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfold.operators.ledger import latest_facts
-from gapfold.operators.lookups import salted_join
+from gapfold.operators.ledger import dated_facts, merge_dated_facts, undated
+from gapfold.operators.lookups import lookup
 from gapfold.operators.merges import patch
 from gapfold.operators.missingness import pattern_counts, pattern_drift
-from gapfold.runtime import checkpointed, materialized, together
+from gapfold.operators.reshape import summarize
+from gapfold.runtime import checkpointed
 from gapfold.sources.fold_store import FoldStore, finite_mean, not_finite, rows_in
-from gapfold.sources.versions import Output
-from gapfold.streaming.arrivals import append_to_table, for_each_batch
-
-# A stream cannot be searched for its hot keys ahead of time, so every run's events are split.
-_RUN_SALTS = 16
+from gapfold.sources.versions import Output, Version
+from gapfold.streaming.arrivals import publish_each_batch
 
 
 def track_pattern_drift(arrivals: DataFrame, train: DataFrame, fields: Sequence[str], output: Output) -> DataFrame:
-    """Compare the presence patterns of arriving rows with those of ``train``.
-
-    The stream's state is one count per pattern.
-    """
+    """Compare the presence patterns of all rows that have arrived with those of ``train``."""
     train_counts = checkpointed(pattern_counts(train, fields))
 
-    def publish(test_counts: DataFrame) -> None:
-        output.publish({"drift": pattern_drift(train_counts, materialized(test_counts))})
+    def update(batch: DataFrame, previous: Version | None) -> dict[str, DataFrame]:
+        counts = pattern_counts(batch, fields)
+        if previous:
+            earlier = previous.read("drift").where("n_test > 0").selectExpr("bits", "n_test AS rows")
+            counts = summarize(counts.union(earlier), ["bits"], rows="sum(rows)")
+        return {"drift": pattern_drift(train_counts, checkpointed(counts))}
 
-    for_each_batch(pattern_counts(arrivals, fields), output.folder, publish, "complete")
-    if output.latest() is None:
-        publish(train_counts.where(F.lit(False)))
-    return output.current().read("drift")
+    latest = publish_each_batch(arrivals, output, update)
+    return latest.read("drift") if latest else pattern_drift(train_counts, train_counts.where("false"))
 
 
 def run_progress(store: FoldStore) -> DataFrame:
     """Per run: its stored folds, rows, faults and newest write, from the store's index alone."""
-    return store.index().groupBy("run_id").agg(
-        F.count_distinct("random_state", "fold").cast("int").alias("n_folds"),
-        rows_in("valid").alias("n_valid"),
-        rows_in("test").alias("n_test"),
-        not_finite().alias("n_not_finite"),
-        finite_mean(F.col("split") == "valid").alias("valid_mean"),
-        F.max("written_at").alias("last_written_at"),
+    return summarize(
+        store.index(),
+        ["run_id"],
+        n_folds="int(count(DISTINCT random_state, fold))",
+        n_valid=rows_in("valid"),
+        n_test=rows_in("test"),
+        n_not_finite=not_finite(),
+        valid_mean=finite_mean(F.col("split") == "valid"),
+        last_written_at="max(written_at)",
     )
 
 
 def track_run_progress(arrivals: DataFrame, store: FoldStore, output: Output) -> DataFrame:
-    """Load arriving fold predictions into ``store`` and keep a progress table beside it.
-
-    Without a watermark, ``dropDuplicates`` would keep every row in state for ever. The store already
-    holds those rows and ignores repeats, so the stream needs no state of its own.
-    """
+    """Load arriving fold predictions into ``store``, which ignores repeats, and keep a progress table."""
 
-    def load(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _previous: Version | None) -> dict[str, DataFrame]:
         store.load(batch)
-        output.publish({"progress": run_progress(store)})
+        return {"progress": run_progress(store)}
 
-    for_each_batch(arrivals, output.folder, load)
-    version = output.latest()
-    return version.read("progress") if version else run_progress(store)
+    latest = publish_each_batch(arrivals, output, update)
+    return latest.read("progress") if latest else run_progress(store)
 
 
-def track_leaderboard(events: DataFrame, summary: DataFrame, output: Output, rejects: Output) -> DataFrame:
+def track_leaderboard(events: DataFrame, summary: DataFrame, output: Output) -> DataFrame:
     """Keep each run's latest scores and export in a stored copy of ``summary``.
 
-    The stream's state is each run's latest value per column with its event time, so a late event
-    cannot undo a newer one. Events of runs that the summary lacks are collected in ``rejects``.
+    Every value is stored with the time of its event, so a late event cannot undo a newer one. Events
+    of runs that the summary lacks are set aside; see :func:`rejected_events`.
     """
 
-    def current() -> DataFrame:
-        version = output.latest()
-        return version.read("summary") if version else summary
-
-    def merge(changed_runs: DataFrame) -> None:
-        output.publish({"summary": patch(current(), materialized(changed_runs), ["run_id"])})
-
-    unknown = salted_join(events, summary.select("run_id"), ["run_id"], "left_anti", F.lit(_RUN_SALTS), "event_id")
-    together(
-        summary.sparkSession,
-        lambda: for_each_batch(latest_facts(events), output.folder, merge, "update"),
-        lambda: append_to_table(unknown, rejects.folder),
-    )
-    return current()
+    def update(batch: DataFrame, previous: Version | None) -> dict[str, DataFrame]:
+        arriving = checkpointed(dated_facts(batch))
+        unknown_runs = arriving.select("run_id").join(summary, "run_id", "left_anti")
+        facts = arriving.join(summary, "run_id", "left_semi")
+        if previous:
+            facts = merge_dated_facts(previous.read("facts"), facts)
+        return {
+            "facts": facts,
+            "summary": patch(summary, undated(facts), ["run_id"]),
+            "rejects": lookup(batch, unknown_runs, ["run_id"], "left_semi"),
+        }
+
+    latest = publish_each_batch(events, output, update)
+    return latest.read("summary") if latest else summary
+
+
+def rejected_events(output: Output) -> DataFrame:
+    """The distinct events that :func:`track_leaderboard` has set aside in any of its batches."""
+    return output.read_all("rejects").distinct()

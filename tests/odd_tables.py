@@ -218,8 +218,8 @@ def _deliveries():
     broken += [f"5,{number},1,1,1,1,1,1,1,1,a,b,c,1" for number in ("1d", "Infinity", "+inf", "0x1", "1e", ".", "1 ")]
     infinite = [f"{id},{number},inf,1,1,1,1,1,1,1,a,b,c,1" for id, number in enumerate(["1", "-inf", "1e999"])]
     variants = [
-        delivery(),
-        delivery(train=unusual_but_sound, test=["", "7,{}", None, "8,{}"], template=["+7,", "08,inf"]) | {"notes.txt": ["hi"]},
+        delivery() | {"notes.txt": ["hi"]},
+        delivery(train=unusual_but_sound, test=["", "7,{}", None, "8,{}"], template=["+7,", "08,inf"]),
         delivery(train=[], test=[], template=[]),
         delivery(train=broken, template=["7,half", "8,0.5,1"]),
         delivery(train=["NA,{},1", ",{},1", "1,{},1", "01,{},2", "1,{},", "2,{},0.5", "3,{},inf"]),
@@ -241,6 +241,7 @@ def odd_tables() -> dict[str, list]:
     train = _respondents(draws, TRAIN_IDS)
     ledger, events = _ledger(draws)
     encoded = [(id, 0) for id in [*TRAIN_IDS[2:100], 5000]] + [(id, fold) for id in TEST_IDS[:-1] for fold in range(5)]
+    outputs = LATENT_COLUMNS + RECONSTRUCTION_COLUMNS
     tables = {
         "survey_train": train,
         "survey_test": _respondents(draws, TEST_IDS),
@@ -250,7 +251,7 @@ def odd_tables() -> dict[str, list]:
         "fold_predictions": _fold_predictions(draws),
         "run_predictions": _run_predictions(draws, {row["id"]: row[LABEL] for row in train}),
         "reconstruction_cells": _reconstruction_cells(draws),
-        "encoder_outputs": [(*key, *(draws.uniform(-3, 9) for _ in LATENT_COLUMNS + RECONSTRUCTION_COLUMNS)) for key in encoded],
+        "encoder_outputs": [(*key, *(draws.uniform(-3, 9) for _ in outputs)) for key in encoded],
         "run_manifests": _manifests(),
         "experiment_ledger": ledger,
         "ledger_events": events,

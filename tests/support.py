@@ -34,7 +34,8 @@ def settings(spark, values: dict):
 
 def _arrow(schema: str, rows) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -78,15 +79,18 @@ def _close(found, expected) -> bool:
     if isinstance(found, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(found) == len(expected) and all(map(_close, found, expected))
     if isinstance(found, float) and isinstance(expected, (int, float)):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(found) and math.isnan(expected))
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-11)
     return _sort_key(found) == _sort_key(expected)
 
 
+def _sorted_tuples(rows) -> list[tuple]:
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+
+
 def assert_rows(found, expected) -> None:
     """Both sides, DataFrames or lists of tuples, hold the same rows in any order."""
-    found, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key) for rows in (found, expected)
-    )
+    found, expected = _sorted_tuples(found), _sorted_tuples(expected)
     for row, wanted in zip(found, expected):
         assert _close(row, wanted), f"found {row}, expected {wanted}"
     assert len(found) == len(expected)
@@ -98,7 +102,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         expected = connection.sql(sql).to_arrow_table()
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
+    schema = from_arrow_schema(expected.schema)
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
     assert_rows(result, [row.values() for row in expected.to_pylist()])
 
 

@@ -33,7 +33,9 @@ def _groups():
 
 GROUPS = _groups()
 ROWS = [(run, id, label, score) for run, rows in GROUPS.items() for id, (label, score) in enumerate(rows)]
-EXPECTED = {run: (len(rows), sum(label for label, _ in rows), pairwise_auc(*zip(*rows))) for run, rows in GROUPS.items()}
+EXPECTED = {
+    run: (len(rows), sum(label for label, _ in rows), pairwise_auc(*zip(*rows))) for run, rows in GROUPS.items()
+}
 
 
 @pytest.mark.parametrize("partitions", [1, 8, 61])

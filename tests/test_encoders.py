@@ -21,7 +21,8 @@ from tests.support import assert_rows, frame, local
 def test_tokens_of_missing_unseen_and_fitted_values(spark):
     training = frame(spark, "fold int, x double", [(1, 1.0), (1, 1.0), (1, None), (1, 2.0), (0, 3.0)])
     vocabularies = fit_vocabularies(training, {"x": "x"}, n_folds=2)
-    rows = frame(spark, "id int, fold int, x double", [(0, 0, 1.0), (1, 0, None), (2, 0, 3.0), (3, 0, 2.0), (4, 1, 3.0)])
+    values = [(0, 0, 1.0), (1, 0, None), (2, 0, 3.0), (3, 0, 2.0), (4, 1, 3.0)]
+    rows = frame(spark, "id int, fold int, x double", values)
     assert_rows(Encoder(vocabularies, {"x": "x"}).tokens(rows).select("id", "x_token"), enumerate([2, 0, 1, 3, 2]))
     assert_rows(vocabulary_sizes(vocabularies).select("fold", "size"), [(0, 4), (1, 3)])
 
@@ -35,7 +36,7 @@ def test_a_fold_is_blind_to_its_own_validation_rows(spark, tiny):
 
 def test_z_scores_turn_back_into_the_original_values(spark, tiny):
     rows = Tables(spark, tiny).train_with_folds()
-    scaled = scaling.with_moments(rows.where(~F.isnan(DAILY)).dropna(subset=DAILY), scaling.fold_moments(rows, CORE, 5), CORE)
+    scaled = scaling.with_moments(rows.dropna(subset=DAILY), scaling.fold_moments(rows, CORE, 5), CORE)
     restored = scaled.selectExpr("id", scaling.in_original_units(scaling.standardized(DAILY), DAILY))
     assert_rows(restored, scaled.select("id", DAILY))
 

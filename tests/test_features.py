@@ -60,11 +60,14 @@ def test_features_of_a_row_worked_out_by_hand(spark):
 
 
 def test_safe_division(spark):
-    rows = frame(spark, "a string, b double", [("4", 2.0), ("2", 0.0), (None, 1.0), ("1", 1e-13), ("x", 1.0), ("1", math.nan)])
+    cases = [("4", 2.0), ("2", 0.0), (None, 1.0), ("1", 1e-13), ("x", 1.0), ("1", math.nan)]
+    rows = frame(spark, "a string, b double", cases)
     assert [row[0] for row in rows.selectExpr(sql.safe_divide("a", "b")).collect()] == [2.0] + [None] * 5
 
 
-@pytest.mark.parametrize("value", ["", "it's", "back\\slash", "${env:HOME}", "line\nbreak", "女", -0.1, 1e-300, math.inf, 7])
+@pytest.mark.parametrize(
+    "value", ["", "it's", "back\\slash", "${env:HOME}", "line\nbreak", "女", -0.1, 1e-300, math.inf, 7]
+)
 def test_any_value_survives_as_an_sql_literal(spark, value):
     assert spark.range(1).selectExpr(sql.literal(value)).first()[0] == value
 
@@ -81,7 +84,8 @@ def test_masking_reaches_every_derived_feature(spark):
     masked = mask_fields(_rows(spark, ROW), TOP8, pattern_bits(F.lit("11111011")))
     features = derive_features(masked, SPEC).first()
     assert features.notifications_per_day_is_missing == 1
-    assert [features[name] for name in SPEC.features() if "notification" in name and "missing" not in name] == [None] * 5
+    dependent = [name for name in SPEC.features() if "notification" in name and "missing" not in name]
+    assert [features[name] for name in dependent] == [None] * 5
 
 
 def test_raw_columns_can_be_restored_from_features(spark, odd):
@@ -94,7 +98,9 @@ def test_group_selection():
     assert SPEC.features(["log_counts"]) == [*SPEC.raw, "log_notifications", "log_app_opens"]
 
 
-@pytest.mark.parametrize("groups, exclude", [([], []), (["nope"], []), (["raw"], ["missing_count"]), (["raw"], SPEC.raw)])
+@pytest.mark.parametrize(
+    "groups, exclude", [([], []), (["nope"], []), (["raw"], ["missing_count"]), (["raw"], SPEC.raw)]
+)
 def test_bad_selections_are_refused(groups, exclude):
     with pytest.raises(SettingsError):
         SPEC.features(groups, exclude)

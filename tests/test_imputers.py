@@ -63,7 +63,8 @@ def test_hidden_values_and_labels_do_not_reach_a_reconstruction(spark, small, ex
     imputer = FoldImputers.load(ImputerRun(exported[0], "encoder").models).by_fit[Fit(42, 0)]
     rows = Tables(spark, small).train.withColumn("hidden", F.lit(field_bits(CORE)[DAILY]))
     altered = rows.withColumns({DAILY: F.lit(1000.0), LABEL: F.lit(0)})
-    before, after = (imputer.reconstruct(table, "hidden").select("id", "latent", *RECONSTRUCTIONS) for table in (rows, altered))
+    outputs = ["id", "latent", *RECONSTRUCTIONS]
+    before, after = (imputer.reconstruct(table, "hidden").select(*outputs) for table in (rows, altered))
     assert_rows(after, before)
 
 
@@ -79,6 +80,7 @@ def test_encoders_that_fail_the_gate_give_rows_but_are_not_published(spark, odd,
     workspace, tables = Workspace(spark, str(tmp_path)), Tables(spark, odd)
     rows = local(imputation.export_latents(spark, odd, workspace.folder))
     assert np.isfinite(np.stack(rows.latent)).all() and workspace.output("latents").latest() is None
-    data, folds = Dataset.of(SPEC, tables.train, tables.test), Folds(tables.train, tables.classifier_folds(), SPEC, [42], 5)
+    data = Dataset.of(SPEC, tables.train, tables.test)
+    folds = Folds(tables.train, tables.classifier_folds(), SPEC, [42], 5)
     with pytest.raises(StorageError, match="gate"):
         ImputerRun(workspace, "encoder").export_latents(data, folds, workspace.output("latents"))

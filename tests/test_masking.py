@@ -58,7 +58,8 @@ def test_copies_come_from_complete_training_rows_and_follow_the_pattern_shift(sp
         assert copies[f"{DAILY}_is_missing"].eq(copies[DAILY].isna()).all()
         assert copies.weekend_minus_daily[copies[DAILY].isna()].isna().all()
         weights = importances(train, stored(folder, "survey_test"), CORE)
-        assert_plausible(Counter(copies.pattern), {key: len(copies) * w / sum(weights.values()) for key, w in weights.items()})
+        expected = {pattern: len(copies) * weight / sum(weights.values()) for pattern, weight in weights.items()}
+        assert_plausible(Counter(copies.pattern), expected)
 
 
 def test_weighted_training_sets(spark, folder):
@@ -82,7 +83,8 @@ def _tables(tmp_path, train_patterns, test_patterns):
         ]
 
     folds = [("classifier", 42, id, id % 5) for id in range(len(train_patterns))]
-    return write_tables(tmp_path, survey_train=rows(train_patterns), survey_test=rows(test_patterns), fold_assignments=folds)
+    train, test = rows(train_patterns), rows(test_patterns)
+    return write_tables(tmp_path, survey_train=train, survey_test=test, fold_assignments=folds)
 
 
 @pytest.mark.parametrize("block", [100, 1 << 16], ids=["many blocks and salts", "one block"])

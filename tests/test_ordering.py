@@ -48,7 +48,8 @@ def test_text_is_numbered_by_code_point(spark, as_if_large):
 
 def test_line_positions_close_gaps_across_buckets(spark):
     lines = [2, 3, 9, 10, 500, 501, 70000]
-    numbered = ordering.with_line_position(frame(spark, "line bigint", zip(lines)), "at", [], "line", lines_per_bucket=4)
+    rows = frame(spark, "line bigint", zip(lines))
+    numbered = ordering.with_line_position(rows, "at", [], "line", lines_per_bucket=4)
     assert_rows(numbered.select("at", "line"), list(enumerate(lines)))
 
 

@@ -62,7 +62,8 @@ def _lose_shuffle_files(spark) -> None:
 
 
 def test_results_are_the_same_after_shuffle_files_are_lost(spark, odd, as_if_large):
-    scores = spark.range(20000, numPartitions=5).selectExpr("id % 3 = 0 AS run", "id % 2 AS label", "sin(id) AS prediction")
+    ids = spark.range(20000, numPartitions=5)
+    scores = ids.selectExpr("id % 3 = 0 AS run", "id % 2 AS label", "sin(id) AS prediction")
     results = [
         roc_auc(scores, ["run"]),
         blending.percentile_ranks(spark, odd),

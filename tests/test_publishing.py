@@ -60,7 +60,8 @@ def test_ingesting_again_adds_nothing_and_a_refusal_changes_nothing(spark, tmp_p
     output = str(tmp_path / "out")
     sound = write_tables(tmp_path / "sound", delivery_lines=delivery_lines({1: delivery(), 2: delivery()}))
     first = deliveries.ingest_deliveries(spark, sound, output).collect()
-    later = write_tables(tmp_path / "later", delivery_lines=delivery_lines({1: delivery(), 2: delivery(train=["1,{},7"])}))
+    resent = delivery_lines({1: delivery(), 2: delivery(train=["1,{},7"])})
+    later = write_tables(tmp_path / "later", delivery_lines=resent)
     assert_rows(deliveries.ingest_deliveries(spark, later, output), first)
     assert published(spark, output, "deliveries", "template").count() == 4
     refused = published(spark, output, "deliveries", "refused").select("delivery_id", "file_name", "faults")
@@ -115,7 +116,8 @@ def test_the_fold_store_replaces_one_fold_and_ignores_what_it_has(spark, tmp_pat
 def test_an_export_is_ordered_csv_with_a_sidecar(spark, small, tmp_path, as_if_large):
     submissions.build_submission(spark, small, str(tmp_path))
     version = Output(spark, str(tmp_path / "exports")).current()
-    parts = [list(csv.reader(part.open())) for part in sorted(Path(exports.export_folder(version, LEADING_RUN)).glob("*.csv"))]
+    files = sorted(Path(exports.export_folder(version, LEADING_RUN)).glob("*.csv"))
+    parts = [list(csv.reader(file.read_text().splitlines())) for file in files]
     template = sorted(stored_rows(small, "submission_template"), key=lambda row: row["row_no"])
     assert len(parts) > 1 and all(part[0] == ["id", LABEL] for part in parts)
     assert [int(id) for part in parts for id, _ in part[1:]] == [row["id"] for row in template]
@@ -131,7 +133,8 @@ def test_an_export_is_superseded_only_by_force_and_only_if_it_validates(spark, t
 
     read_export = exports.read_export
     for column, problem in (("prediction", "read back"), ("serial", "template order")):
-        monkeypatch.setattr(exports, "read_export", lambda *given: read_export(*given).withColumn(column, -F.col(column)))
+        negated = {column: -F.col(column)}
+        monkeypatch.setattr(exports, "read_export", lambda *given: read_export(*given).withColumns(negated))
         with pytest.raises(DataError, match=problem):
             submissions.build_submission(spark, tiny, str(tmp_path), force=True)
     assert output.current().name == "v000001"
@@ -187,9 +190,12 @@ def test_impossible_blends_are_refused(method, weight):
 
 def test_merges_on_any_keyed_table(spark):
     schema = "k int, a string, b string"
-    table, rows = frame(spark, schema, [(1, "x", "y"), (2, "x", "y")]), frame(spark, schema, [(2, None, None), (3, "n", None)])
-    assert_rows(upsert(table, rows, ["k"], ["b"]), [(1, "x", "y", "kept"), (2, None, "y", "updated"), (3, "n", None, "inserted")])
-    assert_rows(patch(table, frame(spark, schema, [(2, "p", None), (3, "n", "n")]), ["k"]), [(1, "x", "y"), (2, "p", "y")])
+    table = frame(spark, schema, [(1, "x", "y"), (2, "x", "y")])
+    rows = frame(spark, schema, [(2, None, None), (3, "n", None)])
+    merged = upsert(table, rows, ["k"], preserve=["b"])
+    assert_rows(merged, [(1, "x", "y", "kept"), (2, None, "y", "updated"), (3, "n", None, "inserted")])
+    changes = frame(spark, schema, [(2, "p", None), (3, "n", "n")])
+    assert_rows(patch(table, changes, ["k"]), [(1, "x", "y"), (2, "p", "y")])
     assert_rows(conform(table.where("k = 1"), "a string, c string, d int", {"a": "b", "c": "b"}), [("x", "y", None)])
 
 
@@ -199,7 +205,13 @@ def test_conforming_twice_changes_nothing(spark, odd):
 
 
 @pytest.mark.parametrize(
-    "job", [ledger.sync_experiment_summary, ledger.record_leaderboard_scores, ledger.record_submissions, ledger.publish_full_summary]
+    "job",
+    [
+        ledger.sync_experiment_summary,
+        ledger.record_leaderboard_scores,
+        ledger.record_submissions,
+        ledger.publish_full_summary,
+    ],
 )
 def test_running_a_ledger_job_again_changes_no_stored_value(spark, odd, tmp_path, job):
     returned = job(spark, odd, str(tmp_path)).drop("action").collect()
@@ -210,7 +222,8 @@ def test_running_a_ledger_job_again_changes_no_stored_value(spark, odd, tmp_path
 
 def test_syncing_selected_runs_touches_no_other(spark, odd):
     actions = ledger.sync_experiment_summary(spark, odd, run_ids=[LEADING_RUN, "constant", "cut off"])
-    assert_rows(actions.where("action != 'kept'").select("run_id", "action"), [(LEADING_RUN, "updated"), ("constant", "inserted")])
+    touched = actions.where("action != 'kept'").select("run_id", "action")
+    assert_rows(touched, [(LEADING_RUN, "updated"), ("constant", "inserted")])
 
 
 def test_recording_scores_leaves_other_columns_alone_and_accounts_for_every_event(spark, odd, tmp_path):
@@ -220,7 +233,8 @@ def test_recording_scores_leaves_other_columns_alone_and_accounts_for_every_even
     assert_rows(published(spark, tmp_path, "summary").drop(*scores), before.drop(*scores))
     rejected = published(spark, tmp_path, "rejected_events").collect()
     assert {row.reason for row in rejected} == {"no_score", "unknown_run"}
-    assert applied + len(rejected) == len({row["event_id"] for row in stored_rows(odd, "ledger_events") if row["kind"] == "scored"})
+    requests = {row["event_id"] for row in stored_rows(odd, "ledger_events") if row["kind"] == "scored"}
+    assert applied + len(rejected) == len(requests)
 
 
 def test_the_full_summary_combines_metrics_old_figures_and_events(spark, small):

@@ -68,7 +68,9 @@ def test_holdout_sizes_round_half_to_even_and_leave_rows_to_fit(spark):
     assert found == [0, 1, 1, 2, 2, 4, 10**12]
 
 
-@pytest.mark.parametrize("request_", [{}, {"fraction": 0.0}, {"rows": 0}, {"fraction": 0.5, "rows": 3}, {"fraction": math.inf}])
+@pytest.mark.parametrize(
+    "request_", [{}, {"fraction": 0.0}, {"rows": 0}, {"fraction": 0.5, "rows": 3}, {"fraction": math.inf}]
+)
 def test_unclear_sample_sizes_are_refused(request_):
     with pytest.raises(SettingsError):
         sampling.sample_size(**request_)

@@ -32,7 +32,8 @@ ONE_TREE = TreeSettings(n_trees=1, depth=3)
 
 def test_each_variant_permutes_its_own_column_and_no_other(spark, monkeypatch):
     monkeypatch.setattr(importance, "ROWS_PER_RING", 40)
-    rows = frame(spark, "id bigint, a double, b string", [(id, None if id % 7 == 0 else float(id), str(id)) for id in range(200)])
+    values = [(id, None if id % 7 == 0 else float(id), str(id)) for id in range(200)]
+    rows = frame(spark, "id bigint, a double, b string", values)
     original = local(rows)
     variants = local(importance.shuffled_variants(rows, ["a", "b"], repeats=2, seed=1)).sort_values("id")
     assert variants.groupby(["variant", "repeat_no"]).ngroups == 5
@@ -94,7 +95,8 @@ def test_the_best_candidate_is_promoted_to_a_recipe(spark, small, tmp_path):
     recipe = replace(training.MASKED, trees=FEW_TREES, n_folds=2)
     candidates = [{"depth": 1, "n_trees": 1}, {"depth": 4}]
     ranking = selection.evaluate_candidates(spark, small, str(tmp_path), recipe=recipe, candidates=candidates).collect()
-    assert [(row.rank_search, row.rank_oof, row.selected, row.n_features) for row in ranking] == [(2, 1, True, 34), (1, 2, False, 34)]
+    places = [(row.rank_search, row.rank_oof, row.selected, row.n_features) for row in ranking]
+    assert places == [(2, 1, True, 34), (1, 2, False, 34)]
     assert {row.n_rows for row in ranking} == {len(stored(small, "survey_train"))}
     winner = Workspace(spark, str(tmp_path)).output("candidates").current().manifest["winner"]
     assert Recipe.from_settings(winner) == replace(recipe, trees=replace(FEW_TREES, depth=4))
@@ -113,7 +115,8 @@ def test_masking_ablation(spark, small):
     rows = local(selection.masking_ablation(spark, small, trees=ONE_TREE)).set_index("variant")
     folds = stored(small, "fold_assignments").query("fold_set == 'classifier' and random_state == 42").fold
     n_copies = sum(round((folds != fold).sum() / 5) for fold in range(5))
-    assert rows.n_copies.to_dict() == {"none": 0, "core5": n_copies, "core5_compatible": n_copies, "top8_weighted": n_copies}
+    masked = dict.fromkeys(["core5", "core5_compatible", "top8_weighted"], n_copies)
+    assert rows.n_copies.to_dict() == {"none": 0} | masked
     assert set(rows.n_rows) == {len(folds)} and rows.oof_auc.min() > 0.85
     assert (rows.core_incomplete_auc < rows.core_complete_auc).all()
 
@@ -126,7 +129,8 @@ def test_tokens_alone_carry_signal(spark, small, tmp_path):
     assert set(rows.gate_passed) == {auc >= 0.968}
     (run,) = (tmp_path / "runs").iterdir()
     history = local(Workspace(spark, str(tmp_path)).output("runs", run.name).current().read("history"))
-    assert list(history[history.selected].sort_values("fold").holdout_auc) == list(history.groupby("fold").holdout_auc.max())
+    chosen = history[history.selected].sort_values("fold")
+    assert list(chosen.holdout_auc) == list(history.groupby("fold").holdout_auc.max())
 
 
 @pytest.mark.slow

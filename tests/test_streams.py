@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from gapfold.plans import streams, streams_sql
 from gapfold.sources.versions import Output
+from gapfold.streaming.monitors import rejected_events
 from tests.support import assert_matches_sql, stored_rows
 
 STREAMS = [
@@ -39,22 +40,25 @@ def test_restarts_neither_lose_nor_double_rows(spark, odd, tmp_path, job, sql, t
 
 
 @pytest.mark.parametrize("job, sql, table", STREAMS[1:], ids=[job.__name__ for job, _, _ in STREAMS[1:]])
-def test_a_batch_replayed_after_a_crash_changes_nothing(spark, odd, tmp_path, monkeypatch, job, sql, table):
+def test_a_batch_replayed_after_a_crash_counts_once(spark, odd, tmp_path, monkeypatch, job, sql, table):
     publish = Output.publish
 
-    def publish_then_crash(*arguments, **details):
-        publish(*arguments, **details)
+    def crash(*_arguments, **_details):
         raise RuntimeError("lost before the batch was acknowledged")
 
-    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
-        crashing.setattr(Output, "publish", publish_then_crash)
-        job(spark, odd, str(tmp_path))
+    def publish_then_crash(*arguments, **details):
+        crash(publish(*arguments, **details))
+
+    for failure in (crash, publish_then_crash):
+        with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+            crashing.setattr(Output, "publish", failure)
+            job(spark, odd, str(tmp_path))
     assert_matches_sql(job(spark, odd, str(tmp_path)), sql, odd)
 
 
 def test_events_of_unknown_runs_are_set_aside(spark, odd, tmp_path):
     streams.stream_leaderboard(spark, odd, str(tmp_path))
-    rejects = spark.read.parquet(str(tmp_path / "leaderboard_rejects" / "rows")).collect()
+    rejects = rejected_events(Output(spark, str(tmp_path / "leaderboard"))).collect()
     unknown = {row["event_id"] for row in stored_rows(odd, "ledger_events") if row["run_id"] == "unknown"}
     assert {row.event_id for row in rejects} == unknown != set()
     assert len(list((tmp_path / "leaderboard" / "checkpoint" / "commits").glob("[0-9]*"))) >= 2

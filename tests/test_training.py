@@ -75,7 +75,8 @@ def test_odd_rows_are_imputed_and_scored_and_random_labels_are_not_learnt(spark,
     rows = local(training.train_oof_imputed(spark, odd, str(tmp_path), recipe=recipe))
     assert assert_sound_run(rows, odd, min_auc=0.3) < 0.7
     test = rows[rows.split == "test"].set_index("id")
-    assert test.n_imputed.to_dict() == stored(odd, "survey_test").set_index("id")[list(CORE)].isna().sum(axis=1).to_dict()
+    core = stored(odd, "survey_test").set_index("id")[list(CORE)]
+    assert test.n_imputed.to_dict() == core.isna().sum(axis=1).to_dict()
 
     workspace = Workspace(spark, str(tmp_path))
     reloaded = TrainingRun(workspace, workspace.summary().first().run_id).models(SPEC)
@@ -94,7 +95,8 @@ def test_a_folds_model_ignores_everything_about_its_validation_rows(spark, tiny)
 
     own = F.col("fold") == fit.fold
     changes = {LABEL: 1 - F.col(LABEL), DAILY: F.lit(99.0), "gender": F.lit("changed")}
-    altered = tables.train_with_folds().withColumns({name: F.when(own, new).otherwise(F.col(name)) for name, new in changes.items()})
+    in_own_fold = {name: F.when(own, new).otherwise(F.col(name)) for name, new in changes.items()}
+    altered = tables.train_with_folds().withColumns(in_own_fold)
     assert_rows(test_scores(altered.drop("fold")), test_scores(tables.train))
 
 
@@ -157,7 +159,8 @@ def test_patience_counts_steps_without_a_strictly_better_value(curve, kept):
 
 
 def test_early_stopping_reports_consistent_curves(spark, small):
-    reports = training.fit_with_early_stopping(spark, small, trees=TreeSettings(n_trees=10, depth=3, patience=1)).collect()
+    trees = TreeSettings(n_trees=10, depth=3, patience=1)
+    reports = training.fit_with_early_stopping(spark, small, trees=trees).collect()
     assert [report.fold for report in reports] == [0, 1, 2, 3, 4]
     for report in reports:
         curve = report.holdout_curve
@@ -174,7 +177,8 @@ def _vectors(spark, rows):
 
 
 def test_a_cut_model_scores_like_a_shorter_one_and_survives_storage(spark, tmp_path):
-    inputs, table, vectors = _vectors(spark, [(id, None if id % 9 == 0 else id / 7, id % 3 % 2, 1.0) for id in range(90)])
+    rows = [(id, None if id % 9 == 0 else id / 7, id % 3 % 2, 1.0) for id in range(90)]
+    inputs, table, vectors = _vectors(spark, rows)
     trees = TreeSettings(n_trees=4, depth=2, min_leaf_rows=1)
     replace(fit_trees(vectors, inputs, trees, 1), n_trees=2).save(spark, str(tmp_path))
     shorter = fit_trees(vectors, inputs, replace(trees, n_trees=2), 1)
@@ -184,7 +188,8 @@ def test_a_cut_model_scores_like_a_shorter_one_and_survives_storage(spark, tmp_p
 
 
 def test_row_weights_count(spark):
-    inputs, table, vectors = _vectors(spark, [(id, float(id % 4 // 2), id % 2, 9.0 if id % 2 else 1.0) for id in range(40)])
+    rows = [(id, float(id % 4 // 2), id % 2, 9.0 if id % 2 else 1.0) for id in range(40)]
+    inputs, table, vectors = _vectors(spark, rows)
     assert fit_trees(vectors, inputs, FEW_TREES, 1).score(table).first().prediction > 0.8
 
 
