@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +24,12 @@ def is_finite(name: str) -> Column:
     return F.expr(f"coalesce(abs({name}) < double('inf'), false)")
 
 
+def wide_vector(values: Iterable[str]) -> Column:
+    """An MLlib vector of many SQL expressions."""
+    first, *others = values
+    return array_to_vector(F.expr(sql.array([sql.in_short_methods(first), *others])))
+
+
 def all_zero(counts: Iterable[str]) -> Column:
     """True where every one of the named, non-negative counts is 0."""
     return F.expr(" + ".join(counts) + " = 0")

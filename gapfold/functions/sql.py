@@ -46,6 +46,16 @@ def struct(**fields: str) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
+def in_short_methods(value: str) -> str:
+    """``value`` itself, but the projection that holds it is compiled as many short methods.
+
+    Whole-stage code generation puts a projection into one method, and the JVM only interprets a method
+    of over 8,000 bytes, which makes a very wide projection several times slower. A lambda anywhere in
+    the projection makes Spark use its ordinary code generator, which splits long methods.
+    """
+    return f"transform(array({value}), item -> item)[0]"
+
+
 def observed(number: str) -> str:
     """The number, or null where it is NaN. Spark sorts NaN above everything and averages it in."""
     return f"nanvl({number}, NULL)"

@@ -15,13 +15,13 @@ from itertools import permutations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCA, PCAModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.functions import sql
-from gapfold.functions.numeric import huber
+from gapfold.functions.numeric import huber, wide_vector
 from gapfold.functions.patterns import field_bits
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.reconstruction import impute_missing, latent_columns
@@ -71,8 +71,8 @@ class ImputerInputs:
         design = [*values.values(), *available.values(), *products, *indicators]
         return (
             with_sql(rows, {f"_z_{name}": z_score for name, z_score in z_scores.items()})
-            .withColumn("_design", array_to_vector(F.expr(sql.array(design))))
-            .withColumn("_numbers", array_to_vector(F.expr(sql.array(values.values()))))
+            .withColumn("_design", wide_vector(design))
+            .withColumn("_numbers", wide_vector(values.values()))
         )
 
 

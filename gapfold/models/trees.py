@@ -10,13 +10,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError, StorageError
 from gapfold.functions import sql
-from gapfold.functions.numeric import is_finite
+from gapfold.functions.numeric import is_finite, wide_vector
 from gapfold.operators.auc import roc_auc
 from gapfold.runtime import spread
 from gapfold.sources import files
@@ -109,7 +109,7 @@ class TreeInputs:
     levels: Mapping[str, Sequence[str]]
 
     def vector(self) -> Column:
-        """The ``features`` vector. Known levels get codes from 1; all others share code 0."""
+        """The ``features`` vector. Known levels get codes from 1, all others 0."""
         values, attributes = [], defaultdict(list)
         for index, name in enumerate(self.features):
             if name in self.levels:
@@ -119,7 +119,7 @@ class TreeInputs:
                 values.append(f"coalesce({sql.observed(name)}, {sql.literal(MISSING_NUMBER)})")
                 attributes["numeric"].append({"idx": index, "name": name})
         metadata = {"ml_attr": {"num_attrs": len(values), "attrs": attributes}}
-        return array_to_vector(F.expr(sql.array(values))).alias("features", metadata=metadata)
+        return wide_vector(values).alias("features", metadata=metadata)
 
 
 def _with_tree_outputs(vectors: DataFrame, booster: GBTClassificationModel, n_trees: int) -> DataFrame:

@@ -21,12 +21,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# The jobs run on any session; these settings only make them faster. Folds repeat the same generated
-# code, and recording a call site for every column expression triples the time to build a plan.
+# The jobs run on any session; these settings only make them faster.
 SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    # Folds repeat the same generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

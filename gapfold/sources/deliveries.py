@@ -94,7 +94,7 @@ def parse_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
         {"cells": split_cells("line_text")},
         {name: f"get(cells, {place})" for name, place in places.items()},
         {name: cell_text(name) for name in names},
-        {name: unless_missing(name) for name in names},
+        {name: unless_missing(name) for name in names} | {"line_no": sql.in_short_methods("line_no")},
         {f"_typed_{name}": parse(name) for name, parse in parsers.items()},
         {"malformed": " OR ".join([wrong_width, *wrong_types])} | {name: f"_typed_{name}" for name in parsers},
     ]
