@@ -37,6 +37,9 @@ _FROM_EVENTS = ("public_lb", "private_lb", "notes", "submission_csv")
 PRESERVED = (
     "feature_groups",
     "feature_code_digest",
+    "oof_path",
+    "test_pred_path",
+    "blend_weights",
     "has_submission",
     "submission_csv",
     "public_lb",
@@ -62,16 +65,15 @@ def summary_rows(runs: DataFrame) -> DataFrame:
     profile = F.when((slug == "blend") | slug.startswith("blend-"), "blend").when(
         slug.contains("-") & ending.isin(*PROFILES), ending
     )
-    described = runs.withColumns(
-        {
-            "model": slug,
-            "profile": profile,
-            "seeds": F.array_join(F.col("random_states").cast("array<string>"), ","),
-            "folds": F.col("n_splits"),
-            "source_runs": F.array_join("source_runs", ";"),
-        }
-    )
-    return conform_summary(described)
+    described = {
+        "model": slug,
+        "profile": profile,
+        "seeds": F.array_join(F.col("random_states").cast("array<string>"), ","),
+        "folds": F.col("n_splits"),
+        "blend_method": F.regexp_extract(slug, r"\Ablend-(probability|rank)\z", 1),
+        "source_runs": F.array_join("source_runs", ";"),
+    }
+    return conform_summary(runs.withColumns(described))
 
 
 def sync_summary(summary: DataFrame, runs: DataFrame) -> DataFrame:

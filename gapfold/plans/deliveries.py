@@ -7,17 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.operators.lookups import lookup
+from gapfold.errors import DataError
+from gapfold.operators.lookups import Facts
 from gapfold.operators.reshape import union_named
 from gapfold.operators.validation import require_none
 from gapfold.phone_use import LABEL, SPEC
+from gapfold.plans._refusals import refused
 from gapfold.runtime import materialized
 from gapfold.sources import deliveries
 from gapfold.sources.tables import Tables
+from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace
+from gapfold.sources.workspace_tables import ADOPTED
 
 Folders = Mapping[int, str] | None
 
+_FILES = {"train": deliveries.TRAIN_FILE, "test": deliveries.TEST_FILE, "template": deliveries.TEMPLATE_FILE}
+
 
 def _lines(spark: SparkSession, tables_dir: str, csv_folders: Folders) -> DataFrame:
     if csv_folders:
@@ -51,6 +57,28 @@ def validate_deliveries(
     return report.drop("faults", "fingerprint")
 
 
+def _typed_file(rows: DataFrame, file_name: str) -> DataFrame:
+    """The parsed rows of one kind of file, with that file's own columns."""
+    columns = deliveries.file_columns(SPEC)[file_name]
+    table = rows.where(F.col("file_name") == file_name).select("delivery_id", "line_no", *columns)
+    return table.withColumn(LABEL, F.col(LABEL).try_cast("int")) if file_name == deliveries.TRAIN_FILE else table
+
+
+def _ingest(workspace: Workspace, lines: DataFrame) -> Version:
+    rows = materialized(deliveries.parse_rows(lines, SPEC))
+    output = workspace.output("deliveries")
+    earlier, version = output.latest(), output.draft()
+    report = version.write("report", deliveries.validate(lines, rows, SPEC))
+    accepted = Facts(report.where("accepted").select("delivery_id"))
+    loaded = accepted.onto(rows, ["delivery_id"], "left_semi")
+    tables = {name: _typed_file(loaded, file_name) for name, file_name in _FILES.items()}
+    if earlier is not None:
+        for name in _FILES:
+            tables[name] = tables[name].unionByName(accepted.onto(earlier.read(name), ["delivery_id"], "left_anti"))
+    version.write_all(tables | {"refused": _faulty_files(report)})
+    return version.commit()
+
+
 def ingest_deliveries(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, csv_folders: Folders = None
 ) -> DataFrame:
@@ -60,30 +88,42 @@ def ingest_deliveries(
     earlier stay unless an accepted delivery with the same id replaces them, so a rerun adds nothing.
     Returns all published train and test rows.
     """
-    lines = _lines(spark, tables_dir, csv_folders)
-    rows = materialized(deliveries.parse_rows(lines, SPEC))
-    output = Workspace(spark, output_dir).output("deliveries")
-    earlier, version = output.latest(), output.draft()
-    report = version.write("report", deliveries.validate(lines, rows, SPEC))
-    accepted = report.where("accepted").select("delivery_id")
-    loaded = lookup(rows, accepted, ["delivery_id"], "left_semi")
-
-    def table(name: str, file_name: str) -> DataFrame:
-        columns = deliveries.file_columns(SPEC)[file_name]
-        new = loaded.where(F.col("file_name") == file_name).select("delivery_id", "line_no", *columns)
-        if name == "train":
-            new = new.withColumn(LABEL, F.col(LABEL).try_cast("int"))
-        if earlier is None:
-            return new
-        return new.unionByName(lookup(earlier.read(name), accepted, ["delivery_id"], "left_anti"))
-
-    files = {"train": deliveries.TRAIN_FILE, "test": deliveries.TEST_FILE, "template": deliveries.TEMPLATE_FILE}
-    version.write_all({name: table(name, file) for name, file in files.items()} | {"refused": _faulty_files(report)})
-    version.commit()
+    version = _ingest(Workspace(spark, output_dir), _lines(spark, tables_dir, csv_folders))
     published = union_named({split: version.read(split) for split in ("train", "test")}, "split")
     return published.select("delivery_id", "split", "line_no", "id", *SPEC.raw, LABEL)
 
 
+def adopt_delivery(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_folders: Folders = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Ingest the deliveries and make the newest accepted one the workspace's modelling tables.
+
+    From then on, ``output_dir`` can serve as ``tables_dir`` for other jobs. Returns the size of each
+    table. If no delivery was ever accepted there are no rows, or it raises if ``strict``.
+    """
+    workspace = Workspace(spark, output_dir)
+    ingested = _ingest(workspace, _lines(spark, tables_dir, csv_folders))
+    newest = ingested.read("train").agg(F.max("delivery_id")).first()[0]
+    if newest is None:
+        error = DataError(f"no delivery with train rows was accepted; see {ingested.path}/refused")
+        return refused(spark, error, "table_name string, delivery_id bigint, n_rows bigint", strict)
+
+    train, test, template = (ingested.read(name).where(F.col("delivery_id") == newest) for name in _FILES)
+    tables = {
+        "survey_train": train.drop("delivery_id", "line_no"),
+        "survey_test": test.drop("delivery_id", "line_no"),
+        "submission_template": template.selectExpr("id", "line_no - 1 AS row_no", LABEL),
+    }
+    adopted = workspace.output(ADOPTED).publish(tables, delivery_id=newest)
+    size = [f"{newest}L AS delivery_id", "count(*) AS n_rows"]
+    return union_named({name: adopted.read(name).selectExpr(*size) for name in tables}, "table_name")
+
+
 def check_id_order(spark: SparkSession, tables_dir: str, *, csv_folders: Folders = None) -> DataFrame:
     """Tell whether each delivery's template lists the test ids in the same order, and how it differs."""
     return deliveries.compare_id_order(_lines(spark, tables_dir, csv_folders))

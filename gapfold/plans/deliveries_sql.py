@@ -63,6 +63,15 @@ SELECT delivery_id, replace(file_name, '.csv', '') AS split, line_no, id, {_TYPE
 FROM parsed JOIN verdicts USING (delivery_id) WHERE accepted AND width > 2
 """
 
+ADOPT_DELIVERY_SQL = f"""{_VALIDATED}
+SELECT CASE file_name WHEN 'train.csv' THEN 'survey_train' WHEN 'test.csv' THEN 'survey_test'
+                      ELSE 'submission_template' END AS table_name,
+       delivery_id, n_rows
+FROM files
+WHERE delivery_id = (SELECT max(delivery_id) FROM files JOIN verdicts USING (delivery_id)
+                     WHERE accepted AND file_name = 'train.csv' AND n_rows > 0)
+"""
+
 CHECK_ID_ORDER_SQL = """
 WITH lists AS (
     SELECT delivery_id,

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapfold.errors import StorageError
 from gapfold.functions.patterns import presence_bits
+from gapfold.operators.merges import conform
 from gapfold.operators.reconstruction import latent_columns
+from gapfold.operators.reshape import union_all
 from gapfold.phone_use import CORE, LABEL, SEED, SPEC
+from gapfold.runtime import literal_rows
+from gapfold.sources import files
 from gapfold.sources.manifests import parse_manifests
+from gapfold.sources.workspace import Workspace
+from gapfold.sources.workspace_tables import ADOPTED, table_parts
 
 LATENT_COLUMNS = latent_columns(6)
 RECONSTRUCTION_COLUMNS = tuple(sorted(f"recon_{name}" for name in CORE))
@@ -40,14 +47,31 @@ SCHEMAS = {
 
 
 class Tables:
-    """The input tables in one folder, and the views of them that many jobs share."""
+    """The input tables in one folder, and the views of them that many jobs share.
+
+    The folder may also be a workspace that has adopted a delivery. Its outputs then stand in for every
+    table that is not there as a file.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def _path(self, name: str) -> str | None:
+        """Where the table's own files lie; None if it comes from a workspace."""
+        path = f"{self.folder}/{name}.parquet"
+        if files.exists(self.spark, path):
+            return path
+        if not files.exists(self.spark, f"{self.folder}/{ADOPTED}"):
+            raise StorageError(f"{path} does not exist")
+        return None
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        schema = SCHEMAS[name]
+        if path := self._path(name):
+            return self.spark.read.schema(schema).parquet(path)
+        parts = table_parts(Workspace(self.spark, self.folder), name) or [literal_rows(self.spark, schema)]
+        return union_all(conform(part, schema, {LABEL: "label"}) for part in parts)
 
     @property
     def train(self) -> DataFrame:
@@ -59,10 +83,8 @@ class Tables:
 
     def as_stored(self) -> dict[str, DataFrame]:
         """Train and test with the columns their files really have, for validation."""
-        return {
-            split: self.spark.read.parquet(f"{self.folder}/survey_{split}.parquet")
-            for split in ("train", "test")
-        }
+        paths = {split: self._path(f"survey_{split}") for split in ("train", "test")}
+        return {split: self.spark.read.parquet(at) if at else self[f"survey_{split}"] for split, at in paths.items()}
 
     def respondents(self) -> DataFrame:
         """Train and test rows together, told apart by ``split``; test labels are null."""

@@ -18,7 +18,7 @@ from gapfold.sources.manifests import parse_manifests
 from gapfold.sources.versions import Output, Version
 
 # Manifest entries that go into the summary as they are.
-_DESCRIPTIONS = ("feature_groups", "feature_code_digest", "blend_method", "blend_weights")
+_DESCRIPTIONS = ("feature_groups", "feature_code_digest", "blend_weights")
 
 
 def utc_now() -> str:
