@@ -18,7 +18,8 @@ from gapfold.operators.fingerprints import collect_fingerprints
 from gapfold.operators.ordering import first_rows
 from gapfold.operators.reshape import into_training_folds
 from gapfold.operators.sampling import mark_sample, stratified_folds
-from gapfold.runtime import materialized
+from gapfold.operators.validation import require_valid_dataset
+from gapfold.runtime import materialized, together
 from gapfold.sources.feature_store import load_features, publish_features
 from gapfold.sources.versions import Output
 from gapfold.spec import TableSpec
@@ -45,6 +46,15 @@ class Dataset:
         test = train.drop(spec.label).where(F.lit(False)) if test is None else test
         return cls(spec, train, test, collect_fingerprints({"train": train, "test": test}))
 
+    @classmethod
+    def validated(cls, sources: Mapping[str, DataFrame], spec: TableSpec) -> Dataset:
+        """The raw 'train' and 'test' tables, refused if they break a rule of the dataset."""
+        train, test = sources["train"], sources["test"]
+        _, data = together(
+            train.sparkSession, lambda: require_valid_dataset(sources, spec), lambda: cls.of(spec, train, test)
+        )
+        return data
+
     @classmethod
     def from_store(cls, store: Output, sources: Mapping[str, DataFrame], spec: TableSpec) -> Dataset:
         """Verified stored features, which are built first if the store is empty.

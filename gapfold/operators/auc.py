@@ -45,26 +45,37 @@ def _combine_ranges(ranges: DataFrame, by: Sequence[str], **extras: str) -> Data
     )
 
 
-def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact AUC: one row per group with ``n``, ``n_positive`` and ``auc``.
+def _ranged_tallies(rows: DataFrame, by: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
+    """Class counts per group, ``details`` and distinct score, numbered by ascending ``range`` of scores.
 
-    Rows are reduced to one tally per distinct score in the map tasks, so ties cost nothing. Range
-    partitioning then splits large groups evenly over tasks, however their scores are distributed. Its
-    bounds are fixed before the shuffle, so a retried task gets the same range again.
+    Rows are reduced in the map tasks, so ties cost nothing. Range partitioning then splits large groups
+    evenly, however their scores are distributed. Its bounds are fixed before the shuffle, so a retried
+    task gets the same range again.
     """
-    tallies = summarize(rows, [*by, "prediction"], **_CLASS_COUNTS)
+    tallies = summarize(rows, [*by, *details, "prediction"], **_CLASS_COUNTS)
     ranged = tallies.repartitionByRange(*by, "prediction").withColumn("range", F.spark_partition_id())
+    return ranged.repartition(*by, "range")
+
+
+def _wins_within_ranges(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Twice the wins plus the ties are the pairs not lost, plus all pairs, less the pairs not won."""
     ascending = Window.partitionBy(*by, "range").orderBy("prediction")
-    through = F.sum("negatives").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranges = summarize(
-        ranged.withColumn("through", through),
+    running = tallies.withColumns({f"{name}_so_far": F.sum(name).over(ascending) for name in _CLASS_COUNTS})
+    not_lost = f"sum({_wide('negatives_so_far')} * positives)"
+    not_won = f"sum({_wide('positives_so_far')} * negatives)"
+    return summarize(
+        running,
         [*by, "range"],
         positives="sum(positives)",
         negatives="sum(negatives)",
-        half_wins=f"sum({_wide('2 * through - negatives')} * positives)",
+        half_wins=f"{not_lost} + {_wide('sum(positives)')} * sum(negatives) - {not_won}",
         finite=F.bool_and(is_finite("prediction")),
     )
-    return _combine_ranges(ranges, by)
+
+
+def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact AUC: one row per group with ``n``, ``n_positive`` and ``auc``."""
+    return _combine_ranges(_wins_within_ranges(_ranged_tallies(rows, by), by), by)
 
 
 def approximate_auc(rows: DataFrame, by: Sequence[str], tolerance: float = 0.001) -> DataFrame:
@@ -98,16 +109,20 @@ def sliced_auc(by: Sequence[str], *sources: tuple[DataFrame, Mapping[str, str]])
     """Exact AUC per group, ``slicing`` and ``slice``, for any number of overlapping slices at once.
 
     Each source is a table and its named slicings. A slicing is an integer SQL expression: rows with the
-    same value share a slice, and a null leaves the row out.
+    same value share a slice, and a null leaves the row out. Rows are repeated for their slices only
+    after the shuffles.
     """
     names = [name for _, slicings in sources for name in slicings]
+    key = [*by, "slicing", "slice"]
 
-    def tagged(rows: DataFrame, slicings: Mapping[str, str]) -> DataFrame:
-        tags = [sql.struct(slicing=str(names.index(name)), slice=f"bigint({slicings[name]})") for name in slicings]
-        return rows.selectExpr(*by, "label", "prediction", f"inline({sql.array(tags)})")
+    def ranges_of(rows: DataFrame, slicings: Mapping[str, str]) -> DataFrame:
+        slices = {f"_slice_{name}": f"bigint({value})" for name, value in slicings.items()}
+        tags = sql.array(sql.struct(slicing=str(names.index(name)), slice=f"_slice_{name}") for name in slicings)
+        tallies = _ranged_tallies(with_sql(rows, slices), by, list(slices))
+        return _wins_within_ranges(tallies.selectExpr("*", f"inline({tags})").where("slice IS NOT NULL"), key)
 
-    entries = union_all(tagged(*source) for source in sources).where("slice IS NOT NULL")
-    return with_sql(roc_auc(entries, [*by, "slicing", "slice"]), {"slicing": f"array({sql.literals(names)})[slicing]"})
+    aucs = _combine_ranges(union_all(ranges_of(*source) for source in sources), key)
+    return with_sql(aucs, {"slicing": f"array({sql.literals(names)})[slicing]"})
 
 
 def subset(condition: str) -> str:

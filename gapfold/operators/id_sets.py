@@ -15,6 +15,12 @@ from gapfold.runtime import checkpointed, materialized
 _WORD = 64
 
 
+def _with_number_due(groups: DataFrame, expected: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add ``n_due``. There is one scope per kind of table, such as a split, so their sizes are a few rows."""
+    sizes = summarize(expected, scope, n_due="count(*)")
+    return groups.join(F.broadcast(sizes), list(scope), "left").fillna({"n_due": 0})
+
+
 def id_coverage(rows: DataFrame, expected: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
     """``n_ids``, ``n_missing`` and ``n_extra`` per group, plus any ``extras`` aggregates.
 
@@ -27,9 +33,8 @@ def id_coverage(rows: DataFrame, expected: DataFrame, by: Sequence[str], *extras
         .groupBy(*by)
         .agg(F.count("*").alias("n_ids"), F.count_if(F.isnull("_due")).alias("n_extra"), *extras)
     )
-    sizes = expected.groupBy(*scope).agg(F.count("*").alias("_n_due"))
-    n_missing = F.zeroifnull("_n_due") - F.col("n_ids") + F.col("n_extra")
-    return counts.join(sizes, scope, "left").withColumn("n_missing", n_missing).drop("_n_due")
+    n_missing = F.expr("n_due - n_ids + n_extra")
+    return _with_number_due(counts, expected, scope).withColumn("n_missing", n_missing).drop("n_due")
 
 
 def _smallest_ids(rows: DataFrame, by: Sequence[str], limit: int, name: str) -> DataFrame:
@@ -69,10 +74,10 @@ def id_set_differences(rows: DataFrame, expected: DataFrame, by: Sequence[str],
     scope = [name for name in expected.columns if name != "id"]
     numbered = materialized(with_position(expected, "position", scope, ["id"]))
     ticked = materialized(_tick_off(rows, numbered, by, scope))
+    counts = summarize(ticked, by, n_found="coalesce(sum(bit_count(ticks)), 0)", n_extra="count(id)")
     differing = checkpointed(
-        summarize(ticked, by, n_found="coalesce(sum(bit_count(ticks)), 0)", n_extra="count(id)")
-        .join(summarize(numbered, scope, n_due="count(*)"), scope, "left")
-        .selectExpr(*by, "coalesce(n_due, 0) - n_found AS n_missing", "n_extra")
+        _with_number_due(counts, expected, scope)
+        .selectExpr(*by, "n_due - n_found AS n_missing", "n_extra")
         .where("n_missing + n_extra > 0")
     )
     gaps, place = checkpointed(_first_gaps(ticked, differing, by, examples)), [*scope, "position"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gapfold.functions.numeric import all_zero, is_finite
 from gapfold.operators.id_sets import id_coverage
 from gapfold.operators.predictions import FOLD_KEY, CurrentWrites
-from gapfold.operators.reshape import for_each, row_count
+from gapfold.operators.reshape import for_each, row_count, summarize, union_named, with_sql
 
 PREDICTION_FAULTS = ("n_duplicates", "n_not_finite", "n_out_of_range", "n_missing_ids", "n_extra_ids")
 
@@ -43,25 +43,23 @@ def audit_folds(rows: DataFrame, folds: DataFrame, test: DataFrame, by: Sequence
     ``rows`` are distinct fold predictions and ``folds`` the ``(random_state, id, fold)`` table that
     says which ids each fold validates on.
     """
+    # A validation id is due in one fold and a test id in all, so one join can check both.
+    place = {"place": "IF(split = 'test', 0, shiftleft(bigint(random_state), 32) + fold)"}
+    due = union_named({"valid": folds.select("random_state", "fold", "id"), "test": test.select("id")}, "split")
+    due = with_sql(due, place).selectExpr("id", "split", "place", "true AS is_due")
     key = [*by, "random_state", "fold"]
-    is_valid, is_test = F.col("split") == "valid", F.col("split") == "test"
-    due = folds.select("random_state", "id", F.col("fold").alias("due_fold"))
-    sizes = folds.groupBy("random_state", "fold").agg(F.count("*").alias("n_due"))
-    belongs = (is_valid & F.col("due_fold").eqNullSafe(F.col("fold"))) | (is_test & F.isnotnull("in_test"))
-    complete = (F.col("n_valid") == F.zeroifnull("n_due")) & (F.col("n_test") == row_count(test))
-    return (
-        rows.join(due, ["random_state", "id"], "left")
-        .join(test.select("id", F.lit(True).alias("in_test")), "id", "left")
-        .groupBy(*key)
-        .agg(
-            F.count_if(is_valid).alias("n_valid"),
-            F.count_if(is_test).alias("n_test"),
-            F.bool_and(belongs).alias("all_belong"),
-            F.bool_and(is_finite("prediction")).alias("values_ok"),
-        )
-        .join(sizes, ["random_state", "fold"], "left")
-        .select(*key, "n_valid", "n_test", (F.col("all_belong") & complete).alias("ids_ok"), "values_ok")
+    counts = summarize(
+        with_sql(rows, place).join(due, ["id", "split", "place"], "left"),
+        key,
+        n_valid="count_if(split = 'valid')",
+        n_test="count_if(split = 'test')",
+        all_due="bool_and(is_due IS NOT NULL)",
+        values_ok=F.bool_and(is_finite("prediction")),
     )
+    sizes = summarize(folds, ["random_state", "fold"], n_due="count(*)")
+    complete = (F.col("n_valid") == F.zeroifnull("n_due")) & (F.col("n_test") == row_count(test))
+    ids_ok = (F.col("all_due") & complete).alias("ids_ok")
+    return counts.join(sizes, ["random_state", "fold"], "left").select(*key, "n_valid", "n_test", ids_ok, "values_ok")
 
 
 def plan_restarts(

@@ -78,7 +78,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 40) -> DataF
         cells.groupBy("feature").agg((F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi"))
     )
     lo, width, place = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin")
-    bin_of_value = F.least(F.lit(bins - 1), F.floor((F.col("value") - lo) * bins / width)).cast("int")
+    bin_of_value = F.least(F.lit(bins - 1), F.floor(F.try_divide((F.col("value") - lo) * bins, width))).cast("int")
     counts = cells.join(F.broadcast(ranges), "feature").groupBy("feature", bin_of_value.alias("bin")).count()
     return (
         for_each(ranges, "bin", range(bins))

@@ -72,6 +72,8 @@ def mark_sample(
     largest remainder. Groups are folds or requests, so the table of quotas is a handful of rows.
     """
     strata = [*by, *([label] if label else [])]
+    if not strata:
+        raise SettingsError("a sample needs group columns or a label")
     group = summary_window(by, "count")
     due = F.col("n_selected").cast("decimal(19,0)") * F.col("count")
     whole = F.call_function("div", due, F.col("n"))

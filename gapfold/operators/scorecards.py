@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gapfold.functions.numeric import failed_checks, is_finite
 from gapfold.functions.patterns import complete_bits, field_bits
 from gapfold.operators.auc import of_slicing, roc_auc, sliced_auc, subset
+from gapfold.operators.lookups import lookup
 from gapfold.operators.missingness import pattern_counts
 from gapfold.operators.predictions import CurrentWrites, mean_per_id
 from gapfold.operators.reshape import row_count, summarize
@@ -159,7 +160,7 @@ def gains_over_baseline(writes: CurrentWrites, labels: DataFrame, baseline: str,
     bar = aucs.where(is_baseline).select("slicing", "slice", F.col("auc").alias("baseline_auc"))
     gain = "auc - baseline_auc"
     gains = summarize(
-        aucs.where(~is_baseline).join(bar, ["slicing", "slice"], "left"),
+        lookup(aucs.where(~is_baseline), bar, ["slicing", "slice"], "left"),
         ["run_id"],
         auc_gain=F.max(of_slicing("overall", gain)),
         complete_gain=F.max(of_slicing("core_complete", gain)),

@@ -46,8 +46,12 @@ ENCODER_FEATURES = {
 }
 
 
-def _verified_data(workspace: Workspace, tables_dir: str) -> Dataset:
-    return Dataset.from_store(workspace.output("features"), Tables(workspace.spark, tables_dir).as_stored(), SPEC)
+def _verified_data(workspace: Workspace, tables_dir: str, build_features: bool = False) -> Dataset:
+    """The workspace's verified features if it has or is to have some, else the validated raw tables."""
+    store, sources = workspace.output("features"), Tables(workspace.spark, tables_dir).as_stored()
+    if build_features or store.latest() is not None:
+        return Dataset.from_store(store, sources, SPEC)
+    return Dataset.validated(sources, SPEC)
 
 
 def _train(workspace: Workspace, data: Dataset, recipe: Recipe) -> Version:
@@ -71,7 +75,7 @@ def train_oof_baseline(
     model, predictions and AUC, the averaged tables and slice metrics, and is entered in the summary.
     """
     workspace = Workspace(spark, output_dir)
-    return _rows_with_fold(_train(workspace, _verified_data(workspace, tables_dir), recipe))
+    return _rows_with_fold(_train(workspace, _verified_data(workspace, tables_dir, build_features=True), recipe))
 
 
 def train_oof_masked(
@@ -154,7 +158,7 @@ def resume_training(
     start fitted a row's model.
     """
     workspace = Workspace(spark, output_dir)
-    data = _verified_data(workspace, tables_dir)
+    data = _verified_data(workspace, tables_dir, build_features=True)
     if TrainingRun(workspace, run_id).status is None:
         TrainingRun(workspace, run_id).train(data, recipe, max_fits=first_attempt_fits)
     run = TrainingRun(workspace, run_id)

@@ -42,10 +42,11 @@ def _current_writes(predictions: DataFrame, index: DataFrame) -> DataFrame:
     """
     arriving = latest_writes(predictions).withColumn("arriving_at", F.col("written_at"))
     newest = summarize(
-        union_all([arriving, index.select(*WRITE_KEY)]),
+        union_all([arriving, index.selectExpr(*WRITE_KEY, "n AS n_rows")]),
         FOLD_KEY,
         written_at="max(written_at)",
         arriving="max(arriving_at) <=> max(written_at)",
+        n_rows="sum(n_rows)",
     )
     return newest.orderBy(*FOLD_KEY).withColumn("write_no", F.monotonically_increasing_id())
 
@@ -93,7 +94,7 @@ class FoldStore:
         One write may arrive over several loads, and loading the same rows again changes nothing.
         """
         index, version = self.index(), self._output.draft()
-        writes = Facts(_current_writes(predictions, index))
+        writes = Facts(_current_writes(predictions, index), row_counts="n_rows")
         added = version.write("rows", self._not_yet_stored(predictions, writes, index))
         finite = F.when(is_finite("prediction"), F.col("prediction"))
         entries = summarize(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gapfold.functions.draws import uniform
 from gapfold.operators import ordering
-from gapfold.operators.lookups import is_hot, lookup, salted_join
+from gapfold.operators.lookups import Facts, is_hot, lookup, salted_join
 from tests.support import assert_rows, frame, local, settings
 
 draws = random.Random(5)
@@ -71,6 +71,8 @@ def test_joins_for_hot_keys_equal_a_plain_join(spark, as_if_large, how):
     facts = frame(spark, "run string, fact int", [("hot", -1), *[(f"cold{id}", id) for id in range(0, 12000, 2)]])
     expected = rows.join(facts, "run", how).collect()
     assert_rows(lookup(rows, facts, ["run"], how), expected)
+    counted = facts.join(rows.groupBy("run").count(), "run", "left")
+    assert_rows(Facts(counted, row_counts="count").onto(rows, ["run"], how), expected)
     assert_rows(salted_join(rows, facts, ["run"], how, F.lit(5), "id"), expected)
 
 
