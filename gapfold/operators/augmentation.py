@@ -11,16 +11,11 @@ from gapfold.errors import SettingsError
 from gapfold.functions.draws import below, uniform
 from gapfold.functions.patterns import complete_bits, presence_bits
 from gapfold.operators.features import mask_fields
-from gapfold.operators.missingness import (
-    against_test_patterns,
-    can_become_target,
-    pattern_counts,
-    pattern_shift,
-)
+from gapfold.operators.missingness import against_test_patterns, can_become_target, pattern_counts, share_ratio
 from gapfold.operators.ordering import with_shuffled_position
 from gapfold.operators.reshape import into_training_folds
 from gapfold.operators.sampling import rounded_share
-from gapfold.runtime import checkpointed, spread, together
+from gapfold.runtime import checkpointed, spread
 
 _FIT = ["random_state", "fold"]
 _POOL = ["random_state", "own_fold", "bits"]
@@ -47,32 +42,40 @@ class Masking:
             raise SettingsError("the masking fraction must lie within [0, 1]")
 
 
-def _options(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: int) -> DataFrame:
-    """What each fold can draw: a target pattern and a pool of sources, as an interval of [0, 1).
+def _pools_by_target(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: int) -> DataFrame:
+    """Per fold, with its ``n`` training rows: each ``target`` pattern and the pools it may be copied from.
 
-    A pool is the rows of one other fold with one pattern. A target's probability is shared among its
-    pools by size, which makes every eligible row equally likely. Targets without a pool drop out.
-    A pool so small that each of its rows is copied a great many times gets several ``salts``.
+    A pool is the ``rows`` of one other fold with one pattern. ``importance`` leaves out the size of the
+    test table, a factor that cancels in both probabilities and weights.
     """
-    own_counts, test_counts = together(
-        rows.sparkSession,
-        lambda: checkpointed(pattern_counts(rows, masking.fields, _FIT)),
-        lambda: checkpointed(pattern_counts(test, masking.fields)),
+    pools = into_training_folds(pattern_counts(rows, masking.fields, _FIT), n_folds)
+    sized = pools.withColumn("n", F.sum("rows").over(Window.partitionBy(*_FIT)))
+    n_train = F.sum(F.expr("IF(bits = target, rows, 0)")).over(Window.partitionBy(*_FIT, "target"))
+    compatible = (
+        against_test_patterns(sized, pattern_counts(test, masking.fields), masking.fields)
+        .where(can_become_target())
+        .withColumn("importance", share_ratio(F.col("n_test"), n_train, F.col("n")))
     )
-    pools = into_training_folds(own_counts, n_folds)
-    eligible = can_become_target() if masking.compatible_sources else F.col("bits") == complete_bits(masking.fields)
-    shift = pattern_shift(pools, test_counts, masking.fields, _FIT)
-    fit = Window.partitionBy(*_FIT).orderBy("target", "own_fold", "bits")
+    if masking.compatible_sources:
+        return compatible
+    return compatible.where(F.col("bits") == complete_bits(masking.fields))
+
+
+def _options(pools: DataFrame, fraction: float) -> DataFrame:
+    """Give each fold's pairs of target and pool an interval of [0, 1) as wide as their probability.
+
+    A target's probability is shared among its pools by size, which makes every eligible row equally
+    likely. A pool so small that each of its rows is copied a great many times gets several ``salts``.
+    """
+    fit = Window.partitionBy(*_FIT)
+    in_turn = fit.orderBy("target", "own_fold", "bits")
     pool_share = F.col("rows") / F.sum("rows").over(Window.partitionBy(*_FIT, "target"))
     copies_per_source = F.sum(F.expr("n_copies * (upper - lower) / rows")).over(Window.partitionBy(*_POOL))
-    return checkpointed(
-        against_test_patterns(pools, test_counts, masking.fields)
-        .where(eligible)
-        .join(shift.select(*_FIT, "target", "importance", F.col("train_rows").alias("n")), [*_FIT, "target"])
-        .withColumn("upper", F.sum(F.col("importance") * pool_share).over(fit))
-        .withColumn("upper", F.col("upper") / F.max("upper").over(Window.partitionBy(*_FIT)))
-        .withColumn("lower", F.lag("upper", default=0.0).over(fit))
-        .withColumn("n_copies", rounded_share(masking.fraction))
+    return (
+        pools.withColumn("upper", F.sum(F.col("importance") * pool_share).over(in_turn))
+        .withColumn("upper", F.col("upper") / F.max("upper").over(fit))
+        .withColumn("lower", F.lag("upper", default=0.0).over(in_turn))
+        .withColumn("n_copies", rounded_share(fraction))
         .withColumn("salts", 1 + F.floor(copies_per_source / _COPIES_PER_BLOCK))
     )
 
@@ -109,7 +112,7 @@ def masked_copies(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: i
     Sources are numbered once within their pool and a copy finds its source by an equi-join on that
     number, so rows are never multiplied by folds or patterns.
     """
-    options = _options(rows, test, masking, n_folds)
+    options = checkpointed(_options(_pools_by_target(rows, test, masking, n_folds), masking.fraction))
     # Every cell of [0, 1) is drawn equally often, so this join stays even however likely a pattern is.
     cells = F.explode(F.sequence(below(F.col("lower"), _CELLS), below(F.col("upper"), _CELLS)))
     draws = (

@@ -40,20 +40,18 @@ def share_ratio(test_share: Column, n_train: Column, train_rows: Column) -> Colu
     return F.try_divide(test_share, F.try_divide(F.greatest(n_train, F.lit(UNSEEN_ROWS)), train_rows))
 
 
-def pattern_shift(
-    train_counts: DataFrame, test_counts: DataFrame, fields: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group and incomplete test pattern ``target``: ``importance`` and its share, ``probability``."""
+def pattern_shift(train_counts: DataFrame, test_counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per incomplete test pattern ``target``: its ``importance`` and its share of all, ``probability``."""
     test_share = F.col("n_test") / test_counts.agg(F.sum("rows")).scalar()
     return (
         against_test_patterns(train_counts, test_counts, fields)
-        .groupBy(*by, "target", "n_test")
+        .groupBy("target", "n_test")
         .agg(
             F.sum(F.when(F.col("bits") == F.col("target"), F.col("rows")).otherwise(0)).alias("n_train"),
             F.sum("rows").alias("train_rows"),
         )
         .withColumn("importance", share_ratio(test_share, F.col("n_train"), F.col("train_rows")))
-        .withColumn("probability", F.col("importance") / F.sum("importance").over(summary_window(by, "n_test")))
+        .withColumn("probability", F.col("importance") / F.sum("importance").over(summary_window([], "n_test")))
     )
 
 
