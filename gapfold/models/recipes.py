@@ -134,7 +134,7 @@ class CrossValidation:
         """Raw training rows with their copies, and the holdout if the recipe stops early."""
         rows, holdout, trees = self.folds.training(fit), None, self.recipe.trees
         if trees.patience is not None:
-            marked = materialized(mark_holdout(rows, trees.holdout_fraction, fit.seed, self.folds.spec.label))
+            marked = materialized(mark_holdout(rows, trees.holdout_fraction, fit.seed, self.folds.spec.label, by=[]))
             rows, holdout = marked.where(~F.col("holdout")), marked.where("holdout")
         if self.copies is None:
             return rows.withColumn("weight", F.lit(1.0)), holdout

@@ -6,16 +6,19 @@ picks up effects of exact values that trees smooth over, which makes it a useful
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gapfold.errors import SettingsError
+from gapfold.functions import sql
 from gapfold.functions.numeric import logit_cross_entropy
 from gapfold.models.folds import Dataset, Fit, Folds, draw_folds, scoring_keys
 from gapfold.models.runs import result_tables
@@ -60,19 +63,17 @@ class TokenSettings:
         return "full" if self.only_fold is None else "probe"
 
 
-def _one_hot(tokens: DataFrame, slots: dict[str, int]) -> tuple[PipelineModel, DataFrame]:
-    """Fit-free one-hot encoding: the vocabulary sizes are known, so no pass over the rows is needed."""
+def one_hot(slots: Mapping[str, int]) -> Column:
+    """A sparse vector with a 1 in the slot of each feature's token; ``slots`` gives each feature's size.
 
-    def slot(name: str) -> Column:
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": slots[name]}}
-        return (F.col(f"{name}_token") % slots[name]).alias(f"{name}_slot", metadata=nominal)
-
-    slotted = tokens.select("*", *map(slot, slots))
-    one_hots = [f"{name}_one_hot" for name in slots]
-    encoder = OneHotEncoder(inputCols=[f"{name}_slot" for name in slots], outputCols=one_hots, dropLast=False)
-    stages = PipelineModel([encoder.fit(slotted), VectorAssembler(inputCols=one_hots, outputCol="features")])
-    # The metadata names every slot, and would travel with every task.
-    return stages, stages.transform(slotted).select(*tokens.columns, "features").withMetadata("features", {})
+    It is read from the stored form of a vector, because ``OneHotEncoder`` would name every slot in the
+    column's metadata, which is slow for large vocabularies.
+    """
+    starts = accumulate(slots.values(), initial=0)
+    indices = sql.array(f"{start} + {name}_token % {size}" for (name, size), start in zip(slots.items(), starts))
+    sparse = sql.struct(type="0", size=str(sum(slots.values())), indices=indices, values=sql.array("1" for _ in slots))
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.expr(f"to_json({sql.struct(vector=sparse)})"), schema)["vector"]
 
 
 def _score(model: FMClassificationModel, vectors: DataFrame) -> DataFrame:
@@ -148,14 +149,16 @@ def cross_validate_tokens(
     encoder = Encoder(vocabularies, values)
     tokens = _tokenize(folds, data.test, encoder, settings)
 
+    def slots_of(fit: Fit) -> dict[str, int]:
+        return {name: min(encoder.size(name, fit.fold) + FIRST_TOKEN, settings.max_slots) for name in values}
+
     def run_fold(fit: Fit) -> tuple[DataFrame, DataFrame]:
-        slots = {name: min(encoder.size(name, fit.fold) + FIRST_TOKEN, settings.max_slots) for name in values}
-        encoding, vectors = _one_hot(tokens.where(F.col("fold") == fit.fold), slots)
+        vectors = tokens.where(F.col("fold") == fit.fold).withColumn("features", one_hot(slots_of(fit)))
         model, history = _fit_fold(vectors, settings, folds.n_tasks(fit))
         predictions, _ = together(
             spark,
             lambda: materialized(_score(model, vectors.where(F.col("split") != "train"))),
-            lambda: PipelineModel([*encoding.stages, model]).save(f"{version.path}/models/{fit.name}"),
+            lambda: model.save(f"{version.path}/models/{fit.name}"),
         )
         return predictions, history
 
@@ -183,6 +186,7 @@ def cross_validate_tokens(
         n_splits=settings.n_folds,
         only_fold=settings.only_fold,
         completed_folds=[fit.name for fit in fits],
+        slots={fit.name: slots_of(fit) for fit in fits},
         feature_groups="raw",
         data_hashes=data.fingerprints,
     )

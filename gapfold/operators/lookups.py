@@ -31,21 +31,14 @@ def fits_broadcast(facts: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0) <= {limit}")
 
 
-def _key_hash(on: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(on)})"
-
-
-def _key_among(on: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.expr(f"{_key_hash(on)} IN ({sql.literals(hashes)})" if hashes else "false")
-
-
 def is_hot(rows: DataFrame, on: Sequence[str]) -> Column:
     """True for every hot key of ``rows``, found by a sketch; false positives stay within the bound.
 
     It applies to any table whose key columns have the same names and types.
     """
-    keys = rows.selectExpr(f"{_key_hash(on)} AS key")
-    return _key_among(on, keys.freqItems(["key"], HOT_SHARE).first()[0])
+    key = f"xxhash64({', '.join(on)})"
+    hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    return F.expr(f"{key} IN ({sql.literals(hot)})" if hot else "false")
 
 
 def salted_join(
@@ -58,33 +51,21 @@ def salted_join(
 
 
 class Facts:
-    """A table with a row or a few per key, computed and measured once, to be joined onto large tables.
+    """A table with a row or a few per key, computed and measured once, to be joined onto large tables."""
 
-    If its column ``row_counts`` tells how many rows each key has, finding hot keys takes no pass over them.
-    """
-
-    def __init__(self, table: DataFrame, row_counts: str | None = None):
-        self._stored = checkpointed(table)
-        self._row_counts = row_counts
-        self.table = self._stored.drop(row_counts) if row_counts else self._stored
+    def __init__(self, table: DataFrame):
+        self.table = checkpointed(table)
         self._small = self.table.agg(fits_broadcast(self.table)).first()[0]
 
-    def _is_hot(self, rows: DataFrame, on: Sequence[str]) -> Column:
-        if self._row_counts is None:
-            return is_hot(rows, on)
-        all_rows = self._stored.agg(F.sum(self._row_counts)).scalar()
-        hot = self._stored.where(F.col(self._row_counts) > HOT_SHARE * all_rows)
-        return _key_among(on, [key for (key,) in hot.selectExpr(_key_hash(on)).collect()])
-
     def onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An 'inner', 'left', 'left_semi' or 'left_anti' join that never shuffles a hot key.
 
         Facts that measured small are broadcast whole. Otherwise only those of the hot keys are, and the
-        other rows take a shuffle join.
+        other rows take a shuffle join. Hot keys are sought in ``rows``, as a key without facts can be hot too.
         """
         if self._small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        hot = self._is_hot(rows, on)
+        hot = is_hot(rows, on)
         of_hot_keys = rows.where(hot).join(F.broadcast(self.table.where(hot)), list(on), how)
         return of_hot_keys.union(rows.where(~hot).join(self.table.hint("merge"), list(on), how))
 

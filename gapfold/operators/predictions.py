@@ -32,8 +32,8 @@ def scored_oof(run_predictions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def latest_writes(fold_predictions: DataFrame) -> DataFrame:
-    """The ``written_at`` of each fold's current write, and the ``n_rows`` of all its writes."""
-    return summarize(fold_predictions, FOLD_KEY, written_at="max(written_at)", n_rows="count(*)")
+    """The ``written_at`` of each fold's current write."""
+    return summarize(fold_predictions, FOLD_KEY, written_at="max(written_at)")
 
 
 class CurrentWrites:
@@ -49,7 +49,7 @@ class CurrentWrites:
             writes = writes.join(runs, "run_id", "left_semi")
         serial = writes.repartition("run_id").withColumn("run_no", F.monotonically_increasing_id())
         numbered = serial.withColumn("run_no", F.min("run_no").over(Window.partitionBy("run_id")))
-        self._facts = Facts(numbered, row_counts="n_rows")
+        self._facts = Facts(numbered)
         self._fold_predictions = fold_predictions
         self.table = self._facts.table
 

@@ -94,13 +94,16 @@ def mark_sample(
     )
 
 
-def mark_holdout(training_rows: DataFrame, fraction: float, seed: int, label: str | None = None) -> DataFrame:
+def mark_holdout(
+    training_rows: DataFrame, fraction: float, seed: int, label: str | None = None, by: Sequence[str] = ("fold",)
+) -> DataFrame:
     """Set aside part of each ``fold``'s training rows: adds ``n``, ``n_holdout`` and ``holdout``.
 
-    With a ``label`` the holdout is stratified. Folds draw independently of each other.
+    With a ``label`` the holdout is stratified. Folds draw independently of each other. Rows that
+    are all of one fold need no grouping ``by`` it.
     """
     size = holdout_size(fraction, keep_at_least=2 if label else 1)
-    marked = mark_sample(training_rows, ["fold"], size, uniform("holdout", seed, "fold", "id"), label)
+    marked = mark_sample(training_rows, by, size, uniform("holdout", seed, "fold", "id"), label)
     return marked.withColumnsRenamed({"n_selected": "n_holdout", "selected": "holdout"})
 
 

@@ -1,4 +1,9 @@
-"""Comparing stored runs and blending two of them."""
+"""Comparing stored runs and blending two of them.
+
+Two models that err differently score better together than either alone. A blend is
+``w * first + (1 - w) * second``, of their probabilities or of their percentile ranks. Runs are paired by
+id, never by position, and repeated rows count once.
+"""
 
 from __future__ import annotations
 

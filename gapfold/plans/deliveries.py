@@ -1,4 +1,9 @@
-"""Validating and loading delivered CSV files."""
+"""Validating and loading delivered CSV files.
+
+A delivery is accepted if its three files have exactly their headers, every line has the right cells,
+ids are present and unique per file, labels are 0 or 1, no feature is infinite, and the template lists
+the test ids in the same order. Anything less would surface much later as a bad model or export.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.errors import DataError
-from gapfold.operators.lookups import Facts
 from gapfold.operators.reshape import union_named
 from gapfold.operators.validation import require_none
 from gapfold.phone_use import LABEL, SPEC
 from gapfold.plans._refusals import refused
 from gapfold.runtime import materialized
 from gapfold.sources import deliveries
+from gapfold.sources.delivery_store import DeliveryStore
 from gapfold.sources.tables import Tables
-from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace
 from gapfold.sources.workspace_tables import ADOPTED
 
 Folders = Mapping[int, str] | None
 
-_FILES = {"train": deliveries.TRAIN_FILE, "test": deliveries.TEST_FILE, "template": deliveries.TEMPLATE_FILE}
-
 
 def _lines(spark: SparkSession, tables_dir: str, csv_folders: Folders) -> DataFrame:
     if csv_folders:
@@ -31,10 +33,6 @@ def _lines(spark: SparkSession, tables_dir: str, csv_folders: Folders) -> DataFr
     return Tables(spark, tables_dir)["delivery_lines"]
 
 
-def _faulty_files(report: DataFrame) -> DataFrame:
-    return report.where(F.size("faults") > 0).drop("accepted")
-
-
 def validate_deliveries(
     spark: SparkSession,
     tables_dir: str,
@@ -53,32 +51,10 @@ def validate_deliveries(
     rows = materialized(deliveries.parse_rows(lines, SPEC).drop(*SPEC.categorical))
     report = Workspace(spark, output_dir).publish("delivery_report", deliveries.validate(lines, rows, SPEC))
     if strict:
-        require_none(_faulty_files(report), "deliveries were refused")
+        require_none(deliveries.faulty_files(report), "deliveries were refused")
     return report.drop("faults", "fingerprint")
 
 
-def _typed_file(rows: DataFrame, file_name: str) -> DataFrame:
-    """The parsed rows of one kind of file, with that file's own columns."""
-    columns = deliveries.file_columns(SPEC)[file_name]
-    table = rows.where(F.col("file_name") == file_name).select("delivery_id", "line_no", *columns)
-    return table.withColumn(LABEL, F.col(LABEL).try_cast("int")) if file_name == deliveries.TRAIN_FILE else table
-
-
-def _ingest(workspace: Workspace, lines: DataFrame) -> Version:
-    rows = materialized(deliveries.parse_rows(lines, SPEC))
-    output = workspace.output("deliveries")
-    earlier, version = output.latest(), output.draft()
-    report = version.write("report", deliveries.validate(lines, rows, SPEC))
-    accepted = Facts(report.where("accepted").select("delivery_id"))
-    loaded = accepted.onto(rows, ["delivery_id"], "left_semi")
-    tables = {name: _typed_file(loaded, file_name) for name, file_name in _FILES.items()}
-    if earlier is not None:
-        for name in _FILES:
-            tables[name] = tables[name].unionByName(accepted.onto(earlier.read(name), ["delivery_id"], "left_anti"))
-    version.write_all(tables | {"refused": _faulty_files(report)})
-    return version.commit()
-
-
 def ingest_deliveries(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, csv_folders: Folders = None
 ) -> DataFrame:
@@ -88,8 +64,10 @@ def ingest_deliveries(
     earlier stay unless an accepted delivery with the same id replaces them, so a rerun adds nothing.
     Returns all published train and test rows.
     """
-    version = _ingest(Workspace(spark, output_dir), _lines(spark, tables_dir, csv_folders))
-    published = union_named({split: version.read(split) for split in ("train", "test")}, "split")
+    store = DeliveryStore(Workspace(spark, output_dir).output("deliveries"), SPEC)
+    store.load(_lines(spark, tables_dir, csv_folders))
+    tables = store.tables()
+    published = union_named({split: tables[split] for split in ("train", "test")}, "split")
     return published.select("delivery_id", "split", "line_no", "id", *SPEC.raw, LABEL)
 
 
@@ -107,13 +85,15 @@ def adopt_delivery(
     table. If no delivery was ever accepted there are no rows, or it raises if ``strict``.
     """
     workspace = Workspace(spark, output_dir)
-    ingested = _ingest(workspace, _lines(spark, tables_dir, csv_folders))
-    newest = ingested.read("train").agg(F.max("delivery_id")).first()[0]
+    store = DeliveryStore(workspace.output("deliveries"), SPEC)
+    loaded = store.load(_lines(spark, tables_dir, csv_folders))
+    published = store.tables()
+    newest = published["train"].agg(F.max("delivery_id")).first()[0]
     if newest is None:
-        error = DataError(f"no delivery with train rows was accepted; see {ingested.path}/refused")
+        error = DataError(f"no delivery with train rows was accepted; see {loaded.path}/refused")
         return refused(spark, error, "table_name string, delivery_id bigint, n_rows bigint", strict)
 
-    train, test, template = (ingested.read(name).where(F.col("delivery_id") == newest) for name in _FILES)
+    train, test, template = (table.where(F.col("delivery_id") == newest) for table in published.values())
     tables = {
         "survey_train": train.drop("delivery_id", "line_no"),
         "survey_test": test.drop("delivery_id", "line_no"),

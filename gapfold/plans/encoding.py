@@ -1,4 +1,8 @@
-"""Model inputs from encoders that are fitted on each stored training fold only."""
+"""Model inputs from encoders that are fitted on each stored training fold only.
+
+Fold f is fitted on the rows of all other folds and applied to its own rows ('valid') and to the test
+table, so nothing about a validation row can shape its encoding.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Building, reading and extending feature tables."""
+"""Building, reading and extending feature tables.
+
+The 45 features are the 12 raw answers, their missing flags and summaries, and the totals, ratios,
+differences, logs and interactions defined in :mod:`gapfold.phone_use`.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Metrics and rankings of stored runs, from the current write of each of their folds."""
+"""Metrics and rankings of stored runs, from their per-fold predictions.
+
+Only the newest write of each fold counts, repeated rows once, and of those the 'valid' rows whose id is
+in the labelled table. The spread over folds and seeds tells whether a small gain in AUC is real.
+"""
 
 from __future__ import annotations
 

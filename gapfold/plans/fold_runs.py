@@ -1,4 +1,7 @@
-"""Storing, finalizing and restarting runs from their per-fold predictions."""
+"""Storing, finalizing and restarting runs from their per-fold predictions.
+
+A fold may have been written several times; its newest write replaces the older ones whole.
+"""
 
 from __future__ import annotations
 

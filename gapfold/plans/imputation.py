@@ -1,4 +1,8 @@
-"""Training imputers for the core fields, and judging stored imputer runs."""
+"""Training imputers for the core fields, and judging stored imputer runs.
+
+An imputer is tested by hiding observed cells and comparing its guesses with the truth. Its output may
+feed a classifier only if it clearly beats guessing the median, which is what the gate decides.
+"""
 
 from __future__ import annotations
 

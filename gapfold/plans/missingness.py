@@ -1,4 +1,9 @@
-"""Describing which fields rows lack, and imitating the test table's gaps in training data."""
+"""Describing which fields rows lack, and imitating the test table's gaps in training data.
+
+Models do worst on incomplete rows, and the test table has other gaps than the labelled one. Masked
+copies give a classifier practice on those gaps; hidden cells give an imputer questions with known answers.
+A pattern has one character per field: '1' observed, '0' missing or hidden.
+"""
 
 from __future__ import annotations
 

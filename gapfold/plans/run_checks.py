@@ -1,4 +1,4 @@
-"""Finding stored prediction tables that are invalid or do not line up."""
+"""Finding stored prediction tables that are invalid or do not line up, before they are blended or exported."""
 
 from __future__ import annotations
 

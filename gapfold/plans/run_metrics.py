@@ -1,4 +1,10 @@
-"""Metrics of every stored run, from its averaged out-of-fold predictions."""
+"""Metrics of every stored run, from its averaged out-of-fold predictions.
+
+A run is judged on its distinct 'oof' rows whose id is in the labelled table, and against that table's
+labels, since its own copy of them may be wrong. AUC is exact with ties counting half; it is null without
+both classes or with a score that is not finite. Slices matter because the test table lacks core fields
+at other rates than the labelled one.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Drawing folds, samples and holdouts, and checking stored fold tables."""
+"""Drawing folds, samples and holdouts, and checking stored fold tables.
+
+Sizes are exact, and a seed gives the same rows whatever their order or partitioning.
+"""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Cross-validated classifiers, each published as a run in ``output_dir``.
 
-A run's id follows from its recipe and data. Starting the same job again in the same folder finishes
+A tree run's id follows from its recipe and data. Starting the same job again in the same folder finishes
 the run if it was stopped, and otherwise returns its stored result.
 """
 
@@ -229,6 +229,7 @@ def classify_exact_values(
 
     ``settings`` can make it a one-fold probe or a smoke run.
     """
-    tables = Tables(spark, tables_dir)
-    result = cross_validate_tokens(Workspace(spark, output_dir), Dataset.of(SPEC, tables.train, tables.test), settings)
+    workspace = Workspace(spark, output_dir)
+    result = cross_validate_tokens(workspace, _verified_data(workspace, tables_dir), settings)
+    workspace.record_runs(result)
     return _rows_with_fold(result).withColumn("gate_passed", F.lit(result.read("gate").first().passed))

@@ -158,6 +158,11 @@ def validate(lines: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def faulty_files(report: DataFrame) -> DataFrame:
+    """The rows of a :func:`validate` report that got their delivery refused."""
+    return report.where(F.size("faults") > 0).drop("accepted")
+
+
 def compare_id_order(lines: DataFrame) -> DataFrame:
     """Per delivery, whether the template lists the test ids in the same order, comparing them as text."""
     ids = _body(lines, TEST_FILE, TEMPLATE_FILE).withColumn("id", F.substring_index("line_text", ",", 1))

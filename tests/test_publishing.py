@@ -13,10 +13,11 @@ from gapfold.operators import ledger as ledger_operators
 from gapfold.operators.blending import Blend
 from gapfold.operators.merges import conform, patch, upsert
 from gapfold.operators.predictions import align_predictions
-from gapfold.phone_use import BASELINE_RUN, LABEL, LEADING_RUN, PARTNER_RUN
+from gapfold.phone_use import BASELINE_RUN, LABEL, LEADING_RUN, PARTNER_RUN, SPEC
 from gapfold.plans import blending, deliveries, fold_metrics, fold_runs, ledger, run_checks, submissions
 from gapfold.sources import exports
 from gapfold.sources.deliveries import read_delivery_folders
+from gapfold.sources.delivery_store import DeliveryStore
 from gapfold.sources.fold_store import FoldStore
 from gapfold.sources.tables import SCHEMAS, Tables
 from gapfold.sources.versions import Output
@@ -63,13 +64,22 @@ def test_ingesting_again_adds_nothing_and_a_refusal_changes_nothing(spark, tmp_p
     resent = delivery_lines({1: delivery(), 2: delivery(train=["1,{},7"])})
     later = write_tables(tmp_path / "later", delivery_lines=resent)
     assert_rows(deliveries.ingest_deliveries(spark, later, output), first)
-    assert published(spark, output, "deliveries", "template").count() == 4
+    assert published(spark, output, "deliveries", "train").count() == 0
     refused = published(spark, output, "deliveries", "refused").select("delivery_id", "file_name", "faults")
     assert_rows(refused, [(2, "train.csv", ["bad_labels"])])
     with pytest.raises(DataError, match="bad_labels"):
         deliveries.validate_deliveries(spark, later, strict=True)
 
 
+def test_a_corrected_delivery_replaces_its_earlier_rows(spark, tmp_path):
+    store = DeliveryStore(Output(spark, str(tmp_path)), SPEC)
+    for arriving in ({1: delivery(), 2: delivery()}, {2: delivery(train=["9,{},1"])}):
+        store.load(frame(spark, SCHEMAS["delivery_lines"], delivery_lines(arriving)))
+    tables = store.tables()
+    assert_rows(tables["train"].select("delivery_id", "id"), [(1, 1), (1, 2), (2, 9)])
+    assert tables["template"].count() == 4
+
+
 def test_invalid_predictions_raise_when_strict(spark, odd):
     with pytest.raises(DataError):
         run_checks.check_predictions(spark, odd, strict=True)
