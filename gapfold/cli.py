@@ -9,7 +9,8 @@ import inspect
 import json
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +22,8 @@ from gapfold.runtime import build_session
 Job = Callable[..., DataFrame]
 
 
-def available_jobs() -> dict[str, Job]:
-    """The public functions of :mod:`gapfold.plans` that take ``(spark, tables_dir)``."""
-    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(module.name) for module in found]
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of ``modules`` that take ``(spark, tables_dir)``."""
     return {
         name: job
         for module in modules
@@ -33,6 +32,12 @@ def available_jobs() -> dict[str, Job]:
     }
 
 
+def available_jobs() -> dict[str, Job]:
+    """The jobs of :mod:`gapfold.plans`."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*[importlib.import_module(module.name) for module in found])
+
+
 def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     """Keyword arguments from ``NAME=JSON`` texts. An object changes fields of the default settings."""
     parameters = inspect.signature(job).parameters
@@ -57,9 +62,9 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Exit status 0 if the job ran, 1 if it refused its input or settings."""
-    jobs = available_jobs()
+    jobs = jobs or available_jobs()
     listing = "\n".join(f"  {name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items()))
     parser = argparse.ArgumentParser(
         prog="gapfold", description=__doc__, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter

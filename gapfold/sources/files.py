@@ -41,16 +41,21 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that appears whole or not at all, and return its URI. An existing file is never replaced."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise StorageError(f"{path} already exists")
     _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(pending, location):
         raise StorageError(f"could not create {path}")
+    return system.makeQualified(location).toUri().toString()
+
+
+def create_json(spark: SparkSession, path: str, content: dict) -> None:
+    create_file(spark, path, json.dumps(content, indent=2).encode())
