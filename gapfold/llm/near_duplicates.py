@@ -56,7 +56,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         digests = [xxhash.xxh3_128_digest(kept.values[a:b]) if b > a else None for a, b in pairwise(kept.offsets)]
         return as_struct(n_shingles=sets.sizes, digest=pa.array(digests, pa.binary()), shingles=kept.to_arrow())
 
-    private = stored(_private_shingles(texts, similarity)).withColumnRenamed("doc_id", "counted_id")
+    private = _private_shingles(texts, similarity).withColumnRenamed("doc_id", "counted_id")
     # A row without an id gets a key that spreads such rows and, by the second condition, matches nothing.
     matches = (F.coalesce("doc_id", "text_key") == F.col("counted_id")) & F.col("doc_id").isNotNull()
     describe = batch_function(

@@ -27,16 +27,15 @@ from gapfold.llm.components import merge_roots
 from gapfold.llm.frames import stored
 from gapfold.llm.shingles import ShingleSets, Similarity
 from gapfold.llm.workers import prepare_workers
-from gapfold.operators.lookups import Facts
-from gapfold.operators.reshape import summarize, union_all
-from gapfold.runtime import shuffle_partitions
+from gapfold.operators.lookups import Facts, lookup
+from gapfold.operators.reshape import summarize, union_all, with_sql
 
 N_PIVOTS = 8
 
 # A point's load is its number of shingles plus this, so that a bound on load also bounds the number of points.
 POINT_LOAD = 128
-# A region is split if it exceeds a task's fair share of all load, taken to lie between these.
-MIN_REGION_LOAD, MAX_REGION_LOAD = 1 << 16, 1 << 21
+# What one task may hold: 16 MB of shingles, or 16,000 points.
+MAX_REGION_LOAD = 1 << 21
 # Pivots have failed to separate a region if a part keeps more than this share of it.
 STALLED_SHARE = 0.7
 
@@ -126,7 +125,6 @@ def _crowded_regions(points: DataFrame, max_load: int) -> DataFrame:
         n_points="count(*)",
         region_load="sum(load)",
         has_pairs=f"bit_or(side) IN ({INSIDE}, {LEFT | RIGHT})",
-        stalled=f"coalesce(sum(load) > {STALLED_SHARE} * max(parent_load), false)",
         left_blocks=f"int(ceil(sum(IF(side = {RIGHT}, 0, load)) / {block_load}))",
         right_blocks=f"int(ceil(sum(IF(side = {LEFT}, 0, load)) / {block_load}))",
     )
@@ -142,7 +140,7 @@ def _placed_by_pivots(points: DataFrame, radius: float, level: int) -> DataFrame
         .agg(F.min_by("shingles", F.struct(lot, "point")).alias("pivot"))
         .selectExpr("region AS pivot_region", "explode(sequence(0, blocks - 1)) AS pivot_block", "cell", "pivot")
     )
-    dealt = points.select(*_POINT_COLUMNS, "region_load", F.pmod(F.hash("point"), blocks).alias("block"))
+    dealt = points.withColumn("block", F.pmod(F.hash("point"), blocks))
 
     def place(block: pa.Table, chosen: pa.Table) -> pa.Table:
         sets, centres = map(ShingleSets.from_arrow, (block["shingles"], chosen.sort_by("cell")["pivot"]))
@@ -154,28 +152,30 @@ def _placed_by_pivots(points: DataFrame, radius: float, level: int) -> DataFrame
     return both.applyInArrow(place, f"{dealt.schema.toNullable().toDDL()}, home int, near array<int>").drop("block")
 
 
-def _placed_by_lot(points: DataFrame, level: int) -> DataFrame:
-    return points.selectExpr(
-        *_POINT_COLUMNS,
-        "region_load",
-        f"int(pmod(xxhash64(point, {level}), IF(side = {RIGHT}, right_blocks, left_blocks))) AS home",
-        f"sequence(0, IF(side = {RIGHT}, left_blocks, right_blocks) - 1) AS near",
-    )
+def _into_parts(placed: DataFrame) -> DataFrame:
+    """A row for each point in its cell and at every border that it is near, with that ``part`` and its side there."""
+    side = f"""CASE WHEN side != {INSIDE} THEN side WHEN home < other THEN {LEFT} WHEN home > other THEN {RIGHT}
+               ELSE {INSIDE} END"""
+    part = f"concat_ws('/', region, IF(side = {RIGHT}, other || '-' || home, home || '-' || other))"
+    copies = placed.withColumn("other", F.explode("near")).withColumn("side", F.expr(side))
+    return copies.withColumn("part", F.expr(part))
 
 
 def _split(points: DataFrame, radius: float, level: int) -> DataFrame:
-    """Move the points of crowded regions to their cells, and copy them to the borders that they are near."""
-    by_pivots = _placed_by_pivots(points.where("has_pairs AND NOT stalled"), radius, level)
-    placed = by_pivots.unionByName(_placed_by_lot(points.where("has_pairs AND stalled"), level))
-    side = f"""CASE WHEN side != {INSIDE} THEN side WHEN home < other THEN {LEFT} WHEN home > other THEN {RIGHT}
-               ELSE {INSIDE} END"""
-    name = f"concat_ws('/', region, IF(side = {RIGHT}, other || '-' || home, home || '-' || other))"
-    return (
-        placed.withColumn("other", F.explode("near"))
-        .withColumn("side", F.expr(side))
-        .withColumn("region", F.expr(name))
-        .select(*_POINT_COLUMNS, F.col("region_load").alias("parent_load"))
-    )
+    """Replace crowded regions by their parts.
+
+    Before any set is copied, the parts that the pivots would give are weighed. A region is cut by lot instead if one
+    of them is hardly lighter, or if they need more than twice the copies.
+    """
+    placed = stored(_placed_by_pivots(points.where("has_pairs"), radius, level))
+    region = ["region", "region_load", "left_blocks", "right_blocks"]
+    parts = summarize(_into_parts(placed), [*region, "part"], load="sum(load)")
+    stalled = f"max(load) > {STALLED_SHARE} * region_load OR sum(load) > (left_blocks + right_blocks) * region_load"
+    judged = lookup(placed, summarize(parts, region, stalled=stalled).select("region", "stalled"), ["region"])
+    block = f"int(pmod(xxhash64(point, {level}), IF(side = {RIGHT}, right_blocks, left_blocks)))"
+    facing = f"sequence(0, IF(side = {RIGHT}, left_blocks, right_blocks) - 1)"
+    chosen = with_sql(judged, {"home": f"IF(stalled, {block}, home)", "near": f"IF(stalled, {facing}, near)"})
+    return _into_parts(chosen).withColumn("region", F.col("part")).select(*_POINT_COLUMNS)
 
 
 def voronoi_join(points: DataFrame, similarity: Similarity, max_load: int = MAX_REGION_LOAD) -> DataFrame:
@@ -186,16 +186,12 @@ def voronoi_join(points: DataFrame, similarity: Similarity, max_load: int = MAX_
     edges span the components, and ``n_links`` adds up to the copies of all points that it links with.
     No task gets a region of more than ``max_load``, except one of at most :data:`N_PIVOTS` huge points.
     """
-    spark = points.sparkSession
-    prepare_workers(spark)
-    start = {"region": "string(region)", "side": INSIDE, "load": f"size(shingles) + {POINT_LOAD}"}
-    points = points.withColumns({name: F.expr(str(value)) for name, value in start.items()})
-    points = stored(points.select(*_POINT_COLUMNS, F.lit(None).cast("bigint").alias("parent_load")))
-    fair_share = (points.agg(F.sum("load")).first()[0] or 0) // shuffle_partitions(spark)
-    max_load = min(max_load, max(MIN_REGION_LOAD, fair_share))
-
+    prepare_workers(points.sparkSession)
+    start = {"region": "string(region)", "side": str(INSIDE), "load": f"size(shingles) + {POINT_LOAD}"}
+    points = stored(with_sql(points, start).select(*_POINT_COLUMNS))
     fitting = []
-    while not (crowded := Facts(_crowded_regions(points, max_load))).table.isEmpty():
+    while (too_heavy := _crowded_regions(points, max_load)).count():
+        crowded = Facts(too_heavy)
         fitting.append(crowded.onto(points, ["region"], "left_anti"))
         points = stored(_split(crowded.onto(points, ["region"]), similarity.radius, level=len(fitting)))
     regions = union_all([*fitting, points]).select(*_POINT_COLUMNS).groupBy("region")

@@ -109,10 +109,11 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert_clashing_columns_kept(kept)
 
 
-def test_components_of_a_shuffled_chain_and_a_hot_node(spark, as_if_large):
+@pytest.mark.parametrize("few_edges", [0, 10_000])
+def test_components_of_a_shuffled_chain_and_a_hot_node(spark, as_if_large, few_edges):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*itertools.pairwise(chain), *[(2_000, node) for node in range(1_000, 2_000)], (5_000, 5_000)]
-    roots = connected_components(frame(spark, "one bigint, other bigint", edges).repartition(8))
+    roots = connected_components(frame(spark, "one bigint, other bigint", edges).repartition(8), few_edges)
     assert_rows(roots, [(node, 0) for node in range(1, 300)] + [(node, 1_000) for node in range(1_001, 2_001)])
 
 
