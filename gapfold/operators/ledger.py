@@ -33,6 +33,17 @@ OLD_NAMES = {"oof_auc": "oof_auc_mean", "seed_auc_std": "oof_auc_std", "seeds":
 PROFILES = ("smoke", "dev", "final", "base")
 _FROM_EVENTS = ("public_lb", "private_lb", "notes", "submission_csv")
 
+METRICS = (
+    "oof_auc",
+    "core_complete_auc",
+    "core_incomplete_auc",
+    "test_pattern_weighted_auc",
+    "seed_auc_mean",
+    "seed_auc_std",
+    "fold_auc_mean",
+    "fold_auc_std",
+)
+
 # What people and later jobs record about a run. A sync keeps it unless it has a new value.
 PRESERVED = (
     "feature_groups",
@@ -77,8 +88,12 @@ def summary_rows(runs: DataFrame) -> DataFrame:
 
 
 def sync_summary(summary: DataFrame, runs: DataFrame) -> DataFrame:
-    """Upsert ``runs`` (see :func:`summary_rows`) into a summary of any layout; adds ``action``."""
-    return upsert(conform_summary(summary), summary_rows(runs), ["run_id"], PRESERVED)
+    """Upsert ``runs`` (see :func:`summary_rows`) into a summary of any layout; adds ``action``.
+
+    A metric that ``runs`` has no column for was not measured again, and keeps its stored value.
+    """
+    unmeasured = [name for name in METRICS if name not in runs.columns]
+    return upsert(conform_summary(summary), summary_rows(runs), ["run_id"], [*PRESERVED, *unmeasured])
 
 
 def _non_empty(name: str) -> Column:

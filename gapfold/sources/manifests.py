@@ -20,10 +20,13 @@ def parse_manifests(documents: DataFrame) -> DataFrame:
     """Turn ``(run_id, manifest)`` rows into typed columns, skipping all but wholly valid JSON.
 
     ``from_json`` keeps what it read before an error and ignores trailing text, so a cut-off file
-    could pass as completed. A marker placed after the document is reached only if all of it parses.
+    could pass as completed. The document is therefore wrapped in an object that ends with its checksum, which
+    it cannot hold itself. That is reached only if all of it parses, and must be the only other member.
     """
-    marked = F.concat(F.lit('{"document":'), "manifest", F.lit(',"whole":true}'))
-    is_whole = F.from_json(marked, "whole boolean", _STRICT)["whole"]
+    checksum = F.md5("manifest")
+    marked = F.concat(F.lit('{"document":'), "manifest", F.lit(',"checksum":"'), checksum, F.lit('"}'))
+    parses = F.from_json(marked, "checksum string", _STRICT)["checksum"] == checksum
+    is_whole = parses & (F.size(F.json_object_keys(marked)) == 2)
     fields = F.from_json("manifest", MANIFEST_SCHEMA, _STRICT)
     return documents.select("run_id", F.inline(F.when(is_whole, F.array(fields))))
 
