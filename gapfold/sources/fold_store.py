@@ -53,8 +53,8 @@ def _current_writes(predictions: DataFrame, index: DataFrame) -> DataFrame:
 class FoldStore:
     """Each load adds one folder of new rows and a new index of every fold's current write.
 
-    Rows are sorted by fold, so Parquet statistics let a reader skip to one fold, and thousands of tiny
-    folds still share a few files. Replacing a fold writes that fold's rows only.
+    Rows are laid out by fold and id, and the index names the files of each fold, so a reader opens only those.
+    A large fold spans many files, and thousands of tiny folds share one. Replacing a fold writes that fold's rows only.
     """
 
     def __init__(self, output: Output):
@@ -62,12 +62,12 @@ class FoldStore:
         self._output = output
 
     def index(self) -> DataFrame:
-        """Row counts and sums of the current writes, per split and the ``location`` that holds them."""
+        """Row counts and sums of the current writes, per split and ``location``, a file that holds them."""
         version = self._output.latest()
         return version.read("index") if version else literal_rows(self.spark, _INDEX_SCHEMA)
 
     def _rows_at(self, entries: DataFrame) -> DataFrame:
-        """All rows of the loads that the index ``entries`` point to, current or not."""
+        """All rows of the files that the index ``entries`` point to, current or not."""
         locations = [row.location for row in entries.select("location").distinct().collect()]
         if not locations:
             return literal_rows(self.spark, _ROW_SCHEMA)
@@ -79,13 +79,14 @@ class FoldStore:
         return lookup(self._rows_at(entries).where(folds), entries.select(*WRITE_KEY), WRITE_KEY, "left_semi")
 
     def _not_yet_stored(self, predictions: DataFrame, writes: Facts, index: DataFrame) -> DataFrame:
-        """The distinct rows of current ``writes`` that the store lacks, sorted by fold within each task."""
+        """The distinct rows of current ``writes`` that the store lacks, in ranges of fold and id."""
         fresh = writes.onto(predictions, WRITE_KEY).select(*_ROW_KEY, "prediction").dropDuplicates(_ROW_KEY)
         if self._output.latest() is not None:
             continued = self._rows_at(index.join(writes.table.where("arriving"), WRITE_KEY, "left_semi"))
             stored = writes.onto(continued, WRITE_KEY).where("arriving")
             fresh = fresh.join(stored.hint("merge"), _ROW_KEY, "left_anti")
-        return writes.onto(fresh, ["write_no"]).sortWithinPartitions("write_no").drop("write_no", "arriving")
+        ranged = writes.onto(fresh, ["write_no"]).repartitionByRange("write_no", "id")
+        return ranged.sortWithinPartitions("write_no", "id").drop("write_no", "arriving")
 
     def load(self, predictions: DataFrame) -> None:
         """Add rows in any order. Outdated writes and rows already stored are ignored.
@@ -97,12 +98,11 @@ class FoldStore:
         added = version.write("rows", self._not_yet_stored(predictions, writes, index))
         finite = F.when(is_finite("prediction"), F.col("prediction"))
         entries = summarize(
-            added,
-            [*WRITE_KEY, "split"],
+            added.withColumn("location", F.concat(F.lit(f"{version.name}/rows/"), "_metadata.file_name")),
+            [*WRITE_KEY, "split", "location"],
             n=F.count("*"),
             n_finite=F.count(finite),
             finite_sum=F.sum(finite),
-            location=F.lit(f"{version.name}/rows"),
         )
         version.write("index", index.join(writes.table, WRITE_KEY, "left_semi").unionByName(entries))
         version.commit()
