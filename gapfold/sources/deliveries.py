@@ -16,9 +16,11 @@ from gapfold.functions import sql
 from gapfold.functions.cells import cell_text, parse_integer, parse_number, split_cells, unless_missing
 from gapfold.functions.numeric import failed_checks
 from gapfold.operators.fingerprints import fingerprint_of
+from gapfold.operators.lookups import lookup
 from gapfold.operators.ordering import with_line_position
 from gapfold.operators.reshape import for_each, summarize, union_all, with_sql
-from gapfold.runtime import materialized
+from gapfold.runtime import literal_rows, materialized
+from gapfold.sources import files
 from gapfold.spec import TableSpec
 
 TRAIN_FILE = "train.csv"
@@ -42,21 +44,21 @@ def file_columns(spec: TableSpec) -> dict[str, list[str]]:
 def read_delivery_folders(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
     """Read the CSV files in each delivery's folder as numbered lines.
 
-    A large file is read in many splits. Lines are numbered within their split, and the sizes of the
-    earlier splits are added on.
+    All folders are one scan, and a large file is read in many splits. Lines are numbered within their split, and
+    the sizes of the earlier splits are added on.
     """
-    lines = materialized(
-        union_all(
-            spark.read.text(folder, pathGlobFilter="*.csv").select(
-                F.lit(delivery).cast("bigint").alias("delivery_id"),
-                F.col("_metadata.file_name"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("serial"),
-                F.col("value").alias("line_text"),
-            )
-            for delivery, folder in folders.items()
-        )
+    listed = [{"delivery_id": int(key), "folder": files.uri(spark, folder)} for key, folder in folders.items()]
+    without_scheme = "^[^:]*:/+"
+    owners = literal_rows(spark, "delivery_id bigint, folder string", listed)
+    found = spark.read.text(sorted(set(folders.values())), pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+        F.regexp_replace("_metadata.file_path", f"{without_scheme}|/[^/]*$", "").alias("folder"),
+        F.col("_metadata.file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
+    owners = owners.withColumn("folder", F.regexp_replace("folder", without_scheme, ""))
+    lines = materialized(lookup(found, owners, ["folder"]).drop("folder"))
     split = [*_FILE, "split_start"]
     through = F.sum("lines").over(Window.partitionBy(*_FILE).orderBy("split_start"))
     shifts = (

@@ -20,6 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob ``pattern`` matches any path."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -54,7 +65,7 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> str:
         stream.close()
     if not system.rename(pending, location):
         raise StorageError(f"could not create {path}")
-    return system.makeQualified(location).toUri().toString()
+    return uri(spark, path)
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:

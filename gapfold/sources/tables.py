@@ -9,13 +9,11 @@ from gapfold.errors import StorageError
 from gapfold.functions.patterns import presence_bits
 from gapfold.operators.merges import conform
 from gapfold.operators.reconstruction import latent_columns
-from gapfold.operators.reshape import union_all
 from gapfold.phone_use import CORE, LABEL, SEED, SPEC
-from gapfold.runtime import literal_rows
 from gapfold.sources import files
 from gapfold.sources.manifests import parse_manifests
 from gapfold.sources.workspace import Workspace
-from gapfold.sources.workspace_tables import ADOPTED, table_parts
+from gapfold.sources.workspace_tables import ADOPTED, exported_encoder_outputs, workspace_table
 
 LATENT_COLUMNS = latent_columns(6)
 RECONSTRUCTION_COLUMNS = tuple(sorted(f"recon_{name}" for name in CORE))
@@ -70,8 +68,13 @@ class Tables:
         schema = SCHEMAS[name]
         if path := self._path(name):
             return self.spark.read.schema(schema).parquet(path)
-        parts = table_parts(Workspace(self.spark, self.folder), name) or [literal_rows(self.spark, schema)]
-        return union_all(conform(part, schema, {LABEL: "label"}) for part in parts)
+        return conform(workspace_table(Workspace(self.spark, self.folder), name), schema, {LABEL: "label"})
+
+    def encoder_outputs(self) -> DataFrame:
+        """The stored encoder outputs, or a workspace's latent export, with however many latents they have."""
+        if path := self._path("encoder_outputs"):
+            return self.spark.read.parquet(path)
+        return exported_encoder_outputs(Workspace(self.spark, self.folder).output("latents").current())
 
     @property
     def train(self) -> DataFrame:

@@ -6,52 +6,95 @@ stored runs also works on the runs trained in the workspace.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapfold.operators.lookups import lookup
+from gapfold.operators.reconstruction import latent_columns
+from gapfold.operators.reshape import summarize, union_all, with_sql
+from gapfold.runtime import literal_rows
 from gapfold.sources import files
 from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace
 
 ADOPTED = "tables"
 
+_VERSIONS = "v[0-9][0-9][0-9][0-9][0-9][0-9]*"
+
+
+def _folder_above(path: str, levels: int) -> Column:
+    return F.regexp_replace(path, f"(/[^/]*){{{levels}}}$", "")
+
+
+def _current_versions(workspace: Workspace, outputs: str) -> DataFrame:
+    """The ``output`` folders that match a glob, each with its newest committed ``version`` and its ``manifest``."""
+    pattern = f"{workspace.folder}/{outputs}/{_VERSIONS}/manifest.json"
+    if not files.matches_any(workspace.spark, pattern):
+        return literal_rows(workspace.spark, "output string, version string, manifest string")
+    path = "_metadata.file_path"
+    found = workspace.spark.read.text(pattern, wholetext=True, recursiveFileLookup=True).select(
+        _folder_above(path, 2).alias("output"), _folder_above(path, 1).alias("version"), "value"
+    )
+    newest = summarize(found, ["output"], newest="max(struct(length(version), version, value AS manifest))")
+    return newest.select("output", "newest.version", "newest.manifest")
+
+
+def _rows_of(workspace: Workspace, outputs: str, tables: str, schema: str, versions: DataFrame) -> DataFrame:
+    """The ``tables`` of the given ``versions`` of all matching outputs, from one scan; ``table`` tells which."""
+    pattern = f"{workspace.folder}/{outputs}/{_VERSIONS}/{tables}"
+    if files.matches_any(workspace.spark, pattern):
+        rows = workspace.spark.read.schema(schema).parquet(pattern, recursiveFileLookup=True)
+        rows = rows.withColumn("path", F.col("_metadata.file_path"))
+    else:
+        rows = literal_rows(workspace.spark, f"{schema}, path string")
+    origin = {"version": _folder_above("path", 2), "table": F.substring_index(_folder_above("path", 1), "/", -1)}
+    return lookup(rows.withColumns(origin), versions, ["version"])
+
+
+def _name_after(folder: str) -> Column:
+    """The name in ``output`` that follows the last ``folder``. Paths come as URIs, in which a plus means itself."""
+    name = F.regexp_extract("output", f".*/{folder}/([^/]+)", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("run_id")
+
+
+def _run_manifests(workspace: Workspace) -> DataFrame:
+    return _current_versions(workspace, "runs/*").select(_name_after("runs"), "version", "manifest")
+
 
-def _run_states(workspace: Workspace) -> Iterator[tuple[str, Version]]:
-    for run_id in files.child_names(workspace.spark, f"{workspace.folder}/runs"):
-        if state := workspace.output("runs", run_id).latest():
-            yield run_id, state
+def _run_predictions(workspace: Workspace) -> DataFrame:
+    results = _run_manifests(workspace).where("get_json_object(manifest, '$.status') = 'completed'").drop("manifest")
+    rows = _rows_of(workspace, "runs/*", "{oof,test}", "id bigint, label int, prediction double", results)
+    return rows.withColumnRenamed("table", "split")
 
 
-def _run_manifests(workspace: Workspace) -> Iterator[DataFrame]:
-    if paths := [f"{state.path}/manifest.json" for _, state in _run_states(workspace)]:
-        documents = workspace.spark.read.text(paths, wholetext=True)
-        yield documents.selectExpr("get_json_object(value, '$.run_id') AS run_id", "value AS manifest")
+def _fold_predictions(workspace: Workspace) -> DataFrame:
+    written_at = F.get_json_object("manifest", "$.written_at").alias("written_at")
+    fits = _current_versions(workspace, "runs/*/fits/*").select(_name_after("runs"), "version", written_at)
+    schema = "random_state int, fold int, split string, id bigint, prediction double"
+    return _rows_of(workspace, "runs/*/fits/*", "predictions", schema, fits)
 
 
-def _run_predictions(workspace: Workspace) -> Iterator[DataFrame]:
-    for run_id, state in _run_states(workspace):
-        if state.manifest["status"] == "completed":
-            for split in ("oof", "test"):
-                yield state.read(split).withColumns({"run_id": F.lit(run_id), "split": F.lit(split)})
+def _reconstruction_cells(workspace: Workspace) -> DataFrame:
+    evaluations = _current_versions(workspace, "imputers/*/evaluation").select(_name_after("imputers"), "version")
+    schema = """fold int, id bigint, repeat_no int, field string, hidden boolean, y_true double, y_pred double,
+                median_baseline double, mask_pattern string"""
+    return _rows_of(workspace, "imputers/*/evaluation", "cells", schema, evaluations).where("hidden")
 
 
-def _fold_predictions(workspace: Workspace) -> Iterator[DataFrame]:
-    for run_id, _ in _run_states(workspace):
-        for name in files.child_names(workspace.spark, f"{workspace.folder}/runs/{run_id}/fits"):
-            if fit := workspace.output("runs", run_id, "fits", name).latest():
-                origin = {"run_id": F.lit(run_id), "written_at": F.lit(fit.manifest["written_at"])}
-                yield fit.read("predictions").withColumns(origin)
+def exported_encoder_outputs(export: Version) -> DataFrame:
+    """A latent export as one row per id and encoder, with a column for each latent, however many there are."""
+    encoded = union_all([export.read("train").drop("n_encoders"), export.read("test_by_fold")])
+    places = enumerate(latent_columns(export.manifest["latent_size"]))
+    return with_sql(encoded, {name: f"latent[{place}]" for place, name in places}).drop("latent")
 
 
-def _fold_assignments(workspace: Workspace) -> Iterator[DataFrame]:
-    yield workspace.output("folds").current().read("folds").withColumn("fold_set", F.lit("classifier"))
+def _fold_assignments(workspace: Workspace) -> DataFrame:
+    return workspace.output("folds").current().read("folds").withColumn("fold_set", F.lit("classifier"))
 
 
-def _no_history(_workspace: Workspace) -> Iterator[DataFrame]:
+def _no_history(workspace: Workspace) -> DataFrame:
     """A project that began in this workspace has no older ledger to start from."""
-    return iter(())
+    return literal_rows(workspace.spark, "run_id string")
 
 
 _READERS = {
@@ -59,12 +102,13 @@ _READERS = {
     "run_predictions": _run_predictions,
     "fold_predictions": _fold_predictions,
     "fold_assignments": _fold_assignments,
+    "reconstruction_cells": _reconstruction_cells,
     "experiment_ledger": _no_history,
     "ledger_events": _no_history,
 }
 
 
-def table_parts(workspace: Workspace, name: str) -> list[DataFrame]:
-    """The pieces that make up an input table, in a workspace that has adopted a delivery."""
+def workspace_table(workspace: Workspace, name: str) -> DataFrame:
+    """The rows of an input table, in a workspace that has adopted a delivery. No plan grows with the runs."""
     adopted = workspace.output(ADOPTED).current()
-    return list(_READERS[name](workspace)) if name in _READERS else [adopted.read(name)]
+    return _READERS[name](workspace) if name in _READERS else adopted.read(name)
