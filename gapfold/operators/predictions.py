@@ -70,10 +70,16 @@ class CurrentWrites:
         return self.runs().join(summary, "run_no").drop("run_no")
 
 
-def mean_per_id(scored: DataFrame) -> DataFrame:
-    """Average a run's scored fold rows into one prediction per id."""
-    keys = [name for name in scored.columns if name not in ("random_state", "fold", "prediction")]
-    return scored.groupBy(*keys).agg(F.avg("prediction").alias("prediction"))
+def with_mean_rows(scored: DataFrame) -> DataFrame:
+    """A run's scored fold rows, plus for each id its mean prediction in a row without ``random_state`` and ``fold``.
+
+    An id has one row per seed. After the join with the labels these lie together, so no shuffle is needed.
+    """
+    own = ("random_state", "fold", "prediction")
+    keys = [name for name in scored.columns if name not in own]
+    per_id = summarize(scored, keys, models=F.collect_list(F.struct(*own)), mean="avg(prediction)")
+    mean_row = "struct(int(NULL) AS random_state, int(NULL) AS fold, mean AS prediction)"
+    return per_id.selectExpr(*keys, f"inline(array_append(models, {mean_row}))")
 
 
 def _average_per_id(writes: CurrentWrites) -> DataFrame:

@@ -5,7 +5,7 @@ Scored rows carry ``id``, ``label``, ``prediction`` and ``bits``, their core pre
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from gapfold.functions.patterns import complete_bits, field_bits
 from gapfold.operators.auc import of_slicing, roc_auc, sliced_auc, subset
 from gapfold.operators.lookups import lookup
 from gapfold.operators.missingness import pattern_counts
-from gapfold.operators.predictions import CurrentWrites, mean_per_id
+from gapfold.operators.predictions import CurrentWrites, with_mean_rows
 from gapfold.operators.reshape import row_count, summarize
 from gapfold.runtime import checkpointed
 from gapfold.spec import TableSpec
@@ -67,6 +67,14 @@ def weighted_auc() -> Column:
     return F.try_divide(F.sum(F.col("weight") * F.col("auc")), F.sum("weight"))
 
 
+def _with_means(
+    scored: DataFrame, of_means: Mapping[str, str], of_models: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Fold rows and each id's mean as one source of a sliced AUC, so that they share every shuffle and join."""
+    for_means = {name: f"IF(random_state IS NULL, {value}, NULL)" for name, value in of_means.items()}
+    return with_mean_rows(scored), for_means | dict(of_models)
+
+
 def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec: TableSpec) -> DataFrame:
     """All summary metrics of each group, from one grouped AUC.
 
@@ -76,9 +84,8 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
     """
     slicings = completeness_slicings(spec) | {"pattern": "bits"}
     del slicings["core_complete"]
-    by_fold = "fold" in scored.columns
-    sources = [(mean_per_id(scored), slicings), (scored, _MODEL_SLICINGS)] if by_fold else [(scored, slicings)]
-    aucs = with_pattern_weights(sliced_auc(by, *sources), population, spec)
+    source = _with_means(scored, slicings, _MODEL_SLICINGS) if "fold" in scored.columns else (scored, slicings)
+    aucs = with_pattern_weights(sliced_auc(by, source), population, spec)
     if_complete = f"IF(slice = {complete_bits(spec.core)}, auc, NULL)"
     return aucs.groupBy(*by).agg(
         F.max(of_slicing("overall", "n")).alias("n"),
@@ -94,7 +101,7 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
 
 def seed_aucs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The AUC of each 'seed' slice, and the 'overall' AUC of the ids' mean predictions."""
-    return sliced_auc(by, (mean_per_id(scored), {"overall": subset("true")}), (scored, {"seed": "random_state"}))
+    return sliced_auc(by, _with_means(scored, {"overall": subset("true")}, {"seed": "random_state"}))
 
 
 @dataclass(frozen=True)
@@ -132,6 +139,22 @@ class ClassifierGate:
         return runs.withColumn("reasons", reasons).withColumn("passed", F.size("reasons") == 0)
 
 
+@dataclass(frozen=True)
+class FeatureRule:
+    """How much added features must gain over the plain recipe, on the same rows and folds, to be kept."""
+
+    min_gain: float = 0.0003
+    min_incomplete_gain: float = 0.0
+    min_folds_improved: int = 3
+
+    def holds(self) -> Column:
+        return (
+            (F.col("auc_gain") >= self.min_gain)
+            & (F.col("incomplete_gain") >= self.min_incomplete_gain)
+            & (F.col("folds_improved") >= self.min_folds_improved)
+        ).eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class PromotionRule:
     """How much better than the baseline a challenger must be to replace it."""
@@ -151,22 +174,32 @@ class PromotionRule:
         ).eqNullSafe(True)
 
 
-def gains_over_baseline(writes: CurrentWrites, labels: DataFrame, baseline: str, spec: TableSpec) -> DataFrame:
-    """Each other run's coverage and its AUC gains overall, by completeness and by fold."""
+def comparison_aucs(scored: DataFrame, key: str, spec: TableSpec) -> DataFrame:
+    """Per ``key``, the AUCs that :func:`auc_gains` compares: overall, by completeness and by fold."""
     slicings = completeness_slicings(spec) | {"fold": "fold"}
     del slicings["top3_incomplete"]
-    aucs = checkpointed(writes.named(sliced_auc(["run_no"], (writes.scored(labels), slicings))))
-    is_baseline = F.col("run_id") == baseline
-    bar = aucs.where(is_baseline).select("slicing", "slice", F.col("auc").alias("baseline_auc"))
+    return sliced_auc([key], (scored, slicings))
+
+
+def auc_gains(aucs: DataFrame, key: str, baseline: str) -> DataFrame:
+    """Per ``key`` of a stored :func:`comparison_aucs`: its ``oof_auc`` and its gains over the ``baseline``."""
+    bar = aucs.where(F.col(key) == baseline).select("slicing", "slice", F.col("auc").alias("baseline_auc"))
     gain = "auc - baseline_auc"
-    gains = summarize(
-        lookup(aucs.where(~is_baseline), bar, ["slicing", "slice"], "left"),
-        ["run_id"],
+    return summarize(
+        lookup(aucs, bar, ["slicing", "slice"], "left"),
+        [key],
+        oof_auc=F.max(of_slicing("overall")),
         auc_gain=F.max(of_slicing("overall", gain)),
         complete_gain=F.max(of_slicing("core_complete", gain)),
         incomplete_gain=F.max(of_slicing("core_incomplete", gain)),
         folds_improved=F.count_if(of_slicing("fold", gain) > 0).cast("int"),
     )
+
+
+def gains_over_baseline(writes: CurrentWrites, labels: DataFrame, baseline: str, spec: TableSpec) -> DataFrame:
+    """Each other run's coverage and its AUC gains overall, by completeness and by fold."""
+    aucs = checkpointed(writes.named(comparison_aucs(writes.scored(labels), "run_no", spec)))
+    gains = auc_gains(aucs, "run_id", baseline).where(F.col("run_id") != baseline).drop("oof_auc")
     ids = writes.rows("split = 'valid'").select("run_no", "id").distinct().join(labels, "id")
     coverage = summarize(ids, ["run_no"], coverage=F.count("*") / row_count(labels))
     return writes.named(coverage).join(gains, "run_id")

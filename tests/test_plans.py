@@ -1,7 +1,10 @@
 """Properties of the physical plans that decide whether a job scales, and what a lost executor costs."""
 
+import json
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gapfold.operators.auc import roc_auc
@@ -9,7 +12,9 @@ from gapfold.operators.features import derive_features
 from gapfold.phone_use import SPEC
 from gapfold.plans import blending, encoding, fold_metrics, imputation, missingness, run_checks, run_metrics, splits
 from gapfold.runtime import materialized, shared_folder
+from gapfold.sources import deliveries
 from gapfold.sources.tables import Tables
+from gapfold.sources.workspace import Workspace
 from tests.support import assert_rows, settings
 
 
@@ -74,3 +79,41 @@ def test_results_are_the_same_after_shuffle_files_are_lost(spark, odd, as_if_lar
     _lose_shuffle_files(spark)
     for result, expected in zip(results, before):
         assert_rows(result, expected)
+
+
+def test_the_scorecard_joins_the_labels_once(spark, tiny):
+    assert plan_of(fold_metrics.run_scorecard(spark, tiny)).count("survey_train.parquet") == 1
+
+
+def _n_operators(table) -> int:
+    return len(re.findall(r"^\(\d+\) ", plan_of(table), re.MULTILINE))
+
+
+def test_a_workspace_is_read_by_the_same_plan_however_many_runs_it_has(spark, tmp_path):
+    def project(n_runs: int):
+        folder = tmp_path / f"project {n_runs}"
+        Workspace(spark, str(folder)).output("tables").publish({})
+        for run in range(n_runs):
+            for version, status in enumerate(["completed", "completed", None] if run == 0 else ["completed"], start=1):
+                (result := folder / "runs" / f"run +{run}" / f"v{version:06d}" / "oof").mkdir(parents=True)
+                pq.write_table(pa.table({"id": [run], "prediction": [version / 10]}), result / "part.parquet")
+                if status:
+                    (result.parent / "manifest.json").write_text(json.dumps({"status": status}))
+        return Tables(spark, str(folder))["run_predictions"]
+
+    few, many = project(2), project(500)
+    assert_rows(few, [("run +0", "oof", 0, None, 0.2), ("run +1", "oof", 1, None, 0.1)])
+    assert _n_operators(few.select("id")) == _n_operators(many.select("id")) and many.count() == 500
+
+
+def test_any_number_of_delivery_folders_is_one_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "materialized", lambda table: table)
+    for number in range(500):
+        (tmp_path / f"wave {number}").mkdir()
+        (tmp_path / f"wave {number}" / "test.csv").write_text(f"id\n{number}")
+    few, many = (
+        deliveries.read_delivery_folders(spark, {number: str(tmp_path / f"wave {number}") for number in range(size)})
+        for size in (2, 500)
+    )
+    assert _n_operators(few) == _n_operators(many)
+    assert_rows(many.where("line_no = 2"), [(number, "test.csv", 2, str(number)) for number in range(500)])
