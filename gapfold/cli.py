@@ -59,6 +59,9 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
         except TypeError as error:
             raise SettingsError(f"cannot set {name} to {text}: {error}") from error
         options[name] = value
+    required = [name for name, parameter in list(parameters.items())[2:] if parameter.default is parameter.empty]
+    if absent := [name for name in required if name not in options]:
+        raise SettingsError(f"{job.__name__} needs the options {absent}")
     return options
 
 

@@ -17,6 +17,8 @@ from gapfold.runtime import literal_rows, output_folder
 from gapfold.sources.manifests import parse_manifests
 from gapfold.sources.versions import Output, Version
 
+CODE_VERSION_SETTING = "spark.gapfold.codeVersion"
+
 # Manifest entries that go into the summary as they are.
 _DESCRIPTIONS = ("feature_groups", "feature_code_digest", "blend_weights")
 
@@ -26,10 +28,14 @@ def utc_now() -> str:
 
 
 class Workspace:
-    """Named, versioned outputs under one folder; a fresh one on shared storage if none is given."""
+    """Named, versioned outputs under one folder; a fresh one on shared storage if none is given.
+
+    Runs record the ``code_version`` as their ``git_sha``. It defaults to the session's ``spark.gapfold.codeVersion``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, code_version: str | None = None):
         self.spark = spark
+        self.code_version = code_version or spark.conf.get(CODE_VERSION_SETTING, None)
         self.folder = output_folder(spark, folder)
 
     def output(self, *names: str) -> Output:
@@ -59,10 +65,11 @@ class Workspace:
 
     def record_runs(self, *results: Version) -> None:
         """Upsert completed runs into the experiment summary."""
-        runs = union_all(map(self._describe, results))
+        runs = union_all(map(self.describe_run, results))
         self.publish("summary", sync_summary(self.summary(), runs).drop("action"))
 
-    def _describe(self, result: Version) -> DataFrame:
+    def describe_run(self, result: Version) -> DataFrame:
+        """One row with a completed run's manifest, paths and metrics."""
         manifest = result.manifest
         record = {"run_id": manifest["run_id"], "manifest": json.dumps(manifest)}
         document = literal_rows(self.spark, "run_id string, manifest string", [record])
@@ -72,6 +79,11 @@ class Workspace:
         metrics = result.read("metrics").first()
         return described.withColumns({name: F.lit(value) for name, value in metrics.asDict().items()})
 
+    def submissions(self) -> DataFrame:
+        """The submissions ledger, empty at first."""
+        stored = self._stored("submissions")
+        return literal_rows(self.spark, SUBMISSIONS_SCHEMA) if stored is None else stored
+
     def record_submissions(self, rows: DataFrame) -> DataFrame:
         """Upsert rows into the submissions ledger and return all of it. Recorded scores and notes stay."""
         stored = self._stored("submissions")

@@ -19,6 +19,7 @@ from gapfold.sources import exports
 from gapfold.sources.deliveries import read_delivery_folders
 from gapfold.sources.delivery_store import DeliveryStore
 from gapfold.sources.fold_store import FoldStore
+from gapfold.sources.manifests import parse_manifests
 from gapfold.sources.tables import SCHEMAS, Tables
 from gapfold.sources.versions import Output
 from gapfold.sources.workspace import Workspace
@@ -257,3 +258,57 @@ def test_the_full_summary_combines_metrics_old_figures_and_events(spark, small):
     unscored = summary.where("oof_path IS NULL").join(Tables(spark, small)["experiment_ledger"], "run_id")
     assert unscored.count() > 0
     assert_rows(unscored.select("run_id", "oof_auc"), unscored.select("run_id", "oof_auc_mean"))
+
+
+def test_a_sync_keeps_the_metrics_that_it_does_not_measure(spark, tiny, tmp_path):
+    figures = ["run_id", *ledger_operators.METRICS[1:]]
+    before = ledger.publish_full_summary(spark, tiny, str(tmp_path)).select(*figures)
+    ledger.sync_experiment_summary(spark, tiny, str(tmp_path))
+    assert not before.dropna().isEmpty()
+    assert_rows(published(spark, tmp_path, "summary").select(*figures), before)
+
+
+def test_runs_without_predictions_are_not_blended(spark, tiny, tmp_path):
+    tables = write_tables(tmp_path / "in", like=tiny, run_predictions=[])
+    with pytest.raises(DataError, match="no predictions"):
+        blending.blend_runs_fixed(spark, tables, str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
+
+
+def test_only_wholly_valid_manifests_are_read(spark):
+    endings = ["}", "} \n", "", '},"x":1', "}}", "} {}", '},"checksum":"x"} rest', '},"document":{}']
+    documents = [(ending, '{"status":"completed"' + ending) for ending in endings]
+    assert_rows(parse_manifests(frame(spark, SCHEMAS["run_manifests"], documents)).select("run_id"), zip(endings[:2]))
+
+
+def test_a_fold_is_read_from_its_own_files_and_a_large_one_spans_several(spark, tmp_path, as_if_large, monkeypatch):
+    def rows(fold, ids):
+        return frame(spark, SCHEMAS["fold_predictions"], [("run", 42, fold, "valid", id, 0.5, START) for id in ids])
+
+    store = FoldStore(Output(spark, str(tmp_path)))
+    store.load(rows(0, range(100)).union(rows(1, range(4_000))).union(rows(2, range(100))))
+    opened, rows_at = [], store._rows_at
+    monkeypatch.setattr(store, "_rows_at", lambda entries: opened.append(rows_at(entries)) or opened[-1])
+    assert [store.read(f"fold = {fold}").count() for fold in (0, 1)] == [100, 4_000]
+    store.load(rows(2, range(50, 150)))
+    store.load(rows(3, range(10)))
+    assert [len(table.inputFiles()) for table in opened] == [1, 8, 1, 0]
+    assert store.read("fold = 2").count() == 150
+
+
+def test_runs_are_exported_and_scored_one_at_a_time(spark, tiny, tmp_path):
+    output, n_rows = str(tmp_path), len(stored_rows(tiny, "submission_template"))
+    for run_id in (LEADING_RUN, PARTNER_RUN):
+        assert submissions.export_run(spark, tiny, output, run_id=run_id).count() == n_rows
+    with pytest.raises(StorageError, match="force"):
+        submissions.export_run(spark, tiny, output, run_id=LEADING_RUN)
+    assert submissions.export_run(spark, tiny, output, run_id="stranger").count() == 0
+    with pytest.raises(StorageError, match="no run"):
+        submissions.record_run_score(spark, tiny, output, run_id="stranger", public_lb=0.5)
+
+    entry = submissions.record_run_score(spark, tiny, output, run_id=PARTNER_RUN, public_lb=0.93, notes="good").first()
+    submissions.export_run(spark, tiny, output, run_id=PARTNER_RUN, force=True)
+    assert (entry.public_lb, entry.notes, entry.has_submission) == (0.93, "good", "yes")
+    ledger_rows = published(spark, output, "submissions").select("run_id", "public_lb", "notes")
+    assert_rows(ledger_rows, [(LEADING_RUN, None, None), (PARTNER_RUN, 0.93, "good")])
+    assert sorted(path.name for path in tmp_path.glob("exports/*/v*")) == ["v000001", "v000001", "v000002"]
