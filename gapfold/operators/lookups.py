@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from gapfold.functions import sql
 from gapfold.runtime import checkpointed
@@ -21,14 +21,24 @@ HOT_SHARE = 0.001
 def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["8", *[_bytes_of(f"{value}.{sql.quoted(field.name)}", field.dataType) for field in kind]])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8)"
     return f"8 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType) else "8"
 
 
-def fits_broadcast(facts: DataFrame) -> Column:
-    """Aggregate over ``facts``, a table of scalars and structs: whether it is within the limit."""
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def table_bytes(facts: DataFrame) -> Column:
+    """Aggregate over ``facts``, a table of scalars, structs and arrays: its size."""
     row_bytes = " + ".join(_bytes_of(sql.quoted(field.name), field.dataType) for field in facts.schema)
-    return F.expr(f"coalesce(sum({row_bytes}), 0) <= {limit}")
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
+def fits_broadcast(facts: DataFrame) -> Column:
+    """Aggregate over ``facts``: whether it is within the limit."""
+    return table_bytes(facts) <= broadcast_limit(facts.sparkSession)
 
 
 def is_hot(rows: DataFrame, on: Sequence[str]) -> Column:

@@ -18,8 +18,9 @@ from gapfold.operators import blending
 from gapfold.operators.blending import Blend, both_finite, pair_runs, with_pair_ranks
 from gapfold.operators.correlation import run_correlations, score_correlation
 from gapfold.operators.ordering import with_percentile_ranks
+from gapfold.operators.partners import PartnerRule, screen_partners
 from gapfold.operators.predictions import distinct_predictions
-from gapfold.phone_use import LABEL, LEADING_RUN, PARTNER_RUN, SPEC
+from gapfold.phone_use import LABEL, LEADING_RUN, N_FOLDS, PARTNER_RUN, SPEC
 from gapfold.plans._refusals import refused
 from gapfold.runtime import checkpointed
 from gapfold.sources.manifests import completed
@@ -87,6 +88,16 @@ def fixed_blend_report(
     return aucs.select("pairs.n", *candidates, "pairs.correlation")
 
 
+def screen_blend_partners(
+    spark: SparkSession, tables_dir: str, *, leader: str = LEADING_RUN, rule: PartnerRule = PartnerRule()
+) -> DataFrame:
+    """Decide which runs improve the leading one in a blend, choosing each fold's weight on the other folds."""
+    tables = Tables(spark, tables_dir)
+    labels = tables.labels().join(tables.classifier_folds().select("id", "fold"), "id")
+    screened = screen_partners(tables["run_predictions"], labels, leader, SPEC, N_FOLDS)
+    return screened.withColumn("accepted", rule.holds())
+
+
 def _publish(tables: Tables, output_dir: str | None, runs: Runs, **options: object) -> Version:
     finished = {row.run_id for row in completed(tables.manifests()).where(F.col("run_id").isin(*runs)).collect()}
     if unfinished := [run for run in runs if run not in finished]:
