@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapfold.models.folds import FIT_COLUMNS, Fit, Folds
 from gapfold.models.imputer import Imputer, ImputerInputs, ImputerSettings, fit_imputer
 from gapfold.operators.cell_masks import CellMasker
-from gapfold.operators.reshape import into_training_folds, union_all, with_sql
+from gapfold.operators.reshape import into_training_folds, union_all
 from gapfold.operators.sampling import mark_holdout
 from gapfold.operators.scaling import fold_moments
 from gapfold.operators.vocabularies import category_levels
@@ -19,10 +19,10 @@ from gapfold.runtime import concurrently, materialized, together
 from gapfold.sources.versions import Output, Version
 
 
-def _fit_inputs(folds: Folds, max_levels: int) -> dict[Fit, ImputerInputs]:
+def _fit_inputs(folds: Folds) -> dict[Fit, ImputerInputs]:
     """Each fit's scaling and category levels, from its training rows only."""
     spec = folds.spec
-    levels = folds.frequent_levels(with_sql(folds.rows, category_levels(spec)), spec.categorical, max_levels)
+    levels = folds.encoders(folds.rows, category_levels(spec))
     moments = {
         (Fit(seed, row.fold), row.feature): (row.mean, row.std)
         for seed in folds.seeds
@@ -56,10 +56,12 @@ class FoldImputers:
         return self.version.read("folds")
 
     @classmethod
-    def load(cls, output: Output) -> FoldImputers:
-        spark, version = output.spark, output.current()
+    def load(cls, output: Output, version_name: str | None = None) -> FoldImputers:
+        """The imputers of the named version, by default the current one."""
+        spark = output.spark
+        version = Version(spark, f"{output.folder}/{version_name}") if version_name else output.current()
         fits = [Fit(*fit) for fit in version.manifest["fits"]]
-        imputers = concurrently(spark, lambda fit: Imputer.load(spark, f"{version.path}/{fit.name}"), fits)
+        imputers = concurrently(spark, lambda fit: Imputer.load(spark, f"{version.path}/{fit.name}", len(fits)), fits)
         return cls(version, dict(zip(fits, imputers)))
 
     @classmethod
@@ -70,7 +72,7 @@ class FoldImputers:
         version = output.draft()
         inputs, training_rows, _ = together(
             folds.spark,
-            lambda: _fit_inputs(folds, settings.max_levels),
+            lambda: _fit_inputs(folds),
             lambda: _training_rows(folds, settings.holdout_fraction),
             lambda: version.write("folds", folds.table),
         )

@@ -15,11 +15,10 @@ from gapfold.functions.draws import uniform
 from gapfold.functions.patterns import presence_bits
 from gapfold.operators.features import restore_raw
 from gapfold.operators.fingerprints import collect_fingerprints
-from gapfold.operators.ordering import first_rows
-from gapfold.operators.reshape import into_training_folds
-from gapfold.operators.sampling import mark_sample, stratified_folds
+from gapfold.operators.sampling import mark_sample, sampled_folds, stratified_folds
 from gapfold.operators.validation import require_valid_dataset
-from gapfold.runtime import materialized, together
+from gapfold.operators.vocabularies import Encoder, Values, fit_vocabularies
+from gapfold.runtime import concurrently, materialized, together
 from gapfold.sources.feature_store import load_features, publish_features
 from gapfold.sources.versions import Output
 from gapfold.spec import TableSpec
@@ -73,6 +72,8 @@ def draw_folds(data: Dataset, n_folds: int, seeds: Sequence[int], size: Column |
     """A stratified fold table over all train rows, or over a stratified sample of the given ``size``."""
     label = data.spec.label
     rows = data.train.select("id", label)
+    if size is not None and len(seeds) == 1:
+        return sampled_folds(rows, label, size, n_folds, seeds[0]).select("random_state", "id", "fold")
     if size is not None:
         marked = mark_sample(rows, [], size, uniform("sample", seeds[0], "id"), label)
         rows = materialized(marked.where("selected").select("id", label))
@@ -104,14 +105,25 @@ def scoring_keys(spec: TableSpec) -> list[Column]:
 
 
 class Folds:
-    """Train rows joined once to a ``(random_state, id, fold)`` table; rows without a fold drop out."""
-
-    def __init__(self, train: DataFrame, table: DataFrame, spec: TableSpec, seeds: Sequence[int], n_folds: int):
+    """Train rows joined once to a ``(random_state, id, fold)`` table; rows without a fold drop out.
+
+    ``fits`` lists the models to fit: all, or for a probe those of ``only_fold``.
+    """
+
+    def __init__(
+        self,
+        train: DataFrame,
+        table: DataFrame,
+        spec: TableSpec,
+        seeds: Sequence[int],
+        n_folds: int,
+        only_fold: int | None = None,
+    ):
         self.spark = train.sparkSession
         self.spec = spec
         self.seeds = tuple(seeds)
         self.n_folds = n_folds
-        self.fits = all_fits(seeds, n_folds)
+        self.fits = [fit for fit in all_fits(seeds, n_folds) if only_fold in (None, fit.fold)]
         self.rows = materialized(train.join(table.select("id", *FIT_COLUMNS), "id"), FIT_COLUMNS)
         counts = self.rows.groupBy("random_state", "fold").count().collect()
         self._sizes = {Fit(seed, fold): count for seed, fold, count in counts}
@@ -142,19 +154,12 @@ class Folds:
         """The rows of all other folds, with ``fold`` set to the one that trains on them."""
         return self.of_seed(fit.seed).where(F.col("fold") != fit.fold).withColumn("fold", F.lit(fit.fold))
 
-    def frequent_levels(self, rows: DataFrame, columns: Sequence[str], limit: int) -> dict[Fit, dict[str, list[str]]]:
-        """Per fit and text column, the ``limit`` most frequent levels among its training rows.
+    def encoders(self, rows: DataFrame, values: Values) -> dict[Fit, Encoder]:
+        """Per fit, the encoder of all ``values`` of its training rows. ``rows`` is a projection of :attr:`rows`."""
 
-        ``rows`` is a projection of :attr:`rows`. A model has a fixed number of bins per feature, so rarer
-        levels share the bin of unseen ones.
-        """
-        levels = {fit: {name: [] for name in columns} for fit in self.fits}
-        if not columns:
-            return levels
-        group = ["random_state", "fold", "feature"]
-        cells = rows.unpivot(["random_state", "fold"], list(columns), "feature", "level").dropna()
-        counts = into_training_folds(cells.groupBy(*group, "level").count(), self.n_folds)
-        totals = counts.groupBy(*group, "level").agg(F.sum("count").alias("n"))
-        for row in sorted(first_rows(totals, group, [F.desc("n"), "level"], limit).collect()):
-            levels[Fit(row.random_state, row.fold)][row.feature].append(row.level)
-        return levels
+        def fitted(seed: int) -> Encoder:
+            own = rows.where(F.col("random_state") == seed)
+            return Encoder(materialized(fit_vocabularies(own, values, self.n_folds)), values)
+
+        by_seed = dict(zip(self.seeds, concurrently(self.spark, fitted, self.seeds)))
+        return {fit: by_seed[fit.seed].for_fold(fit.fold) for fit in self.fits}

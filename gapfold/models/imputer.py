@@ -8,7 +8,7 @@ missing. A field is only ever learnt while hidden, so its own value has no say i
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import permutations
 
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from gapfold.functions import sql
 from gapfold.functions.numeric import huber, wide_vector
 from gapfold.functions.patterns import field_bits
+from gapfold.models.indicators import with_indicators
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.reconstruction import impute_missing, latent_columns
 from gapfold.operators.reshape import for_each, with_sql
+from gapfold.operators.vocabularies import Encoder
 from gapfold.runtime import materialized
 from gapfold.sources import files
 
@@ -37,17 +39,16 @@ class ImputerSettings:
     ridges: tuple[float, ...] = (0.001, 0.05)
     holdout_fraction: float = 0.1
     masks_per_row: int = 2
-    max_levels: int = 8
     latent_size: int = 0
 
 
 @dataclass(frozen=True)
 class ImputerInputs:
-    """A training fold's mean and spread of each number, and frequent levels of each category."""
+    """A training fold's mean and spread of each number, and all its levels of each category."""
 
     core: Sequence[str]
     moments: Mapping[str, Sequence[float]]
-    levels: Mapping[str, Sequence[str]]
+    levels: Encoder
 
     def z_score(self, name: str) -> str:
         mean, std = map(sql.literal, self.moments[name])
@@ -65,15 +66,14 @@ class ImputerInputs:
         values = {name: f"coalesce(_z_{name}, 0)" for name in z_scores}
         available = {name: f"double(_z_{name} IS NOT NULL)" for name in z_scores}
         products = [f"{values[name]} * {available[other]}" for name, other in permutations(self.core, 2)]
-        indicators = [
-            f"double({name} <=> {sql.literal(level)})" for name, levels in self.levels.items() for level in levels
-        ]
-        design = [*values.values(), *available.values(), *products, *indicators]
-        return (
-            with_sql(rows, {f"_z_{name}": z_score for name, z_score in z_scores.items()})
-            .withColumn("_design", wide_vector(design))
-            .withColumn("_numbers", wide_vector(values.values()))
+        dense = [*values.values(), *available.values(), *products]
+        numbers = with_sql(self.levels.tokens(rows), {f"_z_{name}": z_score for name, z_score in z_scores.items()})
+        vectors = numbers.select(
+            "*",
+            wide_vector(dense).alias("_dense", metadata={"ml_attr": {"num_attrs": len(dense)}}),
+            wide_vector(values.values()).alias("_numbers"),
         )
+        return with_indicators(vectors, "_design", self.levels.token_counts(), "_dense")
 
 
 @dataclass(frozen=True)
@@ -111,11 +111,13 @@ class Imputer:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.stages.save(f"{folder}/stages")
-        files.create_json(spark, f"{folder}/inputs.json", asdict(self.inputs))
+        self.inputs.levels.save(folder)
+        files.create_json(spark, f"{folder}/inputs.json", {"core": self.inputs.core, "moments": self.inputs.moments})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Imputer:
-        inputs = ImputerInputs(**files.read_json(spark, f"{folder}/inputs.json"))
+    def load(cls, spark: SparkSession, folder: str, n_together: int = 1) -> Imputer:
+        levels = Encoder.load(spark, folder, n_together)
+        inputs = ImputerInputs(**files.read_json(spark, f"{folder}/inputs.json"), levels=levels)
         return cls(inputs, PipelineModel.load(f"{folder}/stages"))
 
 
@@ -129,7 +131,7 @@ def _oriented_latent(components: PCAModel) -> Column:
 def _best_regression(examples: DataFrame, field: str, ridges: Sequence[float]) -> tuple[LinearRegressionModel, dict]:
     """The field's regression with the lowest Huber loss on the holdout, and a record of that choice."""
     cells = examples.dropna(subset=field)
-    learner = partial(LinearRegression, featuresCol="_design", labelCol=field, solver="normal")
+    learner = partial(LinearRegression, featuresCol="_design", labelCol=field)
     models = [
         learner(regParam=ridge, predictionCol=f"_try_{number}").fit(cells.where("NOT holdout"))
         for number, ridge in enumerate(ridges)

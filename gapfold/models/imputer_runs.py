@@ -78,6 +78,7 @@ class ImputerRun:
     def __init__(self, workspace: Workspace, run_id: str):
         self.spark = workspace.spark
         self.run_id = run_id
+        self._code_version = workspace.code_version
         self.models = workspace.output("imputers", run_id, "models")
         self.evaluation = workspace.output("imputers", run_id, "evaluation")
 
@@ -89,29 +90,39 @@ class ImputerRun:
         gate: ReconstructionGate = ReconstructionGate(),
         smoke: bool = False,
     ) -> Version:
-        """Fit and evaluate; publishes ``cells``, ``field_metrics`` and the ``gate`` decision."""
+        """Fit and evaluate; publishes ``cells``, ``field_metrics`` and the ``gate`` decision.
+
+        If ``folds`` lists only some of its fits, the run is a probe.
+        """
         if len(folds.seeds) != 1:
             raise SettingsError("an imputer run is evaluated on the folds of one seed")
         masker = CellMasker.imitating(data.test, data.spec.core, folds.seeds[0])
-        imputers = FoldImputers.fit(self.models, folds, masker, settings, data_hashes=data.fingerprints)
+        origin = {"data_hashes": data.fingerprints, "git_sha": self._code_version}
+        imputers = FoldImputers.fit(self.models, folds, masker, settings, **origin)
         version = self.evaluation.draft()
         cells = version.write("cells", reconstruction_cells(imputers, folds, masker))
         hidden = cells.where("hidden").withColumn("run_id", F.lit(self.run_id))
         metrics = version.write("field_metrics", field_metrics(hidden, data.spec.core, folds.n_folds))
         decision = version.write("gate", run_decisions(gate.decide(metrics, data.spec))).first()
         passed = decision is not None and decision.run_passed
-        return version.commit(models=imputers.version.name, smoke=smoke, gate_passed=passed)
+        mode = "smoke" if smoke else "probe" if len(folds.fits) < folds.n_folds else "full"
+        return version.commit(models=imputers.version.name, mode=mode, gate_passed=passed, git_sha=self._code_version)
 
     @property
     def may_publish(self) -> bool:
         """Whether the current models come from a full run and passed the gate."""
         verdict = self.evaluation.current().manifest
-        return verdict["gate_passed"] and not verdict["smoke"] and verdict["models"] == self.models.current().name
+        return verdict["gate_passed"] and verdict["mode"] == "full" and verdict["models"] == self.models.current().name
+
+    def approved_models(self) -> Version:
+        """The current models; refused unless :attr:`may_publish`."""
+        if not self.may_publish:
+            raise StorageError(f"imputer run {self.run_id} is a smoke run or a probe, or did not pass the gate")
+        return self.models.current()
 
     def export_latents(self, data: Dataset, folds: Folds, output: Output) -> Version:
         """Publish :meth:`encode` in a new folder; refused for a smoke run or a failed gate."""
-        if not self.may_publish:
-            raise StorageError(f"imputer run {self.run_id} is a smoke run or did not pass the gate")
+        self.approved_models()
         require_unused(output)
         return self.encode(data, folds, output.draft())
 
@@ -141,6 +152,7 @@ class ImputerRun:
         together(self.spark, write_train, write_test, check_folds)
         return version.commit(
             source_run=self.run_id,
+            git_sha=self._code_version,
             columns=["latent", *recons],
             latent_size=size,
             folds=[fit.fold for fit in folds.fits],

@@ -114,7 +114,7 @@ class CrossValidation:
         self.folds = folds
         self.recipe = recipe
         self._imputers = imputers.by_fit if imputers else {}
-        texts = [name for name in recipe.features(folds.spec) if name in folds.spec.text_features]
+        texts = {name: name for name in recipe.features(folds.spec) if name in folds.spec.text_features}
 
         def draw_copies() -> DataFrame | None:
             if recipe.masking is None:
@@ -122,9 +122,7 @@ class CrossValidation:
             return materialized(masked_copies(folds.rows, test, recipe.masking, folds.n_folds), FIT_COLUMNS)
 
         self.copies, self._levels = together(
-            folds.spark,
-            draw_copies,
-            lambda: folds.frequent_levels(derive_features(folds.rows, folds.spec), texts, recipe.trees.max_bins - 1),
+            folds.spark, draw_copies, lambda: folds.encoders(derive_features(folds.rows, folds.spec), texts)
         )
 
     def features_for(self, fit: Fit, rows: DataFrame) -> DataFrame:
@@ -151,11 +149,11 @@ class CrossValidation:
         """
         spec = self.folds.spec
         features = features or self.recipe.features(spec)
-        inputs = TreeInputs(features, {name: levels for name, levels in self._levels[fit].items() if name in features})
-        vector, keys = inputs.vector(), scoring_keys(spec)
+        inputs = TreeInputs(features, self._levels[fit].for_fold(fit.fold, features))
+        keys = scoring_keys(spec)
 
         def vectors(rows: DataFrame, *extras: str) -> DataFrame:
-            return self.features_for(fit, rows).select(*keys, *extras, vector)
+            return inputs.vectors(self.features_for(fit, rows)).select(*keys, *extras, "features")
 
         training, holdout = self._fitting_rows(fit)
         n_tasks = self.folds.n_tasks(fit)
@@ -163,7 +161,7 @@ class CrossValidation:
             fit,
             inputs,
             materialized(vectors(training, "weight").drop("id", "bits").coalesce(n_tasks)).coalesce(n_tasks),
-            None if holdout is None else vectors(holdout),
+            None if holdout is None else materialized(vectors(holdout).coalesce(n_tasks)),
             vectors(self.folds.validation(fit)),
         )
 

@@ -119,7 +119,8 @@ class StoredRun:
             raise StorageError(f"run {self.run_id} has no model for {absent}")
         if manifest["feature_code_digest"] != definition_digest(spec):
             raise StorageError(f"run {self.run_id} was trained on another feature definition")
-        trees = concurrently(self.spark, lambda fit: TreeModel.load(self.spark, f"{finished[fit].path}/model"), fits)
-        folder = manifest["imputers"]
-        imputers = FoldImputers.load(Output(self.spark, folder)).by_fit if folder else {}
+        paths = [f"{finished[fit].path}/model" for fit in fits]
+        trees = concurrently(self.spark, lambda path: TreeModel.load(self.spark, path, len(fits)), paths)
+        folder, version = manifest["imputers"], manifest.get("imputer_version")
+        imputers = FoldImputers.load(Output(self.spark, folder), version).by_fit if folder else {}
         return FoldModels(spec, dict(zip(fits, trees)), imputers)

@@ -6,27 +6,23 @@ picks up effects of exact values that trees smooth over, which makes it a useful
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from itertools import accumulate
 
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gapfold.errors import SettingsError
-from gapfold.functions import sql
 from gapfold.functions.numeric import logit_cross_entropy
 from gapfold.models.folds import Dataset, Fit, Folds, draw_folds, scoring_keys
+from gapfold.models.indicators import with_indicators
 from gapfold.models.runs import result_tables
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.reshape import for_each, into_training_folds, union_all, union_named
 from gapfold.operators.sampling import mark_holdout, sample_size
 from gapfold.operators.scorecards import ClassifierGate
-from gapfold.operators.vocabularies import FIRST_TOKEN, Encoder, exact_values, fit_vocabularies
+from gapfold.operators.vocabularies import Encoder, exact_values, fit_vocabularies
 from gapfold.runtime import checkpointed, concurrently, materialized, together
 from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace, utc_now
@@ -37,15 +33,13 @@ from gapfold.spec import digest
 class TokenSettings:
     """``lengths`` are the numbers of iterations to choose from on the holdout.
 
-    MLlib broadcasts the model, so a feature has at most ``max_slots`` parameter rows; beyond that its
-    tokens share rows. ``only_fold`` makes the run a one-fold probe, ``sample_rows`` a smoke run.
+    ``only_fold`` makes the run a one-fold probe, ``sample_rows`` a smoke run.
     """
 
     factors: int = 4
     step_size: float = 0.03
     lengths: tuple[int, ...] = (4, 8, 16)
     holdout_fraction: float = 0.1
-    max_slots: int = 1 << 16
     unlabelled_values: bool = False
     n_folds: int = 5
     seed: int = 42
@@ -63,19 +57,6 @@ class TokenSettings:
         return "full" if self.only_fold is None else "probe"
 
 
-def one_hot(slots: Mapping[str, int]) -> Column:
-    """A sparse vector with a 1 in the slot of each feature's token; ``slots`` gives each feature's size.
-
-    It is read from the stored form of a vector, because ``OneHotEncoder`` would name every slot in the
-    column's metadata, which is slow for large vocabularies.
-    """
-    starts = accumulate(slots.values(), initial=0)
-    indices = sql.array(f"{start} + {name}_token % {size}" for (name, size), start in zip(slots.items(), starts))
-    sparse = sql.struct(type="0", size=str(sum(slots.values())), indices=indices, values=sql.array("1" for _ in slots))
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.expr(f"to_json({sql.struct(vector=sparse)})"), schema)["vector"]
-
-
 def _score(model: FMClassificationModel, vectors: DataFrame) -> DataFrame:
     outputs = {"prediction": vector_to_array("probability")[1], "logit": vector_to_array("rawPrediction")[1]}
     return model.transform(vectors).withColumns(outputs).select("fold", "split", "id", "label", "bits", *outputs)
@@ -148,12 +129,10 @@ def cross_validate_tokens(
     vocabularies = version.write("vocabularies", fitted.where(F.col("with_test") == settings.unlabelled_values))
     encoder = Encoder(vocabularies, values)
     tokens = _tokenize(folds, data.test, encoder, settings)
-
-    def slots_of(fit: Fit) -> dict[str, int]:
-        return {name: min(encoder.size(name, fit.fold) + FIRST_TOKEN, settings.max_slots) for name in values}
+    slots = {fit.name: encoder.for_fold(fit.fold).token_counts() for fit in fits}
 
     def run_fold(fit: Fit) -> tuple[DataFrame, DataFrame]:
-        vectors = tokens.where(F.col("fold") == fit.fold).withColumn("features", one_hot(slots_of(fit)))
+        vectors = with_indicators(tokens.where(F.col("fold") == fit.fold), "features", slots[fit.name])
         model, history = _fit_fold(vectors, settings, folds.n_tasks(fit))
         predictions, _ = together(
             spark,
@@ -186,7 +165,8 @@ def cross_validate_tokens(
         n_splits=settings.n_folds,
         only_fold=settings.only_fold,
         completed_folds=[fit.name for fit in fits],
-        slots={fit.name: slots_of(fit) for fit in fits},
+        slots=slots,
+        git_sha=workspace.code_version,
         feature_groups="raw",
         data_hashes=data.fingerprints,
     )

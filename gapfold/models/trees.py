@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import json
 import math
-import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate, batched
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.errors import SettingsError, StorageError
+from gapfold.errors import DataError, SettingsError, StorageError
 from gapfold.functions import sql
 from gapfold.functions.numeric import is_finite, wide_vector
 from gapfold.operators.auc import roc_auc
-from gapfold.runtime import spread
+from gapfold.operators.vocabularies import Encoder
+from gapfold.runtime import together
 from gapfold.sources import files
 
+# Early stopping judges so many rounds at a time, which bounds what is shuffled at once.
+ROUNDS_PER_BLOCK = 25
+
 # MLlib refuses NaN. A value below all real ones lets a single split set the missing rows apart.
 MISSING_NUMBER = -1e300
 
@@ -41,10 +43,11 @@ class TreeSettings:
     """Size and regularization of a boosted model.
 
     With ``patience``, boosting stops after that many trees without a better AUC on a holdout taken
-    from the training rows, and ``n_trees`` is only the upper limit.
+    from the training rows, and ``n_trees`` is only the upper limit. The default length is where the holdout
+    curve of the default depth and rate flattens out; measure it again for other data with early stopping.
     """
 
-    n_trees: int = 10
+    n_trees: int = 40
     depth: int = 4
     learning_rate: float = 0.3
     min_leaf_rows: int = 20
@@ -69,7 +72,7 @@ class TreeSettings:
         A parameter with no counterpart is refused.
         """
         settings = {SETTING_ALIASES.get(name, name): value for name, value in parameters.items()}
-        preset = settings.pop("preset", "quick")
+        preset = settings.pop("preset", "standard")
         if preset not in PRESETS:
             raise SettingsError(f"the preset must be one of {list(PRESETS)}")
         if leaves := settings.pop("num_leaves", None):
@@ -92,9 +95,10 @@ class TreeSettings:
         )
 
 
-# Full-size settings for runs where accuracy matters more than time. The defaults above are a quick model.
+# "quick" is for trial runs. The last three learn slowly and stop early, for millions of rows.
 PRESETS = {
-    "quick": TreeSettings(),
+    "standard": TreeSettings(),
+    "quick": TreeSettings(n_trees=10),
     "symmetric": TreeSettings(n_trees=2000, depth=6, learning_rate=0.05, min_leaf_rows=1, max_bins=254, patience=100),
     "leafwise": TreeSettings(n_trees=2000, depth=6, learning_rate=0.05, min_leaf_rows=20, max_bins=255, patience=100),
     "tuned": TreeSettings(n_trees=3000, depth=7, learning_rate=0.05, min_leaf_rows=200, max_bins=1023, patience=100),
@@ -103,58 +107,49 @@ PRESETS = {
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """The features a model reads, and the known ``levels`` of the categorical ones among them."""
+    """The features a model reads, and the ``levels`` of the categorical ones among them."""
 
     features: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
-
-    def vector(self) -> Column:
-        """The ``features`` vector. Known levels get codes from 1, all others 0."""
-        values, attributes = [], defaultdict(list)
-        for index, name in enumerate(self.features):
-            if name in self.levels:
-                values.append(f"double(array_position(array({sql.literals(self.levels[name])}), {name}))")
-                attributes["nominal"].append({"idx": index, "name": name, "num_vals": len(self.levels[name]) + 1})
-            else:
-                values.append(f"coalesce({sql.observed(name)}, {sql.literal(MISSING_NUMBER)})")
-                attributes["numeric"].append({"idx": index, "name": name})
-        metadata = {"ml_attr": {"num_attrs": len(values), "attrs": attributes}}
-        return wide_vector(values).alias("features", metadata=metadata)
-
-
-def _with_tree_outputs(vectors: DataFrame, booster: GBTClassificationModel, n_trees: int) -> DataFrame:
-    """Add ``_outputs``, the weighted output of each of the first ``n_trees`` trees.
-
-    MLlib reports only the leaf that a row reaches in each tree. A tree's description lists its leaf
-    values in the same order as those leaf numbers.
-    """
-    descriptions = re.split(r"^ +Tree \d+ .*$", booster.toDebugString, flags=re.MULTILINE)[1:]
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
-        for description, weight in zip(descriptions[:n_trees], booster.treeWeights)
-    ]
-    table = F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>")
-    leaves = F.slice(vector_to_array("_leaves"), 1, n_trees)
-    outputs = F.zip_with(table, leaves, lambda values, leaf: values[leaf.cast("int")])
-    return booster.copy().setLeafCol("_leaves").transform(vectors).withColumn("_outputs", outputs)
+    levels: Encoder | None = None
+
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` vector.
+
+        A category enters as an ordered number, whatever its cardinality: every level of the training rows has its
+        place in sorted order as its own code, and any other level comes after them.
+        """
+        texts = self.levels.values if self.levels else ()
+        missing = sql.literal(MISSING_NUMBER)
+        values = [
+            f"double({name}_code)" if name in texts else f"coalesce({sql.observed(name)}, {missing})"
+            for name in self.features
+        ]
+        vector = wide_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})
+        coded = self.levels.codes(rows) if texts else rows
+        return coded.select("*", vector).drop(*[f"{name}_code" for name in texts])
+
+
+def _first_trees(spark: SparkSession, booster: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
+    """The model cut after ``n_trees``, by a public constructor that PySpark does not wrap."""
+    whole, build = booster._to_java(), spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(build(whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted booster, of which only the first ``n_trees`` trees count."""
+    """A fitted booster and what it reads."""
 
     inputs: TreeInputs
     booster: GBTClassificationModel
-    n_trees: int
     holdout_curve: Sequence[float] = field(default_factory=list)
 
+    @property
+    def n_trees(self) -> int:
+        return self.booster.getNumTrees
+
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``prediction``, the probability of label 1. Works on streams too."""
-        if self.n_trees == self.booster.getNumTrees:
-            scored = self.booster.transform(vectors).withColumn("prediction", vector_to_array("probability")[1])
-        else:
-            probability = F.expr("1 / (1 + exp(-2 * aggregate(_outputs, 0D, (margin, output) -> margin + output)))")
-            scored = _with_tree_outputs(vectors, self.booster, self.n_trees).withColumn("prediction", probability)
+        scored = self.booster.transform(vectors).withColumn("prediction", vector_to_array("probability")[1])
         refusal = F.raise_error("the model gave a prediction that is not finite")
         checked = F.when(is_finite("prediction"), F.col("prediction")).otherwise(refusal)
         kept = [sql.quoted(name) for name in vectors.columns if name != "features"]
@@ -162,32 +157,42 @@ class TreeModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to a feature table."""
-        return self.score_vectors(rows.select("*", self.inputs.vector()))
+        return self.score_vectors(self.inputs.vectors(rows))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.booster.save(f"{folder}/booster")
-        description = {"inputs": asdict(self.inputs), "n_trees": self.n_trees, "holdout_curve": self.holdout_curve}
+        levels = self.inputs.levels
+        together(spark, lambda: self.booster.save(f"{folder}/booster"), lambda: levels and levels.save(folder))
+        description = {"features": self.inputs.features, "levels": bool(levels), "holdout_curve": self.holdout_curve}
         files.create_json(spark, f"{folder}/model.json", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> TreeModel:
+    def load(cls, spark: SparkSession, folder: str, n_together: int = 1) -> TreeModel:
+        """A stored model, one of ``n_together`` that score in the same plan."""
         if not files.exists(spark, f"{folder}/model.json"):
             raise StorageError(f"no model is stored in {folder}")
         stored = files.read_json(spark, f"{folder}/model.json")
-        booster = GBTClassificationModel.load(f"{folder}/booster")
-        return cls(TreeInputs(**stored["inputs"]), booster, stored["n_trees"], stored["holdout_curve"])
+        inputs = TreeInputs(stored["features"], Encoder.load(spark, folder, n_together) if stored["levels"] else None)
+        return cls(inputs, GBTClassificationModel.load(f"{folder}/booster"), stored["holdout_curve"])
 
 
-def _auc_after_each_tree(holdout: DataFrame, booster: GBTClassificationModel) -> list[float]:
-    """One grouped AUC over all model lengths. A holdout with one class scores 0.5 throughout."""
-    n_trees = booster.getNumTrees
-    staged = (
-        spread(_with_tree_outputs(holdout, booster, n_trees).select("id", "label", "_outputs"), "id")
-        .select("id", "label", F.posexplode("_outputs").alias("tree", "output"))
-        .withColumn("prediction", F.sum("output").over(Window.partitionBy("id").orderBy("tree")))
-    )
-    aucs = dict(roc_auc(staged, ["tree"]).select("tree", "auc").dropna().collect())
-    return [aucs.get(tree, 0.5) for tree in range(n_trees)]
+def _holdout_aucs(holdout: DataFrame, booster: GBTClassificationModel, n_judged: int) -> Iterator[list[float]]:
+    """The AUC after each round beyond the first ``n_judged``, a block at a time. One class alone scores 0.5.
+
+    The margins are summed within each row. Rows that share their leaves tie, and collapse before any shuffle.
+    """
+    trees, weights = booster.trees, booster.treeWeights
+    for block in batched(range(n_judged, len(trees)), ROUNDS_PER_BLOCK):
+        scored = holdout.select("label", "features", F.lit(0.0).alias("before"))
+        if block[0]:
+            earlier = _first_trees(holdout.sparkSession, booster, block[0]).transform(holdout)
+            scored = earlier.select("label", "features", vector_to_array("rawPrediction")[1].alias("before"))
+        for number in block:
+            scored = trees[number].setPredictionCol(f"tree_{number}").transform(scored)
+        steps = [f" + {sql.literal(weights[number])} * tree_{number}" for number in block]
+        margins = sql.array(f"before{added}" for added in accumulate(steps))
+        staged = scored.selectExpr("label", f"posexplode({margins}) AS (step, prediction)")
+        aucs = dict(roc_auc(staged, ["step"]).select("step", "auc").dropna().collect())
+        yield [aucs.get(step, 0.5) for step in range(len(block))]
 
 
 def until_patience_ends(curve: Sequence[float], patience: int) -> list[float]:
@@ -206,23 +211,26 @@ def fit_trees(
 ) -> TreeModel:
     """Fit on rows with ``features``, ``label`` and optionally ``weight``.
 
-    Early stopping needs ``holdout`` rows, which also have a unique ``id``. MLlib cannot add trees to a fitted
-    model, so the length doubles until patience runs out; all tries together cost less than twice the last.
+    Early stopping needs ``holdout`` rows. MLlib cannot add trees to a fitted model, so the length doubles until
+    patience runs out. The seed repeats the earlier trees, which are not judged again, and all
+    tries together cost less than twice the last.
     """
     if "weight" not in training.columns:
         training = training.withColumn("weight", F.lit(1.0))
     if settings.patience is None:
-        return TreeModel(inputs, settings.estimator(settings.n_trees, seed).fit(training), settings.n_trees)
+        return TreeModel(inputs, settings.estimator(settings.n_trees, seed).fit(training))
     if holdout is None:
         raise SettingsError("early stopping needs holdout rows")
 
     lengths = [settings.n_trees]
     while lengths[0] // 2 >= 4 * settings.patience:
         lengths.insert(0, lengths[0] // 2)
+    curve: list[float] = []
     for length in lengths:
         booster = settings.estimator(length, seed).fit(training)
-        curve = until_patience_ends(_auc_after_each_tree(holdout, booster), settings.patience)
-        best_length = curve.index(max(curve)) + 1
-        if len(curve) - best_length >= settings.patience:
-            break
-    return TreeModel(inputs, booster, best_length, curve)
+        for aucs in _holdout_aucs(holdout, booster, len(curve)):
+            curve = until_patience_ends(curve + aucs, settings.patience)
+            best_length = curve.index(max(curve)) + 1
+            if len(curve) in (best_length + settings.patience, settings.n_trees):
+                return TreeModel(inputs, _first_trees(holdout.sparkSession, booster, best_length), curve)
+    raise DataError(f"boosting ended after {len(curve)} of {settings.n_trees} rounds")

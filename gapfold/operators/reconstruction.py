@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapfold.errors import DataError
+from gapfold.errors import DataError, SettingsError
 from gapfold.functions import sql
 from gapfold.functions.numeric import failed_checks, huber, is_finite, observed
 from gapfold.functions.patterns import field_bits
@@ -53,6 +53,14 @@ def impute_missing(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_sql(rows, dict(zip(imputed_columns(fields), added)))
 
 
+def encoder_columns(outputs: DataFrame, include: str = "both") -> tuple[str, ...]:
+    """The columns of encoder outputs that hold 'latent' values, 'recon' values or 'both'."""
+    prefixes = {"latent": "latent_", "recon": "recon_", "both": ("latent_", "recon_")}
+    if include not in prefixes:
+        raise SettingsError(f"include must be one of {list(prefixes)}")
+    return tuple(sorted(name for name in outputs.columns if name.startswith(prefixes[include])))
+
+
 def with_encoder_means(rows: DataFrame, outputs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the mean of each id's encoder outputs and ``n_encoders``; uncovered ids get nulls and 0."""
     _require_free_names(rows, columns)

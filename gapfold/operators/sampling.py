@@ -7,6 +7,7 @@ hash of their id, so counts are exact and the result does not depend on partitio
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from gapfold.functions.draws import uniform
 from gapfold.functions.numeric import all_zero
 from gapfold.operators.id_sets import compare_with_base
 from gapfold.operators.ordering import with_shuffled_position
-from gapfold.operators.reshape import for_each, summary_window
+from gapfold.operators.reshape import for_each, summary_window, with_sql
 from gapfold.operators.validation import require_none
 
 
@@ -63,37 +64,60 @@ def holdout_size(fraction: float, keep_at_least: int) -> Column:
     return F.least(F.greatest(F.lit(1), rounded_share(fraction)), F.col("n") - keep_at_least)
 
 
-def mark_sample(
-    rows: DataFrame, by: Sequence[str], size: Column, draw: Column, label: str | None = None
-) -> DataFrame:
-    """Mark exactly ``size`` rows of each group as ``selected``; also adds ``n`` and ``n_selected``.
-
-    ``size`` is an expression in the group size ``n``. With a ``label``, classes get their places by
-    largest remainder. Groups are folds or requests, so the table of quotas is a handful of rows.
-    """
-    strata = [*by, *([label] if label else [])]
-    if not strata:
-        raise SettingsError("a sample needs group columns or a label")
+def _quotas(rows: DataFrame, by: Sequence[str], strata: Sequence[str], size: Column) -> DataFrame:
+    """Per stratum, its group's ``n`` and ``n_selected``, and its own ``_quota`` by largest remainder."""
     group = summary_window(by, "count")
     due = F.col("n_selected").cast("decimal(19,0)") * F.col("count")
     whole = F.call_function("div", due, F.col("n"))
     spare_places = F.col("n_selected") - F.sum(whole).over(group)
     in_line = F.row_number().over(group.orderBy((due % F.col("n")).desc(), *strata))
-    quotas = (
+    return (
         rows.groupBy(*strata)
         .count()
         .withColumn("n", F.sum("count").over(group))
         .withColumn("n_selected", size)
         .select(*strata, "n", "n_selected", (whole + (in_line <= spare_places).cast("int")).alias("_quota"))
     )
+
+
+def mark_sample(
+    rows: DataFrame, by: Sequence[str], size: Column, draw: Column, label: str | None = None
+) -> DataFrame:
+    """Mark exactly ``size`` rows of each group as ``selected``; also adds ``n`` and ``n_selected``.
+
+    ``size`` is an expression in the group size ``n``. With a ``label``, classes get their places by
+    largest remainder. Groups are folds or requests, so the table of quotas is a handful of rows.
+    """
+    strata = [*by, *([label] if label else [])]
+    if not strata:
+        raise SettingsError("a sample needs group columns or a label")
     return (
         with_shuffled_position(rows, "_position", strata, draw)
-        .join(F.broadcast(quotas), strata)
+        .join(F.broadcast(_quotas(rows, by, strata, size)), strata)
         .withColumn("selected", F.col("_position") < F.col("_quota"))
         .drop("_position", "_quota")
     )
 
 
+def sampled_folds(rows: DataFrame, label: str, size: Column, n_folds: int, seed: int) -> DataFrame:
+    """A stratified sample of ``size`` rows with the seed as ``random_state`` and a class-balanced ``fold``.
+
+    One shuffle serves both: the first rows of each class are the sample, and are dealt out in turn.
+    """
+    if n_folds < 2:
+        raise SettingsError("cross-validation needs two or more folds")
+    quotas = dict(sorted(_quotas(rows, [], [label], size).select(label, "_quota").where("_quota > 0").collect()))
+    if sum(quotas.values()) < n_folds or len(quotas) < 2:
+        raise DataError(f"{n_folds} stratified folds need that many rows and both classes")
+    dealt = [
+        f"WHEN {label} = {value} AND _position < {quota} THEN int((_position + {n_before}) % {n_folds})"
+        for (value, quota), n_before in zip(quotas.items(), accumulate(quotas.values(), initial=0))
+    ]
+    shuffled = with_shuffled_position(rows, "_position", [label], uniform("sample", seed, "id"))
+    folded = with_sql(shuffled, {"random_state": str(seed), "fold": f"CASE {' '.join(dealt)} END"})
+    return folded.where("fold IS NOT NULL").drop("_position")
+
+
 def mark_holdout(
     training_rows: DataFrame, fraction: float, seed: int, label: str | None = None, by: Sequence[str] = ("fold",)
 ) -> DataFrame:

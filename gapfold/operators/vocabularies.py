@@ -6,16 +6,20 @@ A vocabulary has one row per ``fold``, ``feature`` and value, the value being in
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import copy
+from collections import Counter
+from collections.abc import Collection, Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapfold.functions import sql
-from gapfold.operators.lookups import fits_broadcast, is_hot, salted_join
+from gapfold.operators.lookups import broadcast_limit, is_hot, salted_join, table_bytes
 from gapfold.operators.ordering import with_position
 from gapfold.operators.reshape import for_each, summarize, union_all, with_sql
-from gapfold.runtime import materialized
+from gapfold.runtime import literal_rows, materialized
+from gapfold.sources import files
 from gapfold.spec import TableSpec
 
 # Reserved tokens; fitted values follow them.
@@ -24,6 +28,10 @@ UNSEEN_TOKEN = 1
 FIRST_TOKEN = 2
 
 _HOT_VALUE_SALTS = 256
+# Up to so many distinct values are numbered by a plain window, which saves sampling them into buckets.
+_FEW_VALUES = 50_000
+
+_SCHEMA = "fold int, with_test boolean, feature string, position bigint, number_value double, text_value string"
 
 # The SQL expression that gives each feature's value, null if it is missing.
 Values = Mapping[str, str]
@@ -50,6 +58,8 @@ def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled:
     A value belongs to every fold but one in whose validation rows alone it occurs. Given
     ``unlabelled`` rows, each fold gets a second vocabulary with their values, marked ``with_test``.
     """
+    if not values:
+        return literal_rows(rows.sparkSession, _SCHEMA)
     texts = _text_features(rows, values)
     cells = sql.array(
         sql.struct(
@@ -71,7 +81,12 @@ def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled:
     )
     by = ["fold", "with_test", "feature"]
     is_text = F.col("feature").isin(list(texts))
-    return with_position(members.select(*by, *value), "position", by, value).select(
+    if distinct.count() <= _FEW_VALUES:
+        in_order = Window.partitionBy(*by).orderBy(*value)
+        numbered = members.withColumn("position", F.row_number().over(in_order).cast("bigint") - 1)
+    else:
+        numbered = with_position(members.select(*by, *value), "position", by, value)
+    return numbered.select(
         *by,
         "position",
         F.when(~is_text, F.col("number_value")).alias("number_value"),
@@ -87,36 +102,61 @@ def vocabulary_sizes(vocabularies: DataFrame) -> DataFrame:
 class Encoder:
     """Looks values up in one stored vocabulary per fold. Rows say in ``fold`` which one applies.
 
-    A feature's vocabulary is broadcast if it measures small. Otherwise it is joined by shuffle, with
-    frequent values and missing ones salted.
+    The smallest features' vocabularies are broadcast as long as their measured sum stays within the limit, which
+    ``n_together`` encoders of one plan share. The others are joined by shuffle, with frequent values salted.
     """
 
-    def __init__(self, vocabularies: DataFrame, values: Values):
+    def __init__(self, vocabularies: DataFrame, values: Values, n_together: int = 1):
+        self.values = values
         self._vocabularies = vocabularies
-        self._values = values
-        measured = vocabularies.rollup("feature", "fold").agg(
-            F.count("*").alias("size"), fits_broadcast(vocabularies).alias("small")
-        ).collect()
-        self._small = {row.feature: row.small for row in measured if row.fold is None}
-        self._sizes = {(row.feature, row.fold): row.size for row in measured if row.fold is not None}
-
-    def size(self, feature: str, fold: int) -> int:
-        """How many values the fold's vocabulary has for the feature."""
-        return self._sizes.get((feature, fold), 0)
+        self._fold: int | str = "fold"
+        measured = summarize(vocabularies, ["feature", "fold"], size="count(*)", n_bytes=table_bytes(vocabularies))
+        self._sizes, n_bytes = {}, Counter()
+        for row in measured.collect():
+            self._sizes[row.feature, row.fold] = row.size
+            n_bytes[row.feature] += row.n_bytes
+        ascending, limit = sorted(n_bytes, key=n_bytes.get), broadcast_limit(vocabularies.sparkSession) / n_together
+        self._large = {name for name, total in zip(ascending, accumulate(map(n_bytes.get, ascending))) if total > limit}
+
+    def for_fold(self, fold: int, features: Collection[str] | None = None) -> Encoder:
+        """The encoder that applies one fold's vocabulary, of all features or some, to any rows."""
+        own = copy.copy(self)
+        own.values = {name: value for name, value in self.values.items() if features is None or name in features}
+        own._vocabularies = self._vocabularies.where(f"fold = {fold}")
+        own._sizes = {key: size for key, size in self._sizes.items() if key[1] == fold}
+        own._fold = fold
+        return own
+
+    def save(self, folder: str) -> None:
+        """Store the result of :meth:`for_fold`."""
+        self._vocabularies.write.parquet(f"{folder}/vocabularies")
+        description = {"values": self.values, "fold": self._fold}
+        files.create_json(self._vocabularies.sparkSession, f"{folder}/encoder.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, n_together: int = 1) -> Encoder:
+        description = files.read_json(spark, f"{folder}/encoder.json")
+        vocabularies = spark.read.schema(_SCHEMA).parquet(f"{folder}/vocabularies")
+        return cls(vocabularies, description["values"], n_together).for_fold(description["fold"])
+
+    def token_counts(self) -> dict[str, int]:
+        """For the result of :meth:`for_fold`: how many different numbers each column of :meth:`tokens` can hold."""
+        return {f"{name}_token": self._sizes.get((name, self._fold), 0) + FIRST_TOKEN for name in self.values}
 
     def _with_positions(self, rows: DataFrame) -> DataFrame:
-        texts = _text_features(rows, self._values)
-        keyed = with_sql(rows, {f"_value_{name}": value for name, value in self._values.items()})
-        joined = keyed
-        for name in self._values:
-            on = ["fold", f"_value_{name}"]
-            entries = (
-                self._vocabularies.where(F.col("feature") == name)
-                .select("fold", "text_value" if name in texts else "number_value", "position")
-                .toDF(*on, f"_position_{name}")
+        keys = {f"_value_{name}": value for name, value in self.values.items()}
+        joined = keyed = with_sql(rows, keys | {"_fold": str(self._fold)})
+        kinds = dict(keyed.dtypes)
+        for name in self.values:
+            on = ["_fold", f"_value_{name}"]
+            value = "text_value" if kinds[f"_value_{name}"] == "string" else "number_value"
+            entries = self._vocabularies.where(f"feature = {sql.literal(name)}").selectExpr(
+                "fold AS _fold", f"{value} AS _value_{name}", f"position AS _position_{name}"
             )
-            if self._small.get(name, True):
+            if name not in self._large:
                 joined = joined.join(F.broadcast(entries), on, "left")
+            elif rows.isStreaming:
+                joined = joined.join(entries.hint("merge"), on, "left")
             else:
                 salts = F.when(is_hot(keyed, on), _HOT_VALUE_SALTS).otherwise(1)
                 joined = salted_join(joined, entries, on, "left", salts, spread_by="id")
@@ -127,7 +167,7 @@ class Encoder:
         tokens = [
             f"IF(_value_{name} IS NULL, {MISSING_TOKEN}, coalesce(_position_{name} + {FIRST_TOKEN}, {UNSEEN_TOKEN}))"
             f" AS {name}{suffix}"
-            for name in self._values
+            for name in self.values
         ]
         return self._with_positions(rows).selectExpr(*map(sql.quoted, rows.columns), *tokens)
 
@@ -135,7 +175,7 @@ class Encoder:
         """Add a code per feature: 0 to k - 1 for the k fitted values, and k for any other."""
 
         def code(name: str) -> str:
-            sizes = [f"IF(fold = {fold}, {size}, NULL)" for (of, fold), size in self._sizes.items() if of == name]
+            sizes = [f"IF(_fold = {fold}, {size}, NULL)" for (of, fold), size in self._sizes.items() if of == name]
             return f"coalesce({', '.join([f'_position_{name}', *sizes])}, 0) AS {name}{suffix}"
 
-        return self._with_positions(rows).selectExpr(*map(sql.quoted, rows.columns), *map(code, self._values))
+        return self._with_positions(rows).selectExpr(*map(sql.quoted, rows.columns), *map(code, self.values))

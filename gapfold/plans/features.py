@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from gapfold.functions.patterns import pattern_bits
 from gapfold.operators.features import derive_features, mask_fields, select_features
-from gapfold.operators.reconstruction import impute_missing, imputed_columns, with_encoder_means
+from gapfold.operators.reconstruction import encoder_columns, impute_missing, imputed_columns, with_encoder_means
 from gapfold.operators.reshape import union_named
 from gapfold.operators.validation import require_none
 from gapfold.phone_use import CORE, IMPUTER_RUN, LABEL, RECIPE_EXCLUDE, RECIPE_GROUPS, SPEC
 from gapfold.sources.feature_store import load_features, publish_features
-from gapfold.sources.tables import LATENT_COLUMNS, RECONSTRUCTION_COLUMNS, Tables
+from gapfold.sources.tables import RECONSTRUCTION_COLUMNS, Tables
 from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace
 
@@ -66,7 +66,7 @@ def apply_pattern_mask(spark: SparkSession, tables_dir: str, *, imputer_run: str
 
 
 def _report_uncovered(tables: Tables, output_dir: str | None, strict: bool) -> None:
-    uncovered = tables.respondents().select("split", "id").join(tables["encoder_outputs"], "id", "left_anti")
+    uncovered = tables.respondents().select("split", "id").join(tables.encoder_outputs(), "id", "left_anti")
     stored = Workspace(tables.spark, output_dir).publish("uncovered_ids", uncovered)
     if strict:
         require_none(stored, "ids have no encoder output")
@@ -82,8 +82,9 @@ def join_latent_features(
     """
     tables = Tables(spark, tables_dir)
     _report_uncovered(tables, output_dir, strict)
-    columns = LATENT_COLUMNS + RECONSTRUCTION_COLUMNS
-    joined = with_encoder_means(tables.respondents(), tables["encoder_outputs"], columns)
+    outputs = tables.encoder_outputs()
+    columns = encoder_columns(outputs)
+    joined = with_encoder_means(tables.respondents(), outputs, columns)
     return joined.select("split", "id", LABEL, "n_encoders", *columns)
 
 
@@ -96,5 +97,5 @@ def impute_missing_only(
     """
     tables = Tables(spark, tables_dir)
     _report_uncovered(tables, output_dir, strict)
-    filled = impute_missing(tables.respondents().join(tables["encoder_outputs"], "id"), CORE)
+    filled = impute_missing(tables.respondents().join(tables.encoder_outputs(), "id"), CORE)
     return filled.select("split", "id", "encoder_fold", *imputed_columns(CORE))

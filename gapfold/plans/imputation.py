@@ -1,6 +1,6 @@
 """Training imputers for the core fields, and judging stored imputer runs.
 
-An imputer is tested by hiding observed cells and comparing its guesses with the truth. Its output may
+An imputer is tested by hiding observed cells and comparing its guesses with the truth. A stored run may
 feed a classifier only if it clearly beats guessing the median, which is what the gate decides.
 """
 
@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapfold.errors import SettingsError
 from gapfold.models.folds import Dataset, Folds, draw_folds
 from gapfold.models.imputer import ImputerSettings
 from gapfold.models.imputer_runs import ImputerRun, require_unused
@@ -64,17 +65,22 @@ def reconstruct_core_fields(
     output_dir: str | None = None,
     *,
     settings: ImputerSettings = ImputerSettings(),
+    run_id: str = "imputer",
     sample_rows: int | None = None,
+    only_fold: int | None = None,
 ) -> DataFrame:
     """Learn per fold to predict hidden core fields, evaluate on a fixed mask bank and decide the gate.
 
-    Returns every observed core cell of every mask; ``sample_rows`` makes it a smoke run.
+    Returns every observed core cell of every mask. ``sample_rows`` makes it a smoke run and ``only_fold`` a probe;
+    neither may feed a classifier.
     """
+    if only_fold not in (None, *range(N_FOLDS)):
+        raise SettingsError(f"there is no fold {only_fold}")
     tables = Tables(spark, tables_dir)
     data = Dataset.of(SPEC, tables.train, tables.test)
     size = None if sample_rows is None else sample_size(rows=sample_rows)
-    folds = Folds(data.train, draw_folds(data, N_FOLDS, [SEED], size), SPEC, [SEED], N_FOLDS)
-    run = ImputerRun(Workspace(spark, output_dir), "imputer")
+    folds = Folds(data.train, draw_folds(data, N_FOLDS, [SEED], size), SPEC, [SEED], N_FOLDS, only_fold)
+    run = ImputerRun(Workspace(spark, output_dir), run_id)
     evaluation = run.train(data, folds, settings, smoke=sample_rows is not None)
     columns = ["id", "repeat_no", "field", "fold", "hidden", "y_true", "y_pred", "median_baseline"]
     return evaluation.read("cells").select(*columns, F.lit(evaluation.manifest["gate_passed"]).alias("gate_passed"))

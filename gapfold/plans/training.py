@@ -13,38 +13,35 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import DataError, SettingsError
 from gapfold.functions.patterns import presence_bits
-from gapfold.models.folds import Dataset, Fit, Folds
+from gapfold.models.encoder_features import scored_variants, train_variants, with_encoder_features
+from gapfold.models.folds import Dataset, Fit, Folds, draw_folds
+from gapfold.models.imputer import ImputerSettings
+from gapfold.models.imputer_runs import ImputerRun
 from gapfold.models.recipes import CrossValidation, Recipe
 from gapfold.models.runs import run_predictions
 from gapfold.models.token_classifier import TokenSettings, cross_validate_tokens
-from gapfold.models.training import TrainingRun, train_on_stored_folds
-from gapfold.models.trees import TreeSettings
+from gapfold.models.training import TrainingRun, train_on_imputer_run, train_on_stored_folds
+from gapfold.models.trees import PRESETS, TreeSettings
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.augmentation import Masking
-from gapfold.operators.reconstruction import with_encoder_means
 from gapfold.operators.reshape import union_named
-from gapfold.operators.validation import require_none
+from gapfold.operators.scorecards import FeatureRule, auc_gains, comparison_aucs
 from gapfold.phone_use import CORE, FINAL_SEEDS, LABEL, N_FOLDS, RECIPE_EXCLUDE, RECIPE_GROUPS, SEED, SPEC
 from gapfold.plans._refusals import refused
-from gapfold.runtime import concurrently, literal_rows, materialized
-from gapfold.sources.tables import LATENT_COLUMNS, RECONSTRUCTION_COLUMNS, Tables
+from gapfold.runtime import checkpointed, concurrently, literal_rows
+from gapfold.sources.tables import Tables
 from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace
+from gapfold.sources.workspace_tables import exported_encoder_outputs
 
 BASELINE = Recipe("baseline")
 RAW = Recipe("raw", groups=("raw",))
-SMOKE = replace(RAW, n_folds=2, sample_rows=5000)
+SMOKE = replace(RAW, trees=PRESETS["quick"], n_folds=2, sample_rows=5000)
 SELECTED = Recipe("selected", RECIPE_GROUPS, RECIPE_EXCLUDE)
 MASKED = replace(SELECTED, name="masked", masking=Masking(CORE))
 MASKED_FINAL = replace(MASKED, seeds=FINAL_SEEDS)
 IMPUTED = replace(MASKED, name="imputed", impute=True)
 
-ENCODER_FEATURES = {
-    "latent": LATENT_COLUMNS,
-    "recon": RECONSTRUCTION_COLUMNS,
-    "both": LATENT_COLUMNS + RECONSTRUCTION_COLUMNS,
-}
-
 
 def _verified_data(workspace: Workspace, tables_dir: str, build_features: bool = False) -> Dataset:
     """The workspace's verified features if it has or is to have some, else the validated raw tables."""
@@ -88,11 +85,26 @@ def train_oof_masked(
 
 
 def train_oof_imputed(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, recipe: Recipe = IMPUTED
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    recipe: Recipe = IMPUTED,
+    imputer_run: str | None = None,
 ) -> DataFrame:
-    """Cross-validate the masked recipe with each fold's own imputer filling the missing core fields."""
+    """Cross-validate the masked recipe with each fold's own imputer filling the missing core fields.
+
+    The imputers are fitted along the way, or are those of a stored ``imputer_run`` in ``output_dir``, whose folds
+    are then used. That run must be a full one that passed its gate.
+    """
     workspace = Workspace(spark, output_dir)
-    rows = _rows_with_fold(_train(workspace, _verified_data(workspace, tables_dir), recipe))
+    data = _verified_data(workspace, tables_dir)
+    if imputer_run is None:
+        result = _train(workspace, data, recipe)
+    else:
+        result = train_on_imputer_run(workspace, data, recipe, ImputerRun(workspace, imputer_run))
+        workspace.record_runs(result)
+    rows = _rows_with_fold(result)
     tables = Tables(spark, tables_dir)
     gaps = union_named({"oof": tables.train, "test": tables.test}, "split").select(
         "split", "id", (len(CORE) - F.bit_count(presence_bits(CORE))).alias("n_imputed")
@@ -111,21 +123,51 @@ def train_oof_latent(
 ) -> DataFrame:
     """Cross-validate the masked recipe with stored encoder outputs: 'latent', 'recon' or 'both'.
 
-    An id without encoder output gives no rows at all, or raises if ``strict``.
+    The outputs are the latents exported to ``output_dir`` if there are any, and else those of the tables. An id
+    without encoder output gives no rows at all, or raises if ``strict``.
     """
-    if include not in ENCODER_FEATURES:
-        raise SettingsError(f"include must be one of {list(ENCODER_FEATURES)}")
-    workspace, columns = Workspace(spark, output_dir), ENCODER_FEATURES[include]
+    workspace = Workspace(spark, output_dir)
+    export = workspace.output("latents").latest()
+    outputs = exported_encoder_outputs(export) if export else Tables(spark, tables_dir).encoder_outputs()
     data = _verified_data(workspace, tables_dir)
-    rows = union_named({"train": data.train, "test": data.test}, "split")
-    joined = materialized(with_encoder_means(rows, Tables(spark, tables_dir)["encoder_outputs"], columns), ["split"])
     try:
-        require_none(joined.where(F.col("n_encoders") == 0).select("split", "id"), "ids have no encoder output")
+        data, recipe = with_encoder_features(data, recipe, outputs, include)
     except DataError as error:
         return refused(spark, error, f"split string, id bigint, {LABEL} int, fold int, prediction double", strict)
-    train, test = (joined.where(F.col("split") == split).drop("split", "n_encoders") for split in ("train", "test"))
-    extended = replace(recipe, name=f"{recipe.name}-{include}", extra_features=columns)
-    return _rows_with_fold(_train(workspace, Dataset.of(SPEC, train, test.drop(LABEL)), extended))
+    return _rows_with_fold(_train(workspace, data, recipe))
+
+
+def train_on_stored_imputer(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    imputer_run: str = "imputer",
+    recipe: Recipe = MASKED,
+    latent_size: int = 6,
+    rule: FeatureRule = FeatureRule(),
+    code_version: str | None = None,
+) -> DataFrame:
+    """Decide whether a stored imputer's values, latents or reconstructions beat the plain recipe.
+
+    The named imputer run is trained first if there is none, and never refitted. Each variant is a run on its folds;
+    their gains and decisions are published as ``imputer_comparison``. If the imputer failed its gate, only the
+    baseline is trained and the other variants have null predictions.
+    """
+    workspace = Workspace(spark, output_dir, code_version)
+    data, imputer = _verified_data(workspace, tables_dir), ImputerRun(workspace, imputer_run)
+    if imputer.evaluation.latest() is None:
+        folds = Folds(data.train, draw_folds(data, recipe.n_folds, recipe.seeds), SPEC, recipe.seeds, recipe.n_folds)
+        imputer.train(data, folds, ImputerSettings(latent_size=latent_size))
+    runs = train_variants(workspace, data, recipe, imputer)
+    workspace.record_runs(*runs.values())
+
+    scored = scored_variants(runs, data)
+    gains = auc_gains(checkpointed(comparison_aucs(scored, "variant", SPEC)), "variant", "baseline")
+    decisions = {"gate_passed": F.lit(imputer.evaluation.current().manifest["gate_passed"]), "promoted": rule.holds()}
+    comparison = workspace.publish("imputer_comparison", gains.withColumns(decisions))
+    rows = scored.withColumnRenamed("label", LABEL).join(F.broadcast(comparison), "variant")
+    return rows.select("variant", "id", LABEL, "fold", "prediction", "gate_passed", "oof_auc", "promoted")
 
 
 def train_smoke(
@@ -170,7 +212,7 @@ def resume_training(
 
 
 def fit_with_early_stopping(
-    spark: SparkSession, tables_dir: str, *, trees: TreeSettings = TreeSettings(n_trees=15, patience=3)
+    spark: SparkSession, tables_dir: str, *, trees: TreeSettings = TreeSettings(n_trees=640, patience=10)
 ) -> DataFrame:
     """Fit boosted trees per stored fold until the AUC on an inner holdout stops improving.
 

@@ -99,8 +99,8 @@ def assert_rows(found, expected) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         expected = connection.sql(sql).to_arrow_table()
     schema = from_arrow_schema(expected.schema)
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]

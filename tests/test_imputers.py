@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +11,10 @@ from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.imputer_runs import ImputerRun
 from gapfold.models.recipes import CrossValidation
 from gapfold.phone_use import CORE, DAILY, LABEL, SPEC
-from gapfold.plans import imputation, training
+from gapfold.plans import features, imputation, training
 from gapfold.sources.tables import Tables
 from gapfold.sources.workspace import Workspace
-from tests.support import assert_rows, local, stored
+from tests.support import FEW_TREES, assert_rows, local, pairwise_auc, stored
 
 pytestmark = pytest.mark.slow
 
@@ -84,3 +86,46 @@ def test_encoders_that_fail_the_gate_give_rows_but_are_not_published(spark, odd,
     folds = Folds(tables.train, tables.classifier_folds(), SPEC, [42], 5)
     with pytest.raises(StorageError, match="gate"):
         ImputerRun(workspace, "encoder").export_latents(data, folds, workspace.output("latents"))
+    with pytest.raises(StorageError, match="gate"):
+        training.train_oof_imputed(spark, odd, workspace.folder, imputer_run="encoder")
+    options = {"imputer_run": "encoder", "recipe": replace(training.MASKED, trees=FEW_TREES)}
+    rows = local(training.train_on_stored_imputer(spark, odd, workspace.folder, **options))
+    assert rows.prediction.notna().equals(rows.variant == "baseline") and rows.variant.nunique() == 4
+    assert rows.oof_auc.notna().equals(rows.prediction.notna()) and not (rows.promoted | rows.gate_passed).any()
+
+
+@pytest.mark.parametrize("options, folds", [({"only_fold": 3}, {3}), ({"sample_rows": 1_500}, {0, 1, 2, 3, 4})])
+def test_a_probe_or_a_smoke_run_may_not_feed_a_classifier(spark, small, tmp_path, options, folds):
+    cells = imputation.reconstruct_core_fields(spark, small, str(tmp_path), run_id="trial", **options)
+    assert set(local(cells).fold) == folds
+    for job in (training.train_oof_imputed, training.train_on_stored_imputer):
+        with pytest.raises(StorageError, match="smoke run or a probe"):
+            job(spark, small, str(tmp_path), imputer_run="trial")
+
+
+def test_every_variant_is_trained_on_the_folds_of_one_stored_imputer(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("gapfold.models.imputer_runs.run_decisions", lambda _: spark.sql("SELECT true AS run_passed"))
+    options = {"recipe": replace(training.MASKED, trees=FEW_TREES, n_folds=2), "latent_size": 3, "code_version": "abc"}
+    rows = local(training.train_on_stored_imputer(spark, small, str(tmp_path), **options))
+    assert len(rows) == 4 * len(stored(small, "survey_train")) and rows.groupby("id").fold.nunique().max() == 1
+    for _, own in rows.groupby("variant"):
+        assert 0.85 < own.oof_auc.iloc[0] == pytest.approx(pairwise_auc(own[LABEL], own.prediction))
+    assert rows.oof_auc.nunique() == 4 and not rows.promoted[rows.variant == "baseline"].any()
+
+    workspace = Workspace(spark, str(tmp_path))
+    entries = workspace.summary().collect()
+    n_features = sorted(workspace.output("runs", entry.run_id).current().manifest["n_features"] for entry in entries)
+    assert n_features == [34, 37, 39, 44] and {entry.git_sha for entry in entries} == {"abc"}
+    assert [path.name for path in tmp_path.glob("imputers/*/models/v*")] == ["v000001"]
+    with pytest.raises(StorageError, match="other folds"):
+        training.train_oof_imputed(spark, small, str(tmp_path), imputer_run="imputer")
+
+
+def test_a_project_reads_its_own_latents_and_cells(spark, small, exported):
+    workspace, given = exported[0], Tables(spark, small)
+    workspace.output("tables").publish({"survey_train": given.train, "survey_test": given.test})
+    recipe = replace(training.RAW, trees=FEW_TREES, n_folds=2)
+    rows = training.train_oof_latent(spark, workspace.folder, workspace.folder, recipe=recipe, strict=True)
+    assert rows.count() == features.join_latent_features(spark, workspace.folder, strict=True).count()
+    own = ImputerRun(workspace, "encoder").evaluation.current().read("field_metrics")
+    assert_rows(imputation.field_metrics(spark, workspace.folder), own)

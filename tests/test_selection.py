@@ -10,6 +10,7 @@ import pytest
 from gapfold.errors import StorageError
 from gapfold.models.recipes import Recipe
 from gapfold.models.search import Search
+from gapfold.models.staged_search import StagedSearch, Stages
 from gapfold.models.token_classifier import TokenSettings
 from gapfold.models.trees import TreeSettings
 from gapfold.operators import importance
@@ -19,6 +20,7 @@ from gapfold.sources.workspace import Workspace
 from tests.support import (
     FEW_TREES,
     assert_balanced_folds,
+    assert_rows,
     assert_sound_run,
     frame,
     local,
@@ -79,7 +81,7 @@ def test_a_trained_run_relies_on_screen_time_and_is_tied_to_its_data(spark, smal
 
 @pytest.mark.slow
 def test_a_search_stores_its_trials_and_continues_where_it_stopped(spark, small, tmp_path):
-    search = Search(n_trials=2, n_folds=2, n_trees=(1, 2), depth=(2, 4))
+    search = Search(n_trials=2, n_folds=2, n_trees=(1, 2), depth=(2, 4), min_leaf_rows=(10, 30))
     first = local(selection.tune_parameters(spark, small, str(tmp_path), search=search))
     trials = local(selection.tune_parameters(spark, small, str(tmp_path), search=replace(search, n_trials=4)))
     assert [path.name for path in tmp_path.glob("studies/*/trial*/v*")] == ["v000001"] * 4
@@ -134,7 +136,46 @@ def test_tokens_alone_carry_signal(spark, small, tmp_path):
 
 
 @pytest.mark.slow
-def test_a_probe_scores_one_fold_even_with_shared_slots(spark, odd):
-    settings = TokenSettings(only_fold=1, lengths=(2,), max_slots=5, unlabelled_values=True)
+def test_a_probe_scores_one_fold(spark, odd):
+    settings = TokenSettings(only_fold=1, lengths=(2,), unlabelled_values=True)
     rows = local(training.classify_exact_values(spark, odd, settings=settings))
     assert set(rows.fold.dropna()) == {1} and rows.prediction.between(0, 1).all() and not rows.gate_passed.any()
+
+
+def test_a_search_draws_regularization_too():
+    proposals = [Search().propose(trial) for trial in range(20)]
+    for name in ("min_leaf_rows", "row_fraction", "feature_fraction"):
+        low, high = getattr(Search(), name)
+        drawn = {proposal[name] for proposal in proposals}
+        assert len(drawn) > 5 and low <= min(drawn) and max(drawn) <= high
+
+
+@pytest.mark.parametrize(
+    "screened, confirmed, expected",
+    [
+        ([[0.9, 0.9002, 0.9002]], [0.91, 0.9101], [False, True, False, False, False, False, True, False]),
+        ([[0.9, 0.91, 0.905], [0.91, 0.92]], [0.91, 0.92], [False, True, False, False, True, False, True, True]),
+    ],
+)
+def test_later_stages_run_only_after_a_gain(spark, tiny, monkeypatch, screened, confirmed, expected):
+    answers = iter(screened)
+    monkeypatch.setattr(StagedSearch, "_screen", lambda *_: next(answers))
+    monkeypatch.setattr(StagedSearch, "_confirm", lambda *_: confirmed)
+    stages = Stages(capacity=[(8, 1, 5), (8, 2, 5), (8, 3, 5)], sampling=[(1.0, 1.0), (0.5, 0.9)])
+    rows = selection.directed_search(spark, tiny, stages=stages).collect()
+    assert [*[row.best for row in rows], rows[-1].promoted] == expected
+    assert (rows[-1].depth, rows[-1].feature_fraction) == (2, 0.5 if len(screened) == 2 else 1.0)
+    assert (rows[3].oof_auc is None) == (len(screened) == 1)
+
+
+@pytest.mark.slow
+def test_a_staged_search_promotes_the_deeper_model_and_fits_nothing_twice(spark, small, tmp_path):
+    recipe = replace(training.MASKED, n_folds=2, trees=TreeSettings(n_trees=1, patience=1))
+    options = {"recipe": recipe, "stages": Stages([(16, 1, 20), (32, 4, 20)], [(1.0, 1.0)], n_folds=2)}
+    rows = selection.directed_search(spark, small, str(tmp_path), **options).collect()
+    assert [(row.stage, row.depth, row.promoted) for row in rows[-2:]] == [("confirm", 1, False), ("confirm", 4, True)]
+    assert_rows(selection.directed_search(spark, small, str(tmp_path), **options), rows)
+    assert [path.name for path in tmp_path.glob("studies/*/*/v0*")] == ["v000001"] * 2
+    (study,) = (tmp_path / "studies").iterdir()
+    winner = Workspace(spark, str(tmp_path)).output("studies", study.name).current().manifest["winner"]
+    assert Recipe.from_settings(winner) == replace(recipe, trees=replace(recipe.trees, max_bins=32))

@@ -23,6 +23,7 @@ from tests.support import (
     assert_sound_run,
     frame,
     local,
+    pairwise_auc,
     stored,
     stored_rows,
     write_tables,
@@ -171,18 +172,24 @@ def test_early_stopping_reports_consistent_curves(spark, small):
 
 
 def _vectors(spark, rows):
-    inputs = TreeInputs(["x"], {})
+    inputs = TreeInputs(["x"])
     table = frame(spark, "id bigint, x double, label int, weight double", rows)
-    return inputs, table, table.select("*", inputs.vector())
+    return inputs, table, inputs.vectors(table)
 
 
-def test_a_cut_model_scores_like_a_shorter_one_and_survives_storage(spark, tmp_path):
+def test_the_curve_and_the_cut_model_are_those_of_shorter_fits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gapfold.models.trees.ROUNDS_PER_BLOCK", 2)
     rows = [(id, None if id % 9 == 0 else id / 7, id % 3 % 2, 1.0) for id in range(90)]
     inputs, table, vectors = _vectors(spark, rows)
-    trees = TreeSettings(n_trees=4, depth=2, min_leaf_rows=1)
-    replace(fit_trees(vectors, inputs, trees, 1), n_trees=2).save(spark, str(tmp_path))
-    shorter = fit_trees(vectors, inputs, replace(trees, n_trees=2), 1)
-    assert_rows(TreeModel.load(spark, str(tmp_path)).score(table), shorter.score(table))
+    holdout = vectors.withColumn("label", 1 - F.col("label"))
+    trees = TreeSettings(n_trees=5, depth=2, min_leaf_rows=1)
+    fit_trees(vectors, inputs, replace(trees, patience=4), 1, holdout).save(spark, str(tmp_path))
+    model = TreeModel.load(spark, str(tmp_path))
+    shorter = [fit_trees(vectors, inputs, replace(trees, n_trees=length), 1) for length in range(1, 6)]
+    scored = [local(other.score_vectors(holdout)) for other in shorter]
+    assert model.holdout_curve == pytest.approx([pairwise_auc(rows.label, rows.prediction) for rows in scored])
+    assert model.n_trees < 5
+    assert_rows(model.score(table), shorter[model.n_trees - 1].score(table))
     with pytest.raises(StorageError):
         TreeModel.load(spark, str(tmp_path / "absent"))
 
@@ -230,7 +237,8 @@ def test_the_best_recipe_runs_end_to_end(spark, small, tmp_path):
     assert_rows(workspace.summary().select("model", "has_submission"), entries)
     assert workspace.output("submissions").current().read("submissions").first().local_oof_auc == rows.oof_auc[0]
     assert local(submissions.best_recipe_submission(spark, small, str(tmp_path), **recipes)).shape == rows.shape
-    assert {path.name for path in tmp_path.glob("runs/*/fits/*/v*")} == {"v000001"}
+    assert {path.name for path in [*tmp_path.glob("runs/*/fits/*/v*"), *tmp_path.glob("exports/*/v*")]} == {"v000001"}
+    assert workspace.submissions().count() == 1
 
 
 def test_a_template_with_other_ids_stops_the_best_recipe_before_training(spark, tiny, tmp_path):
