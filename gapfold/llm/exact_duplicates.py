@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
 from gapfold.functions import sql
-from gapfold.llm.frames import even_join, numbered, text_bytes, unwrapped
+from gapfold.llm.frames import even_join, keeping_only_result, numbered, text_bytes, unwrapped
 from gapfold.operators.reshape import summarize, union_all
 
 # Texts that agree so far are likely to go on agreeing, so each digit is this many times wider than the last.
@@ -34,6 +34,7 @@ def _partition(rows: DataFrame, width: int, may_end: bool) -> DataFrame:
     return numbered(placed, "row_no")
 
 
+@keeping_only_result
 def exact_duplicate_groups(docs: DataFrame, first_digit_bytes: int = 256) -> DataFrame:
     """Each row of ``docs`` without its ``text``, plus ``keep_id``, ``group_size`` and ``kept``.
 

@@ -2,30 +2,66 @@
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import ParamSpec
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.runtime import materialized, shuffle_partitions
+from gapfold.runtime import scratch_folder, shuffle_partitions
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Splitting a key with fewer rows than this would gain nothing.
 MIN_ROWS_PER_SALT = 100
 
+Arguments = ParamSpec("Arguments")
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
 
-def stored(frame: DataFrame) -> DataFrame:
-    """``frame`` as a table in the shared folder. The shuffle files that led to it are released at once."""
-    settings = frame.sparkSession.conf
-    if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
-        return materialized(frame)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialized(frame)
+        yield
     finally:
-        settings.unset(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` as a new table in the shared folder. The shuffle files that led to it are released at once."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    with _releasing_shuffles(spark):
+        frame.write.parquet(path)
+    _working_tables.get([]).append(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def keeping_only_result(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Store an operator's result, and then remove the working tables that this very call created on the way."""
+
+    @functools.wraps(operator)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        created: list[str] = []
+        scope = _working_tables.set(created)
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _working_tables.reset(scope)
+        result, spark = stored(result), result.sparkSession
+        for table in map(spark._jvm.org.apache.hadoop.fs.Path, created):
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        return result
+
+    return run
 
 
 def numbered(frame: DataFrame, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gapfold.llm.arrays import as_numpy, as_struct
 from gapfold.llm.components import connected_components
-from gapfold.llm.frames import even_join, numbered, stored, unwrapped, whole_text, wrapped
+from gapfold.llm.frames import even_join, keeping_only_result, numbered, stored, unwrapped, whole_text, wrapped
 from gapfold.llm.shingles import ShingleSets, Similarity
 from gapfold.llm.voronoi import MAX_REGION_LOAD, voronoi_join
 from gapfold.llm.workers import batch_function
@@ -110,6 +110,7 @@ def _text_key() -> Column:
     return F.xxhash64("text")
 
 
+@keeping_only_result
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), max_load: int = MAX_REGION_LOAD
 ) -> DataFrame:
