@@ -187,7 +187,13 @@ CHECKED_KINDS = (
 VOTED_KINDS = (
     Kind("spelled_email", r"[\[({](?i:at)[\])}]", rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", _EMAIL),
     Kind("ipv6", "[0-9]", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![\w:])", _NETWORK),
-    Kind("short_card", "[0-9]", r"[0-9](?<![\w+.-][0-9]|[0-9] [0-9])(?:[ -]?[0-9]){12,14}+(?![ -]?[0-9]|\w)", _CARD),
+    # A shorter card number, or one whose neighbouring digits, such as an expiry date, spoil the checked match.
+    Kind(
+        "other_card",
+        "[0-9]",
+        r"[0-9](?<![\w+][0-9])[0-9]{3}(?:[0-9]{9,15}+|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}+)(?!\w)",
+        _CARD,
+    ),
     Kind(
         "local_phone",
         "[0-9]",

@@ -33,7 +33,8 @@ CHECKED = {
 SENSITIVE = [
     ("Write to ", "kim.doe [at] example [dot] org", " today", "spelled_email"),
     ("client ", "2001:db8:85a3::8a2e:370:7334", " logged in", "ipv6"),
-    ("my amex is ", "3782 822463 10005", ".", "short_card"),
+    ("my amex is ", "3782 822463 10005", ".", "other_card"),
+    ("paid with ", "4111 1111 1111 1111", " 12/27", "other_card"),
     ("call me on ", "(415) 555-0134", ", please", "local_phone"),
     ("Telefon: ", "030 5550 1234", "", "local_phone"),
     ("IBAN ", "DE89 3704 0044 0532 0130 00", " thanks", "bank_account"),
