@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
 from gapfold.llm.arrays import Words, as_numpy, as_struct, flattened, list_sums, owners_of
-from gapfold.llm.frames import stored, unwrapped, whole_text, with_fields, wrapped
+from gapfold.llm.frames import stored, whole_text, with_fields
 from gapfold.llm.isolation_forest import IsolationForest
 from gapfold.llm.workers import batch_function
 from gapfold.operators.reshape import summarize
@@ -44,6 +45,8 @@ _PROSE_WORD = r"""^[("'“‘«¿¡]?[\pL\pM]+(?:[-'’][\pL\pM]+)*[)"'”’»]
 # Labelled scores are tallied in so many equal steps between 0 and 1.
 _SCORE_STEPS = 10_000
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -107,17 +110,8 @@ def _features(statistics: pa.StructArray) -> np.ndarray:
     return counts[:, 1:] / np.maximum(counts[:, :1], 1)
 
 
-def _fails_base_rules(statistics: Column) -> Column:
-    n_words = statistics["n_words"]
-    return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
-
-
-def _statistics_of_text(spark: SparkSession) -> Column:
-    return batch_function(spark, _measure, _STATISTICS_TYPE)(whole_text())
-
-
-def _anomaly(spark: SparkSession, forest: IsolationForest, statistics: Column) -> Column:
-    return batch_function(spark, lambda batch: pa.array(forest.anomaly_scores(_features(batch))), "double")(statistics)
+def _fails_base_rules(n_words: Counts, n_repeat_words: Counts) -> Counts:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -130,7 +124,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
     A null or empty text has zero of each. Other columns stay, unless a statistic replaces them.
     """
-    return with_fields(docs, _statistics_of_text(docs.sparkSession))
+    return with_fields(docs, batch_function(docs.sparkSession, _measure, _STATISTICS_TYPE)(whole_text()))
 
 
 def calibrated_threshold(tallies: Iterable[tuple[float, int, int]], default: float) -> float:
@@ -161,23 +155,27 @@ class QualityFilter:
         labelled rows. Null labels and ids are ignored, and of conflicting labels the good one counts.
         """
         verdicts = summarize(labels.where("quality IN (0, 1)"), ["doc_id"], quality="max(quality)")
-        rows = measured.select("doc_id", F.struct(*STATISTICS).alias("statistics"))
-        rows = stored(rows.where(~_fails_base_rules(F.col("statistics"))).join(verdicts, "doc_id", "left"))
+        passing = measured.where(~_fails_base_rules(F.col("n_words"), F.col("n_repeat_words")))
+        rows = passing.select("doc_id", F.struct(*STATISTICS).alias("statistics"))
+        rows = stored(rows.join(verdicts, "doc_id", "left"))
 
         lot = F.xxhash64(F.lit(settings.seed), "doc_id", "statistics")
         sample = rows.orderBy(F.isnull("quality"), lot).limit(settings.sample_rows).select("statistics").toArrow()
         points = _features(sample["statistics"].combine_chunks())
         forest = IsolationForest.fit(points, settings.n_trees, settings.rows_per_tree, settings.seed)
 
-        score = _anomaly(rows.sparkSession, forest, F.col("statistics"))
+        score = cls(forest, settings.default_threshold)._verdicts_of(rows.sparkSession, F.col("statistics"))["anomaly"]
         scored = rows.where("quality IS NOT NULL").withColumn("score", F.round(score * _SCORE_STEPS) / _SCORE_STEPS)
         tallies = summarize(scored, ["score"], n_good="count_if(quality = 1)", n_bad="count_if(quality = 0)")
         return cls(forest, calibrated_threshold(map(tuple, tallies.collect()), settings.default_threshold))
 
-    def _with_verdicts(self, rows: DataFrame) -> DataFrame:
-        anomaly = _anomaly(rows.sparkSession, self.forest, F.col("statistics"))
-        scored = rows.withColumns({"base_failed": _fails_base_rules(F.col("statistics")), "anomaly": anomaly})
-        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
+    def _verdicts(self, statistics: pa.StructArray) -> pa.StructArray:
+        failed = _fails_base_rules(as_numpy(statistics.field("n_words")), as_numpy(statistics.field("n_repeat_words")))
+        anomaly = self.forest.anomaly_scores(_features(statistics))
+        return as_struct(base_failed=failed, kept=~failed & (anomaly <= self.threshold), anomaly=anomaly)
+
+    def _verdicts_of(self, spark: SparkSession, statistics: Column) -> Column:
+        return batch_function(spark, self._verdicts, "base_failed boolean, kept boolean, anomaly double")(statistics)
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """The result of :func:`rule_statistics` with ``base_failed``, ``kept`` and the ``anomaly`` score.
@@ -186,10 +184,12 @@ class QualityFilter:
         repeats. A score at the threshold is kept. Rows are judged one by one, so repeated rows, null ids and empty
         tables need no rule. Other columns stay, unless a result replaces them.
         """
-        judged = self._with_verdicts(wrapped(measured, statistics=F.struct(*STATISTICS)))
-        return unwrapped(judged, **{name: F.col(name) for name in ("base_failed", "kept", "anomaly")})
+        return with_fields(measured, self._verdicts_of(measured.sparkSession, F.struct(*STATISTICS)))
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that :meth:`judge` would keep, unchanged. Measuring them again avoids a shuffle."""
-        judged = self._with_verdicts(wrapped(docs, statistics=_statistics_of_text(docs.sparkSession)))
-        return unwrapped(judged.where("kept"))
+
+        def is_kept(texts: pa.Array) -> pa.Array:
+            return self._verdicts(_measure(texts)).field("kept")
+
+        return docs.where(batch_function(docs.sparkSession, is_kept, "boolean")(whole_text()))
