@@ -52,11 +52,12 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 class ForestSettings:
     """The forest is grown on at most ``sample_rows`` rows, labelled ones first; nothing else is sampled.
 
+    Junk comes in clusters, whose members hide each other in a large tree, so ``rows_per_tree`` is small.
     ``default_threshold`` applies if the labels lack good or bad examples.
     """
 
     n_trees: int = 200
-    rows_per_tree: int = 64
+    rows_per_tree: int = 32
     sample_rows: int = 10_000
     default_threshold: float = 0.75
     seed: int = 42
@@ -105,9 +106,12 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def _features(statistics: pa.StructArray) -> np.ndarray:
-    """Statistics per word, so that length alone makes no document unusual."""
+    """Statistics per word, so that length alone makes no document unusual.
+
+    They are cut to tenths: random splits know no scale, and would set one odd word apart as fast as a page of them.
+    """
     counts = np.column_stack([as_numpy(statistics.field(name)) for name in ("n_words", *FOREST_STATISTICS)])
-    return counts[:, 1:] / np.maximum(counts[:, :1], 1)
+    return 10 * counts[:, 1:] // np.maximum(counts[:, :1], 1) / 10
 
 
 def _fails_base_rules(n_words: Counts, n_repeat_words: Counts) -> Counts:
