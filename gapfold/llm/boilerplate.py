@@ -19,11 +19,14 @@ _BLANKS = " \t\r\v\f"
 class Boilerplate:
     """A line is boilerplate on a host if more than ``ratio`` of the host's pages hold it.
 
-    It must also be on ``min_pages`` pages, since on a small site every line exceeds the ratio.
+    It must also be on ``min_pages`` pages, since on a small site every line exceeds the ratio. With
+    ``spare_whole_pages``, a page that would lose every line stays as it is: it is a much-copied page, of which a
+    later deduplication can then keep one.
     """
 
     ratio: float = 0.02
     min_pages: int = 5
+    spare_whole_pages: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.ratio <= 1 or self.min_pages < 2:
@@ -66,9 +69,12 @@ def drop_boilerplate_lines(
     keys = F.transform(F.split("text", "\n"), _line_key)
     hashed = stored(pages.select(page.alias("page"), site.alias("host"), keys.alias("lines")))
 
-    lines = hashed.select("page", "host", F.posexplode("lines").alias("position", "line")).where("line IS NOT NULL")
+    counted = hashed.withColumn("n_lines", F.array_size(F.array_compact("lines")))
+    lines = counted.selectExpr("page", "host", "n_lines", "posexplode(lines) AS (position, line)").dropna(subset="line")
     frequent = lookup(lines, _frequent_lines(hashed, settings), ["host", "line"], "left_semi")
-    to_drop = summarize(frequent, ["page"], dropped="collect_set(position)")
+    to_drop = summarize(frequent, ["page"], dropped="collect_set(position)", n_lines="max(n_lines)")
+    if settings.spare_whole_pages:
+        to_drop = to_drop.where("size(dropped) < n_lines")
 
     text, dropped = F.col("row.text"), F.col("dropped")
     return unwrapped(

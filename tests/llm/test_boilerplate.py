@@ -33,6 +33,12 @@ def test_a_very_long_text_of_boilerplate_is_removed_whole(spark):
     assert_rows(drop_boilerplate_lines(pages, "source", OVER_HALF).select("doc_id", "text"), [(1, "end"), (2, "start")])
 
 
+def test_a_much_copied_page_can_be_spared(spark):
+    pages = documents(spark, [(1, "a", "menu\n\nstory"), (2, "a", "menu\n\nstory"), (3, "a", "menu\nown")], SCHEMA)
+    found = drop_boilerplate_lines(pages, "source", Boilerplate(ratio=0.5, min_pages=2, spare_whole_pages=True))
+    assert_rows(found.select("text", "n_dropped_lines"), [("menu\n\nstory", 0), ("menu\n\nstory", 0), ("own", 1)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_boilerplate_lines(documents(spark, [], SCHEMA), "source").collect() == []
 
