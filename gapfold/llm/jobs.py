@@ -6,15 +6,16 @@ import hashlib
 import os
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
-from gapfold.llm.arrays import as_numpy, flattened
+from gapfold.llm.arrays import as_numpy, as_struct, bytes_of, flattened, list_sums
 from gapfold.llm.boilerplate import Boilerplate, drop_boilerplate_lines
 from gapfold.llm.exact_duplicates import exact_duplicate_groups
-from gapfold.llm.frames import stored, text_bytes
+from gapfold.llm.frames import stored, text_bytes, with_fields
 from gapfold.llm.language import LanguageModel, LanguageSettings
 from gapfold.llm.near_duplicates import near_duplicate_groups
 from gapfold.llm.packing import pack_pieces, token_pieces
@@ -109,10 +110,18 @@ def near_duplicate_components(
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = flattened(lists)
-    packed = as_numpy(ids).astype("<u4")
-    return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+def _digests(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+
+
+def _summarize_round_trips(encoded: pa.StructArray) -> pa.StructArray:
+    (ids, offsets), (starts, _), (ends, _) = (flattened(encoded.field(name)) for name in ("ids", "starts", "ends"))
+    return as_struct(
+        n_tokens=np.diff(offsets),
+        ids_sha256=_digests(as_numpy(ids).astype("<u4"), offsets),
+        decoded_sha256=_digests(*bytes_of(encoded.field("decoded"))),
+        spanned_bytes=list_sums(as_numpy(ends) - as_numpy(starts), offsets),
+    )
 
 
 def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -121,16 +130,10 @@ def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     ``spanned_bytes`` is how much of the original text the spans of its pieces cover.
     """
     model = PieceModel(spark, tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
-    encoded = model.encode(_texts(spark, tables_dir)).select(
-        "doc_id", "ids", (F.element_at("ends", -1) - F.element_at("starts", 1)).cast("bigint").alias("spanned_bytes")
-    )
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        batch_function(spark, _sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(model.decoded("ids"), 256).alias("decoded_sha256"),
-        "spanned_bytes",
-    )
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string, spanned_bytes bigint"
+    # Directly nested batch functions run in one worker, so the ids never travel to the JVM and back.
+    summary = batch_function(spark, _summarize_round_trips, columns)(model.encoded(with_decoded=True))
+    return with_fields(_texts(spark, tables_dir), summary).drop("text")
 
 
 def strip_source_boilerplate(spark: SparkSession, tables_dir: str, settings: Boilerplate = Boilerplate()) -> DataFrame:

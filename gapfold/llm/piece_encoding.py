@@ -97,12 +97,14 @@ class AlignedEncoder:
         before, after = np.repeat(bounds[0], len(self._begin)), np.repeat(bounds[-1], len(self._end))
         return np.concatenate([self._begin, ids, self._end]), np.concatenate([before, bounds, after])
 
-    def encode_batch(self, texts: pa.Array, add_marks: bool) -> pa.Array:
+    def encode_batch(self, texts: pa.Array, add_marks: bool, with_decoded: bool) -> pa.Array:
         encoded = [self.encode(text, add_marks) for text in as_numpy(texts.cast(pa.large_binary()))]
+        id_lists = _int_lists([ids for ids, _ in encoded])
         return as_struct(
-            ids=_int_lists([ids for ids, _ in encoded]),
+            ids=id_lists,
             starts=_int_lists([bounds[:-1] for _, bounds in encoded]),
             ends=_int_lists([bounds[1:] for _, bounds in encoded]),
+            **({"decoded": self.decode_batch(id_lists)} if with_decoded else {}),
         )
 
     def decode_batch(self, id_lists: pa.Array) -> pa.Array:
@@ -134,13 +136,17 @@ class PieceModel:
         A null text counts as empty and has only the marks. Rows are encoded one by one, without a shuffle, so
         repeated rows, null ids and empty tables need no rule. Other columns stay, unless a result replaces them.
         """
+        return with_fields(docs, self.encoded(add_marks))
+
+    def encoded(self, add_marks: bool = True, with_decoded: bool = False) -> Column:
+        """What :meth:`encode` adds, as one struct; ``with_decoded`` adds the text that the ids are ``decoded`` to."""
         model = self._model
         encode = batch_function(
             self._spark,
-            lambda texts: _encoder(model.value).encode_batch(texts, add_marks),
-            "ids array<int>, starts array<int>, ends array<int>",
+            lambda texts: _encoder(model.value).encode_batch(texts, add_marks, with_decoded),
+            "ids array<int>, starts array<int>, ends array<int>" + (", decoded string" if with_decoded else ""),
         )
-        return with_fields(docs, encode(whole_text()))
+        return encode(whole_text())
 
     def decoded(self, ids: Column | str) -> Column:
         """The text for an array of ids, as the library decodes it. Marks, null ids and a null array give no text."""
