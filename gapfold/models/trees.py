@@ -43,8 +43,8 @@ class TreeSettings:
     """Size and regularization of a boosted model.
 
     With ``patience``, boosting stops after that many trees without a better AUC on a holdout taken
-    from the training rows, and ``n_trees`` is only the upper limit. The default length is where the holdout
-    curve of the default depth and rate flattens out; measure it again for other data with early stopping.
+    from the training rows, and ``n_trees`` is only the upper limit. The default length is where the holdout curve
+    flattens at the default depth and rate.
     """
 
     n_trees: int = 40
