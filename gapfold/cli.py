@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from gapfold import plans
 from gapfold.errors import GapfoldError, SettingsError
 from gapfold.models.recipes import Recipe
-from gapfold.runtime import build_session
+from gapfold.runtime import build_session, releasing_tables
 
 Job = Callable[..., DataFrame]
 
@@ -65,8 +65,9 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return options
 
 
+@releasing_tables()
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
-    """Exit status 0 if the job ran, 1 if it refused its input or settings."""
+    """Exit status 0 if the job ran, 1 if it refused its input or settings. Its working tables go when it ends."""
     jobs = jobs or available_jobs()
     listing = "\n".join(f"  {name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items()))
     parser = argparse.ArgumentParser(

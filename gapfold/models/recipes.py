@@ -157,13 +157,13 @@ class CrossValidation:
 
         training, holdout = self._fitting_rows(fit)
         n_tasks = self.folds.n_tasks(fit)
-        return PreparedFold(
-            fit,
-            inputs,
-            materialized(vectors(training, "weight").drop("id", "bits").coalesce(n_tasks)).coalesce(n_tasks),
-            None if holdout is None else materialized(vectors(holdout).coalesce(n_tasks)),
-            vectors(self.folds.validation(fit)),
+        parts = together(
+            self.folds.spark,
+            lambda: materialized(vectors(training, "weight").drop("id", "bits").coalesce(n_tasks)).coalesce(n_tasks),
+            lambda: None if holdout is None else materialized(vectors(holdout).coalesce(n_tasks)),
+            lambda: vectors(self.folds.validation(fit)),
         )
+        return PreparedFold(fit, inputs, *parts)
 
 
 def compare_variants(variants: Mapping[str, tuple[CrossValidation, list[str] | None]]) -> DataFrame:

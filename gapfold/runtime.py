@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_working_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("working_tables")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SESSION_SETTINGS`, overridden or extended by ``settings``."""
@@ -74,10 +78,28 @@ def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     spark = frame.sparkSession
     path = scratch_folder(spark)
     frame.write.partitionBy(*partition_by).parquet(path)
+    _working_tables.get([]).append((spark, path))
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """At the end of a block or decorated function, remove the tables that :func:`materialized` created within it.
+
+    That includes those of its :func:`concurrently` run actions. Outputs and earlier tables are never touched.
+    """
+    created: list[tuple[SparkSession, str]] = []
+    scope = _working_tables.set(created)
+    try:
+        yield
+    finally:
+        _working_tables.reset(scope)
+        for spark, path in created:
+            table = spark._jvm.org.apache.hadoop.fs.Path(path)
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -107,7 +129,7 @@ def concurrently(
     Iterative fits leave executors idle between their short jobs, so several share the cluster.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
