@@ -6,13 +6,13 @@ import functools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import copy_context
 from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.runtime import scratch_folder, shuffle_partitions
+from gapfold.runtime import materialized, releasing_tables, shuffle_partitions
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,7 +20,6 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 MIN_ROWS_PER_SALT = 100
 
 Arguments = ParamSpec("Arguments")
-_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
 
 
 @contextmanager
@@ -37,12 +36,8 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(frame: DataFrame) -> DataFrame:
     """``frame`` as a new table in the shared folder. The shuffle files that led to it are released at once."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
-    with _releasing_shuffles(spark):
-        frame.write.parquet(path)
-    _working_tables.get([]).append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with _releasing_shuffles(frame.sparkSession):
+        return materialized(frame)
 
 
 def keeping_only_result(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
@@ -50,16 +45,9 @@ def keeping_only_result(operator: Callable[Arguments, DataFrame]) -> Callable[Ar
 
     @functools.wraps(operator)
     def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
-        created: list[str] = []
-        scope = _working_tables.set(created)
-        try:
-            result = operator(*arguments, **options)
-        finally:
-            _working_tables.reset(scope)
-        result, spark = stored(result), result.sparkSession
-        for table in map(spark._jvm.org.apache.hadoop.fs.Path, created):
-            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
-        return result
+        caller = copy_context()
+        with releasing_tables():
+            return caller.run(stored, operator(*arguments, **options))
 
     return run
 
