@@ -89,16 +89,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return unwrapped(both, **{name: F.col("result")[name] for name in both.schema["result"].dataType.names})
 
 
-def _salts(sizes: DataFrame, on: Sequence[str]) -> Column:
-    """Over how many tasks to split a key. Fewer keys than there are tasks can exceed a task's fair share."""
+def _salts(sizes: DataFrame, on: Sequence[str]) -> Column | None:
+    """Over how many tasks to split a key, if any is hot. Fewer keys than tasks can exceed a task's fair share."""
     n_tasks, key = shuffle_partitions(sizes.sparkSession), F.xxhash64(*on)
     large = sizes.where(F.col("n_rows") > MIN_ROWS_PER_SALT).select(key, "n_rows")
     largest = large.orderBy(F.desc("n_rows")).limit(n_tasks).collect()
     if not largest:
-        return F.lit(1)
+        return None
     share = max(MIN_ROWS_PER_SALT, sizes.agg(F.sum("n_rows")).first()[0] / n_tasks)
     hot = [F.lit(item) for name, n_rows in largest if n_rows > share for item in (name, math.ceil(n_rows / share))]
-    return F.coalesce(F.create_map(*hot).cast("map<bigint, int>")[key], F.lit(1)) if hot else F.lit(1)
+    return F.coalesce(F.create_map(*hot).cast("map<bigint, int>")[key], F.lit(1)) if hot else None
 
 
 def even_join(
@@ -110,6 +110,9 @@ def even_join(
     ``sizes`` has ``n_rows`` per key; it is counted from ``rows`` unless the caller has it at hand.
     """
     salts = _salts(rows.groupBy(*on).agg(F.count("*").alias("n_rows")) if sizes is None else sizes, on)
+    if salts is None:
+        # Spark sorts a single numeric key by radix, which even a constant salt beside it would prevent.
+        return rows.join(facts.hint("merge"), list(on), how)
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     salted_facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_facts.hint("merge"), [*on, "salt"], how).drop("salt")
