@@ -7,8 +7,9 @@ falls into smaller ones: each cell, joined with itself, and each border, whose t
 other. Every link lies in exactly one of them.
 
 Spark splits regions until each fits a task; the task goes on splitting until few pairs are left, and compares
-those exactly. Where pivots do not separate the points, as in a dense cloud of near copies, the region is cut
-into blocks by lot instead, and every block borders on every other.
+those exactly. Pivots cannot separate a dense cloud of near copies, so its ball is settled first, in linear time
+(see :mod:`gapfold.llm.clouds`). Any other region that they fail to separate is cut into blocks by lot, and every
+block borders on every other.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.llm.arrays import as_lists, offsets_of
+from gapfold.llm.clouds import BALL, WINDOW, dense_balls, with_rings
 from gapfold.llm.components import merge_roots
 from gapfold.llm.frames import stored
 from gapfold.llm.shingles import ShingleSets, Similarity
@@ -38,6 +40,8 @@ POINT_LOAD = 128
 MAX_REGION_LOAD = 1 << 21
 # Pivots have failed to separate a region if a part keeps more than this share of it.
 STALLED_SHARE = 0.7
+# In a cell of fewer points, comparing all pairs costs less than looking for a ball.
+CLOUD_POINTS = 128
 
 # Inside a task: regions with no more pairs are compared at once, and in tiles of so many points a side.
 LEAF_PAIRS = 256
@@ -161,6 +165,26 @@ def _into_parts(placed: DataFrame) -> DataFrame:
     return copies.withColumn("part", F.expr(part))
 
 
+def _settle_balls(points: DataFrame, similarity: Similarity) -> tuple[list[DataFrame], DataFrame]:
+    """The links within the dense balls of large cells, if any, and the regions that hold all other links.
+
+    Of such a cell there remain the points outside its ball, and the border between the ball and its window.
+    """
+    sizes = summarize(points.where(f"side = {INSIDE}"), ["region"], n_points="count(*)")
+    large = sizes.where(f"n_points >= {CLOUD_POINTS}")
+    if large.isEmpty():
+        return [], points
+    ringed = stored(with_rings(lookup(points, large, ["region"]), similarity))
+    balls = Facts(dense_balls(ringed))
+    members = balls.onto(ringed, ["region"])
+    links = members.where(f"ring = {BALL}").selectExpr("point", "hub AS reaches", "ball_copies - copies AS n_links")
+    near = f"""CASE ring WHEN {BALL} THEN IF(has_window, array(1), array()) WHEN {WINDOW} THEN array(0, 1)
+               ELSE array(1) END"""
+    parts = _into_parts(with_sql(members, {"home": f"IF(ring = {BALL}, 0, 1)", "near": near}))
+    remaining = parts.withColumn("region", F.col("part")).select(*_POINT_COLUMNS)
+    return [links], remaining.unionByName(balls.onto(points, ["region"], "left_anti"))
+
+
 def _split(points: DataFrame, radius: float, level: int) -> DataFrame:
     """Replace crowded regions by their parts.
 
@@ -189,11 +213,14 @@ def voronoi_join(points: DataFrame, similarity: Similarity, max_load: int = MAX_
     prepare_workers(points.sparkSession)
     start = {"region": "string(region)", "side": str(INSIDE), "load": f"size(shingles) + {POINT_LOAD}"}
     points = stored(with_sql(points, start).select(*_POINT_COLUMNS))
+    settled, points = _settle_balls(points, similarity)
     fitting = []
     while (too_heavy := _crowded_regions(points, max_load)).count():
         crowded = Facts(too_heavy)
         fitting.append(crowded.onto(points, ["region"], "left_anti"))
-        points = stored(_split(crowded.onto(points, ["region"]), similarity.radius, level=len(fitting)))
+        parts = stored(_split(crowded.onto(points, ["region"]), similarity.radius, level=len(fitting)))
+        in_balls, points = _settle_balls(parts, similarity)
+        settled += in_balls
     regions = union_all([*fitting, points]).select(*_POINT_COLUMNS).groupBy("region")
     links = "point bigint, reaches bigint, n_links bigint"
-    return stored(regions.applyInArrow(lambda region: _join_in_task(region, similarity), links))
+    return stored(union_all([regions.applyInArrow(lambda region: _join_in_task(region, similarity), links), *settled]))

@@ -5,6 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gapfold.llm import jobs, jobs_sql, voronoi
 from gapfold.llm.components import connected_components
@@ -100,6 +101,26 @@ def test_groups_equal_brute_force_when_spark_splits_the_regions(spark, as_if_lar
     assert sum(row.is_first for row in found) == len({min(group) for group in components(len(rows), links)})
 
 
+def test_a_ball_its_window_and_the_points_beyond_equal_brute_force(spark, as_if_large):
+    base, ending = prose(400, 1), prose(300, 2).split()
+    ball = [mutated(base, 1 + seed % 4, seed) for seed in range(150)]
+    window = [mutated(base, 5 + seed % 6, seed) for seed in range(40)]
+    leading_away = [" ".join([base, *ending[:length]]) for length in range(0, 300, 22)]
+    rows = with_odd_rows([*ball, *ball[:9], *window, *window[:3], *leading_away])
+    found = near_duplicate_groups(documents(spark, rows), Similarity()).collect()
+    assert_rows([row[:4] for row in found], expected_groups(rows, Similarity()))
+
+
+def test_no_pair_of_a_large_cloud_is_compared(spark, monkeypatch):
+    def refuse(region, similarity):
+        raise AssertionError(f"a task was given {len(region)} points to join")
+
+    monkeypatch.setattr(voronoi, "_join_in_task", refuse)
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(60, 1)), "id").alias("text"))
+    groups = near_duplicate_groups(docs).groupBy("component_id", "n_links").count()
+    assert_rows(groups, [(0, 39_999, 40_000)])
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words, others = prose(24, 1).split(), prose(23, 2).split()
     at_threshold = [(5, " ".join(words)), (3, " ".join(words[:20])), (3, " ".join(words[:20])), (None, " ".join(words))]
