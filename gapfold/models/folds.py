@@ -159,7 +159,8 @@ class Folds:
 
         def fitted(seed: int) -> Encoder:
             own = rows.where(F.col("random_state") == seed)
-            return Encoder(materialized(fit_vocabularies(own, values, self.n_folds)), values)
+            n_rows = sum(count for fit, count in self._sizes.items() if fit.seed == seed)
+            return Encoder(materialized(fit_vocabularies(own, values, self.n_folds, n_rows=n_rows)), values)
 
         by_seed = dict(zip(self.seeds, concurrently(self.spark, fitted, self.seeds)))
         return {fit: by_seed[fit.seed].for_fold(fit.fold) for fit in self.fits}

@@ -52,11 +52,14 @@ def _text_features(rows: DataFrame, values: Values) -> set[str]:
     return {name for name, kind in with_sql(rows, values).dtypes if name in values and kind == "string"}
 
 
-def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled: DataFrame | None = None) -> DataFrame:
+def fit_vocabularies(
+    rows: DataFrame, values: Values, n_folds: int, unlabelled: DataFrame | None = None, n_rows: int | None = None
+) -> DataFrame:
     """Fit every fold's vocabulary of the non-null ``values`` from one pass over ``rows``.
 
     A value belongs to every fold but one in whose validation rows alone it occurs. Given
     ``unlabelled`` rows, each fold gets a second vocabulary with their values, marked ``with_test``.
+    ``n_rows`` of both together, if known, spares a small input the pass that counts its values.
     """
     if not values:
         return literal_rows(rows.sparkSession, _SCHEMA)
@@ -73,7 +76,11 @@ def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled:
     sources = rows if unlabelled is None else union_all([rows, unlabelled])
     present = sources.selectExpr("fold", f"inline({cells})").dropna(subset=value)
     occurrence = {"lowest": "min(fold)", "highest": "max(fold)", "in_test": "bool_or(fold IS NULL)"}
-    distinct = materialized(summarize(present, ["feature", *value], **occurrence))
+    distinct = summarize(present, ["feature", *value], **occurrence)
+    are_few = n_rows is not None and n_rows * len(values) <= _FEW_VALUES
+    if not are_few:
+        distinct = materialized(distinct)
+        are_few = distinct.count() <= _FEW_VALUES
     variants = [False] if unlabelled is None else [False, True]
     in_training = (F.col("lowest") != F.col("fold")) | (F.col("highest") != F.col("fold"))
     members = for_each(for_each(distinct, "fold", range(n_folds)), "with_test", variants).where(
@@ -81,7 +88,7 @@ def fit_vocabularies(rows: DataFrame, values: Values, n_folds: int, unlabelled:
     )
     by = ["fold", "with_test", "feature"]
     is_text = F.col("feature").isin(list(texts))
-    if distinct.count() <= _FEW_VALUES:
+    if are_few:
         in_order = Window.partitionBy(*by).orderBy(*value)
         numbered = members.withColumn("position", F.row_number().over(in_order).cast("bigint") - 1)
     else:
