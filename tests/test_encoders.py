@@ -18,9 +18,10 @@ from gapfold.sources.tables import Tables
 from tests.support import assert_rows, frame, local
 
 
-def test_tokens_of_missing_unseen_and_fitted_values(spark):
+@pytest.mark.parametrize("n_rows", [None, 5])
+def test_tokens_of_missing_unseen_and_fitted_values(spark, n_rows):
     training = frame(spark, "fold int, x double", [(1, 1.0), (1, 1.0), (1, None), (1, 2.0), (0, 3.0)])
-    vocabularies = fit_vocabularies(training, {"x": "x"}, n_folds=2)
+    vocabularies = fit_vocabularies(training, {"x": "x"}, n_folds=2, n_rows=n_rows)
     values = [(0, 0, 1.0), (1, 0, None), (2, 0, 3.0), (3, 0, 2.0), (4, 1, 3.0)]
     rows = frame(spark, "id int, fold int, x double", values)
     assert_rows(Encoder(vocabularies, {"x": "x"}).tokens(rows).select("id", "x_token"), enumerate([2, 0, 1, 3, 2]))
