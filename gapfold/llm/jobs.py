@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gapfold.errors import SettingsError
 from gapfold.llm.arrays import as_numpy, as_struct, bytes_of, flattened, list_sums
 from gapfold.llm.boilerplate import Boilerplate, drop_boilerplate_lines
+from gapfold.llm.conversations import repair_conversations
 from gapfold.llm.exact_duplicates import exact_duplicate_groups
 from gapfold.llm.frames import stored, text_bytes, with_fields
 from gapfold.llm.language import LanguageModel, LanguageSettings
@@ -23,8 +24,10 @@ from gapfold.llm.piece_encoding import PieceModel
 from gapfold.llm.pii import SpanModel
 from gapfold.llm.pii_kinds import CHECKED_KINDS, KINDS
 from gapfold.llm.quality import STATISTICS, ForestSettings, QualityFilter, rule_statistics
+from gapfold.llm.repeated_passages import Repeats, remove_repeated_passages
 from gapfold.llm.sharding import assign_shards, record_size
 from gapfold.llm.shingles import Similarity
+from gapfold.llm.spellings import Spellings, group_spellings, letter_runs
 from gapfold.llm.workers import batch_function
 
 SEQUENCE_TOKENS = 1024
@@ -169,3 +172,24 @@ def identify_languages(
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = LanguageModel.fit(docs.where(~F.col("held_out")), settings)
     return model.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str, settings: Spellings = Spellings()) -> DataFrame:
+    """Give every frequent word of the documents its near words, its dominant form and the root of its forms."""
+    return group_spellings(letter_runs(_texts(spark, tables_dir), settings.min_length), settings)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str, settings: Repeats = Repeats()) -> DataFrame:
+    """Cut from every document what an earlier one holds too, giving the amounts cut and a digest of the rest."""
+    return remove_repeated_passages(_texts(spark, tables_dir), settings).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite every conversation by the cheapest edits that make users and assistants alternate."""
+    return repair_conversations(read_table(spark, tables_dir, "conversations")).turns
