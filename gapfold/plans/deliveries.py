@@ -19,8 +19,10 @@ from gapfold.phone_use import LABEL, SPEC
 from gapfold.plans._refusals import refused
 from gapfold.runtime import materialized
 from gapfold.sources import deliveries
+from gapfold.sources.csv_records import read_records
 from gapfold.sources.delivery_store import DeliveryStore
 from gapfold.sources.tables import Tables
+from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace
 from gapfold.sources.workspace_tables import ADOPTED
 
@@ -33,6 +35,16 @@ def _lines(spark: SparkSession, tables_dir: str, csv_folders: Folders) -> DataFr
     return Tables(spark, tables_dir)["delivery_lines"]
 
 
+def _adopt(workspace: Workspace, train: DataFrame, test: DataFrame, template: DataFrame, **origin: object) -> Version:
+    """Publish the parsed rows of a delivery as the workspace's modelling tables."""
+    tables = {
+        "survey_train": train.selectExpr("id", *SPEC.raw, f"int({LABEL}) AS {LABEL}"),
+        "survey_test": test.select("id", *SPEC.raw),
+        "submission_template": template.selectExpr("id", "line_no - 1 AS row_no", LABEL),
+    }
+    return workspace.output(ADOPTED).publish(tables, **origin)
+
+
 def validate_deliveries(
     spark: SparkSession,
     tables_dir: str,
@@ -93,15 +105,27 @@ def adopt_delivery(
         error = DataError(f"no delivery with train rows was accepted; see {loaded.path}/refused")
         return refused(spark, error, "table_name string, delivery_id bigint, n_rows bigint", strict)
 
-    train, test, template = (table.where(F.col("delivery_id") == newest) for table in published.values())
-    tables = {
-        "survey_train": train.drop("delivery_id", "line_no"),
-        "survey_test": test.drop("delivery_id", "line_no"),
-        "submission_template": template.selectExpr("id", "line_no - 1 AS row_no", LABEL),
-    }
-    adopted = workspace.output(ADOPTED).publish(tables, delivery_id=newest)
+    own_rows = [table.where(F.col("delivery_id") == newest) for table in published.values()]
+    adopted = _adopt(workspace, *own_rows, delivery_id=newest)
     size = [f"{newest}L AS delivery_id", "count(*) AS n_rows"]
-    return union_named({name: adopted.read(name).selectExpr(*size) for name in tables}, "table_name")
+    return union_named({name: adopted.read(name).selectExpr(*size) for name in adopted.manifest["tables"]}, "table_name")
+
+
+def load_csv_folder(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load and validate a folder of the three CSV files, whose quoted answers may span lines.
+
+    Returns the train and test rows, each with its ``record_no`` in its file. An absent file, an unclosed quote or any
+    fault of a delivery is refused. Given an ``output_dir``, the rows also become its modelling tables.
+    """
+    names = list(deliveries.file_columns(SPEC))
+    records = materialized(read_records(spark, tables_dir, names).withColumn("delivery_id", F.lit(0)))
+    rows = materialized(deliveries.parse_rows(records, SPEC))
+    require_none(deliveries.faulty_files(deliveries.validate(records, rows, SPEC)), f"{tables_dir} was refused")
+    train, test, template = (rows.where(F.col("file_name") == name) for name in names)
+    if output_dir:
+        _adopt(Workspace(spark, output_dir), train, test, template, csv_folder=tables_dir)
+    columns = ["line_no - 1 AS record_no", "id", *SPEC.raw, f"int({LABEL}) AS {LABEL}"]
+    return union_named({"train": train, "test": test}, "split").selectExpr("split", *columns)
 
 
 def check_id_order(spark: SparkSession, tables_dir: str, *, csv_folders: Folders = None) -> DataFrame:
