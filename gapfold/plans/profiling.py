@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapfold.operators import profiling
 from gapfold.operators.fingerprints import collect_fingerprints, fingerprint
+from gapfold.operators.load_report import load_report
 from gapfold.operators.reshape import union_named
 from gapfold.operators.validation import dataset_violations, require_none, require_valid_dataset
 from gapfold.phone_use import SPEC
@@ -27,6 +28,21 @@ def validate_dataset(spark: SparkSession, tables_dir: str, *, strict: bool = Fal
     return report
 
 
+def validate_dataset_report(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Report which rules the unchecked load of train and test breaks, and whether it may be used.
+
+    The report is published as ``load_report``. Wrong columns always raise. With ``strict``, so does a refused load.
+    """
+    tables = Tables(spark, tables_dir)
+    report = load_report(tables.as_stored("unchecked"), tables["submission_template"], SPEC)
+    report = Workspace(spark, output_dir).publish("load_report", report)
+    if strict:
+        require_none(report.where(F.col("n_violations") > 0), "the load is refused")
+    return report
+
+
 def profile_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate both tables and publish sizes, label balance, missing counts, drift and categories.
 

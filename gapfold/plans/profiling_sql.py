@@ -47,3 +47,28 @@ SELECT feature, bin, lo + bin * (hi - lo) / 40 AS lower_edge, lo + (bin + 1) * (
        coalesce(n, 0) AS n
 FROM (SELECT *, unnest(range(40))::INT AS bin FROM ranges) LEFT JOIN counts USING (feature, bin)
 """
+
+VALIDATE_DATASET_REPORT_SQL = f"""
+WITH loaded AS (
+    SELECT 'train' AS split, * FROM unchecked_train UNION ALL BY NAME SELECT 'test' AS split, * FROM unchecked_test),
+splits AS (SELECT unnest(['train', 'test']) AS split),
+rules(split, rule, column_name) AS (
+    SELECT split, unnest(['missing_id', 'duplicate_id']), 'id' FROM splits
+    UNION ALL SELECT split, 'infinite', unnest({list(SPEC.numeric)}) FROM splits
+    UNION ALL VALUES ('train', 'missing_label', '{LABEL}'), ('train', 'bad_label', '{LABEL}'),
+                     ('test', 'not_in_template', 'id'), ('template', 'not_in_test', 'id')),
+faults(split, rule, column_name, record_no) AS (
+    SELECT split, 'missing_id', 'id', record_no FROM loaded WHERE id IS NULL
+    UNION ALL (SELECT split, 'duplicate_id', 'id', record_no FROM loaded WHERE id IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY split, id ORDER BY record_no) > 1)
+    UNION ALL SELECT split, 'infinite', column_name, record_no FROM {_cells("loaded", SPEC.numeric)} WHERE isinf(x)
+    UNION ALL SELECT 'train', 'missing_label', '{LABEL}', record_no FROM unchecked_train WHERE {LABEL} IS NULL
+    UNION ALL SELECT 'train', 'bad_label', '{LABEL}', record_no FROM unchecked_train WHERE {LABEL} NOT IN (0, 1)
+    UNION ALL SELECT 'test', 'not_in_template', 'id', record_no
+              FROM unchecked_test ANTI JOIN submission_template USING (id) WHERE id IS NOT NULL
+    UNION ALL SELECT 'template', 'not_in_test', 'id', NULL FROM submission_template ANTI JOIN unchecked_test USING (id))
+SELECT split, rule, column_name, count(found) AS n_violations, min(record_no) AS first_record_no,
+       (SELECT count(*) = 0 FROM faults) AS accepted
+FROM rules LEFT JOIN (SELECT *, true AS found FROM faults) USING (split, rule, column_name)
+GROUP BY split, rule, column_name
+"""

@@ -21,6 +21,8 @@ RECONSTRUCTION_COLUMNS = tuple(sorted(f"recon_{name}" for name in CORE))
 SCHEMAS = {
     "survey_train": SPEC.schema(labelled=True),
     "survey_test": SPEC.schema(labelled=False),
+    "unchecked_train": f"record_no bigint, {SPEC.schema(labelled=True)}",
+    "unchecked_test": f"record_no bigint, {SPEC.schema(labelled=False)}",
     "submission_template": f"id bigint, row_no bigint, {LABEL} double",
     "delivery_lines": "delivery_id bigint, file_name string, line_no bigint, line_text string",
     "fold_assignments": "fold_set string, random_state int, id bigint, fold int",
@@ -84,10 +86,10 @@ class Tables:
     def test(self) -> DataFrame:
         return self["survey_test"]
 
-    def as_stored(self) -> dict[str, DataFrame]:
-        """Train and test with the columns their files really have, for validation."""
-        paths = {split: self._path(f"survey_{split}") for split in ("train", "test")}
-        return {split: self.spark.read.parquet(at) if at else self[f"survey_{split}"] for split, at in paths.items()}
+    def as_stored(self, load: str = "survey") -> dict[str, DataFrame]:
+        """Train and test of a ``load`` with the columns their files really have, for validation."""
+        paths = {split: self._path(f"{load}_{split}") for split in ("train", "test")}
+        return {split: self.spark.read.parquet(at) if at else self[f"{load}_{split}"] for split, at in paths.items()}
 
     def respondents(self) -> DataFrame:
         """Train and test rows together, told apart by ``split``; test labels are null."""

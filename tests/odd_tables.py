@@ -47,6 +47,12 @@ def _respondents(draws, ids):
     return rows
 
 
+def _badly_loaded(rows):
+    faults = [{}, {}, {"id": None}, {"id": None}, {"id": 77_777}, {"id": 77_777}, {LABEL: None}, {LABEL: 2}, {AGE: -INF}]
+    loaded = [*rows[2:], *[rows[5] | fault for fault in faults]]
+    return [row | {"record_no": 7 * number % 1009} for number, row in enumerate(loaded)]
+
+
 def _fold_of(id, state=42):
     """Fold 3 stays empty under state 42."""
     return [0, 1, 2, 4, 0, 0][id % 6] if state == 42 else id % 5
@@ -256,4 +262,5 @@ def odd_tables() -> dict[str, list]:
         "experiment_ledger": ledger,
         "ledger_events": events,
     }
+    tables |= {f"unchecked_{split}": _badly_loaded(tables[f"survey_{split}"]) for split in ("train", "test")}
     return {name: draws.sample(rows, len(rows)) for name, rows in tables.items()}
