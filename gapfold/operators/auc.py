@@ -18,6 +18,8 @@ from gapfold.operators.reshape import for_each, summarize, summary_window, union
 from gapfold.runtime import checkpointed
 
 _BINS_PER_LOGIT = 256
+# Bounds are widened by more than their rounding errors, so that a tie is never pruned.
+_ROUNDING = 1e-12
 _CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label != 1)"}
 
 
@@ -78,27 +80,46 @@ def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return _combine_ranges(_wins_within_ranges(_ranged_tallies(rows, by), by), by)
 
 
-def approximate_auc(rows: DataFrame, by: Sequence[str], tolerance: float = 0.001) -> DataFrame:
-    """AUC within ``tolerance``, from a histogram in place of a sort.
+def _logit_bin(score: str) -> str:
+    """Bins that are equally wide on the logit scale, which resolves scores that crowd near 0 and 1."""
+    inside = f"least(greatest({score}, 1e-16), 1 - 1e-16)"
+    return f"floor(ln({inside} / (1 - {inside})) * {_BINS_PER_LOGIT})"
+
+
+def bounded_auc(rows: DataFrame, by: Sequence[str], subsets: Sequence[str] = ("true",)) -> DataFrame:
+    """An estimated ``auc`` and its greatest possible ``error``, from a histogram in place of a sort.
 
-    Bins are equally wide on the logit scale, which resolves scores that crowd near 0 and 1. Only
-    pairs inside one bin are in doubt, so each group's error is known; the rare group above the
-    tolerance is computed exactly.
+    There is a row per group and ``subset``, the place of an SQL condition among ``subsets``. Only the pairs inside one
+    bin are in doubt, and they count half. Each task shuffles at most a row per group and bin.
     """
-    score = "least(greatest(prediction, 1e-16), 1 - 1e-16)"
-    pairs = f"{_wide('count_if(label = 1)')} * count_if(label != 1)"
+
+    def tallies(condition: str) -> str:
+        return sql.struct(**{name: f"{count} FILTER (WHERE {condition})" for name, count in _CLASS_COUNTS.items()})
+
     bins = summarize(
-        with_sql(rows, {"range": f"floor(ln({score} / (1 - {score})) * {_BINS_PER_LOGIT})"}),
+        with_sql(rows, {"range": _logit_bin("prediction")}),
         [*by, "range"],
-        **_CLASS_COUNTS,
-        half_wins=pairs,
+        tallies=sql.array(map(tallies, subsets)),
         finite=F.bool_and(is_finite("prediction")),
-        in_doubt=f"IF(min(prediction) < max(prediction), double({pairs}), 0)",
+        mixed="min(prediction) < max(prediction)",
     )
-    estimates = checkpointed(_combine_ranges(bins, by, in_doubt="sum(in_doubt)"))
-    worst_error = F.expr("IF(auc IS NULL, 0, in_doubt / 2 / n_positive / (n - n_positive))")
-    too_coarse = worst_error > tolerance
-    settled = estimates.where(~too_coarse).drop("in_doubt")
+    per_subset = bins.selectExpr("*", "posexplode(tallies) AS (subset, own)").select("*", "own.*").drop("tallies", "own")
+    ranges = with_sql(per_subset, {"half_wins": f"{_wide('positives')} * negatives"})
+    estimates = _combine_ranges(ranges, [*by, "subset"], in_doubt="sum(IF(mixed, double(half_wins), 0))")
+    error = "IF(auc IS NULL, 0, in_doubt / 2 / n_positive / (n - n_positive))"
+    return with_sql(estimates, {"error": error}).drop("in_doubt")
+
+
+def may_be_best(by: Sequence[str]) -> Column:
+    """Over :func:`bounded_auc` of a few candidates per ``by``: true unless another is surely better on the subset."""
+    surely_reached = F.max(F.col("auc") - F.col("error")).over(Window.partitionBy(*by, "subset"))
+    return (F.col("auc") + F.col("error") + _ROUNDING >= surely_reached).eqNullSafe(True)
+
+
+def approximate_auc(rows: DataFrame, by: Sequence[str], tolerance: float = 0.001) -> DataFrame:
+    """AUC within ``tolerance``: that of :func:`bounded_auc`, or the exact one for the rare group above it."""
+    estimates, too_coarse = checkpointed(bounded_auc(rows, by)), F.col("error") > tolerance
+    settled = estimates.where(~too_coarse).drop("subset", "error")
     unsettled = estimates.where(too_coarse).select(*by)
     if unsettled.isEmpty():
         return settled

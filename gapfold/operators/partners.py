@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gapfold.functions import sql
 from gapfold.functions.numeric import is_finite, pearson
-from gapfold.operators.auc import of_slicing, sliced_auc, subset
+from gapfold.operators.auc import bounded_auc, may_be_best, of_slicing, sliced_auc, subset
 from gapfold.operators.lookups import Facts
 from gapfold.operators.predictions import scored_oof
 from gapfold.operators.reshape import for_each, row_count, summarize, with_sql
@@ -48,10 +48,17 @@ def _blend(weight: str) -> str:
 
 
 def _fold_weights(pairs: DataFrame, n_folds: int, steps: int) -> DataFrame:
-    """Per run, the leader's best ``weights`` without each fold; the smallest where AUCs tie or are undefined."""
-    repeated = for_each(spread(pairs, "id"), "step", range(steps + 1))
-    grid = with_sql(repeated, {"prediction": _blend(f"(step / {steps}D)")})
-    aucs = sliced_auc([*_RUN, "step"], (grid, {f"without{fold}": subset(f"fold != {fold}") for fold in range(n_folds)}))
+    """Per run, the leader's best ``weights`` without each fold; the smallest where AUCs tie or are undefined.
+
+    Histograms rule most weights out. Rows are sorted only for those that may still be the best for some fold.
+    """
+    rows, blended = spread(pairs, "id"), {"prediction": _blend(f"(step / {steps}D)")}
+    others = [f"fold != {fold}" for fold in range(n_folds)]
+    bounds = bounded_auc(with_sql(for_each(rows, "step", range(steps + 1)), blended), [*_RUN, "step"], others)
+    open_steps = bounds.where("auc IS NOT NULL OR step = 0").withColumn("is_open", may_be_best(_RUN) | F.isnull("auc"))
+    finalists = Facts(summarize(open_steps.where("is_open"), _RUN, steps="collect_set(step)"))
+    grid = with_sql(finalists.onto(rows, _RUN).selectExpr("*", "explode(steps) AS step"), blended)
+    aucs = sliced_auc([*_RUN, "step"], (grid, {f"without{fold}": subset(rest) for fold, rest in enumerate(others)}))
     best = [f"max_by(step, IF(slicing = 'without{fold}', struct(auc, -step), NULL))" for fold in range(n_folds)]
     return summarize(aucs, _RUN, weights=sql.array(f"coalesce({step}, 0) / {steps}D" for step in best))
 
