@@ -42,6 +42,16 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def doubles(values: Iterable[float]) -> str:
+    """A constant array of any length. It is a single node of the plan, which keeps planning quick."""
+    return f"CAST(split('{','.join(map(repr, map(float, values)))}', ',') AS array<double>)"
+
+
+def sum_over(index: str, size: int, term: str) -> str:
+    """The sum of ``term`` as ``index`` runs from 0 to ``size - 1``."""
+    return f"aggregate(sequence(0, {size - 1}), 0D, (total, {index}) -> total + {term})"
+
+
 def struct(**fields: str) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 

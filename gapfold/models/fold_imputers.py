@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.models.folds import FIT_COLUMNS, Fit, Folds
-from gapfold.models.imputer import Imputer, ImputerInputs, ImputerSettings, fit_imputer
+from gapfold.models.imputer import Imputer, ImputerInputs, ImputerSettings
+from gapfold.models.imputer_fitting import fit_imputers
 from gapfold.operators.cell_masks import CellMasker
-from gapfold.operators.reshape import into_training_folds, union_all
+from gapfold.operators.reshape import into_training_folds, summarize, union_all
 from gapfold.operators.sampling import mark_holdout
 from gapfold.operators.scaling import fold_moments
 from gapfold.operators.vocabularies import category_levels
-from gapfold.runtime import concurrently, materialized, together
+from gapfold.runtime import concurrently, literal_rows, materialized, together
 from gapfold.sources.versions import Output, Version
 
+LOSSES_SCHEMA = "random_state int, fold int, round int, training_loss double, holdout_loss double"
+
 
 def _fit_inputs(folds: Folds) -> dict[Fit, ImputerInputs]:
     """Each fit's scaling and category levels, from its training rows only."""
@@ -44,6 +47,17 @@ def _training_rows(folds: Folds, holdout_fraction: float) -> DataFrame:
     return materialized(union_all(map(of_seed, folds.seeds)), FIT_COLUMNS)
 
 
+def _standardized(training_rows: DataFrame, inputs: Mapping[Fit, ImputerInputs]) -> DataFrame:
+    """Each fit's training rows in its own scaling, numbered by ``fit_no``."""
+
+    def of_fit(number: int, fit: Fit) -> DataFrame:
+        own = inputs[fit]
+        columns = [f"{number} AS fit_no", "id", "holdout", *own.core, *[f"_z_{name}" for name in own.moments]]
+        return own.standardize(training_rows.where(fit.is_own)).selectExpr(*columns, "_level_slots")
+
+    return materialized(union_all(of_fit(*numbered) for numbered in enumerate(inputs)))
+
+
 @dataclass(frozen=True)
 class FoldImputers:
     """One stored imputer per fit, with the fold table they were trained on."""
@@ -68,7 +82,10 @@ class FoldImputers:
     def fit(
         cls, output: Output, folds: Folds, masker: CellMasker, settings: ImputerSettings, **details: object
     ) -> FoldImputers:
-        """Fit and publish every fold's imputer. Each sees its own training rows only, without labels."""
+        """Fit and publish every fold's imputer. Each sees its own training rows only, without labels.
+
+        The table ``losses`` has every round's losses, and the manifest each fit's ``selection`` of the best round.
+        """
         version = output.draft()
         inputs, training_rows, _ = together(
             folds.spark,
@@ -76,14 +93,24 @@ class FoldImputers:
             lambda: _training_rows(folds, settings.holdout_fraction),
             lambda: version.write("folds", folds.table),
         )
-
-        def fit_and_save(fit: Fit) -> tuple[Imputer, dict]:
-            rows = training_rows.where(fit.is_own).coalesce(folds.n_tasks(fit))
-            imputer, selection = fit_imputer(rows, inputs[fit], masker, settings)
-            imputer.save(folds.spark, f"{version.path}/{fit.name}")
-            return imputer, selection
-
-        imputers, selections = zip(*concurrently(folds.spark, fit_and_save, folds.fits))
+        rows = _standardized(training_rows, inputs)
+        (imputers, progress), sizes = together(
+            folds.spark,
+            lambda: fit_imputers(rows, list(inputs.values()), masker, settings),
+            summarize(rows, ["fit_no"], n_fit="count_if(NOT holdout)", n_holdout="count_if(holdout)").collect,
+        )
+        by_fit = dict(zip(folds.fits, imputers))
+        concurrently(folds.spark, lambda fit: by_fit[fit].save(folds.spark, f"{version.path}/{fit.name}"), by_fit)
+        losses = [
+            {"random_state": seed, "fold": fold, "round": number, "training_loss": training, "holdout_loss": holdout}
+            for (seed, fold), own in zip(folds.fits, progress)
+            for number, (training, holdout) in enumerate(zip(own.training_curve, own.holdout_curve), start=1)
+        ]
+        version.write("losses", literal_rows(folds.spark, LOSSES_SCHEMA, losses))
+        selections = [
+            {"n_fit": n_fit, "n_holdout": n_holdout, "holdout_curve": own.holdout_curve, "best_round": own.best_round}
+            for (_, n_fit, n_holdout), own in zip(sorted(sizes), progress)
+        ]
         version.commit(
             fits=folds.fits,
             settings=asdict(settings),
@@ -91,7 +118,7 @@ class FoldImputers:
             selection={fit.name: selection for fit, selection in zip(folds.fits, selections)},
             **details,
         )
-        return cls(version, dict(zip(folds.fits, imputers)))
+        return cls(version, by_fit)
 
     def out_of_fold(self, rows: DataFrame, hidden: str = "0") -> DataFrame:
         """Reconstruct each row with the imputer of its own ``random_state`` and ``fold``."""

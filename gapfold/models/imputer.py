@@ -1,46 +1,98 @@
-"""Imputers that learn, per fold, to predict hidden core fields from the other raw features.
+"""Imputers that predict, per fold, the core fields from the other raw features.
 
-Each core field has a ridge regression on standardized numbers, availability flags and category
-indicators. Products of a core value with another field's flag let the weights adapt to what else is
-missing. A field is only ever learnt while hidden, so its own value has no say in its reconstruction.
+Each core field has a linear model of standardized numbers, availability flags and category levels. Products of a core
+value with another field's flag let the weights adapt to what else is missing. A field is only ever learnt while hidden,
+so its own value has no say in its reconstruction. :mod:`gapfold.models.imputer_fitting` finds the weights.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import permutations
+from itertools import accumulate, permutations
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import PCA, PCAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from gapfold.errors import SettingsError
 from gapfold.functions import sql
-from gapfold.functions.numeric import huber, wide_vector
 from gapfold.functions.patterns import field_bits
-from gapfold.models.indicators import with_indicators
-from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.reconstruction import impute_missing, latent_columns
-from gapfold.operators.reshape import for_each, with_sql
+from gapfold.operators.reshape import with_sql
 from gapfold.operators.vocabularies import Encoder
-from gapfold.runtime import materialized
 from gapfold.sources import files
 
 
 @dataclass(frozen=True)
 class ImputerSettings:
-    """``ridges`` are the penalties to choose from on the holdout; ``latent_size`` 0 means no latents."""
+    """How imputers are fitted; ``latent_size`` 0 means no latents.
 
-    ridges: tuple[float, ...] = (0.001, 0.05)
+    The loss is quadratic up to ``delta`` standard deviations and linear beyond. Every round draws ``masks_per_row`` new
+    masks. Fitting ends after ``max_rounds``, or after ``patience`` rounds without a better loss on the holdout, whose
+    ``holdout_masks`` stay the same. ``ridge`` holds each weight toward 0 as firmly as that many cells would.
+    """
+
+    delta: float = 1.0
+    max_rounds: int = 8
+    patience: int = 3
+    ridge: float = 10.0
     holdout_fraction: float = 0.1
     masks_per_row: int = 2
+    holdout_masks: int = 3
     latent_size: int = 0
 
+    def __post_init__(self) -> None:
+        counts = [self.max_rounds, self.patience, self.masks_per_row, self.holdout_masks, self.latent_size + 1]
+        if min(counts) < 1 or not (self.delta > 0 and self.ridge > 0):
+            raise SettingsError(f"imputer settings out of range: {self}")
+
+
+@dataclass(frozen=True)
+class Design:
+    """A row as the linear models see it: ``_values``, and the ``_slots`` of the weights that they meet.
+
+    The dense values come first: a constant, then the ``numeric`` features, their flags and the products. Each of the
+    ``n_categories`` then adds a 1 in the slot of its level.
+    """
+
+    core: Sequence[str]
+    numeric: Sequence[str]
+    n_categories: int
+
+    @property
+    def _dense(self) -> list[str]:
+        values = {name: f"coalesce(_seen_{name}, 0D)" for name in self.numeric}
+        available = {name: f"double(_seen_{name} IS NOT NULL)" for name in self.numeric}
+        products = [f"IF(_seen_{other} IS NULL, {values[name]}, 0D)" for name, other in permutations(self.core, 2)]
+        return ["1D", *values.values(), *available.values(), *products]
+
+    @property
+    def n_dense(self) -> int:
+        return len(self._dense)
+
+    def assemble(self, standardized: DataFrame, hidden: str) -> DataFrame:
+        """Add ``_values`` and ``_slots``, blind to the ``hidden`` cells, to the result of ``ImputerInputs.standardize``."""
+        seen = {f"_seen_{name}": f"_z_{name}" for name in self.numeric}
+        for name, bit in field_bits(self.core).items():
+            seen[f"_seen_{name}"] = f"IF({sql.has_bit(hidden, bit)}, NULL, _z_{name})"
+        values = sql.array([*self._dense, *["1D"] * self.n_categories])
+        slots = f"concat(sequence(0, {self.n_dense - 1}), _level_slots)"
+        return with_sql(with_sql(standardized, seen), {"_values": values, "_slots": slots})
+
+    def guess(self, weights: str) -> str:
+        """SQL for the z-score that an array of ``weights`` gives an assembled row."""
+        return sql.sum_over("at", self.n_dense + self.n_categories, f"_values[at] * {weights}[_slots[at]]")
+
+    def own_products(self, field: str) -> list[tuple[int, int]]:
+        """The slots of each other core value and of its product with the absence of ``field``."""
+        first = 1 + 2 * len(self.numeric)
+        pairs = enumerate(permutations(self.core, 2), first)
+        return [(1 + self.numeric.index(name), slot) for slot, (name, other) in pairs if other == field]
+
+    def completed(self, guesses: Sequence[str]) -> str:
+        """SQL for the array of all z-scores, with ``guesses`` for the unseen core fields and 0 for other unseen ones."""
+        fills = dict(zip(self.core, guesses))
+        return sql.array(f"coalesce(_seen_{name}, {fills.get(name, '0D')})" for name in self.numeric)
+
 
 @dataclass(frozen=True)
 class ImputerInputs:
@@ -50,6 +102,14 @@ class ImputerInputs:
     moments: Mapping[str, Sequence[float]]
     levels: Encoder
 
+    @property
+    def design(self) -> Design:
+        return Design(self.core, list(self.moments), len(self.levels.values))
+
+    @property
+    def n_slots(self) -> int:
+        return self.design.n_dense + sum(self.levels.token_counts().values())
+
     def z_score(self, name: str) -> str:
         mean, std = map(sql.literal, self.moments[name])
         return f"({sql.observed(name)} - {mean}) / {std}"
@@ -58,34 +118,33 @@ class ImputerInputs:
         mean, std = map(sql.literal, self.moments[name])
         return f"{z_score} * {std} + {mean}"
 
+    def standardize(self, rows: DataFrame) -> DataFrame:
+        """Add ``_z_<name>`` for each number, and ``_level_slots``. No two levels share a slot."""
+        counts = self.levels.token_counts()
+        firsts = accumulate(counts.values(), initial=self.design.n_dense)
+        slots = sql.array(f"{token} + {first}" for token, first in zip(counts, firsts))
+        z_scores = {f"_z_{name}": self.z_score(name) for name in self.moments}
+        return with_sql(self.levels.tokens(rows), z_scores | {"_level_slots": f"CAST({slots} AS array<int>)"})
+
     def assemble(self, rows: DataFrame, hidden: str) -> DataFrame:
-        """Add ``_design`` for the regressions and ``_numbers`` for latents, both blind to ``hidden`` cells."""
-        z_scores = {name: self.z_score(name) for name in self.moments}
-        for name, bit in field_bits(self.core).items():
-            z_scores[name] = f"IF({sql.has_bit(hidden, bit)}, NULL, {z_scores[name]})"
-        values = {name: f"coalesce(_z_{name}, 0)" for name in z_scores}
-        available = {name: f"double(_z_{name} IS NOT NULL)" for name in z_scores}
-        products = [f"{values[name]} * {available[other]}" for name, other in permutations(self.core, 2)]
-        dense = [*values.values(), *available.values(), *products]
-        numbers = with_sql(self.levels.tokens(rows), {f"_z_{name}": z_score for name, z_score in z_scores.items()})
-        vectors = numbers.select(
-            "*",
-            wide_vector(dense).alias("_dense", metadata={"ml_attr": {"num_attrs": len(dense)}}),
-            wide_vector(values.values()).alias("_numbers"),
-        )
-        return with_indicators(vectors, "_design", self.levels.token_counts(), "_dense")
+        return self.design.assemble(self.standardize(rows), hidden)
 
 
 @dataclass(frozen=True)
 class Imputer:
-    """One fold's fitted regressions, and its principal components if latents were asked for."""
+    """One fold's ``weights`` per core field and, if latents were asked for, their ``axes`` through a ``centre``.
+
+    Latents describe the completed row, in which the other numbers and the categories stand in for missing core fields.
+    """
 
     inputs: ImputerInputs
-    stages: PipelineModel
+    weights: Sequence[Sequence[float]]
+    axes: Sequence[Sequence[float]] = ()
+    centre: Sequence[float] = ()
 
-    @property
-    def components(self) -> PCAModel | None:
-        return next((stage for stage in self.stages.stages if isinstance(stage, PCAModel)), None)
+    def _latent(self, axis: Sequence[float]) -> str:
+        term = f"(_completed[at] - {sql.doubles(self.centre)}[at]) * {sql.doubles(axis)}[at]"
+        return sql.sum_over("at", len(axis), term)
 
     def reconstruct(self, rows: DataFrame, hidden: str = "0") -> DataFrame:
         """Add ``recon_<field>`` in original units for every core field, and ``latent`` if fitted.
@@ -93,72 +152,27 @@ class Imputer:
         ``hidden`` names a column with the bits of fields to treat as missing. A field that training
         never observed is reconstructed as its default mean.
         """
-        encoded = self.stages.transform(self.inputs.assemble(rows, hidden))
-        added = []
-        for name in self.inputs.core:
-            guess = f"_guess_{name}" if f"_guess_{name}" in encoded.columns else "0"
-            added.append(f"{self.inputs.in_original_units(guess, name)} AS recon_{name}")
-        if self.components:
-            encoded = encoded.withColumn("latent", _oriented_latent(self.components))
-            added.append("latent")
+        design, core = self.inputs.design, self.inputs.core
+        guesses = {f"_guess_{name}": design.guess(sql.doubles(weights)) for name, weights in zip(core, self.weights)}
+        encoded = with_sql(self.inputs.assemble(rows, hidden), guesses)
+        added = [f"{self.inputs.in_original_units(f'_guess_{name}', name)} AS recon_{name}" for name in core]
+        if self.axes:
+            encoded = with_sql(encoded, {"_completed": design.completed(list(guesses))})
+            added.append(f"{sql.array(map(self._latent, self.axes))} AS latent")
         return encoded.selectExpr(*map(sql.quoted, rows.columns), *added)
 
     def impute(self, rows: DataFrame) -> DataFrame:
         """Add what a classifier may read: the filled core fields, their flags, and a column per latent."""
-        latents = latent_columns(self.components.getK() if self.components else 0)
         filled = impute_missing(self.reconstruct(rows), self.inputs.core)
-        return with_sql(filled, {name: f"latent[{place}]" for place, name in enumerate(latents)})
+        return with_sql(filled, {name: f"latent[{place}]" for place, name in enumerate(latent_columns(len(self.axes)))})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.stages.save(f"{folder}/stages")
         self.inputs.levels.save(folder)
-        files.create_json(spark, f"{folder}/inputs.json", {"core": self.inputs.core, "moments": self.inputs.moments})
+        inputs = {"core": self.inputs.core, "moments": self.inputs.moments}
+        state = {"inputs": inputs, "weights": self.weights, "axes": self.axes, "centre": self.centre}
+        files.create_json(spark, f"{folder}/imputer.json", state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, n_together: int = 1) -> Imputer:
-        levels = Encoder.load(spark, folder, n_together)
-        inputs = ImputerInputs(**files.read_json(spark, f"{folder}/inputs.json"), levels=levels)
-        return cls(inputs, PipelineModel.load(f"{folder}/stages"))
-
-
-def _oriented_latent(components: PCAModel) -> Column:
-    """A component's sign is arbitrary. Making its largest loading positive lets folds be averaged."""
-    scores = vector_to_array("_components")
-    signs = [np.sign(loadings[np.abs(loadings).argmax()]) for loadings in components.pc.toArray().T]
-    return F.array(*[scores[place] * float(sign) for place, sign in enumerate(signs)])
-
-
-def _best_regression(examples: DataFrame, field: str, ridges: Sequence[float]) -> tuple[LinearRegressionModel, dict]:
-    """The field's regression with the lowest Huber loss on the holdout, and a record of that choice."""
-    cells = examples.dropna(subset=field)
-    learner = partial(LinearRegression, featuresCol="_design", labelCol=field)
-    models = [
-        learner(regParam=ridge, predictionCol=f"_try_{number}").fit(cells.where("NOT holdout"))
-        for number, ridge in enumerate(ridges)
-    ]
-    tried = PipelineModel(models).transform(cells.where("holdout"))
-    losses = tried.agg(*[F.avg(huber(f"{model.getPredictionCol()} - {field}")) for model in models]).first()
-    best = min(range(len(models)), key=lambda number: losses[number] or 0.0)
-    return models[best].setPredictionCol(f"_guess_{field}"), {"ridge": ridges[best], "holdout_loss": losses[best]}
-
-
-def fit_imputer(
-    rows: DataFrame, inputs: ImputerInputs, masker: CellMasker, settings: ImputerSettings
-) -> tuple[Imputer, dict]:
-    """Fit on one fold's training rows, which have a ``holdout`` flag. Also returns each field's choice."""
-    masked = masker.hide(for_each(rows, "repeat_no", range(settings.masks_per_row)), "training")
-    targets = [
-        f"IF({sql.has_bit('hidden', bit)}, {inputs.z_score(name)}, NULL) AS {name}"
-        for name, bit in field_bits(inputs.core).items()
-    ]
-    examples = materialized(inputs.assemble(masked, "hidden").selectExpr("holdout", "_design", *targets))
-    n_examples = examples.where("NOT holdout").agg(*map(F.count, inputs.core)).first()
-    stages, choices = [], {}
-    for field, count in zip(inputs.core, n_examples):
-        if count:
-            regression, choices[field] = _best_regression(examples, field, settings.ridges)
-            stages.append(regression)
-    if settings.latent_size:
-        components = PCA(k=settings.latent_size, inputCol="_numbers", outputCol="_components")
-        stages.append(components.fit(inputs.assemble(rows, "0")))
-    return Imputer(inputs, PipelineModel(stages)), choices
+        state = files.read_json(spark, f"{folder}/imputer.json")
+        return cls(ImputerInputs(**state.pop("inputs"), levels=Encoder.load(spark, folder, n_together)), **state)

@@ -14,26 +14,26 @@ from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import Dataset, Folds
 from gapfold.models.imputer import ImputerSettings
 from gapfold.operators.cell_masks import CellMasker
-from gapfold.operators.reconstruction import ReconstructionGate, field_metrics, run_decisions
-from gapfold.operators.reshape import summarize
+from gapfold.operators.reconstruction import ReconstructionGate, field_metrics, masked_huber_loss, run_decisions
+from gapfold.operators.reshape import for_each, summarize
 from gapfold.operators.sampling import require_same_folds
 from gapfold.operators.scaling import fold_medians
 from gapfold.operators.validation import require_clean, run_checks, unique_id_checks
-from gapfold.runtime import materialized, together
+from gapfold.runtime import literal_rows, materialized, together
 from gapfold.sources import files
 from gapfold.sources.versions import Output, Version
 from gapfold.sources.workspace import Workspace
 from gapfold.spec import TableSpec
 
 
-def _observed_cells(guessed: DataFrame, spec: TableSpec) -> DataFrame:
+def _observed_cells(guessed: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     def cell(name: str, bit: int) -> str:
         hidden = sql.has_bit("hidden", bit)
         guess = f"IF({hidden}, recon_{name}, NULL)"
         return sql.struct(field=sql.literal(name), hidden=hidden, y_true=sql.observed(name), y_pred=guess)
 
     cells = sql.array(cell(name, bit) for name, bit in field_bits(spec.core).items())
-    return guessed.selectExpr("id", "repeat_no", "fold", "mask_pattern", f"inline({cells})").dropna(subset="y_true")
+    return guessed.selectExpr(*kept, f"inline({cells})").dropna(subset="y_true")
 
 
 def reconstruction_cells(imputers: FoldImputers, folds: Folds, masker: CellMasker, repeats: int = 3) -> DataFrame:
@@ -47,7 +47,34 @@ def reconstruction_cells(imputers: FoldImputers, folds: Folds, masker: CellMaske
         lambda: fold_medians(folds.rows, folds.spec.core, folds.n_folds).toDF("fold", "field", "median_baseline"),
     )
     guessed = imputers.out_of_fold(bank, "hidden").withColumns(masker.texts())
-    return _observed_cells(guessed, folds.spec).join(F.broadcast(medians), ["fold", "field"])
+    cells = _observed_cells(guessed, folds.spec, "id", "repeat_no", "fold", "mask_pattern")
+    return cells.join(F.broadcast(medians), ["fold", "field"])
+
+
+def single_cell_losses(imputers: FoldImputers, folds: Folds, delta: float) -> DataFrame:
+    """Each ``fold``'s Huber loss on the ``n_cells`` observed core cells of its validation rows, each hidden alone.
+
+    ``valid_loss`` is that of its imputer, and ``median_loss`` that of its training rows' median.
+    """
+    spec = folds.spec
+    masked = for_each(folds.rows, "hidden", field_bits(spec.core).values())
+    medians = fold_medians(folds.rows, spec.core, folds.n_folds).toDF("fold", "field", "median")
+    cells = _observed_cells(imputers.out_of_fold(masked, "hidden"), spec, "fold").where("hidden")
+    guesses = cells.join(F.broadcast(medians), ["fold", "field"]).selectExpr(
+        "fold", "field", "y_true", "stack(2, 'imputer', y_pred, 'median', median) AS (run_id, y_pred)"
+    )
+    spreads = [
+        {"fold": fit.fold, "feature": name, "std": std}
+        for fit, imputer in imputers.by_fit.items()
+        for name, (_, std) in imputer.inputs.moments.items()
+    ]
+    return summarize(
+        masked_huber_loss(guesses, literal_rows(folds.spark, "fold int, feature string, std double", spreads), delta),
+        ["fold"],
+        n_cells="max(n_cells)",
+        valid_loss="max(IF(run_id = 'imputer', loss, NULL))",
+        median_loss="max(IF(run_id = 'median', loss, NULL))",
+    )
 
 
 def _mean_over_encoders(encoded: DataFrame, latent_size: int, recons: Sequence[str]) -> DataFrame:

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
+from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import Dataset, Folds, draw_folds
 from gapfold.models.imputer import ImputerSettings
-from gapfold.models.imputer_runs import ImputerRun, require_unused
+from gapfold.models.imputer_runs import ImputerRun, require_unused, single_cell_losses
 from gapfold.operators import reconstruction
 from gapfold.operators.reconstruction import ReconstructionGate, run_decisions
 from gapfold.operators.reshape import union_named
 from gapfold.operators.sampling import sample_size
 from gapfold.operators.scaling import fold_moments
 from gapfold.phone_use import CORE, N_FOLDS, SEED, SPEC
+from gapfold.runtime import literal_rows
 from gapfold.sources.tables import Tables
 from gapfold.sources.workspace import Workspace
 
@@ -86,13 +88,40 @@ def reconstruct_core_fields(
     return evaluation.read("cells").select(*columns, F.lit(evaluation.manifest["gate_passed"]).alias("gate_passed"))
 
 
+def fit_huber_imputer(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: ImputerSettings = ImputerSettings(max_rounds=50, patience=5, masks_per_row=1),
+    run_id: str = "imputer",
+) -> DataFrame:
+    """Train each stored fold's imputer until its holdout loss stops falling, and measure it against the median.
+
+    ``settings`` has the Huber threshold, the round limit and the patience. The best round's models are stored, with
+    every round's losses, as the imputer run ``run_id``, which training accepts if it passes the gate. There are no rows
+    if the test table has no missingness to imitate.
+    """
+    tables = Tables(spark, tables_dir)
+    data = Dataset.of(SPEC, tables.train, tables.test)
+    folds = Folds(data.train, tables.classifier_folds(), SPEC, [SEED], N_FOLDS)
+    run = ImputerRun(Workspace(spark, output_dir), run_id)
+    run.train(data, folds, settings)
+    imputers = FoldImputers.load(run.models)
+    manifest = imputers.version.manifest
+    fits = [{"fold": fit.fold} | manifest["selection"][fit.name] for fit in folds.fits if manifest["mask_distribution"]]
+    schema = "fold int, n_fit bigint, n_holdout bigint, holdout_curve array<double>, best_round int"
+    losses = single_cell_losses(imputers, folds, settings.delta)
+    return literal_rows(spark, schema, fits).join(losses, "fold", "left").fillna({"n_cells": 0})
+
+
 def export_latents(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, latent_size: int = 6
 ) -> DataFrame:
     """Fit an encoder per stored fold and export latent vectors and reconstructions.
 
-    Train rows are encoded out of fold, test rows by the mean of all folds. The tables are published in
-    ``latents``, which must not exist yet, if the encoders pass the reconstruction gate. If they fail
+    Train rows are encoded out of fold, test rows by the mean of all folds, whose axes are aligned. The tables are
+    published in ``latents``, which must not exist yet, if the encoders pass the reconstruction gate. If they fail
     it, the rows are still returned for inspection.
     """
     tables, workspace = Tables(spark, tables_dir), Workspace(spark, output_dir)

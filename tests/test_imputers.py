@@ -52,6 +52,13 @@ def test_latents_cover_every_id_and_reconstruct_the_leading_fields(small, export
     assert all(0.5 < known[name].corr(known[f"recon_{name}"]) < 0.999 for name in SPEC.leading)
 
 
+def test_every_latent_means_the_same_in_all_folds(exported):
+    encoded = local(exported[0].output("latents").current().read("test_by_fold")).sort_values("id")
+    by_fold = np.stack([np.stack(own.latent) for _, own in encoded.groupby("encoder_fold")])
+    for latent in by_fold.transpose(2, 0, 1):
+        assert np.corrcoef(latent).min() > 0.9 and latent.mean(axis=0).std() > 0.95 * latent.std(axis=1).mean()
+
+
 def test_latents_are_published_once(spark, small, exported):
     workspace, rows = exported
     version = workspace.output("latents").current()
