@@ -70,17 +70,22 @@ class Release:
 
         Raises DataError unless the run is completed and scores exactly the template's ids within [0, 1], and then
         StorageError if it has an export already and ``force`` is not given. The ledgers name the folder of the
-        run's export versions, so a forced export keeps its submissions row and scores.
+        run's export versions, so a forced export keeps its submissions row and scores. An export that a crash kept out
+        of the ledgers is entered as it is.
         """
         description, predictions = self._completed_run()
         test = predictions.where("split = 'test'").select("run_id", "split", "id", "prediction")
         scores = materialized(distinct_predictions(test))
         if check_predictions(scores, self._template.selectExpr("'test' AS split", "id")).where("valid").isEmpty():
             raise DataError(f"run {self.run_id} is not completed, or its test predictions do not fit the template")
-        version = self._exports.draft(supersede=force)
-        rows, _ = write_exports(version, scores, self._template, self._label)
-        version.commit(built_at=utc_now())
         path = self._exports.folder
+        entered = self._workspace.submissions().where(self._is_own & (F.col("submission_csv") == path))
+        if force or self._exports.latest() is None or not entered.isEmpty():
+            version = self._exports.draft(supersede=force)
+            rows, _ = write_exports(version, scores, self._template, self._label)
+            version.commit(built_at=utc_now())
+        else:
+            rows = self.exported()
         mark = self._change("submission_csv string, has_submission string", submission_csv=path, has_submission="yes")
         self._publish(sync_summary(self.summary(), description).drop("action"), mark, path)
         return rows

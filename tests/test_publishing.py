@@ -312,3 +312,19 @@ def test_runs_are_exported_and_scored_one_at_a_time(spark, tiny, tmp_path):
     ledger_rows = published(spark, output, "submissions").select("run_id", "public_lb", "notes")
     assert_rows(ledger_rows, [(LEADING_RUN, None, None), (PARTNER_RUN, 0.93, "good")])
     assert sorted(path.name for path in tmp_path.glob("exports/*/v*")) == ["v000001", "v000001", "v000002"]
+
+
+def test_an_export_that_a_crash_kept_out_of_the_ledgers_is_entered_by_a_retry(spark, tiny, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as failing, pytest.raises(OSError):
+        failing.setattr(Workspace, "publish", crash)
+        submissions.export_run(spark, tiny, str(tmp_path))
+    assert submissions.export_run(spark, tiny, str(tmp_path)).count() == Tables(spark, tiny).test.count()
+    workspace = Workspace(spark, str(tmp_path))
+    (entry,) = workspace.submissions().collect()
+    assert workspace.summary().where(F.col("run_id") == entry.run_id).first().has_submission == "yes"
+    assert [path.name for path in tmp_path.glob("exports/*/v*")] == ["v000001"]
+    with pytest.raises(StorageError):
+        submissions.export_run(spark, tiny, str(tmp_path))
