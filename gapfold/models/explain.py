@@ -29,7 +29,7 @@ def fold_importance(run: StoredRun, data: Dataset, repeats: int = 5, seed: int =
     )
 
     def measure(fit: Fit) -> DataFrame:
-        model = models.trees[fit]
+        model = models.classifiers[fit]
         features = list(model.inputs.features)
         rows = model_features(folds.validation(fit), spec, models.imputers.get(fit)).select("id", spec.label, *features)
         measured = permutation_importance(rows, model.score, features, spec.label, repeats, seed)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from gapfold.errors import DataError
 from gapfold.functions.draws import uniform
 from gapfold.functions.patterns import presence_bits
-from gapfold.operators.features import restore_raw
+from gapfold.operators.features import derive_features, restore_raw
 from gapfold.operators.fingerprints import collect_fingerprints
+from gapfold.operators.label_rates import Evidence, LabelRates
 from gapfold.operators.sampling import mark_sample, sampled_folds, stratified_folds
 from gapfold.operators.validation import require_valid_dataset
 from gapfold.operators.vocabularies import Encoder, Values, fit_vocabularies
@@ -151,8 +152,16 @@ class Folds:
         return self.rows.where(fit.is_own)
 
     def training(self, fit: Fit) -> DataFrame:
-        """The rows of all other folds, with ``fold`` set to the one that trains on them."""
-        return self.of_seed(fit.seed).where(F.col("fold") != fit.fold).withColumn("fold", F.lit(fit.fold))
+        """The rows of all other folds, with ``fold`` set to the one that trains on them and theirs as ``own_fold``."""
+        rows = self.of_seed(fit.seed).where(F.col("fold") != fit.fold)
+        return rows.withColumns({"own_fold": F.col("fold"), "fold": F.lit(fit.fold)})
+
+    def label_rates(self, features: Sequence[str]) -> LabelRates | None:
+        """Every fit's label rates of the categories among ``features``, if there are any."""
+        if categories := [name for name in features if name in self.spec.text_features]:
+            rows = derive_features(self.rows, self.spec, categories)
+            return LabelRates.fit(rows, categories, self.spec.label, Evidence(self.seeds, self.n_folds))
+        return None
 
     def encoders(self, rows: DataFrame, values: Values) -> dict[Fit, Encoder]:
         """Per fit, the encoder of all ``values`` of its training rows. ``rows`` is a projection of :attr:`rows`."""

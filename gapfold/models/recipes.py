@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
+from gapfold.models.classifiers import Classifier, Learner, ModelInputs
 from gapfold.models.fold_imputers import FoldImputers
-from gapfold.models.folds import FIT_COLUMNS, Fit, Folds, scoring_keys
+from gapfold.models.folds import FIT_COLUMNS, Fit, Folds, all_fits, scoring_keys
 from gapfold.models.imputer import Imputer
-from gapfold.models.trees import TreeInputs, TreeModel, TreeSettings, fit_trees
+from gapfold.models.learners import learner_from_settings
+from gapfold.models.trees import TreeSettings
 from gapfold.operators.augmentation import Masking, masked_copies, with_copies
 from gapfold.operators.features import derive_features
 from gapfold.operators.reconstruction import imputed_columns, latent_columns
@@ -24,9 +26,10 @@ from gapfold.spec import TableSpec
 
 @dataclass(frozen=True)
 class Recipe:
-    """Everything that defines a cross-validated tree model.
+    """Everything that defines a cross-validated model.
 
-    ``groups`` and ``exclude`` select features (all by default). ``impute`` adds each fold's own
+    The model is boosted ``trees``, unless another ``learner`` is given. ``groups`` and ``exclude`` select
+    features (all by default). ``impute`` adds each fold's own
     imputation of the core fields, and with it ``fold_latents`` of that imputer's latents.
     ``extra_features`` are further numeric columns of the input tables, such as stored latents.
     ``sample_rows`` makes it a smoke run on a stratified sample.
@@ -43,6 +46,7 @@ class Recipe:
     n_folds: int = 5
     seeds: tuple[int, ...] = (42,)
     sample_rows: int | None = None
+    learner: Learner | None = None
 
     def __post_init__(self) -> None:
         if self.impute and self.extra_features:
@@ -50,6 +54,10 @@ class Recipe:
         if self.fold_latents and not self.impute:
             raise SettingsError("fold latents come from the fold imputers")
 
+    @property
+    def chosen_learner(self) -> Learner:
+        return self.learner or self.trees
+
     @property
     def profile(self) -> str:
         if self.sample_rows is not None:
@@ -63,7 +71,7 @@ class Recipe:
 
     def to_settings(self) -> dict:
         """Plain values that can be stored as JSON."""
-        return asdict(self)
+        return asdict(replace(self, learner=None)) | {"learner": self.learner and self.learner.to_settings()}
 
     @classmethod
     def from_settings(cls, settings: Mapping) -> Recipe:
@@ -72,10 +80,14 @@ class Recipe:
         def frozen(values: Mapping) -> dict:
             return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
 
-        masking = settings.get("masking")
-        nested = {"trees": TreeSettings.from_names(settings.get("trees", {}))}
+        masking, learner = settings.get("masking"), settings.get("learner")
         try:
-            return cls(**frozen(settings) | nested | {"masking": Masking(**frozen(masking)) if masking else None})
+            nested = {
+                "trees": TreeSettings.from_names(settings.get("trees", {})),
+                "masking": Masking(**frozen(masking)) if masking else None,
+                "learner": learner_from_settings(learner) if learner else None,
+            }
+            return cls(**frozen(settings) | nested)
         except TypeError as error:
             raise SettingsError(f"not a recipe: {error}") from error
 
@@ -87,22 +99,22 @@ def model_features(rows: DataFrame, spec: TableSpec, imputer: Imputer | None = N
 
 @dataclass(frozen=True)
 class PreparedFold:
-    """One fit's rows as feature vectors, ready for any number of tree settings."""
+    """One fit's rows as feature vectors, ready for any number of learners."""
 
     fit: Fit
-    inputs: TreeInputs
+    inputs: ModelInputs
     training: DataFrame
     holdout: DataFrame | None
     validation: DataFrame
 
-    def train(self, trees: TreeSettings) -> TreeModel:
-        return fit_trees(self.training, self.inputs, trees, self.fit.seed, self.holdout)
+    def train(self, learner: Learner) -> Classifier:
+        return learner.fit(self.training, self.inputs, self.fit.seed, self.holdout)
 
 
 class CrossValidation:
     """Prepares the folds of a recipe: split, mask the training rows only, impute, derive, encode.
 
-    Masked copies and category levels are computed for all folds at once.
+    Masked copies and the categories' label ``rates`` are computed for all folds at once.
     """
 
     def __init__(self, folds: Folds, test: DataFrame, recipe: Recipe, imputers: FoldImputers | None = None):
@@ -114,25 +126,23 @@ class CrossValidation:
         self.folds = folds
         self.recipe = recipe
         self._imputers = imputers.by_fit if imputers else {}
-        texts = {name: name for name in recipe.features(folds.spec) if name in folds.spec.text_features}
 
         def draw_copies() -> DataFrame | None:
             if recipe.masking is None:
                 return None
             return materialized(masked_copies(folds.rows, test, recipe.masking, folds.n_folds), FIT_COLUMNS)
 
-        self.copies, self._levels = together(
-            folds.spark, draw_copies, lambda: folds.encoders(derive_features(folds.rows, folds.spec), texts)
-        )
+        features = recipe.features(folds.spec)
+        self.copies, self.rates = together(folds.spark, draw_copies, lambda: folds.label_rates(features))
 
     def features_for(self, fit: Fit, rows: DataFrame) -> DataFrame:
         return model_features(rows, self.folds.spec, self._imputers.get(fit))
 
     def _fitting_rows(self, fit: Fit) -> tuple[DataFrame, DataFrame | None]:
-        """Raw training rows with their copies, and the holdout if the recipe stops early."""
-        rows, holdout, trees = self.folds.training(fit), None, self.recipe.trees
-        if trees.patience is not None:
-            marked = materialized(mark_holdout(rows, trees.holdout_fraction, fit.seed, self.folds.spec.label, by=[]))
+        """Raw training rows with their copies, and the holdout if the learner wants one."""
+        rows, holdout = self.folds.training(fit), None
+        if share := self.recipe.chosen_learner.holdout_share:
+            marked = materialized(mark_holdout(rows, share, fit.seed, self.folds.spec.label, by=[]))
             rows, holdout = marked.where(~F.col("holdout")), marked.where("holdout")
         if self.copies is None:
             return rows.withColumn("weight", F.lit(1.0)), holdout
@@ -148,18 +158,21 @@ class CrossValidation:
         every one of its many small jobs.
         """
         spec = self.folds.spec
-        features = features or self.recipe.features(spec)
-        inputs = TreeInputs(features, self._levels[fit].for_fold(fit.fold, features))
-        keys = scoring_keys(spec)
+        fit_no = all_fits(self.folds.seeds, self.folds.n_folds).index(fit)
+        inputs = ModelInputs(features or self.recipe.features(spec), self.rates, fit_no)
+
+        def vectors(rows: DataFrame) -> DataFrame:
+            return inputs.vectors(self.features_for(fit, rows)).select(*scoring_keys(spec), "features")
 
-        def vectors(rows: DataFrame, *extras: str) -> DataFrame:
-            return inputs.vectors(self.features_for(fit, rows)).select(*keys, *extras, "features")
+        def training_vectors(rows: DataFrame) -> DataFrame:
+            columns = ["id", f"{spec.label} AS label", "weight", "features"]
+            return inputs.training_vectors(self.features_for(fit, rows)).selectExpr(*columns)
 
         training, holdout = self._fitting_rows(fit)
         n_tasks = self.folds.n_tasks(fit)
         parts = together(
             self.folds.spark,
-            lambda: materialized(vectors(training, "weight").drop("id", "bits").coalesce(n_tasks)).coalesce(n_tasks),
+            lambda: materialized(training_vectors(training).coalesce(n_tasks)).coalesce(n_tasks),
             lambda: None if holdout is None else materialized(vectors(holdout).coalesce(n_tasks)),
             lambda: vectors(self.folds.validation(fit)),
         )
@@ -176,7 +189,7 @@ def compare_variants(variants: Mapping[str, tuple[CrossValidation, list[str] | N
         name, fit = job
         validation, features = variants[name]
         prepared = validation.prepare(fit, features)
-        scored = prepared.train(validation.recipe.trees).score_vectors(prepared.validation)
+        scored = prepared.train(validation.recipe.chosen_learner).score_vectors(prepared.validation)
         return materialized(scored).withColumn("variant", F.lit(name))
 
     jobs = [(name, fit) for name, (validation, _) in variants.items() for fit in validation.folds.fits]

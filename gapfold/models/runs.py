@@ -1,24 +1,24 @@
 """Stored runs, as their readers see them.
 
 A run's folder holds one version per change of status. The 'completed' version also has the tables
-``oof``, ``test`` and ``metrics``. Beside the versions lie the fold table and one output per fit.
+``oof``, ``test`` and ``metrics``. Beside the versions lie the fold table, the label rates and one output
+per fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.errors import StorageError
 from gapfold.functions import sql
+from gapfold.models.classifiers import Classifier
 from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import Dataset, Fit, all_fits
-from gapfold.models.imputer import Imputer
-from gapfold.models.trees import TreeModel
-from gapfold.operators.features import derive_features
+from gapfold.models.scoring import FoldModels
+from gapfold.operators.label_rates import LabelRates
 from gapfold.operators.reshape import summarize, union_named
 from gapfold.operators.scorecards import scorecard
 from gapfold.runtime import concurrently
@@ -49,30 +49,6 @@ def run_predictions(result: Version) -> DataFrame:
     return both.withColumn("run_id", F.lit(result.manifest["run_id"]))
 
 
-@dataclass(frozen=True)
-class FoldModels:
-    """A run's models, reloaded from storage. All methods take raw rows."""
-
-    spec: TableSpec
-    trees: Mapping[Fit, TreeModel]
-    imputers: Mapping[Fit, Imputer]
-
-    def score_each(self, rows: DataFrame) -> DataFrame:
-        """``id`` and ``predictions``, one per model in fit order. One projection, so streams work too."""
-        scored = derive_features(rows, self.spec)
-        for fit, model in self.trees.items():
-            kept = scored.columns
-            if fit in self.imputers:
-                scored = self.imputers[fit].impute(scored)
-            scored = model.score(scored).selectExpr(*map(sql.quoted, kept), f"prediction AS {sql.quoted(fit.name)}")
-        return scored.select("id", F.array(*[fit.name for fit in self.trees]).alias("predictions"))
-
-    def score_mean(self, rows: DataFrame) -> DataFrame:
-        """``id``, ``n_models`` and the models' mean ``prediction``."""
-        mean = "aggregate(predictions, 0D, (total, prediction) -> total + prediction) / size(predictions)"
-        return self.score_each(rows).selectExpr("id", "size(predictions) AS n_models", f"{mean} AS prediction")
-
-
 class StoredRun:
     """One run in a workspace. All its state is in storage, so any process can pick it up."""
 
@@ -120,7 +96,9 @@ class StoredRun:
         if manifest["feature_code_digest"] != definition_digest(spec):
             raise StorageError(f"run {self.run_id} was trained on another feature definition")
         paths = [f"{finished[fit].path}/model" for fit in fits]
-        trees = concurrently(self.spark, lambda path: TreeModel.load(self.spark, path, len(fits)), paths)
+        stored_rates = self._output("rates").latest()
+        rates = LabelRates.load(self.spark, stored_rates.path) if stored_rates else None
+        classifiers = concurrently(self.spark, lambda path: Classifier.load(self.spark, path, rates), paths)
         folder, version = manifest["imputers"], manifest.get("imputer_version")
         imputers = FoldImputers.load(Output(self.spark, folder), version).by_fit if folder else {}
-        return FoldModels(spec, dict(zip(fits, trees)), imputers)
+        return FoldModels(spec, dict(zip(fits, classifiers)), imputers)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import accumulate, batched
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -12,20 +12,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfold.errors import DataError, SettingsError, StorageError
+from gapfold.errors import DataError, SettingsError
 from gapfold.functions import sql
-from gapfold.functions.numeric import is_finite, wide_vector
+from gapfold.models.classifiers import Classifier, ModelInputs
 from gapfold.operators.auc import roc_auc
-from gapfold.operators.vocabularies import Encoder
-from gapfold.runtime import together
-from gapfold.sources import files
 
 # Early stopping judges so many rounds at a time, which bounds what is shuffled at once.
 ROUNDS_PER_BLOCK = 25
 
-# MLlib refuses NaN. A value below all real ones lets a single split set the missing rows apart.
-MISSING_NUMBER = -1e300
-
 # Parameter names of the common boosting libraries, and the setting that each one means.
 SETTING_ALIASES = {
     "n_estimators": "n_trees",
@@ -81,6 +75,16 @@ class TreeSettings:
             raise SettingsError(f"MLlib's boosted trees have no counterpart to {unknown}")
         return replace(PRESETS[preset], **settings)
 
+    def to_settings(self) -> dict:
+        return asdict(self)
+
+    @property
+    def holdout_share(self) -> float | None:
+        return None if self.patience is None else self.holdout_fraction
+
+    def fit(self, training: DataFrame, inputs: ModelInputs, seed: int, holdout: DataFrame | None = None) -> Classifier:
+        return fit_trees(training, inputs, self, seed, holdout)
+
     def estimator(self, n_trees: int, seed: int) -> GBTClassifier:
         return GBTClassifier(
             weightCol="weight",
@@ -105,76 +109,12 @@ PRESETS = {
 }
 
 
-@dataclass(frozen=True)
-class TreeInputs:
-    """The features a model reads, and the ``levels`` of the categorical ones among them."""
-
-    features: Sequence[str]
-    levels: Encoder | None = None
-
-    def vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector.
-
-        A category enters as an ordered number, whatever its cardinality: every level of the training rows has its
-        place in sorted order as its own code, and any other level comes after them.
-        """
-        texts = self.levels.values if self.levels else ()
-        missing = sql.literal(MISSING_NUMBER)
-        values = [
-            f"double({name}_code)" if name in texts else f"coalesce({sql.observed(name)}, {missing})"
-            for name in self.features
-        ]
-        vector = wide_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})
-        coded = self.levels.codes(rows) if texts else rows
-        return coded.select("*", vector).drop(*[f"{name}_code" for name in texts])
-
-
 def _first_trees(spark: SparkSession, booster: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
     """The model cut after ``n_trees``, by a public constructor that PySpark does not wrap."""
     whole, build = booster._to_java(), spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
     return GBTClassificationModel(build(whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
 
 
-@dataclass(frozen=True)
-class TreeModel:
-    """A fitted booster and what it reads."""
-
-    inputs: TreeInputs
-    booster: GBTClassificationModel
-    holdout_curve: Sequence[float] = field(default_factory=list)
-
-    @property
-    def n_trees(self) -> int:
-        return self.booster.getNumTrees
-
-    def score_vectors(self, vectors: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``prediction``, the probability of label 1. Works on streams too."""
-        scored = self.booster.transform(vectors).withColumn("prediction", vector_to_array("probability")[1])
-        refusal = F.raise_error("the model gave a prediction that is not finite")
-        checked = F.when(is_finite("prediction"), F.col("prediction")).otherwise(refusal)
-        kept = [sql.quoted(name) for name in vectors.columns if name != "features"]
-        return scored.withColumn("prediction", checked).selectExpr(*kept, "prediction")
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to a feature table."""
-        return self.score_vectors(self.inputs.vectors(rows))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        levels = self.inputs.levels
-        together(spark, lambda: self.booster.save(f"{folder}/booster"), lambda: levels and levels.save(folder))
-        description = {"features": self.inputs.features, "levels": bool(levels), "holdout_curve": self.holdout_curve}
-        files.create_json(spark, f"{folder}/model.json", description)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, n_together: int = 1) -> TreeModel:
-        """A stored model, one of ``n_together`` that score in the same plan."""
-        if not files.exists(spark, f"{folder}/model.json"):
-            raise StorageError(f"no model is stored in {folder}")
-        stored = files.read_json(spark, f"{folder}/model.json")
-        inputs = TreeInputs(stored["features"], Encoder.load(spark, folder, n_together) if stored["levels"] else None)
-        return cls(inputs, GBTClassificationModel.load(f"{folder}/booster"), stored["holdout_curve"])
-
-
 def _holdout_aucs(holdout: DataFrame, booster: GBTClassificationModel, n_judged: int) -> Iterator[list[float]]:
     """The AUC after each round beyond the first ``n_judged``, a block at a time. One class alone scores 0.5.
 
@@ -207,8 +147,8 @@ def until_patience_ends(curve: Sequence[float], patience: int) -> list[float]:
 
 
 def fit_trees(
-    training: DataFrame, inputs: TreeInputs, settings: TreeSettings, seed: int, holdout: DataFrame | None = None
-) -> TreeModel:
+    training: DataFrame, inputs: ModelInputs, settings: TreeSettings, seed: int, holdout: DataFrame | None = None
+) -> Classifier:
     """Fit on rows with ``features``, ``label`` and optionally ``weight``.
 
     Early stopping needs ``holdout`` rows. MLlib cannot add trees to a fitted model, so the length doubles until
@@ -218,7 +158,7 @@ def fit_trees(
     if "weight" not in training.columns:
         training = training.withColumn("weight", F.lit(1.0))
     if settings.patience is None:
-        return TreeModel(inputs, settings.estimator(settings.n_trees, seed).fit(training))
+        return Classifier(inputs, settings.estimator(settings.n_trees, seed).fit(training))
     if holdout is None:
         raise SettingsError("early stopping needs holdout rows")
 
@@ -232,5 +172,5 @@ def fit_trees(
             curve = until_patience_ends(curve + aucs, settings.patience)
             best_length = curve.index(max(curve)) + 1
             if len(curve) in (best_length + settings.patience, settings.n_trees):
-                return TreeModel(inputs, _first_trees(holdout.sparkSession, booster, best_length), curve)
+                return Classifier(inputs, _first_trees(holdout.sparkSession, booster, best_length), curve)
     raise DataError(f"boosting ended after {len(curve)} of {settings.n_trees} rounds")

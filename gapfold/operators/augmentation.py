@@ -105,8 +105,8 @@ def masked_copies(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: i
     """Draw the masked copies of every training fold in one job.
 
     ``rows`` are raw labelled rows with the ``random_state`` and ``fold`` they validate in. In the
-    result, ``fold`` is the fold that trains on the copy, ``copy_no`` counts from 1, ``id`` is the
-    source's and ``bits`` the pattern applied; ``weight`` is its training weight.
+    result, ``fold`` is the fold that trains on the copy, ``copy_no`` counts from 1, ``id`` and ``own_fold``
+    are the source's and ``bits`` the pattern applied; ``weight`` is its training weight.
 
     Patterns are drawn by how over-represented they are in ``test``, and sources with replacement.
     Sources are numbered once within their pool and a copy finds its source by an equi-join on that
@@ -135,7 +135,7 @@ def masked_copies(rows: DataFrame, test: DataFrame, masking: Masking, n_folds: i
         .select(*source, "fold", "copy_no", "target", weight.alias("weight"))
         .join(_numbered_sources(rows, options, masking).hint("merge"), source)
         .withColumn("bits", F.col("target"))
-        .drop("own_fold", "source_no", "salt", "target")
+        .drop("source_no", "salt", "target")
     )
     return mask_fields(copies, masking.fields, F.col("bits"))
 

@@ -46,6 +46,16 @@ def _derive(rule: Derivation, spec: TableSpec) -> str:
             return f"concat({sql.fill_missing(first)}, '_', {sql.fill_missing(second)})"
 
 
+def feature_definitions(spec: TableSpec) -> dict[str, str]:
+    """The SQL of every feature but the raw numbers, for rows without NaN."""
+    return {
+        **{name: sql.fill_missing(name) for name in spec.categorical},
+        **_missing_flags(spec),
+        **_missing_summary(spec),
+        **{name: _derive(rule, spec) for group in spec.derived.values() for name, rule in group.items()},
+    }
+
+
 def derive_features(rows: DataFrame, spec: TableSpec, features: Sequence[str] | None = None) -> DataFrame:
     """Replace the raw columns by ``features`` (all by default).
 
@@ -53,12 +63,7 @@ def derive_features(rows: DataFrame, spec: TableSpec, features: Sequence[str] |
     so train, test and masked rows are all treated alike.
     """
     features = spec.features() if features is None else features
-    definitions = {
-        **{name: sql.fill_missing(name) for name in spec.categorical},
-        **_missing_flags(spec),
-        **_missing_summary(spec),
-        **{name: _derive(rule, spec) for group in spec.derived.values() for name, rule in group.items()},
-    }
+    definitions = feature_definitions(spec)
     front = [sql.quoted(name) for name in rows.columns if name not in (*spec.raw, *definitions, spec.label)]
     derived = [f"{definitions.get(name, name)} AS {name}" for name in features]
     label = [name for name in rows.columns if name == spec.label]

@@ -15,8 +15,9 @@ from gapfold.functions import sql
 from gapfold.functions.patterns import field_bits
 from gapfold.operators import scaling
 from gapfold.operators.features import derive_features
+from gapfold.operators.label_rates import Evidence, LabelRates
 from gapfold.operators.reconstruction import masked_inputs
-from gapfold.operators.reshape import for_each, union_named
+from gapfold.operators.reshape import for_each, into_training_folds, union_named, with_sql
 from gapfold.operators.vocabularies import (
     FIRST_TOKEN,
     Encoder,
@@ -25,7 +26,7 @@ from gapfold.operators.vocabularies import (
     fit_vocabularies,
     vocabulary_sizes,
 )
-from gapfold.phone_use import CORE, IMPUTER_RUN, N_FOLDS, SPEC
+from gapfold.phone_use import CORE, IMPUTER_RUN, LABEL, N_FOLDS, SEED, SPEC
 from gapfold.runtime import materialized
 from gapfold.sources.tables import Tables
 from gapfold.sources.workspace import Workspace
@@ -52,6 +53,34 @@ def category_codes(spark: SparkSession, tables_dir: str, output_dir: str | None
     return coded.select(*_KEY, *[F.col(f"{name}_code").cast("int") for name in values])
 
 
+def category_label_rates(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, prior_rows: float = 20.0
+) -> DataFrame:
+    """Encode the seven categorical features by their smoothed label rates, as the classifiers read them.
+
+    Each fold's rates are published as ``label_rates``, and validation and test rows are encoded from that alone. A
+    'train' row's rates also leave out its own fold. A level counts ``prior_rows`` more rows at the overall rate.
+    """
+    tables, names = Tables(spark, tables_dir), SPEC.text_features
+    labelled = materialized(derive_features(tables.train.join(tables.classifier_folds(), "id"), SPEC, names))
+    version = Workspace(spark, output_dir).output("label_rates").draft()
+    LabelRates.fit(labelled, names, LABEL, Evidence([SEED], N_FOLDS, prior_rows)).save(version.path)
+    rates = LabelRates.load(spark, version.commit().path)
+
+    def cross_fitted(name: str) -> str:
+        cases = " ".join(f"WHEN {fold} THEN {rates.cross_fitted_rate(name, fold)}" for fold in range(N_FOLDS))
+        return f"CASE fold {cases} END AS {name}_rate"
+
+    # Rows are repeated for the folds only after their lookups.
+    held_out = union_named({"valid": labelled, "test": derive_features(tables.test, SPEC, names)}, "split")
+    its_folds = F.expr(f"explode(IF(split = 'test', sequence(0, {N_FOLDS - 1}), array(fold)))")
+    held_out = rates.looked_up(held_out, names).withColumn("fold", its_folds)
+    training = rates.with_evidence(with_sql(labelled, {"own_fold": "fold", "split": "'train'"}), names).drop("own_fold")
+    return held_out.selectExpr(*_KEY, *[f"{rates.rate(name, 'fold')} AS {name}_rate" for name in names]).union(
+        into_training_folds(training, N_FOLDS).selectExpr(*_KEY, *map(cross_fitted, names))
+    )
+
+
 def fit_standardizer(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and publish each training fold's mean, standard deviation and exact median of every number."""
     fitted = scaling.fit_standardizer(Tables(spark, tables_dir).train_with_folds(), SPEC.numeric, N_FOLDS)

@@ -1,6 +1,6 @@
 """What the fold-local encoders return, in DuckDB SQL."""
 
-from gapfold.phone_use import CORE, IMPUTER_RUN, SPEC
+from gapfold.phone_use import CORE, IMPUTER_RUN, LABEL, SPEC
 from gapfold.plans.features_sql import with_features
 from gapfold.plans.shared_sql import FOLDS, STORED_FOLDS, TEST, TRAIN, TRAINING_ROWS
 
@@ -99,3 +99,20 @@ FROM (SELECT id, repeat_no, list(field) AS hidden FROM reconstruction_cells WHER
 JOIN {STORED_FOLDS} USING (id) JOIN {_cells(TRAIN, CORE)} c USING (id)
 JOIN ({FIT_STANDARDIZER_SQL}) s ON s.fold = own_fold AND s.feature = c.feature
 """
+
+_RATED_ROWS = f"(SELECT * FROM {_ENCODED_ROWS} UNION ALL BY NAME SELECT 'train' AS split, * FROM {TRAINING_ROWS})"
+
+CATEGORY_LABEL_RATES_SQL = f"""
+WITH evidence AS (
+    SELECT fold, left_out, feature, x, {LABEL} AS label
+    FROM {_cells(with_features(TRAINING_ROWS), SPEC.text_features)}
+    JOIN (SELECT fold AS left_out FROM {FOLDS}) ON left_out <> own_fold),
+levels AS (SELECT fold, left_out, feature, x, count(*) AS n, sum(label) AS s FROM evidence GROUP BY ALL),
+overall AS (SELECT fold, left_out, avg(label) AS p FROM evidence GROUP BY ALL),
+rated AS (
+    SELECT *, (coalesce(s, 0) + 20 * coalesce(p, 0.5)) / (coalesce(n, 0) + 20) AS rate
+    FROM (SELECT *, coalesce(own_fold, fold) AS left_out FROM {_cells(with_features(_RATED_ROWS), SPEC.text_features)})
+    LEFT JOIN levels USING (fold, left_out, feature, x) LEFT JOIN overall USING (fold, left_out))
+SELECT fold, split, id, {_spread_out("rate", {name: f"{name}_rate" for name in SPEC.text_features})}
+FROM rated GROUP BY ALL
+"""

@@ -1,16 +1,18 @@
 """However many values a feature has, each one of the training rows keeps a model input of its own."""
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 
 from gapfold.errors import DataError
 from gapfold.models import indicators
-from gapfold.models.folds import Fit, Folds
+from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.imputer import ImputerInputs
 from gapfold.models.recipes import CrossValidation, Recipe
-from gapfold.models.trees import TreeModel
+from gapfold.models.scoring import FoldEnsemble
+from gapfold.models.training import TrainingRun
+from gapfold.operators.features import derive_features
 from gapfold.operators.lookups import BROADCAST_SETTING
 from gapfold.operators.vocabularies import Encoder, category_levels, exact_values
+from gapfold.sources.workspace import Workspace
 from gapfold.spec import TableSpec
 from gapfold.streaming.arrivals import append_to_table
 from tests.support import FEW_TREES, assert_rows, settings
@@ -31,28 +33,34 @@ def folds(spark):
     return folds_of(spark, 2_000)
 
 
-def test_trees_give_every_level_its_own_code_also_after_reloading_and_on_a_stream(spark, folds, tmp_path):
-    recipe = Recipe("shops", groups=("raw",), exclude=("amount",), trees=FEW_TREES)
-    model = CrossValidation(folds, folds.rows, recipe).prepare(FIT).train(FEW_TREES)
-    model.save(spark, str(tmp_path / "model"))
-    rows = folds.rows.select("id", "shop")
-    rows.write.parquet(str(tmp_path / "rows"))
-
-    def codes(of: TreeModel, table):
-        return of.inputs.vectors(table).select("id", vector_to_array("features")[0].alias("code"))
+def test_trees_separate_alternating_levels_also_after_reloading_and_on_a_stream(spark, tmp_path):
+    shops = ["id", "0D AS amount", "lpad(string(id % 2000), 6, '0') AS shop", "int(id % 2) AS outcome"]
+    train, test = spark.range(20_000).selectExpr(*shops), spark.range(2_000).selectExpr(*shops[:-1])
+    run = TrainingRun(Workspace(spark, str(tmp_path)), "shops")
+    result = run.train(Dataset.of(SPEC, train, test), Recipe("shops", groups=("raw",), trees=FEW_TREES, n_folds=3))
+    assert result.read("metrics").first().oof_auc > 0.95
+    fitted = result.read("test").select("id", "prediction")
+    assert fitted.where("(prediction > 0.5) != (id % 2 = 1)").count() == 0
 
+    test.write.parquet(str(tmp_path / "rows"))
+    arriving = spark.readStream.schema(test.schema).parquet(str(tmp_path / "rows"))
     with settings(spark, {BROADCAST_SETTING: "0"}):
-        reloaded = TreeModel.load(spark, str(tmp_path / "model"))
-    arriving = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows"))
-    streamed = append_to_table(codes(reloaded, arriving), str(tmp_path / "streamed"))
-    for coded in (codes(model, rows), codes(reloaded, rows), streamed):
-        assert_rows(coded, [(id, float(id)) for id in range(2_001)])
+        in_batch, on_stream = (run.models(SPEC).score_mean(rows).drop("n_models") for rows in (test, arriving))
+    assert_rows(in_batch, fitted)
+    assert_rows(append_to_table(on_stream, str(tmp_path / "streamed")), fitted)
+
+
+def test_fifteen_models_share_one_join_per_category(spark, folds):
+    prepared = CrossValidation(folds, folds.rows, Recipe("shops", trees=FEW_TREES)).prepare(FIT)
+    scored = FoldEnsemble([prepared.train(FEW_TREES)] * 15).transform(derive_features(folds.rows, SPEC))
+    assert prepared.inputs.categories == ["shop", "missing_pattern"] and len(scored.first().predictions) == 15
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
 
 
 def test_imputers_have_an_indicator_for_every_level(folds):
     levels = folds.encoders(folds.rows, category_levels(SPEC))[FIT]
-    designs = ImputerInputs(SPEC.core, {"amount": (0.0, 1.0)}, levels).assemble(folds.rows, "0").select("_design")
-    assert len({design.indices[-1] for (design,) in designs.collect()}) == 2_001
+    designs = ImputerInputs(SPEC.core, {"amount": (0.0, 1.0)}, levels).assemble(folds.rows, "0").select("_slots")
+    assert len({slots[-1] for (slots,) in designs.collect()}) == 2_001
 
 
 def test_tokens_never_share_a_slot_and_too_many_are_refused(spark, tmp_path, monkeypatch):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapfold.errors import DataError, SettingsError, StorageError
+from gapfold.models.classifiers import Classifier, ModelInputs
 from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.recipes import CrossValidation, Recipe
 from gapfold.models.runs import run_predictions
 from gapfold.models.training import TrainingRun
-from gapfold.models.trees import PRESETS, TreeInputs, TreeModel, TreeSettings, fit_trees, until_patience_ends
+from gapfold.models.trees import PRESETS, TreeSettings, fit_trees, until_patience_ends
 from gapfold.phone_use import CORE, DAILY, LABEL, SPEC
 from gapfold.plans import streams, submissions, training
 from gapfold.sources.tables import Tables
@@ -141,7 +142,7 @@ def test_partial_output_is_not_counted_and_damaged_output_blocks_a_restart(spark
         raise OSError("storage went away")
 
     with monkeypatch.context() as failing, pytest.raises(OSError):
-        failing.setattr(TreeModel, "save", fail_to_save)
+        failing.setattr(Classifier, "save", fail_to_save)
         run.train(data, recipe)
     assert (run.status, run.finished_fits()) == ("failed", {})
 
@@ -172,7 +173,7 @@ def test_early_stopping_reports_consistent_curves(spark, small):
 
 
 def _vectors(spark, rows):
-    inputs = TreeInputs(["x"])
+    inputs = ModelInputs(["x"])
     table = frame(spark, "id bigint, x double, label int, weight double", rows)
     return inputs, table, inputs.vectors(table)
 
@@ -184,14 +185,14 @@ def test_the_curve_and_the_cut_model_are_those_of_shorter_fits(spark, tmp_path,
     holdout = vectors.withColumn("label", 1 - F.col("label"))
     trees = TreeSettings(n_trees=5, depth=2, min_leaf_rows=1)
     fit_trees(vectors, inputs, replace(trees, patience=4), 1, holdout).save(spark, str(tmp_path))
-    model = TreeModel.load(spark, str(tmp_path))
+    model = Classifier.load(spark, str(tmp_path))
     shorter = [fit_trees(vectors, inputs, replace(trees, n_trees=length), 1) for length in range(1, 6)]
     scored = [local(other.score_vectors(holdout)) for other in shorter]
     assert model.holdout_curve == pytest.approx([pairwise_auc(rows.label, rows.prediction) for rows in scored])
     assert model.n_trees < 5
     assert_rows(model.score(table), shorter[model.n_trees - 1].score(table))
     with pytest.raises(StorageError):
-        TreeModel.load(spark, str(tmp_path / "absent"))
+        Classifier.load(spark, str(tmp_path / "absent"))
 
 
 def test_row_weights_count(spark):
