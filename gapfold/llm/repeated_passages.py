@@ -98,7 +98,7 @@ def _shared_in_bucket(parcels: pa.Table) -> pa.Table:
         doc_ids, marks = doc_ids[counts[codes] > 1], marks[counts[codes] > 1]
     order = np.lexsort([marks, doc_ids])
     order = order[~(_as_before(marks[order]) & _as_before(doc_ids[order]))]
-    return pa.table(_grouped(doc_ids[order], marks[order]), ["doc_id", "marks"])
+    return pa.table({"doc_id": doc_ids[order], "mark": marks[order]})
 
 
 def _n_parts(rows: DataFrame, n_bytes: int, bytes_per_part: int) -> int:
@@ -111,8 +111,8 @@ def _shared_marks(texts: DataFrame, settings: Repeats) -> DataFrame:
     n_buckets = _n_parts(texts, n_bytes, 2 * settings.collection_bytes)
     announce = partial(_announce_anchors, settings=settings, n_buckets=n_buckets)
     parcels = texts.drop("text_key").mapInArrow(announce, "bucket bigint, doc_ids array<bigint>, marks array<int>")
-    shared = parcels.groupBy("bucket").applyInArrow(_shared_in_bucket, "doc_id bigint, marks array<int>")
-    return stored(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks")))
+    shared = parcels.groupBy("bucket").applyInArrow(_shared_in_bucket, "doc_id bigint, mark int")
+    return stored(shared.groupBy("doc_id").agg(F.collect_list("mark").alias("marks")))
 
 
 def _earliest(fragments: pa.Table) -> tuple[pa.Table, pa.Table]:
