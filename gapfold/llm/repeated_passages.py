@@ -5,8 +5,8 @@ anchor, and Spark deals the fragments by anchor into collections of bounded size
 sorted column by column (:mod:`gapfold.llm.collection_bwt`). Neighbours with a common prefix of a window's length
 are repeats, and all but those of the earliest document are cut.
 
-Hashes only route the fragments, so the result is exact. Two steps spare work and lose nothing: a fragment whose
-anchor no other document has stays at home, and equal fragments enter a collection once.
+Hashes only route the fragments, so the result is exact. Two steps spare work and lose nothing: equal fragments are
+merged into the earliest, and a fragment enters a suffix array only if another one has its anchor.
 """
 
 from __future__ import annotations
@@ -165,6 +165,12 @@ def _later_windows(fragments: pa.Table, window: int, scratch_uri: str) -> pa.Rec
     return pa.record_batch(texts | {name: as_numpy(spans.field(name)) + shift for name in ("start", "end")})
 
 
+def _with_rivals(fragments: pa.Table) -> pa.Table:
+    """The fragments whose anchor is not theirs alone. No other can have a window in common with one of the rest."""
+    codes = as_numpy(fragments["anchor"].combine_chunks().dictionary_encode().indices)
+    return fragments.filter(np.bincount(codes)[codes] > 1)
+
+
 def _search_collections(fragments: DataFrame, n_collections: int, window: int) -> DataFrame:
     scratch_uri = files.uri(fragments.sparkSession, scratch_folder(fragments.sparkSession))
 
@@ -178,9 +184,10 @@ def _search_collections(fragments: DataFrame, n_collections: int, window: int) -
                 yield from copies.to_batches()
         distinct, copies = _earliest(pa.Table.from_batches(held))
         yield from copies.to_batches()
-        yield _later_windows(distinct, window, scratch_uri)
+        if len(contested := _with_rivals(distinct)):
+            yield _later_windows(contested, window, scratch_uri)
 
-    dealt = fragments.withColumn("collection", F.pmod("anchor", F.lit(n_collections))).drop("anchor")
+    dealt = fragments.withColumn("collection", F.pmod("anchor", F.lit(n_collections)))
     return dealt.groupBy("collection").applyInArrow(search, _SPANS)
 
 
