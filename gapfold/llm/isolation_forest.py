@@ -1,4 +1,11 @@
-"""Isolation forest (Liu, Ting and Zhou, 2008): few random splits suffice to set an unusual point apart."""
+"""Isolation forest (Liu, Ting and Zhou, 2008): few random splits suffice to set an unusual point apart.
+
+Two refinements come from the random cut forest (Guha and others, 2016). A split falls anywhere along the sides of a
+node's bounding box, so a feature in which the points hardly differ is hardly ever cut. And a point is given the mean
+path length that it would have had among the tree's own points, so one far outside a box is set apart there, even along
+a feature that is the same in all of them. Points in a box whose sides add up to no more than a given resolution count as
+alike, so that trifles make nothing unusual in a uniform table.
+"""
 
 from __future__ import annotations
 
@@ -19,37 +26,50 @@ def expected_path_length(n_points: int) -> float:
 class IsolationTree:
     """A complete binary tree in arrays: node ``i`` has the children ``2i`` and ``2i + 1``, and the root is 1.
 
-    A node that does not split has an infinite cut, so that every path runs down to the last level.
+    A node that does not split has an infinite cut, so that every path runs down to the last level. Passing a node adds
+    its ``steps`` to a path: 1 for a split, and for a leaf the splits that its points would still need.
     """
 
     depth: int
+    resolution: float
     features: np.ndarray
     cuts: np.ndarray
-    lengths: np.ndarray
+    steps: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
     @classmethod
-    def grow(cls, points: np.ndarray, random: np.random.Generator) -> IsolationTree:
+    def grow(cls, points: np.ndarray, resolution: float, random: np.random.Generator) -> IsolationTree:
         depth = math.ceil(math.log2(len(points)))
-        tree = cls(depth, np.zeros(1 << depth, np.intp), np.full(1 << depth, np.inf), np.zeros(2 << depth))
+        n_nodes, boxes = 2 << depth, np.zeros((2, points.shape[1], 2 << depth), np.float32)
+        tree = cls(depth, resolution, np.zeros(n_nodes, np.intp), np.full(n_nodes, np.inf), np.zeros(n_nodes), *boxes)
         pending = [(1, 0, points)]
         while pending:
             node, level, held = pending.pop()
-            varying = np.flatnonzero((held != held[:1]).any(axis=0))
-            if level == depth or not len(varying):
-                tree.lengths[node << (depth - level)] = level + expected_path_length(len(held))
+            tree.lows[:, node], tree.highs[:, node] = lows, highs = held.min(axis=0), held.max(axis=0)
+            sides = (highs - lows).astype(float)
+            if level == depth or sides.sum() <= resolution:
+                tree.steps[node] = expected_path_length(len(held))
                 continue
-            tree.features[node] = varying[random.integers(len(varying))]
-            values = held[:, tree.features[node]]
-            tree.cuts[node] = random.uniform(values.min(), values.max())
-            above = values > tree.cuts[node]
+            feature = tree.features[node] = random.choice(len(sides), p=sides / sides.sum())
+            tree.cuts[node], tree.steps[node] = random.uniform(lows[feature], highs[feature]), 1
+            above = held[:, feature] > tree.cuts[node]
             pending += [(2 * node, level + 1, held[~above]), (2 * node + 1, level + 1, held[above])]
         return tree
 
-    def path_lengths(self, points: np.ndarray) -> np.ndarray:
-        rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (points[rows, self.features[nodes]] > self.cuts[nodes])
-        return self.lengths[nodes]
+    def path_lengths(self, columns: np.ndarray) -> np.ndarray:
+        """The mean path length of the points whose features are the rows of ``columns``."""
+        points, nodes = np.arange(columns.shape[1]), np.ones(columns.shape[1], np.intp)
+        lengths, unisolated = np.zeros(len(points)), np.ones(len(points))
+        extents = np.maximum((self.highs - self.lows).sum(axis=0), self.resolution)
+        for _ in range(self.depth + 1):
+            nearest = np.minimum(np.maximum(columns, self.lows.take(nodes, axis=1)), self.highs.take(nodes, axis=1))
+            gap, steps = np.abs(columns - nearest).sum(axis=0), self.steps[nodes]
+            cut_off = gap / np.where(gap > 0, gap + extents[nodes], 1)
+            lengths += unisolated * (cut_off * np.minimum(steps, 1) + (1 - cut_off) * steps)
+            unisolated *= 1 - cut_off
+            nodes = 2 * nodes + (columns[self.features[nodes], points] > self.cuts[nodes])
+        return lengths
 
 
 @dataclass(frozen=True)
@@ -58,17 +78,23 @@ class IsolationForest:
     points_per_tree: int
 
     @classmethod
-    def fit(cls, points: np.ndarray, n_trees: int, points_per_tree: int, seed: int) -> IsolationForest:
-        """Grow each tree on its own random subset of the rows of ``points``. Fewer than two rows give no trees."""
+    def fit(
+        cls, points: np.ndarray, n_trees: int, points_per_tree: int, seed: int, resolution: float = 0.0
+    ) -> IsolationForest:
+        """Grow each tree on its own random subset of the rows of ``points``. Fewer than two rows give no trees.
+
+        The features should be on like scales.
+        """
         random, size = np.random.default_rng(seed), min(points_per_tree, len(points))
         if size < 2:
             return cls((), size)
-        subsets = [random.choice(points, size, replace=False) for _ in range(n_trees)]
-        return cls(tuple(IsolationTree.grow(subset, random) for subset in subsets), size)
+        subsets = [random.choice(points, size, replace=False).astype(np.float32) for _ in range(n_trees)]
+        return cls(tuple(IsolationTree.grow(subset, resolution, random) for subset in subsets), size)
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
         """Between 0 and 1: near 1 for a short mean path, and 0.5 for an average one or without trees."""
         if not self.trees:
             return np.full(len(points), 0.5)
-        mean_length = sum(tree.path_lengths(points) for tree in self.trees) / len(self.trees)
+        columns = np.ascontiguousarray(points.T, np.float32)
+        mean_length = sum(tree.path_lengths(columns) for tree in self.trees) / len(self.trees)
         return 2 ** (-mean_length / expected_path_length(self.points_per_tree))

@@ -34,9 +34,19 @@ STATISTICS = (
     "n_letterless_words",
     "n_irregular_words",
     "n_stutter_words",
+    "n_lines",
 )
-# The forest does not see repeated passages: a fixed rule bounds them, and below that they are harmless footers.
-FOREST_STATISTICS = tuple(name for name in STATISTICS if name not in ("n_words", "n_dup_lines", "n_repeat_words"))
+# What the forest sees: each of these statistics, divided by the one beside it.
+_SHARES = {
+    "n_words": "word_chars",
+    "n_symbols": "n_words",
+    "n_dup_lines": "n_lines",
+    "n_repeat_words": "n_words",
+    "n_upper_words": "n_words",
+    "n_letterless_words": "n_words",
+    "n_irregular_words": "n_words",
+    "n_stutter_words": "n_words",
+}
 _STATISTICS_TYPE = ", ".join(f"{name} bigint" for name in STATISTICS)
 
 # Letters, perhaps joined by a hyphen or an apostrophe, within the punctuation of running prose.
@@ -52,12 +62,14 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 class ForestSettings:
     """The forest is grown on at most ``sample_rows`` rows, labelled ones first; nothing else is sampled.
 
-    Junk comes in clusters, whose members hide each other in a large tree, so ``rows_per_tree`` is small.
+    Junk comes in clusters, whose members hide each other in a large tree, so ``rows_per_tree`` is small. Texts
+    whose shares differ by no more than ``resolution`` in all count as alike.
     ``default_threshold`` applies if the labels lack good or bad examples.
     """
 
     n_trees: int = 200
     rows_per_tree: int = 32
+    resolution: float = 0.1
     sample_rows: int = 10_000
     default_threshold: float = 0.75
     seed: int = 42
@@ -67,11 +79,12 @@ class ForestSettings:
             raise SettingsError(f"forest settings out of range: {self}")
 
 
-def _duplicate_lines(texts: pa.Array) -> np.ndarray:
+def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, its lines with a word, and how many of them equal an earlier one."""
     lines, offsets = flattened(pc.split_pattern(texts, "\n"))
     has_word = as_numpy(pc.binary_length(pc.ascii_ltrim_whitespace(lines))) > 0
     keys = np.sort((owners_of(offsets) << 32 | as_numpy(lines.dictionary_encode().indices))[has_word])
-    return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
+    return list_sums(has_word, offsets), np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
 
 
 def _words_in_repeats(words: Words) -> np.ndarray:
@@ -91,40 +104,43 @@ def _stutter_words(words: Words) -> np.ndarray:
 
 
 def _measure(texts: pa.Array) -> pa.StructArray:
-    words = Words.of(texts)
+    words, (n_lines, n_dup_lines) = Words.of(texts), _line_counts(texts)
     return as_struct(
         n_words=words.counts,
         word_chars=words.total(pc.utf8_length(words.distinct)),
         n_symbols=words.total(pc.count_substring_regex(words.distinct, SYMBOLS)),
-        n_dup_lines=_duplicate_lines(texts),
+        n_dup_lines=n_dup_lines,
         n_repeat_words=_words_in_repeats(words),
         n_upper_words=words.total(pc.match_substring_regex(words.distinct, r"\p{Lu}{3}")),
         n_letterless_words=words.counts - words.total(pc.match_substring_regex(words.distinct, r"\pL")),
         n_irregular_words=words.counts - words.total(pc.match_substring_regex(words.distinct, _PROSE_WORD)),
         n_stutter_words=_stutter_words(words),
+        n_lines=n_lines,
     )
 
 
 def _features(statistics: pa.StructArray) -> np.ndarray:
-    """Statistics per word, so that length alone makes no document unusual.
-
-    They are cut to tenths: random splits know no scale, and would set one odd word apart as fast as a page of them.
-    """
-    counts = np.column_stack([as_numpy(statistics.field(name)) for name in ("n_words", *FOREST_STATISTICS)])
-    return 10 * counts[:, 1:] // np.maximum(counts[:, :1], 1) / 10
+    """Every statistic as a share of the words, characters or lines, so that length alone makes no document unusual."""
+    counts = {name: as_numpy(statistics.field(name)) for name in STATISTICS}
+    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in _SHARES.items()])
 
 
 def _fails_base_rules(n_words: Counts, n_repeat_words: Counts) -> Counts:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
+def has_enough_words() -> Column:
+    """Whether the column ``text`` passes the fixed rule on length, for a text that was cut after it was judged."""
+    return whole_text().rlike(rf"\A\s*+(?:\S++\s*+){{{MIN_WORDS}}}")
+
+
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with the :data:`STATISTICS` of each whole ``text``. ASCII white space separates words.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the :data:`SYMBOLS`. ``n_dup_lines`` counts lines
     with a word that equal an earlier line, and ``n_repeat_words`` the words in 8-word windows that occur twice or
     more. The others count words with three capitals in a row, without a letter, not shaped like prose, and equal to
-    the word before.
+    the word before. ``n_lines`` counts the lines with a word.
 
     A null or empty text has zero of each. Other columns stay, unless a statistic replaces them.
     """
@@ -166,7 +182,8 @@ class QualityFilter:
         lot = F.xxhash64(F.lit(settings.seed), "doc_id", "statistics")
         sample = rows.orderBy(F.isnull("quality"), lot).limit(settings.sample_rows).select("statistics").toArrow()
         points = _features(sample["statistics"].combine_chunks())
-        forest = IsolationForest.fit(points, settings.n_trees, settings.rows_per_tree, settings.seed)
+        shape = settings.n_trees, settings.rows_per_tree
+        forest = IsolationForest.fit(points, *shape, settings.seed, settings.resolution)
 
         score = cls(forest, settings.default_threshold)._verdicts_of(rows.sparkSession, F.col("statistics"))["anomaly"]
         scored = rows.where("quality IS NOT NULL").withColumn("score", F.round(score * _SCORE_STEPS) / _SCORE_STEPS)

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -43,6 +44,13 @@ def test_outliers_have_short_paths():
     assert centre < 0.45 and outlier > 0.7
 
 
+def test_an_outlier_is_found_along_a_feature_that_never_varied():
+    points = np.column_stack([np.random.default_rng(0).normal(0, 0.02, 500), np.zeros(500)])
+    forest = IsolationForest.fit(points, 50, 32, seed=1, resolution=0.1)
+    usual, slight, far = forest.anomaly_scores(np.array([[0, 0], [0, 0.01], [0, 1]]))
+    assert usual < slight < 0.6 and far > 0.8
+
+
 def test_equal_points_are_all_average():
     points = np.ones((10, 2))
     assert IsolationForest.fit(points, 5, 8, seed=1).anomaly_scores(points) == pytest.approx(0.5)
@@ -71,12 +79,17 @@ def test_the_forest_rejects_held_out_junk_that_passes_the_rules(spark, data_dir)
     folder = data_dir / "sf0.1"
     measured = rule_statistics(jobs.read_table(spark, folder, "documents")).drop("text").cache()
     labels = jobs.read_table(spark, folder, "labels")
-    judged = QualityFilter.fit(measured, labels.where("doc_id % 2 = 0")).judge(measured).where("NOT base_failed")
+    fitted = QualityFilter.fit(measured, labels.where("doc_id % 2 = 0"))
+    judged = fitted.judge(measured).where("NOT base_failed")
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     measured.unpersist()
     assert kept[1] > 0.99 and kept[0] < 0.05
 
+    same_lines = "\n".join(random.Random(1).choices(prose(12, 5).split(), k=200))
+    verdict = fitted.judge(rule_statistics(documents(spark, [(1, same_lines)]))).first()
+    assert (verdict.n_dup_lines, verdict.base_failed, verdict.kept) == (188, False, False)
+
 
 def test_the_job_equals_brute_force(spark, tiny):
     found = jobs.quality_verdicts(spark, tiny).select("doc_id", *STATISTICS[:5], "base_failed")
