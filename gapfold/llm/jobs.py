@@ -18,6 +18,8 @@ from gapfold.llm.conversations import repair_conversations
 from gapfold.llm.exact_duplicates import exact_duplicate_groups
 from gapfold.llm.frames import stored, text_bytes, with_fields
 from gapfold.llm.language import LanguageModel, LanguageSettings
+from gapfold.llm.license_templates import TEMPLATES
+from gapfold.llm.licenses import read_templates, scan_licenses
 from gapfold.llm.near_duplicates import near_duplicate_groups
 from gapfold.llm.packing import pack_pieces, token_pieces
 from gapfold.llm.piece_encoding import PieceModel
@@ -89,6 +91,15 @@ def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def file_licenses(spark: SparkSession, tables_dir: str, templates_dir: str | None = None) -> DataFrame:
+    """Give every row of the table ``files`` (``repo``, ``path``, ``text``) the licence that it states or inherits.
+
+    ``templates_dir`` may hold full licence texts, named ``<identifier>.txt``, to match beside the built-in wordings.
+    """
+    full_texts = read_templates(spark, templates_dir) if templates_dir else []
+    return scan_licenses(read_table(spark, tables_dir, "files"), [*TEMPLATES, *full_texts])
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
     """Measure every document, and decide by fixed rules and an isolation forest whether to keep it."""
     measured = stored(rule_statistics(_texts(spark, tables_dir)).drop("text"))

@@ -7,6 +7,7 @@ of the short ones. :func:`gapfold.llm.licenses.scan_licenses` accepts any other
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 # The names under which notices refer to each licence.
 _NAMES = {
@@ -14,34 +15,32 @@ _NAMES = {
     "ISC": ["the ISC License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "BSD-4-Clause": ["the BSD 4-Clause License"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "Unlicense": ["the Unlicense"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ],
 }
 _NOTICES = ["Licensed under {}.", "Released under {}.", "This work is distributed under the terms of {}."]
 
+# The conditions of the Creative Commons licences, short and spelt out, and their versions with the word after each.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # Name, version and date of the GNU licences, whose titles and headers differ in nothing else.
 _GNU = {
+    "GPL-1.0": ("General", "1", "February 1989"),
     "GPL-2.0": ("General", "2", "June 1991"),
     "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
     "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
     "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
     "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
@@ -68,6 +67,9 @@ provided with the distribution."""
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization."""
+
 _BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
 implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
 particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
@@ -87,23 +89,39 @@ _TEXTS = [
     ("ISC", _ISC_GRANT),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
+    ("BSD-4-Clause", f"{_BSD_CONDITIONS} {_BSD_ADVERTISING} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", _MPL_HEADER),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 # Not a licence but the statement that none is given. It often stands beside a licence, which then counts instead.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+TAG = "SPDX-License-Identifier:"
+
+
+def _names() -> Iterator[tuple[str, list[str]]]:
+    yield from _NAMES.items()
+    for identifier, (name, version, _) in _GNU.items():
+        yield identifier, [f"the GNU {name} Public License, version {version}"]
+    for (short, spelt), (version, scope) in product(_COMMONS.items(), _COMMONS_VERSIONS.items()):
+        yield f"CC-{short}-{version}", [f"CC {short} {version}", f"a Creative Commons {spelt} {version} {scope} License"]
+
 
 def _templates() -> Iterator[tuple[str, str]]:
-    for identifier, names in _NAMES.items():
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
+    for identifier, names in _names():
+        yield identifier, f"{TAG} {identifier}"
         yield from ((identifier, notice.format(name)) for name in names for notice in _NOTICES)
     for identifier, details in _GNU.items():
         yield from ((identifier, wording.format(*details)) for wording in (_GNU_TITLE, _GNU_HEADER))
-        yield from ((identifier, f"SPDX-License-Identifier: {identifier}-{scope}") for scope in ("only", "or-later"))
+        yield from ((identifier, f"{TAG} {identifier}-{scope}") for scope in ("only", "or-later"))
     yield from _TEXTS
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
 

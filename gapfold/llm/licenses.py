@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
 from gapfold.llm.arrays import Words, as_binary, as_numpy, as_struct, bytes_of, flattened, list_sums, owners_of
 from gapfold.llm.frames import stored, unwrapped, whole_text, with_fields, wrapped
-from gapfold.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from gapfold.llm.license_templates import ALL_RIGHTS_RESERVED, TAG, TEMPLATES
 from gapfold.llm.workers import batch_function
 from gapfold.operators.lookups import lookup
 from gapfold.operators.reshape import summarize
 
 MIN_COSINE = 0.8
+MAX_TEMPLATE_BYTES = 8 << 20
 # A line can be part of a header if this share of its words occurs in the templates.
 HEADER_SHARE = 0.7
+# A template of the stated version may be so much farther from a passage than the nearest one, and still be its licence.
+_VERSION_MARGIN = 0.02
 
 # Names of the files that license their directory, such as LICENSE, COPYING.LESSER and MIT-LICENSE.txt.
 LICENSE_FILE_NAME = r"(?i)^([a-z0-9]+[-_])?((un)?licen[cs]e|copying)([-_][\w-]+(\.[0-9])?)?(\.(txt|md|rst|lesser))?$"
-# What a licence file that matches no template passes on.
+# Stands for a licence that no template has: an unknown licence file or tag, or another version of a known licence.
 UNRECOGNIZED = "NOASSERTION"
 
 # Byte by byte: letters in lower case, digits and line feeds stay, and other ASCII characters become spaces.
@@ -32,10 +36,17 @@ _FOLDED = np.frombuffer(
     bytes(code if code > 127 or code == 10 or chr(code).isalnum() else 32 for code in range(256)).lower(), np.uint8
 )
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{FEFF}]"
+_IDENTIFIER = r"[A-Za-z0-9]++(?:[-.][A-Za-z0-9]++)*+\+?"
+_TAGGED = re.compile(rf"{TAG}[ \t]*(\(*{_IDENTIFIER}\)*(?: (?:AND|OR|WITH) \(*{_IDENTIFIER}\)*)*)")
+# The licences of a tag's expression: what is neither an operator nor the exception after WITH.
+_OPERAND = re.compile(rf"(?<![^ (])(?<!WITH )(?!(?:AND|OR|WITH) ){_IDENTIFIER}")
 
 
 def _folded(texts: pa.Array) -> pa.Array:
-    data, offsets = bytes_of(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
+    """The texts as lower-case words. A version number is one word, the same with and without a final '.0'."""
+    texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    texts = pc.replace_substring_regex(texts, r"([0-9])\.0\b", r"\1")
+    data, offsets = bytes_of(pc.replace_substring_regex(texts, r"([0-9])\.([0-9])", r"\1dot\2"))
     return as_binary(_FOLDED[data], offsets).view(pa.large_string())
 
 
@@ -66,9 +77,17 @@ class TemplateIndex:
         vectors[terms, owners] = frequencies * self._idf[terms]
         self._sizes = np.linalg.norm(vectors, axis=0)
         self._vectors = vectors / self._sizes
+        # A template's versions are the numbers that it shares with its licence's identifier.
+        named = _folded(pa.array(self._licenses, pa.string())).to_pylist()
+        numbers = [word if word[:1].isdigit() else None for word in words.distinct.to_pylist()] + [None]
+        self._versions = (vectors > 0) & np.array([[number in name.split() for name in named] for number in numbers])
+        self._tags = {text.removeprefix(TAG).strip().lower(): name for name, text in templates if text.startswith(TAG)}
 
-    def _matches(self, passages: np.ndarray, words: Words, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Passage, nearest template and cosine, for the passages that reach the threshold."""
+    def _matches(self, passages: np.ndarray, words: Words, terms: np.ndarray) -> Iterator[tuple[int, str, float, float]]:
+        """Passage, licence, cosine and the size of the nearest template, for the passages that reach the threshold.
+
+        A passage must state a template's versions. One that is near only to other versions is unrecognized.
+        """
         passages, codes, frequencies = _term_frequencies(np.repeat(passages, words.counts), words.codes)
         terms = terms[codes]
         weights = frequencies * self._idf[terms]
@@ -79,7 +98,15 @@ class TemplateIndex:
             own = slice(*np.searchsorted(passages, [passage, passage + 1]))
             cosines = (weights[own] @ self._vectors[terms[own]] / np.sqrt(squares[passage])).round(5)
             if cosines.max() >= self._min_cosine:
-                yield passage, cosines.argmax(), cosines.max()
+                of_version = cosines * (self._versions[terms[own]].sum(axis=0) == self._versions.sum(axis=0))
+                is_known = of_version.max() >= max(self._min_cosine, cosines.max() - _VERSION_MARGIN)
+                nearest = (of_version if is_known else cosines).argmax()
+                yield passage, self._licenses[nearest] if is_known else UNRECOGNIZED, cosines[nearest], self._sizes[nearest]
+
+    def _declared(self, text: str) -> str | None:
+        """The expression of a text's first SPDX tag, with each licence under the name of its template."""
+        tag = _TAGGED.search(text)
+        return tag and _OPERAND.sub(lambda operand: self._tags.get(operand[0].lower().rstrip("+"), UNRECOGNIZED), tag[1])
 
     def match(self, texts: pa.Array) -> pa.Array:
         """Per text, the ``detected`` licence and its ``cosine``."""
@@ -92,14 +119,17 @@ class TemplateIndex:
             "lines": np.ones(len(lines), bool),
             "paragraphs": starts_text | (words.counts == 0),
             "headers": starts_text | is_other | np.roll(is_other, 1),
+            "texts": starts_text,
         }
         best: dict[int, tuple] = {}
         for starts in passage_starts.values():
             text_of_passage = text_of_line[starts]
-            for passage, template, cosine in self._matches(np.cumsum(starts) - 1, words, terms):
-                text, identifier = text_of_passage[passage], self._licenses[template]
-                evidence = (identifier != ALL_RIGHTS_RESERVED, cosine * self._sizes[template], identifier, cosine)
-                best[text] = max(best.get(text, evidence), evidence)
+            for passage, identifier, cosine, size in self._matches(np.cumsum(starts) - 1, words, terms):
+                evidence = (identifier != ALL_RIGHTS_RESERVED, cosine * size, identifier, cosine)
+                best[text_of_passage[passage]] = max(best.get(text_of_passage[passage], evidence), evidence)
+        for text in np.flatnonzero(as_numpy(pc.match_substring(texts, TAG))):
+            if declared := self._declared(texts[text].as_py()):
+                best[text] = declared, 1.0
         found = [best.get(text, (None, None))[-2:] for text in range(len(texts))]
         return as_struct(
             detected=pa.array([identifier for identifier, _ in found], pa.string()),
@@ -107,15 +137,25 @@ class TemplateIndex:
         )
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Full licence texts from files named ``<identifier>.txt``, which is how the SPDX licence list ships them."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt").select("_metadata.file_name", "value")
+    if (texts.agg(F.sum(F.octet_length("value"))).first()[0] or 0) > MAX_TEMPLATE_BYTES:
+        raise SettingsError(f"the templates in {folder} exceed {MAX_TEMPLATE_BYTES} bytes")
+    named = sorted((name.removesuffix(".txt"), text) for name, text in texts.collect())
+    return [*named, *[(identifier, f"{TAG} {identifier}") for identifier, _ in named]]
+
+
 def detect_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
     """``files`` with the licence that each ``text`` itself states: ``detected`` and ``cosine``, or nulls.
 
-    Three kinds of passage, anywhere in the text, are compared with the templates by TF-IDF cosine: lines,
-    paragraphs, and headers, which are runs of lines made mostly of template words. Case, punctuation and comment
+    Four kinds of passage, anywhere in the text, are compared with the templates by TF-IDF cosine: lines, paragraphs,
+    headers, which are runs of lines made mostly of template words, and the whole text. Case, punctuation and comment
     marks are ignored. Of several matches, the one that covers the most template text wins; of tied ones, the last
-    identifier in alphabetical order. The templates are broadcast as a matrix of their words by their number.
+    identifier in alphabetical order. A match in all but the version gives 'NOASSERTION'. An SPDX tag overrules the rest,
+    and gives its whole expression. The templates are broadcast as a matrix of their words by their number.
 
     A null or empty text states no licence. Rows are matched one by one, without a shuffle. Other columns stay,
     unless a result replaces them.

@@ -1,13 +1,15 @@
 import math
+import random
 import re
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from gapfold.llm import jobs
 from gapfold.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from gapfold.llm.licenses import MIN_COSINE, TemplateIndex, scan_licenses
-from tests.llm.corpus import assert_clashing_columns_kept, documents, prose
+from tests.llm.corpus import assert_clashing_columns_kept, documents, mutated, prose
 from tests.support import assert_rows
 
 SCHEMA = "repo string, path string, text string"
@@ -42,6 +44,16 @@ def test_every_template_is_recognised_as_its_own_licence():
         ("© All rights reserved.", ALL_RIGHTS_RESERVED),
         ("The general public may apply for a license under the new version of the law.", None),
         ("", None),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "LGPL-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989", "GPL-1.0"),
+        ("MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nAll Rights Reserved.", "MPL-1.1"),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC0-1.0"),
+        ("Licensed under CC BY-NC 3.0.", "CC-BY-NC-3.0"),
+        ("Licensed under the Apache License, Version 2", "Apache-2.0"),
+        (LESSER_HEADER.replace("2.1", "7.5"), "NOASSERTION"),
+        ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+        ("SPDX-License-Identifier: BSD-4-Clause", "BSD-4-Clause"),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR Zlib", "(GPL-2.0 WITH Linux-syscall-note) OR NOASSERTION"),
     ],
 )
 def test_notices_are_found_in_other_words_and_surroundings(text, expected):
@@ -92,3 +104,22 @@ def test_files_inherit_from_the_nearest_licensed_directory(spark, as_if_large):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [], SCHEMA)).collect() == []
+
+
+def test_the_job_equals_brute_force_with_full_texts_from_a_folder(spark, tmp_path):
+    # These licences are made up for the test.
+    full_texts, draw = {name: prose(400, seed) for seed, name in enumerate(["Alpha", "Beta", "Gamma"])}, random.Random(1)
+    for name, text in full_texts.items():
+        (tmp_path / f"{name}.txt").write_text(text)
+    folders = [(repo, tuple(draw.choices("ab", k=draw.randint(0, 4)))) for repo in "rs" for _ in range(40)]
+    grants = {folder: draw.choice(list(full_texts)) for folder in draw.sample(folders, 9)}
+    files = [(repo, "/".join([*steps, "COPYING"]), mutated(full_texts[name], 9, 1)) for (repo, steps), name in grants.items()]
+    files += [(repo, "/".join([*steps, "code.py"]), prose(30, 9)) for repo, steps in folders]
+    documents(spark, files, SCHEMA).write.parquet(str(tmp_path / "files.parquet"))
+
+    def nearest_grant(repo: str, path: str) -> str | None:
+        steps = tuple(path.split("/"))
+        return next(filter(None, (grants.get((repo, steps[:depth])) for depth in reversed(range(len(steps))))), None)
+
+    found = jobs.file_licenses(spark, str(tmp_path), templates_dir=str(tmp_path)).select("repo", "path", "license")
+    assert_rows(found, [(repo, path, nearest_grant(repo, path)) for repo, path, _ in files])
