@@ -14,8 +14,6 @@ from gapfold.llm.workers import prepare_workers
 
 # A task holds about this many edges at a time.
 EDGES_IN_MEMORY = 1_000_000
-# So many edges are 1.6 MB, and merging them takes less time than starting a shuffle.
-FEW_EDGES = 100_000
 
 _EDGES = "node bigint, parent bigint"
 
@@ -57,21 +55,19 @@ def _are_stars(edges: DataFrame) -> bool:
     return per_node.where("n_roles > 1").count() == 0
 
 
-def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is not a root itself.
 
     ``edges`` has two bigint columns without nulls; direction, repeats and loops do not matter. Every task first
     merges the edges that it sees. Each further pass hangs every node on its grandparent, so that long chains shrink
     geometrically, and brings the edges of a child together to merge again. The children of a node never have to
-    meet in one task. Once at most ``few_edges`` edges are left, one last merge is cheaper than more passes.
+    meet in one task.
     """
     prepare_workers(edges.sparkSession)
     edges = stored(edges.mapInArrow(_contract, _EDGES))
-    while edges.count() > min(few_edges, EDGES_IN_MEMORY):
-        if _are_stars(edges):
-            return edges.toDF("node", "root")
+    while not _are_stars(edges):
         above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         hung = even_join(edges, above, ["parent"], "left", spread_by="node")
         merged = hung.select("node", F.coalesce("grandparent", "parent").alias("parent")).mapInArrow(_contract, _EDGES)
         edges = stored(merged.repartition("node").mapInArrow(_contract, _EDGES))
-    return stored(edges.coalesce(1).mapInArrow(_contract, _EDGES)).toDF("node", "root")
+    return edges.toDF("node", "root")

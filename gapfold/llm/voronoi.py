@@ -6,15 +6,17 @@ farther from the other's pivot than from its own. The points that near to a bord
 falls into smaller ones: each cell, joined with itself, and each border, whose two sides are joined with each
 other. Every link lies in exactly one of them.
 
-Spark splits regions until each fits a task; the task goes on splitting until few pairs are left, and compares
-those exactly. Pivots cannot separate a dense cloud of near copies, so its ball is settled first, in linear time
-(see :mod:`gapfold.llm.clouds`). Any other region that they fail to separate is cut into blocks by lot, and every
-block borders on every other.
+Spark splits regions until each fits a task. The task takes the same step on regions of every size: a pivot's distances
+give its links, it leaves the region, and the recursion ends when no pair is left. Pivots cannot separate a dense cloud
+of near copies, so its ball is settled first, in linear time (see :mod:`gapfold.llm.clouds`). Any other region that they
+fail to separate is cut into blocks, and every block borders on every other. There, the distances to the pivots and the
+sizes of the sets still decide many points without a look at their shingles.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -43,22 +45,29 @@ STALLED_SHARE = 0.7
 # In a cell of fewer points, comparing all pairs costs less than looking for a ball.
 CLOUD_POINTS = 128
 
-# Inside a task: regions with no more pairs are compared at once, and in tiles of so many points a side.
-LEAF_PAIRS = 256
+# Inside a task, blocks have so many points.
 TILE_POINTS = 1024
+# Bounds on distances are widened by more than their rounding errors.
+_ROUNDING = 1e-9
 
 # A point's side in a region: inside a cell it meets all others, and at a border those of the opposite side.
 INSIDE, LEFT, RIGHT = 0, 1, 2
 
 _POINT_COLUMNS = ["region", "side", "point", "copies", "load", "shingles"]
 
+# The positions of the two ends of some links.
+Links = tuple[np.ndarray, np.ndarray]
 
-def cells_and_windows(points: ShingleSets, pivots: ShingleSets, radius: float) -> tuple[np.ndarray, np.ndarray]:
+
+def cells_and_windows(distances: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest pivot, and per pivot whether the point could link with a point of that cell."""
-    shared, united = points.compare(pivots)
-    distances = 1 - shared / united
-    rounding = 1e-9
-    return distances.argmin(axis=1), distances <= distances.min(axis=1, keepdims=True) + 2 * radius + rounding
+    return distances.argmin(axis=1), distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _ROUNDING
+
+
+def _measured(points: ShingleSets, others: ShingleSets, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The distance of each point from each of the ``others``, and whether the two link."""
+    shared, united = points.compare(others)
+    return 1 - shared / united, 100 * shared >= similarity.percent * united
 
 
 class _Region(NamedTuple):
@@ -75,37 +84,58 @@ class _Region(NamedTuple):
     def n_pairs(self) -> int:
         return len(self.left) * (len(self.left) - 1) // 2 if self.is_cell else len(self.left) * len(self.right)
 
-    def parts(self, sets: ShingleSets, radius: float) -> Iterator[_Region]:
-        members = self.left if self.is_cell else np.concatenate(self)
-        pivots = np.random.default_rng(len(members)).permutation(members)[:N_PIVOTS]
-        homes, windows = cells_and_windows(sets.take(members), sets.take(pivots), radius)
-        on_left, on_right = slice(len(self.left)), slice(len(members) - len(self.right), None)
-        for one, other in itertools.product(range(len(pivots)), repeat=2):
-            left = self.left[(homes[on_left] == one) & windows[on_left, other]]
-            if self.is_cell and one == other:
-                yield _Region(left, left)
-            elif one < other or not self.is_cell:
-                yield _Region(left, self.right[(homes[on_right] == other) & windows[on_right, one]])
+    def parts(self, distances: np.ndarray, radius: float) -> Iterator[_Region]:
+        """The cells and borders that hold a pair, given every point's ``distances`` from the pivots."""
+        (left_homes, left_near), (right_homes, right_near) = (cells_and_windows(distances[side], radius) for side in self)
+        for one, other in itertools.product(np.unique(left_homes), np.unique(right_homes)):
+            if one <= other or not self.is_cell:
+                left = self.left[(left_homes == one) & left_near[:, other]]
+                right = left if self.is_cell and one == other else self.right[(right_homes == other) & right_near[:, one]]
+                if _Region(left, right).n_pairs:
+                    yield _Region(left, right)
 
     def tiles(self) -> Iterator[_Region]:
         lefts, rights = (np.split(side, range(TILE_POINTS, len(side), TILE_POINTS)) for side in self)
         pairs = itertools.combinations_with_replacement(lefts, 2) if self.is_cell else itertools.product(lefts, rights)
-        return itertools.starmap(_Region, pairs)
-
-    def links(self, sets: ShingleSets, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The two ends of every link in the region, a tile at a time."""
-        if self.n_pairs > LEAF_PAIRS:
-            parts = list(self.parts(sets, similarity.radius))
-            if sum(part.n_pairs for part in parts) <= STALLED_SHARE * self.n_pairs:
-                for part in parts:
-                    yield from part.links(sets, similarity)
-                return
-        for tile in self.tiles():
-            if tile.n_pairs:
-                shared, united = sets.take(tile.left).compare(sets.take(tile.right))
-                linked = 100 * shared >= similarity.percent * united
-                rows, columns = np.nonzero(np.triu(linked, 1) if tile.is_cell else linked)
-                yield tile.left[rows], tile.right[columns]
+        return (tile for tile in itertools.starmap(_Region, pairs) if tile.n_pairs)
+
+    def _tile_links(self, sets: ShingleSets, distances: np.ndarray, similarity: Similarity) -> Links:
+        """Sets are compared only for the points with a pair that neither the pivots nor the sizes decide."""
+        left_sizes, right_sizes = sets.sizes[self.left, None], sets.sizes[self.right]
+        percent, reach = similarity.percent, similarity.radius + _ROUNDING
+        possible = (100 * left_sizes >= percent * right_sizes) & (100 * right_sizes >= percent * left_sizes)
+        possible, linked = np.triu(possible, 1) if self.is_cell else possible, np.zeros_like(possible)
+        for of_left, of_right in zip(distances[self.left].T[..., None], distances[self.right].T):
+            possible &= (of_left - reach <= of_right) & (of_right <= of_left + reach)
+            linked |= of_right < similarity.radius - _ROUNDING - of_left
+        rows, columns = (np.flatnonzero((possible & ~linked).any(axis=axis)) for axis in (1, 0))
+        if len(rows):
+            shared, united = sets.take(self.left[rows]).compare(sets.take(self.right[columns]))
+            linked[np.ix_(rows, columns)] = 100 * shared >= percent * united
+        rows, columns = np.nonzero(linked & possible)
+        return self.left[rows], self.right[columns]
+
+    def links(self, sets: ShingleSets, similarity: Similarity) -> Iterator[Links]:
+        """The two ends of every link in the region, once, in portions of bounded size."""
+        if not self.n_pairs:
+            return
+        # From here on, positions are those among the members, which start with the pivots.
+        draws, n_left = np.random.default_rng(self.n_pairs), len(self.left)
+        members = np.concatenate([draws.permutation(self.left), self.right[: 0 if self.is_cell else None]])
+        own, n_pivots = sets.take(members), min(N_PIVOTS, math.ceil(math.sqrt(n_left)))
+        distances, linked = _measured(own, own.take(np.arange(n_pivots)), similarity)
+        points, pivots = np.nonzero(linked)
+        are_pairs = points > pivots if self.is_cell else points >= n_left
+        yield members[pivots[are_pairs]], members[points[are_pairs]]
+
+        left = np.arange(n_pivots, n_left)
+        rest = _Region(left, left if self.is_cell else np.arange(n_left, len(members)))
+        parts = list(rest.parts(distances, similarity.radius))
+        if sum(part.n_pairs for part in parts) <= STALLED_SHARE * self.n_pairs:
+            found = itertools.chain.from_iterable(part.links(own, similarity) for part in parts)
+        else:
+            found = (tile._tile_links(own, distances, similarity) for tile in rest.tiles())
+        yield from ((members[first], members[second]) for first, second in found)
 
 
 def _join_in_task(region: pa.Table, similarity: Similarity) -> pa.Table:
@@ -148,7 +178,7 @@ def _placed_by_pivots(points: DataFrame, radius: float, level: int) -> DataFrame
 
     def place(block: pa.Table, chosen: pa.Table) -> pa.Table:
         sets, centres = map(ShingleSets.from_arrow, (block["shingles"], chosen.sort_by("cell")["pivot"]))
-        homes, windows = cells_and_windows(sets, centres, radius)
+        homes, windows = cells_and_windows(1 - np.divide(*sets.compare(centres)), radius)
         near = as_lists(np.nonzero(windows)[1].astype(np.int32), offsets_of(windows.sum(axis=1)))
         return block.append_column("home", pa.array(homes, pa.int32())).append_column("near", near)
 

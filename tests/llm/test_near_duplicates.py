@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     prose,
     with_odd_rows,
 )
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stored_rows
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -76,7 +76,6 @@ def related_texts():
 
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_the_recursion_in_a_task_finds_every_link_once(percent, monkeypatch):
-    monkeypatch.setattr(voronoi, "LEAF_PAIRS", 4)
     monkeypatch.setattr(voronoi, "TILE_POINTS", 16)
     texts, similarity = related_texts(), Similarity(4, percent)
     everyone = np.arange(len(texts))
@@ -84,12 +83,36 @@ def test_the_recursion_in_a_task_finds_every_link_once(percent, monkeypatch):
     assert sorted(tuple(sorted(link)) for tile in tiles for link in zip(*tile)) == all_links(texts, similarity)
 
 
-def test_pivots_spare_most_comparisons_between_clusters():
+@pytest.fixture
+def comparisons(monkeypatch) -> list[tuple[int, int]]:
+    """How many sets were compared with how many others, call by call."""
+    calls, compare = [], ShingleSets.compare
+
+    def counted(sets, others):
+        calls.append((len(sets), len(others)))
+        return compare(sets, others)
+
+    monkeypatch.setattr(ShingleSets, "compare", counted)
+    return calls
+
+
+def links_in_a_task(texts, similarity):
+    everyone, sets = np.arange(len(texts)), ShingleSets.of_texts(pa.array(texts), similarity.n_words)
+    portions = voronoi._Region(everyone, everyone).links(sets, similarity)
+    return sorted(tuple(sorted(link)) for portion in portions for link in zip(*portion))
+
+
+def test_pivots_spare_most_comparisons_between_and_within_clusters(comparisons):
     texts = [mutated(prose(200, cluster), 1, seed) for cluster in range(4) for seed in range(50)]
-    everyone = np.arange(len(texts))
-    region = voronoi._Region(everyone, everyone)
-    parts = region.parts(ShingleSets.of_texts(pa.array(texts), 5), radius=0.2)
-    assert sum(part.n_pairs for part in parts) < 0.5 * region.n_pairs
+    assert links_in_a_task(texts, Similarity()) == all_links(texts, Similarity())
+    assert sum(one * other for one, other in comparisons) < 0.25 * len(texts) ** 2 / 2
+
+
+@pytest.mark.parametrize("n_points, n_pivots", [(2, 2), (5, 3), (18, 5), (100, 8)])
+def test_a_region_of_any_size_is_placed_by_pivots(comparisons, n_points, n_pivots):
+    texts = [mutated(prose(150, 1), seed % 5, seed) for seed in range(n_points)]
+    assert links_in_a_task(texts, Similarity()) == all_links(texts, Similarity())
+    assert comparisons[0] == (n_points, n_pivots)
 
 
 def test_groups_equal_brute_force_when_spark_splits_the_regions(spark, as_if_large):
@@ -130,13 +153,19 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert_clashing_columns_kept(kept)
 
 
-@pytest.mark.parametrize("few_edges", [0, 10_000])
-def test_components_of_a_shuffled_chain_and_a_hot_node(spark, as_if_large, few_edges):
+def test_components_of_a_shuffled_chain_and_a_hot_node(spark, as_if_large):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*itertools.pairwise(chain), *[(2_000, node) for node in range(1_000, 2_000)], (5_000, 5_000)]
-    roots = connected_components(frame(spark, "one bigint, other bigint", edges).repartition(8), few_edges)
+    roots = connected_components(frame(spark, "one bigint, other bigint", edges).repartition(8))
     assert_rows(roots, [(node, 0) for node in range(1, 300)] + [(node, 1_000) for node in range(1_001, 2_001)])
 
 
-def test_the_job_matches_its_sql(spark, small):
-    assert_matches_sql(jobs.near_duplicate_components(spark, small), jobs_sql.NEAR_DUPLICATE_COMPONENTS_SQL, small)
+def test_an_empty_table_gives_no_rows(spark):
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_job_matches_its_sql_and_brute_force(spark, small):
+    found = jobs.near_duplicate_components(spark, small)
+    assert_matches_sql(found, jobs_sql.NEAR_DUPLICATE_COMPONENTS_SQL, small)
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(small, "documents")]
+    assert_rows(found, expected_groups(rows, Similarity(n_words=4, percent=85)))
