@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
 from gapfold.llm.frames import bound, stored, unwrapped, wrapped
-from gapfold.operators.lookups import lookup
+from gapfold.llm.near_duplicates import near_duplicate_groups
+from gapfold.llm.shingles import Similarity
+from gapfold.operators.lookups import Facts, lookup
 from gapfold.operators.reshape import summarize
 
 _BLANKS = " \t\r\v\f"
@@ -19,14 +21,14 @@ _BLANKS = " \t\r\v\f"
 class Boilerplate:
     """A line is boilerplate on a host if more than ``ratio`` of the host's pages hold it.
 
-    It must also be on ``min_pages`` pages, since on a small site every line exceeds the ratio. With
-    ``spare_whole_pages``, a page that would lose every line stays as it is: it is a much-copied page, of which a
-    later deduplication can then keep one.
+    It must also be on ``min_pages`` pages, since on a small site every line exceeds the ratio. The lines of a
+    much-copied page look like boilerplate too, and removing them would leave only scraps of it. With ``copies``, pages
+    that are so similar count as one, and stay whole for a later deduplication.
     """
 
     ratio: float = 0.02
     min_pages: int = 5
-    spare_whole_pages: bool = False
+    copies: Similarity | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.ratio <= 1 or self.min_pages < 2:
@@ -46,6 +48,33 @@ def _frequent_lines(pages: DataFrame, settings: Boilerplate) -> DataFrame:
     return lookup(repeated, totals, ["host"]).where(share > settings.ratio).select("host", "line")
 
 
+def _positions_to_drop(hashed: DataFrame, counted: DataFrame, settings: Boilerplate) -> DataFrame:
+    """Per ``page`` with lines that are frequent among the ``counted`` pages: those ``dropped``, and their ``share``."""
+    sized = hashed.withColumn("page_size", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
+    lines = sized.selectExpr("*", "posexplode(lines) AS (position, line)").dropna(subset="line")
+    lines = lines.selectExpr("page", "host", "position", "line", "sizes[position] / page_size AS share")
+    frequent = lookup(lines, _frequent_lines(counted, settings), ["host", "line"], "left_semi")
+    return summarize(frequent, ["page"], dropped="collect_set(position)", share="sum(share)")
+
+
+def _counting_copies_once(texts: DataFrame, hashed: DataFrame, to_drop: DataFrame, settings: Boilerplate) -> DataFrame:
+    """Redo ``to_drop`` with one page per host for each group of copies.
+
+    Copies are sought among the pages that would lose more of their text than copies may differ by. The others stay
+    recognizable whatever they lose.
+    """
+    endangered = Facts(to_drop.where(F.col("share") > settings.copies.radius).select("page"))
+    if endangered.table.isEmpty():
+        return to_drop
+    number = F.xxhash64("page").alias("doc_id")
+    groups = near_duplicate_groups(stored(endangered.onto(texts, ["page"]).select(number, "text")), settings.copies)
+    components = groups.select("doc_id", "component_id").distinct()
+    members = endangered.onto(hashed, ["page"]).dropDuplicates(["page"]).select("*", number).join(components, "doc_id")
+    firsts = summarize(members, ["host", "component_id"], lines="min_by(lines, page)")
+    others = endangered.onto(hashed, ["page"], "left_anti")
+    return _positions_to_drop(hashed, others.select("host", "lines").union(firsts.select("host", "lines")), settings)
+
+
 def _without(lines: Column, dropped: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
@@ -66,15 +95,11 @@ def drop_boilerplate_lines(
     """
     site = F.coalesce(F.col(host).cast("string"), F.lit(""))
     page = F.struct(F.col(page_id).alias("id"), F.xxhash64(site, "text").alias("content"))
-    keys = F.transform(F.split("text", "\n"), _line_key)
-    hashed = stored(pages.select(page.alias("page"), site.alias("host"), keys.alias("lines")))
-
-    counted = hashed.withColumn("n_lines", F.array_size(F.array_compact("lines")))
-    lines = counted.selectExpr("page", "host", "n_lines", "posexplode(lines) AS (position, line)").dropna(subset="line")
-    frequent = lookup(lines, _frequent_lines(hashed, settings), ["host", "line"], "left_semi")
-    to_drop = summarize(frequent, ["page"], dropped="collect_set(position)", n_lines="max(n_lines)")
-    if settings.spare_whole_pages:
-        to_drop = to_drop.where("size(dropped) < n_lines")
+    keys, sizes = (F.transform(F.split("text", "\n"), each) for each in (_line_key, F.octet_length))
+    hashed = stored(pages.select(page.alias("page"), site.alias("host"), keys.alias("lines"), sizes.alias("sizes")))
+    to_drop = _positions_to_drop(hashed, hashed, settings)
+    if settings.copies:
+        to_drop = _counting_copies_once(pages.select(page.alias("page"), "text"), hashed, stored(to_drop), settings)
 
     text, dropped = F.col("row.text"), F.col("dropped")
     return unwrapped(

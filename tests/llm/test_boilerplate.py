@@ -1,7 +1,11 @@
+from collections import Counter
+from dataclasses import replace
+
 from gapfold.llm import jobs, jobs_sql
 from gapfold.llm.boilerplate import Boilerplate, drop_boilerplate_lines
+from gapfold.llm.shingles import Similarity
 from tests.llm.corpus import assert_clashing_columns_kept, assert_matches_sql, documents
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stored_rows
 
 SCHEMA = "doc_id bigint, source string, text string"
 OVER_HALF = Boilerplate(ratio=0.5, min_pages=2)
@@ -33,10 +37,11 @@ def test_a_very_long_text_of_boilerplate_is_removed_whole(spark):
     assert_rows(drop_boilerplate_lines(pages, "source", OVER_HALF).select("doc_id", "text"), [(1, "end"), (2, "start")])
 
 
-def test_a_much_copied_page_can_be_spared(spark):
-    pages = documents(spark, [(1, "a", "menu\n\nstory"), (2, "a", "menu\n\nstory"), (3, "a", "menu\nown")], SCHEMA)
-    found = drop_boilerplate_lines(pages, "source", Boilerplate(ratio=0.5, min_pages=2, spare_whole_pages=True))
-    assert_rows(found.select("text", "n_dropped_lines"), [("menu\n\nstory", 0), ("menu\n\nstory", 0), ("own", 1)])
+def test_copies_can_count_as_one_page_and_then_lose_only_real_boilerplate(spark):
+    stories = ["story", "story", "story", "story", "own", "other"]
+    pages = documents(spark, [(number // 2, "a", f"menu\n\n{story}") for number, story in enumerate(stories)], SCHEMA)
+    found = drop_boilerplate_lines(pages, "source", replace(OVER_HALF, copies=Similarity()))
+    assert_rows(found.select("text", "n_dropped_lines"), [(f"\n{story}", 1) for story in stories])
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -47,6 +52,16 @@ def test_the_job_matches_its_sql(spark, small):
     assert_matches_sql(jobs.strip_source_boilerplate(spark, small), jobs_sql.STRIP_SOURCE_BOILERPLATE_SQL, small)
 
 
+def test_the_job_equals_brute_force(spark, small):
+    docs = [(row["doc_id"], row["source"], row["text"].split("\n")) for row in stored_rows(small, "documents")]
+    n_pages = Counter(source for _, source, _ in docs)
+    holders = Counter(key for _, source, lines in docs for key in {(source, line.strip()) for line in lines if line.strip()})
+    frequent = {key for key, count in holders.items() if count >= 5 and count / n_pages[key[0]] > 0.02}
+    kept = [(id, "\n".join(line for line in lines if (source, line.strip()) not in frequent)) for id, source, lines in docs]
+    assert frequent
+    assert_rows(jobs.strip_source_boilerplate(spark, small).select("doc_id", "text"), kept)
+
+
 def test_pages_lose_the_markup_that_their_host_repeats(spark, tmp_path):
     urls = [f"https://Shop.example.com:8080/{number}?q=1" for number in range(5)]
     urls += ["http://example.org/", "no url", None]
