@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pkgutil
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -46,13 +46,15 @@ def _settings_of(stage: Params) -> dict:
     return {"class": f"{type(stage).__module__}.{type(stage).__qualname__}", "params": chosen}
 
 
-def _stage_from(settings: Mapping) -> Params:
+def _builder(settings: Mapping) -> Callable[[], Params]:
+    """What builds the stage that :func:`_settings_of` described. Anything but a stage is refused at once."""
     if "stages" in settings:
-        return Pipeline(stages=[_stage_from(inner) for inner in settings["stages"]])
+        inner = [_builder(stage) for stage in settings["stages"]]
+        return lambda: Pipeline(stages=[build() for build in inner])
     stage_type = pkgutil.resolve_name(settings["class"])
     if not (isinstance(stage_type, type) and issubclass(stage_type, Params)):
         raise SettingsError(f"{settings['class']} is no stage of an MLlib pipeline")
-    return stage_type(**settings.get("params", {}))
+    return lambda: stage_type(**settings.get("params", {}))
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,9 @@ class MLlibLearner:
     estimator: Mapping
     holdout_share = None
 
+    def __post_init__(self) -> None:
+        _builder(self.estimator)
+
     @classmethod
     def of(cls, estimator: Estimator) -> MLlibLearner:
         """The learner of an estimator's class and the parameters set on it. Every fit builds its own from those."""
@@ -82,7 +87,7 @@ class MLlibLearner:
             for row in described
         ]
         basis = z_scores + _gap_flags(described)
-        estimator = _stage_from(self.estimator)
+        estimator = _builder(self.estimator)()
         for stage in estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]:
             for name, value in {"weightCol": "weight", "seed": seed}.items():
                 if stage.hasParam(name) and not stage.isSet(name):
