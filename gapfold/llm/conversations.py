@@ -46,7 +46,10 @@ def _with_faults(ordered: DataFrame) -> DataFrame:
     firsts = ordered.groupBy("conv_id", role, F.sha2(text, 256)).agg(F.min("serial").alias("serial"))
     ending, initial = F.right(F.rtrim(text, F.lit(_WHITE_SPACE)), F.lit(1)), F.left(role, F.lit(1))
     described = ordered.select(
-        "conv_id", "serial", ending.alias("ending"), F.when(initial.isin(*"sua"), initial).otherwise("x").alias("initial")
+        "conv_id",
+        "serial",
+        ending.alias("ending"),
+        F.when(initial.isin(*"sua"), initial).otherwise("x").alias("initial"),
     )
     fault = (
         F.when(F.col("ending") == "", "blank")
@@ -161,7 +164,7 @@ def repair_conversations(turns: DataFrame) -> Repair:
 
     ``audits`` has a row per conversation: ``gaps`` in its turn numbers, the fault counts, ``illegal`` neighbours, and
     the ``cost`` and ``audit`` of its repair, the alphabetically first among equally cheap ones. ``turns`` has the
-    repaired rows, numbered from 0, each with its ``edit``. An inserted turn has an empty text, and null in other columns.
+    repaired rows, numbered from 0, each with its ``edit``. An inserted turn has an empty text and no other values.
 
     A null role or text counts as empty. Null turn numbers come first and leave no gap; gaps beyond 64 bits are null.
     Equal turn numbers are ordered by role and text, so a repeated row is a duplicate. Rows without a ``conv_id`` form

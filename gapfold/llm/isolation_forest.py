@@ -3,7 +3,7 @@
 Two refinements come from the random cut forest (Guha and others, 2016). A split falls anywhere along the sides of a
 node's bounding box, so a feature in which the points hardly differ is hardly ever cut. And a point is given the mean
 path length that it would have had among the tree's own points, so one far outside a box is set apart there, even along
-a feature that is the same in all of them. Points in a box whose sides add up to no more than a given resolution count as
+a feature that is the same in all of them. Points in a box whose sides add up to at most a given resolution count as
 alike, so that trifles make nothing unusual in a uniform table.
 """
 

@@ -112,7 +112,8 @@ def _names() -> Iterator[tuple[str, list[str]]]:
     for identifier, (name, version, _) in _GNU.items():
         yield identifier, [f"the GNU {name} Public License, version {version}"]
     for (short, spelt), (version, scope) in product(_COMMONS.items(), _COMMONS_VERSIONS.items()):
-        yield f"CC-{short}-{version}", [f"CC {short} {version}", f"a Creative Commons {spelt} {version} {scope} License"]
+        in_full = f"a Creative Commons {spelt} {version} {scope} License"
+        yield f"CC-{short}-{version}", [f"CC {short} {version}", in_full]
 
 
 def _templates() -> Iterator[tuple[str, str]]:

@@ -83,7 +83,9 @@ class TemplateIndex:
         self._versions = (vectors > 0) & np.array([[number in name.split() for name in named] for number in numbers])
         self._tags = {text.removeprefix(TAG).strip().lower(): name for name, text in templates if text.startswith(TAG)}
 
-    def _matches(self, passages: np.ndarray, words: Words, terms: np.ndarray) -> Iterator[tuple[int, str, float, float]]:
+    def _matches(
+        self, passages: np.ndarray, words: Words, terms: np.ndarray
+    ) -> Iterator[tuple[int, str, float, float]]:
         """Passage, licence, cosine and the size of the nearest template, for the passages that reach the threshold.
 
         A passage must state a template's versions. One that is near only to other versions is unrecognized.
@@ -101,12 +103,13 @@ class TemplateIndex:
                 of_version = cosines * (self._versions[terms[own]].sum(axis=0) == self._versions.sum(axis=0))
                 is_known = of_version.max() >= max(self._min_cosine, cosines.max() - _VERSION_MARGIN)
                 nearest = (of_version if is_known else cosines).argmax()
-                yield passage, self._licenses[nearest] if is_known else UNRECOGNIZED, cosines[nearest], self._sizes[nearest]
+                identifier = self._licenses[nearest] if is_known else UNRECOGNIZED
+                yield passage, identifier, cosines[nearest], self._sizes[nearest]
 
     def _declared(self, text: str) -> str | None:
         """The expression of a text's first SPDX tag, with each licence under the name of its template."""
         tag = _TAGGED.search(text)
-        return tag and _OPERAND.sub(lambda operand: self._tags.get(operand[0].lower().rstrip("+"), UNRECOGNIZED), tag[1])
+        return tag and _OPERAND.sub(lambda name: self._tags.get(name[0].lower().rstrip("+"), UNRECOGNIZED), tag[1])
 
     def match(self, texts: pa.Array) -> pa.Array:
         """Per text, the ``detected`` licence and its ``cosine``."""
@@ -154,7 +157,7 @@ def detect_licenses(
     Four kinds of passage, anywhere in the text, are compared with the templates by TF-IDF cosine: lines, paragraphs,
     headers, which are runs of lines made mostly of template words, and the whole text. Case, punctuation and comment
     marks are ignored. Of several matches, the one that covers the most template text wins; of tied ones, the last
-    identifier in alphabetical order. A match in all but the version gives 'NOASSERTION'. An SPDX tag overrules the rest,
+    identifier in alphabetical order. A match in all but the version gives 'NOASSERTION'. An SPDX tag overrules all,
     and gives its whole expression. The templates are broadcast as a matrix of their words by their number.
 
     A null or empty text states no licence. Rows are matched one by one, without a shuffle. Other columns stay,

@@ -80,7 +80,9 @@ def align_stretch(turns: str, may_open_with_system: bool) -> tuple[int, str]:
             targets += [(opening + cost, at + 1, length) for length, cost in rest if length and length % 2 == 0]
     least = min(targets)[0]
     audits = (
-        ("K".rjust(at, "D") if at else "") + table.backtrace(at, length) for cost, at, length in targets if cost == least
+        ("K".rjust(at, "D") if at else "") + table.backtrace(at, length)
+        for cost, at, length in targets
+        if cost == least
     )
     return least, min(audits)
 
@@ -95,7 +97,8 @@ def _align_stretches(turns: str) -> tuple[int, str]:
             cost, audit = align_stretch(stretches[number], True)
             openings.append((start * DELETE_COST + cost + total - paid, start, audit, number + 1))
     least = min(openings)[0]
-    return least, min("D" * start + own + "".join(audits[rest:]) for cost, start, own, rest in openings if cost == least)
+    cheapest = [opening[1:] for opening in openings if opening[0] == least]
+    return least, min("D" * start + own + "".join(audits[rest:]) for start, own, rest in cheapest)
 
 
 def align_turns(turns: str) -> tuple[int, str]:

@@ -86,11 +86,13 @@ class _Region(NamedTuple):
 
     def parts(self, distances: np.ndarray, radius: float) -> Iterator[_Region]:
         """The cells and borders that hold a pair, given every point's ``distances`` from the pivots."""
-        (left_homes, left_near), (right_homes, right_near) = (cells_and_windows(distances[side], radius) for side in self)
+        left_homes, left_near = cells_and_windows(distances[self.left], radius)
+        right_homes, right_near = cells_and_windows(distances[self.right], radius)
         for one, other in itertools.product(np.unique(left_homes), np.unique(right_homes)):
             if one <= other or not self.is_cell:
                 left = self.left[(left_homes == one) & left_near[:, other]]
-                right = left if self.is_cell and one == other else self.right[(right_homes == other) & right_near[:, one]]
+                facing = self.right[(right_homes == other) & right_near[:, one]]
+                right = left if self.is_cell and one == other else facing
                 if _Region(left, right).n_pairs:
                     yield _Region(left, right)
 

@@ -55,9 +55,13 @@ def test_the_job_matches_its_sql(spark, small):
 def test_the_job_equals_brute_force(spark, small):
     docs = [(row["doc_id"], row["source"], row["text"].split("\n")) for row in stored_rows(small, "documents")]
     n_pages = Counter(source for _, source, _ in docs)
-    holders = Counter(key for _, source, lines in docs for key in {(source, line.strip()) for line in lines if line.strip()})
+    held = [{(source, line.strip()) for line in lines if line.strip()} for _, source, lines in docs]
+    holders = Counter(key for keys in held for key in keys)
     frequent = {key for key, count in holders.items() if count >= 5 and count / n_pages[key[0]] > 0.02}
-    kept = [(id, "\n".join(line for line in lines if (source, line.strip()) not in frequent)) for id, source, lines in docs]
+    kept = [
+        (doc_id, "\n".join(line for line in lines if (source, line.strip()) not in frequent))
+        for doc_id, source, lines in docs
+    ]
     assert frequent
     assert_rows(jobs.strip_source_boilerplate(spark, small).select("doc_id", "text"), kept)
 

@@ -98,7 +98,8 @@ def test_odd_rows_and_a_conversation_that_spans_many_tasks(spark, as_if_large, m
         for _ in range(150)
     ]
     rows += [(draw.randrange(40), draw.randrange(9), draw.choice(roles), f"Point {n}!") for n in range(150)]
-    rows += [(99, turn, roles[turn % 2], f"Step {turn % 2_900}" + "." * (turn % 7)) for turn in range(3_000) if turn % 11]
+    long_turns = [turn for turn in range(3_000) if turn % 11]
+    rows += [(99, turn, roles[turn % 2], f"Step {turn % 2_900}" + "." * (turn % 7)) for turn in long_turns]
     rows += [*rows[:9], (100, 0, "user", "word " * 200_000 + "?"), (101, None, "user", " ")]
     repair, expected = repair_conversations(documents(spark, rows, SCHEMA)), by_conversation(rows)
     assert_rows(repair.report(), [(conv_id, *report) for conv_id, (report, _) in expected.items()])

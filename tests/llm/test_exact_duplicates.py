@@ -1,7 +1,9 @@
+import hashlib
+
 from gapfold.llm import jobs, jobs_sql
 from gapfold.llm.exact_duplicates import exact_duplicate_groups
 from tests.llm.corpus import assert_clashing_columns_kept, assert_matches_sql, documents, with_odd_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, stored_rows
 
 
 def test_groups_equal_brute_force(spark, as_if_large):
@@ -33,3 +35,15 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_matches_its_sql(spark, small):
     assert_matches_sql(jobs.exact_duplicates(spark, small), jobs_sql.EXACT_DUPLICATES_SQL, small)
+
+
+def test_the_job_equals_a_dictionary_of_texts(spark, small):
+    holders = {}
+    for row in stored_rows(small, "documents"):
+        holders.setdefault(row["text"].encode(), []).append(row["doc_id"])
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text).hexdigest())
+        for text, ids in holders.items()
+        for doc_id in ids
+    ]
+    assert_rows(jobs.exact_duplicates(spark, small), expected)

@@ -1,5 +1,6 @@
 import math
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -77,3 +78,25 @@ def test_held_out_accuracy(spark, small):
     held_out = jobs.identify_languages(spark, small).where("held_out").collect()
     assert 0.25 < len(held_out) / len(truth) < 0.42
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) > 0.96 * len(held_out)
+
+
+def test_the_job_equals_plain_naive_bayes_trained_without_the_held_out_rows(spark, tiny):
+    docs = [row | {"counts": buckets(row["text"])} for row in stored_rows(tiny, "documents")]
+    held_out = {row["doc_id"] for row in docs if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1}
+    n_docs, seen = Counter(), defaultdict(Counter)
+    for row in docs:
+        if row["doc_id"] not in held_out:
+            n_docs[row["lang"]] += 1
+            seen[row["lang"]].update(row["counts"])
+
+    def log_joint(language, counts):
+        total = seen[language].total() + 0.5 * 2**16
+        likelihoods = [n * math.log((seen[language][bucket] + 0.5) / total) for bucket, n in counts.items()]
+        return math.log(n_docs[language]) + sum(likelihoods)
+
+    def best(row):
+        has_letter = any(map(str.isalpha, row["text"]))
+        return max(sorted(seen), key=lambda language: log_joint(language, row["counts"])) if has_letter else "und"
+
+    expected = [(row["doc_id"], row["doc_id"] in held_out, best(row)) for row in docs]
+    assert_rows(jobs.identify_languages(spark, tiny).drop("score"), expected)

@@ -53,7 +53,7 @@ def test_every_template_is_recognised_as_its_own_licence():
         (LESSER_HEADER.replace("2.1", "7.5"), "NOASSERTION"),
         ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
         ("SPDX-License-Identifier: BSD-4-Clause", "BSD-4-Clause"),
-        ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR Zlib", "(GPL-2.0 WITH Linux-syscall-note) OR NOASSERTION"),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Some-note) OR Zlib", "(GPL-2.0 WITH Some-note) OR NOASSERTION"),
     ],
 )
 def test_notices_are_found_in_other_words_and_surroundings(text, expected):
@@ -108,12 +108,14 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_equals_brute_force_with_full_texts_from_a_folder(spark, tmp_path):
     # These licences are made up for the test.
-    full_texts, draw = {name: prose(400, seed) for seed, name in enumerate(["Alpha", "Beta", "Gamma"])}, random.Random(1)
+    full_texts = {name: prose(400, seed) for seed, name in enumerate(["Alpha", "Beta", "Gamma"])}
+    draw = random.Random(1)
     for name, text in full_texts.items():
         (tmp_path / f"{name}.txt").write_text(text)
     folders = [(repo, tuple(draw.choices("ab", k=draw.randint(0, 4)))) for repo in "rs" for _ in range(40)]
     grants = {folder: draw.choice(list(full_texts)) for folder in draw.sample(folders, 9)}
-    files = [(repo, "/".join([*steps, "COPYING"]), mutated(full_texts[name], 9, 1)) for (repo, steps), name in grants.items()]
+    edited = {name: mutated(text, 9, 1) for name, text in full_texts.items()}
+    files = [(repo, "/".join([*steps, "COPYING"]), edited[name]) for (repo, steps), name in grants.items()]
     files += [(repo, "/".join([*steps, "code.py"]), prose(30, 9)) for repo, steps in folders]
     documents(spark, files, SCHEMA).write.parquet(str(tmp_path / "files.parquet"))
 

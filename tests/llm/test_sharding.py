@@ -37,3 +37,13 @@ def test_the_job_matches_its_sql(spark, small):
     docs = stored_rows(small, "documents")
     checksums = [(row["doc_id"], zlib.crc32(row["text"].encode()), "bytes", None) for row in docs]
     assert_rows(result.select("doc_id", "text_crc32", "law", "grown_shard"), checksums)
+
+
+def test_the_job_equals_one_walk_along_the_documents(spark, small):
+    sizes = sorted((row["doc_id"], len(row["text"].encode()) + 1) for row in stored_rows(small, "documents"))
+    total, before, filled, expected = sum(size for _, size in sizes), 0, [0] * 16, []
+    for doc_id, size in sizes:
+        shard = (2 * before + size) * 16 // (2 * total)
+        expected.append((doc_id, size, shard, filled[shard]))
+        before, filled[shard] = before + size, filled[shard] + 1
+    assert_rows(jobs.shard_documents(spark, small).select("doc_id", "size", "shard", "slot"), expected)

@@ -18,7 +18,8 @@ def runs_of(text: str | None) -> list[str]:
 
 
 def brute_force(occurrences, settings: Spellings = Spellings()) -> list[tuple]:
-    counts = {w: n for w, n in Counter(occurrences).items() if len(w) >= settings.min_length and n >= settings.min_count}
+    long_enough = Counter(word for word in occurrences if len(word) >= settings.min_length)
+    counts = {word: n for word, n in long_enough.items() if n >= settings.min_count}
     letters, near, forms = {"", *"".join(counts)}, {}, {}
     for word, n in counts.items():
         cuts = [(word[:at], word[at + skip :]) for at in range(len(word) + 1) for skip in (0, 1)]
