@@ -70,7 +70,11 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a summary once and keep it on shared storage, safe from executor loss."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    kept = frame.checkpoint()
+    own_files = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if own_files.isDefined():
+        _working_tables.get([]).append((frame.sparkSession, own_files.get()))
+    return kept
 
 
 def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -85,9 +89,10 @@ def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
 
 @contextmanager
 def releasing_tables() -> Iterator[None]:
-    """At the end of a block or decorated function, remove the tables that :func:`materialized` created within it.
+    """At the end of a block or decorated function, remove the working tables that were created within it.
 
-    That includes those of its :func:`concurrently` run actions. Outputs and earlier tables are never touched.
+    Those are the results of :func:`materialized` and :func:`checkpointed`, also in its :func:`concurrently` run
+    actions. Outputs and earlier tables are never touched.
     """
     created: list[tuple[SparkSession, str]] = []
     scope = _working_tables.set(created)

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from gapfold.runtime import concurrently, materialized, releasing_tables, scratch_folder
+from gapfold.runtime import checkpointed, concurrently, materialized, releasing_tables, scratch_folder
 from gapfold.sources.workspace import Workspace
 
 
@@ -29,3 +29,12 @@ def test_a_block_that_fails_releases_its_tables_too(spark):
     with pytest.raises(ZeroDivisionError), releasing_tables():
         materialized(earlier).count() / 0
     assert scratch_entries(spark) == before
+
+
+def test_a_block_releases_its_checkpoints(spark):
+    earlier = checkpointed(spark.range(3))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    with releasing_tables():
+        assert checkpointed(earlier).count() == 3 and len(set(folder.iterdir()) - before) == 1
+    assert set(folder.iterdir()) == before and earlier.count() == 3
