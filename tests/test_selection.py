@@ -142,6 +142,13 @@ def test_a_probe_scores_one_fold(spark, odd):
     assert set(rows.fold.dropna()) == {1} and rows.prediction.between(0, 1).all() and not rows.gate_passed.any()
 
 
+@pytest.mark.slow
+def test_trials_can_stop_early_and_report_the_length_they_needed(spark, tiny, tmp_path):
+    search = Search(n_trials=1, n_folds=2, depth=(2, 2), min_leaf_rows=(2, 4), patience=1, max_trees=32)
+    (trial,) = selection.tune_parameters(spark, tiny, str(tmp_path), recipe=training.RAW, search=search).collect()
+    assert 1 <= trial.n_trees < 32 and search.propose(0)["patience"] == 1
+
+
 def test_a_search_draws_regularization_too():
     proposals = [Search().propose(trial) for trial in range(20)]
     for name in ("min_leaf_rows", "row_fraction", "feature_fraction"):
