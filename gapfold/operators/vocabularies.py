@@ -28,6 +28,8 @@ UNSEEN_TOKEN = 1
 FIRST_TOKEN = 2
 
 _HOT_VALUE_SALTS = 256
+# A stream cannot be searched for its hot values beforehand, so all its values are split a few ways.
+_STREAM_SALTS = 16
 # Up to so many distinct values are numbered by a plain window, which saves sampling them into buckets.
 _FEW_VALUES = 50_000
 
@@ -163,7 +165,7 @@ class Encoder:
             if name not in self._large:
                 joined = joined.join(F.broadcast(entries), on, "left")
             elif rows.isStreaming:
-                joined = joined.join(entries.hint("merge"), on, "left")
+                joined = salted_join(joined, entries, on, "left", F.lit(_STREAM_SALTS), spread_by="id")
             else:
                 salts = F.when(is_hot(keyed, on), _HOT_VALUE_SALTS).otherwise(1)
                 joined = salted_join(joined, entries, on, "left", salts, spread_by="id")
