@@ -14,12 +14,15 @@ from gapfold.plans import (
     blending,
     deliveries,
     encoding,
+    features,
     fold_metrics,
     fold_runs,
     imputation,
     ledger,
+    missingness,
     run_checks,
     run_metrics,
+    splits,
 )
 from tests.odd_tables import START
 from tests.support import assert_rows, write_tables
@@ -265,3 +268,42 @@ def test_only_observed_cells_can_be_hidden(run):
         run(encoding.hide_cells, reconstruction_cells=cells).where(f"field = '{DAILY}'").drop("repeat_no", "field"),
         [(0, 0, 0.0, False, True, -1.5), (1, 0, 0.5, True, False, 0.5), (4, 2, 0.0, False, False, 0.0)],
     )
+
+
+def test_patterns_have_the_first_field_as_their_highest_bit(run):
+    complete, without_daily = ("11111", 31, 5, "11111000", 248, 5), ("01111", 15, 4, "01111000", 120, 4)
+    expected = [("train", 0, *complete), ("train", 5, *without_daily), ("test", 14, "00000", 0, 0, "00000000", 0, 0)]
+    assert_rows(run(missingness.presence_patterns).where("id IN (0, 5, 14)"), expected)
+    assert_rows(run(missingness.pattern_distribution), [("01111", 1, 1, 1.0)])
+
+
+def test_no_feature_gives_a_masked_value_away(run):
+    cells = [(IMPUTER_RUN, 0, id, 0, SOCIAL, 1.0, 1.0, 1.0, "11011") for id in (1, 1, 4, 99)]
+    masked = run(features.apply_pattern_mask, reconstruction_cells=cells)
+    columns = ["id", DAILY, SOCIAL, f"{SOCIAL}_is_missing", "missing_count", "known_usage_hours", "weekend_minus_daily"]
+    assert_rows(masked.select(*columns), [(1, 5.0, None, 1, 8, None, -4.0), (4, None, None, 1, 9, None, None)])
+
+
+def test_fold_tables_agree_only_in_the_same_ids_and_numbers(run):
+    assignments = [(name, 42, id, id // 2) for name in ("classifier", "same") for id in range(6)]
+    assignments += [("other", 42, id, 1) for id in range(1, 8)]
+    expected = [("same", 42, 6, 0, 0, 0, True), ("other", 42, 2, 3, 1, 2, False)]
+    assert_rows(run(splits.fold_agreement, fold_assignments=assignments), expected)
+
+
+def test_a_run_that_errs_only_on_incomplete_rows_shows_it_in_every_slicing(run):
+    def slices(job):
+        return run(job, run_predictions=averaged(mixed=MIXED)).drop("run_id")
+
+    incomplete = [("core_incomplete", 2, 0.0), ("top3_incomplete", 2, 0.0)]
+    by_completeness = [("overall", 6, 8 / 9), ("core_complete", 4, 1.0), *incomplete]
+    by_count = [*[(count, 0, None) for count in range(4)], (4, 2, 0.0), (5, 4, 1.0)]
+    assert_rows(slices(run_metrics.completeness_slice_auc), by_completeness)
+    assert_rows(slices(run_metrics.observed_count_auc), by_count)
+    assert_rows(slices(run_metrics.pattern_auc), [("11111", 4, 1.0), ("01111", 2, 0.0)])
+
+
+def test_a_rank_blend_averages_ties_and_weighs_the_second_run_more(run):
+    predictions = averaged(**{LEADING_RUN: [0.1, 0.5, 0.5, 0.9], PARTNER_RUN: [4.0, 3.0, 2.0, 1.0, 0.0]})
+    expected = [(0, 0.25, 1.0, 0.7), (1, 0.625, 0.75, 0.7), (2, 0.625, 0.5, 0.55), (3, 1.0, 0.25, 0.55)]
+    assert_rows(run(blending.rank_blend, run_predictions=predictions).drop("split"), expected)
