@@ -58,7 +58,8 @@ class ModelInputs:
 
     def _vector(self, rate: Callable[[LabelRates, str, int], str]) -> Column:
         values = {name: f"coalesce({sql.observed(name)}, {sql.literal(MISSING_NUMBER)})" for name in self.features}
-        return _features_vector([*(values | {name: rate(self.rates, name, self.fit_no) for name in self.categories}).values()])
+        values |= {name: rate(self.rates, name, self.fit_no) for name in self.categories}
+        return _features_vector(list(values.values()))
 
     @property
     def vector(self) -> Column:

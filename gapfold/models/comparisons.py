@@ -36,9 +36,10 @@ class LearnerRule:
 def compare_learners(leader: StoredRun, challenger: StoredRun, spec: TableSpec) -> DataFrame:
     """One row for two single-seed runs: ``leader_auc``, and the challenger's figures as a blend partner."""
     runs = {"leader": leader, "challenger": challenger}
-    scores = union_named({name: _validation_rows(run).select("id", "prediction") for name, run in runs.items()}, "run_id")
+    scores = union_named({name: _validation_rows(run) for name, run in runs.items()}, "run_id")
+    scores = scores.selectExpr("run_id", "'oof' AS split", "id", "prediction")
     labels, state = _validation_rows(leader).drop("prediction"), leader.state
-    screened = screen_partners(with_sql(scores, {"split": "'oof'"}), labels, "leader", spec, state.manifest["n_splits"])
+    screened = screen_partners(scores, labels, "leader", spec, state.manifest["n_splits"])
     return screened.drop("run_id").withColumn("leader_auc", state.read("metrics").select("oof_auc").scalar())
 
 
@@ -51,8 +52,10 @@ def compare_experts(mixture: StoredRun, baseline: StoredRun, experts: Experts) -
     names = expert_names(experts.floors)
     rows = union_named({"mixture": _validation_rows(mixture), "baseline": _validation_rows(baseline)}, "model")
     place = f"array_position(array({sql.literals(names)}), {expert_of('bit_count(bits)', experts.floors)}) - 1"
-    slicings = {"overall": subset("true"), "fold": "fold", "expert": place, "across": f"int(({place} = 0) = (label = 1))"}
-    parts = F.coalesce(of_slicing("fold", "string(slice)"), of_slicing("expert", f"array({sql.literals(names)})[int(slice)]"))
+    across = f"int(({place} = 0) = (label = 1))"
+    slicings = {"overall": subset("true"), "fold": "fold", "expert": place, "across": across}
+    expert = f"array({sql.literals(names)})[int(slice)]"
+    parts = F.coalesce(of_slicing("fold", "string(slice)"), of_slicing("expert", expert))
     aucs = sliced_auc(["model"], (rows, slicings)).withColumns({"scope": F.col("slicing"), "part": parts})
 
     def pooled(model: str) -> str:

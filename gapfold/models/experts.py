@@ -70,7 +70,8 @@ def _with_logits(routed: DataFrame, experts: Mapping[str, Expert]) -> DataFrame:
         if isinstance(expert, float):
             logit = F.lit(expert)
         else:
-            scored = expert.setRawPredictionCol(f"_margins_{name}").setProbabilityCol("").setPredictionCol("").transform(scored)
+            margins_only = expert.setRawPredictionCol(f"_margins_{name}").setProbabilityCol("").setPredictionCol("")
+            scored = margins_only.transform(scored)
             logit = 2 * vector_to_array(f"_margins_{name}")[1]
         logits.append(F.when(F.col("expert") == name, logit))
     return scored.select(*map(sql.quoted, routed.columns), F.coalesce(*logits).alias("expert_logit"))
@@ -86,7 +87,8 @@ class ExpertsModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         terms = zip(self.calibrator, ["1", *self.routing.calibrator_terms])
         logit = " + ".join(f"{sql.literal(weight)} * {term}" for weight, term in terms)
-        scored = with_sql(_with_logits(self.routing.routed(dataset), self.experts), {"_p": f"1 / (1 + exp(-({logit})))"})
+        logits = _with_logits(self.routing.routed(dataset), self.experts)
+        scored = with_sql(logits, {"_p": f"1 / (1 + exp(-({logit})))"})
         return scored.withColumn("probability", array_to_vector(F.expr("array(1 - _p, _p)")))
 
     def save(self, path: str) -> None:
@@ -100,7 +102,8 @@ class ExpertsModel(Model):
     def load(cls, path: str) -> ExpertsModel:
         stored = files.read_json(SparkSession.active(), f"{path}/experts.json")
         routing, constants = Routing(**stored["routing"]), stored["constants"]
-        boosters = {name: GBTClassificationModel.load(f"{path}/{name}") for name in routing.names if name not in constants}
+        fitted = [name for name in routing.names if name not in constants]
+        boosters = {name: GBTClassificationModel.load(f"{path}/{name}") for name in fitted}
         return cls(routing, boosters | constants, stored["calibrator"])
 
 
@@ -128,7 +131,9 @@ class Experts:
         return {"kind": "experts", **asdict(self)}
 
     @classmethod
-    def from_settings(cls, fields: Sequence[str], floors: Sequence[int], trees: Mapping | None = None, **others) -> Experts:
+    def from_settings(
+        cls, fields: Sequence[str], floors: Sequence[int], trees: Mapping | None = None, **others: float
+    ) -> Experts:
         return cls(tuple(fields), tuple(floors), TreeSettings.from_names(trees or {}), **others)
 
     def _calibrator(self, logits: DataFrame, routing: Routing) -> list[float]:
@@ -142,7 +147,8 @@ class Experts:
             raise SettingsError(f"experts are routed by {absent}, which the recipe leaves out")
         routing = Routing([inputs.features.index(name) for name in self.fields], self.floors)
         parts = range(self.inner_folds)
-        rows = with_sql(routing.routed(training), {"part": f"floor({sql.uniform('expert', seed, 'id')} * {len(parts)})"})
+        draw = sql.uniform("expert", seed, "id")
+        rows = with_sql(routing.routed(training), {"part": f"floor({draw} * {len(parts)})"})
         sizes = summarize(rows, ["expert", "part", "label"], n="count(*)").collect()
 
         def fit_expert(job: tuple[str, int]) -> Expert:

@@ -70,7 +70,7 @@ class Design:
         return len(self._dense)
 
     def assemble(self, standardized: DataFrame, hidden: str) -> DataFrame:
-        """Add ``_values`` and ``_slots``, blind to the ``hidden`` cells, to the result of ``ImputerInputs.standardize``."""
+        """Add ``_values`` and ``_slots``, both blind to the ``hidden`` cells."""
         seen = {f"_seen_{name}": f"_z_{name}" for name in self.numeric}
         for name, bit in field_bits(self.core).items():
             seen[f"_seen_{name}"] = f"IF({sql.has_bit(hidden, bit)}, NULL, _z_{name})"
@@ -89,7 +89,7 @@ class Design:
         return [(1 + self.numeric.index(name), slot) for slot, (name, other) in pairs if other == field]
 
     def completed(self, guesses: Sequence[str]) -> str:
-        """SQL for the array of all z-scores, with ``guesses`` for the unseen core fields and 0 for other unseen ones."""
+        """SQL for the array of all z-scores. Unseen core fields take their ``guesses``, and other unseen numbers 0."""
         fills = dict(zip(self.core, guesses))
         return sql.array(f"coalesce(_seen_{name}, {fills.get(name, '0D')})" for name in self.numeric)
 

@@ -80,7 +80,8 @@ class _Descent:
     def _hidden_cells(self, fits: Sequence[int], round_no: int) -> DataFrame:
         """Assembled rows, once per hidden ``field`` with its ``target``. Holdout masks are the same in every round."""
         n_masks, n_fixed = self._settings.masks_per_row, self._settings.holdout_masks
-        repeats = f"IF(holdout, sequence(-{n_fixed}, -1), sequence(round_no * {n_masks}, (round_no + 1) * {n_masks} - 1))"
+        fresh = f"sequence(round_no * {n_masks}, (round_no + 1) * {n_masks} - 1)"
+        repeats = f"IF(holdout, sequence(-{n_fixed}, -1), {fresh})"
         rows = self.with_weights(dict.fromkeys(fits, np.zeros(0)), round_no).drop("weights")
         masked = self._masker.hide(rows.selectExpr("*", f"explode({repeats}) AS repeat_no"), "training")
         bits = field_bits(self._design.core)

@@ -14,7 +14,7 @@ import numpy as np
 
 
 def principal_axes(gram: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``size`` directions of most variance, as rows, and the mean. ``gram`` sums the products of a 1 and the values."""
+    """The ``size`` directions of most variance, as rows, and the mean, from the ``gram`` of a 1 and the values."""
     moments = gram / max(gram[0, 0], 1)
     mean = moments[0, 1:]
     axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean)).eigenvectors.T[::-1][:size]

@@ -29,7 +29,7 @@ from gapfold.operators.scaling import MIN_STD
 
 
 def _described_inputs(training: DataFrame, **statistics: str) -> list[Row]:
-    """Per ``place`` of the vector, in order: whether it ``has_gaps``, and the ``statistics`` of its observed ``value``."""
+    """Per ``place`` of the vector, in order: whether it ``has_gaps``, and ``statistics`` of its observed ``value``."""
     cells = with_input_array(training).selectExpr("posexplode(_inputs) AS (place, value)")
     observed = cells.selectExpr("place", f"nullif(value, {sql.literal(MISSING_NUMBER)}) AS value")
     return sorted(summarize(observed, ["place"], has_gaps="bool_or(value IS NULL)", **statistics).collect())

@@ -103,7 +103,7 @@ def bounded_auc(rows: DataFrame, by: Sequence[str], subsets: Sequence[str] = ("t
         finite=F.bool_and(is_finite("prediction")),
         mixed="min(prediction) < max(prediction)",
     )
-    per_subset = bins.selectExpr("*", "posexplode(tallies) AS (subset, own)").select("*", "own.*").drop("tallies", "own")
+    per_subset = bins.selectExpr("*", "posexplode(tallies) AS (subset, own)").select("*", "own.*")
     ranges = with_sql(per_subset, {"half_wins": f"{_wide('positives')} * negatives"})
     estimates = _combine_ranges(ranges, [*by, "subset"], in_doubt="sum(IF(mixed, double(half_wins), 0))")
     error = "IF(auc IS NULL, 0, in_doubt / 2 / n_positive / (n - n_positive))"

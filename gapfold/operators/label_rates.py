@@ -132,7 +132,8 @@ class LabelRates:
     def _is_frequent(self, name: str, key: str) -> Column:
         """True where ``key`` names a level that was hot in training. There are at most 1 / HOT_SHARE of them."""
         many = f"aggregate(n, 0L, (total, count) -> total + count) > {sql.literal(HOT_SHARE * sum(self.totals['n']))}"
-        hot = self.table.where(f"feature = {sql.literal(name)} AND {many}").selectExpr("xxhash64(feature || ':' || level)")
+        levels = self.table.where(f"feature = {sql.literal(name)} AND {many}")
+        hot = levels.selectExpr("xxhash64(feature || ':' || level)")
         return F.xxhash64(key).isin([digest for (digest,) in hot.collect()])
 
     def _joined(self, rows: DataFrame, features: Sequence[str], facts: Sequence[str]) -> DataFrame:
@@ -154,7 +155,8 @@ class LabelRates:
             else:
                 hot = self._is_frequent(name, key) | (F.lit(False) if rows.isStreaming else is_hot(keyed, [key]))
                 joined = salted_join(joined, entries, [key], "left", F.when(hot, _HOT_LEVEL_SALTS).otherwise(1), "id")
-        return joined.selectExpr(*map(sql.quoted, rows.columns), *[f"_{fact}_{name}" for name in features for fact in facts])
+        added = [f"_{fact}_{name}" for name in features for fact in facts]
+        return joined.selectExpr(*map(sql.quoted, rows.columns), *added)
 
     def looked_up(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add what :meth:`rate` reads, for all fits at once. Works on streams too."""
@@ -165,7 +167,7 @@ class LabelRates:
         return f"coalesce(_rates_{name}[{fit_no}], array({sql.literals(self.overall)})[{fit_no}])"
 
     def with_evidence(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add what :meth:`cross_fitted_rate` reads to labelled rows, or copies of them, that validate in ``own_fold``."""
+        """Add what :meth:`cross_fitted_rate` reads to rows, or copies of rows, that validate in ``own_fold``."""
         return with_sql(self._joined(rows, features, ["n", "positives"]), {"_group": self.evidence.group("own_fold")})
 
     def cross_fitted_rate(self, name: str, fit_no: int) -> str:

@@ -40,7 +40,7 @@ def _cell_faults(split: str, rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _id_faults(tables: Mapping[str, DataFrame], template: DataFrame) -> DataFrame:
-    """Repeated ids, and ids of test or the template that the other lacks. An id's rows are cut down in the map tasks."""
+    """Repeated ids, and ids of test or the template that the other lacks. A hot id is cut down in the map tasks."""
     ids = {split: rows.select("id", "record_no").dropna(subset="id") for split, rows in tables.items()}
     seconds = {f"{split}_again": first_rows(ids[split], ["id"], ["record_no"], 2).where("place = 2") for split in ids}
     sources = ids | seconds | {"template": template.select("id")}

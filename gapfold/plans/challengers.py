@@ -26,7 +26,8 @@ from gapfold.runtime import concurrently, together
 from gapfold.sources.tables import Tables
 from gapfold.sources.workspace import Workspace
 
-ADDITIVE = Recipe("additive", ("missingness",), ("missing_count", "missing_ratio", "missing_pattern"), learner=Additive())
+_MISSING_SUMMARIES = ("missing_count", "missing_ratio", "missing_pattern")
+ADDITIVE = Recipe("additive", groups=("raw", "missingness"), exclude=_MISSING_SUMMARIES, learner=Additive())
 
 # An expert has only a part of the rows, so experts and their baseline are shorter than the default model.
 SHORT = replace(MASKED, trees=TreeSettings(n_trees=20))

@@ -108,7 +108,8 @@ def adopt_delivery(
     own_rows = [table.where(F.col("delivery_id") == newest) for table in published.values()]
     adopted = _adopt(workspace, *own_rows, delivery_id=newest)
     size = [f"{newest}L AS delivery_id", "count(*) AS n_rows"]
-    return union_named({name: adopted.read(name).selectExpr(*size) for name in adopted.manifest["tables"]}, "table_name")
+    sizes = {name: adopted.read(name).selectExpr(*size) for name in adopted.manifest["tables"]}
+    return union_named(sizes, "table_name")
 
 
 def load_csv_folder(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV files whose quoted cells may span lines, read record by record and still in parallel.
 
-Spark's CSV source can join such lines (``multiLine``), but then reads each file in a single task. Here a file is read in
-splits like any text. Every quote opens or closes a cell, or is one of an escaped pair, so a line starts a record exactly
+Spark's CSV source can join such lines (``multiLine``), but then reads each file in one task. Here a file is read in
+splits like any text. Every quote opens or closes a cell, or is one of a pair, so a line starts a record exactly
 if an even number of quotes lies before it. Each split numbers its records for both cases, and a running total over the
 splits tells it which one holds.
 """
@@ -48,7 +48,7 @@ def _within_splits(lines: DataFrame) -> DataFrame:
 
 
 def _across_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its ``flips``, whether it starts ``inside`` a quoted cell, and the records that start ``before`` it."""
+    """Per split: its ``flips``, whether it starts ``inside`` a quoted cell, and the records begun ``before`` it."""
     earlier = Window.partitionBy("file_name").orderBy(*_SPLIT[1:]).rowsBetween(Window.unboundedPreceding, -1)
     splits = summarize(lines, _SPLIT, flips="sum(flips)", n_even="max(n_even)", n_odd="max(n_odd)")
     splits = splits.withColumn("inside", F.zeroifnull(F.sum("flips").over(earlier)) % 2)
@@ -60,7 +60,7 @@ def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> Data
     """The named files of a folder as ``file_name``, ``line_no`` and ``line_text``, with a whole record for a line.
 
     The header is record 1, and empty lines hold no record. A file may also be a folder of parts, read in the order of
-    their names. Records end in a line feed, with or without a carriage return. DataError if a file is absent, a quote is
+    their names. Records end in a line feed, perhaps after a carriage return. DataError if a file is absent, a quote is
     never closed, or a record exceeds :data:`MAX_RECORD_BYTES`.
     """
     if absent := [name for name in names if not files.exists(spark, f"{folder}/{name}")]:

@@ -48,7 +48,7 @@ def _respondents(draws, ids):
 
 
 def _badly_loaded(rows):
-    faults = [{}, {}, {"id": None}, {"id": None}, {"id": 77_777}, {"id": 77_777}, {LABEL: None}, {LABEL: 2}, {AGE: -INF}]
+    faults = [*[{}, {"id": None}, {"id": 77_777}] * 2, {LABEL: None}, {LABEL: 2}, {AGE: -INF}]
     loaded = [*rows[2:], *[rows[5] | fault for fault in faults]]
     return [row | {"record_no": 7 * number % 1009} for number, row in enumerate(loaded)]
 

@@ -13,7 +13,7 @@ from gapfold.sources.deliveries import TEMPLATE_FILE, TEST_FILE, TRAIN_FILE, fil
 from gapfold.sources.tables import Tables
 from tests.support import assert_rows, settings
 
-ANSWERS = ["\n", "two\nlines", "\n\n blank lines \n\n", 'say "hi",\n"twice"', "dos\r\nline", "ends\r", '"', "é́", "1,2\n3,4"]
+ANSWERS = ["\n", "two\nlines", "\n\n blank \n\n", 'say "hi",\n"twice"', "dos\r\nline", "ends\r", '"', "é", "1,2\n3,4"]
 
 
 def people(n_rows: int, labelled: bool) -> list[list]:

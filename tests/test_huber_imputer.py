@@ -37,7 +37,8 @@ def test_outliers_that_mislead_a_ridge_regression_leave_the_huber_fit_alone(spar
 
     def error(delta: float) -> float:
         settings = ImputerSettings(delta=delta, max_rounds=12, patience=12, ridge=1.0)
-        imputers = FoldImputers.fit(Workspace(spark).output("imputers"), folds, CellMasker(SPEC.core, {0: 1}, 1), settings)
+        masker = CellMasker(SPEC.core, patterns={0: 1}, seed=1)
+        imputers = FoldImputers.fit(Workspace(spark).output("imputers"), folds, masker, settings)
         return imputers.out_of_fold(folds.rows).selectExpr(f"avg(abs(recon_spend - ({TRUE_SPEND})))").first()[0]
 
     assert error(delta=0.5) < 0.8 and error(delta=1e9) > 2.5

@@ -66,7 +66,8 @@ def test_without_evidence_every_rate_is_a_half(spark):
 
 
 def test_a_hot_level_of_a_large_vocabulary_is_split_on_a_stream(spark, as_if_large, tmp_path):
-    columns = ["id", "1 AS random_state", "int(id % 2) AS fold", "IF(id < 3000, 'hot', string(id)) AS shop", "1 AS outcome"]
+    shop = "IF(id < 3000, 'hot', string(id)) AS shop"
+    columns = ["id", "1 AS random_state", "int(id % 2) AS fold", shop, "1 AS outcome"]
     rows = spark.range(4_000).selectExpr(*columns)
     rows.write.parquet(str(tmp_path / "rows"))
     LabelRates.fit(rows, ["shop"], "outcome", Evidence([1], 2)).save(str(tmp_path))

@@ -19,6 +19,7 @@ from gapfold.models.recipes import Recipe
 from gapfold.models.runs import StoredRun, run_predictions
 from gapfold.models.training import TrainingRun
 from gapfold.models.trees import TreeSettings
+from gapfold.operators.reshape import with_sql
 from gapfold.phone_use import CORE, LABEL, SPEC
 from gapfold.plans import challengers, training
 from gapfold.sources.tables import Tables
@@ -43,7 +44,7 @@ def trained_on(spark, learner, n_rows: int, **columns: str):
     """A learner's classifier for the given columns, and the table with its ``features``."""
     inputs = ModelInputs([name for name in columns if name not in ("id", "label")])
     values = {"id": "id", "weight": "1D"} | columns
-    vectors = inputs.vectors(spark.range(n_rows, numPartitions=1).selectExpr(*[f"{v} AS {k}" for k, v in values.items()]))
+    vectors = inputs.vectors(with_sql(spark.range(n_rows, numPartitions=1), values))
     return learner.fit(vectors, inputs, seed=1), vectors
 
 
@@ -120,15 +121,18 @@ def test_experts_are_routed_compared_and_reloaded(spark, odd, tmp_path):
     rows = local(challengers.train_missingness_experts(spark, odd, str(tmp_path), recipe=recipe))
     oof = rows[rows.split == "oof"].merge(stored(odd, "survey_train")[["id", *CORE]], on="id")
     assert list(oof.expert) == ["CCCBBA"[count] for count in oof[list(CORE)].notna().sum(axis=1)]
-    assert rows.expert_logit.abs().max() < 50 and rows[["prediction", "baseline_prediction"]].stack().between(0, 1).all()
+    assert rows.expert_logit.between(-50, 50).all()
+    assert rows.prediction.between(0, 1).all() and rows.baseline_prediction.between(0, 1).all()
 
     workspace = Workspace(spark, str(tmp_path))
     comparison = workspace.output("expert_comparison").current()
     aucs = {(row.scope, row.part): row.auc for row in comparison.read("aucs").collect()}
-    pairs = oof[oof[LABEL] == 1].merge(oof[oof[LABEL] == 0], how="cross").query("(expert_x == 'A') != (expert_y == 'A')")
+    pairs = oof[oof[LABEL] == 1].merge(oof[oof[LABEL] == 0], how="cross")
+    pairs = pairs[(pairs.expert_x == "A") != (pairs.expert_y == "A")]
     wins = (pairs.prediction_x > pairs.prediction_y) + (pairs.prediction_x == pairs.prediction_y) / 2
     assert aucs["across", None] == pytest.approx(wins.mean())
-    for scope, part, own in [("overall", None, oof), ("expert", "B", oof[oof.expert == "B"]), ("fold", "0", oof[oof.fold == 0])]:
+    slices = [("overall", None, oof), ("expert", "B", oof[oof.expert == "B"]), ("fold", "0", oof[oof.fold == 0])]
+    for scope, part, own in slices:
         assert aucs[scope, part] == pytest.approx(pairwise_auc(own[LABEL], own.prediction))
     assert set(rows.promoted) == {comparison.manifest["promoted"]}
 
@@ -143,4 +147,5 @@ def test_experts_are_routed_compared_and_reloaded(spark, odd, tmp_path):
 def test_experts_must_gain_on_some_incomplete_rows_and_spare_the_complete_ones(spark, changes, promoted):
     of_experts = {"A": -0.0001, "B": 0.0, "C": 0.002} | changes
     gains = [("overall", None, 0.001), ("across", None, 0.0), *[("expert", *gain) for gain in of_experts.items()]]
-    assert frame(spark, "scope string, part string, gain double", gains).agg(ExpertRule().holds()).first()[0] is promoted
+    comparison = frame(spark, "scope string, part string, gain double", gains)
+    assert comparison.agg(ExpertRule().holds()).first()[0] is promoted

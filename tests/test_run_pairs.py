@@ -23,12 +23,14 @@ def shuffled_rows(spark, group: str, action) -> tuple:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     stages = {stage for job in statuses.getJobIdsForGroup(group) for stage in statuses.getJobInfo(job).stageIds}
     store = context._jsc.sc().statusStore()
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if statuses.getStageInfo(stage))
+    attempts = [store.lastStageAttempt(stage) for stage in stages if statuses.getStageInfo(stage)]
+    return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
 
 
 def noisy_pairs(spark, n_rows: int, second_noise: float):
     def score(name: str, noise: float) -> str:
-        return f"1 / (1 + exp(2 - 4 * (id % 2) + {noise} * (hash(id, '{name}') / 2e9 + hash('{name}', id) / 2e9))) AS {name}"
+        draw = f"(hash(id, '{name}') / 2e9 + hash('{name}', id) / 2e9)"
+        return f"1 / (1 + exp(2 - 4 * (id % 2) + {noise} * {draw})) AS {name}"
 
     scores = [score("first", 4), score("second", second_noise)]
     rows = spark.range(n_rows).selectExpr("id", "'oof' AS split", "int(id % 2) AS label", *scores)
@@ -40,7 +42,8 @@ def test_correlations_equal_those_of_pandas_over_several_blocks_and_id_sets(spar
     draw, ids = random.Random(1), [range(40)] * 5 + [range(10, 60)] * 3 + [range(38, 45), range(59, 70)]
     runs = {f"run{number}": {id: 1e6 + draw.randint(0, 9) / 8 for id in own} for number, own in enumerate(ids)}
     runs["flat"] = dict.fromkeys(range(40), 0.1)
-    table = frame(spark, "run_id string, id bigint, prediction double", [(run, *row) for run in runs for row in runs[run].items()])
+    rows = [(run, *scored) for run in runs for scored in runs[run].items()]
+    table = frame(spark, "run_id string, id bigint, prediction double", rows)
 
     def expected(first: str, second: str) -> tuple:
         shared = pd.DataFrame({name: runs[name] for name in (first, second)}).dropna()
@@ -63,7 +66,8 @@ def test_no_row_is_generated_for_a_pair_of_runs_and_an_id(spark):
 
 def test_the_exact_auc_lies_within_the_bounds(spark):
     draw = random.Random(2)
-    rows = [(draw.randint(0, 1), draw.choice([0.0, 1.0, 7.0, 0.5, 0.5 + draw.random() / 1e5, draw.random()])) for _ in range(400)]
+    scores = [draw.choice([0.0, 1.0, 7.0, 0.5, 0.5 + draw.random() / 1e5, draw.random()]) for _ in range(400)]
+    rows = [(draw.randint(0, 1), score) for score in scores]
     found = bounded_auc(frame(spark, "label int, prediction double", rows), [], ["true", "prediction < 0.9"]).collect()
     for bounds, own in zip(sorted(found), [rows, [row for row in rows if row[1] < 0.9]]):
         assert 0 < abs(bounds.auc - pairwise_auc(*zip(*own))) <= bounds.error
@@ -78,7 +82,8 @@ def test_pruning_finds_the_same_blend_and_shuffles_far_fewer_rows(spark):
 
 def test_tied_blends_are_never_pruned(spark):
     pairs = noisy_pairs(spark, 300, second_noise=0.5)
-    whole, pruned = ({row[:2]: row.auc for row in grid(pairs).collect()} for grid in (blending.grid_aucs, blending.pruned_grid))
+    grids = blending.grid_aucs(pairs), blending.pruned_grid(pairs)
+    whole, pruned = ({row[:2]: row.auc for row in grid.collect()} for grid in grids)
     leaders = [candidate for candidate, auc in whole.items() if auc == 1]
     assert len(leaders) > 2 and all(pruned[candidate] == 1 for candidate in leaders) and None in pruned.values()
 
