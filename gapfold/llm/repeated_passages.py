@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,7 +178,7 @@ def _search_collections(fragments: DataFrame, n_collections: int, window: int) -
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, room = [], FRAGMENTS_PER_BATCH
         for batch in batches:
-            held.append(batch)
+            held.append(batch.append_column("end", pc.add(batch["start"], pc.binary_length(batch["content"]))))
             if sum(map(len, held)) > room:
                 distinct, copies = _earliest(pa.Table.from_batches(held))
                 held, room = distinct.to_batches(), 2 * len(distinct) + FRAGMENTS_PER_BATCH
@@ -187,7 +188,9 @@ def _search_collections(fragments: DataFrame, n_collections: int, window: int) -
         if len(contested := _with_rivals(distinct)):
             yield _later_windows(contested, window, scratch_uri)
 
-    dealt = fragments.withColumn("collection", F.pmod("anchor", F.lit(n_collections)))
+    # This is the largest shuffle, so it carries no more than it must: half an anchor serves within a collection.
+    routes = {"collection": F.pmod("anchor", F.lit(n_collections)), "anchor": F.shiftright("anchor", 32).cast("int")}
+    dealt = fragments.drop("end").withColumns(routes)
     return dealt.groupBy("collection").applyInArrow(search, _SPANS)
 
 
