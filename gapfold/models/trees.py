@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import accumulate, batched
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfold.errors import DataError, SettingsError
-from gapfold.functions import sql
+from gapfold.errors import SettingsError
+from gapfold.models.boosting import Ensemble
 from gapfold.models.classifiers import Classifier, ModelInputs
-from gapfold.operators.auc import roc_auc
-
-# Early stopping judges so many rounds at a time, which bounds what is shuffled at once.
-ROUNDS_PER_BLOCK = 25
 
 # Parameter names of the common boosting libraries, and the setting that each one means.
 SETTING_ALIASES = {
@@ -85,18 +80,23 @@ class TreeSettings:
     def fit(self, training: DataFrame, inputs: ModelInputs, seed: int, holdout: DataFrame | None = None) -> Classifier:
         return fit_trees(training, inputs, self, seed, holdout)
 
+    @property
+    def _tree_shape(self) -> dict:
+        return {
+            "weightCol": "weight",
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxBins": self.max_bins,
+            "subsamplingRate": self.row_fraction,
+            "featureSubsetStrategy": "all" if self.feature_fraction == 1 else str(self.feature_fraction),
+        }
+
     def estimator(self, n_trees: int, seed: int) -> GBTClassifier:
-        return GBTClassifier(
-            weightCol="weight",
-            maxIter=n_trees,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            subsamplingRate=self.row_fraction,
-            featureSubsetStrategy="all" if self.feature_fraction == 1 else str(self.feature_fraction),
-            seed=seed,
-        )
+        return GBTClassifier(maxIter=n_trees, stepSize=self.learning_rate, seed=seed, **self._tree_shape)
+
+    def one_tree(self, seed: int) -> RandomForestRegressor:
+        """The learner of one further round. A forest of one can sample rows and features, as a plain tree cannot."""
+        return RandomForestRegressor(labelCol="residual", numTrees=1, bootstrap=False, seed=seed, **self._tree_shape)
 
 
 # "quick" is for trial runs. The last three learn slowly and stop early, for millions of rows.
@@ -109,32 +109,6 @@ PRESETS = {
 }
 
 
-def _first_trees(spark: SparkSession, booster: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
-    """The model cut after ``n_trees``, by a public constructor that PySpark does not wrap."""
-    whole, build = booster._to_java(), spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(build(whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
-
-
-def _holdout_aucs(holdout: DataFrame, booster: GBTClassificationModel, n_judged: int) -> Iterator[list[float]]:
-    """The AUC after each round beyond the first ``n_judged``, a block at a time. One class alone scores 0.5.
-
-    The margins are summed within each row. Rows that share their leaves tie, and collapse before any shuffle.
-    """
-    trees, weights = booster.trees, booster.treeWeights
-    for block in batched(range(n_judged, len(trees)), ROUNDS_PER_BLOCK):
-        scored = holdout.select("label", "features", F.lit(0.0).alias("before"))
-        if block[0]:
-            earlier = _first_trees(holdout.sparkSession, booster, block[0]).transform(holdout)
-            scored = earlier.select("label", "features", vector_to_array("rawPrediction")[1].alias("before"))
-        for number in block:
-            scored = trees[number].setPredictionCol(f"tree_{number}").transform(scored)
-        steps = [f" + {sql.literal(weights[number])} * tree_{number}" for number in block]
-        margins = sql.array(f"before{added}" for added in accumulate(steps))
-        staged = scored.selectExpr("label", f"posexplode({margins}) AS (step, prediction)")
-        aucs = dict(roc_auc(staged, ["step"]).select("step", "auc").dropna().collect())
-        yield [aucs.get(step, 0.5) for step in range(len(block))]
-
-
 def until_patience_ends(curve: Sequence[float], patience: int) -> list[float]:
     """The curve up to ``patience`` steps past the last strictly better value, if it gets that far."""
     best = 0
@@ -151,9 +125,8 @@ def fit_trees(
 ) -> Classifier:
     """Fit on rows with ``features``, ``label`` and optionally ``weight``.
 
-    Early stopping needs ``holdout`` rows. MLlib cannot add trees to a fitted model, so the length doubles until
-    patience runs out. The seed repeats the earlier trees, which are not judged again, and all
-    tries together cost less than twice the last.
+    Early stopping needs ``holdout`` rows. It starts from a model twice as long as its patience, and then adds only the
+    trees that are due whatever they score. No tree is fitted twice, and none is added after patience has run out.
     """
     if "weight" not in training.columns:
         training = training.withColumn("weight", F.lit(1.0))
@@ -162,15 +135,13 @@ def fit_trees(
     if holdout is None:
         raise SettingsError("early stopping needs holdout rows")
 
-    lengths = [settings.n_trees]
-    while lengths[0] // 2 >= 4 * settings.patience:
-        lengths.insert(0, lengths[0] // 2)
+    ensemble = Ensemble.of(settings.estimator(min(settings.n_trees, 2 * settings.patience), seed).fit(training))
     curve: list[float] = []
-    for length in lengths:
-        booster = settings.estimator(length, seed).fit(training)
-        for aucs in _holdout_aucs(holdout, booster, len(curve)):
+    while True:
+        for aucs in ensemble.aucs_from(len(curve), holdout):
             curve = until_patience_ends(curve + aucs, settings.patience)
             best_length = curve.index(max(curve)) + 1
-            if len(curve) in (best_length + settings.patience, settings.n_trees):
-                return Classifier(inputs, _first_trees(holdout.sparkSession, booster, best_length), curve)
-    raise DataError(f"boosting ended after {len(curve)} of {settings.n_trees} rounds")
+            n_due = min(best_length + settings.patience, settings.n_trees)
+            if len(curve) == n_due:
+                return Classifier(inputs, ensemble[:best_length].model(training.sparkSession), curve)
+        ensemble = ensemble.grown_to(n_due, training, settings.one_tree(seed), settings.learning_rate)

@@ -179,7 +179,7 @@ def _vectors(spark, rows):
 
 
 def test_the_curve_and_the_cut_model_are_those_of_shorter_fits(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gapfold.models.trees.ROUNDS_PER_BLOCK", 2)
+    monkeypatch.setattr("gapfold.models.boosting.ROUNDS_PER_BLOCK", 2)
     rows = [(id, None if id % 9 == 0 else id / 7, id % 3 % 2, 1.0) for id in range(90)]
     inputs, table, vectors = _vectors(spark, rows)
     holdout = vectors.withColumn("label", 1 - F.col("label"))
