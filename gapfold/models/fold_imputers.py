@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gapfold.functions import sql
 from gapfold.models.folds import FIT_COLUMNS, Fit, Folds
-from gapfold.models.imputer import Imputer, ImputerInputs, ImputerSettings
+from gapfold.models.imputer import Imputer, ImputerInputs, ImputerSettings, sharing_lookups
 from gapfold.models.imputer_fitting import fit_imputers
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.reshape import into_training_folds, summarize, union_all
@@ -125,7 +125,11 @@ class FoldImputers:
         return union_all(imputer.reconstruct(rows.where(fit.is_own), hidden) for fit, imputer in self.by_fit.items())
 
     def by_every_fold(self, rows: DataFrame) -> DataFrame:
-        """Reconstruct unlabelled rows with every imputer; ``fold`` tells which."""
-        return union_all(
-            imputer.reconstruct(rows).withColumn("fold", F.lit(fit.fold)) for fit, imputer in self.by_fit.items()
-        )
+        """Reconstruct unlabelled rows with every imputer, in one scan; ``fold`` tells which."""
+        encoded, imputers = sharing_lookups(rows, list(self.by_fit.values()))
+        results = [f"_by_imputer_{number}" for number in range(len(imputers))]
+        for fit, imputer, result in zip(self.by_fit, imputers, results):
+            own = imputer.reconstruct(encoded)
+            added = sql.struct(**{name: name for name in own.columns[len(encoded.columns) :]}, fold=str(fit.fold))
+            encoded = own.selectExpr(*map(sql.quoted, encoded.columns), f"{added} AS {result}")
+        return encoded.selectExpr(*map(sql.quoted, rows.columns), f"inline({sql.array(results)})")

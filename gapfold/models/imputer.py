@@ -8,7 +8,7 @@ so its own value has no say in its reconstruction. :mod:`gapfold.models.imputer_
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, permutations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,10 +88,19 @@ class Design:
         pairs = enumerate(permutations(self.core, 2), first)
         return [(1 + self.numeric.index(name), slot) for slot, (name, other) in pairs if other == field]
 
-    def completed(self, guesses: Sequence[str]) -> str:
-        """SQL for the array of all z-scores. Unseen core fields take their ``guesses``, and other unseen numbers 0."""
+    def completed(self, assembled: DataFrame, guesses: Sequence[str]) -> DataFrame:
+        """Reduce ``_values`` and ``_slots`` to what latents describe: the constant, all z-scores and the levels.
+
+        Unseen core fields take their ``guesses``, and other unseen numbers 0.
+        """
         fills = dict(zip(self.core, guesses))
-        return sql.array(f"coalesce(_seen_{name}, {fills.get(name, '0D')})" for name in self.numeric)
+        z_scores = [f"coalesce(_seen_{name}, {fills.get(name, '0D')})" for name in self.numeric]
+        values = sql.array(["1D", *z_scores, *["1D"] * self.n_categories])
+        return with_sql(assembled, {"_values": values, "_slots": f"concat(sequence(0, {len(z_scores)}), _level_slots)"})
+
+    def latent(self, axis: str) -> str:
+        """SQL for the place of a :meth:`completed` row along an ``axis``, an array with an entry per slot."""
+        return sql.sum_over("at", 1 + len(self.numeric) + self.n_categories, f"_values[at] * {axis}[_slots[at]]")
 
 
 @dataclass(frozen=True)
@@ -110,6 +119,12 @@ class ImputerInputs:
     def n_slots(self) -> int:
         return self.design.n_dense + sum(self.levels.token_counts().values())
 
+    @property
+    def first_slots(self) -> dict[str, int]:
+        """Per category, the slot of its token 0. Those of its other tokens follow."""
+        sizes = self.levels.token_counts().values()
+        return dict(zip(self.levels.values, accumulate(sizes, initial=self.design.n_dense)))
+
     def z_score(self, name: str) -> str:
         mean, std = map(sql.literal, self.moments[name])
         return f"({sql.observed(name)} - {mean}) / {std}"
@@ -120,9 +135,7 @@ class ImputerInputs:
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add ``_z_<name>`` for each number, and ``_level_slots``. No two levels share a slot."""
-        counts = self.levels.token_counts()
-        firsts = accumulate(counts.values(), initial=self.design.n_dense)
-        slots = sql.array(f"{token} + {first}" for token, first in zip(counts, firsts))
+        slots = sql.array(f"{name}_token + {first}" for name, first in self.first_slots.items())
         z_scores = {f"_z_{name}": self.z_score(name) for name in self.moments}
         return with_sql(self.levels.tokens(rows), z_scores | {"_level_slots": f"CAST({slots} AS array<int>)"})
 
@@ -132,19 +145,14 @@ class ImputerInputs:
 
 @dataclass(frozen=True)
 class Imputer:
-    """One fold's ``weights`` per core field and, if latents were asked for, their ``axes`` through a ``centre``.
+    """One fold's ``weights`` per core field and the ``axes`` of its latents, if any; all have an entry per slot.
 
-    Latents describe the completed row, in which the other numbers and the categories stand in for missing core fields.
+    Latents describe a row's numbers and categories, once its missing core fields are filled in.
     """
 
     inputs: ImputerInputs
     weights: Sequence[Sequence[float]]
     axes: Sequence[Sequence[float]] = ()
-    centre: Sequence[float] = ()
-
-    def _latent(self, axis: Sequence[float]) -> str:
-        term = f"(_completed[at] - {sql.doubles(self.centre)}[at]) * {sql.doubles(axis)}[at]"
-        return sql.sum_over("at", len(axis), term)
 
     def reconstruct(self, rows: DataFrame, hidden: str = "0") -> DataFrame:
         """Add ``recon_<field>`` in original units for every core field, and ``latent`` if fitted.
@@ -157,8 +165,8 @@ class Imputer:
         encoded = with_sql(self.inputs.assemble(rows, hidden), guesses)
         added = [f"{self.inputs.in_original_units(f'_guess_{name}', name)} AS recon_{name}" for name in core]
         if self.axes:
-            encoded = with_sql(encoded, {"_completed": design.completed(list(guesses))})
-            added.append(f"{sql.array(map(self._latent, self.axes))} AS latent")
+            encoded = design.completed(encoded, list(guesses))
+            added.append(f"{sql.array(design.latent(sql.doubles(axis)) for axis in self.axes)} AS latent")
         return encoded.selectExpr(*map(sql.quoted, rows.columns), *added)
 
     def impute(self, rows: DataFrame) -> DataFrame:
@@ -169,10 +177,18 @@ class Imputer:
     def save(self, spark: SparkSession, folder: str) -> None:
         self.inputs.levels.save(folder)
         inputs = {"core": self.inputs.core, "moments": self.inputs.moments}
-        state = {"inputs": inputs, "weights": self.weights, "axes": self.axes, "centre": self.centre}
+        state = {"inputs": inputs, "weights": self.weights, "axes": self.axes}
         files.create_json(spark, f"{folder}/imputer.json", state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, n_together: int = 1) -> Imputer:
         state = files.read_json(spark, f"{folder}/imputer.json")
         return cls(ImputerInputs(**state.pop("inputs"), levels=Encoder.load(spark, folder, n_together)), **state)
+
+
+def sharing_lookups(rows: DataFrame, imputers: Sequence[Imputer]) -> tuple[DataFrame, list[Imputer]]:
+    """``rows`` after one join per category for all ``imputers``, and those in a form that joins them no more."""
+    if not imputers:
+        return rows, []
+    found, readers = Encoder.look_up_together(rows, [own.inputs.levels for own in imputers])
+    return found, [replace(own, inputs=replace(own.inputs, levels=levels)) for own, levels in zip(imputers, readers)]

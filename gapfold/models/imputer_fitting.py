@@ -11,7 +11,7 @@ Only sums per weight reach the driver, and only weights are broadcast. Their num
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,10 +23,11 @@ from gapfold.functions.numeric import huber
 from gapfold.functions.patterns import field_bits
 from gapfold.models.imputer import Design, Imputer, ImputerInputs, ImputerSettings
 from gapfold.models.indicators import MAX_MODEL_INPUTS
-from gapfold.models.latents import aligned_axes
+from gapfold.models.latents import Covariances, Directions, aligned_axes, principal_axes
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.operators.reshape import summarize, with_sql
-from gapfold.runtime import literal_rows, together
+from gapfold.operators.vocabularies import FIRST_TOKEN, MISSING_TOKEN, Encoder
+from gapfold.runtime import literal_rows, releasing_tables, together
 
 # A round must lower the holdout loss by more than this to count as better.
 MIN_IMPROVEMENT = 1e-12
@@ -64,6 +65,12 @@ def _gram_matrices(rows: DataFrame, by: Sequence[str], values: str, shape: tuple
     return matrices
 
 
+def _own_weights(weights: Mapping[int, np.ndarray]) -> str:
+    """SQL for the weights per field of a row's ``fit_no``. As a constant, they are never copied into the rows."""
+    per_fit = [sql.array(map(sql.doubles, weights.get(number, []))) for number in range(max(weights) + 1)]
+    return f"{sql.array(per_fit)}[fit_no]"
+
+
 class _Descent:
     """The passes over stored, standardized rows with ``fit_no``, ``id``, ``holdout`` and the raw core fields."""
 
@@ -71,18 +78,17 @@ class _Descent:
         self.spark = rows.sparkSession
         self._rows, self._design, self._masker, self._settings = rows, design, masker, settings
 
-    def with_weights(self, weights: Mapping[int, np.ndarray], round_no: int = 0) -> DataFrame:
+    def _of_fits(self, fits: Sequence[int], round_no: int) -> DataFrame:
         """The rows of the given fits. The round comes as data too, so that all rounds run the same generated code."""
-        states = [{"fit_no": number, "round_no": round_no, "weights": own.tolist()} for number, own in weights.items()]
-        schema = "fit_no int, round_no int, weights array<array<double>>"
-        return self._rows.join(F.broadcast(literal_rows(self.spark, schema, states)), "fit_no")
+        states = [{"fit_no": number, "round_no": round_no} for number in fits]
+        return self._rows.join(F.broadcast(literal_rows(self.spark, "fit_no int, round_no int", states)), "fit_no")
 
     def _hidden_cells(self, fits: Sequence[int], round_no: int) -> DataFrame:
         """Assembled rows, once per hidden ``field`` with its ``target``. Holdout masks are the same in every round."""
         n_masks, n_fixed = self._settings.masks_per_row, self._settings.holdout_masks
         fresh = f"sequence(round_no * {n_masks}, (round_no + 1) * {n_masks} - 1)"
         repeats = f"IF(holdout, sequence(-{n_fixed}, -1), {fresh})"
-        rows = self.with_weights(dict.fromkeys(fits, np.zeros(0)), round_no).drop("weights")
+        rows = self._of_fits(fits, round_no)
         masked = self._masker.hide(rows.selectExpr("*", f"explode({repeats}) AS repeat_no"), "training")
         bits = field_bits(self._design.core)
         targets = sql.array(f"IF({sql.has_bit('hidden', bit)}, _z_{name}, NULL)" for name, bit in bits.items())
@@ -98,14 +104,8 @@ class _Descent:
     def measure(self, weights: Mapping[int, np.ndarray], round_no: int) -> dict[int, np.ndarray]:
         """Per fit, the sums of pull, cells and loss: each by holdout flag, field and slot."""
         bend = sql.literal(float(self._settings.delta))
-        models = [
-            {"fit_no": number, "field": place, "weights": of_field}
-            for number, own in weights.items()
-            for place, of_field in enumerate(own.tolist())
-        ]
-        current = F.broadcast(literal_rows(self.spark, "fit_no int, field int, weights array<double>", models))
-        cells = self._hidden_cells(list(weights), round_no).join(current, ["fit_no", "field"])
-        errors = cells.withColumn("error", F.expr(f"target - {self._design.guess('weights')}")).drop("weights")
+        guess = self._design.guess(f"{_own_weights(weights)}[field]")
+        errors = with_sql(self._hidden_cells(list(weights), round_no), {"error": f"target - {guess}"})
         terms = errors.selectExpr("*", "posexplode_outer(IF(holdout, array(1D), _values)) AS (place, value)")
         found = summarize(
             with_sql(terms.where("value != 0"), {"slot": "_slots[place]"}),
@@ -164,6 +164,31 @@ def _regardless_of_own_field(weights: np.ndarray, design: Design) -> np.ndarray:
     return folded
 
 
+def _shared_slots(inputs: Sequence[ImputerInputs]) -> np.ndarray:
+    """A row for each number, missing level and level that all fits know, with its slot in each of them."""
+    per_fit = [own.first_slots for own in inputs]
+    firsts = {name: np.array([own[name] for own in per_fit]) for name in per_fit[0]}
+    known = Encoder.side_by_side([own.levels for own in inputs]).where("forall(position, own -> own IS NOT NULL)")
+    levels = [firsts[name] + FIRST_TOKEN + places for name, places in known.select("feature", "position").collect()]
+    numbers = [[slot] * len(inputs) for slot in range(1, 1 + len(inputs[0].moments))]
+    return np.array([*numbers, *[first + MISSING_TOKEN for first in firsts.values()], *levels])
+
+
+@releasing_tables()
+def _latent_axes(
+    rows: DataFrame, inputs: Sequence[ImputerInputs], weights: Sequence[np.ndarray], n_axes: int
+) -> Directions:
+    """Every fit's aligned axes. The entry of the constant makes their mean over its training rows 0."""
+    design, sizes = inputs[0].design, [own.n_slots for own in inputs]
+    guesses = [design.guess(f"{sql.array(map(sql.doubles, of_field))}[fit_no]") for of_field in zip(*weights)]
+    completed = design.completed(design.assemble(rows, "0"), guesses)
+    spreads, shared = together(rows.sparkSession, lambda: Covariances(completed, sizes), lambda: _shared_slots(inputs))
+    aligned = aligned_axes(principal_axes(spreads.times, sizes, n_axes), shared, n_axes)
+    for axes, mean in zip(aligned, spreads.means):
+        axes[:, 0] -= axes @ mean
+    return aligned
+
+
 def fit_imputers(
     rows: DataFrame, inputs: Sequence[ImputerInputs], masker: CellMasker, settings: ImputerSettings
 ) -> tuple[list[Imputer], list[Progress]]:
@@ -173,20 +198,16 @@ def fit_imputers(
     """
     design = inputs[0].design
     shapes = [(len(design.core), own.n_slots) for own in inputs]
-    if sum(n_fields * n_slots for n_fields, n_slots in shapes) > MAX_MODEL_INPUTS:
+    if sum((n_fields + settings.latent_size) * n_slots for n_fields, n_slots in shapes) > MAX_MODEL_INPUTS:
         raise DataError(f"the imputers cannot hold more than {MAX_MODEL_INPUTS} weights; their shapes are {shapes}")
-    if settings.latent_size > len(design.numeric):
-        raise SettingsError(f"there cannot be more latents than the {len(design.numeric)} numeric features")
+    n_described = len(design.numeric) + min(own.n_slots for own in inputs) - design.n_dense
+    if settings.latent_size > n_described:
+        raise SettingsError(f"there cannot be more latents than the {n_described} numeric features and levels")
     descent = _Descent(rows, design, masker, settings)
     progress = _descend(descent, shapes, settings)
     weights = [_regardless_of_own_field(own.best_weights, design) for own in progress]
-
-    latents = [()] * len(inputs)
+    imputers = [Imputer(own, fitted.tolist()) for own, fitted in zip(inputs, weights)]
     if settings.latent_size:
-        guesses = [design.guess(f"weights[{place}]") for place in range(len(design.core))]
-        assembled = design.assemble(descent.with_weights(dict(enumerate(weights))), "0")
-        completed = assembled.selectExpr("fit_no", f"concat(array(1D), {design.completed(guesses)}) AS completed")
-        size = len(design.numeric) + 1
-        grams = _gram_matrices(completed, ["fit_no"], "completed", (len(inputs), size, size))
-        latents = [(axes.tolist(), centre.tolist()) for axes, centre in aligned_axes(grams, settings.latent_size)]
-    return [Imputer(own, fitted.tolist(), *latent) for own, fitted, latent in zip(inputs, weights, latents)], progress
+        axes = _latent_axes(rows, inputs, weights, settings.latent_size)
+        imputers = [replace(imputer, axes=own.tolist()) for imputer, own in zip(imputers, axes)]
+    return imputers, progress

@@ -1,34 +1,121 @@
-"""Latent axes that mean the same in every fold.
+"""Latent axes of numbers and categories that mean the same in every fold.
+
+The axes are the principal components of a row's numbers and of an indicator for each level of its categories. With many
+levels their covariance matrix is huge but sparse, so it stays a table. Spark multiplies it by a few directions at a
+time, and the components are sought in the span of those products (block Lanczos iteration).
 
 Principal components are fixed only up to their sign, and those of like variance only up to a rotation. Left alone, the
 folds' encoders would disagree, and their mean would cancel out. So each fold's components are rotated, within their own
-span, onto those of the first fold (the orthogonal Procrustes problem). What an encoder keeps of a row still depends on
-its own training rows alone; only the coordinates are shared.
+span, onto those of the first fold (the orthogonal Procrustes problem). An encoder's components come from its own
+training rows alone. The first fold gives only the coordinates, and the choice among those that tie for the last place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapfold.functions import sql
+from gapfold.operators.reshape import summarize
+from gapfold.runtime import literal_rows, materialized
+
+# Following more directions than are wanted shows which tie for the last place, and makes all settle sooner.
+_SPARE_DIRECTIONS = 8
+# A component with this share of the last wanted one's variance ties with it: another sample might swap the two.
+_TIED_SHARE = 0.8
+# A component has settled when its residual is below this share of the largest variance.
+_TOLERANCE = 1e-4
+_MAX_PRODUCTS = 20
+
+# Per fit, some directions as the rows of a matrix.
+Directions = Sequence[np.ndarray]
+
+
+class Covariances:
+    """Each fit's covariance matrix of rows with ``fit_no``, ``_values`` and their ``_slots``, from one pass.
+
+    Slot 0 must hold a 1 in every row. ``sizes`` has the number of slots of each fit. Only a few numbers per slot are
+    ever collected or broadcast, never one per pair of slots.
+    """
+
+    def __init__(self, rows: DataFrame, sizes: Sequence[int]):
+        terms = rows.selectExpr("fit_no", "arrays_zip(_slots, _values) AS terms")
+        singles = terms.selectExpr("*", "inline_outer(terms) AS (slot, value)")
+        pairs = singles.selectExpr("fit_no", "slot", "value", "inline_outer(terms) AS (other, factor)")
+        self._sums = materialized(summarize(pairs, ["fit_no", "slot", "other"], total="sum(value * factor)"))
+        totals = [np.zeros(size) for size in sizes]
+        for row in self._sums.where("other = 0").collect():
+            totals[row.fit_no][row.slot] = row.total
+        self._n_rows = [max(own[0], 1) for own in totals]
+        self.means = [own / n_rows for own, n_rows in zip(totals, self._n_rows)]
+
+    def times(self, directions: Directions) -> Directions:
+        """The products of all fits' directions with their own matrices, from one join."""
+        entries = [
+            {"fit_no": number, "other": slot, "parts": parts}
+            for number, own in enumerate(directions)
+            for slot, parts in enumerate(own.T.tolist())
+            if parts
+        ]
+        table = literal_rows(self._sums.sparkSession, "fit_no int, other int, parts array<double>", entries)
+        sums = sql.array(f"sum(total * get(parts, {place}))" for place in range(max(map(len, directions))))
+        found = summarize(self._sums.join(F.broadcast(table), ["fit_no", "other"]), ["fit_no", "slot"], sums=sums)
+        products = [-np.outer(own @ mean, mean) for own, mean in zip(directions, self.means)]
+        for number, slot, parts in found.collect():
+            products[number][:, slot] += np.array(parts[: len(directions[number])]) / self._n_rows[number]
+        return products
+
+
+def _orthonormal(directions: np.ndarray) -> np.ndarray:
+    """Orthonormal rows with the span of ``directions``, less what is mere rounding."""
+    _, lengths, rows = np.linalg.svd(directions, full_matrices=False)
+    return rows[lengths > _TOLERANCE / 2]
+
+
+class _Search:
+    """One fit's best ``axes`` within the span of the directions tried so far, and the directions to try ``next``."""
+
+    def __init__(self, n_slots: int, n_axes: int):
+        self._n_axes = n_axes
+        self._tried = self._products = self.axes = np.zeros((0, n_slots))
+        self.next = _orthonormal(np.random.default_rng(0).normal(size=(n_axes + _SPARE_DIRECTIONS, n_slots)))
+
+    def advance(self, products: np.ndarray) -> None:
+        """Take in the ``products`` of :attr:`next`, which becomes empty once the axes have settled."""
+        self._tried, self._products = np.vstack([self._tried, self.next]), np.vstack([self._products, products])
+        variances, mixtures = np.linalg.eigh(self._tried @ self._products.T)
+        leading = np.argsort(-variances)[: self._n_axes + _SPARE_DIRECTIONS]
+        axes, images = mixtures.T[leading] @ self._tried, mixtures.T[leading] @ self._products
+        residuals = (images - variances[leading, None] * axes) / max(variances.max(), _TOLERANCE)
+        n_tied = np.sum(variances[leading[self._n_axes :]] > _TIED_SHARE * variances[leading[self._n_axes - 1]])
+        self.axes = axes[: self._n_axes + n_tied]
+        settled = np.linalg.norm(residuals[: len(self.axes)], axis=1).max() < _TOLERANCE
+        self.next = residuals[:0] if settled else _orthonormal(residuals)
 
 
-def principal_axes(gram: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``size`` directions of most variance, as rows, and the mean, from the ``gram`` of a 1 and the values."""
-    moments = gram / max(gram[0, 0], 1)
-    mean = moments[0, 1:]
-    axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean)).eigenvectors.T[::-1][:size]
-    largest = np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1)
-    return axes * np.sign(largest), mean
+def principal_axes(times: Callable[[Directions], Directions], sizes: Sequence[int], n_axes: int) -> Directions:
+    """Each fit's ``n_axes`` directions of most variance, and any that tie with the last of them.
 
+    ``times`` multiplies directions by the fits' covariance matrices, as :meth:`Covariances.times` does.
+    """
+    searches = [_Search(n_slots, n_axes) for n_slots in sizes]
+    for _ in range(_MAX_PRODUCTS):
+        for search, products in zip(searches, times([search.next for search in searches])):
+            search.advance(products)
+        if not any(len(search.next) for search in searches):
+            break
+    found = [search.axes for search in searches]
+    return [axes * np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), 1)) for axes in found]
 
-def rotated_onto(axes: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The orthonormal rows with the span of ``axes`` that lie closest to those of ``target``."""
-    left, _, right = np.linalg.svd(target @ axes.T)
-    return left @ right @ axes
 
+def aligned_axes(axes: Directions, shared_slots: np.ndarray, n_axes: int) -> Directions:
+    """Each fit's orthonormal rows within the span of its ``axes`` that lie closest to the first fit's ``n_axes``.
 
-def aligned_axes(grams: Iterable[np.ndarray], size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each fold's axes and mean, from its :func:`principal_axes`."""
-    found = [principal_axes(gram, size) for gram in grams]
-    return [(rotated_onto(axes, found[0][0]), mean) for axes, mean in found]
+    Fits number their levels differently. ``shared_slots`` has a row per input that all have, with its slot in each.
+    """
+    shared = [own[:, slots] for own, slots in zip(axes, shared_slots.T)]
+    rotations = [np.linalg.svd(shared[0][:n_axes] @ own.T, full_matrices=False) for own in shared]
+    return [rotation.U @ rotation.Vh @ own for rotation, own in zip(rotations, axes)]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import copy
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -119,6 +119,7 @@ class Encoder:
         self.values = values
         self._vocabularies = vocabularies
         self._fold: int | str = "fold"
+        self._place: int | None = None
         measured = summarize(vocabularies, ["feature", "fold"], size="count(*)", n_bytes=table_bytes(vocabularies))
         self._sizes, n_bytes = {}, Counter()
         for row in measured.collect():
@@ -148,6 +149,26 @@ class Encoder:
         vocabularies = spark.read.schema(_SCHEMA).parquet(f"{folder}/vocabularies")
         return cls(vocabularies, description["values"], n_together).for_fold(description["fold"])
 
+    @staticmethod
+    def side_by_side(encoders: Sequence[Encoder]) -> DataFrame:
+        """Every ``feature`` and value of some results of :meth:`for_fold`, with its ``position`` in each, or null."""
+        owned = [own._vocabularies.withColumn("owner", F.lit(place)) for place, own in enumerate(encoders)]
+        positions = sql.array(f"max(IF(owner = {place}, position, NULL))" for place in range(len(encoders)))
+        return summarize(union_all(owned), ["feature", "number_value", "text_value"], position=positions)
+
+    @classmethod
+    def look_up_together(cls, rows: DataFrame, encoders: Sequence[Encoder]) -> tuple[DataFrame, list[Encoder]]:
+        """Join ``rows`` once per feature for any number of results of :meth:`for_fold` on the same values.
+
+        Returns the rows with what was found, and the encoders in a form that reads it there. Works on streams too.
+        """
+        merged = materialized(cls.side_by_side(encoders).withColumn("fold", F.lit(0)))
+        joint, readers = cls(merged, encoders[0].values).for_fold(0), list(map(copy.copy, encoders))
+        for place, reader in enumerate(readers):
+            reader._place = place
+        found = [f"_position_{name} AS _positions_{name}" for name in joint.values]
+        return joint._with_positions(rows).selectExpr(*map(sql.quoted, rows.columns), *found), readers
+
     def token_counts(self) -> dict[str, int]:
         """For the result of :meth:`for_fold`: how many different numbers each column of :meth:`tokens` can hold."""
         return {f"{name}_token": self._sizes.get((name, self._fold), 0) + FIRST_TOKEN for name in self.values}
@@ -155,6 +176,8 @@ class Encoder:
     def _with_positions(self, rows: DataFrame) -> DataFrame:
         keys = {f"_value_{name}": value for name, value in self.values.items()}
         joined = keyed = with_sql(rows, keys | {"_fold": str(self._fold)})
+        if self._place is not None:
+            return with_sql(keyed, {f"_position_{name}": f"_positions_{name}[{self._place}]" for name in self.values})
         kinds = dict(keyed.dtypes)
         for name in self.values:
             on = ["_fold", f"_value_{name}"]

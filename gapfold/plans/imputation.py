@@ -116,7 +116,7 @@ def fit_huber_imputer(
 
 
 def export_latents(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, latent_size: int = 6
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, latent_size: int = 8
 ) -> DataFrame:
     """Fit an encoder per stored fold and export latent vectors and reconstructions.
 

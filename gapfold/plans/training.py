@@ -144,7 +144,7 @@ def train_on_stored_imputer(
     *,
     imputer_run: str = "imputer",
     recipe: Recipe = MASKED,
-    latent_size: int = 6,
+    latent_size: int = 8,
     rule: FeatureRule = FeatureRule(),
     code_version: str | None = None,
 ) -> DataFrame:

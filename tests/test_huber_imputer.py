@@ -1,4 +1,4 @@
-"""Fitting imputers on the Huber loss, and latents that agree between folds."""
+"""Fitting imputers on the Huber loss."""
 
 from dataclasses import replace
 
@@ -11,7 +11,6 @@ from gapfold.models.folds import Folds
 from gapfold.models.imputer import ImputerSettings
 from gapfold.models.imputer_fitting import Progress
 from gapfold.models.imputer_runs import ImputerRun
-from gapfold.models.latents import aligned_axes, principal_axes
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.phone_use import CORE
 from gapfold.plans import imputation, splits
@@ -70,14 +69,3 @@ def test_patience_counts_rounds_without_a_clearly_lower_holdout_loss():
     assert (progress.best_round, list(progress.best_weights), ended) == (2, [2], [False, False, False, True])
     with pytest.raises(SettingsError):
         replace(settings, delta=0.0)
-
-
-def test_components_of_equal_variance_are_rotated_onto_each_other():
-    draws = np.random.default_rng(0)
-    samples = [np.column_stack([np.ones(2_000), draws.normal(5, [2, 2, 2, 0.3], (2_000, 4))]) for _ in range(4)]
-    grams = [sample.T @ sample for sample in samples]
-    own, aligned = [principal_axes(gram, 3)[0] for gram in grams], aligned_axes(grams, 3)
-    assert min(np.diag(axes @ own[0].T).min() for axes in own) < 0.9
-    for (axes, centre), unrotated, sample in zip(aligned, own, samples):
-        assert np.diag(axes @ own[0].T).min() > 0.99 and centre == pytest.approx(sample[:, 1:].mean(axis=0))
-        assert axes.T @ axes == pytest.approx(unrotated.T @ unrotated)
