@@ -23,7 +23,7 @@ from gapfold.llm.licenses import read_templates, scan_licenses
 from gapfold.llm.near_duplicates import near_duplicate_groups
 from gapfold.llm.packing import pack_pieces, token_pieces
 from gapfold.llm.piece_encoding import PieceModel
-from gapfold.llm.pii import SpanModel
+from gapfold.llm.pii import Candidates, SpanModel
 from gapfold.llm.pii_kinds import CHECKED_KINDS, KINDS
 from gapfold.llm.quality import STATISTICS, ForestSettings, QualityFilter, rule_statistics
 from gapfold.llm.repeated_passages import Repeats, remove_repeated_passages
@@ -70,12 +70,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Gives the number of spans of each checked kind, a digest of those spans, and the list of all ``spans``.
     """
-    docs = _texts(spark, tables_dir)
+    searched = Candidates.of(_texts(spark, tables_dir)).stored(with_text=False)
 
     def count(name: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == name)).cast("bigint").alias(f"n_{name}")
 
-    found = SpanModel.fit(docs).find(docs)
+    found = SpanModel.fit(searched).find(searched)
     return found.select(
         "doc_id",
         *[count(kind.name) for kind in CHECKED_KINDS],

@@ -3,6 +3,7 @@
 Fitting proposes candidate spans in all texts, lets the labelers of :mod:`gapfold.llm.pii_kinds` vote, and tallies
 the patterns of votes and features. From those tallies :mod:`gapfold.llm.label_model` estimates each labeler's
 reliability and trains a span classifier per kind. Applying the result is one projection, without a shuffle.
+To learn from a corpus and apply the result to it, store its :class:`Candidates`, so that the patterns run only once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.functions import sql
-from gapfold.llm.frames import unwrapped, wrapped
+from gapfold.llm.frames import stored, unwrapped, wrapped
 from gapfold.llm.label_model import Reliabilities, train_classifier
 from gapfold.llm.pii_kinds import FEATURES, KINDS, Kind, Labelers
 
@@ -84,8 +85,32 @@ def _with_reach(spans: str, otherwise: str, body: str) -> str:
     return _let(f"IF(size(ordered) = 0, {otherwise}, {_let(body, reach=reach)})", ordered=spans)
 
 
-def _with_content(docs: DataFrame) -> DataFrame:
-    return wrapped(docs, content=F.coalesce("text", F.lit("")))
+def _candidate(kind: Kind) -> str:
+    """All that is known of a candidate before training. Its ``ruling`` is null unless its kind has a rule."""
+    ruling = f"coalesce({kind.rule}, false)" if kind.rule else "boolean(NULL)"
+    place = {"start": "stop - length(span)", "end": "stop"}
+    return sql.struct(**place, kind=sql.literal(kind.name), ruling=ruling, signals="signals")
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """A ``table`` with each document as a struct ``row``, beside the ``candidates`` of the ``kinds`` in its text."""
+
+    table: DataFrame
+    kinds: Sequence[Kind]
+
+    @classmethod
+    def of(cls, docs: DataFrame | Candidates, kinds: Sequence[Kind] = KINDS) -> Candidates:
+        """Search every whole ``text``, unless that has been done. A null or empty text has no candidates."""
+        if isinstance(docs, Candidates):
+            return docs
+        contents = wrapped(docs, content=F.coalesce("text", F.lit("")))
+        return cls(contents.selectExpr("row", f"{_over_kinds(kinds, _candidate)} AS candidates"), kinds)
+
+    def stored(self, with_text: bool = True) -> Candidates:
+        """The same as a table in the shared folder. Only redaction needs the documents to keep their ``text``."""
+        row = F.col("row") if with_text else F.col("row").dropFields("text")
+        return Candidates(stored(self.table.withColumn("row", row)), self.kinds)
 
 
 @dataclass(frozen=True)
@@ -97,47 +122,46 @@ class SpanModel:
     weights: Mapping[str, np.ndarray]
 
     @classmethod
-    def fit(cls, docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> SpanModel:
+    def fit(cls, docs: DataFrame | Candidates, kinds: Sequence[Kind] = KINDS) -> SpanModel:
         """Learn from all candidates in every whole ``text``; no labels are needed.
 
         At most 4,096 tallies per kind are collected, one for each pattern of its twelve signals. For a kind without
         candidates, as on an empty table, a span needs two more supporting than objecting votes.
         """
-        candidates = _over_kinds(kinds, lambda kind: sql.struct(kind=sql.literal(kind.name), signals="signals"))
-        found = _with_content(docs).selectExpr(f"inline_outer({candidates})")
+        searched = Candidates.of(docs, kinds)
+        found = searched.table.selectExpr("inline_outer(candidates)")
         tallies = sorted(row for row in found.groupBy("kind", "signals").count().collect() if row.kind)
         reliabilities, weights = {}, {}
-        for kind in kinds:
+        for kind in searched.kinds:
             own = [row for row in tallies if row.kind == kind.name]
             signals = np.array([row.signals for row in own], float).reshape(-1, len(_SUPPORTS) + len(FEATURES))
             votes, counts = signals[:, : len(_SUPPORTS)], np.array([row["count"] for row in own], float)
             reliabilities[kind.name] = estimated = Reliabilities.estimate(votes, counts, _SUPPORTS)
             weights[kind.name] = train_classifier(signals, counts, estimated.posteriors(votes), _SUPPORTS)
-        return cls(kinds, reliabilities, weights)
-
-    def _accepted(self, kind: Kind) -> str:
-        """The span of a candidate, or null if it is refused."""
-        bias, *weights = map(float, self.weights[kind.name])
-        terms = [f"IF(signals[{place}], {sql.literal(weight)}, 0)" for place, weight in enumerate(weights)]
-        span = sql.struct(
-            start="stop - length(span)",
-            end="stop",
-            kind=sql.literal(kind.name),
-            checked=sql.literal(kind.rule is not None),
-            probability="belief",
-        )
-        belief = f"1 / (1 + exp(-({' + '.join([sql.literal(bias), *terms])})))"
-        return _let(f"IF({kind.rule or 'belief > 0.5'}, {span}, NULL)", belief=belief)
+        return cls(searched.kinds, reliabilities, weights)
+
+    def _log_odds(self, kind: str) -> str:
+        bias, *weights = map(sql.literal, map(float, self.weights[kind]))
+        terms = [f"IF(candidate.signals[{place}], {weight}, 0)" for place, weight in enumerate(weights)]
+        return " + ".join([bias, *terms])
+
+    def _accepted(self) -> str:
+        """The span of a ``candidate``, or null if it is refused."""
+        cases = " ".join(f"WHEN {sql.literal(kind)} THEN {self._log_odds(kind)}" for kind in self.weights)
+        carried = {name: f"candidate.{name}" for name in ("start", "end", "kind")}
+        span = sql.struct(**carried, checked="isnotnull(candidate.ruling)", probability="belief")
+        belief = f"1 / (1 + exp(-(CASE candidate.kind {cases} END)))"
+        return _let(f"IF(coalesce(candidate.ruling, belief > 0.5), {span}, NULL)", belief=belief)
 
     def _spans(self) -> str:
         outer_first = """(x, y) -> CASE WHEN x.start != y.start THEN x.start - y.start
                                         WHEN x.end != y.end THEN y.end - x.end
                                         ELSE int(y.checked) - int(x.checked) END"""
-        accepted = f"filter({_over_kinds(self.kinds, self._accepted)}, found -> found IS NOT NULL)"
+        accepted = f"filter(transform(candidates, candidate -> {self._accepted()}), found -> found IS NOT NULL)"
         uncovered = "filter(ordered, (found, i) -> found.checked OR found.end > reach[i])"
         return _with_reach(f"array_sort({accepted}, {outer_first})", "ordered", uncovered)
 
-    def find(self, docs: DataFrame) -> DataFrame:
+    def find(self, docs: DataFrame | Candidates) -> DataFrame:
         """``docs`` with the ``spans`` of personal data in each whole ``text``, ordered by start.
 
         A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, the classifier's ``probability`` and
@@ -147,9 +171,9 @@ class SpanModel:
         A null or empty text has no spans. Rows are searched one by one, so repeated rows, null ids and empty tables
         need no rule. Other columns stay, unless the result replaces them.
         """
-        return unwrapped(_with_content(docs), spans=F.expr(self._spans()))
+        return unwrapped(Candidates.of(docs, self.kinds).table, spans=F.expr(self._spans()))
 
-    def redact(self, docs: DataFrame) -> DataFrame:
+    def redact(self, docs: DataFrame | Candidates) -> DataFrame:
         """``docs`` with each span that :meth:`find` gives replaced by its kind, as in ``[EMAIL]``.
 
         Overlapping spans become one placeholder, that of the first. A null text stays null, and nothing else changes.
@@ -157,6 +181,6 @@ class SpanModel:
         lead = "array_join(slice(characters, reach[i] + 1, found.start - reach[i]), '')"
         placeholder = "'[' || upper(found.kind) || ']'"
         parts = f"transform(ordered, (found, i) -> IF(found.start < reach[i], '', {lead} || {placeholder}))"
-        rebuilt = f"array_join({parts}, '') || substring(content, element_at(reach, -1) + 1)"
-        redacted = _with_reach(self._spans(), "row.text", _let(rebuilt, characters="split(content, '')"))
-        return unwrapped(_with_content(docs), text=F.expr(redacted))
+        rebuilt = f"array_join({parts}, '') || substring(row.text, element_at(reach, -1) + 1)"
+        redacted = _with_reach(self._spans(), "row.text", _let(rebuilt, characters="split(row.text, '')"))
+        return unwrapped(Candidates.of(docs, self.kinds).table, text=F.expr(redacted))

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
+from gapfold.functions.draws import uniform
 from gapfold.llm.arrays import Words, as_numpy, as_struct, flattened, list_sums, owners_of
 from gapfold.llm.frames import stored, whole_text, with_fields
 from gapfold.llm.isolation_forest import IsolationForest
 from gapfold.llm.workers import batch_function
+from gapfold.operators.lookups import fits_broadcast
 from gapfold.operators.reshape import summarize
 
 MIN_WORDS = 20
@@ -147,6 +149,24 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     return with_fields(docs, batch_function(docs.sparkSession, _measure, _STATISTICS_TYPE)(whole_text()))
 
 
+def fitting_statistics(docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """``doc_id`` and :func:`rule_statistics` of only the documents that :meth:`QualityFilter.fit` has use for.
+
+    Those are all labelled ones, and about ``sample_rows`` that are drawn by id and text, null or not. They are picked
+    before measuring if the labelled ids are few enough to broadcast, and else afterwards, so no text is shuffled.
+    """
+    labelled = labels.where("quality IN (0, 1)").selectExpr("doc_id", "true AS labelled").distinct()
+    drawn = uniform("forest", settings.seed, "doc_id", "text") * docs.count() < settings.sample_rows
+    texts = docs.select("doc_id", "text", drawn.alias("drawn"))
+
+    def picked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(ids, "doc_id", "left").where("labelled OR drawn")
+
+    if labelled.agg(fits_broadcast(labelled)).first()[0]:
+        return rule_statistics(picked(texts, F.broadcast(labelled))).select("doc_id", *STATISTICS)
+    return picked(rule_statistics(texts), labelled).select("doc_id", *STATISTICS)
+
+
 def calibrated_threshold(tallies: Iterable[tuple[float, int, int]], default: float) -> float:
     """The score above which to reject, from tallies of (score, good rows, bad rows).
 

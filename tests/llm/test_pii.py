@@ -10,7 +10,7 @@ import pytest
 
 from gapfold.llm import jobs
 from gapfold.llm.label_model import Reliabilities, train_classifier
-from gapfold.llm.pii import SpanModel
+from gapfold.llm.pii import Candidates, SpanModel
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_odd_rows
 from tests.support import assert_rows, stored_rows
 
@@ -96,9 +96,17 @@ def test_votes_add_spans_and_redaction_replaces_them(spark, model):
     assert_clashing_columns_kept(redacted)
 
 
+def test_stored_candidates_are_redacted_alike_without_running_a_pattern(spark, model):
+    docs = documents(spark, with_odd_rows([*["".join(case[:3]) for case in SENSITIVE], *HARMLESS]))
+    redacted = model.redact(Candidates.of(docs).stored())
+    assert_rows(redacted, model.redact(docs))
+    assert "regexp" not in redacted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
-    assert SpanModel.fit(docs).find(docs).collect() == []
+    for given in (docs, Candidates.of(docs).stored()):
+        assert SpanModel.fit(given).find(given).collect() == []
 
 
 def test_expectation_maximisation_recovers_reliabilities_without_labels():

@@ -7,9 +7,17 @@ import pytest
 
 from gapfold.llm import jobs
 from gapfold.llm.isolation_forest import IsolationForest
-from gapfold.llm.quality import STATISTICS, QualityFilter, calibrated_threshold, rule_statistics
+from gapfold.llm.quality import (
+    STATISTICS,
+    ForestSettings,
+    QualityFilter,
+    calibrated_threshold,
+    fitting_statistics,
+    rule_statistics,
+)
+from gapfold.operators.lookups import BROADCAST_SETTING
 from tests.llm.corpus import WORD, assert_clashing_columns_kept, documents, prose, with_odd_rows
-from tests.support import assert_rows, frame, stored_rows
+from tests.support import assert_rows, frame, settings, stored_rows
 
 LABELS = "doc_id bigint, quality int"
 
@@ -75,6 +83,17 @@ def test_an_empty_table_gives_no_rows(spark):
     assert QualityFilter.fit(rule_statistics(docs), frame(spark, LABELS, [])).keep(docs).collect() == []
 
 
+def test_a_fit_measures_all_labelled_documents_and_a_draw_of_the_rest_under_either_plan(spark):
+    docs = documents(spark, [(doc_id, prose(25, doc_id)) for doc_id in range(400)] + [(None, "x"), (400, None)])
+    labels = frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(371, 401)] * 2 + [(None, 1), (5, None)])
+    forest = ForestSettings(sample_rows=40)
+    measured = fitting_statistics(docs, labels, forest).collect()
+    ids = [row.doc_id for row in measured]
+    assert set(range(371, 401)) <= set(ids) and 45 < len(set(ids)) == len(ids) < 95
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        assert_rows(fitting_statistics(docs, labels, forest), measured)
+
+
 def test_the_forest_rejects_held_out_junk_that_passes_the_rules(spark, data_dir):
     folder = data_dir / "sf0.1"
     measured = rule_statistics(jobs.read_table(spark, folder, "documents")).drop("text").cache()
