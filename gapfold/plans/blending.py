@@ -1,6 +1,6 @@
-"""Comparing stored runs and blending two of them.
+"""Comparing stored runs and blending them.
 
-Two models that err differently score better together than either alone. A blend is
+Two models that err differently score better together than either alone. Their blend is
 ``w * first + (1 - w) * second``, of their probabilities or of their percentile ranks. Runs are paired by
 id, never by position, and repeated rows count once.
 """
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import DataError
 from gapfold.functions.numeric import is_finite
-from gapfold.models.blends import publish_blend
+from gapfold.functions.patterns import complete_bits
+from gapfold.models.blends import publish_blend, publish_ensemble
 from gapfold.models.runs import run_predictions
 from gapfold.operators import blending
 from gapfold.operators.blending import Blend, both_finite, pair_runs, with_pair_ranks
 from gapfold.operators.correlation import run_correlations, score_correlation
+from gapfold.operators.lookups import lookup
 from gapfold.operators.ordering import with_percentile_ranks
 from gapfold.operators.partners import PartnerRule, screen_partners
-from gapfold.operators.predictions import distinct_predictions
-from gapfold.phone_use import LABEL, LEADING_RUN, N_FOLDS, PARTNER_RUN, SPEC
+from gapfold.operators.predictions import distinct_predictions, scored_oof
+from gapfold.operators.significance import GainRule, paired_aucs
+from gapfold.phone_use import CORE, LABEL, LEADING_RUN, N_FOLDS, PARTNER_RUN, SPEC
 from gapfold.plans._refusals import refused
 from gapfold.runtime import checkpointed
 from gapfold.sources.manifests import completed
@@ -98,6 +101,21 @@ def screen_blend_partners(
     return screened.withColumn("accepted", rule.holds())
 
 
+def gain_significance(
+    spark: SparkSession, tables_dir: str, *, baseline: str = LEADING_RUN, rule: GainRule = GainRule()
+) -> DataFrame:
+    """Tell each run's gain in AUC over a baseline from noise, overall and on complete and incomplete rows.
+
+    A run is compared on the labelled ids that both score finitely out of fold. A slice without any has no row.
+    """
+    tables = Tables(spark, tables_dir)
+    finite, is_baseline = tables["run_predictions"].where(is_finite("prediction")), F.col("run_id") == baseline
+    of_baseline = finite.where(is_baseline & (F.col("split") == "oof")).selectExpr("id", "prediction AS baseline")
+    pairs = scored_oof(finite.where(~is_baseline), tables.labels()).join(of_baseline.dropDuplicates(["id"]), "id")
+    slices = f"explode(array('overall', IF(bits = {complete_bits(CORE)}, 'core_complete', 'core_incomplete'))) AS slice"
+    return paired_aucs(pairs.selectExpr("*", slices), ["run_id", "slice"]).withColumn("decision", rule.decision())
+
+
 def _publish(tables: Tables, output_dir: str | None, runs: Runs, **options: object) -> Version:
     finished = {row.run_id for row in completed(tables.manifests()).where(F.col("run_id").isin(*runs)).collect()}
     if unfinished := [run for run in runs if run not in finished]:
@@ -158,3 +176,29 @@ def blend_runs_fixed(
         schema = f"split string, id bigint, {LABEL} int, " + ", ".join(f"{name} double" for name in scores)
         return refused(spark, error, schema, strict)
     return run_predictions(result).select("split", "id", F.col("label").alias(LABEL), *scores)
+
+
+def blend_many_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_rounds: int = 5,
+    force: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Choose among all completed runs the blend with the best out-of-fold AUC, and publish it as a run.
+
+    A run takes part if it gives a probability for every train and test id. The blend is the mean of up to ``n_rounds``
+    members, ``n_runs`` of them distinct. Lacking such a run or a class gives no rows, or raises if ``strict``.
+    """
+    tables, workspace = Tables(spark, tables_dir), Workspace(spark, output_dir)
+    finished = lookup(tables["run_predictions"], completed(tables.manifests()).select("run_id"), ["run_id"])
+    try:
+        result = publish_ensemble(workspace, finished, tables.train, tables.test, SPEC, n_rounds=n_rounds, force=force)
+    except DataError as error:
+        return refused(spark, error, "split string, id bigint, prediction double, n_runs int, oof_auc double", strict)
+    workspace.record_runs(result)
+    figures = {"n_runs": len(result.manifest["source_runs"]), "oof_auc": result.read("metrics").first().oof_auc}
+    rows = run_predictions(result).select("split", "id", "prediction")
+    return rows.withColumns({name: F.lit(value) for name, value in figures.items()})

@@ -1,7 +1,7 @@
 """What the blending jobs return, in DuckDB SQL."""
 
 from gapfold.phone_use import LABEL, LEADING_RUN, PARTNER_RUN
-from gapfold.plans.shared_sql import COMPLETED, LABELS, auc, average_rank, correlation, percentile_rank
+from gapfold.plans.shared_sql import COMPLETED, LABELS, SCORED_OOF, auc, average_rank, correlation, percentile_rank
 
 _FINITE = "(SELECT DISTINCT * FROM run_predictions WHERE isfinite(prediction))"
 
@@ -81,3 +81,59 @@ SELECT split, id, {LABEL}, x AS first_prediction, y AS second_prediction,
        0.6::DOUBLE * x + 0.4::DOUBLE * y AS prediction
 FROM {_PAIRS} WHERE {_BLENDABLE}
 """
+
+
+def _share_beaten(score: str) -> str:
+    """The share of the other class that a row is ranked rightly against, ties half."""
+    group = "PARTITION BY run_id, slice"
+    sides = [
+        f"(sum({other}) OVER ({group} ORDER BY {score} {way}) - sum({other}) OVER ({group}, {score}) / 2)"
+        f" / nullif(sum({other}) OVER ({group}), 0)"
+        for other, way in (("1 - label", "ASC"), ("label", "DESC"))
+    ]
+    return f"if(label = 1, {sides[0]}, {sides[1]})"
+
+
+def _standard_error(share: str) -> str:
+    variances = [f"var_samp({share}) FILTER (label = {label}) / count(*) FILTER (label = {label})" for label in (0, 1)]
+    return f"sqrt({' + '.join(variances)})"
+
+
+GAIN_SIGNIFICANCE_SQL = f"""
+WITH scores AS (SELECT * FROM {SCORED_OOF} WHERE isfinite(prediction)),
+pairs AS (
+    SELECT a.run_id, a.label, a.prediction AS x, b.prediction AS y,
+           unnest(['overall', if(a.pattern = '11111', 'core_complete', 'core_incomplete')]) AS slice
+    FROM scores a JOIN scores b USING (id) WHERE b.run_id = '{LEADING_RUN}' AND a.run_id <> b.run_id),
+shares AS (SELECT *, {_share_beaten("x")} AS sx, {_share_beaten("y")} AS sy FROM pairs)
+SELECT run_id, slice, count(*) AS n, avg(sx) AS auc, {_standard_error("sx")} AS auc_error, avg(sy) AS baseline_auc,
+       avg(sx - sy) AS gain, {_standard_error("sx - sy")} AS gain_error,
+       CASE WHEN gain >= 0.0003 AND gain > 1.959963984540054 * gain_error THEN 'advance'
+            WHEN gain >= 0.00015 THEN 'confirm' ELSE 'stop' END AS decision
+FROM shares GROUP BY run_id, slice
+"""
+
+
+def _selection_round(number: int) -> str:
+    blends = f"""(
+        SELECT run_id, label, (total + prediction) / {number} AS prediction
+        FROM scores JOIN after{number - 1} USING (split, id) WHERE split = 'oof')"""
+    return f"""
+after{number} AS MATERIALIZED (
+    SELECT split, id, total + prediction AS total, list_append(members, run_id) AS members, best.auc
+    FROM scores JOIN after{number - 1} USING (split, id)
+    JOIN (FROM {auc(blends, "run_id")} WHERE auc IS NOT NULL ORDER BY auc DESC, run_id LIMIT 1) best USING (run_id))"""
+
+
+BLEND_MANY_RUNS_SQL = f"""
+WITH due AS (SELECT 'oof' AS split, id, label FROM {LABELS} UNION ALL SELECT 'test', id, NULL FROM survey_test),
+scores AS MATERIALIZED (
+    SELECT * FROM (SELECT DISTINCT run_id, split, id, prediction FROM run_predictions) JOIN due USING (split, id)
+    WHERE prediction BETWEEN 0 AND 1 AND run_id IN (SELECT run_id FROM {COMPLETED})
+    QUALIFY count(*) OVER (PARTITION BY run_id) = (SELECT count(*) FROM due)),
+after0 AS (SELECT split, id, 0::DOUBLE AS total, []::VARCHAR[] AS members FROM due),
+{",".join(map(_selection_round, range(1, 6)))}
+SELECT split, id, total / len(members) AS prediction, list_unique(members)::INT AS n_runs, auc AS oof_auc
+FROM ({" UNION ALL ".join(f"FROM after{number}" for number in range(1, 6))})
+QUALIFY rank() OVER (ORDER BY auc DESC, len(members)) = 1
+"""
