@@ -4,6 +4,8 @@ The centre of a region is a pivot made of the shingles on which most of a few dr
 a text, that text. By the triangle inequality, the points within half the link radius of the centre, its *ball*, all
 link with each other. Only points within one and a half radii, the ball's *window*, can link with one of them. This
 holds for any centre, so the draw decides how much work is saved, never the result.
+
+A cloud too loose for a ball has to be compared pair by pair, but its points need only carry their edits.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gapfold.llm.shingles import Similarity
 from gapfold.operators.lookups import lookup
-from gapfold.operators.reshape import summarize
+from gapfold.operators.reshape import summarize, with_sql
 
 # A point's ring around the centre.
 BALL, WINDOW, BEYOND = 0, 1, 2
@@ -46,6 +48,12 @@ def with_rings(points: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def as_differences(points: DataFrame) -> DataFrame:
+    """Replace ``shingles`` by those in which they differ from the centre of their ``region``, if it has one."""
+    differences = "coalesce(array_except(shingles, centre) || array_except(centre, shingles), shingles)"
+    return with_sql(lookup(points, _centres(points), ["region"], "left"), {"shingles": differences}).drop("centre")
+
+
 def dense_balls(ringed: DataFrame) -> DataFrame:
     """The regions that lie mostly in their ball: its first point, the ``hub``, and its ``ball_copies`` in all."""
     regions = summarize(

@@ -36,14 +36,19 @@ class Similarity:
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """One sorted set of 64-bit shingle hashes per text."""
+    """One set of 64-bit shingle hashes per text.
+
+    Given the ``whole_sizes`` of the sets, it is enough to hold the values in which each differs from a common centre.
+    Two such differences differ from each other in just the shingles that the whole sets do.
+    """
 
     values: np.ndarray
     offsets: np.ndarray
+    whole_sizes: np.ndarray | None = None
 
     @classmethod
     def of_texts(cls, texts: pa.Array, n_words: int) -> ShingleSets:
-        """A to Z count as lower case. A text with fewer words is one shingle, and one without words has none."""
+        """Sorted sets; A to Z count as lower case. A text with fewer words is one shingle, one without words none."""
         words = Words.of(pc.ascii_lower(texts))
         hashes, starts_shingle = words.windows(n_words)
         starts_shingle[words.offsets[:-1][words.counts > 0]] = True
@@ -56,9 +61,10 @@ class ShingleSets:
         return shingles.keeping(is_new)
 
     @classmethod
-    def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> ShingleSets:
-        values, offsets = flattened(lists)
-        return cls(as_numpy(values), offsets)
+    def of_points(cls, points: pa.Table) -> ShingleSets:
+        """From ``shingles``, whole or as differences, and the whole sets' ``n_shingles``."""
+        values, offsets = flattened(points["shingles"])
+        return cls(as_numpy(values), offsets, as_numpy(points["n_shingles"]))
 
     def to_arrow(self) -> pa.ListArray:
         return as_lists(self.values, self.offsets)
@@ -70,6 +76,10 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    @property
+    def n_shingles(self) -> np.ndarray:
+        return self.sizes if self.whole_sizes is None else self.whole_sizes
+
     def keeping(self, wanted: np.ndarray) -> ShingleSets:
         """The same sets with only the ``wanted`` values."""
         return ShingleSets(self.values[wanted], offsets_of(wanted)[self.offsets])
@@ -77,7 +87,7 @@ class ShingleSets:
     def take(self, rows: np.ndarray) -> ShingleSets:
         offsets = offsets_of(self.sizes[rows])
         shifts = np.repeat(self.offsets[rows] - offsets[:-1], self.sizes[rows])
-        return ShingleSets(self.values[np.arange(offsets[-1]) + shifts], offsets)
+        return ShingleSets(self.values[np.arange(offsets[-1]) + shifts], offsets, self.n_shingles[rows])
 
     def _incidence(self, shingles: np.ndarray) -> np.ndarray:
         """Which set holds which of the sorted ``shingles``."""
@@ -96,4 +106,5 @@ class ShingleSets:
         for start in range(0, len(common), width):
             shingles = common[start : start + width]
             shared += (self._incidence(shingles) @ others._incidence(shingles).T).astype(np.int64)
-        return shared, self.sizes[:, None] + others.sizes - shared
+        shared += ((self.n_shingles - self.sizes)[:, None] + (others.n_shingles - others.sizes)) // 2
+        return shared, self.n_shingles[:, None] + others.n_shingles - shared

@@ -9,8 +9,9 @@ other. Every link lies in exactly one of them.
 Spark splits regions until each fits a task. The task takes the same step on regions of every size: a pivot's distances
 give its links, it leaves the region, and the recursion ends when no pair is left. Pivots cannot separate a dense cloud
 of near copies, so its ball is settled first, in linear time (see :mod:`gapfold.llm.clouds`). Any other region that they
-fail to separate is cut into blocks, and every block borders on every other. There, the distances to the pivots and the
-sizes of the sets still decide many points without a look at their shingles.
+fail to separate is cut into blocks, and every block borders on every other. Spark copies no whole set to those borders,
+only its size and its difference from the region's centre. There, the distances to the pivots and the sizes of the sets
+still decide many points without a look at their shingles.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.llm.arrays import as_lists, offsets_of
-from gapfold.llm.clouds import BALL, WINDOW, dense_balls, with_rings
+from gapfold.llm.clouds import BALL, WINDOW, as_differences, dense_balls, with_rings
 from gapfold.llm.components import merge_roots
 from gapfold.llm.frames import stored
 from gapfold.llm.shingles import ShingleSets, Similarity
@@ -40,7 +41,7 @@ N_PIVOTS = 8
 POINT_LOAD = 128
 # What one task may hold: 16 MB of shingles, or 16,000 points.
 MAX_REGION_LOAD = 1 << 21
-# Pivots have failed to separate a region if a part keeps more than this share of it.
+# Pivots have failed to separate a region if its parts keep more than this share of its pairs.
 STALLED_SHARE = 0.7
 # In a cell of fewer points, comparing all pairs costs less than looking for a ball.
 CLOUD_POINTS = 128
@@ -53,7 +54,9 @@ _ROUNDING = 1e-9
 # A point's side in a region: inside a cell it meets all others, and at a border those of the opposite side.
 INSIDE, LEFT, RIGHT = 0, 1, 2
 
-_POINT_COLUMNS = ["region", "side", "point", "copies", "load", "shingles"]
+_POINT_COLUMNS = ["region", "side", "point", "copies", "load", "n_shingles", "shingles"]
+_LOAD = {"load": f"size(shingles) + {POINT_LOAD}"}
+_N_PAIRS = f"pow(count_if(side = {INSIDE}), 2) / 2 + double(count_if(side = {LEFT})) * count_if(side = {RIGHT})"
 
 # The positions of the two ends of some links.
 Links = tuple[np.ndarray, np.ndarray]
@@ -103,7 +106,7 @@ class _Region(NamedTuple):
 
     def _tile_links(self, sets: ShingleSets, distances: np.ndarray, similarity: Similarity) -> Links:
         """Sets are compared only for the points with a pair that neither the pivots nor the sizes decide."""
-        left_sizes, right_sizes = sets.sizes[self.left, None], sets.sizes[self.right]
+        left_sizes, right_sizes = sets.n_shingles[self.left, None], sets.n_shingles[self.right]
         percent, reach = similarity.percent, similarity.radius + _ROUNDING
         possible = (100 * left_sizes >= percent * right_sizes) & (100 * right_sizes >= percent * left_sizes)
         possible, linked = np.triu(possible, 1) if self.is_cell else possible, np.zeros_like(possible)
@@ -145,26 +148,31 @@ def _join_in_task(region: pa.Table, similarity: Similarity) -> pa.Table:
     everyone = np.arange(len(points))
     halves = (everyone, everyone) if sides[0] == INSIDE else (everyone[sides == LEFT], everyone[sides == RIGHT])
     roots, n_links = everyone, np.zeros(len(points), np.int64)
-    for first, second in _Region(*halves).links(ShingleSets.from_arrow(region["shingles"]), similarity):
+    for first, second in _Region(*halves).links(ShingleSets.of_points(region), similarity):
         roots = merge_roots(roots, first, second)
         np.add.at(n_links, first, copies[second])
         np.add.at(n_links, second, copies[first])
     return pa.table({"point": points, "reaches": points[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _crowded_regions(points: DataFrame, max_load: int) -> DataFrame:
-    """The regions too heavy for a task, and into how many blocks of under half a task each side would fall."""
+def _weighed_regions(points: DataFrame, max_load: int) -> DataFrame:
+    """Every region's load, and into how many blocks of under half a task each side would fall."""
     block_load = 0.45 * max_load
-    regions = summarize(
+    return summarize(
         points,
         ["region"],
         n_points="count(*)",
         region_load="sum(load)",
+        region_pairs=_N_PAIRS,
         has_pairs=f"bit_or(side) IN ({INSIDE}, {LEFT | RIGHT})",
         left_blocks=f"int(ceil(sum(IF(side = {RIGHT}, 0, load)) / {block_load}))",
         right_blocks=f"int(ceil(sum(IF(side = {LEFT}, 0, load)) / {block_load}))",
     )
-    return regions.where(f"region_load > {max_load} AND n_points > {N_PIVOTS}")
+
+
+def _crowded_regions(points: DataFrame, max_load: int) -> DataFrame:
+    """The regions too heavy for a task."""
+    return _weighed_regions(points, max_load).where(f"region_load > {max_load} AND n_points > {N_PIVOTS}")
 
 
 def _placed_by_pivots(points: DataFrame, radius: float, level: int) -> DataFrame:
@@ -173,13 +181,13 @@ def _placed_by_pivots(points: DataFrame, radius: float, level: int) -> DataFrame
     lot = F.xxhash64("point", F.lit(level))
     pivots = (
         points.groupBy("region", blocks.alias("blocks"), F.pmod(lot, N_PIVOTS).alias("cell"))
-        .agg(F.min_by("shingles", F.struct(lot, "point")).alias("pivot"))
-        .selectExpr("region AS pivot_region", "explode(sequence(0, blocks - 1)) AS pivot_block", "cell", "pivot")
+        .agg(F.min_by(F.struct("n_shingles", "shingles"), F.struct(lot, "point")).alias("pivot"))
+        .selectExpr("region AS pivot_region", "explode(sequence(0, blocks - 1)) AS pivot_block", "cell", "pivot.*")
     )
     dealt = points.withColumn("block", F.pmod(F.hash("point"), blocks))
 
     def place(block: pa.Table, chosen: pa.Table) -> pa.Table:
-        sets, centres = map(ShingleSets.from_arrow, (block["shingles"], chosen.sort_by("cell")["pivot"]))
+        sets, centres = map(ShingleSets.of_points, (block, chosen.sort_by("cell")))
         homes, windows = cells_and_windows(1 - np.divide(*sets.compare(centres)), radius)
         near = as_lists(np.nonzero(windows)[1].astype(np.int32), offsets_of(windows.sum(axis=1)))
         return block.append_column("home", pa.array(homes, pa.int32())).append_column("near", near)
@@ -200,10 +208,12 @@ def _into_parts(placed: DataFrame) -> DataFrame:
 def _settle_balls(points: DataFrame, similarity: Similarity) -> tuple[list[DataFrame], DataFrame]:
     """The links within the dense balls of large cells, if any, and the regions that hold all other links.
 
-    Of such a cell there remain the points outside its ball, and the border between the ball and its window.
+    Of such a cell there remain the points outside its ball, and the border between the ball and its window. Rings are
+    measured on whole sets, so a block of differences is left to its task.
     """
-    sizes = summarize(points.where(f"side = {INSIDE}"), ["region"], n_points="count(*)")
-    large = sizes.where(f"n_points >= {CLOUD_POINTS}")
+    whole = f"bool_and(load = n_shingles + {POINT_LOAD})"
+    sizes = summarize(points.where(f"side = {INSIDE}"), ["region"], n_points="count(*)", whole=whole)
+    large = sizes.where(f"whole AND n_points >= {CLOUD_POINTS}").drop("whole")
     if large.isEmpty():
         return [], points
     ringed = stored(with_rings(lookup(points, large, ["region"]), similarity))
@@ -217,20 +227,27 @@ def _settle_balls(points: DataFrame, similarity: Similarity) -> tuple[list[DataF
     return [links], remaining.unionByName(balls.onto(points, ["region"], "left_anti"))
 
 
-def _split(points: DataFrame, radius: float, level: int) -> DataFrame:
+def _placed_by_lot(points: DataFrame, max_load: int, level: int) -> DataFrame:
+    """Reduce the sets to differences, and deal them into as few blocks as those need, each near all that face it."""
+    light = stored(with_sql(as_differences(points), _LOAD).select(*_POINT_COLUMNS))
+    block = f"int(pmod(xxhash64(point, {level}), IF(side = {RIGHT}, right_blocks, left_blocks)))"
+    facing = f"sequence(0, IF(side = {RIGHT}, left_blocks, right_blocks) - 1)"
+    return with_sql(lookup(light, _weighed_regions(light, max_load), ["region"]), {"home": block, "near": facing})
+
+
+def _split(points: DataFrame, radius: float, max_load: int, level: int) -> DataFrame:
     """Replace crowded regions by their parts.
 
-    Before any set is copied, the parts that the pivots would give are weighed. A region is cut by lot instead if one
-    of them is hardly lighter, or if they need more than twice the copies.
+    Before any set is copied, the parts that the pivots would give are weighed. A region is cut by lot instead if they
+    keep most of its pairs, if one of them is hardly lighter, or if they need more than twice the copies.
     """
     placed = stored(_placed_by_pivots(points.where("has_pairs"), radius, level))
-    region = ["region", "region_load", "left_blocks", "right_blocks"]
-    parts = summarize(_into_parts(placed), [*region, "part"], load="sum(load)")
-    stalled = f"max(load) > {STALLED_SHARE} * region_load OR sum(load) > (left_blocks + right_blocks) * region_load"
+    region = ["region", "region_load", "region_pairs", "left_blocks", "right_blocks"]
+    parts = summarize(_into_parts(placed), [*region, "part"], load="sum(load)", n_pairs=_N_PAIRS)
+    stalled = f"""greatest(sum(n_pairs) / region_pairs, max(load) / region_load) > {STALLED_SHARE}
+                  OR sum(load) > (left_blocks + right_blocks) * region_load"""
     judged = lookup(placed, summarize(parts, region, stalled=stalled).select("region", "stalled"), ["region"])
-    block = f"int(pmod(xxhash64(point, {level}), IF(side = {RIGHT}, right_blocks, left_blocks)))"
-    facing = f"sequence(0, IF(side = {RIGHT}, left_blocks, right_blocks) - 1)"
-    chosen = with_sql(judged, {"home": f"IF(stalled, {block}, home)", "near": f"IF(stalled, {facing}, near)"})
+    chosen = union_all([judged.where("NOT stalled"), _placed_by_lot(judged.where("stalled"), max_load, level)])
     return _into_parts(chosen).withColumn("region", F.col("part")).select(*_POINT_COLUMNS)
 
 
@@ -243,14 +260,14 @@ def voronoi_join(points: DataFrame, similarity: Similarity, max_load: int = MAX_
     No task gets a region of more than ``max_load``, except one of at most :data:`N_PIVOTS` huge points.
     """
     prepare_workers(points.sparkSession)
-    start = {"region": "string(region)", "side": str(INSIDE), "load": f"size(shingles) + {POINT_LOAD}"}
+    start = {"region": "string(region)", "side": str(INSIDE), "n_shingles": "bigint(size(shingles))", **_LOAD}
     points = stored(with_sql(points, start).select(*_POINT_COLUMNS))
     settled, points = _settle_balls(points, similarity)
     fitting = []
     while (too_heavy := _crowded_regions(points, max_load)).count():
         crowded = Facts(too_heavy)
         fitting.append(crowded.onto(points, ["region"], "left_anti"))
-        parts = stored(_split(crowded.onto(points, ["region"]), similarity.radius, level=len(fitting)))
+        parts = stored(_split(crowded.onto(points, ["region"]), similarity.radius, max_load, level=len(fitting)))
         in_balls, points = _settle_balls(parts, similarity)
         settled += in_balls
     regions = union_all([*fitting, points]).select(*_POINT_COLUMNS).groupBy("region")

@@ -134,6 +134,33 @@ def test_a_ball_its_window_and_the_points_beyond_equal_brute_force(spark, as_if_
     assert_rows([row[:4] for row in found], expected_groups(rows, Similarity()))
 
 
+@pytest.mark.parametrize("centre", [set(), {1, 2, 3, 4}, {2, 9}, set(range(50))])
+def test_differences_from_any_centre_compare_as_the_whole_sets_do(centre):
+    sets = [{1, 2, 3, 4}, {1, 2, 3}, {2, 3, 4, 5, 6}, {7}]
+    differences = pa.array([list(own ^ centre) for own in sets], pa.list_(pa.int64()))
+    points = ShingleSets.of_points(pa.table({"shingles": differences, "n_shingles": list(map(len, sets))}))
+    shared, united = points.compare(points.take(np.array([2, 0])))
+    assert shared.tolist() == [[len(own & sets[other]) for other in (2, 0)] for own in sets]
+    assert united.tolist() == [[len(own | sets[other]) for other in (2, 0)] for own in sets]
+
+
+def test_a_loose_cloud_sends_only_its_edits_to_the_borders(spark, as_if_large, monkeypatch):
+    copied, split = [], voronoi._split
+
+    def measured(*arguments, **options):
+        parts = split(*arguments, **options)
+        copied.append(parts.selectExpr("count(*) AS n_rows", "sum(size(shingles)) / sum(n_shingles) AS share").first())
+        return parts
+
+    monkeypatch.setattr(voronoi, "_split", measured)
+    base = prose(300, 1)
+    rows = with_odd_rows([base, *[mutated(base, 5, seed % 280) for seed in range(300)]])
+    found = near_duplicate_groups(documents(spark, rows), Similarity(), max_load=60_000).collect()
+    assert_rows([row[:4] for row in found], expected_groups(rows, Similarity()))
+    ((n_rows, share),) = copied
+    assert len(rows) < n_rows <= 2 * len(rows) and share < 0.2
+
+
 def test_no_pair_of_a_large_cloud_is_compared(spark, monkeypatch):
     def refuse(region, similarity):
         raise AssertionError(f"a task was given {len(region)} points to join")
