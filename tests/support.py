@@ -65,6 +65,23 @@ def local(table: DataFrame) -> pd.DataFrame:
     return table.toArrow().to_pandas()
 
 
+def _operators(plan):
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        yield from _operators(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+        return
+    yield plan
+    for place in range(plan.children().size()):
+        yield from _operators(plan.children().apply(place))
+
+
+def plan_metrics(table: DataFrame, operator: str, metric: str) -> list[int]:
+    """Compute ``table``, and give one ``metric`` of every such ``operator`` in its plan."""
+    table.collect()
+    nodes = _operators(table._jdf.queryExecution().executedPlan())
+    return [node.metrics().apply(metric).value() for node in nodes if node.nodeName() == operator]
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return (2, [_sort_key(item) for item in value])
