@@ -1,16 +1,18 @@
 import itertools
 import random
 import string
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gapfold.llm import jobs, jobs_sql, voronoi
+from gapfold.llm import frames, jobs, jobs_sql, near_duplicates, voronoi
 from gapfold.llm.components import connected_components
 from gapfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from gapfold.llm.shingles import ShingleSets, Similarity
+from gapfold.runtime import scratch_folder
 from tests.llm.corpus import (
     WORD,
     assert_clashing_columns_kept,
@@ -171,6 +173,24 @@ def test_no_pair_of_a_large_cloud_is_compared(spark, monkeypatch):
     assert_rows(groups, [(0, 39_999, 40_000)])
 
 
+def test_the_sets_of_a_corpus_of_near_copies_are_never_on_disk_together(spark, monkeypatch):
+    scratch, sizes, materialized = Path(scratch_folder(spark).removeprefix("file:")).parent, [], frames.materialized
+    earlier = set(scratch.glob("*/*.parquet"))
+
+    def measured(table):
+        kept = materialized(table)
+        sizes.append(sum(file.stat().st_size for file in set(scratch.glob("*/*.parquet")) - earlier))
+        return kept
+
+    monkeypatch.setattr(frames, "materialized", measured)
+    monkeypatch.setattr(near_duplicates, "MIN_PASS_SHINGLES", 1, raising=False)
+    texts = [" ".join(random.Random(seed).choices(string.ascii_lowercase, k=2_000)) for seed in range(60)]
+    rows = with_odd_rows([*texts, *[mutated(text, 30 + seed % 30, seed) for seed, text in enumerate(texts)]])
+    found = near_duplicate_groups(documents(spark, rows), Similarity()).collect()
+    assert_rows([row[:4] for row in found], expected_groups(rows, Similarity()))
+    assert max(sizes) < 8 * sum(row.n_shingles for row in found)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words, others = prose(24, 1).split(), prose(23, 2).split()
     at_threshold = [(5, " ".join(words)), (3, " ".join(words[:20])), (3, " ".join(words[:20])), (None, " ".join(words))]
