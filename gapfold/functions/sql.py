@@ -7,7 +7,7 @@ Arguments are column names or SQL expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 # The level that stands for a missing answer, and the texts that mean one.
 MISSING_LEVEL = "__MISSING__"
@@ -52,6 +52,12 @@ def sum_over(index: str, size: int, term: str) -> str:
     return f"aggregate(sequence(0, {size - 1}), 0D, (total, {index}) -> total + {term})"
 
 
+def total(terms: Sequence[str]) -> str:
+    """The sum of one or more terms, added by halves so that the expression stays shallow."""
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})" if half else f"({terms[0]})"
+
+
 def struct(**fields: str) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 

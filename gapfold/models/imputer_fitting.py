@@ -92,8 +92,11 @@ class _Descent:
         masked = self._masker.hide(rows.selectExpr("*", f"explode({repeats}) AS repeat_no"), "training")
         bits = field_bits(self._design.core)
         targets = sql.array(f"IF({sql.has_bit('hidden', bit)}, _z_{name}, NULL)" for name, bit in bits.items())
-        columns = ["fit_no", "holdout", "_values", "_slots", f"posexplode({targets}) AS (field, target)"]
-        return self._design.assemble(masked, "hidden").selectExpr(*columns).where("target IS NOT NULL")
+        # Masking and assembling in one generated method would be too long for the JVM to compile.
+        columns = [f"{sql.in_short_methods('fit_no')} AS fit_no", "holdout", "_values", "_level_slots"]
+        assembled = self._design.assemble(masked, "hidden").selectExpr(*columns, f"{targets} AS targets")
+        cells = assembled.selectExpr("*", "posexplode_outer(targets) AS (field, target)")
+        return cells.where("target IS NOT NULL").drop("targets")
 
     def curvatures(self, n_fits: int) -> np.ndarray:
         """Per fit and field, the mean products of the dense inputs over the first round's cells."""
@@ -101,22 +104,42 @@ class _Descent:
         grams = _gram_matrices(cells, ["fit_no", "field"], "_values", (n_fits, len(self._design.core), size, size))
         return grams / np.maximum(grams[..., :1, :1], 1)
 
-    def measure(self, weights: Mapping[int, np.ndarray], round_no: int) -> dict[int, np.ndarray]:
-        """Per fit, the sums of pull, cells and loss: each by holdout flag, field and slot."""
+    def _errors(self, weights: Mapping[int, np.ndarray], round_no: int) -> DataFrame:
+        """The hidden cells with the ``error`` of their guess. Its terms are spelled out, as a loop is not compiled."""
+        size, of_field = self._design.n_dense, f"{_own_weights(weights)}[field]"
+        terms = [f"_values[{place}] * _weights[{place}]" for place in range(size)]
+        terms += [f"{of_field}[_level_slots[{place}]]" for place in range(self._design.n_categories)]
+        cells = with_sql(self._hidden_cells(list(weights), round_no), {"_weights": f"slice({of_field}, 1, {size})"})
+        kept = ["fit_no", "holdout", f"{sql.in_short_methods('field')} AS field", "_values", "_level_slots"]
+        return cells.selectExpr(*kept, f"target - {sql.total(terms)} AS error")
+
+    def _slot_sums(self, weights: Mapping[int, np.ndarray], round_no: int) -> DataFrame:
+        """A cell counts once in the slot of each of its levels, and once in slot 0, which takes all dense ``pulls``."""
         bend = sql.literal(float(self._settings.delta))
-        guess = self._design.guess(f"{_own_weights(weights)}[field]")
-        errors = with_sql(self._hidden_cells(list(weights), round_no), {"error": f"target - {guess}"})
-        terms = errors.selectExpr("*", "posexplode_outer(IF(holdout, array(1D), _values)) AS (place, value)")
-        found = summarize(
-            with_sql(terms.where("value != 0"), {"slot": "_slots[place]"}),
+        terms = self._errors(weights, round_no).selectExpr(
+            "*",
+            f"greatest(-{bend}, least({bend}, error)) AS pull",
+            "explode_outer(IF(holdout, array(0), array(0) || _level_slots)) AS slot",
+        )
+        dense = [f"sum(_values[{place}] * pull) FILTER (WHERE slot = 0)" for place in range(self._design.n_dense)]
+        return summarize(
+            terms,
             ["fit_no", "holdout", "field", "slot"],
-            pull=f"sum(value * greatest(-{bend}, least({bend}, error)))",
+            pulls=f"IF(slot = 0 AND NOT holdout, {sql.array(dense)}, array(sum(pull)))",
             n="count(*)",
             loss=F.sum(huber("error", self._settings.delta)),
         )
+
+    def measure(self, weights: Mapping[int, np.ndarray], round_no: int) -> dict[int, np.ndarray]:
+        """Per fit, the sums of pull, cells and loss: each by holdout flag, field and slot.
+
+        Of the dense slots, only that of the constant has cells and loss.
+        """
         sums = {number: np.zeros((3, 2, *own.shape)) for number, own in weights.items()}
-        for row in found.collect():
-            sums[row.fit_no][:, int(row.holdout), row.field, row.slot] = row.pull, row.n, row.loss
+        for row in self._slot_sums(weights, round_no).collect():
+            own = sums[row.fit_no][:, int(row.holdout), row.field]
+            own[0, row.slot : row.slot + len(row.pulls)] = row.pulls
+            own[1:, row.slot] = row.n, row.loss
         return sums
 
     def step(self, weights: np.ndarray, curvatures: np.ndarray, pulls: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -8,8 +8,8 @@ import pytest
 from gapfold.errors import SettingsError
 from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import Folds
-from gapfold.models.imputer import ImputerSettings
-from gapfold.models.imputer_fitting import Progress
+from gapfold.models.imputer import Design, ImputerSettings
+from gapfold.models.imputer_fitting import Progress, _Descent
 from gapfold.models.imputer_runs import ImputerRun
 from gapfold.operators.cell_masks import CellMasker
 from gapfold.phone_use import CORE
@@ -17,7 +17,7 @@ from gapfold.plans import imputation, splits
 from gapfold.sources.tables import Tables
 from gapfold.sources.workspace import Workspace
 from gapfold.spec import TableSpec
-from tests.support import assert_rows, local
+from tests.support import assert_rows, local, plan_metrics
 
 SPEC = TableSpec("outcome", ("spend", "visits"), ("plan",), core=("spend",), leading=("spend",))
 TRUE_SPEND = "2 * visits + IF(plan = 'gold', 3, 0)"
@@ -61,6 +61,20 @@ def test_the_best_round_is_kept_and_beats_the_median(spark, small, tmp_path):
         assert report.valid_loss < 0.7 * report.median_loss
 
 
+def test_a_round_sums_the_gradient_without_a_row_per_weight(spark):
+    ids, design = np.arange(600), Design(["spend"], ["spend", "visits"], n_categories=1)
+    values = ["sin(id) AS spend", "sin(id) AS _z_spend", "cos(id) AS _z_visits", "array(int(5 + id % 2)) _level_slots"]
+    rows = spark.range(len(ids)).selectExpr("id", "int(id % 1) AS fit_no", "id < 0 AS holdout", *values)
+    descent = _Descent(rows, design, CellMasker(("spend",), {0: 1}, seed=1), ImputerSettings(masks_per_row=1))
+    weights = {0: np.linspace(-1, 1, 7)[None]}
+    inputs = np.stack(np.broadcast_arrays(1, 0, np.cos(ids), 0, 1, ids % 2 == 0, ids % 2 == 1))
+    errors = np.sin(ids) - weights[0][0] @ inputs
+    pulls, counts, losses = descent.measure(weights, 0)[0][:, 0, 0]
+    assert pulls == pytest.approx(inputs @ errors.clip(-1, 1)) and losses[0] == pytest.approx(huber(errors).sum())
+    assert list(counts[[0, 5, 6]]) == [600, 300, 300]
+    assert max(plan_metrics(descent._slot_sums(weights, 0), "Generate", "numOutputRows")) == 2 * len(ids)
+
+
 def test_patience_counts_rounds_without_a_clearly_lower_holdout_loss():
     progress, settings, ended = Progress(np.zeros(1)), ImputerSettings(patience=2), []
     for number, loss in enumerate([0.5, 0.4, 0.4 - 1e-13, 0.45], start=1):
