@@ -7,6 +7,9 @@ one whole. Both tables may repeat rows.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +17,16 @@ from gapfold.functions.numeric import is_finite
 from gapfold.operators.lookups import Facts, lookup
 from gapfold.operators.reshape import summarize, union_named, with_sql
 from gapfold.operators.validation import require_clean, require_none, run_checks
-from gapfold.runtime import checkpointed, materialized
+from gapfold.runtime import checkpointed, materialized, shuffle_partitions
 
 FOLD_KEY = ["run_id", "random_state", "fold"]
 WRITE_KEY = [*FOLD_KEY, "written_at"]
 
+# A task groups about so many predictions, however large the table is.
+ROWS_PER_TASK = 1_000_000
+# With a smaller share of distinct rows, the copies of a single one might swamp a task.
+MIN_DISTINCT_SHARE = 0.9
+
 
 def distinct_predictions(run_predictions: DataFrame) -> DataFrame:
     """One row per run, split and id. Copies collapse in each map task before the shuffle."""
@@ -36,6 +44,19 @@ def latest_writes(fold_predictions: DataFrame) -> DataFrame:
     return summarize(fold_predictions, FOLD_KEY, written_at="max(written_at)")
 
 
+def _dealt_by_id(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` in tasks of bounded size, where grouping by id and joining on it need no further shuffle.
+
+    Rows with the same ``key`` are copies. Collapsing them first holds a whole input split in memory, so that is done
+    only if there are many.
+    """
+    sketch = F.hll_sketch_agg(F.xxhash64(*key))
+    n_rows, n_distinct = rows.agg(F.count("*"), F.hll_sketch_estimate(sketch)).first()
+    if n_distinct < MIN_DISTINCT_SHARE * n_rows:
+        rows = rows.dropDuplicates(list(key))
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), math.ceil(n_distinct / ROWS_PER_TASK)), "id")
+
+
 class CurrentWrites:
     """Each fold's newest write, of all runs or only of those in ``runs``.
 
@@ -59,8 +80,9 @@ class CurrentWrites:
 
     def scored(self, labels: DataFrame) -> DataFrame:
         """The distinct validation rows, with the columns of ``labels``; unknown ids drop out."""
-        valid = self.rows("split = 'valid'").drop("split")
-        return valid.dropDuplicates(["run_no", "random_state", "fold", "id"]).join(labels, "id")
+        key = ["run_no", "random_state", "fold", "id"]
+        valid = _dealt_by_id(self.rows("split = 'valid'").drop("split"), key)
+        return valid.dropDuplicates(key).join(labels, "id")
 
     def runs(self) -> DataFrame:
         return self.table.select("run_id", "run_no").distinct()
