@@ -38,3 +38,9 @@ def test_the_copies_of_a_much_repeated_row_are_not_shuffled(spark):
     rows = fold_rows(spark.range(5_000).selectExpr("IF(id < 100, id, 0) AS id"))
     scored = CurrentWrites(rows).scored(labels_of(spark.range(100)))
     assert scored.count() == 200 and max(shuffle_sizes(scored)) < 1_000
+
+
+def test_one_shuffle_drops_repeats_joins_the_labels_and_averages_the_seeds(spark, as_if_large):
+    ids = spark.range(1_000)
+    scored = CurrentWrites(fold_rows(ids)).scored(labels_of(ids))
+    assert sum(shuffle_sizes(predictions.with_mean_rows(scored))) < 2_000 + 1_000 + 100
