@@ -110,8 +110,9 @@ def _average_per_id(writes: CurrentWrites) -> DataFrame:
     Validation rows are first grouped without their fold, which drops repeats and also exposes an id that
     one seed held out twice. Such an id counts 0 models.
     """
+    rows = _dealt_by_id(writes.rows(), ["run_no", "random_state", "fold", "split", "id"])
     per_model = summarize(
-        with_sql(writes.rows(), {"test_fold": "IF(split = 'valid', NULL, fold)"}),
+        with_sql(rows, {"test_fold": "IF(split = 'valid', NULL, fold)"}),
         ["run_no", "split", "id", "random_state", "test_fold"],
         prediction="first(prediction)",
         twice="min(fold) < max(fold)",

@@ -44,3 +44,10 @@ def test_one_shuffle_drops_repeats_joins_the_labels_and_averages_the_seeds(spark
     ids = spark.range(1_000)
     scored = CurrentWrites(fold_rows(ids)).scored(labels_of(ids))
     assert sum(shuffle_sizes(predictions.with_mean_rows(scored))) < 2_000 + 1_000 + 100
+
+
+def test_the_folds_of_a_run_are_averaged_in_one_shuffle(spark, as_if_large):
+    ids = spark.range(1_000)
+    averaged = predictions._average_per_id(CurrentWrites(fold_rows(ids))).join(labels_of(ids), "id", "left")
+    assert sum(shuffle_sizes(averaged)) < 2_000 + 1_000 + 100
+    assert averaged.where("prediction = 0.375 AND models = 2").count() == 1_000
