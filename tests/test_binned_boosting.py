@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from gapfold.models import binned_boosting, trees
 from gapfold.models.boosting import Ensemble
 from gapfold.models.classifiers import Classifier, ModelInputs
+from gapfold.models.search import Search
 from gapfold.models.trees import TreeSettings
+from gapfold.plans import selection
+from gapfold.plans.training import RAW
 from gapfold.runtime import materialized
 from gapfold.sources import files
 from tests.support import assert_rows, settings
@@ -93,3 +96,26 @@ def test_early_stopping_bins_the_rows_once_and_stops_where_mllib_does(rows, binn
     curve = [auc for aucs in at_once.aucs_from(0, holdout) for auc in aucs]
     assert model.holdout_curve == pytest.approx(curve) and trees.until_patience_ends(curve, 2) == curve
     assert 6 < model.n_trees == curve.index(max(curve)) + 1 == len(curve) - 2 and len(binnings) == 1
+
+
+def test_models_side_by_side_equal_those_fitted_alone_and_draw_their_samples(rows, binned):
+    whole = replace(SETTINGS, n_trees=2, depth=2)
+    sampled = replace(SETTINGS, n_trees=3, row_fraction=0.5, feature_fraction=0.4)
+    for own, model in zip([whole, sampled], trees.fit_side_by_side(rows, INPUTS, [whole, sampled], 1), strict=True):
+        assert model.n_trees == own.n_trees
+        assert_rows(scores(model, rows), scores(own.fit(rows, INPUTS, 1), rows))
+    with binned_boosting.BinnedBoosting(rows, 3_000, [replace(sampled, depth=1, learning_rate=0.001)], 1) as boosting:
+        boosting.grow_to(3)
+    sizes = {tree["sums"][0, 0] for tree in boosting._trees[0]}
+    assert len(sizes) == 3 and all(1_350 < size < 1_650 for size in sizes)
+
+
+def test_the_trials_of_a_search_share_their_passes(spark, tiny, binned, monkeypatch):
+    passes, measure = [], binned_boosting.BinnedBoosting._measure
+    monkeypatch.setattr(
+        binned_boosting.BinnedBoosting, "_measure", lambda self, levels: passes.append(levels) or measure(self, levels)
+    )
+    search = Search(n_trials=3, n_folds=2, n_trees=(2, 2), depth=(2, 2), min_leaf_rows=(2, 4))
+    trials = selection.tune_parameters(spark, tiny, recipe=RAW, search=search).collect()
+    assert [len(levels) for levels in passes] == [3] * (2 * 2 * 2)
+    assert [trial.candidate_rank for trial in trials] == [1, 2, 3] and trials[0].oof_auc > 0.7
