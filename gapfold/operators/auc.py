@@ -47,24 +47,36 @@ def _combine_ranges(ranges: DataFrame, by: Sequence[str], **extras: str) -> Data
     )
 
 
-def _ranged_tallies(rows: DataFrame, by: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
+def _ranged_tallies(
+    rows: DataFrame, by: Sequence[str], details: Sequence[str] = (), n_tasks: int | None = None
+) -> DataFrame:
     """Class counts per group, ``details`` and distinct score, numbered by ascending ``range`` of scores.
 
     Rows are reduced in the map tasks, so ties cost nothing. Range partitioning then splits large groups
     evenly, however their scores are distributed. Its bounds are fixed before the shuffle, so a retried
-    task gets the same range again.
+    task gets the same range again. With ``n_tasks`` there are so many ranges, each sorted by a task of its own.
+    Otherwise Spark merges them by their compressed size, which is a fraction of what sorting them takes.
     """
     tallies = summarize(rows, [*by, *details, "prediction"], **_CLASS_COUNTS)
+    if n_tasks:
+        ranged = tallies.repartitionByRange(n_tasks, *by, "prediction").withColumn("range", F.spark_partition_id())
+        return ranged.repartitionById(n_tasks, "range")
     ranged = tallies.repartitionByRange(*by, "prediction").withColumn("range", F.spark_partition_id())
     return ranged.repartition(*by, "range")
 
 
+def _sum_of_products(so_far: str, count: str) -> str:
+    """Decimals are slow, and only a score that several rows share needs them."""
+    single = f"sum(IF({count} = 1, {so_far}, 0))"
+    return f"({_wide(single)} + coalesce(sum({_wide(so_far)} * {count}) FILTER (WHERE {count} > 1), 0))"
+
+
 def _wins_within_ranges(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Twice the wins plus the ties are the pairs not lost, plus all pairs, less the pairs not won."""
     ascending = Window.partitionBy(*by, "range").orderBy("prediction")
     running = tallies.withColumns({f"{name}_so_far": F.sum(name).over(ascending) for name in _CLASS_COUNTS})
-    not_lost = f"sum({_wide('negatives_so_far')} * positives)"
-    not_won = f"sum({_wide('positives_so_far')} * negatives)"
+    not_lost = _sum_of_products("negatives_so_far", "positives")
+    not_won = _sum_of_products("positives_so_far", "negatives")
     return summarize(
         running,
         [*by, "range"],
@@ -75,9 +87,9 @@ def _wins_within_ranges(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact AUC: one row per group with ``n``, ``n_positive`` and ``auc``."""
-    return _combine_ranges(_wins_within_ranges(_ranged_tallies(rows, by), by), by)
+def roc_auc(rows: DataFrame, by: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """Exact AUC: one row per group with ``n``, ``n_positive`` and ``auc``. ``n_tasks`` share the sorting evenly."""
+    return _combine_ranges(_wins_within_ranges(_ranged_tallies(rows, by, n_tasks=n_tasks), by), by)
 
 
 def _logit_bin(score: str) -> str:
@@ -126,12 +138,14 @@ def approximate_auc(rows: DataFrame, by: Sequence[str], tolerance: float = 0.001
     return settled.unionByName(roc_auc(lookup(rows, unsettled, by, "left_semi"), by))
 
 
-def sliced_auc(by: Sequence[str], *sources: tuple[DataFrame, Mapping[str, str]]) -> DataFrame:
+def sliced_auc(
+    by: Sequence[str], *sources: tuple[DataFrame, Mapping[str, str]], n_tasks: int | None = None
+) -> DataFrame:
     """Exact AUC per group, ``slicing`` and ``slice``, for any number of overlapping slices at once.
 
     Each source is a table and its named slicings. A slicing is an integer SQL expression: rows with the
     same value share a slice, and a null leaves the row out. Rows are repeated for their slices only
-    after the shuffles.
+    after the shuffles. ``n_tasks`` share the sorting of a source evenly.
     """
     names = [name for _, slicings in sources for name in slicings]
     key = [*by, "slicing", "slice"]
@@ -139,7 +153,7 @@ def sliced_auc(by: Sequence[str], *sources: tuple[DataFrame, Mapping[str, str]])
     def ranges_of(rows: DataFrame, slicings: Mapping[str, str]) -> DataFrame:
         slices = {f"_slice_{name}": f"bigint({value})" for name, value in slicings.items()}
         tags = sql.array(sql.struct(slicing=str(names.index(name)), slice=f"_slice_{name}") for name in slicings)
-        tallies = _ranged_tallies(with_sql(rows, slices), by, list(slices))
+        tallies = _ranged_tallies(with_sql(rows, slices), by, list(slices), n_tasks)
         return _wins_within_ranges(tallies.selectExpr("*", f"inline({tags})").where("slice IS NOT NULL"), key)
 
     aucs = _combine_ranges(union_all(ranges_of(*source) for source in sources), key)

@@ -84,6 +84,12 @@ class CurrentWrites:
         valid = _dealt_by_id(self.rows("split = 'valid'").drop("split"), key)
         return valid.dropDuplicates(key).join(labels, "id")
 
+    @property
+    def n_tasks(self) -> int | None:
+        """Over how many tasks to sort these predictions; None if they are few enough to leave that to Spark."""
+        needed = math.ceil(self._fold_predictions.count() / ROWS_PER_TASK)
+        return max(needed, shuffle_partitions(self.table.sparkSession)) if needed > 1 else None
+
     def runs(self) -> DataFrame:
         return self.table.select("run_id", "run_no").distinct()
 
@@ -99,9 +105,12 @@ def with_mean_rows(scored: DataFrame) -> DataFrame:
     """
     own = ("random_state", "fold", "prediction")
     keys = [name for name in scored.columns if name not in own]
-    per_id = summarize(scored, keys, models=F.collect_list(F.struct(*own)), mean="avg(prediction)")
-    mean_row = "struct(int(NULL) AS random_state, int(NULL) AS fold, mean AS prediction)"
-    return per_id.selectExpr(*keys, f"inline(array_append(models, {mean_row}))")
+    models = Window.partitionBy("id", *[name for name in keys if name != "id"]).orderBy("random_state", "fold")
+    mean = F.avg("prediction").over(models.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = scored.select("*", mean.alias("_mean"), F.row_number().over(models).alias("_place"))
+    own_row = f"struct({', '.join(own)})"
+    mean_row = "struct(int(NULL) AS random_state, int(NULL) AS fold, _mean AS prediction)"
+    return placed.selectExpr(*keys, f"inline(IF(_place = 1, array({own_row}, {mean_row}), array({own_row})))")
 
 
 def _average_per_id(writes: CurrentWrites) -> DataFrame:

@@ -75,8 +75,10 @@ def _with_means(
     return with_mean_rows(scored), for_means | dict(of_models)
 
 
-def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec: TableSpec) -> DataFrame:
-    """All summary metrics of each group, from one grouped AUC.
+def scorecard(
+    scored: DataFrame, by: Sequence[str], population: DataFrame, spec: TableSpec, n_tasks: int | None = None
+) -> DataFrame:
+    """All summary metrics of each group, from one grouped AUC whose sorting ``n_tasks`` share evenly.
 
     ``population`` is the table whose missingness the pattern AUCs are weighted by, usually test. If
     the rows carry ``random_state`` and ``fold``, the headline metrics use each id's mean prediction
@@ -85,7 +87,7 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
     slicings = completeness_slicings(spec) | {"pattern": "bits"}
     del slicings["core_complete"]
     source = _with_means(scored, slicings, _MODEL_SLICINGS) if "fold" in scored.columns else (scored, slicings)
-    aucs = with_pattern_weights(sliced_auc(by, source), population, spec)
+    aucs = with_pattern_weights(sliced_auc(by, source, n_tasks=n_tasks), population, spec)
     if_complete = f"IF(slice = {complete_bits(spec.core)}, auc, NULL)"
     return aucs.groupBy(*by).agg(
         F.max(of_slicing("overall", "n")).alias("n"),
@@ -99,9 +101,9 @@ def scorecard(scored: DataFrame, by: Sequence[str], population: DataFrame, spec:
     )
 
 
-def seed_aucs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def seed_aucs(scored: DataFrame, by: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """The AUC of each 'seed' slice, and the 'overall' AUC of the ids' mean predictions."""
-    return sliced_auc(by, _with_means(scored, {"overall": subset("true")}, {"seed": "random_state"}))
+    return sliced_auc(by, _with_means(scored, {"overall": subset("true")}, {"seed": "random_state"}), n_tasks=n_tasks)
 
 
 @dataclass(frozen=True)

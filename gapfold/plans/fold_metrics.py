@@ -26,7 +26,7 @@ def fold_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation AUC of every fold model of every run."""
     tables = Tables(spark, tables_dir)
     writes = CurrentWrites(tables["fold_predictions"])
-    aucs = roc_auc(writes.scored(tables.labels()), [*_RUN, "random_state", "fold"])
+    aucs = roc_auc(writes.scored(tables.labels()), [*_RUN, "random_state", "fold"], writes.n_tasks)
     return writes.named(aucs).withColumnRenamed("n", "n_valid")
 
 
@@ -57,7 +57,7 @@ def seed_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     writes = CurrentWrites(tables["fold_predictions"])
     run = Window.partitionBy(*_RUN)
     return writes.named(
-        seed_aucs(writes.scored(tables.labels().drop("bits")), _RUN)
+        seed_aucs(writes.scored(tables.labels().drop("bits")), _RUN, writes.n_tasks)
         .select(
             *_RUN,
             of_slicing("seed", "slice").cast("int").alias("random_state"),
@@ -76,7 +76,7 @@ def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     runs = completed(tables.manifests()).select("run_id", "slug")
     writes = CurrentWrites(tables["fold_predictions"], runs)
-    metrics = writes.named(scorecard(writes.scored(tables.labels()), _RUN, tables.test, SPEC))
+    metrics = writes.named(scorecard(writes.scored(tables.labels()), _RUN, tables.test, SPEC, writes.n_tasks))
     return runs.join(metrics, "run_id").drop("top3_incomplete_auc")
 
 
@@ -90,7 +90,7 @@ def top_trials(
     tables = Tables(spark, tables_dir)
     trials = tables.manifests().dropna(subset=["study", "trial_number"])
     writes = CurrentWrites(tables["fold_predictions"], completed(trials))
-    aucs = writes.named(roc_auc(writes.scored(tables.labels()), _RUN))
+    aucs = writes.named(roc_auc(writes.scored(tables.labels()), _RUN, writes.n_tasks))
     described = trials.select("study", "run_id", "trial_number", "status", "params.*")
     scored = checkpointed(described.join(aucs, "run_id", "left"))
     best_first = [F.desc_nulls_last("auc"), "trial_number", "run_id"]
@@ -107,7 +107,7 @@ def rank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = completed(tables.manifests()).where(number != "").select("run_id", rank_search)
     writes = CurrentWrites(tables["fold_predictions"], runs)
     metrics = writes.named(
-        seed_aucs(writes.scored(tables.labels().drop("bits")), _RUN)
+        seed_aucs(writes.scored(tables.labels().drop("bits")), _RUN, writes.n_tasks)
         .groupBy(*_RUN)
         .agg(F.max(of_slicing("overall")).alias("oof_auc"), *auc_spread("seed"))
     )

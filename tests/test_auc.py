@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gapfold.operators.auc import approximate_auc, roc_auc, sliced_auc, subset
+from gapfold.operators.auc import _ranged_tallies, _wins_within_ranges, approximate_auc, roc_auc, sliced_auc, subset
 from gapfold.plans import run_metrics
 from tests.support import assert_rows, frame, pairwise_auc, settings
 
@@ -73,3 +73,17 @@ def test_screening_agrees_with_the_exact_summary(spark, small, odd):
         exact = {row.run_id: row.auc for row in run_metrics.run_auc_summary(spark, folder).collect()}
         screened = {row.run_id: row.auc for row in run_metrics.approx_run_auc(spark, folder).collect()}
         assert screened == pytest.approx(exact, abs=0.001)
+
+
+def test_a_given_number_of_tasks_share_the_sorting_evenly_and_change_no_result(spark):
+    expected = [(run, *values) for run, values in EXPECTED.items()]
+    assert_rows(roc_auc(frame(spark, SCHEMA, ROWS), ["run"], n_tasks=13), expected)
+    scores = spark.range(13_000).selectExpr("id % 2 AS label", "sin(id) AS prediction")
+    sizes = _ranged_tallies(scores, [], n_tasks=13).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 13 and max(size for _, size in sizes) < 1_500
+
+
+def test_pairs_of_tied_rows_may_outgrow_64_bits(spark):
+    many, schema = 4_000_000_000, "range int, prediction double, positives bigint, negatives bigint"
+    tallies = frame(spark, schema, [(0, 0.1, 0, many), (0, 0.2, 1, 1), (0, 0.3, many, 0)])
+    assert _wins_within_ranges(tallies, []).first().half_wins == 2 * many * (many + 1) + 2 * many + 1

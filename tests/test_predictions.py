@@ -51,3 +51,17 @@ def test_the_folds_of_a_run_are_averaged_in_one_shuffle(spark, as_if_large):
     averaged = predictions._average_per_id(CurrentWrites(fold_rows(ids))).join(labels_of(ids), "id", "left")
     assert sum(shuffle_sizes(averaged)) < 2_000 + 1_000 + 100
     assert averaged.where("prediction = 0.375 AND models = 2").count() == 1_000
+
+
+def test_seeds_are_averaged_without_collecting_lists(spark):
+    ids = spark.range(100)
+    rows = predictions.with_mean_rows(CurrentWrites(fold_rows(ids)).scored(labels_of(ids)))
+    counts = rows.groupBy("random_state", "prediction").count().collect()
+    assert set(map(tuple, counts)) == {(1, 0.25, 100), (2, 0.5, 100), (None, 0.375, 100)}
+    assert plan_metrics(rows, "ObjectHashAggregate", "numOutputRows") == []
+
+
+def test_more_predictions_are_sorted_by_more_tasks(spark, monkeypatch):
+    assert CurrentWrites(fold_rows(spark.range(8_000))).n_tasks is None
+    monkeypatch.setattr(predictions, "ROWS_PER_TASK", 400)
+    assert [CurrentWrites(fold_rows(spark.range(n_ids))).n_tasks for n_ids in (2_000, 8_000)] == [10, 40]
