@@ -99,7 +99,7 @@ def _recomputed_metrics(tables: Tables, runs: DataFrame) -> DataFrame:
 
     def from_folds() -> DataFrame:
         writes = CurrentWrites(tables["fold_predictions"], runs)
-        metrics = scorecard(writes.scored(tables.labels()), ["run_no"], tables.test, SPEC)
+        metrics = scorecard(writes.scored(tables.labels()), ["run_no"], tables.test, SPEC, writes.n_tasks)
         return located(writes.named(metrics), "fold_predictions")
 
     def from_averages() -> DataFrame:
