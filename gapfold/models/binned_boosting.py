@@ -119,7 +119,7 @@ class _Tree:
 
     @property
     def level(self) -> Level:
-        return Level(self.nodes, self.depth, self.wanted, self._settings.row_fraction, self._seed)
+        return Level(self.nodes, self.wanted, self._settings.row_fraction, self._seed)
 
     def _gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The drop in the residuals' variance by node, input and bin; 0 for a split that the settings rule out."""
@@ -244,7 +244,7 @@ class BinnedBoosting:
             for model, sums in self._measure(levels).items():
                 trees[model].split(sums)
             self._release(n_kept=1)
-        steps = {model: (tree.nodes, tree.depth, self._weight(model, self._n_rounds)) for model, tree in trees.items()}
+        steps = {model: (tree.nodes, self._weight(model, self._n_rounds)) for model, tree in trees.items()}
         self._blocks = self._blocks.map(lambda block: block.with_trees(steps))
         for model, tree in trees.items():
             self._trees[model].append(tree.nodes)

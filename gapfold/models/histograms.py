@@ -11,6 +11,8 @@ import numpy as np
 
 # Inputs are counted jointly in tables of at most so many cells, which stay in the processor's cache.
 MAX_JOINT_CELLS = 1 << 14
+# A cell must be cleared and summed up, which pays only if it gets about so many rows.
+ROWS_PER_JOINT_CELL = 3
 
 # One record per node, the root first. Rows whose bin of the input at ``place`` is above ``cut`` go to the node after
 # ``left``. A leaf is its own ``left``, with a cut that no bin exceeds.
@@ -40,23 +42,23 @@ def thresholds(values: np.ndarray, weights: np.ndarray, max_bins: int) -> list[f
     return cuts
 
 
-def _bundles(n_bins: Sequence[int], room: int) -> Iterator[list[int]]:
-    """The inputs in groups whose combinations of bins number at most ``room``, or alone."""
-    bundle, n_cells = [], 1
-    for place in sorted(range(len(n_bins)), key=n_bins.__getitem__):
-        if bundle and n_cells * n_bins[place] > room:
-            yield bundle
-            bundle, n_cells = [], 1
-        bundle.append(place)
-        n_cells *= n_bins[place]
-    yield bundle
+def _bundles(n_bins: Sequence[int], room: int) -> list[list[int]]:
+    """The inputs that have a cut, in few groups whose combinations of bins number at most ``room``, or alone."""
+    bundles, n_cells = [], []
+    for place in sorted(np.flatnonzero(np.array(n_bins) > 1).tolist(), key=n_bins.__getitem__, reverse=True):
+        own = next((at for at, size in enumerate(n_cells) if size * n_bins[place] <= room), len(bundles))
+        if own == len(bundles):
+            bundles.append([])
+            n_cells.append(1)
+        bundles[own].append(place)
+        n_cells[own] *= n_bins[place]
+    return bundles
 
 
 class Level(NamedTuple):
     """A tree's ``nodes`` so far, the ``wanted`` ones, and the share and seed of the rows that it is fitted to."""
 
     nodes: np.ndarray
-    depth: int
     wanted: np.ndarray
     row_fraction: float
     seed: Sequence[int]
@@ -76,19 +78,26 @@ class Block:
     weights: np.ndarray | None
     margins: Mapping[int, np.ndarray] = field(default_factory=dict)
 
-    def _leaves(self, nodes: np.ndarray, depth: int, rows: np.ndarray) -> np.ndarray:
-        starts, reached = nodes["place"] * len(self.signs), np.zeros(len(rows), np.intp)
-        for _ in range(depth):
-            own_bins = self.bins.take(starts.take(reached) + rows)
-            reached = nodes["left"].take(reached) + (own_bins > nodes["cut"].take(reached))
-        return reached
-
-    def with_trees(self, trees: Mapping[int, tuple[np.ndarray, int, float]]) -> Block:
-        """Add one tree, given by its nodes, depth and weight, to each model's margins. Other models are dropped."""
-        rows, margins = np.arange(len(self.signs)), {}
-        for model, (nodes, depth, weight) in trees.items():
-            steps = (weight * node_values(nodes)).take(self._leaves(nodes, depth, rows))
-            margins[model] = self.margins.get(model, 0.0) + steps
+    def _leaves(self, nodes: np.ndarray, among: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Every leaf with a flag for each of its rows. Comparing whole columns is quicker than following each row."""
+        splits, pending = nodes[["place", "cut", "left"]].tolist(), [(0, among)]
+        while pending:
+            node, inside = pending.pop()
+            place, cut, left = splits[node]
+            if left == node:
+                yield node, inside
+            else:
+                above = inside & (self.bins[place] > cut)
+                pending += [(left, inside ^ above), (left + 1, above)]
+
+    def with_trees(self, trees: Mapping[int, tuple[np.ndarray, float]]) -> Block:
+        """Add one tree, given by its nodes and weight, to each model's margins. Other models are dropped."""
+        margins = {}
+        for model, (nodes, weight) in trees.items():
+            reached = np.zeros(len(self.signs), np.min_scalar_type(len(nodes)))
+            for leaf, inside in self._leaves(nodes, np.ones(len(reached), bool)):
+                reached += inside * reached.dtype.type(leaf)
+            margins[model] = self.margins.get(model, 0.0) + (weight * node_values(nodes)).take(reached)
         return replace(self, margins=margins)
 
     def _residuals(self, model: int, rows: np.ndarray) -> np.ndarray:
@@ -99,33 +108,40 @@ class Block:
         with np.errstate(over="ignore"):
             return 4 * signs / (1 + np.exp(2 * signs * self.margins[model].take(rows)))
 
+    def _cells(self, bundle: Sequence[int]) -> np.ndarray:
+        """The number of every row's combination of bins."""
+        cells = self.bins[bundle[0]].astype(np.min_scalar_type(math.prod(self.n_bins[place] for place in bundle)))
+        for place in bundle[1:]:
+            cells *= self.n_bins[place]
+            cells += self.bins[place]
+        return cells
+
     def histograms(self, model: int, level: Level) -> np.ndarray:
         """The sums of rows, weights and weighted residuals, each by wanted node, input and bin."""
-        rows, n_slots = np.arange(len(self.signs)), len(level.wanted)
+        drawn, wanted = np.ones(len(self.signs), bool), level.wanted.tolist()
         if level.row_fraction < 1:
-            draws = np.random.default_rng([*level.seed, *self.key]).random(len(rows))
-            rows = np.flatnonzero(draws < level.row_fraction)
-        slot_of = np.full(len(level.nodes), -1, np.int32)
-        slot_of[level.wanted] = np.arange(n_slots)
-        slots = slot_of.take(self._leaves(level.nodes, level.depth, rows))
-        chosen = np.flatnonzero(slots >= 0)
-        rows, slots = rows.take(chosen), slots.take(chosen)
-
-        bins = self.bins if len(rows) == len(self.signs) else self.bins.take(rows, axis=1)
-        terms = [None, self._residuals(model, rows)]
-        if self.weights is not None:
-            weights = self.weights.take(rows)
-            terms = [None, weights, weights * terms[1]]
-        sums = np.zeros((len(terms), n_slots, len(bins), max(self.n_bins)))
-        for bundle in _bundles(self.n_bins, min(MAX_JOINT_CELLS, len(rows) // 2) // n_slots):
-            cells = slots.copy()
-            for place in bundle:
-                cells *= self.n_bins[place]
-                cells += bins[place]
-            cells, n_cells = cells.astype(np.intp), n_slots * math.prod(self.n_bins[place] for place in bundle)
-            joint = np.array([np.bincount(cells, term, n_cells) for term in terms], float)
+            drawn = np.random.default_rng([*level.seed, *self.key]).random(len(drawn)) < level.row_fraction
+        members = {leaf: np.flatnonzero(own) for leaf, own in self._leaves(level.nodes, drawn) if leaf in wanted}
+        rows = np.concatenate([members[node] for node in wanted])
+        slots = np.repeat(np.arange(len(wanted)), [len(members[node]) for node in wanted])
+
+        # As the two parts of a complex number, weight and residual are added in one sweep.
+        terms = np.empty(len(rows), complex)
+        terms.real = 1 if self.weights is None else self.weights.take(rows)
+        terms.imag = terms.real * self._residuals(model, rows)
+        sums = np.zeros((3, len(wanted), len(self.n_bins), max(self.n_bins)))
+        totals = [np.bincount(slots, term, len(wanted)) for term in (None, terms.real, terms.imag)]
+        sums[..., 0] = np.array(totals)[..., None]
+        for bundle in _bundles(self.n_bins, min(MAX_JOINT_CELLS, len(rows) // ROWS_PER_JOINT_CELL) // len(wanted)):
+            n_cells, cells = math.prod(self.n_bins[place] for place in bundle), self._cells(bundle)
+            cells = cells if len(rows) == len(cells) else cells.take(rows)
+            cells = cells.astype(np.intp) if len(wanted) == 1 else slots * n_cells + cells
+            both = np.zeros(len(wanted) * n_cells, complex)
+            np.add.at(both, cells, terms)
+            counts = both.real if self.weights is None else np.bincount(cells, minlength=len(both))
+            joint = np.array([counts, both.real, both.imag])
             for place in bundle:
-                joint = joint.reshape(len(terms), n_slots, self.n_bins[place], -1)
-                sums[:, :, place, : self.n_bins[place]] = joint.sum(axis=3)
-                joint = joint.sum(axis=2)
-        return sums[[0, 0, 1]] if self.weights is None else sums
+                joint = joint.reshape(3, len(wanted), self.n_bins[place], -1)
+                sums[:, :, place, : self.n_bins[place]] = np.einsum("tsbr->tsb", joint)
+                joint = np.einsum("tsbr->tsr", joint)
+        return sums
