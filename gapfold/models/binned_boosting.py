@@ -204,16 +204,25 @@ class BinnedBoosting:
     """One model for each of ``settings``, which agree on ``max_bins``, grown on the same ``n_rows`` training rows.
 
     Those have ``features``, ``label`` and ``weight``, and may have a uniform ``draw`` that picks the rows for the bins'
-    bounds. Use it in a ``with`` block, whose end frees the blocks.
+    bounds. With ``places``, each model reads only the inputs at its own. Use it in a ``with`` block, whose end frees
+    the blocks.
     """
 
-    def __init__(self, training: DataFrame, n_rows: int, settings: Sequence[TreeSettings], seed: int):
+    def __init__(
+        self,
+        training: DataFrame,
+        n_rows: int,
+        settings: Sequence[TreeSettings],
+        seed: int,
+        places: Sequence[Sequence[int]] | None = None,
+    ):
         self.spark, self._settings, self._seed = training.sparkSession, settings, seed
         supply_package(self.spark)
         columns = ["_inputs AS inputs", "double(label) AS label", "double(weight) AS weight"]
         rows = with_input_array(training).selectExpr(*columns, *{"draw"}.intersection(training.columns))
         (max_bins,) = {own.max_bins for own in settings}
         self._bounds = _bounds(rows, n_rows, max_bins, seed)
+        self._places = places or [range(len(self._bounds))] * len(settings)
         self._blocks = _blocks(rows.drop("draw").coalesce(math.ceil(n_rows / ROWS_PER_TASK)), self._bounds)
         self._merge_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), MAX_MERGED_AT_ONCE)))
         self._trees: list[list[np.ndarray]] = [[] for _ in settings]
@@ -235,7 +244,10 @@ class BinnedBoosting:
         return float(self._settings[model].learning_rate) if round_no else 1.0
 
     def _measure(self, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
-        sums = self._blocks.map(lambda block: {model: block.histograms(model, own) for model, own in levels.items()})
+        places = self._places
+        sums = self._blocks.map(
+            lambda block: {model: block.narrowed(places[model]).histograms(model, own) for model, own in levels.items()}
+        )
         return sums.treeReduce(_added, self._merge_depth)
 
     def _add_round(self, models: Sequence[int]) -> None:
@@ -249,7 +261,7 @@ class BinnedBoosting:
             for model, sums in self._measure(levels).items():
                 trees[model].split(sums)
             self._release(n_kept=1)
-        steps = {model: (tree.nodes, self._weight(model, self._n_rounds)) for model, tree in trees.items()}
+        steps = {no: (tree.nodes, self._weight(no, self._n_rounds), self._places[no]) for no, tree in trees.items()}
         self._blocks = self._blocks.map(lambda block: block.with_trees(steps))
         for model, tree in trees.items():
             self._trees[model].append(tree.nodes)
@@ -264,4 +276,4 @@ class BinnedBoosting:
         """The trees that model ``number`` has so far, from round ``first`` on."""
         trees = self._trees[number]
         weights = [self._weight(number, round_no) for round_no in range(first, len(trees))]
-        return _as_model(self.spark, trees[first:], weights, self._bounds)
+        return _as_model(self.spark, trees[first:], weights, [self._bounds[at] for at in self._places[number]])

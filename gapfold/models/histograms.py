@@ -73,11 +73,15 @@ class Block:
 
     key: tuple[int, int]
     n_bins: Sequence[int]
-    bins: np.ndarray
+    bins: Sequence[np.ndarray]
     signs: np.ndarray
     weights: np.ndarray | None
     margins: Mapping[int, np.ndarray] = field(default_factory=dict)
 
+    def narrowed(self, places: Sequence[int]) -> Block:
+        """The same rows as a model sees them that reads only the inputs at these ``places``. No bins are copied."""
+        return replace(self, n_bins=[self.n_bins[at] for at in places], bins=[self.bins[at] for at in places])
+
     def _leaves(self, nodes: np.ndarray, among: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Every leaf with a flag for each of its rows. Comparing whole columns is quicker than following each row."""
         splits, pending = nodes[["place", "cut", "left"]].tolist(), [(0, among)]
@@ -90,12 +94,12 @@ class Block:
                 above = inside & (self.bins[place] > cut)
                 pending += [(left, inside ^ above), (left + 1, above)]
 
-    def with_trees(self, trees: Mapping[int, tuple[np.ndarray, float]]) -> Block:
-        """Add one tree, given by its nodes and weight, to each model's margins. Other models are dropped."""
+    def with_trees(self, trees: Mapping[int, tuple[np.ndarray, float, Sequence[int]]]) -> Block:
+        """Add one tree, given by its nodes, weight and places, to each model's margins. Other models are dropped."""
         margins = {}
-        for model, (nodes, weight) in trees.items():
+        for model, (nodes, weight, places) in trees.items():
             reached = np.zeros(len(self.signs), np.min_scalar_type(len(nodes)))
-            for leaf, inside in self._leaves(nodes, np.ones(len(reached), bool)):
+            for leaf, inside in self.narrowed(places)._leaves(nodes, np.ones(len(reached), bool)):
                 reached += inside * reached.dtype.type(leaf)
             margins[model] = self.margins.get(model, 0.0) + (weight * node_values(nodes)).take(reached)
         return replace(self, margins=margins)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import FIT_COLUMNS, Fit, Folds, all_fits, scoring_keys
 from gapfold.models.imputer import Imputer
 from gapfold.models.learners import learner_from_settings
-from gapfold.models.trees import TreeSettings
+from gapfold.models.trees import TreeSettings, can_share_passes, fit_side_by_side
 from gapfold.operators.augmentation import Masking, masked_copies, with_copies
 from gapfold.operators.features import derive_features
 from gapfold.operators.reconstruction import imputed_columns, latent_columns
@@ -152,6 +153,9 @@ class CrossValidation:
             copies = copies.join(holdout, "id", "left_anti")
         return with_copies(rows, copies), holdout
 
+    def _vectors(self, fit: Fit, inputs: ModelInputs, rows: DataFrame) -> DataFrame:
+        return inputs.vectors(self.features_for(fit, rows)).select(*scoring_keys(self.folds.spec), "features")
+
     def _is_binned(self, fit: Fit) -> bool:
         learner = self.recipe.chosen_learner
         return isinstance(learner, TreeSettings) and learner.are_binned(self.folds.n_training(fit))
@@ -166,9 +170,6 @@ class CrossValidation:
         fit_no = all_fits(self.folds.seeds, self.folds.n_folds).index(fit)
         inputs = ModelInputs(features or self.recipe.features(spec), self.rates, fit_no)
 
-        def vectors(rows: DataFrame) -> DataFrame:
-            return inputs.vectors(self.features_for(fit, rows)).select(*scoring_keys(spec), "features")
-
         def training_vectors(rows: DataFrame) -> DataFrame:
             columns = ["id", f"{spec.label} AS label", "weight", "features"]
             encoded = inputs.training_vectors(self.features_for(fit, rows))
@@ -182,25 +183,39 @@ class CrossValidation:
         parts = together(
             self.folds.spark,
             lambda: training_vectors(training),
-            lambda: None if holdout is None else materialized(vectors(holdout).coalesce(n_tasks)),
-            lambda: vectors(self.folds.validation(fit)),
+            lambda: None if holdout is None else materialized(self._vectors(fit, inputs, holdout).coalesce(n_tasks)),
+            lambda: self._vectors(fit, inputs, self.folds.validation(fit)),
         )
         return PreparedFold(fit, inputs, *parts)
 
+    def shares_passes(self, fit: Fit) -> bool:
+        """Whether this fit's models of different features can be grown from the same binned blocks."""
+        learner = self.recipe.chosen_learner
+        return isinstance(learner, TreeSettings) and can_share_passes(self.folds.n_training(fit), [learner])
+
+    def scored(self, fit: Fit, subsets: Sequence[list[str] | None]) -> list[DataFrame]:
+        """The validation rows as scored by one model per subset of features. Several need :meth:`shares_passes`."""
+        subsets = [own or self.recipe.features(self.folds.spec) for own in subsets]
+        prepared, learner = self.prepare(fit, list(dict.fromkeys(chain(*subsets)))), self.recipe.chosen_learner
+        if len(subsets) == 1:
+            return [prepared.train(learner).score_vectors(prepared.validation)]
+        models = fit_side_by_side(prepared.training, prepared.inputs, [learner] * len(subsets), fit.seed, subsets)
+        return [model.score_vectors(self._vectors(fit, model.inputs, self.folds.validation(fit))) for model in models]
+
 
 def compare_variants(variants: Mapping[str, tuple[CrossValidation, list[str] | None]]) -> DataFrame:
     """Out-of-fold predictions of each ``variant``: a cross-validation, and optionally a feature subset.
 
-    The fits of all variants share the cluster.
+    The fits of all variants share the cluster. On a large fold, those of one cross-validation also share their passes.
     """
+    spark, jobs = next(iter(variants.values()))[0].folds.spark, {}
+    for name, (validation, _) in variants.items():
+        for fit in validation.folds.fits:
+            jobs.setdefault((validation, fit, None if validation.shares_passes(fit) else name), []).append(name)
 
-    def predict(job: tuple[str, Fit]) -> DataFrame:
-        name, fit = job
-        validation, features = variants[name]
-        prepared = validation.prepare(fit, features)
-        scored = prepared.train(validation.recipe.chosen_learner).score_vectors(prepared.validation)
-        return materialized(scored).withColumn("variant", F.lit(name))
+    def predict(job: tuple[CrossValidation, Fit, str | None]) -> DataFrame:
+        (validation, fit, _), names = job, jobs[job]
+        stored = concurrently(spark, materialized, validation.scored(fit, [variants[name][1] for name in names]))
+        return union_all(rows.withColumn("variant", F.lit(name)) for name, rows in zip(names, stored))
 
-    jobs = [(name, fit) for name, (validation, _) in variants.items() for fit in validation.folds.fits]
-    spark = next(iter(variants.values()))[0].folds.spark
     return union_all(concurrently(spark, predict, jobs))

@@ -189,13 +189,22 @@ def can_share_passes(n_rows: int, candidates: Sequence[TreeSettings]) -> bool:
 
 
 def fit_side_by_side(
-    training: DataFrame, inputs: ModelInputs, candidates: Sequence[TreeSettings], seed: int
+    training: DataFrame,
+    inputs: ModelInputs,
+    candidates: Sequence[TreeSettings],
+    seed: int,
+    subsets: Sequence[Sequence[str]] | None = None,
 ) -> list[Classifier]:
-    """What :func:`fit_trees` gives for each of the ``candidates``, from passes over the rows that they all share."""
+    """What :func:`fit_trees` gives for each of the ``candidates``, from passes over the rows that they all share.
+
+    With ``subsets``, each candidate reads only its own of the features.
+    """
     n_rows = training.count()
     if not can_share_passes(n_rows, candidates):
         raise SettingsError("only models of fixed length and equal bins share passes, and only over many rows")
-    with BinnedBoosting(_weighted(training), n_rows, candidates, seed) as boosting:
+    subsets = subsets or [inputs.features] * len(candidates)
+    places = [[inputs.features.index(name) for name in own] for own in subsets]
+    with BinnedBoosting(_weighted(training), n_rows, candidates, seed, places) as boosting:
         boosting.grow_to(max(settings.n_trees for settings in candidates))
     models = concurrently(training.sparkSession, boosting.model, range(len(candidates)))
-    return [Classifier(inputs, model) for model in models]
+    return [Classifier(replace(inputs, features=own), model) for own, model in zip(subsets, models)]

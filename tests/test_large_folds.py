@@ -4,9 +4,9 @@ from dataclasses import replace
 
 import pytest
 
-from gapfold.models import recipes, trees
+from gapfold.models import binned_boosting, recipes, trees
 from gapfold.models.folds import Fit, Folds
-from gapfold.models.recipes import CrossValidation, Recipe
+from gapfold.models.recipes import CrossValidation, Recipe, compare_variants
 from gapfold.models.trees import TreeSettings
 from gapfold.operators.augmentation import Masking
 from gapfold.spec import TableSpec
@@ -44,3 +44,13 @@ def test_rows_are_binned_without_being_stored_and_give_the_same_model(folds, mon
     monkeypatch.setattr(trees, "MIN_BINNED_ROWS", 1)
     monkeypatch.setattr(recipes, "materialized", lambda *_: pytest.fail("the training rows were stored"))
     assert_rows(predictions(validation.prepare(FIT), RECIPE.trees), expected)
+
+
+def test_feature_subsets_are_binned_once_per_fold_and_score_as_they_do_alone(folds, monkeypatch):
+    validation, binnings, blocks = CrossValidation(folds, folds.rows, RECIPE), [], binned_boosting._blocks
+    variants = {"two": (validation, ["plan", "visits"]), "all": (validation, None), "one": (validation, ["age"])}
+    expected = compare_variants(variants).select("variant", "id", "prediction")
+    monkeypatch.setattr(trees, "MIN_BINNED_ROWS", 1)
+    monkeypatch.setattr(binned_boosting, "_blocks", lambda *given: binnings.append(given) or blocks(*given))
+    assert_rows(compare_variants(variants).select("variant", "id", "prediction"), expected)
+    assert len(binnings) == len(folds.fits)
