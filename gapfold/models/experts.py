@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gapfold.errors import SettingsError
 from gapfold.functions import sql
-from gapfold.models.classifiers import Classifier, ModelInputs, input_value, with_input_array
+from gapfold.models.classifiers import Classifier, ModelInputs, input_value, with_features, with_input_array
 from gapfold.models.trees import TreeSettings
 from gapfold.operators.reshape import summarize, union_all, with_sql
 from gapfold.runtime import concurrently, materialized
@@ -55,7 +55,8 @@ class Routing:
     def routed(self, vectors: DataFrame) -> DataFrame:
         """Add ``n_observed`` and ``expert``."""
         count = " + ".join(f"int({input_value(place)} IS NOT NULL)" for place in self.places)
-        counted = with_sql(with_input_array(vectors), {"n_observed": count}).drop("_inputs")
+        counted = with_sql(with_input_array(vectors), {"n_observed": count})
+        counted = counted.select(*map(sql.quoted, vectors.columns), "n_observed")
         return with_sql(counted, {"expert": expert_of("n_observed", self.floors)})
 
 
@@ -149,6 +150,9 @@ class Experts:
         parts = range(self.inner_folds)
         draw = sql.uniform("expert", seed, "id")
         rows = with_sql(routing.routed(training), {"part": f"floor({draw} * {len(parts)})"})
+        if "_inputs" in rows.columns:
+            # Many rows come uncomputed. Stored by expert and part, each booster reads only its own.
+            rows = with_features(materialized(rows.drop("features"), ["expert", "part"]), len(inputs.features))
         sizes = summarize(rows, ["expert", "part", "label"], n="count(*)").collect()
 
         def fit_expert(job: tuple[str, int]) -> Expert:
@@ -158,7 +162,7 @@ class Experts:
             if not (negatives and positives):
                 return math.log((positives + 0.5) / (negatives + 0.5))
             chosen = rows.where(f"expert = '{name}' AND part != {left_out}")
-            return self.trees.fit(chosen.select("features", "label", "weight"), inputs, seed).model
+            return self.trees.fit(chosen.drop("id", "n_observed", "expert", "part"), inputs, seed).model
 
         # The final experts leave out a part that does not exist.
         jobs = [(name, left_out) for left_out in range(len(parts) + 1) for name in routing.names]

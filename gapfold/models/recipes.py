@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gapfold.errors import SettingsError
 from gapfold.functions import sql
 from gapfold.models.classifiers import Classifier, Learner, ModelInputs
+from gapfold.models.experts import Experts
 from gapfold.models.fold_imputers import FoldImputers
 from gapfold.models.folds import FIT_COLUMNS, Fit, Folds, all_fits, scoring_keys
 from gapfold.models.imputer import Imputer
@@ -158,7 +159,8 @@ class CrossValidation:
 
     def _is_binned(self, fit: Fit) -> bool:
         learner = self.recipe.chosen_learner
-        return isinstance(learner, TreeSettings) and learner.are_binned(self.folds.n_training(fit))
+        trees = learner.trees if isinstance(learner, Experts) else learner
+        return isinstance(trees, TreeSettings) and trees.are_binned(self.folds.n_training(fit))
 
     def prepare(self, fit: Fit, features: list[str] | None = None) -> PreparedFold:
         """The fit's vectors of the recipe's features, or of some of them.

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from gapfold.models import binned_boosting, recipes, trees
+from gapfold.models.experts import Experts
 from gapfold.models.folds import Fit, Folds
 from gapfold.models.recipes import CrossValidation, Recipe, compare_variants
 from gapfold.models.trees import TreeSettings
@@ -54,3 +55,13 @@ def test_feature_subsets_are_binned_once_per_fold_and_score_as_they_do_alone(fol
     monkeypatch.setattr(binned_boosting, "_blocks", lambda *given: binnings.append(given) or blocks(*given))
     assert_rows(compare_variants(variants).select("variant", "id", "prediction"), expected)
     assert len(binnings) == len(folds.fits)
+
+
+def test_each_expert_reads_only_the_files_of_its_own_rows(folds, monkeypatch):
+    experts, read, fit = Experts(SPEC.core, (2,), replace(RECIPE.trees, n_trees=1)), [], trees.fit_trees
+    validation = CrossValidation(folds, folds.rows, replace(RECIPE, learner=experts))
+    expected = predictions(validation.prepare(FIT), experts)
+    monkeypatch.setattr(trees, "MIN_BINNED_ROWS", 1)
+    monkeypatch.setattr(trees, "fit_trees", lambda rows, *others: read.append(rows) or fit(rows, *others))
+    assert_rows(predictions(validation.prepare(FIT), experts), expected)
+    assert len(read) == 6 and all("/expert=" in path for rows in read for path in rows.inputFiles())
