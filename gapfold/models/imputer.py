@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfold.errors import SettingsError
@@ -78,6 +80,21 @@ class Design:
         slots = f"concat(sequence(0, {self.n_dense - 1}), _level_slots)"
         return with_sql(with_sql(standardized, seen), {"_values": values, "_slots": slots})
 
+    def assemble_batch(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What :meth:`assemble` gives a batch with ``hidden`` bits, as matrices with a column per row.
+
+        They are the dense values, the core fields' z-scores, and flags for those of them that are known but hidden.
+        """
+        columns, core = [batch[f"_z_{name}"] for name in self.numeric], list(map(self.numeric.index, self.core))
+        z_scores = np.array([column.fill_null(0).to_numpy() for column in columns])
+        seen = np.array([column.is_valid().to_numpy(zero_copy_only=False) for column in columns])
+        bits = np.array(list(field_bits(self.core).values()))[:, None]
+        is_target = seen[core] & (batch["hidden"].to_numpy() & bits != 0)
+        seen[core] &= ~is_target
+        values = np.where(seen, z_scores, 0)
+        products = [values[place] * ~seen[other] for place, other in permutations(core, 2)]
+        return np.array([np.ones(len(batch)), *values, *seen, *products]), z_scores[core], is_target
+
     def guess(self, weights: str) -> str:
         """SQL for the z-score that an array of ``weights`` gives an assembled row."""
         return sql.sum_over("at", self.n_dense + self.n_categories, f"_values[at] * {weights}[_slots[at]]")
