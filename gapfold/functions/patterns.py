@@ -27,7 +27,7 @@ def complete_bits(fields: Sequence[str]) -> int:
 def presence_bits(fields: Sequence[str]) -> Column:
     """A row's pattern over numeric ``fields``, as an integer. Null and NaN are missing."""
     terms = [f"IF({sql.observed(name)} IS NULL, 0, {bit})" for name, bit in field_bits(fields).items()]
-    return F.expr(" + ".join(terms))
+    return F.expr(" | ".join(terms))
 
 
 def pattern_text(bits: Column | str, width: Column | int) -> Column:

@@ -83,17 +83,17 @@ class _Descent:
         self.spark = rows.sparkSession
         self._rows, self._design, self._masker, self._settings = rows, design, masker, settings
 
-    def _of_fits(self, fits: Sequence[int], round_no: int) -> DataFrame:
-        """The rows of the given fits. The round comes as data too, so that all rounds run the same generated code."""
-        states = [{"fit_no": number, "round_no": round_no} for number in fits]
-        return self._rows.join(F.broadcast(literal_rows(self.spark, "fit_no int, round_no int", states)), "fit_no")
+    def _of_fits(self, fits: Sequence[int], repeats: Sequence[int]) -> DataFrame:
+        """The rows of the given fits. The ``repeats`` come as data, so that all rounds run the same generated code."""
+        states = [{"fit_no": number, "repeats": repeats} for number in fits]
+        table = literal_rows(self.spark, "fit_no int, repeats array<int>", states)
+        return self._rows.join(F.broadcast(table), "fit_no")
 
     def _masked(self, fits: Sequence[int], round_no: int) -> DataFrame:
         """The rows once per mask, with its ``hidden`` bits. Holdout masks are the same in every round."""
         n_masks, n_fixed = self._settings.masks_per_row, self._settings.holdout_masks
-        fresh = f"sequence(round_no * {n_masks}, (round_no + 1) * {n_masks} - 1)"
-        repeats = f"IF(holdout, sequence(-{n_fixed}, -1), {fresh})"
-        rows = self._of_fits(fits, round_no)
+        rows = self._of_fits(fits, list(range(round_no * n_masks, (round_no + 1) * n_masks)))
+        repeats = f"IF(holdout, sequence(-{n_fixed}, -1), repeats)"
         return self._masker.hide(rows.selectExpr("*", f"explode({repeats}) AS repeat_no"), "training")
 
     def _hidden_cells(self, fits: Sequence[int], round_no: int) -> DataFrame:

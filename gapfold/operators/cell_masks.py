@@ -67,15 +67,16 @@ class CellMasker:
         """Add ``_count``, how many fields to hide, and the ``_candidates`` to pick them from."""
         most = f"IF(balanced, {self.max_hidden}, least({self.max_hidden}, bit_count(bits)))"
         fewest = f"least({self.min_hidden}, {most})"
-        random_count = f"{fewest} + floor({self._draw(purpose, 'count')} * ({most} - {fewest} + 1))"
+        random_count = f"double({fewest}) + floor({self._draw(purpose, 'count')} * (1D + {most} - {fewest}))"
         candidates = "IF(_imitated > 0, _imitated, bits)"
-        count = f"int(least(bit_count({candidates}), IF(_imitated > 0, {most}, {random_count})))"
+        count = f"least(bit_count({candidates}), IF(_imitated > 0, {most}, {random_count}))"
         return with_sql(rows, {"_candidates": candidates, "_count": count})
 
     def _with_picks(self, rows: DataFrame, purpose: str, field_counts: Sequence[int]) -> DataFrame:
         """Add ``hidden``. Each candidate gets an exponential clock, and the first ``_count`` to ring are picked.
 
-        That is a draw without replacement in which a clock twice as slow has half the weight.
+        That is a draw without replacement in which a clock twice as slow has half the weight. Clocks are counted in
+        doubles, as the overflow checks of whole numbers would cost more than the draw.
         """
         bits = field_bits(self.fields)
 
@@ -83,10 +84,12 @@ class CellMasker:
             rings_at = f"-log1p(-{self._draw(purpose, name)}) * IF(balanced, {slowness}, 1)"
             return f"IF({sql.has_bit('_candidates', bits[name])}, {rings_at}, double('inf'))"
 
-        timed = with_sql(rows, {"_clocks": sql.array(map(clock, self.fields, field_counts))})
-        timed = with_sql(timed, {"_deadline": "get(sort_array(_clocks), _count - 1)"})
-        picked = [f"IF(_clocks[{place}] <= _deadline, {bit}, 0)" for place, bit in enumerate(bits.values())]
-        return with_sql(timed, {"hidden": " + ".join(picked)})
+        def n_earlier(own: str) -> str:
+            return " + ".join(f"double({other} < {own})" for other in clocks if other != own) or "0"
+
+        clocks = {f"_clock_{place}": clock(*own) for place, own in enumerate(zip(self.fields, field_counts))}
+        picked = [f"IF({n_earlier(own)} < _count, {bit}, 0)" for own, bit in zip(clocks, bits.values())]
+        return with_sql(with_sql(rows, clocks), {"hidden": " | ".join(picked)}).drop(*clocks)
 
     def hide(
         self, rows: DataFrame, purpose: str, balance_share: float = 0.0, field_counts: Sequence[int] | None = None
@@ -99,7 +102,7 @@ class CellMasker:
         masks = rows.withColumns({"bits": presence_bits(self.fields), "balanced": balanced})
         masks = self._with_quota(self._with_imitated(masks, purpose), purpose)
         masks = self._with_picks(masks, purpose, field_counts or [1] * len(self.fields))
-        return masks.drop("_ticket", "_imitated", "_candidates", "_count", "_clocks", "_deadline")
+        return masks.drop("_ticket", "_imitated", "_candidates", "_count")
 
     def _hidden_counts(self) -> list[Column]:
         return [F.count_if(F.expr(sql.has_bit("hidden", bit))) for bit in field_bits(self.fields).values()]

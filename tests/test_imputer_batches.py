@@ -43,3 +43,10 @@ def test_a_large_table_is_not_fitted_cell_by_cell(spark, monkeypatch):
     folds = Folds(rows, ids.selectExpr("id", "1 AS random_state", "int(id % 2) AS fold"), spec, [1], 2)
     imputers = FoldImputers.fit(Workspace(spark).output("imputers"), folds, MASKER, ImputerSettings(max_rounds=2))
     assert imputers.out_of_fold(folds.rows).selectExpr("avg(abs(recon_spend - spend))").first()[0] < 0.1
+
+
+def test_masks_are_drawn_without_sorting_an_array_per_row(spark):
+    rows = spark.range(400).selectExpr("id", "int(id % 2) AS repeat_no", "1D AS spend", "nullif(id % 3, 0) AS visits")
+    masks = MASKER.hide(rows, "training")
+    assert "sort_array" not in masks._jdf.queryExecution().optimizedPlan().toString()
+    assert {(row.bits, row.hidden) for row in masks.collect()} == {(2, 2), (3, 1), (3, 2), (3, 3)}
