@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gapfold.errors import DataError
 from gapfold.models.boosting import ROUNDS_PER_BLOCK
@@ -73,7 +73,8 @@ def _bounds(rows: DataFrame, n_rows: int, max_bins: int, seed: int) -> list[np.n
     return [np.array(row.bounds, float) for row in sorted(found.collect())]
 
 
-def _blocks(rows: DataFrame, bounds: Sequence[np.ndarray]) -> RDD[Block]:
+def _blocks(rows: DataFrame, bounds: Sequence[np.ndarray], n_tasks: int) -> RDD[Block]:
+    """Rows are binned where they lie, and dealt evenly in parts. The shuffle keeps their plan out of the passes."""
     n_bins, block_rows = [len(own) + 1 for own in bounds], ROWS_PER_BLOCK
     bin_type = np.min_scalar_type(max(n_bins) - 1)
 
@@ -87,24 +88,29 @@ def _blocks(rows: DataFrame, bounds: Sequence[np.ndarray]) -> RDD[Block]:
         bins = np.array([own.searchsorted(values) for own, values in zip(bounds, inputs.T)], bin_type)
         return bins, (2 * labels - 1).astype(np.int8), weights
 
-    def packed(number: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    def as_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            yield pa.record_batch({"source": [source], "number": [number], "part": [pickle.dumps(binned(batch))]})
+
+    def packed(key: tuple[int, int], parts: list[tuple[np.ndarray, ...]]) -> Block:
         bins, signs, weights = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-        key = (TaskContext.get().partitionId(), number)
-        block = Block(key, n_bins, bins, signs, None if (weights == 1).all() else weights)
-        return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+        return Block(key, n_bins, bins, signs, None if (weights == 1).all() else weights)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(arrived: Iterator[Row]) -> Iterator[Block]:
         parts, n_waiting = [], 0
-        for number, batch in enumerate(batches):
-            parts.append(binned(batch))
-            n_waiting += len(batch)
+        for source, number, part in arrived:
+            parts.append(pickle.loads(part))
+            n_waiting += len(parts[-1][1])
             if n_waiting >= block_rows:
-                yield packed(number, parts)
+                yield packed((source, number), parts)
                 parts, n_waiting = [], 0
         if parts:
-            yield packed(number, parts)
+            yield packed((source, number), parts)
 
-    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    parts = rows.mapInArrow(as_parts, "source bigint, number bigint, part binary")
+    dealt = parts.repartitionById(n_tasks, (parts["source"] + parts["number"]).cast("int"))
+    return dealt.sortWithinPartitions("source", "number").rdd.mapPartitions(pack)
 
 
 def _leaves(first: int, sums: np.ndarray) -> np.ndarray:
@@ -223,7 +229,7 @@ class BinnedBoosting:
         (max_bins,) = {own.max_bins for own in settings}
         self._bounds = _bounds(rows, n_rows, max_bins, seed)
         self._places = places or [range(len(self._bounds))] * len(settings)
-        self._blocks = _blocks(rows.drop("draw").coalesce(math.ceil(n_rows / ROWS_PER_TASK)), self._bounds)
+        self._blocks = _blocks(rows.drop("draw"), self._bounds, math.ceil(n_rows / ROWS_PER_TASK))
         self._merge_depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), MAX_MERGED_AT_ONCE)))
         self._trees: list[list[np.ndarray]] = [[] for _ in settings]
         self._n_rounds, self._cached, self._checkpoints = 0, [], []

@@ -119,3 +119,9 @@ def test_the_trials_of_a_search_share_their_passes(spark, tiny, binned, monkeypa
     trials = selection.tune_parameters(spark, tiny, recipe=RAW, search=search).collect()
     assert [len(levels) for levels in passes] == [3] * (2 * 2 * 2)
     assert [trial.candidate_rank for trial in trials] == [1, 2, 3] and trials[0].oof_auc > 0.7
+
+
+def test_the_rows_of_one_input_task_are_dealt_evenly_over_the_passes(rows, binned):
+    with binned_boosting.BinnedBoosting(rows.coalesce(1), 3_000, [SETTINGS], 1) as boosting:
+        sizes = boosting._blocks.mapPartitions(lambda blocks: [sum(len(own.signs) for own in blocks)]).collect()
+    assert sorted(sizes) == [900, 900, 1_200]
