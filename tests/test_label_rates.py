@@ -77,3 +77,9 @@ def test_a_hot_level_of_a_large_vocabulary_is_split_on_a_stream(spark, as_if_lar
     placed = append_to_table(found.select("shop", F.spark_partition_id().alias("task")), str(tmp_path / "streamed"))
     loads = [row["count"] for row in placed.groupBy("task").count().collect()]
     assert sum(loads) == 4_000 and max(loads) < 1_000
+
+
+def test_tallies_are_summed_exactly_as_doubles(spark):
+    tallies = spark.sql(f"SELECT array({2**50}L, 1L, 2L, 3L, 4L) AS n")
+    total = tallies.selectExpr(Evidence([1], 5).summed("n", seed=1, fold=1))
+    assert total.dtypes[0][1] == "double" and total.first()[0] == 2**50 + 9
