@@ -280,7 +280,9 @@ def _latent_axes(
     design, sizes = inputs[0].design, [own.n_slots for own in inputs]
     guesses = [design.guess(f"{sql.array(map(sql.doubles, of_field))}[fit_no]") for of_field in zip(*weights)]
     completed = design.completed(design.assemble(rows, "0"), guesses)
-    spreads, shared = together(rows.sparkSession, lambda: Covariances(completed, sizes), lambda: _shared_slots(inputs))
+    spreads, shared = together(
+        rows.sparkSession, lambda: Covariances(completed, sizes, 1 + len(design.numeric)), lambda: _shared_slots(inputs)
+    )
     aligned = aligned_axes(principal_axes(spreads.times, sizes, n_axes), shared, n_axes)
     for axes, mean in zip(aligned, spreads.means):
         axes[:, 0] -= axes @ mean

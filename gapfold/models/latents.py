@@ -13,6 +13,7 @@ training rows alone. The first fold gives only the coordinates, and the choice a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,18 +35,28 @@ _MAX_PRODUCTS = 20
 Directions = Sequence[np.ndarray]
 
 
+def _pair_sums(rows: DataFrame, n_dense: int) -> DataFrame:
+    """The ``total`` of the products of values, per fit, ``slot`` and ``other`` slot."""
+    dense = range(n_dense)
+    sums = {pair: f"sum(_values[{pair[0]}] * _values[{pair[1]}])" for pair in combinations_with_replacement(dense, 2)}
+    matrix = sql.array(sql.array(sums[min(one, other), max(one, other)] for other in dense) for one in dense)
+    alike = summarize(rows, ["fit_no", "_slots"], matrix=matrix)
+    singles = alike.selectExpr("*", "posexplode_outer(_slots) AS (place, slot)")
+    of_slot = f"matrix[IF(place < {n_dense}, place, 0)] AS sums"
+    pairs = singles.selectExpr("fit_no", "slot", of_slot, "posexplode_outer(_slots) AS (at, other)")
+    return summarize(pairs, ["fit_no", "slot", "other"], total=f"sum(sums[IF(at < {n_dense}, at, 0)])")
+
+
 class Covariances:
     """Each fit's covariance matrix of rows with ``fit_no``, ``_values`` and their ``_slots``, from one pass.
 
-    Slot 0 must hold a 1 in every row. ``sizes`` has the number of slots of each fit. Only a few numbers per slot are
-    ever collected or broadcast, never one per pair of slots.
+    Slot 0 must hold a 1 in every row, as must all values after the first ``n_dense``. So rows with the same slots are
+    summed before their pairs of slots are spelled out. ``sizes`` has the number of slots of each fit. Only a few
+    numbers per slot are ever collected or broadcast, never one per pair of slots.
     """
 
-    def __init__(self, rows: DataFrame, sizes: Sequence[int]):
-        terms = rows.selectExpr("fit_no", "arrays_zip(_slots, _values) AS terms")
-        singles = terms.selectExpr("*", "inline_outer(terms) AS (slot, value)")
-        pairs = singles.selectExpr("fit_no", "slot", "value", "inline_outer(terms) AS (other, factor)")
-        self._sums = materialized(summarize(pairs, ["fit_no", "slot", "other"], total="sum(value * factor)"))
+    def __init__(self, rows: DataFrame, sizes: Sequence[int], n_dense: int):
+        self._sums = materialized(_pair_sums(rows, n_dense))
         totals = [np.zeros(size) for size in sizes]
         for row in self._sums.where("other = 0").collect():
             totals[row.fit_no][row.slot] = row.total
