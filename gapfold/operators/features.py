@@ -25,7 +25,8 @@ def _missing_flags(spec: TableSpec) -> dict[str, str]:
 
 def _missing_summary(spec: TableSpec) -> dict[str, str]:
     """How many raw features a row lacks, their share, and their names joined by '|'."""
-    count = " + ".join(f"int({name} IS NULL)" for name in spec.raw)
+    # Doubles are added without the overflow checks that slow every row down.
+    count = " + ".join(f"double({name} IS NULL)" for name in spec.raw)
     names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in spec.raw)
     return {
         "missing_count": f"smallint({count})",
