@@ -90,8 +90,9 @@ def _blocks(rows: DataFrame, bounds: Sequence[np.ndarray], n_tasks: int) -> RDD[
 
     def as_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
-            yield pa.record_batch({"source": [source], "number": [number], "part": [pickle.dumps(binned(batch))]})
+        slices = (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows))
+        for number, own in enumerate(slices):
+            yield pa.record_batch({"source": [source], "number": [number], "part": [pickle.dumps(binned(own))]})
 
     def packed(key: tuple[int, int], parts: list[tuple[np.ndarray, ...]]) -> Block:
         bins, signs, weights = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))

@@ -124,4 +124,4 @@ def test_the_trials_of_a_search_share_their_passes(spark, tiny, binned, monkeypa
 def test_the_rows_of_one_input_task_are_dealt_evenly_over_the_passes(rows, binned):
     with binned_boosting.BinnedBoosting(rows.coalesce(1), 3_000, [SETTINGS], 1) as boosting:
         sizes = boosting._blocks.mapPartitions(lambda blocks: [sum(len(own.signs) for own in blocks)]).collect()
-    assert sorted(sizes) == [900, 900, 1_200]
+    assert sorted(sizes) == [800, 1_000, 1_200]
