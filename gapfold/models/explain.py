@@ -9,15 +9,20 @@ from gapfold.errors import StorageError
 from gapfold.models.folds import Dataset, Fit, Folds
 from gapfold.models.recipes import model_features
 from gapfold.models.runs import StoredRun
+from gapfold.models.tree_columns import ColumnTrees
 from gapfold.operators.importance import permutation_importance
 from gapfold.operators.reshape import union_all
 from gapfold.runtime import concurrently, together
 
+# From so many validation rows on, trees score their variants column by column.
+MIN_COLUMN_ROWS = 20_000
+
 
 def fold_importance(run: StoredRun, data: Dataset, repeats: int = 5, seed: int = 42) -> DataFrame:
     """Permutation importance of each model input, per reloaded fold model, on all its validation rows.
 
-    A derived feature is shuffled on its own and not recomputed from its shuffled sources.
+    A derived feature is shuffled on its own and not recomputed from its shuffled sources. A feature's number follows
+    from its own value alone, so a large fold is encoded once and its numbers are shuffled.
     """
     manifest, spec = run.state.manifest, data.spec
     if manifest["data_hashes"]["train"] != data.fingerprints["train"]:
@@ -32,7 +37,10 @@ def fold_importance(run: StoredRun, data: Dataset, repeats: int = 5, seed: int =
         model = models.classifiers[fit]
         features = list(model.inputs.features)
         rows = model_features(folds.validation(fit), spec, models.imputers.get(fit)).select("id", spec.label, *features)
-        measured = permutation_importance(rows, model.score, features, spec.label, repeats, seed)
+        scorer, is_large = model.score, folds.n_validation(fit) >= MIN_COLUMN_ROWS
+        if is_large and not model.basis and (trees := ColumnTrees.of(model.model, features)):
+            rows, scorer = model.inputs.as_numbers(rows), trees.score
+        measured = permutation_importance(rows, scorer, features, spec.label, repeats, seed)
         return measured.withColumns({"random_state": F.lit(fit.seed), "fold": F.lit(fit.fold)})
 
     return union_all(concurrently(run.spark, measure, folds.fits))

@@ -6,6 +6,7 @@ picks up effects of exact values that trees smooth over, which makes it a useful
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
@@ -18,6 +19,7 @@ from gapfold.functions.numeric import logit_cross_entropy
 from gapfold.models.folds import Dataset, Fit, Folds, draw_folds, scoring_keys
 from gapfold.models.indicators import with_indicators
 from gapfold.models.runs import result_tables
+from gapfold.models.token_blocks import fit_lengths
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.reshape import for_each, into_training_folds, union_all, union_named
 from gapfold.operators.sampling import mark_holdout, sample_size
@@ -28,6 +30,11 @@ from gapfold.sources.versions import Version
 from gapfold.sources.workspace import Workspace, utc_now
 from gapfold.spec import digest
 
+# From so many training rows on, the work per row outweighs what a pass in Python costs to start.
+MIN_BLOCKED_ROWS = 50_000
+
+_SCORED_KEYS = ("fold", "split", "id", "label", "bits")
+
 
 @dataclass(frozen=True)
 class TokenSettings:
@@ -59,23 +66,31 @@ class TokenSettings:
 
 def _score(model: FMClassificationModel, vectors: DataFrame) -> DataFrame:
     outputs = {"prediction": vector_to_array("probability")[1], "logit": vector_to_array("rawPrediction")[1]}
-    return model.transform(vectors).withColumns(outputs).select("fold", "split", "id", "label", "bits", *outputs)
+    return model.transform(vectors).withColumns(outputs).select(*_SCORED_KEYS, *outputs)
 
 
-def _fit_fold(vectors: DataFrame, settings: TokenSettings, n_tasks: int) -> tuple[FMClassificationModel, DataFrame]:
-    """Choose the length on the holdout, then refit on all training rows. Also returns the history."""
+def _fit_fold(
+    vectors: DataFrame, settings: TokenSettings, slots: Mapping[str, int], n_rows: int, n_tasks: int
+) -> tuple[FMClassificationModel, DataFrame]:
+    """Choose the length on the holdout, then refit on all ``n_rows`` training rows. Also returns the history.
 
-    def fit(rows: DataFrame, length: int) -> FMClassificationModel:
-        learner = FMClassifier(
-            factorSize=settings.factors, stepSize=settings.step_size, maxIter=length, tol=0.0, seed=settings.seed
-        )
-        return learner.fit(rows)
+    Few rows are fitted by MLlib, many in blocks of their tokens.
+    """
+    learner = FMClassifier(factorSize=settings.factors, stepSize=settings.step_size, tol=0.0, seed=settings.seed)
+    in_blocks = n_rows >= MIN_BLOCKED_ROWS
+
+    def fit(rows: DataFrame, lengths: Sequence[int]) -> dict[int, FMClassificationModel]:
+        if in_blocks:
+            return fit_lengths(learner, rows, slots, n_rows, lengths)
+        return {length: learner.fit(rows, {learner.maxIter: length}) for length in lengths}
 
-    training = vectors.where(F.col("split") == "train").coalesce(n_tasks).persist()
+    training = vectors.where(F.col("split") == "train")
+    training = training if in_blocks else training.coalesce(n_tasks).persist()
     try:
-        fitting, holdout = training.where(~F.col("holdout")), training.where("holdout")
+        models, holdout = fit(training.where(~F.col("holdout")), settings.lengths), training.where("holdout")
+        holdout = materialized(holdout.select(*_SCORED_KEYS, "features")) if in_blocks else holdout
         tried = union_all(
-            _score(fit(fitting, length), holdout).withColumn("length", F.lit(length)) for length in settings.lengths
+            _score(models[length], holdout).withColumn("length", F.lit(length)) for length in settings.lengths
         )
         losses = tried.groupBy("fold", "length").agg(
             F.avg(logit_cross_entropy(F.col("logit"), F.col("label"))).alias("holdout_loss")
@@ -85,7 +100,7 @@ def _fit_fold(vectors: DataFrame, settings: TokenSettings, n_tasks: int) -> tupl
         )
         best = history.orderBy(F.desc_nulls_last("holdout_auc"), "holdout_loss", "length").first()
         length = best.length if best else min(settings.lengths)
-        return fit(training, length), history.withColumn("selected", F.col("length") == length)
+        return fit(training, [length])[length], history.withColumn("selected", F.col("length") == length)
     finally:
         training.unpersist()
 
@@ -133,7 +148,7 @@ def cross_validate_tokens(
 
     def run_fold(fit: Fit) -> tuple[DataFrame, DataFrame]:
         vectors = with_indicators(tokens.where(F.col("fold") == fit.fold), "features", slots[fit.name])
-        model, history = _fit_fold(vectors, settings, folds.n_tasks(fit))
+        model, history = _fit_fold(vectors, settings, slots[fit.name], folds.n_training(fit), folds.n_tasks(fit))
         predictions, _ = together(
             spark,
             lambda: materialized(_score(model, vectors.where(F.col("split") != "train"))),

@@ -11,21 +11,30 @@ from pyspark.sql import functions as F
 from gapfold.functions.draws import below, uniform
 from gapfold.operators.auc import roc_auc
 from gapfold.operators.reshape import for_each
-from gapfold.runtime import checkpointed, spread
+from gapfold.runtime import checkpointed, shuffle_partitions
 
 Scorer = Callable[[DataFrame], DataFrame]
 
 ROWS_PER_RING = 1000
+# A task sorts about so many rows into their rings, and scores all their variants.
+ROWS_PER_TASK = 250_000
 _UNSHUFFLED = -1
 
 
-def shuffled_variants(rows: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
+def _n_tasks(rows: DataFrame, n_dealt: int) -> int:
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(n_dealt / ROWS_PER_TASK))
+
+
+def shuffled_variants(
+    rows: DataFrame, features: Sequence[str], repeats: int, seed: int, n_rows: int | None = None
+) -> DataFrame:
     """For each ``repeat_no`` and feature number ``variant``, the rows with that feature permuted.
 
     Rows are dealt into random rings of bounded size, and each takes its neighbour's value. That
     permutes the column with one shuffle and no join. Variant -1 holds the rows as they are.
     """
-    rings = max(1, math.ceil(rows.count() / ROWS_PER_RING))
+    n_rows = rows.count() if n_rows is None else n_rows
+    rings = max(1, math.ceil(n_rows / ROWS_PER_RING))
     dealt = for_each(rows, "repeat_no", range(repeats)).withColumn(
         "_ring", below(uniform("ring", seed, "repeat_no", "id"), rings)
     )
@@ -37,7 +46,7 @@ def shuffled_variants(rows: DataFrame, features: Sequence[str], repeats: int, se
         for variant, name in enumerate(features)
     }
     return (
-        spread(dealt, "repeat_no", "_ring")
+        dealt.repartition(_n_tasks(rows, n_rows * repeats), "repeat_no", "_ring")
         .withColumn("_neighbour", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
         .withColumn("variant", F.explode(F.sequence(first_variant, F.lit(len(features) - 1))))
         .withColumns(swapped)
@@ -52,8 +61,10 @@ def permutation_importance(
 
     All variants are scored in one pass and judged in one grouped AUC.
     """
-    scored = scorer(shuffled_variants(rows, features, repeats, seed))
-    aucs = checkpointed(roc_auc(scored.withColumn("label", F.col(label)), ["variant", "repeat_no"]))
+    n_rows = rows.count()
+    scored = scorer(shuffled_variants(rows, features, repeats, seed, n_rows)).withColumn("label", F.col(label))
+    n_tasks = _n_tasks(rows, n_rows * repeats) if n_rows * repeats > ROWS_PER_TASK else None
+    aucs = checkpointed(roc_auc(scored, ["variant", "repeat_no"], n_tasks, group_rows=n_rows))
     unshuffled = F.col("variant") == _UNSHUFFLED
     drop = F.col("baseline_auc") - F.col("auc")
     return (

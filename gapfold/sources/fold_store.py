@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfold.functions.numeric import is_finite
 from gapfold.operators.lookups import Facts, lookup
+from gapfold.operators.new_rows import new_rows
 from gapfold.operators.predictions import FOLD_KEY, WRITE_KEY, latest_writes
 from gapfold.operators.reshape import summarize, union_all
-from gapfold.runtime import literal_rows
+from gapfold.runtime import literal_rows, shuffle_partitions
 from gapfold.sources.versions import Output
 
-_ROW_KEY = ["id", "write_no", "split"]
+# A load that touches more rows, arriving and stored, is shuffled in packed tables, about so many rows to a task.
+ROWS_PER_TASK = 1 << 20
+# A fold is dealt in so many slices per task's worth of its rows, which evens the tasks out.
+SLICES_PER_TASK = 16
+
+_ROW_KEY = ["write_no", "id", "split"]
 _WRITE_SCHEMA = "run_id string, random_state int, fold int, written_at timestamp"
 _ROW_SCHEMA = f"{_WRITE_SCHEMA}, split string, id bigint, prediction double"
 _INDEX_SCHEMA = f"""
@@ -36,20 +44,38 @@ def finite_mean(among: Column | bool = True) -> Column:
 
 
 def _current_writes(predictions: DataFrame, index: DataFrame) -> DataFrame:
-    """Each fold's newest write, stored or not, and whether rows of it are ``arriving``.
+    """Each fold's newest write, stored or not, whether rows of it are ``arriving``, and a bound ``n`` on its rows.
 
     Rows are shuffled and sorted under the short ``write_no``, which ascends with the fold key.
     """
-    arriving = latest_writes(predictions).withColumn("arriving_at", F.col("written_at"))
+    arriving = latest_writes(predictions, n="count(*)").withColumn("arriving_at", F.col("written_at"))
     newest = summarize(
-        union_all([arriving, index.select(*WRITE_KEY)]),
+        union_all([arriving, index.select(*WRITE_KEY, "n")]),
         FOLD_KEY,
         written_at="max(written_at)",
         arriving="max(arriving_at) <=> max(written_at)",
+        n="sum(n)",
     )
     return newest.orderBy(*FOLD_KEY).withColumn("write_no", F.monotonically_increasing_id())
 
 
+def _added_in_ranges(fresh: DataFrame, stored: DataFrame | None, writes: Facts) -> DataFrame:
+    added = fresh.select(*_ROW_KEY, "prediction").dropDuplicates(_ROW_KEY)
+    if stored is not None:
+        added = added.join(stored.select(*_ROW_KEY).hint("merge"), _ROW_KEY, "left_anti")
+    ranged = writes.onto(added, ["write_no"]).repartitionByRange("write_no", "id")
+    return ranged.sortWithinPartitions("write_no", "id").drop("write_no", "arriving", "n")
+
+
+def _added_in_slices(fresh: DataFrame, stored: DataFrame | None, writes: Facts, n_tasks: int) -> DataFrame:
+    """The folds' sizes tell how to cut them, so no pass is spent on a sample. A small fold stays in one task."""
+    n_slices = f"ceil(n * {SLICES_PER_TASK}D / {ROWS_PER_TASK})"
+    bucket = F.expr(f"hash(write_no, pmod(xxhash64(id), {n_slices}))").alias("bucket")
+    fresh, stored = fresh.select(*_ROW_KEY, bucket, "prediction"), stored and stored.select(*_ROW_KEY, bucket)
+    added = new_rows(fresh, stored, _ROW_KEY, "bucket", max(n_tasks, shuffle_partitions(fresh.sparkSession)))
+    return writes.onto(added, ["write_no"]).drop("write_no", "arriving", "n")
+
+
 class FoldStore:
     """Each load adds one folder of new rows and a new index of every fold's current write.
 
@@ -79,14 +105,15 @@ class FoldStore:
         return lookup(self._rows_at(entries).where(folds), entries.select(*WRITE_KEY), WRITE_KEY, "left_semi")
 
     def _not_yet_stored(self, predictions: DataFrame, writes: Facts, index: DataFrame) -> DataFrame:
-        """The distinct rows of current ``writes`` that the store lacks, in ranges of fold and id."""
-        fresh = writes.onto(predictions, WRITE_KEY).select(*_ROW_KEY, "prediction").dropDuplicates(_ROW_KEY)
+        """The distinct rows of current ``writes`` that the store lacks, each task's in the order of fold and id."""
+        fresh, stored = writes.onto(predictions, WRITE_KEY), None
         if self._output.latest() is not None:
             continued = self._rows_at(index.join(writes.table.where("arriving"), WRITE_KEY, "left_semi"))
             stored = writes.onto(continued, WRITE_KEY).where("arriving")
-            fresh = fresh.join(stored.hint("merge"), _ROW_KEY, "left_anti")
-        ranged = writes.onto(fresh, ["write_no"]).repartitionByRange("write_no", "id")
-        return ranged.sortWithinPartitions("write_no", "id").drop("write_no", "arriving")
+        n_rows = writes.table.where("arriving").agg(F.sum("n")).first()[0] or 0
+        if n_rows > ROWS_PER_TASK:
+            return _added_in_slices(fresh, stored, writes, math.ceil(n_rows / ROWS_PER_TASK))
+        return _added_in_ranges(fresh, stored, writes)
 
     def load(self, predictions: DataFrame) -> None:
         """Add rows in any order. Outdated writes and rows already stored are ignored.
